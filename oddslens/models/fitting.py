@@ -1,0 +1,22 @@
+"""Fitting several Spark ML models on the same rows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Option = TypeVar("Option")
+Fitted = TypeVar("Fitted")
+
+
+def fit_side_by_side(
+    spark: SparkSession, fit: Callable[[Option], Fitted], options: Iterable[Option]
+) -> list[Fitted]:
+    """Call `fit` for every option at once. A fit is many short jobs, which alone leave cores idle."""
+    with ThreadPoolExecutor() as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), option) for option in options]
+        return [pending.result() for pending in fits]

@@ -1,0 +1,187 @@
+"""Parquet tables that grow by whole batches, so that a load can be stopped or repeated safely.
+
+A batch is written to a fresh folder `batch_id=<n>/attempt=<id>` and counts once Spark has put
+its `_SUCCESS` marker there. Nothing is rewritten, renamed or deleted, so a load costs what it
+changes and readers never see half of one. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from oddslens.operators.selection import first_per_key, without_keys
+from oddslens.sources.storage import glob
+
+_BATCH = "batch_id"
+_DELETED = "is_deleted"
+_BOOKKEEPING = [StructField(_DELETED, BooleanType()), StructField(_BATCH, LongType())]
+_COMMITTED = re.compile(rf"(.*/{_BATCH}=(\d+)/attempt=(part|whole)-\w+)/_SUCCESS")
+
+
+class _Commit(NamedTuple):
+    batch: int
+    whole: bool
+    folder: str
+
+
+@dataclass
+class BatchTable:
+    """An append-only table.
+
+    With a `day_column`, a range of days can be read on its own: each day has its own folder if
+    `partitioned`, and otherwise the files are sorted by day for Parquet to skip through.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    day_column: str | None = None
+    partitioned: bool = False
+
+    def __post_init__(self) -> None:
+        if isinstance(self.schema, str):
+            self.schema = StructType.fromDDL(self.schema)
+
+    def last_batch(self) -> int:
+        """The number of the newest committed batch; -1 if there is none."""
+        return max((commit.batch for commit in self._commits()), default=-1)
+
+    def exists(self) -> bool:
+        """True once a batch has been committed."""
+        return self.last_batch() >= 0
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table, or the table as it stood before the given batch."""
+        return self._scan(self._live(before)).select(self.schema.names)
+
+    def read_days_of(
+        self, rows: DataFrame, before: int | None = None, margin_days: int = 0
+    ) -> DataFrame:
+        """As `read`, limited to the range of days that some rows cover, and to rows of no day."""
+        if not self._live(before):
+            return self.read(before)
+        first, last = map(F.lit, day_range(rows, self.day_column))
+        day = F.col(self.day_column)
+        in_range = day.between(F.date_sub(first, margin_days), F.date_add(last, margin_days))
+        return self.read(before).where(in_range | day.isNull())
+
+    def read_after(self, batch: int) -> DataFrame:
+        """The rows that were added after the given batch."""
+        later = [commit for commit in self._commits() if commit.batch > batch and not commit.whole]
+        return self._scan(later).select(self.schema.names)
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add rows and return them as stored. A batch number already committed is not rewritten."""
+        return self._scan([self._commit(rows, batch)]).select(self.schema.names)
+
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], batch: int | None = None
+    ) -> DataFrame:
+        """As `append`, leaving out rows whose keys the table holds already.
+
+        With a `day_column`, equal keys must mean equal days: only the new rows' days are read.
+        """
+        if self._live(batch):
+            stored = self.read_days_of(rows, batch) if self.day_column else self.read(batch)
+            rows = without_keys(rows, stored, keys)
+        return self.append(rows, batch)
+
+    def compact(self) -> None:
+        """Write the current content as one batch, from which later reads start."""
+        live = self._live()
+        if len(live) > 1:
+            self._write(self.read(), live[-1].batch, whole=True)
+
+    def superseded(self) -> list[str]:
+        """Folders that compaction has made unnecessary, for a retention job to remove."""
+        commits = self._commits()
+        if not commits:
+            return []
+        # A restarted stream replays its last batch against the table as it stood before.
+        needed = {*self._live(), *self._live(before=commits[-1].batch)}
+        return [c.folder for c in commits if c not in needed and c.batch < commits[-1].batch]
+
+    def _commits(self) -> list[_Commit]:
+        """Committed folders in batch order; of two attempts at the same thing, only one."""
+        commits = {}
+        for marker in glob(self.spark, f"{self.path}/{_BATCH}=*/attempt=*/_SUCCESS"):
+            folder, batch, kind = _COMMITTED.fullmatch(marker).groups()
+            commits.setdefault((batch, kind), _Commit(int(batch), kind == "whole", folder))
+        return sorted(commits.values())
+
+    def _live(self, before: int | None = None) -> list[_Commit]:
+        commits = [c for c in self._commits() if before is None or c.batch < before]
+        start = max((i for i, commit in enumerate(commits) if commit.whole), default=0)
+        return commits[start:]
+
+    def _commit(self, rows: DataFrame, batch: int | None) -> _Commit:
+        done = {commit.batch: commit for commit in self._commits() if not commit.whole}
+        if batch is None:
+            batch = max(done, default=-1) + 1
+        return done.get(batch) or self._write(rows, batch, whole=False)
+
+    def _write(self, rows: DataFrame, batch: int, whole: bool) -> _Commit:
+        kind = "whole" if whole else "part"
+        folder = f"{self.path}/{_BATCH}={batch}/attempt={kind}-{uuid.uuid4().hex}"
+        writer = self._arrange(rows).write
+        if self.partitioned:
+            writer = writer.partitionBy(self.day_column)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        return _Commit(batch, whole, folder)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Put the rows of a batch in the order in which its files hold them."""
+        return rows.sortWithinPartitions(self.day_column) if self.day_column else rows
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        schema = StructType([*self.schema.toNullable().fields, *_BOOKKEEPING])
+        if not commits:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[commit.folder for commit in commits]).select(schema.names)
+
+
+@dataclass(kw_only=True)
+class KeyedTable(BatchTable):
+    """A table with one row per key. A batch holds only changed rows, and the newest one wins."""
+
+    keys: Sequence[str]
+    compact_after: int = 32
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current row of every key, or the one it had before the given batch."""
+        live = self._live(before)
+        rows = self._scan(live[:1])
+        if len(live) > 1:
+            # The first batch is usually by far the largest, so it is only filtered, not sorted.
+            changes = self._scan(live[1:])
+            rows = without_keys(rows, changes, self.keys).unionByName(
+                first_per_key(changes, self.keys, [F.desc(_BATCH)])
+            )
+        return rows.where(F.isnull(_DELETED)).select(self.schema.names)
+
+    def upsert(
+        self, rows: DataFrame, batch: int | None = None, deleted: DataFrame | None = None
+    ) -> None:
+        """Insert or replace `rows`, which hold each key once, and remove the `deleted` keys."""
+        if deleted is not None:
+            tombstones = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
+            rows = rows.unionByName(tombstones, allowMissingColumns=True)
+        self._commit(rows, batch)
+        if len(self._live()) > self.compact_after:
+            self.compact()
+
+
+def day_range(rows: DataFrame, day_column: str) -> tuple[date | None, date | None]:
+    """The first and last day among some rows."""
+    first, last = rows.agg(F.min(day_column), F.max(day_column)).first()
+    return first, last
