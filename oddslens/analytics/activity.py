@@ -39,6 +39,12 @@ def opens_day() -> Column:
     return ~utc_day("datetime_utc").eqNullSafe(utc_day("dt_prev"))
 
 
+def first_and_last() -> list[Column]:
+    """Aggregates: `first_trade_dt` and `last_trade_dt`."""
+    time = F.col("datetime_utc")
+    return [F.min(time).alias("first_trade_dt"), F.max(time).alias("last_trade_dt")]
+
+
 def pct_days_active() -> Column:
     """Active days as a fraction of the calendar days from the first trade to the last."""
     return F.try_divide("active_days", span_days("first_trade_dt", "last_trade_dt"))
@@ -65,8 +71,7 @@ def activity_features(trades: DataFrame) -> DataFrame:
     timing = timelines.rows.groupBy("proxy_wallet").agg(
         F.count("*").alias("n_trades"),
         F.count_if(opens_day()).alias("active_days"),
-        F.min("datetime_utc").alias("first_trade_dt"),
-        F.max("datetime_utc").alias("last_trade_dt"),
+        *first_and_last(),
         F.median("intertrade_s").alias("median_intertrade_s"),
     )
     return timing.join(markets_per_wallet(timelines.source), "proxy_wallet").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddslens.analytics.activity import first_and_last
 from oddslens.functions.numbers import sum_amounts
 from oddslens.functions.times import utc_day
 from oddslens.operators.communities import communities
@@ -37,8 +38,7 @@ def market_activity(trades: DataFrame) -> DataFrame:
     )
     days = trades.groupBy("condition_id").agg(
         F.count_distinct(utc_day("datetime_utc")).alias("active_days"),
-        F.min("datetime_utc").alias("first_trade_dt"),
-        F.max("datetime_utc").alias("last_trade_dt"),
+        *first_and_last(),
     )
     return wallets.join(days, "condition_id").select(
         "condition_id",

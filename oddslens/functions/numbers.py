@@ -47,12 +47,6 @@ def is_garbled_number(text: Column) -> Column:
     return text.isNotNull() & ~text.isin("", "NaN") & parse_number(text).isNull()
 
 
-def strict_number(text: Column) -> Column:
-    """As `parse_number`, but garbled text fails the job instead of turning into null."""
-    complaint = F.concat(F.lit("not a number: "), text)
-    return F.when(is_garbled_number(text), F.raise_error(complaint)).otherwise(parse_number(text))
-
-
 def amount(value: Column | str) -> Column:
     """Sizes and money have six decimals; this removes the noise that adding doubles leaves."""
     return F.round(value, AMOUNT_DECIMALS)

@@ -74,6 +74,11 @@ def year_start_epoch(year: int) -> int:
     return calendar.timegm((year, 1, 1, 0, 0, 0))
 
 
+def year_start(year: Column) -> Column:
+    """As `year_start_epoch`, for a column of years."""
+    return F.unix_date(F.make_date(year, F.lit(1), F.lit(1))).cast("long") * DAY_S
+
+
 def epoch_of(moment: str) -> int:
     """The epoch second of an ISO 8601 date or time given as a job argument; no zone means UTC."""
     parsed = datetime.fromisoformat(moment)

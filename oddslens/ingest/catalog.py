@@ -12,7 +12,6 @@ from oddslens.functions.labels import (
     market_labels,
     spread_labels,
 )
-from oddslens.functions.text import is_blank
 from oddslens.operators.selection import stack, with_computed
 from oddslens.sources.feeds import EVENTS, MARKET_FIELDS, MARKETS, Feed
 from oddslens.sources.responses import Ingested, latest_answers, record_columns, unanswered
@@ -124,14 +123,16 @@ def tag_columns(market_info: DataFrame) -> list[str]:
     return [name for name in market_info.columns if name.startswith(TAG_PREFIX)]
 
 
-def wide_market_tags(market_info: DataFrame) -> DataFrame:
-    """The same bridge from a wide table, taking every non-empty value of its `tag_` columns."""
-    labels = F.array(*[F.col(name).cast("string") for name in tag_columns(market_info)])
-    return (
-        market_info.select(
-            "condition_id", F.posexplode(labels.cast("array<string>")).alias("index", "tag")
-        )
-        .where(~is_blank(F.col("tag")))
-        .groupBy("condition_id", "tag")
-        .agg((F.min("index") + 1).alias("tag_position"))
+def tag_cells(market_info: DataFrame) -> DataFrame:
+    """One row per market and `tag_` column of a wide table; none if it has no such column."""
+    cells = F.array(*[market_info[name].cast("string") for name in tag_columns(market_info)])
+    long = market_info.select("condition_id", F.posexplode(cells.cast("array<string>")))
+    return long.select(
+        "condition_id", F.col("col").alias("tag"), (F.col("pos") + 1).alias("tag_position")
     )
+
+
+def wide_market_tags(market_info: DataFrame) -> DataFrame:
+    """The same bridge as `market_tags`, from the non-empty `tag_cells` of a wide table."""
+    filled = tag_cells(market_info).where(F.col("tag") != "")
+    return filled.groupBy("condition_id", "tag").agg(F.min("tag_position").alias("tag_position"))

@@ -63,6 +63,6 @@ def paged_history(
     return Ingested(distinct, unanswered(pages, feed))
 
 
-def oldest_first(rows: DataFrame, *tie_breakers: str) -> DataFrame:
-    """Lay out rows for writing: by trader, then time. A large wallet spans consecutive files."""
-    return rows.orderBy("trader", F.asc_nulls_last("datetime_utc"), *tie_breakers)
+def oldest_first(rows: DataFrame, *tie_breakers: str, wallet: str = "trader") -> DataFrame:
+    """Lay out rows for writing: by wallet, then time. A large wallet spans consecutive files."""
+    return rows.orderBy(wallet, F.asc_nulls_last("datetime_utc"), *tie_breakers)

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddslens.functions.labels import first_event_id
 from oddslens.functions.times import year_start_epoch
 from oddslens.ingest.catalog import traded_markets
 from oddslens.ingest.paging import MAX_TRADE_OFFSET
@@ -23,29 +24,51 @@ from oddslens.sources.storage import output_folder
 from oddslens.sources.tables import read_table, write_report
 
 
-def fetch_markets_by_key(
-    spark: SparkSession,
+def _fetch_catalog(
+    keys: DataFrame,
     data_dir: str,
-    output_dir: str | None = None,
-    connect: Callable[[], Fetcher] | None = None,
+    table: str,
+    output_dir: str | None,
+    connect: Callable[[], Fetcher] | None,
 ) -> DataFrame:
-    """Fetch the response for every traded market, once per id; failures go to `failed_keys`."""
+    spark = keys.sparkSession
     folder = output_folder(spark, output_dir)
     if connect is None:
-        recorded = read_table(spark, data_dir, "market_responses")
-        connect = replay(recorded.where(F.col("http_status") == HTTP_OK))
-    market_ids = traded_markets(read_table(spark, data_dir, "trades"))
-    fetched = fetch_by_key(market_ids, connect, f"{folder}/market_responses")
+        connect = replay(read_table(spark, data_dir, table).where(F.col("http_status") == HTTP_OK))
+    fetched = fetch_by_key(keys, connect, f"{folder}/{table}")
     failed = fetched.where(F.isnotnull("error")).select("request_key", "error")
-    write_report(failed, f"{folder}/failed_keys")
+    write_report(failed, f"{folder}/{table}_failed")
     return fetched.select(
-        F.col("request_key").alias("condition_id"),
+        F.col("request_key").alias(keys.columns[0]),
         F.isnull("error").alias("fetched"),
         "response_id",
         "body",
     )
 
 
+def fetch_markets_by_key(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    connect: Callable[[], Fetcher] | None = None,
+) -> DataFrame:
+    """Fetch the response for every traded market, once per id, and report the ids that fail."""
+    market_ids = traded_markets(read_table(spark, data_dir, "trades"))
+    return _fetch_catalog(market_ids, data_dir, "market_responses", output_dir, connect)
+
+
+def fetch_events_by_key(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    connect: Callable[[], Fetcher] | None = None,
+) -> DataFrame:
+    """Fetch the event of every catalog market, once however many markets share it."""
+    event_id = first_event_id(F.col("event_refs")).alias("event_id")
+    event_ids = read_table(spark, data_dir, "markets").select(event_id).dropna()
+    return _fetch_catalog(event_ids, data_dir, "event_responses", output_dir, connect)
+
+
 def fetch_trade_pages_by_wallet(
     spark: SparkSession,
     data_dir: str,

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddslens.ingest.leaderboards import STANDING_COLUMNS, Selection
+from oddslens.ingest.leaderboards import DEFAULT_BOARD, STANDING_COLUMNS, Selection
 from oddslens.ingest.paging import PagingRules
 from oddslens.plans import inputs
 from oddslens.sources.feeds import CORE_TRADE_COLUMNS
 from oddslens.sources.storage import output_folder
 from oddslens.study import Study
 
-DEFAULT_BOARD = "OVERALL/ALL/PNL"
-
 
 def _study(
     spark: SparkSession,

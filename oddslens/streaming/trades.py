@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslens.analytics.activity import pct_days_active
+from oddslens.analytics.activity import first_and_last, pct_days_active
 from oddslens.analytics.topics import with_tags
 from oddslens.functions.numbers import amount, sum_amounts
 from oddslens.functions.times import DAY_S, HOUR_S, floor_to, utc_day
@@ -85,8 +85,7 @@ def wallet_activity(trades: DataFrame, run: StreamRun) -> DataFrame:
             F.count("datetime_utc").alias("n_trades"),
             F.count_if(F.col("kind") == "market").alias("n_markets"),
             F.count_if(F.col("kind") == "day").alias("active_days"),
-            F.min("datetime_utc").alias("first_trade_dt"),
-            F.max("datetime_utc").alias("last_trade_dt"),
+            *first_and_last(),
         )
         .withColumn("pct_days_active", pct_days_active())
     )
