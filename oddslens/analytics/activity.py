@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddslens.functions.times import seconds_between, span_days, utc_day, utc_month
-from oddslens.operators.running import OrderedRows, max_before, row_number, with_running
+from oddslens.operators.ranking import median_of_marked, with_median_marks
+from oddslens.operators.running import OrderedRows, row_number
 
 # What the collector can see of one wallet: 21 pages of 500 trades.
 HISTORY_CAP = 10_500
@@ -22,14 +23,15 @@ ACTIVITY_FEATURES = (
 )
 
 
-def wallet_timelines(trades: DataFrame, *tie_breakers: str) -> OrderedRows:
-    """Each wallet's trades in time order, across markets.
+def wallet_timelines(trades: DataFrame) -> OrderedRows:
+    """Each wallet's trades in time order, across markets; ties go by `row_id` if there is one.
 
     The rows gain `dt_prev`, the time of the trade before, and `intertrade_s`, the seconds since.
     """
+    order = [name for name in ("datetime_utc", "row_id") if name in trades.columns]
     return (
-        OrderedRows.of(trades, ["proxy_wallet"], ["datetime_utc", *tie_breakers])
-        .running(dt_prev=max_before(F.col("datetime_utc")))
+        OrderedRows.of_scan(trades, ["proxy_wallet"], order)
+        .with_previous("dt_prev")
         .with_columns(intertrade_s=seconds_between("dt_prev", "datetime_utc"))
     )
 
@@ -60,21 +62,33 @@ def markets_per_wallet(trades: DataFrame) -> DataFrame:
     )
 
 
-def activity_features(trades: DataFrame) -> DataFrame:
-    """Nine activity features per wallet, all exact.
+def activity_features(trades: DataFrame, n_markets: DataFrame | None = None) -> DataFrame:
+    """Nine activity features per wallet, all exact. Pass `markets_per_wallet` if it is at hand.
 
-    Spark's median keeps one counter per distinct value and merges them across slices. A wallet's
-    gaps add up to its time span, so they take at most sqrt(2 * span) distinct values however
-    often it trades: about 18,000 for five years of whole seconds.
+    Trades are counted per length of gap before a wallet's slices meet for the median. Its gaps
+    add up to its time span, so they take at most sqrt(2 * span) distinct values however often it
+    trades: about 18,000 for five years of whole seconds.
     """
-    timelines = wallet_timelines(trades.select("proxy_wallet", "condition_id", "datetime_utc"))
-    timing = timelines.rows.groupBy("proxy_wallet").agg(
+    by_gap = wallet_timelines(trades).subtotals(
+        ["intertrade_s"],
         F.count("*").alias("n_trades"),
         F.count_if(opens_day()).alias("active_days"),
         *first_and_last(),
-        F.median("intertrade_s").alias("median_intertrade_s"),
     )
-    return timing.join(markets_per_wallet(timelines.source), "proxy_wallet").select(
+    timing = (
+        with_median_marks(by_gap, ["proxy_wallet"], "intertrade_s", frequency="n_trades")
+        .groupBy("proxy_wallet")
+        .agg(
+            F.sum("n_trades").alias("n_trades"),
+            F.sum("active_days").alias("active_days"),
+            F.min("first_trade_dt").alias("first_trade_dt"),
+            F.max("last_trade_dt").alias("last_trade_dt"),
+            median_of_marked("intertrade_s").alias("median_intertrade_s"),
+        )
+    )
+    if n_markets is None:
+        n_markets = markets_per_wallet(trades)
+    return timing.join(n_markets, "proxy_wallet", "left").select(
         "proxy_wallet",
         "n_trades",
         "n_markets",
@@ -91,8 +105,8 @@ def activity_features(trades: DataFrame) -> DataFrame:
 def newest_trades(trades: DataFrame, limit: int = HISTORY_CAP) -> DataFrame:
     """Each wallet's newest `limit` trades, numbered from 1 in `recency`; ties go by `row_id`."""
     newest_first = [-F.unix_micros("datetime_utc"), "row_id"]
-    numbered = with_running(trades, ["proxy_wallet"], newest_first, recency=row_number())
-    return numbered.where(F.col("recency") <= limit)
+    timelines = OrderedRows.of_scan(trades, ["proxy_wallet"], newest_first)
+    return timelines.running(recency=row_number()).rows.where(F.col("recency") <= limit)
 
 
 def rolling_activity(trades: DataFrame, window_days: int = 30) -> DataFrame:

@@ -5,17 +5,19 @@ reduced to one row. A trade then meets each possible leader once, through an equ
 
 That join is quadratic in the wallets of one slot, which matters in a market that everybody
 trades at once. But a pair must span several markets, so it is also bound to show outside the
-busiest few. Those are left out of the search, and only looked up for the pairs it finds.
+busiest few. Those are left out of the search, and only looked up for the pairs it finds. The
+slots of any further busy markets are spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.functions.times import MICROS, floor_to
+from oddslens.operators.joins import broadcast_within_limit, key_totals, tiled_join
 from oddslens.operators.selection import stack
-from oddslens.sources.storage import materialize
+from oddslens.sources.storage import materialize, materialize_counted
 
 # A market is busy if its average trade shares a slot with more trades than this.
 BUSY_SLOT_TRADES = 100
@@ -37,7 +39,6 @@ def copy_traders(
     most `max_delay_s`. `copied_share` is over all of the follower's trades.
     """
     delay = max_delay_s * MICROS
-    micros = F.col("micros")
     moments = materialize(
         trades.groupBy(
             F.col("proxy_wallet").alias("follower"),
@@ -45,21 +46,10 @@ def copy_traders(
             F.unix_micros("datetime_utc").alias("micros"),
         ).agg(F.count("*").alias("n_trades"))
     )
-    orders = moments.dropna(subset=["outcome_index", "side"]).withColumn("slot", floor_to(micros, delay))
-    follows = (F.col("first_in_slot") < micros) | (F.col("last_before") >= micros - delay)
-
-    busy = _busiest_markets(orders, min_markets - 1, busy_slot_trades)
-    is_busy = F.col("condition_id").isin(busy)
-    calm = orders.where(~is_busy)
-    copies = _count_copies(calm.join(_leads(calm, delay), _SLOT), follows)
-    if busy:
-        copies = materialize(copies)
-        spread = copies.groupBy(_PAIR).count()
-        suspects = spread.where(F.col("count") + len(busy) >= min_markets).select(_PAIR)
-        meetings = _look_up(suspects, orders.where(is_busy), delay)
-        copies = copies.unionByName(_count_copies(meetings, follows))
-
-    totals = moments.groupBy("follower").agg(F.sum("n_trades").alias("n_trades"))
+    sided = moments.dropna(subset=["outcome_index", "side"])
+    orders = sided.withColumn("slot", floor_to(F.col("micros"), delay))
+    copies = _copies_per_market(orders, delay, min_markets, busy_slot_trades)
+    totals = key_totals(moments, ["follower"], F.sum("n_trades").alias("n_trades"))
     return (
         copies.groupBy(_PAIR)
         .agg(F.sum("n_copied").alias("n_copied"), F.count("*").alias("n_markets"))
@@ -70,17 +60,39 @@ def copy_traders(
     )
 
 
-def _busiest_markets(orders: DataFrame, limit: int, busy_slot_trades: float) -> list[str]:
+def _copies_per_market(
+    orders: DataFrame, delay: int, min_markets: int, busy_slot_trades: float
+) -> DataFrame:
+    """`n_copied` per pair and market, complete for every pair that spans `min_markets`."""
+    busy, n_busy = materialize_counted(_busy_markets(orders, busy_slot_trades))
+    if not n_busy:
+        return _count_copies(orders.join(_leads(orders, delay), _SLOT), delay)
+
+    busy_ids = broadcast_within_limit(busy.select("condition_id"), n_busy)
+    busiest = busy.orderBy(F.desc("meetings"), "condition_id").take(max(min_markets - 1, 0))
+    is_busiest = F.col("condition_id").isin([market["condition_id"] for market in busiest])
+    calm = orders.join(busy_ids, "condition_id", "left_anti")
+    searched = [calm.join(_leads(calm, delay), _SLOT)]
+    if n_busy > len(busiest):
+        crowded = orders.where(~is_busiest).join(busy_ids, "condition_id", "left_semi")
+        searched.append(tiled_join(crowded, _leads(crowded, delay), _SLOT))
+    copies = materialize(_count_copies(stack(searched), delay))
+
+    spread = copies.groupBy(_PAIR).count()
+    suspects = spread.where(F.col("count") + len(busiest) >= min_markets).select(_PAIR)
+    looked_up = _look_up(suspects, orders.where(is_busiest), delay)
+    return copies.unionByName(_count_copies(looked_up, delay))
+
+
+def _busy_markets(orders: DataFrame, busy_slot_trades: float) -> DataFrame:
     size = F.col("count").cast("double")
-    costs = (
+    return (
         orders.groupBy(_SLOT)
         .count()
         .groupBy("condition_id")
         .agg(F.sum(size * size).alias("meetings"), F.sum(size).alias("size"))
         .where(F.col("meetings") > busy_slot_trades * F.col("size"))
     )
-    busiest = costs.orderBy(F.desc("meetings"), "condition_id").take(max(limit, 0))
-    return [row["condition_id"] for row in busiest]
 
 
 def _leads(orders: DataFrame, delay: int) -> DataFrame:
@@ -99,19 +111,20 @@ def _leads(orders: DataFrame, delay: int) -> DataFrame:
 def _look_up(suspects: DataFrame, orders: DataFrame, delay: int) -> DataFrame:
     """Where the given pairs meet among some orders, walking the wallet that has fewer of them."""
     leads = materialize(_leads(orders, delay))
-    sizes = orders.groupBy("follower").count()
+    sizes = key_totals(orders, ["follower"], F.count("*").alias("n_orders"))
     sized = suspects.join(sizes.toDF("leader", "n_led"), "leader")
     sized = materialize(sized.join(sizes.toDF("follower", "n_followed"), "follower"))
     follower_has_fewer = F.col("n_followed") <= F.col("n_led")
+    by_follower = sized.where(follower_has_fewer).join(orders, "follower")
+    by_leader = sized.where(~follower_has_fewer).join(leads, "leader")
     return stack(
-        [
-            sized.where(follower_has_fewer).join(orders, "follower").join(leads, [*_SLOT, "leader"]),
-            sized.where(~follower_has_fewer).join(leads, "leader").join(orders, [*_SLOT, "follower"]),
-        ]
+        [by_follower.join(leads, [*_SLOT, "leader"]), by_leader.join(orders, [*_SLOT, "follower"])]
     )
 
 
-def _count_copies(meetings: DataFrame, follows: Column) -> DataFrame:
+def _count_copies(meetings: DataFrame, delay: int) -> DataFrame:
+    micros = F.col("micros")
+    follows = (F.col("first_in_slot") < micros) | (F.col("last_before") >= micros - delay)
     return (
         meetings.where(follows & (F.col("leader") != F.col("follower")))
         .groupBy(*_PAIR, "condition_id")

@@ -26,10 +26,9 @@ def _distinct_sketch(value: Column | str) -> Column:
 
 def activity_estimates(trades: DataFrame) -> DataFrame:
     """Per wallet, the exact trade count and estimates of markets, active days and median gap."""
-    narrow = trades.select("proxy_wallet", "datetime_utc", F.xxhash64("condition_id").alias("market"))
     day = F.unix_date(utc_day("datetime_utc"))
     return (
-        wallet_timelines(narrow)
+        wallet_timelines(trades.withColumn("market", F.xxhash64("condition_id")))
         .rows.groupBy("proxy_wallet")
         .agg(
             F.count("*").alias("n_trades"),
@@ -41,7 +40,7 @@ def activity_estimates(trades: DataFrame) -> DataFrame:
 
 
 def audience_sketches(trades: DataFrame, tags: DataFrame) -> DataFrame:
-    """One mergeable sketch of the wallets per tag and month. Sketches, not trades, meet the tags."""
+    """A mergeable sketch of the wallets per tag and month. Sketches, not trades, meet the tags."""
     month = utc_month("datetime_utc").alias("month_start")
     per_market = trades.groupBy("condition_id", month).agg(
         _distinct_sketch("proxy_wallet").alias("wallets")
@@ -108,10 +107,11 @@ def heavy_hitters(trades: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
     roles = F.create_map(F.lit("wallet"), "proxy_wallet", F.lit("market"), "condition_id")
     month = utc_month("datetime_utc").alias("month_start")
+    hitters = F.inline("top").alias("hitter", "est_trades")
     return (
         trades.select(month, F.explode(roles).alias("kind", "hitter"))
         .groupBy("month_start", "kind")
         .agg(top.alias("top"), F.count("*").alias("month_trades"))
-        .select("month_start", "kind", F.inline("top").alias("hitter", "est_trades"), "month_trades")
+        .select("month_start", "kind", hitters, "month_trades")
         .where(F.col("est_trades") >= report_from * F.col("month_trades"))
     )

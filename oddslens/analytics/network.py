@@ -41,14 +41,14 @@ def counterparties(trades: DataFrame) -> DataFrame:
 def clusters(trades: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """Every wallet's cluster of directly or indirectly linked wallets, named after the first."""
     wallets = trades.select("proxy_wallet").distinct()
-    components = components_of(wallets, _shared_transactions(trades).pairs(min_shared))
+    components = components_of(wallets, _shared_transactions(trades).spanning_pairs(min_shared))
     return named_groups(components).toDF("proxy_wallet", "cluster_id", "cluster_size")
 
 
 def hops_from(trades: DataFrame, leaders: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """The fewest links from each wallet to one of the `leaders`, and which leader that is."""
-    links = _shared_transactions(trades).pairs(min_shared)
-    reached = nearest_sources(links, leaders.select("proxy_wallet"))
+    to_linked = _shared_transactions(trades).step(min_shared)
+    reached = nearest_sources(to_linked, leaders.select("proxy_wallet"))
     return reached.toDF("proxy_wallet", "hops", "nearest_leader")
 
 

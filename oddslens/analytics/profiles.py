@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from oddslens.analytics.activity import ACTIVITY_FEATURES, activity_features
 from oddslens.analytics.rankings import most_profitable
-from oddslens.analytics.topics import TAG_FEATURES, tag_features
+from oddslens.analytics.topics import TAG_FEATURES, market_sizes, tag_features
 from oddslens.operators.histograms import DEFAULT_BINS, histograms, long_format
+from oddslens.operators.joins import broadcast_within_limit
 from oddslens.operators.ranking import exact_quantiles, with_average_rank, with_rank
-from oddslens.operators.selection import broadcast_within_limit
-from oddslens.sources.storage import materialize
+from oddslens.sources.storage import materialize, materialize_counted
 
 WALLET_FEATURES = ACTIVITY_FEATURES + TAG_FEATURES
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -24,7 +24,10 @@ def _steady(value: Column | str) -> Column:
 
 def wallet_features(trades: DataFrame, tags: DataFrame) -> DataFrame:
     """Activity and topic features per wallet; the latter are null without a tagged trade."""
-    return activity_features(trades).join(tag_features(trades, tags), "proxy_wallet", "left")
+    # Counting the sums that the topic features need anyway lets Spark shuffle them once for both.
+    per_wallet = market_sizes(trades).groupBy("proxy_wallet")
+    activity = activity_features(trades, per_wallet.agg(F.count("millionths").alias("n_markets")))
+    return activity.join(tag_features(trades, tags), "proxy_wallet", "left")
 
 
 def tag_histograms(features: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
@@ -37,8 +40,7 @@ def profiles(features: DataFrame, results: DataFrame) -> DataFrame:
 
     `pnl_percentile` is the share of wallets with results that made no more than this one.
     """
-    results = materialize(results.withColumn("population", F.lit(0)))
-    n_wallets = results.count()
+    results, n_wallets = materialize_counted(results.withColumn("population", F.lit(0)))
     ranked = with_rank(results, ["population"], -F.col("realized_pnl"), "place")
     percentile = F.try_divide(n_wallets + 1 - F.col("place"), F.lit(n_wallets))
     placed = ranked.withColumn("pnl_percentile", percentile).drop("population", "place")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslens.functions.numbers import amount, or_zero, sum_amounts
+from oddslens.functions.numbers import from_millionths, or_zero, sum_amounts, to_millionths
 from oddslens.functions.times import DAY_S, utc_month
 from oddslens.ingest.leaderboards import Selection, offered
 from oddslens.operators.running import row_number, with_running
@@ -51,8 +51,8 @@ def boards(
     per_category = (
         stack(
             [
-                trades.select(*event, F.col("trade_size").alias("vol")),
-                positions.select(*event, F.col("realized_pnl").alias("pnl")),
+                trades.select(*event, to_millionths("trade_size").alias("vol")),
+                positions.select(*event, to_millionths("realized_pnl").alias("pnl")),
             ]
         )
         .where(time <= F.timestamp_seconds(F.lit(as_of)))
@@ -65,13 +65,14 @@ def boards(
 
     wanted = offered(selections)
     categories = F.array_distinct(F.array(F.lit("OVERALL"), "category"))
+    covering_periods = F.slice(F.lit(periods), F.col("age") + 1, len(periods))
     board = list(Selection._fields)
     entries = (
         per_category.withColumn("category", F.explode(categories))
-        .withColumn("time_period", F.explode(F.slice(F.lit(periods), F.col("age") + 1, len(periods))))
+        .withColumn("time_period", F.explode(covering_periods))
         .where(F.col("category").isin(sorted({selection.category for selection in wanted})))
         .groupBy("category", "time_period", "proxy_wallet")
-        .agg(*[amount(or_zero(F.sum(name))).alias(name) for name in ("pnl", "vol")])
+        .agg(*[from_millionths(or_zero(F.sum(name))).alias(name) for name in ("pnl", "vol")])
         .withColumn("order_by", F.explode(F.lit(["PNL", "VOL"])))
         .where(F.concat_ws("/", *board).isin([selection.key for selection in wanted]))
     )
@@ -88,7 +89,9 @@ def persistence(positions: DataFrame, limit: int = 100) -> DataFrame:
         .agg(sum_amounts("realized_pnl").alias("pnl"))
     )
     best_first = [-F.col("pnl"), "proxy_wallet"]
-    ranked = materialize(with_running(monthly, ["month_start"], best_first, board_rank=row_number()))
+    ranked = materialize(
+        with_running(monthly, ["month_start"], best_first, board_rank=row_number())
+    )
     month_later = ranked.select(
         F.add_months("month_start", -1).alias("month_start"),
         "proxy_wallet",

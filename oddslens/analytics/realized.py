@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.analytics.topics import with_tags
-from oddslens.functions.numbers import amount, or_zero, sum_amounts
+from oddslens.functions.numbers import from_millionths, or_zero, sum_amounts, to_millionths
 from oddslens.operators.ranking import with_rank
 from oddslens.operators.running import (
     OrderedRows,
@@ -25,15 +27,16 @@ def _closing_order(time: str) -> list[Column | str]:
 
 
 def cumulative_pnl(positions: DataFrame, wallet: str, time: str) -> DataFrame:
-    """Each wallet's positions with `cum_realized_pnl`: null on a missing amount, then carrying on."""
+    """Positions with their wallet's `cum_realized_pnl`, which is null only on a missing amount."""
     pnl = F.col("realized_pnl")
-    summed = with_running(positions, [wallet], _closing_order(time), total=running_sum(pnl))
+    total = running_sum(to_millionths(pnl))
+    summed = with_running(positions, [wallet], _closing_order(time), total=total)
     return summed.select(
         wallet,
         *_POSITION_DETAILS,
         "datetime_utc",
         pnl,
-        F.when(pnl.isNotNull(), amount("total")).alias("cum_realized_pnl"),
+        F.when(pnl.isNotNull(), from_millionths("total")).alias("cum_realized_pnl"),
     )
 
 
@@ -50,7 +53,7 @@ def tag_results(positions: DataFrame, tags: DataFrame) -> DataFrame:
     """As `wallet_results` per tag, with the wallet's rank by profit under that tag."""
     per_market = positions.groupBy("proxy_wallet", "condition_id").agg(
         F.count("*").alias("n_positions"),
-        F.sum("realized_pnl").alias("realized_pnl"),
+        sum_amounts("realized_pnl").alias("realized_pnl"),
         F.count_if(F.col("realized_pnl") > 0).alias("n_wins"),
     )
     per_tag = (
@@ -113,44 +116,36 @@ def holdings(priced_trades: DataFrame) -> DataFrame:
         F.unix_micros("datetime_utc").alias("micros"),
         "row_id",
         "price",
-        # Exact, because whether a holding is back at zero must not hang on rounding.
-        signed_size.cast("decimal(27,6)").alias("change"),
+        # Whole millionths, because whether a holding is back at zero must not hang on rounding.
+        F.rint(to_millionths(signed_size)).alias("change"),
     )
 
-    net = F.col("net")
-    net_before = net - change
+    net, dip = F.col("net"), F.col("dip")
     ledger = (
         OrderedRows.of(fills, position, ["micros", "row_id"])
         .running(net=running_sum(change))
-        .running(dip=running_min(net_before))
-        .with_columns(held_before=(net_before - F.col("dip")).cast("double"))
-        .with_columns(held=F.greatest(net - F.col("dip"), F.lit(0)).cast("double"))
+        .running(dip=running_min(net - change))
         .rows
     )
-    held, held_before = F.col("held"), F.col("held_before")
-    is_buy = change > 0
-    moved = F.greatest(change.cast("double"), -held_before)
+    held_before, held = net - change - dip, net - dip
+    log_left = F.when(change >= 0, 0.0).when(held > 0, F.ln(held / held_before))
     entries = ledger.select(
         *position,
         "micros",
         "row_id",
-        moved.alias("moved"),
-        (moved * F.col("price")).alias("paid"),
-        F.when(is_buy, 0.0).when(held > 0, F.ln(held / held_before)).otherwise(float("-inf")).alias("log_left"),
+        "price",
+        F.greatest(change, -held_before).alias("moved"),
+        log_left.otherwise(-math.inf).alias("log_left"),
     )
+
     newest_first = [-F.col("micros"), F.bitwise_not("row_id")]
     shrunk = with_running(entries, position, newest_first, log_kept=running_sum(F.col("log_left")))
-    still_held = F.when(F.col("moved") > 0, F.col("paid") * F.exp("log_kept")).otherwise(0.0)
-    totals = shrunk.groupBy(position).agg(
+    paid = from_millionths("moved") * F.col("price")
+    still_held = F.when(F.col("moved") > 0, paid * F.exp("log_kept")).otherwise(0.0)
+    open_size = from_millionths(F.sum("moved"))
+    return shrunk.groupBy(position).agg(
         F.count("*").alias("n_trades"),
-        F.sum(F.col("moved").cast("decimal(27,6)")).cast("double").alias("open_size"),
-        F.sum(still_held).alias("open_cost"),
-        F.sum("paid").alias("net_paid"),
-    )
-    return totals.select(
-        *position,
-        "n_trades",
-        "open_size",
-        F.try_divide("open_cost", "open_size").alias("avg_cost"),
-        (F.col("open_cost") - F.col("net_paid")).alias("realized_pnl"),
+        open_size.alias("open_size"),
+        F.try_divide(F.sum(still_held), open_size).alias("avg_cost"),
+        F.sum(still_held - paid).alias("realized_pnl"),
     )

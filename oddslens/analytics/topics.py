@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddslens.functions.numbers import amount, or_zero, sum_amounts
+from oddslens.functions.numbers import from_millionths, or_zero, sum_amounts, to_millionths
 from oddslens.functions.times import utc_month, utc_week
 from oddslens.operators.neighbours import nearest_neighbours
 from oddslens.operators.set_similarity import most_overlapping
@@ -24,20 +24,31 @@ def with_tags(rows: DataFrame, tags: DataFrame) -> DataFrame:
     return rows.join(tags.select("condition_id", "tag"), "condition_id")
 
 
+def market_sizes(trades: DataFrame, *periods: str) -> DataFrame:
+    """The size traded per wallet and market, and per any `periods` columns, in `millionths`."""
+    per_market = trades.groupBy("proxy_wallet", *periods, "condition_id")
+    return per_market.agg(F.sum(to_millionths("trade_size")).alias("millionths"))
+
+
 def tag_sizes(trades: DataFrame, tags: DataFrame, *periods: str) -> DataFrame:
-    """`tag_size`, the size traded per wallet and tag, and per any `periods` columns."""
-    keys = ["proxy_wallet", *periods]
-    per_market = trades.groupBy(*keys, "condition_id").agg(F.sum("trade_size").alias("size"))
-    return with_tags(per_market, tags).groupBy(*keys, "tag").agg(F.sum("size").alias("tag_size"))
+    """As `market_sizes` per tag instead of per market, also as `tag_size` to six decimals."""
+    return (
+        with_tags(market_sizes(trades, *periods), tags)
+        .groupBy("proxy_wallet", *periods, "tag")
+        .agg(F.sum("millionths").alias("millionths"))
+        .withColumn("tag_size", from_millionths("millionths"))
+    )
 
 
 def tag_shares(trades: DataFrame, tags: DataFrame) -> DataFrame:
-    """The wallet-by-topic matrix: `tag_size`, the wallet's `total_size`, and their ratio."""
-    total_size = amount(F.sum("tag_size").over(Window.partitionBy("proxy_wallet")))
+    """The wallet-by-topic matrix: `tag_size`, the wallet's `total_size`, and their ratio.
+
+    The window holds one row per tag of a wallet, however many trades it has.
+    """
+    total = F.sum(to_millionths("tag_size")).over(Window.partitionBy("proxy_wallet"))
     return (
         tag_sizes(trades, tags)
-        .withColumn("tag_size", amount("tag_size"))
-        .withColumn("total_size", total_size)
+        .select("proxy_wallet", "tag", "tag_size", from_millionths(total).alias("total_size"))
         .withColumn("tag_frac", F.try_divide("tag_size", "total_size"))
     )
 
@@ -59,7 +70,6 @@ def tag_features(trades: DataFrame, tags: DataFrame) -> DataFrame:
 
     wallets = (
         tag_sizes(trades, tags)
-        .withColumn("tag_size", amount(size))
         .groupBy("proxy_wallet")
         .agg(
             F.count("*").alias("n_tags"),
@@ -91,7 +101,7 @@ def weekly_trends(trades: DataFrame, tags: DataFrame) -> DataFrame:
         .withColumn("is_new", week == first_week)
         .groupBy("tag", "week_start")
         .agg(
-            sum_amounts("tag_size").alias("tag_size"),
+            from_millionths(F.sum("millionths")).alias("tag_size"),
             F.count("*").alias("n_wallets"),
             F.count_if("is_new").alias("new_wallets"),
         )
@@ -104,15 +114,16 @@ def weekly_trends(trades: DataFrame, tags: DataFrame) -> DataFrame:
 
 def monthly_drift(trades: DataFrame, tags: DataFrame) -> DataFrame:
     """Per wallet and active month, its topic mix and how much of it overlaps the previous one's."""
-    dated = trades.where(F.col("trade_size") > 0).withColumn("month_start", utc_month("datetime_utc"))
+    positive = trades.where(F.col("trade_size") > 0)
+    dated = positive.withColumn("month_start", utc_month("datetime_utc"))
     month = ["proxy_wallet", "month_start"]
-    share = F.col("share")
+    size, share = F.col("millionths"), F.col("share")
     same_tag = Window.partitionBy("proxy_wallet", "tag").orderBy("month_start")
     # Each tag is compared with the last month that had it. That is the wallet's previous month
     # exactly for the tags that the two months have in common.
     by_last_seen = materialize(
         tag_sizes(dated, tags, "month_start")
-        .withColumn("share", F.col("tag_size") / F.sum("tag_size").over(Window.partitionBy(month)))
+        .withColumn("share", size / F.sum(size).over(Window.partitionBy(month)))
         .withColumns(
             {
                 "prev_month": F.lag("month_start").over(same_tag),
@@ -126,12 +137,12 @@ def monthly_drift(trades: DataFrame, tags: DataFrame) -> DataFrame:
             F.sum("kept").alias("overlap"),
         )
     )
-    prev_month = F.lag("month_start").over(Window.partitionBy("proxy_wallet").orderBy("month_start"))
+    same_wallet = Window.partitionBy("proxy_wallet").orderBy("month_start")
     overlap = F.when(F.isnotnull("prev_month"), or_zero("overlap"))
     return (
         by_last_seen.groupBy(month)
         .agg(F.sum("n_tags").alias("n_tags"), F.sum("tag_hhi").alias("tag_hhi"))
-        .withColumn("prev_month", prev_month)
+        .withColumn("prev_month", F.lag("month_start").over(same_wallet))
         .join(by_last_seen.drop("n_tags", "tag_hhi"), [*month, "prev_month"], "left")
         .select(*month, "n_tags", "tag_hhi", "prev_month", overlap.alias("overlap"))
     )
@@ -148,4 +159,5 @@ def audience_overlap(trades: DataFrame, tags: DataFrame, limit: int = 10) -> Dat
 def similar_wallets(trades: DataFrame, tags: DataFrame, limit: int = 5) -> DataFrame:
     """For each wallet, about the `limit` others with the most similar mix of topics, by cosine."""
     sizes = tag_sizes(trades.where(F.col("trade_size") > 0), tags)
-    return nearest_neighbours(sizes, limit).toDF("proxy_wallet", "similar_wallet", "cosine")
+    vectors = sizes.select("proxy_wallet", "tag", "millionths")
+    return nearest_neighbours(vectors, limit).toDF("proxy_wallet", "similar_wallet", "cosine")

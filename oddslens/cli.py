@@ -1,4 +1,4 @@
-"""The command line: `python -m oddslens JOB DATA_DIR [options]`. Options mirror a job's arguments."""
+"""The command line: `python -m oddslens JOB DATA_DIR`, with an option per argument of the job."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         _add_job_options(command, job)
         command.add_argument("--master", help="the Spark master, if not given to spark-submit")
-        command.add_argument("--save", metavar="PATH", help="write the result instead of showing it")
+        command.add_argument("--save", metavar="PATH", help="write the result, not show it")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     return parser
 

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT_DECIMALS = 6
+# Sizes and money have at most six decimals.
+_MILLIONTHS = 1e6
 
 # Spark's own cast would also accept NaN, Infinity, hexadecimal and suffixes such as `1d`.
 _DECIMAL = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
@@ -47,11 +48,24 @@ def is_garbled_number(text: Column) -> Column:
     return text.isNotNull() & ~text.isin("", "NaN") & parse_number(text).isNull()
 
 
+def to_millionths(value: Column | str) -> Column:
+    """An amount as a whole number, which doubles add exactly and so in any order alike.
+
+    That holds for sums up to some billions; larger ones keep the usual sixteen digits.
+    """
+    return (F.col(value) if isinstance(value, str) else value) * _MILLIONTHS
+
+
+def from_millionths(millionths: Column | str) -> Column:
+    """The amount that some millionths make, to six decimals and never a negative zero."""
+    return F.rint(millionths) / _MILLIONTHS + 0.0
+
+
 def amount(value: Column | str) -> Column:
-    """Sizes and money have six decimals; this removes the noise that adding doubles leaves."""
-    return F.round(value, AMOUNT_DECIMALS)
+    """The value to six decimals, without the noise that arithmetic on doubles leaves."""
+    return from_millionths(to_millionths(value))
 
 
 def sum_amounts(value: Column | str) -> Column:
-    """Aggregate: the sum, to six decimals."""
-    return amount(F.sum(value))
+    """Aggregate: the sum to six decimals, the same however the rows are partitioned."""
+    return from_millionths(F.sum(to_millionths(value)))

@@ -12,7 +12,7 @@ HOUR_S = 3_600
 DAY_S = 86_400
 MICROS = 1_000_000
 
-_CLOCK = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_CLOCK = r"^\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 # Epoch seconds of the years 1 to 9999.
 _CALENDAR_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -20,8 +20,10 @@ _CALENDAR_RANGE = (-62_135_596_800, 253_402_300_799)
 
 def parse_time(text: Column) -> Column:
     """An ISO 8601 date and time as an instant; no zone means UTC, and anything else is null."""
-    zoned = F.when(text.rlike(_CLOCK + _ZONE + r"\z"), text).when(
-        text.rlike(_CLOCK + r"\z"), F.concat(text, F.lit("Z"))
+    # Spark resolves the zone `Z` much faster than `+00:00`, which is what most rows carry.
+    in_utc = F.concat(F.substring_index(text, "+", 1), F.lit("Z"))
+    zoned = F.when(text.rlike(_CLOCK + r"(?:\+00:00|)\z"), in_utc).when(
+        text.rlike(_CLOCK + _ZONE + r"\z"), text
     )
     return zoned.try_cast("timestamp_ltz")
 

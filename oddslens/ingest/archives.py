@@ -64,9 +64,13 @@ def priced_trades(trades: DataFrame) -> DataFrame:
 
 
 def first_deliveries(trades: DataFrame) -> DataFrame:
-    """Raw trades without redeliveries, which differ only in `row_id` and `loaded_at`."""
-    content = [name for name in trades.columns if name not in ("row_id", "loaded_at")]
-    return trades.groupBy(content).agg(F.min("row_id").alias("row_id"))
+    """Raw trades without redeliveries, which differ only in `row_id` and `loaded_at`.
+
+    The long `title` is compared by its hash and not returned, which keeps it out of the shuffle.
+    """
+    content = [name for name in trades.columns if name not in ("row_id", "loaded_at", "title")]
+    deliveries = trades.groupBy(*content, F.xxhash64("title"))
+    return deliveries.agg(F.min("row_id").alias("row_id")).select("row_id", *content)
 
 
 def with_faults(trades: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from oddslens.functions.labels import (
     market_labels,
     spread_labels,
 )
+from oddslens.operators.joins import MAX_BROADCAST_ROWS
 from oddslens.operators.selection import stack, with_computed
 from oddslens.sources.feeds import EVENTS, MARKET_FIELDS, MARKETS, Feed
 from oddslens.sources.responses import Ingested, latest_answers, record_columns, unanswered
-from oddslens.sources.storage import materialize
+from oddslens.sources.storage import materialize, materialize_counted
 
 MARKET_COLUMNS = tuple(field.column for field in MARKET_FIELDS)
 
@@ -50,7 +51,7 @@ def event_records(decoded: DataFrame) -> DataFrame:
 
 def event_labels(responses: DataFrame, n_tags: int = 5) -> Ingested:
     """Per event asked for, its categories and the labels of its first `n_tags` tags."""
-    answers = latest_answers(responses, EVENTS)
+    answers = materialize(latest_answers(responses, EVENTS))
     labels = first_labels(F.col("tags"), n_tags).alias("labels")
     events = first_records(answers, EVENTS, "event_id")
     return Ingested(
@@ -76,10 +77,10 @@ def describe_markets(
 
     A market that the service does not know keeps its id and is flagged as `missing`.
     """
-    market_ids = materialize(market_ids)
-    market_answers = _asked_about(latest_answers(market_responses, MARKETS), market_ids)
-    markets = materialize(market_records(market_answers))
-    event_answers = latest_answers(event_responses, EVENTS)
+    market_ids, n_markets = materialize_counted(market_ids)
+    market_answers = _answers_about(market_ids, n_markets, market_responses, MARKETS)
+    markets = market_records(market_answers)
+    event_answers = _answers_about(markets.select("event_id"), n_markets, event_responses, EVENTS)
     described = (
         market_ids.join(markets, "condition_id", "left")
         .join(event_topics(event_records(event_answers)), "event_id", "left")
@@ -92,14 +93,19 @@ def describe_markets(
             F.isnull("response_id").alias("missing"),
         )
     )
-    needed_events = _asked_about(event_answers, markets.select("event_id"))
     return Ingested(
-        described, stack([unanswered(market_answers, MARKETS), unanswered(needed_events, EVENTS)])
+        described, stack([unanswered(market_answers, MARKETS), unanswered(event_answers, EVENTS)])
     )
 
 
-def _asked_about(answers: DataFrame, ids: DataFrame) -> DataFrame:
-    return answers.join(ids.toDF("request_key").distinct(), "request_key", "left_semi")
+def _answers_about(ids: DataFrame, max_ids: int, responses: DataFrame, feed: Feed) -> DataFrame:
+    """The answers for up to `max_ids` ids. If they are few, no other body is even parsed."""
+    keys = ids.toDF("request_key")
+    if max_ids <= MAX_BROADCAST_ROWS:
+        needed = responses.join(F.broadcast(keys), "request_key", "left_semi")
+        return materialize(latest_answers(needed, feed))
+    answers = latest_answers(responses, feed)
+    return materialize(answers.join(keys.distinct(), "request_key", "left_semi"))
 
 
 def market_topics(markets: DataFrame, market_events: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ def market_topics(markets: DataFrame, market_events: DataFrame) -> DataFrame:
 
 
 def market_tags(topics: DataFrame) -> DataFrame:
-    """The bridge from `market_topics`: a row per market and distinct tag, and its first position."""
+    """The bridge from `market_topics`: a row per market and tag, with its first position."""
     labelled = topics.where(F.isnotnull("labels"))
     return labelled.withColumn("tag", F.explode(F.array_distinct("labels"))).select(
         "condition_id",

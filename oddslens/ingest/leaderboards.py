@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddslens.ingest.paging import is_empty_page, until_stop
-from oddslens.operators.selection import broadcast_if_small, first_per_key, top_per_key
+from oddslens.ingest.paging import is_empty_page
+from oddslens.operators.joins import broadcast_if_small
+from oddslens.operators.selection import first_per_key, top_per_key
 from oddslens.sources.feeds import LEADERBOARD
 from oddslens.sources.responses import Ingested, latest_answers, unanswered, unnest
 from oddslens.sources.storage import materialize
@@ -64,31 +65,26 @@ def offered(selections: Sequence[Selection]) -> list[Selection]:
     return [selection for selection in ALL_SELECTIONS if selection in selections]
 
 
-def board_pages(responses: DataFrame, selections: Sequence[Selection]) -> DataFrame:
-    """The answers for each selection, up to its first empty page."""
-    keys = [selection.key for selection in offered(selections)]
-    answers = latest_answers(responses.where(F.col("request_key").isin(keys)), LEADERBOARD)
-    return until_stop(answers, is_empty_page())
-
-
-def distinct_entries(pages: DataFrame) -> DataFrame:
+def _distinct_entries(pages: DataFrame) -> DataFrame:
     """Each board's first entry per wallet; a board that moves while it is read repeats some."""
-    entries = unnest(pages, LEADERBOARD, ["request_key", "page_offset"])
+    entries = unnest(pages, LEADERBOARD, LEADERBOARD.request)
     return first_per_key(entries, ["request_key", "proxy_wallet"], ["page_offset", "pos"])
 
 
-def _filling_pages(entries: DataFrame, max_entries: int) -> DataFrame:
-    """Per board that gets that far, the offset of the page that brings it to `max_entries`."""
-    page_sizes = entries.groupBy("request_key", "page_offset").count()
-    # Every such page adds an entry, so the first `max_entries` pages are all that can matter.
-    early = top_per_key(page_sizes, ["request_key"], ["page_offset"], max_entries, "_page")
-    held = F.sum("count").over(Window.partitionBy("request_key").orderBy("page_offset"))
-    return (
-        early.withColumn("held", held)
-        .where(F.col("held") >= max_entries)
-        .groupBy("request_key")
-        .agg(F.min("page_offset").alias("_filled_at"))
-    )
+def _is_read(answers: DataFrame, max_entries: int | None) -> Column:
+    """True for each board's pages up to the first that is empty or brings it to `max_entries`."""
+    endings = answers.where(is_empty_page()).select(LEADERBOARD.request)
+    if max_entries is not None:
+        entries = _distinct_entries(answers)
+        held = top_per_key(entries, ["request_key"], ["page_offset", "pos"], max_entries, "n_held")
+        endings = endings.union(held.where(F.col("n_held") == max_entries).select(endings.columns))
+    # One row per offered selection at most.
+    last_offsets = endings.groupBy("request_key").agg(F.min("page_offset")).collect()
+    if not last_offsets:
+        return F.lit(True)
+    keys, offsets = (F.lit(list(column)) for column in zip(*last_offsets))
+    last_offset = F.try_element_at(F.map_from_arrays(keys, offsets), "request_key")
+    return F.isnull(last_offset) | (F.col("page_offset") <= last_offset)
 
 
 def read_boards(
@@ -98,18 +94,14 @@ def read_boards(
 ) -> Ingested:
     """The entries of each selected board, taking whole pages until `max_entries` are held.
 
-    The last page may overshoot. None reads every page.
+    The last page may overshoot. None reads on until a page is empty.
     """
-    wanted = selections if max_entries is None or max_entries > 0 else []
-    pages = board_pages(responses, wanted)
-    entries = distinct_entries(pages)
-    if max_entries is not None:
-        filled = materialize(_filling_pages(entries, max_entries))
-        needed = F.isnull("_filled_at") | (F.col("page_offset") <= F.col("_filled_at"))
-        pages = pages.join(filled, "request_key", "left").where(needed)
-        entries = entries.join(filled, "request_key", "left").where(needed)
+    wanted = offered(selections) if max_entries is None or max_entries > 0 else []
+    is_wanted = F.col("request_key").isin([selection.key for selection in wanted])
+    answers = materialize(latest_answers(responses.where(is_wanted), LEADERBOARD))
+    pages = answers.where(_is_read(answers, max_entries))
     parts = F.split("request_key", "/")
-    named = entries.select(
+    named = _distinct_entries(pages).select(
         *[F.get(parts, i).alias(name) for i, name in enumerate(Selection._fields)],
         "page_offset",
         "pos",

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddslens.functions.times import year_start_epoch
+from oddslens.operators.joins import broadcast_if_small
+from oddslens.operators.running import OrderedRows, max_before
 from oddslens.sources.feeds import Feed
 from oddslens.sources.responses import latest_answers
+from oddslens.sources.storage import materialize
 
 # The last offsets that the service answers for a wallet.
 MAX_TRADE_OFFSET = 10_000
@@ -54,29 +57,30 @@ def is_empty_page() -> Column:
     return F.array_size("records") == 0
 
 
-def with_after_stop(answers: DataFrame, stops: Column) -> DataFrame:
-    """Add `after_stop`: whether an earlier page of the same key is one where reading `stops`."""
-    first_stops = (
-        answers.where(stops).groupBy("request_key").agg(F.min("page_offset").alias("_stop"))
-    )
-    after_stop = F.coalesce(F.col("page_offset") > F.col("_stop"), F.lit(False))
-    joined = answers.join(first_stops, "request_key", "left")
-    return joined.withColumn("after_stop", after_stop).drop("_stop")
-
-
-def until_stop(answers: DataFrame, stops: Column) -> DataFrame:
-    """Each key's pages up to and including the first one where reading `stops`."""
-    return with_after_stop(answers, stops).where(~F.col("after_stop")).drop("after_stop")
+def pages_within_cap(responses: DataFrame, feed: Feed, rules: PagingRules) -> DataFrame:
+    """The answers up to the cap, with `after_stop`: whether reading ends at an earlier page."""
+    answers = latest_answers(responses.where(rules.within_cap()), feed)
+    # The cap bounds a wallet's pages; without one there may be any number.
+    in_order = OrderedRows.of if rules.max_offset is None else OrderedRows.of_small_keys
+    flagged = answers.withColumn("_ends", rules.ends_reading(feed))
+    pages = in_order(flagged, ["request_key"], ["page_offset"])
+    ended = pages.running(_ended=max_before(F.col("_ends"))).rows
+    return ended.select(*answers.columns, F.col("_ended").eqNullSafe(True).alias("after_stop"))
 
 
 def pages_read(responses: DataFrame, feed: Feed, rules: PagingRules) -> DataFrame:
     """The answers to the requests that the rules call for. Reading carries on across gaps."""
-    answers = latest_answers(responses.where(rules.within_cap()), feed)
-    return until_stop(answers, rules.ends_reading(feed))
+    pages = pages_within_cap(responses, feed, rules)
+    return materialize(pages.where(~F.col("after_stop")).drop("after_stop"))
+
+
+def with_break_pos(trades: DataFrame) -> DataFrame:
+    """Add `break_pos`, where a hash kept before cuts the row's page short; null if none does."""
+    return trades.join(broadcast_if_small(_page_breaks(trades)), ["trader", "page_offset"], "left")
 
 
-def page_breaks(trades: DataFrame) -> DataFrame:
-    """`(trader, page_offset, break_pos)` wherever a hash kept before cuts a page short.
+def _page_breaks(trades: DataFrame) -> DataFrame:
+    """`(trader, page_offset, break_pos)` for the pages that are cut short.
 
     The rest of such a page is discarded and its hashes stay unseen, so one page's fate depends
     on all those before it and no window can state it. Only hashes that a wallet has more than

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from oddslens.functions.numbers import is_garbled_number, parse_number
 from oddslens.functions.times import from_epoch
 from oddslens.ingest.paging import PagingRules, pages_read
+from oddslens.operators.joins import broadcast_within_limit
 from oddslens.operators.selection import with_computed
 from oddslens.sources.feeds import PNL, POSITIONS, Feed
 from oddslens.sources.responses import Ingested, latest_answers, record_columns, unanswered, unnest
-from oddslens.sources.storage import materialize
+from oddslens.sources.storage import materialize, materialize_counted
 
 
 class PagedPositions(NamedTuple):
@@ -28,7 +29,7 @@ def pnl_series(responses: DataFrame, feed: Feed = PNL) -> Ingested:
 
     A series is one response, so it is sorted where it lies, without another shuffle.
     """
-    answers = latest_answers(responses, feed)
+    answers = materialize(latest_answers(responses, feed))
     points = F.transform("records", lambda record: F.struct(*record_columns(record, feed)))
     sortable = F.transform(
         "points",
@@ -56,10 +57,12 @@ def paged_positions(responses: DataFrame, rules: PagingRules) -> PagedPositions:
     """
     pages = pages_read(responses, POSITIONS, rules)
     records = unnest(pages.withColumnRenamed("request_key", "trader"), POSITIONS, ["trader"])
-    recent = materialize(records.where(rules.is_recent(F.col("datetime_utc"))).drop("pos"))
-    rejected = recent.where(is_garbled_number(F.col("realized_pnl"))).distinct()
+    recent = records.where(rules.is_recent(F.col("datetime_utc"))).drop("pos")
+    garbled = recent.where(is_garbled_number(F.col("realized_pnl"))).distinct()
+    rejected, n_rejected = materialize_counted(garbled)
+    rejected_wallets = broadcast_within_limit(rejected.select("trader"), n_rejected)
     positions = (
-        recent.join(rejected.select("trader"), "trader", "left_anti")
+        recent.join(rejected_wallets, "trader", "left_anti")
         .withColumn("realized_pnl", parse_number(F.col("realized_pnl")))
         .distinct()
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslens.ingest.paging import PagingRules, page_breaks, pages_read
+from oddslens.ingest.paging import PagingRules, pages_read, with_break_pos
 from oddslens.operators.selection import first_per_key
 from oddslens.sources.feeds import CORE_TRADES, Feed
 from oddslens.sources.responses import Ingested, decode, latest_answers, unanswered, unnest
@@ -30,10 +30,8 @@ def first_per_transaction(trades: DataFrame) -> DataFrame:
 
 def before_page_breaks(trades: DataFrame) -> DataFrame:
     """As `first_per_transaction`, but a repeat also discards the rest of its page."""
-    stored = materialize(trades)
-    marked = stored.join(page_breaks(stored), ["trader", "page_offset"], "left")
     is_kept = F.isnull("break_pos") | (F.col("pos") < F.col("break_pos"))
-    return marked.where(is_kept).select(trades.columns)
+    return with_break_pos(trades).where(is_kept).select(trades.columns)
 
 
 def _about_a_wallet(responses: DataFrame) -> DataFrame:
@@ -42,7 +40,7 @@ def _about_a_wallet(responses: DataFrame) -> DataFrame:
 
 def full_history(responses: DataFrame, feed: Feed = CORE_TRADES) -> Ingested:
     """Every wallet's transactions from all of its pages: no cap, no cutoff, no early stop."""
-    pages = latest_answers(_about_a_wallet(responses), feed)
+    pages = materialize(latest_answers(_about_a_wallet(responses), feed))
     timed = page_trades(pages, feed).where(F.isnotnull("datetime_utc"))
     return Ingested(first_per_transaction(timed), unanswered(pages, feed))
 

@@ -15,9 +15,10 @@ from oddslens.functions.times import utc_day
 from oddslens.ingest.archives import typed_trades
 from oddslens.ingest.catalog import event_records, market_records
 from oddslens.ingest.trades import delivered_trades
+from oddslens.operators.joins import broadcast_if_small
 from oddslens.operators.running import OrderedRows, max_before, running_sum
-from oddslens.operators.selection import broadcast_if_small, first_per_key
-from oddslens.sources.batch_tables import BatchTable, KeyedTable
+from oddslens.operators.selection import first_per_key
+from oddslens.sources.batch_tables import BatchTable, KeyedTable, PartitionedTable
 from oddslens.sources.feeds import EVENTS, MARKETS
 from oddslens.sources.responses import decode, latest_answers
 from oddslens.sources.storage import materialize
@@ -59,20 +60,15 @@ def _add_transactions(path: str, trades: DataFrame, arrival: list[str], origin:
     return history.read()
 
 
-class _DayTable(BatchTable):
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers a quiet day into one file and spreads a busy one over many.
-        by_day = rows.hint("rebalance", "date_utc")
-        return by_day.sortWithinPartitions("date_utc", "proxy_wallet", "datetime_utc")
-
-
 def load_trades_by_day(path: str, trades: DataFrame) -> BatchTable:
     """Add valid trades to a table with a folder per UTC day and files sorted by wallet and time.
 
     A late trade becomes a new file under its own day; no existing file is touched.
     """
     rows = trades.withColumn("date_utc", utc_day("datetime_utc"))
-    table = _DayTable(rows.sparkSession, path, rows.schema, "date_utc", partitioned=True)
+    table = PartitionedTable(
+        rows.sparkSession, path, rows.schema, "date_utc", then_by=["proxy_wallet", "datetime_utc"]
+    )
     table.append_new(rows, ["row_id"])
     return table
 
@@ -118,7 +114,7 @@ def merge_event_history(path: str, event_responses: DataFrame) -> DataFrame:
     versions = KeyedTable(spark, f"{path}/versions", _VERSION_SCHEMA, keys=["event_id", "version"])
 
     sightings.append_new(seen, ["response_id"])
-    unapplied = sightings.read_after(versions.last_batch()).select("event_id").distinct()
+    unapplied = sightings.read_batches(versions.last_batch() + 1).select("event_id").distinct()
     affected = sightings.read().join(unapplied, "event_id", "left_semi")
     versions.upsert(_event_versions(affected), batch=sightings.last_batch())
     return versions.read()
@@ -157,7 +153,7 @@ def refresh_activity(path: str, trades: DataFrame) -> DataFrame:
 
     history.append_new(rows, ["row_id"])
     if features.exists():
-        changed = history.read_after(features.last_batch()).select("proxy_wallet").distinct()
+        changed = history.read_batches(features.last_batch() + 1).select("proxy_wallet").distinct()
         affected = history.read().join(broadcast_if_small(changed), "proxy_wallet", "left_semi")
         known = features.read().select("proxy_wallet", F.lit("updated").alias("action"))
         fresh = activity_features(affected).join(known, "proxy_wallet", "left")

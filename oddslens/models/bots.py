@@ -47,9 +47,11 @@ SIGNS = {
 
 
 def bot_scores(trades: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Per wallet: its measures, `bot_score` from 0 to 1, `is_bot`, and the `signs` that stand out."""
+    """Per wallet: its measures, `bot_score` from 0 to 1, `is_bot`, and its clear `signs`."""
     score = 1 - math.prod(1 - sign.evidence() for sign in SIGNS.values())
-    clear_signs = [F.when(sign.evidence() >= sign.strength / 2, name) for name, sign in SIGNS.items()]
+    clear_signs = [
+        F.when(sign.evidence() >= sign.strength / 2, name) for name, sign in SIGNS.items()
+    ]
     return (
         _measures(trades)
         .withColumn("bot_score", score)
@@ -59,9 +61,7 @@ def bot_scores(trades: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def _measures(trades: DataFrame) -> DataFrame:
-    timelines = wallet_timelines(
-        trades.select("proxy_wallet", "condition_id", "datetime_utc", "trade_size")
-    )
+    timelines = wallet_timelines(trades)
     # Fills of one order and redeliveries share a time, so only positive gaps say anything.
     gap = F.when(F.col("intertrade_s") > 0, F.col("intertrade_s"))
     hours = timelines.rows.groupBy("proxy_wallet", utc_hour("datetime_utc").alias("hour")).agg(
@@ -77,7 +77,7 @@ def _measures(trades: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("hour", "n_gaps"))).alias("by_hour"),
     )
     sizes = (
-        timelines.source.where(F.col("trade_size") > 0)
+        trades.where(F.col("trade_size") > 0)
         .groupBy("proxy_wallet")
         .agg((F.count("*") - F.count_distinct("trade_size")).alias("n_repeats"))
     )
@@ -86,7 +86,7 @@ def _measures(trades: DataFrame) -> DataFrame:
     relative_variance = F.try_divide(F.col("gap_squares") * n_gaps, F.pow("gap_sum", 2)) - 1
     evenness = 1 - F.least(F.sqrt(F.abs(relative_variance)), F.lit(1.0))
     return (
-        timing.join(markets_per_wallet(timelines.source), "proxy_wallet")
+        timing.join(markets_per_wallet(trades), "proxy_wallet")
         .join(sizes, "proxy_wallet", "left")
         .select(
             "proxy_wallet",

@@ -41,7 +41,8 @@ class FeatureSpace:
             ((F.col(name) - centre) * factor).alias(name)
             for name, centre, factor in zip(names, mean.tolist(), scale.tolist())
         ]
-        return cls(wallets.select("proxy_wallet", *scaled), names, covariance * np.outer(scale, scale))
+        scaled_covariance = covariance * np.outer(scale, scale)
+        return cls(wallets.select("proxy_wallet", *scaled), names, scaled_covariance)
 
     def along(self, direction: np.ndarray) -> Column:
         """The dot product of each wallet's vector with a direction."""

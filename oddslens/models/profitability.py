@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 
 from oddslens.analytics.profiles import WALLET_FEATURES, profiles, wallet_features
 from oddslens.analytics.realized import wallet_results
+from oddslens.concurrency import side_by_side
 from oddslens.functions.numbers import or_zero
-from oddslens.models.fitting import fit_side_by_side
 from oddslens.operators.selection import stack
 from oddslens.sources.storage import materialize
 
@@ -31,7 +33,8 @@ def predict_profitable(
     """
     is_early = F.col("epoch_s") < cutoff
     early_trades = trades.where(F.unix_seconds("datetime_utc") < cutoff)
-    before = profiles(wallet_features(early_trades, tags), wallet_results(positions.where(is_early)))
+    early_results = wallet_results(positions.where(is_early))
+    before = profiles(wallet_features(early_trades, tags), early_results)
     after = wallet_results(positions.where(~is_early)).select(
         "proxy_wallet", (F.col("realized_pnl") > 0).alias("profitable")
     )
@@ -74,11 +77,13 @@ def _cross_fit(examples: DataFrame, n_folds: int) -> DataFrame:
         n_profitable = sum(row["count"] for row in others if row["profitable"])
         held_out = examples.where(F.col("fold") == fold)
         if 0 < n_profitable < n_train:
-            learner = LogisticRegression(regParam=_PENALTY / n_train, standardization=False, tol=1e-4)
+            penalty = _PENALTY / n_train
+            learner = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
             held_out = learner.fit(examples.where(F.col("fold") != fold)).transform(held_out)
             chance = vector_to_array("probability")[1]
         else:
             chance = F.lit((n_profitable + 1) / (n_train + 2))
         return held_out.select("proxy_wallet", "profitable", chance.alias("score"))
 
-    return stack(fit_side_by_side(examples.sparkSession, score, range(n_folds)))
+    folds = [partial(score, fold) for fold in range(n_folds)]
+    return stack(side_by_side(examples.sparkSession, *folds))

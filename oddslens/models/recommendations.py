@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddslens.functions.numbers import or_zero
 from oddslens.functions.times import DAY_S, parse_time
 from oddslens.operators.running import row_number, with_running
 from oddslens.operators.selection import top_per_key

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddslens.concurrency import side_by_side
 from oddslens.models.feature_space import FeatureSpace
-from oddslens.models.fitting import fit_side_by_side
 from oddslens.sources.storage import materialize
 
 
@@ -43,11 +45,12 @@ def _clusters(space: FeatureSpace, count: int, n_starts: int) -> DataFrame:
     points = materialize(points)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
+        learner = KMeans(k=count, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+        return learner.fit(points)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         n_filled = sum(size > 0 for size in model.summary.clusterSizes)
         return count - n_filled, model.summary.trainingCost
 
-    best = min(fit_side_by_side(points.sparkSession, fit, range(n_starts)), key=badness)
-    return best.transform(points).drop("features")
+    models = side_by_side(points.sparkSession, *[partial(fit, seed) for seed in range(n_starts)])
+    return min(models, key=badness).transform(points).drop("features")

@@ -13,23 +13,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslens.functions.numbers import or_zero
 from oddslens.operators.graphs import both_directions, components_of
-from oddslens.sources.storage import materialize, store
+from oddslens.operators.joins import with_key_totals
+from oddslens.sources.storage import measured, store
 
 
 class _Sweep(NamedTuple):
-    """A grouping, with every node's best move as `(node, group, target, gain)`."""
+    """A grouping, with every node's best move as `(node, group, degree, target, gain, is_safe)`."""
 
     moves: DataFrame
     modularity: float
+    best_mover: str
     best_gain: float
     total_gain: float
     n_movers: int
 
     @property
     def labels(self) -> DataFrame:
-        return self.moves.select("node", "group")
+        return self.moves.select("node", "group", "degree")
 
 
 def communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
@@ -38,28 +39,35 @@ def communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     Every group is connected, and neither moving one node nor merging two groups would raise
     modularity by more than `tolerance`.
     """
-    edges = materialize(edges.select("a", "b", "weight"))
-    total_weight = edges.agg(F.sum("weight")).first()[0]
-    arcs = both_directions(edges).withColumn("weight", F.col("weight") / (2 * (total_weight or 1)))
+    edges, (total_weight,) = measured(edges.select("a", "b", "weight"), F.sum("weight"), keep=store)
+    share = F.col("weight") / (2 * (total_weight or 1))
+    arcs = _with_degrees(both_directions(edges).withColumn("weight", share))
     labels = _singletons(arcs)
-    if not total_weight:
-        return labels
-    while True:
+    while total_weight:
         labels, _ = _settle(arcs, labels, tolerance)
-        group_arcs = materialize(_between_groups(arcs, labels))
+        group_arcs = _with_degrees(_between_groups(arcs, labels))
         unions, merged = _settle(group_arcs, _singletons(group_arcs), tolerance)
         if merged:
-            relabelled = labels.join(unions.toDF("group", "union"), "group")
-            labels = materialize(relabelled.select("node", F.col("union").alias("group")))
+            relabelled = labels.join(unions.drop("degree").toDF("group", "union"), "group")
+            labels = store(relabelled.select("node", F.col("union").alias("group"), "degree"))
             continue
-        pieces = materialize(_connected_pieces(edges, labels))
+        pieces = store(_connected_pieces(edges, labels))
         if _n_groups(pieces) == _n_groups(labels):
-            return labels
+            break
         labels = pieces
+    return labels.drop("degree")
+
+
+def _with_degrees(arcs: DataFrame) -> DataFrame:
+    """Store arcs with the `degree` of their start, plus an empty loop that names its own group."""
+    loops = arcs.select("a").distinct().select("a", "a", F.lit(0.0))
+    degree = F.sum("weight").alias("degree")
+    return store(with_key_totals(arcs.union(loops), ["a"], degree))
 
 
 def _singletons(arcs: DataFrame) -> DataFrame:
-    return materialize(arcs.select(F.col("a").alias("node"), F.col("a").alias("group")).distinct())
+    loops = arcs.where((F.col("a") == F.col("b")) & (F.col("weight") == 0))
+    return loops.select("a", "b", "degree").toDF("node", "group", "degree")
 
 
 def _n_groups(labels: DataFrame) -> int:
@@ -67,19 +75,21 @@ def _n_groups(labels: DataFrame) -> int:
 
 
 def _with_groups(arcs: DataFrame, labels: DataFrame) -> DataFrame:
-    return arcs.join(labels.toDF("a", "group_a"), "a").join(labels.toDF("b", "group_b"), "b")
+    groups = labels.select("node", "group")
+    return arcs.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b")
 
 
 def _between_groups(arcs: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph whose nodes are the groups; the weight inside a group becomes a loop."""
-    weights = _with_groups(arcs, labels).groupBy("group_a", "group_b").agg(F.sum("weight"))
-    return weights.toDF("a", "b", "weight")
+    grouped = _with_groups(arcs.where(F.col("weight") > 0), labels).groupBy("group_a", "group_b")
+    return grouped.agg(F.sum("weight")).toDF("a", "b", "weight")
 
 
 def _connected_pieces(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Split groups that fell apart when a node left them, which can only raise modularity."""
     inside = _with_groups(edges, labels).where(F.col("group_a") == F.col("group_b"))
-    return components_of(labels.select("node"), inside).toDF("node", "group")
+    pieces = components_of(labels.select("node"), inside).toDF("node", "group")
+    return pieces.join(labels.drop("group"), "node")
 
 
 def _settle(arcs: DataFrame, labels: DataFrame, tolerance: float) -> tuple[DataFrame, bool]:
@@ -102,48 +112,52 @@ def _after_moves(sweep: _Sweep, share: float, salt: int) -> DataFrame:
         draw = F.pmod(F.xxhash64(F.lit(salt), "node"), 1 << 30) / (1 << 30)
         moving = (F.col("gain") > 0) & (draw < share) & F.col("is_safe")
     else:
-        moving = F.col("node") == sweep.moves.orderBy(F.desc("gain"), "node").first()["node"]
+        moving = F.col("node") == sweep.best_mover
     group = F.when(moving, F.col("target")).otherwise(F.col("group"))
-    return sweep.moves.select("node", group.alias("group"))
+    return sweep.moves.select("node", group.alias("group"), "degree")
 
 
 def _score(arcs: DataFrame, labels: DataFrame) -> _Sweep:
-    """Score a grouping and find every node's best move. Arc weights add up to 1."""
-    is_loop = F.col("a") == F.col("b")
-    ties = materialize(
-        _with_groups(arcs, labels)
-        .groupBy("a", "group_a", "group_b")
-        .agg(F.sum("weight").alias("weight"), F.sum(F.when(is_loop, F.col("weight"))).alias("loop"))
-    )
-    volumes = ties.groupBy("group_a").agg(F.sum("weight").alias("own_volume"))
-    at_home = F.col("group_a") == F.col("group_b")
-    nodes = ties.groupBy("a").agg(
-        F.sum("weight").alias("degree"),
-        or_zero(F.sum(F.when(at_home, F.col("weight")))).alias("home_weight"),
-        or_zero(F.sum("loop")).alias("loop_weight"),
-    )
-    degree, own_volume = F.col("degree"), F.col("own_volume")
-    staying = F.col("home_weight") - F.col("loop_weight") - degree * (own_volume - degree)
-    gain = F.when(at_home, 0.0).otherwise(2 * (F.col("weight") - degree * F.col("volume") - staying))
-    # Two lone nodes that pick each other would only swap, so a lone node moves up in volume only.
-    is_safe = (own_volume > degree * (1 + 1e-9)) | (
-        F.struct("volume", "group_b") > F.struct(own_volume.alias("volume"), F.col("group_a").alias("group_b"))
-    )
-    move = F.struct(
-        F.round(gain, 15).alias("gain"), F.col("group_b").alias("target"), is_safe.alias("is_safe")
+    """Score a grouping and find every node's best move. Arc weights add up to 1.
+
+    A group's `pull` on a node is the weight between them beyond what their degrees explain.
+    """
+    groups = with_key_totals(labels, ["group"], F.sum("degree").alias("volume"))
+    ties = (
+        arcs.join(groups.select("node", "group", "volume").withColumnRenamed("node", "b"), "b")
+        .groupBy("a", "degree", "group", "volume")
+        .agg(
+            F.expr("sum(if(a = b, 0, weight)) AS to_others"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("bool_or(a = b) AS is_home"),
+        )
+        .withColumn("pull", F.expr("to_others - degree * (volume - if(is_home, degree, 0))"))
     )
-    moves = store(
-        ties.join(volumes.toDF("group_b", "volume"), "group_b")
-        .join(volumes, "group_a")
-        .join(nodes, "a")
-        .groupBy(F.col("a").alias("node"), F.col("group_a").alias("group"))
+    moves = (
+        ties.groupBy("a", "degree")
         .agg(
-            F.max(move).alias("move"),
-            F.max(F.col("home_weight") - degree * own_volume).alias("contribution"),
+            F.expr("max(if(is_home, struct(pull, group, volume, weight), NULL)) AS home"),
+            F.expr("max(struct(round(pull, 15) AS pull, group, volume)) AS best"),
+        )
+        .selectExpr(
+            "a AS node",
+            "home.group",
+            "degree",
+            "best.group AS target",
+            "if(best.group = home.group, 0, round(2 * (best.pull - home.pull), 14)) AS gain",
+            # Two lone nodes that pick each other would only swap, so one moves up in volume only.
+            """home.volume > degree * (1 + 1e-9)
+                OR (best.volume, best.group) > (home.volume, home.group) AS is_safe""",
+            "home.weight - degree * home.volume AS contribution",
         )
-        .select("node", "group", "contribution", "move.*")
     )
-    summary = moves.agg(
-        F.sum("contribution"), F.max("gain"), F.sum("gain"), F.count_if(F.col("gain") > 0)
+    moves, summary = measured(
+        moves,
+        F.sum("contribution"),
+        F.expr("max_by(node, (gain, node))"),
+        F.max("gain"),
+        F.sum("gain"),
+        F.expr("count_if(gain > 0)"),
+        keep=store,
     )
-    return _Sweep(moves, *summary.first())
+    return _Sweep(moves, *summary)

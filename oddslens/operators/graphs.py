@@ -1,18 +1,27 @@
 """Connectivity in undirected graphs given as `(a, b)` edge rows.
 
-Every step is a join or an aggregate with map-side combining, so no task holds the neighbours of
-a hub, and every pass is checkpointed, so a lost executor repeats one pass at most.
+No task has to hold the neighbours of a hub, and every pass is stored on shared storage, so a lost
+executor repeats one pass at most.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Callable, Iterator
+from itertools import batched, count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslens.sources.storage import materialize, store
+from oddslens.operators.joins import broadcast_within_limit, with_key_totals
+from oddslens.sources.storage import materialize, materialize_counted, measured, store
 
+# Takes `(node, source)` rows and gives such a row for each neighbour of their nodes.
+Step = Callable[[DataFrame], DataFrame]
+
+# A million edges at the default size of an Arrow batch.
+_BATCHES_IN_MEMORY = 100
 _LEVELS_PER_CHECKPOINT = 16
 
 
@@ -22,32 +31,28 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ends), *[name for name in edges.columns if name not in ("a", "b")])
 
 
-def _shuffled(node: str, salt: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(salt), node).alias("draw"), F.col(node).alias("node"))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, component)` for every node of an edge; a component is named after one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins the first
-    node of its neighbourhood in a fresh hash order, which shrinks any graph, long chains
-    included, by a constant factor per pass.
+    node, in a fresh hash order, that any one task finds it connected to. That shrinks any graph,
+    long chains included, by at least a constant factor per pass.
     """
     contractions = []
     edges = materialize(edges.select("a", "b"))
-    for step in count():
-        first = F.min(F.least(_shuffled("a", step), _shuffled("b", step)))["node"]
-        parents = both_directions(edges).groupBy("a").agg(first)
-        parents = materialize(parents.toDF("node", "component"))
+    for salt in count():
+        first = F.min_by("root", "draw").alias("component")
+        parents = materialize(_roots_within_tasks(edges, salt).groupBy("node").agg(first))
         contractions.append(parents)
-        edges = store(
+        contracted = (
             edges.join(parents.toDF("a", "new_a"), "a")
             .join(parents.toDF("b", "new_b"), "b")
             .where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .distinct()
         )
-        if edges.isEmpty():
+        edges, (n_edges,) = measured(contracted, F.count("*"), keep=store)
+        if not n_edges:
             break
 
     # Unwinding from the smallest graph joins each level only once.
@@ -59,6 +64,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _roots_within_tasks(edges: DataFrame, salt: int) -> DataFrame:
+    """`(node, root, draw)`: the node of lowest draw that a task's own edges connect a node to."""
+
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in map(pa.concat_batches, batched(batches, _BATCHES_IN_MEMORY)):
+            ends = pa.concat_arrays([some["a"], some["b"]]).dictionary_encode()
+            nodes, codes = ends.dictionary, ends.indices.to_numpy()
+            draws = np.empty(len(nodes), np.int64)
+            draws[codes] = np.concatenate([some["draw_a"], some["draw_b"]])
+            by_draw = draws.argsort()
+            pairs = by_draw.argsort()[codes].reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (pairs[0] != pairs[1]).any():
+                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+                pairs = root[pairs]
+            roots = by_draw[root]
+            yield pa.record_batch(
+                {"node": nodes.take(by_draw), "root": nodes.take(roots), "draw": draws[roots]}
+            )
+
+    drawn = edges.withColumns({f"draw_{end}": F.xxhash64(F.lit(salt), end) for end in "ab"})
+    return drawn.mapInArrow(find_roots, "node string, root string, draw bigint")
+
+
 def components_of(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """As `connected_components`, for all `nodes`; one without edges is a component of its own."""
     labelled = nodes.toDF("node").join(connected_components(edges), "node", "left")
@@ -66,31 +97,39 @@ def components_of(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def named_groups(labels: DataFrame) -> DataFrame:
-    """`(node, first_node, size)` from `(node, group)`: each group's first node by name, and size."""
+    """`(node, first_node, size)` from `(node, group)`: its group's first node by name, and size."""
     labels = materialize(labels.toDF("node", "group"))
-    groups = labels.groupBy("group").agg(
-        F.min("node").alias("first_node"), F.count("*").alias("size")
-    )
-    return labels.join(groups, "group").drop("group")
+    described = [F.min("node").alias("first_node"), F.count("*").alias("size")]
+    return with_key_totals(labels, ["group"], *described).drop("group")
+
+
+def along_edges(edges: DataFrame) -> Step:
+    """The step from nodes to those that an edge joins them to."""
+    arcs = both_directions(materialize(edges.select("a", "b")))
+
+    def step(frontier: DataFrame) -> DataFrame:
+        reached = arcs.join(frontier.withColumnRenamed("node", "a"), "a")
+        return reached.select(F.col("b").alias("node"), "source")
+
+    return step
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """`(node, hops, source)` for the sources and all nodes they reach; ties go to the first source."""
-    arcs = materialize(both_directions(edges.select("a", "b")))
-    start = sources.toDF("node").select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    frontier = previous = reached = materialize(start)
+def nearest_sources(step: Step, sources: DataFrame) -> DataFrame:
+    """`(node, hops, source)` for the sources and all they reach; ties go to the first source."""
+    frontier, size = materialize_counted(sources.toDF("node").withColumn("source", F.col("node")))
+    previous, reached = frontier, frontier.withColumn("hops", F.lit(0))
     for hops in count(1):
         # In an undirected graph, only the last two levels can be met again.
-        recent = frontier.select("node").unionByName(previous.select("node"))
         arrivals = (
-            arcs.join(frontier.withColumnRenamed("node", "a"), "a")
-            .groupBy(F.col("b").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-            .join(recent, "node", "left_anti")
+            step(broadcast_within_limit(frontier, size))
+            .groupBy("node")
+            .agg(F.min("source").alias("source"))
+            .join(frontier.unionByName(previous), "node", "left_anti")
         )
-        previous, frontier = frontier, materialize(arrivals)
-        if frontier.isEmpty():
-            return reached
-        reached = reached.unionByName(frontier)
+        previous = frontier
+        frontier, size = materialize_counted(arrivals)
+        if not size:
+            return reached.select("node", "hops", "source")
+        reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
         if hops % _LEVELS_PER_CHECKPOINT == 0:
             reached = materialize(reached)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from oddslens.functions.numbers import finite, or_zero
-from oddslens.sources.storage import materialize
+from oddslens.functions.numbers import finite
+from oddslens.sources.storage import measured
 
 DEFAULT_BINS = 50
 
@@ -35,38 +35,47 @@ def histograms(rows: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
     if bins < 1:
         raise ValueError(f"a histogram needs at least one bin, got {bins}")
     features = numeric_columns(rows)
-    values = long_format(materialize(rows.select(features)), features)
-    padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = values.groupBy("feature").agg(
-        (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
-    )
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    values = rows.select([finite(F.col(name).cast("double")).alias(name) for name in features])
+    values, extremes = measured(values, *map(F.min, features), *map(F.max, features))
+    axes = [
+        _axis(name, smallest, largest)
+        for name, smallest, largest in zip(features, extremes, extremes[len(features) :])
+    ]
+    value, low, high, index = map(F.col, ("value", "low", "high", "bin"))
 
-    def edge(index: Column) -> Column:
-        return low + index * ((high - low) / bins)
+    def edge(number: Column) -> Column:
+        return low + number * ((high - low) / bins)
 
     # Dividing can land one bin off for a value that sits on an edge, so the edges decide.
-    guess = F.least(F.floor((value - low) / (high - low) * bins), F.lit(bins - 1))
+    guess = F.least(F.floor(F.try_divide(value - low, high - low) * bins), F.lit(bins - 1))
     bin_of_value = (
         F.when(value < edge(guess), guess - 1)
         .when((guess < bins - 1) & (value >= edge(guess + 1)), guess + 1)
         .otherwise(guess)
     )
-    # Both broadcasts are bounded by the schema: one row per feature, and per feature and bin.
-    counts = (
-        values.join(F.broadcast(ranges), "feature")
-        .groupBy("feature", bin_of_value.cast("int").alias("bin"))
-        .count()
+    on_axes = [axis.withField("value", F.col(name)) for name, axis in zip(features, axes)]
+    binned = values.select(F.inline(F.array(*on_axes))).withColumn("bin", bin_of_value.cast("int"))
+    every_bin = rows.sparkSession.range(bins, numPartitions=1).select(
+        F.col("id").cast("int").alias("bin"), F.inline(F.array(*axes))
     )
-    index = F.col("bin")
     return (
-        ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .join(F.broadcast(counts), ["feature", "bin"], "left")
+        binned.unionByName(every_bin, allowMissingColumns=True)
+        .where(low.isNotNull())
+        .groupBy("feature", "low", "high", "bin")
+        .agg(F.count(value).alias("n"))
         .select(
             "feature",
             "bin",
             edge(index).alias("lo"),
             F.when(index == bins - 1, high).otherwise(edge(index + 1)).alias("hi"),
-            or_zero("count").alias("n"),
+            "n",
         )
     )
+
+
+def _axis(feature: str, smallest: float | None, largest: float | None) -> Column:
+    """The range that a feature's bins cover; null bounds if it has no values."""
+    if smallest is not None and smallest == largest:
+        smallest, largest = smallest - 0.5, largest + 0.5
+    axis = F.struct(F.lit(feature), F.lit(smallest), F.lit(largest))
+    return axis.cast("struct<feature: string, low: double, high: double>")

@@ -74,9 +74,8 @@ def _blocks(vectors: DataFrame, n_probes: int, block_size: int) -> DataFrame:
     probes = F.slice("dimension", 1, n_probes)
     filed = vectors.select("*", F.explode(probes).alias("probe"))
     companions = F.slice(F.array_remove(probes, F.col("probe")), 1, 3)
-    numbered = with_running(
-        filed.withColumn("companions", companions), ["probe"], ["companions", "id"], line=row_number()
-    )
+    filed = filed.withColumn("companions", companions)
+    numbered = with_running(filed, ["probe"], ["companions", "id"], line=row_number())
     block = F.floor((F.col("line") - 1) / block_size)
     return numbered.select(*vectors.columns, "probe", block.alias("block"))
 
@@ -100,9 +99,8 @@ def _block_search(limit: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         a = np.repeat(np.arange(size), n_best)
         b = np.argpartition(cosines, -n_best, axis=1)[:, -n_best:].ravel()
         ids, is_whole = block["id"].to_numpy(), block["is_whole"].to_numpy()
-        pairs = pd.DataFrame(
-            {"a": ids[a], "b": ids[b], "cosine": cosines[a, b], "is_exact": is_whole[a] & is_whole[b]}
-        )
+        pairs = pd.DataFrame({"a": ids[a], "b": ids[b], "cosine": cosines[a, b]})
+        pairs["is_exact"] = is_whole[a] & is_whole[b]
         return pairs[pairs["cosine"] > 0]
 
     return search

@@ -15,15 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.functions.numbers import or_zero
-from oddslens.operators.selection import broadcast_within_limit
-from oddslens.session import shuffle_partitions
-from oddslens.sources.storage import materialize
+from oddslens.operators.graphs import Step, along_edges
+from oddslens.operators.joins import broadcast_within_limit, key_totals, tiled_join, with_key_totals
+from oddslens.sources.storage import materialize, materialize_counted
 
 MAX_GROUP_ROWS_SETTING = "spark.oddslens.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000
 
-_TILES = 16
-
 
 @dataclass(frozen=True)
 class Crowds:
@@ -40,7 +38,11 @@ class Crowds:
 
     def members_as(self, side: str) -> DataFrame:
         """`classes` with the columns named for side `a` or `b` of a pair."""
-        return self.classes.select(F.col("member").alias(side), F.col("class").alias(f"class_{side}"))
+        return _members_as(self.classes, side)
+
+    def linked_classes(self, min_shared: int) -> DataFrame:
+        """The `overlaps` by which every member of one class is linked to all of the other."""
+        return self.overlaps.where(F.col("n_crowds") >= min_shared)
 
 
 @dataclass(frozen=True)
@@ -52,17 +54,20 @@ class Overlaps:
 
     @classmethod
     def of(cls, rows: DataFrame, group: str, member: str) -> Overlaps:
-        """Sort the groups into small and crowded ones. Repeated rows change nothing."""
+        """Sort the groups into small and crowded ones. Repeated rows change nothing.
+
+        The rows are read more than once, so store them first unless they come straight from files.
+        """
         spark = rows.sparkSession
         max_rows = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        rows = materialize(rows.select(F.col(group).alias("group"), F.col(member).alias("member")))
+        rows = rows.select(group, member).toDF("group", "member")
         # Counting by hash keeps long ids out of this shuffle. A collision can only send a small
         # group down the path for crowded ones, which is just as exact.
         rows = rows.withColumn("digest", F.xxhash64("group"))
         sizes = rows.groupBy("digest").count()
-        crowded = materialize(sizes.where(F.col("count") > max_rows).select("digest"))
+        crowded, n_crowded = materialize_counted(sizes.where(F.col("count") > max_rows))
         crowds = None
-        if n_crowded := crowded.count():
+        if n_crowded:
             crowded = broadcast_within_limit(crowded, n_crowded)
             crowds = _classify(rows.join(crowded, "digest", "left_semi"))
             rows = rows.join(crowded, "digest", "left_anti")
@@ -74,7 +79,7 @@ class Overlaps:
         members = self.rosters.select(F.explode("members").alias("member"))
         if self.crowds:
             members = members.unionByName(self.crowds.memberships.select("member"))
-        return members.groupBy("member").agg(F.count("*").alias("n_groups"))
+        return key_totals(members, ["member"], F.count("*").alias("n_groups"))
 
     def close_pairs(self) -> DataFrame:
         """`(a, b, n_small, n_shared)` for members `a < b` that meet in a small group.
@@ -100,18 +105,45 @@ class Overlaps:
         )
 
     def pairs(self, min_shared: int = 1) -> DataFrame:
-        """`(a, b, n_shared)` for all members `a < b` with at least `min_shared` groups in common."""
-        close = self.close_pairs().where(F.col("n_shared") >= min_shared).drop("n_small")
+        """`(a, b, n_shared)` for all members `a < b` that share `min_shared` groups or more."""
+        close = self._close_links(min_shared)
         if not self.crowds:
             return close
-        enough = self.crowds.overlaps.where(F.col("n_crowds") >= min_shared)
-        in_crowds = expand_classes(enough, self.crowds.classes).where(F.col("a") < F.col("b"))
+        linked = self.crowds.linked_classes(min_shared)
+        in_crowds = expand_classes(linked, self.crowds.classes).where(F.col("a") < F.col("b"))
         return (
             close.unionByName(in_crowds.select("a", "b", F.col("n_crowds").alias("n_shared")))
             .groupBy("a", "b")
             .agg(F.max("n_shared").alias("n_shared"))
         )
 
+    def spanning_pairs(self, min_shared: int) -> DataFrame:
+        """Enough `(a, b)` of the `pairs` to connect the same members: one per member of a crowd."""
+        close = self._close_links(min_shared).select("a", "b")
+        if not self.crowds:
+            return close
+        linked = self.crowds.linked_classes(min_shared).select("class_a", "class_b")
+        with_itself = linked.where(F.col("class_a") == F.col("class_b"))
+        to_first = self.crowds.members_as("a").join(with_itself, "class_a").select("a", "class_b")
+        return close.union(linked).union(to_first)
+
+    def step(self, min_shared: int) -> Step:
+        """The step along the `pairs`, which crosses a crowd class by class, not pair by pair."""
+        to_close = along_edges(self._close_links(min_shared))
+        if not (crowds := self.crowds):
+            return to_close
+
+        def first_source_per(side: str, rows: DataFrame) -> DataFrame:
+            return key_totals(rows, [f"class_{side}"], F.min("source").alias("source"))
+
+        def step(frontier: DataFrame) -> DataFrame:
+            entered = crowds.members_as("a").join(frontier.withColumnRenamed("node", "a"), "a")
+            left = first_source_per("a", entered).join(crowds.linked_classes(min_shared), "class_a")
+            reached = crowds.members_as("b").join(first_source_per("b", left), "class_b")
+            return to_close(frontier).union(reached.select("b", "source"))
+
+        return step
+
     def partner_counts(self, close_pairs: DataFrame) -> DataFrame:
         """`(member, n_partners)`: how many others each member meets, given its `close_pairs`."""
         partners = close_pairs.where(F.col("n_shared") == F.col("n_small")).select(
@@ -127,6 +159,9 @@ class Overlaps:
             partners = partners.unionByName(self.crowds.classes.join(reach, "class").drop("class"))
         return partners.groupBy("member").agg(F.sum("n").alias("n_partners"))
 
+    def _close_links(self, min_shared: int) -> DataFrame:
+        return self.close_pairs().where(F.col("n_shared") >= min_shared).drop("n_small")
+
 
 def set_digest(element: str) -> Column:
     """Aggregate: the size and a 128-bit fingerprint of a set, given one row per element.
@@ -138,39 +173,21 @@ def set_digest(element: str) -> Column:
 
 
 def equal_sets(memberships: DataFrame) -> DataFrame:
-    """`(member, class, n_groups)`: members with the same groups share a class, named for the first."""
+    """`(member, class, n_groups)`: members with the same groups share the first one's class."""
     digests = materialize(memberships.groupBy("member").agg(set_digest("group").alias("digest")))
-    firsts = digests.groupBy("digest").agg(F.min("member").alias("class"))
-    return digests.join(firsts, "digest").select(
+    return with_key_totals(digests, ["digest"], F.min("member").alias("class")).select(
         "member", "class", F.col("digest.size").alias("n_groups")
     )
 
 
 def expand_classes(class_pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Replace each `(class_a, class_b)` row by one per member `a` of the one and `b` of the other."""
-    sides = [
-        classes.select(F.col("member").alias(side), F.col("class").alias(f"class_{side}"))
-        for side in "ab"
-    ]
-    return tiled_join(class_pairs.join(sides[0], "class_a"), sides[1], "class_b")
-
-
-def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join in which each key's output is spread over a grid of tasks.
-
-    It is for joins whose output dwarfs their input, a skew that adaptive execution cannot see.
-    """
-    every_tile = F.explode(F.sequence(F.lit(0), F.lit(_TILES - 1)))
-    cell = [key, "_tile_row", "_tile_column"]
-    n_tasks = shuffle_partitions(left.sparkSession)
+    """Replace each `(class_a, class_b)` row by one per member `a` of the one, `b` of the other."""
+    with_a = class_pairs.join(_members_as(classes, "a"), "class_a")
+    return tiled_join(with_a, _members_as(classes, "b"), ["class_b"])
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_tile = F.pmod(F.hash(*rows.columns), _TILES)
-        return rows.withColumn(own, own_tile).withColumn(other, every_tile).repartition(n_tasks, *cell)
 
-    right = right.join(left.select(key).distinct(), key, "left_semi")
-    joined = tiled(left, *cell[1:]).join(tiled(right, *reversed(cell[1:])), cell)
-    return joined.drop(*cell[1:])
+def _members_as(classes: DataFrame, side: str) -> DataFrame:
+    return classes.select("member", "class").toDF(side, f"class_{side}")
 
 
 def _classify(rows: DataFrame) -> Crowds:
@@ -180,7 +197,7 @@ def _classify(rows: DataFrame) -> Crowds:
     class_groups = materialize(memberships.join(firsts, "member", "left_semi"))
     sides = [class_groups.withColumnRenamed("member", f"class_{side}") for side in "ab"]
     overlaps = (
-        tiled_join(*sides, "group")
+        tiled_join(*sides, ["group"])
         .groupBy("class_a", "class_b")
         .agg(F.count("*").alias("n_crowds"))
     )

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.operators.graphs import both_directions
+from oddslens.operators.joins import with_key_totals
 from oddslens.session import shuffle_partitions
-from oddslens.sources.storage import materialize, store
+from oddslens.sources.storage import materialize, measured, store
 
 MAX_SHARD_ARCS = 100_000
 
 _STEPS_PER_CHECKPOINT = 6
+_STATE = ("strength", "n_shards", "score", "previous")
 
 
 def pagerank(
@@ -39,26 +41,27 @@ def pagerank(
     outgoing = arcs.select(F.col("a").alias("node"), "weight")
     if cliques is not None:
         cliques = cliques.select("group", F.col("member").alias("node"))
-        others = cliques.groupBy("group").agg((F.count("*") - 1).alias("weight"))
-        cliques = materialize(cliques.join(others.where("weight > 0"), "group"))
+        others = with_key_totals(cliques, ["group"], (F.count("*") - 1).alias("weight"))
+        cliques = materialize(others.where(F.col("weight") > 0))
         outgoing = outgoing.unionByName(cliques.select("node", "weight"))
-    nodes = materialize(
-        outgoing.groupBy("node").agg(
-            F.sum("weight").alias("strength"),
-            F.ceil(F.count("*") / max_shard_arcs).cast("int").alias("n_shards"),
-        )
+    nodes = outgoing.groupBy("node").agg(
+        F.sum("weight").alias("strength"),
+        F.ceil(F.count("*") / max_shard_arcs).cast("int").alias("n_shards"),
     )
-    routes = _routes(arcs, nodes).persist()
+    nodes, (n_nodes, n_hubs) = measured(nodes, F.count("*"), F.count_if(F.col("n_shards") > 1))
+    # Without a hub, the shuffle that gathers a node's inflow also places it for the next join.
+    route_keys = ["node", "shard"] if n_hubs else ["node"]
+    routes = _routes(arcs, nodes, route_keys).persist()
     try:
         # Scores are kept N times too large, so that every node starts at 1.
         state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
         for step, boost in enumerate(_chebyshev_weights(damping, tolerance), start=1):
-            state = _advance(state, routes, cliques, damping, boost)
+            state = _advance(_inflows(state, routes, route_keys, cliques), damping, boost)
             if cliques is not None:
                 state = store(state)
             elif step % _STEPS_PER_CHECKPOINT == 0:
                 state = materialize(state)
-        score = F.try_divide("score", F.lit(nodes.count()))
+        score = F.try_divide("score", F.lit(n_nodes))
         return materialize(state.select("node", score.alias("score")))
     finally:
         routes.unpersist()
@@ -72,56 +75,48 @@ def _chebyshev_weights(damping: float, tolerance: float) -> list[float]:
     return weights
 
 
-def _routes(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _routes(arcs: DataFrame, nodes: DataFrame, route_keys: list[str]) -> DataFrame:
     """The arcs, laid out once for the join of every step, with a hub's arcs split into shards.
 
     Each node also gets a weightless arc to itself, along which its own state travels. That way
     a step reads the previous one once, and several steps chain into one job.
     """
     shard = F.pmod(F.hash("b"), F.col("n_shards")).alias("shard")
-    sharded = arcs.withColumnRenamed("a", "node").join(nodes, "node").select("node", shard, "b", "weight")
-    loops = nodes.select("node", F.lit(0), "node", F.lit(0)).toDF(*sharded.columns)
+    leaving = arcs.withColumnRenamed("a", "node").join(nodes, "node")
+    sharded = leaving.select("node", shard, "b", "weight")
+    loops = nodes.select("node", F.lit(0), "node", F.lit(0))
     return (
-        materialize(sharded.unionByName(loops))
-        .repartition(shuffle_partitions(arcs.sparkSession), "node", "shard")
-        .sortWithinPartitions("node", "shard")
+        materialize(sharded.union(loops))
+        .repartition(shuffle_partitions(arcs.sparkSession), *route_keys)
+        .sortWithinPartitions(route_keys)
     )
 
 
-def _advance(
-    state: DataFrame, routes: DataFrame, cliques: DataFrame | None, damping: float, boost: float
+def _inflows(
+    state: DataFrame, routes: DataFrame, route_keys: list[str], cliques: DataFrame | None
 ) -> DataFrame:
-    share = F.col("score") / F.col("strength")
-    carried = ["strength", "n_shards", "score", "previous"]
-    is_loop = F.col("node") == F.col("b")
-    messages = (
-        state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-        .join(routes, ["node", "shard"])
-        .select(
-            F.col("b").alias("node"),
-            (share * F.col("weight")).alias("inflow"),
-            *[F.when(is_loop, F.col(name)).alias(name) for name in carried],
-        )
+    """Every node's state with the `inflow` that one step of the walk brings it."""
+    senders = state
+    if "shard" in route_keys:
+        senders = state.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+    sent = senders.hint("merge").join(routes, route_keys)
+    messages = sent.selectExpr(
+        "b AS node",
+        "score / strength * weight AS inflow",
+        *[f"if(node = b, {name}, NULL) AS {name}" for name in _STATE],
     )
     if cliques is not None:
-        messages = messages.unionByName(_clique_inflow(state, cliques, share), True)
-    walked = 1 - damping + damping * F.col("inflow")
-    return (
-        messages.groupBy("node")
-        .agg(F.sum("inflow").alias("inflow"), *[F.max(name).alias(name) for name in carried])
-        .select(
-            "node",
-            "strength",
-            "n_shards",
-            (F.col("previous") + boost * (walked - F.col("previous"))).alias("score"),
-            F.col("score").alias("previous"),
-        )
-    )
+        offers = cliques.join(state, "node").withColumn("share", F.expr("score / strength"))
+        pooled = with_key_totals(offers, ["group"], F.sum("share").alias("pool"))
+        from_cliques = pooled.selectExpr("node", "pool - share AS inflow")
+        messages = messages.unionByName(from_cliques, allowMissingColumns=True)
+    gathered = messages.groupBy("node").agg(F.sum("inflow"), *map(F.max, _STATE))
+    return gathered.toDF("node", "inflow", *_STATE)
 
 
-def _clique_inflow(state: DataFrame, cliques: DataFrame, share: Column) -> DataFrame:
-    offered = cliques.join(state, "node").select("group", "node", share.alias("share"))
-    pooled = offered.groupBy("group").agg(F.sum("share").alias("pool"))
-    return offered.join(pooled, "group").select(
-        "node", (F.col("pool") - F.col("share")).alias("inflow")
-    )
+def _advance(inflows: DataFrame, damping: float, boost: float) -> DataFrame:
+    """The next state: the walk's step from the current one, overshooting from the previous."""
+    previous = F.col("previous")
+    walked = 1 - damping + damping * F.col("inflow")
+    advanced = {"score": previous + boost * (walked - previous), "previous": F.col("score")}
+    return inflows.withColumns(advanced).drop("inflow")

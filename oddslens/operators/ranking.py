@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddslens.operators.running import (
@@ -44,6 +44,28 @@ def with_average_rank(rows: DataFrame, keys: Sequence[str], **names: str) -> Dat
     return ranked
 
 
+def with_median_marks(
+    counts: DataFrame, keys: Sequence[str], value: str, frequency: str
+) -> DataFrame:
+    """Prepare rows that each stand for `frequency` equal values for `median_of_marked`.
+
+    A key's rows are sorted in one task, so this is for keys with a bounded number of distinct
+    values. For any others, use `exact_quantiles`.
+    """
+    n = F.when(F.isnotnull(value), F.col(frequency))
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumn("_past_half", 2 * F.sum(n).over(so_far) - F.sum(n).over(whole_key))
+
+
+def median_of_marked(value: str) -> Column:
+    """Aggregate over `with_median_marks` rows: the middle value, or the mean of the middle two."""
+    past_half = F.col("_past_half")
+    lower, upper = (F.min(F.when(past, F.col(value))) for past in (past_half >= 0, past_half > 0))
+    return (lower + upper) / 2
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:

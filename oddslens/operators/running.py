@@ -1,9 +1,8 @@
 """Running values over each key's ordered rows, without giving a whole key to one task.
 
 A plain window sorts all rows of a key in one task, and here one wallet can hold a third of a
-table. So a small sample first looks for keys that are too large, and finds points along their
-order that cut them into slices of even size. The window then runs per slice, and every slice is
-handed a summary of the slices before it. Results are exact wherever the cuts fall, the rows are
+table. So large keys are first cut into slices (see `slicing`). The window then runs per slice,
+and every slice is handed a summary of the slices before it. Results are exact, the rows are
 shuffled once, and without a large key the plan is the plain window.
 """
 
@@ -16,16 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from oddslens.operators.selection import with_computed
-from oddslens.session import shuffle_partitions
-from oddslens.sources.storage import materialize
+from oddslens.operators.slicing import CUT_BEFORE, SLICE, Cuts
+from oddslens.sources.storage import materialize_counted
 
-MIN_SLICE_ROWS_SETTING = "spark.oddslens.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-
-_SAMPLES_PER_SLICE = 32
-_SLICES_PER_PARTITION = 8
-_SLICE = "_slice"
 _ROW = "_row"
 
 
@@ -86,7 +78,6 @@ def nulls_last(*columns: str) -> list[Column]:
 class OrderedRows:
     """Rows in an ascending order within each key. Chained running values share one shuffle."""
 
-    source: DataFrame
     frame: DataFrame
     keys: list[str]
     order: list[Column]
@@ -94,22 +85,59 @@ class OrderedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedRows:
-        """Store the rows as `source` and slice their large keys. Pass only the columns needed.
+        """Order rows that are costly to compute. They are stored, so pass only the columns needed.
 
         Ties in the order are settled arbitrarily but for good, so that they can be cut too.
         """
-        source = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()))
-        keys = list(keys)
-        order = [F.col(part) if isinstance(part, str) else part for part in [*order, _ROW]]
-        position = F.struct(*[part.alias(f"by_{i}") for i, part in enumerate(order)])
-        cuts, max_cuts = _cut_points(source, keys, position)
-        frame = source if cuts is None else _assign_slices(source, keys, position, cuts, max_cuts)
-        return cls(source.drop(_ROW), frame, keys, order, sliced=cuts is not None)
+        stored, n_rows = materialize_counted(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+        return cls.of_scan(stored, keys, [*order, _ROW], n_rows)
+
+    @classmethod
+    def of_scan(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        n_rows: int | None = None,
+    ) -> OrderedRows:
+        """Order rows that come straight from files, which are cheaper to read again than to store.
+
+        Rows that tie in the whole order share a slice, so it should end in an id.
+        """
+        whole = cls.of_small_keys(rows, keys, order)
+        cuts = Cuts.find(rows, keys, whole.order, n_rows)
+        return replace(whole, frame=cuts.assign(rows), sliced=True) if cuts else whole
+
+    @classmethod
+    def of_small_keys(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> OrderedRows:
+        """Order rows whose number per key has a known bound."""
+        columns = [F.col(part) if isinstance(part, str) else part for part in order]
+        return cls(rows, list(keys), columns, sliced=False)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with all columns added so far."""
+        return self.frame.drop(SLICE, CUT_BEFORE, _ROW)
+
+    def with_columns(self, **columns: Column) -> OrderedRows:
+        """Add ordinary columns between two running values."""
+        return replace(self, frame=self.frame.withColumns(columns))
+
+    def with_previous(self, name: str) -> OrderedRows:
+        """Add the previous row's value of the first order column, which must not be null.
+
+        This needs no summary of earlier slices: the row before a slice is the one it was cut at.
+        """
+        previous = F.lag(self.order[0]).over(self._window)
+        if self.sliced:
+            previous = F.coalesce(previous, CUT_BEFORE)
+        return self.with_columns(**{name: previous})
 
     def running(self, **values: Running) -> OrderedRows:
         """Add one new column per running value."""
-        slice_keys = [*self.keys, _SLICE] if self.sliced else self.keys
-        window = Window.partitionBy(*slice_keys).orderBy(*self.order)
+        window = self._window
         frame = self.frame.withColumns({name: v.within_slice(window) for name, v in values.items()})
         if self.sliced:
             combined = {
@@ -117,33 +145,39 @@ class OrderedRows:
                 for name, v in values.items()
             }
             frame = (
-                frame.join(F.broadcast(self._carried(values)), slice_keys, "left")
+                frame.join(F.broadcast(self._carried(values)), self._slice_keys, "left")
                 .withColumns(combined)
                 .select(frame.columns)
             )
         return replace(self, frame=frame)
 
-    def with_columns(self, **columns: Column) -> OrderedRows:
-        """Add ordinary columns between two running values."""
-        return replace(self, frame=self.frame.withColumns(columns))
+    def subtotals(self, by: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+        """Aggregate per key and `by` where the rows lie, with no shuffle.
+
+        A large key gets such rows for each of its slices, which the caller must add up.
+        """
+        return self.frame.groupBy(*self._slice_keys, *by).agg(*aggregates).drop(SLICE)
 
     @property
-    def rows(self) -> DataFrame:
-        """The rows with all columns added so far."""
-        return self.frame.drop(_SLICE, _ROW)
+    def _slice_keys(self) -> list[str]:
+        return [*self.keys, SLICE] if self.sliced else self.keys
+
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._slice_keys).orderBy(*self.order)
 
     def _carried(self, values: dict[str, Running]) -> DataFrame:
         """One row per slice of a large key, holding the summary of the slices before it."""
         summaries = (
-            self.frame.where(F.isnotnull(_SLICE))
-            .groupBy(*self.keys, _SLICE)
+            self.frame.where(F.isnotnull(SLICE))
+            .groupBy(*self._slice_keys)
             .agg(*[v.summarise(v.value).alias(name) for name, v in values.items()])
         )
-        earlier = _through(Window.partitionBy(*self.keys).orderBy(_SLICE), -1)
+        earlier = _through(Window.partitionBy(*self.keys).orderBy(SLICE), -1)
         carried = [
             v.summarise(name).over(earlier).alias(f"_carried_{name}") for name, v in values.items()
         ]
-        return summaries.select(*self.keys, _SLICE, *carried)
+        return summaries.select(*self._slice_keys, *carried)
 
 
 def with_running(
@@ -151,49 +185,3 @@ def with_running(
 ) -> DataFrame:
     """The rows with one new column per running value; see `OrderedRows.of`."""
     return OrderedRows.of(rows, keys, order).running(**values).rows
-
-
-def _cut_points(rows: DataFrame, keys: list[str], position: Column) -> tuple[DataFrame | None, int]:
-    """The sorted cuts of every large key, or None without such keys, and a bound on their number.
-
-    That bound follows from the number of shuffle partitions, not from the data, which is what
-    makes the cuts and the slice summaries safe to broadcast.
-    """
-    spark = rows.sparkSession
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    spacing = min(_SAMPLES_PER_SLICE, min_slice_rows)
-
-    sample = rows.sample(spacing / min_slice_rows, seed=1).select(*keys, position.alias("_at"))
-    sizes = sample.groupBy(*keys).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    per_slice = max(spacing, (total or 0) / n_slices)
-    if (largest or 0) <= per_slice:
-        return None, 0
-
-    max_cuts = 2 * n_slices
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_at"))
-    cuts = (
-        sample.sample(spacing / per_slice, seed=2)
-        .withColumn("_place", place)
-        .where(F.col("_place") % spacing == 0)
-        .limit(max_cuts)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))
-    )
-    # Stored, so that a task that is run again puts its rows in the same slices.
-    return materialize(cuts), max_cuts
-
-
-def _assign_slices(
-    rows: DataFrame, keys: list[str], position: Column, cuts: DataFrame, max_cuts: int
-) -> DataFrame:
-    """Number each row's slice by binary search in its key's cuts; null for keys without cuts."""
-    searched = rows.join(F.broadcast(cuts), keys, "left").withColumns(
-        {"_at": position, _SLICE: F.when(F.isnotnull("_cuts"), 0)}
-    )
-    for bit in reversed(range(max_cuts.bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
-        is_past = F.get("_cuts", further - 1) <= F.col("_at")
-        searched = searched.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
-    return with_computed(searched, _SLICE, F.col(_SLICE)).select(*rows.columns, _SLICE)

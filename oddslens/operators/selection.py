@@ -8,11 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddslens.sources.storage import materialize
-
-# With the narrow rows of ids and counts that are broadcast here, a few tens of megabytes.
-MAX_BROADCAST_ROWS = 200_000
-
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """As `withColumn`, for a costly value that later filters must not compute a second time.
@@ -46,27 +41,6 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, rank: s
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in `known`. Nulls equal each other."""
-    known_keys = known.select([F.col(key).alias(f"_known_{key}") for key in keys])
-    same = [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys]
-    return rows.join(known_keys, same, "left_anti")
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and count the rows, and mark them for a broadcast join if they are few.
-
-    Adaptive execution would switch to a broadcast too, but only after shuffling the other side.
-    """
-    stored = materialize(rows)
-    return broadcast_within_limit(stored, stored.count())
-
-
-def broadcast_within_limit(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark rows that have been counted for a broadcast join if they are few."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
-
-
 def stack(batches: Sequence[DataFrame]) -> DataFrame:
     """All rows of one or more batches, matched by column name; a column one lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)

@@ -1,4 +1,4 @@
-"""Exact Jaccard searches. A member's set is its groups, given as distinct `(member, group)` rows."""
+"""Exact Jaccard searches. A member's set is its groups, as distinct `(member, group)` rows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.operators.graphs import both_directions
-from oddslens.operators.overlaps import Overlaps, equal_sets, expand_classes, tiled_join
+from oddslens.operators.joins import key_totals, tiled_join
+from oddslens.operators.overlaps import Overlaps, equal_sets, expand_classes
 from oddslens.operators.running import row_number, with_running
 from oddslens.operators.selection import top_per_key
 from oddslens.sources.storage import materialize
@@ -27,7 +28,7 @@ def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """`(a, b, n_shared, jaccard)` for all sets `a < b` of `min_size` or more that reach `threshold`.
+    """`(a, b, n_shared, jaccard)` for all sets `a < b` from `min_size` up that reach `threshold`.
 
     Equal sets are merged first. The rest go through prefix filtering (Chaudhuri, Ganti and
     Kaushik, 2006): with elements ordered rarest first, similar sets must already meet within
@@ -57,10 +58,11 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> Dat
         .toDF(*similar.columns)
         .distinct()
     )
+    in_order = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return (
         expand_classes(materialize(similar.unionByName(equal)), classes)
         .where((F.col("class_a") != F.col("class_b")) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_shared", "jaccard")
+        .select(*in_order, "n_shared", "jaccard")
     )
 
 
@@ -72,11 +74,11 @@ def _prefix_pairs(
     min_matches = 2 if threshold * min_size > 1 + _SLACK else 1
     size = F.col("n_groups")
     prefix_length = size - F.ceil(size * threshold - _SLACK) + min_matches
-    popularity = memberships.groupBy("group").agg(F.count("*").alias("popularity"))
+    popularity = key_totals(memberships, ["group"], F.count("*").alias("popularity"))
     elements = memberships.join(sizes, "member").join(popularity, "group")
     rarest_first = with_running(elements, ["member"], ["popularity", "group"], place=row_number())
-    prefixes = rarest_first.where(F.col("place") <= prefix_length)
-    return Overlaps.of(prefixes, "group", "member").pairs(min_matches).select("a", "b")
+    prefixes = rarest_first.where(F.col("place") <= prefix_length).select("group", "member")
+    return Overlaps.of(materialize(prefixes), "group", "member").pairs(min_matches).select("a", "b")
 
 
 def most_overlapping(memberships: DataFrame, limit: int) -> DataFrame:
@@ -85,14 +87,14 @@ def most_overlapping(memberships: DataFrame, limit: int) -> DataFrame:
     Sets that meet `a` only in crowded groups, and in the same ones, differ in nothing but their
     size. So the smallest few of each such class are all that have to be looked at.
     """
-    overlaps = Overlaps.of(memberships, "group", "member")
+    overlaps = Overlaps.of(materialize(memberships), "group", "member")
     sizes = materialize(overlaps.group_counts())
     pairs = both_directions(overlaps.close_pairs().drop("n_small"))
     if crowds := overlaps.crowds:
         sized = crowds.members_as("b").join(sizes.withColumnRenamed("member", "b"), "b")
         smallest = top_per_key(sized, ["class_b"], ["n_groups", "b"], limit + 1, "place")
         reachable = crowds.members_as("a").join(crowds.overlaps, "class_a")
-        in_crowds = tiled_join(reachable, smallest.select("class_b", "b"), "class_b")
+        in_crowds = tiled_join(reachable, smallest.select("class_b", "b"), ["class_b"])
         pairs = (
             in_crowds.where(F.col("a") != F.col("b"))
             .select("a", "b", F.col("n_crowds").alias("n_shared"))

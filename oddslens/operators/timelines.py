@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.functions.times import seconds_between
@@ -28,14 +28,14 @@ def asof_join(rows: DataFrame, readings: DataFrame, key: str, time: str) -> Data
 
 
 def merge_spans(
-    spans: DataFrame, key: str, start: str, end: str, totals: Sequence[str], max_gap_s: int
+    spans: DataFrame, key: str, start: str, end: str, totals: Sequence[Column], max_gap_s: int
 ) -> DataFrame:
-    """Join each key's time spans wherever at most `max_gap_s` seconds part them; add up `totals`."""
+    """Join each key's time spans that at most `max_gap_s` seconds part, and aggregate `totals`."""
     continues = seconds_between("_reached", start) <= max_gap_s
     return (
         OrderedRows.of(spans, [key], [start])
         .running(_reached=max_before(F.col(end)))
         .running(_opening=running_max(F.when(continues, None).otherwise(F.col(start))))
         .rows.groupBy(key, F.col("_opening").alias(start))
-        .agg(F.max(end).alias(end), *[F.sum(name).alias(name) for name in totals])
+        .agg(F.max(end).alias(end), *totals)
     )

@@ -39,7 +39,7 @@ def newest_trades_per_wallet(
 def intertrade_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every trade the time of its wallet's previous one and the seconds since."""
     trades = inputs.trades(spark, data_dir).select("row_id", "proxy_wallet", "datetime_utc")
-    return activity.wallet_timelines(trades, "row_id").rows
+    return activity.wallet_timelines(trades).rows
 
 
 def rolling_wallet_activity(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:

@@ -34,7 +34,8 @@ WITH {sql.VALID}
 SELECT d.proxy_wallet, d.date_utc, count(*) AS n_trades, count(DISTINCT condition_id) AS n_markets,
     count(DISTINCT v.date_utc) AS active_days, n_trades / active_days AS trades_per_active_day
 FROM (SELECT DISTINCT proxy_wallet, date_utc FROM valid) d
-JOIN valid v ON v.proxy_wallet = d.proxy_wallet AND v.date_utc BETWEEN d.date_utc - 29 AND d.date_utc
+JOIN valid v ON v.proxy_wallet = d.proxy_wallet
+    AND v.date_utc BETWEEN d.date_utc - 29 AND d.date_utc
 GROUP BY d.proxy_wallet, d.date_utc
 """
 

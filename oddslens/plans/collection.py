@@ -1,72 +1,55 @@
 """Fetching from the service, resumably.
 
-Pass `connect` to reach a live service (see `sources.fetching`). Without it, the stored responses
-are replayed and no network is used. Running again with the same `output_dir` resumes.
+To reach a live service, pass `service`: it is called once per task with the name of a feed, such
+as `trade_pages`, and returns the function that makes one request (see `sources.fetching`).
+Without it, the stored responses are replayed and no network is used. Running again with the same
+`output_dir` resumes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddslens.collector import Collector, reach_of
 from oddslens.functions.labels import first_event_id
-from oddslens.functions.times import year_start_epoch
-from oddslens.ingest.catalog import traded_markets
-from oddslens.ingest.paging import MAX_TRADE_OFFSET
-from oddslens.sources.crawling import fetch_pages
-from oddslens.sources.feeds import TRADES
-from oddslens.sources.fetching import Fetcher, fetch_by_key
+from oddslens.ingest.leaderboards import DEFAULT_BOARD, Selection
+from oddslens.ingest.paging import MAX_POSITION_OFFSET, MAX_TRADE_OFFSET, PagingRules
+from oddslens.operators.selection import stack
+from oddslens.sources.feeds import EVENTS, MARKETS, POSITIONS, TRADES, Feed
+from oddslens.sources.fetching import Connect, Fetcher
 from oddslens.sources.replay import replay
-from oddslens.sources.responses import HTTP_OK, usable
+from oddslens.sources.responses import HTTP_OK, request_columns, usable
 from oddslens.sources.storage import output_folder
-from oddslens.sources.tables import read_table, write_report
+from oddslens.sources.tables import read_table
 
-
-def _fetch_catalog(
-    keys: DataFrame,
-    data_dir: str,
-    table: str,
-    output_dir: str | None,
-    connect: Callable[[], Fetcher] | None,
-) -> DataFrame:
-    spark = keys.sparkSession
-    folder = output_folder(spark, output_dir)
-    if connect is None:
-        connect = replay(read_table(spark, data_dir, table).where(F.col("http_status") == HTTP_OK))
-    fetched = fetch_by_key(keys, connect, f"{folder}/{table}")
-    failed = fetched.where(F.isnotnull("error")).select("request_key", "error")
-    write_report(failed, f"{folder}/{table}_failed")
-    return fetched.select(
-        F.col("request_key").alias(keys.columns[0]),
-        F.isnull("error").alias("fetched"),
-        "response_id",
-        "body",
-    )
+Service = Callable[[str], Fetcher]
 
 
 def fetch_markets_by_key(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    connect: Callable[[], Fetcher] | None = None,
+    service: Service | None = None,
 ) -> DataFrame:
     """Fetch the response for every traded market, once per id, and report the ids that fail."""
-    market_ids = traded_markets(read_table(spark, data_dir, "trades"))
-    return _fetch_catalog(market_ids, data_dir, "market_responses", output_dir, connect)
+    market_ids = read_table(spark, data_dir, "trades").select("condition_id")
+    return _look_up(_collector(spark, data_dir, output_dir, service), MARKETS, market_ids)
 
 
 def fetch_events_by_key(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    connect: Callable[[], Fetcher] | None = None,
+    service: Service | None = None,
 ) -> DataFrame:
     """Fetch the event of every catalog market, once however many markets share it."""
     event_id = first_event_id(F.col("event_refs")).alias("event_id")
-    event_ids = read_table(spark, data_dir, "markets").select(event_id).dropna()
-    return _fetch_catalog(event_ids, data_dir, "event_responses", output_dir, connect)
+    event_ids = read_table(spark, data_dir, "markets").select(event_id)
+    return _look_up(_collector(spark, data_dir, output_dir, service), EVENTS, event_ids)
 
 
 def fetch_trade_pages_by_wallet(
@@ -75,18 +58,68 @@ def fetch_trade_pages_by_wallet(
     output_dir: str | None = None,
     cutoff_year: int = 2024,
     max_offset: int = MAX_TRADE_OFFSET,
-    connect: Callable[[], Fetcher] | None = None,
+    service: Service | None = None,
 ) -> DataFrame:
-    """Page through each known wallet's trades; wallets whose paging broke go to `failed_wallets`."""
-    folder = output_folder(spark, output_dir)
-    recorded = read_table(spark, data_dir, TRADES.table)
-    pages = fetch_pages(
-        recorded.where(F.col("request_key") != "").select("request_key"),
-        connect or replay(usable(recorded, TRADES)),
-        f"{folder}/trade_pages",
-        year_start_epoch(cutoff_year),
-        max_offset,
-    ).withColumnRenamed("request_key", "trader")
-    failed = pages.where(F.isnotnull("error")).select("trader", "page_offset", "error")
-    write_report(failed, f"{folder}/failed_wallets")
-    return pages.select("trader", "page_offset", "response_id", "n_records", "outcome")
+    """Page through each known wallet's trades, and report the wallets whose paging broke off."""
+    collector = _collector(spark, data_dir, output_dir, service)
+    return _page_through(collector, data_dir, TRADES, PagingRules(cutoff_year, max_offset))
+
+
+def fetch_position_pages_by_wallet(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff_year: int = 2024,
+    max_offset: int = MAX_POSITION_OFFSET,
+    service: Service | None = None,
+) -> DataFrame:
+    """Page through each known wallet's closed positions, by the same rules as its trades."""
+    collector = _collector(spark, data_dir, output_dir, service)
+    return _page_through(collector, data_dir, POSITIONS, PagingRules(cutoff_year, max_offset))
+
+
+def fetch_study_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    board: str = DEFAULT_BOARD,
+    n_wallets: int = 100,
+    cutoff_year: int = 2022,
+    service: Service | None = None,
+) -> DataFrame:
+    """Fetch all that a study of the top traders needs, and list the requests made.
+
+    Afterwards `output_dir` can be given to `top_trader_study` as its folder of input tables.
+    """
+    collector = _collector(spark, data_dir, output_dir, service)
+    tables = collector.study_inputs(Selection.parse(board), n_wallets, PagingRules(cutoff_year))
+    fetched = (F.col("http_status") == HTTP_OK).alias("fetched")
+    return stack([rows.select(*request_columns(feed), fetched) for feed, rows in tables.items()])
+
+
+def _collector(
+    spark: SparkSession, data_dir: str, output_dir: str | None, service: Service | None
+) -> Collector:
+    def connection(feed: Feed) -> Connect:
+        if service:
+            return partial(service, feed.table)
+        answered = read_table(spark, data_dir, feed.table).where(F.col("http_status") == HTTP_OK)
+        return replay(usable(answered, feed) if feed.paged else answered)
+
+    return Collector(spark, output_folder(spark, output_dir), connection)
+
+
+def _look_up(collector: Collector, feed: Feed, ids: DataFrame) -> DataFrame:
+    return collector.fetch(feed, ids).select(
+        F.col("request_key").alias(ids.columns[0]),
+        F.isnull("error").alias("fetched"),
+        "response_id",
+        "body",
+    )
+
+
+def _page_through(collector: Collector, data_dir: str, feed: Feed, rules: PagingRules) -> DataFrame:
+    wallets = read_table(collector.spark, data_dir, feed.table).select("request_key")
+    return collector.fetch(feed, wallets, reach_of(rules)).select(
+        F.col("request_key").alias("trader"), "page_offset", "response_id", "n_records", "outcome"
+    )

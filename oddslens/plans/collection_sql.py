@@ -13,29 +13,35 @@ def _replayed(key: str, keys: str, table: str) -> str:
     """
 
 
+def _paged(table: str, max_offset: int) -> str:
+    return f"""
+    WITH RECURSIVE answers AS MATERIALIZED (
+        SELECT request_key AS trader, page_offset, page_limit, response_id,
+            CAST(json_array_length(body) AS INT) AS n_records,
+            CASE WHEN n_records = 0 THEN 'empty' WHEN is_last THEN 'cutoff'
+                WHEN page_limit < 1 OR page_offset + page_limit > {max_offset} THEN 'cap'
+                ELSE 'more' END AS outcome
+        FROM ({sql.latest_pages(table)})
+        LEFT JOIN (SELECT *, true AS is_last FROM ({sql.last_pages(table, 2024)}))
+            USING (request_key, page_offset)
+    ), requests AS (
+        SELECT DISTINCT request_key AS trader, 0::BIGINT AS page_offset
+        FROM {table} WHERE request_key <> ''
+        UNION ALL
+        SELECT trader, page_offset + page_limit
+        FROM requests JOIN answers USING (trader, page_offset) WHERE outcome = 'more'
+    )
+    SELECT trader, page_offset, response_id, n_records, coalesce(outcome, 'failed') AS outcome
+    FROM requests LEFT JOIN answers USING (trader, page_offset)
+    """
+
+
 FETCH_MARKETS_BY_KEY = _replayed("condition_id", "SELECT * FROM trades", "market_responses")
 
 FETCH_EVENTS_BY_KEY = _replayed(
     "event_id", "SELECT event_refs[1].id AS event_id FROM markets", "event_responses"
 )
 
-FETCH_TRADE_PAGES_BY_WALLET = f"""
-WITH RECURSIVE answers AS MATERIALIZED (
-    SELECT request_key AS trader, page_offset, page_limit, response_id,
-        CAST(json_array_length(body) AS INT) AS n_records,
-        CASE WHEN n_records = 0 THEN 'empty' WHEN is_last THEN 'cutoff'
-            WHEN page_limit < 1 OR page_offset + page_limit > 10000 THEN 'cap'
-            ELSE 'more' END AS outcome
-    FROM ({sql.latest_pages("trade_pages")})
-    LEFT JOIN (SELECT *, true AS is_last FROM ({sql.last_pages("trade_pages", 2024)}))
-        USING (request_key, page_offset)
-), requests AS (
-    SELECT DISTINCT request_key AS trader, 0::BIGINT AS page_offset
-    FROM trade_pages WHERE request_key <> ''
-    UNION ALL
-    SELECT trader, page_offset + page_limit
-    FROM requests JOIN answers USING (trader, page_offset) WHERE outcome = 'more'
-)
-SELECT trader, page_offset, response_id, n_records, coalesce(outcome, 'failed') AS outcome
-FROM requests LEFT JOIN answers USING (trader, page_offset)
-"""
+FETCH_TRADE_PAGES_BY_WALLET = _paged("trade_pages", 10_000)
+
+FETCH_POSITION_PAGES_BY_WALLET = _paged("position_pages", 100_000)

@@ -140,5 +140,6 @@ def union_trade_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = typed_trades(read_table(spark, data_dir, "trades"))
     pages = read_table(spark, data_dir, TRADES.table)
     crawl = trades.delivered_trades(pages, TRADES.only(*CORE_TRADE_COLUMNS, "asset"))
-    batches = [archive.withColumn("batch", F.lit("archive")), crawl.withColumn("batch", F.lit("crawl"))]
-    return stack(batches).select("batch", "row_id", "response_id", "pos", *CORE_TRADE_COLUMNS, "asset")
+    batches = {"archive": archive, "crawl": crawl}
+    stacked = stack([rows.withColumn("batch", F.lit(name)) for name, rows in batches.items()])
+    return stacked.select("batch", "row_id", "response_id", "pos", *CORE_TRADE_COLUMNS, "asset")

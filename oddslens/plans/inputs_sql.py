@@ -121,7 +121,8 @@ def page_walk(year: int) -> str:
     return f"""recent AS MATERIALIZED (
         SELECT *, dense_rank() OVER (PARTITION BY trader ORDER BY page_offset) AS page,
             coalesce('#' || transaction_hash, '') AS hash,
-            row_number() OVER (PARTITION BY trader, page_offset, transaction_hash ORDER BY pos) AS nth
+            row_number() OVER (PARTITION BY trader, page_offset, transaction_hash
+                               ORDER BY pos) AS nth
         FROM ({trade_records(pages_read("trade_pages", year, 10_000))})
         WHERE year(datetime_utc) >= {year}
     ), listed AS MATERIALIZED (
@@ -133,7 +134,8 @@ def page_walk(year: int) -> str:
         UNION ALL
         SELECT trader, page, cut, seen || [i.hash FOR i IN items IF cut IS NULL OR i.pos < cut]
         FROM (SELECT l.*, w.seen,
-                  list_min([i.pos FOR i IN items IF i.nth > 1 OR list_contains(seen, i.hash)]) AS cut
+                  list_min([i.pos FOR i IN items
+                            IF i.nth > 1 OR list_contains(seen, i.hash)]) AS cut
               FROM walk w JOIN listed l ON l.trader = w.trader AND l.page = w.page + 1)
     ), walked AS (SELECT recent.*, break_pos FROM recent JOIN walk USING (trader, page))"""
 
@@ -237,7 +239,8 @@ CONCENTRATION = """shares AS (
 ), concentration AS (
     SELECT proxy_wallet, count(*) AS n_tags, min(tag) AS favourite_tag,
         first(tag ORDER BY tag_size DESC, tag) AS top_tag,
-        0 - coalesce(sum(CASE WHEN tag_frac > 0 THEN tag_frac * ln(tag_frac) END), 0) AS tag_entropy,
+        0 - coalesce(sum(CASE WHEN tag_frac > 0 THEN tag_frac * ln(tag_frac) END), 0)
+            AS tag_entropy,
         coalesce(sum(tag_frac * tag_frac), 0) AS tag_hhi
     FROM shares GROUP BY proxy_wallet
 )"""

@@ -20,7 +20,9 @@ def trader_segments(spark: SparkSession, data_dir: str, n_segments: int = 5) ->
     return segments(FeatureSpace.of(inputs.features(spark, data_dir)), n_segments)
 
 
-def trader_feature_components(spark: SparkSession, data_dir: str, n_components: int = 3) -> DataFrame:
+def trader_feature_components(
+    spark: SparkSession, data_dir: str, n_components: int = 3
+) -> DataFrame:
     """Reduce the ten wallet features to principal components, for maps of the population."""
     return principal_components(FeatureSpace.of(inputs.features(spark, data_dir)), n_components)
 

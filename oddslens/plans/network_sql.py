@@ -16,7 +16,8 @@ _SHARED = f"""{sql.VALID}, parties AS (
 COUNTERPARTY_PAIRS = f"WITH {_SHARED} SELECT * FROM shared WHERE wallet_a < wallet_b"
 
 COPY_TRADING_PAIRS = f"""
-WITH {sql.VALID}, counted AS (SELECT *, count(*) OVER (PARTITION BY proxy_wallet) AS total FROM valid)
+WITH {sql.VALID},
+    counted AS (SELECT *, count(*) OVER (PARTITION BY proxy_wallet) AS total FROM valid)
 SELECT l.proxy_wallet AS leader, f.proxy_wallet AS follower, count(DISTINCT f.row_id) AS n_copied,
     count(DISTINCT condition_id) AS n_markets, count(DISTINCT f.row_id) / max(total) AS copied_share
 FROM valid l JOIN counted f USING (condition_id, outcome_index, side)

@@ -4,7 +4,8 @@ from oddslens.analytics.profiles import WALLET_FEATURES
 from oddslens.plans import inputs_sql as sql
 
 _FEATURES = f"""{sql.VALID}, {sql.BRIDGE}, {sql.ACTIVITY}, {sql.CONCENTRATION}, {sql.SETTLED},
-    {sql.RESULTS}, features AS (SELECT * FROM activity LEFT JOIN concentration USING (proxy_wallet)),
+    {sql.RESULTS},
+    features AS (SELECT * FROM activity LEFT JOIN concentration USING (proxy_wallet)),
     feature_values AS ({sql.long_format("features", ", ".join(WALLET_FEATURES))})"""
 
 TRADER_PROFILES = f"""

@@ -122,7 +122,8 @@ GROUP BY ALL
 PNL_DRAWDOWN = f"""
 WITH {sql.READINGS}, troughs AS (
     SELECT trader, epoch_s AS trough_s, peak, round(peak - pnl_value, 6) AS max_drawdown
-    FROM (SELECT *, max(pnl_value) OVER (PARTITION BY trader ORDER BY epoch_s) AS peak FROM readings)
+    FROM (SELECT *, max(pnl_value) OVER (PARTITION BY trader ORDER BY epoch_s) AS peak
+          FROM readings)
     QUALIFY row_number() OVER (PARTITION BY trader ORDER BY max_drawdown DESC, epoch_s) = 1
 ), timed AS (
     SELECT *, CASE WHEN max_drawdown > 0 THEN {sql.at_epoch("epoch_s")} END AS moment

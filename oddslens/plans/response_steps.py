@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oddslens.functions.numbers import parse_number
 from oddslens.ingest import leaderboards, paging, profits, trades
 from oddslens.ingest.archives import typed_positions
-from oddslens.ingest.leaderboards import ALL_SELECTIONS, DEFAULT_BOARD, Selection
+from oddslens.ingest.leaderboards import DEFAULT_BOARD, Selection
 from oddslens.ingest.paging import MAX_POSITION_OFFSET, MAX_TRADE_OFFSET, PagingRules
 from oddslens.operators.selection import first_per_key, stack
 from oddslens.sources.feeds import CORE_TRADES, LEADERBOARD, PNL, POSITIONS, TRADES, Feed
@@ -63,8 +63,10 @@ def leaderboard_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each leaderboard's first entry per wallet."""
-    pages = leaderboards.board_pages(read_table(spark, data_dir, LEADERBOARD.table), ALL_SELECTIONS)
-    return leaderboards.distinct_entries(pages)
+    pages = read_table(spark, data_dir, LEADERBOARD.table)
+    entries = leaderboards.read_boards(pages, max_entries=None).rows
+    key = F.concat_ws("/", *Selection._fields).alias("request_key")
+    return entries.select(key, "*").drop(*Selection._fields)
 
 
 def limit_by_page(spark: SparkSession, data_dir: str, max_entries: int = 100) -> DataFrame:
@@ -76,7 +78,9 @@ def limit_by_page(spark: SparkSession, data_dir: str, max_entries: int = 100) ->
     )
 
 
-def cap_history(spark: SparkSession, data_dir: str, max_offset: int = MAX_TRADE_OFFSET) -> DataFrame:
+def cap_history(
+    spark: SparkSession, data_dir: str, max_offset: int = MAX_TRADE_OFFSET
+) -> DataFrame:
     """List the trade pages that lie within the offset cap."""
     within_cap = PagingRules(max_offset=max_offset).within_cap()
     pages = read_table(spark, data_dir, TRADES.table).where(within_cap)

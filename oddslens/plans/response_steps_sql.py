@@ -15,7 +15,8 @@ _SELECTION = """split_part(request_key, '/', 1) AS category,
     split_part(request_key, '/', 2) AS time_period, split_part(request_key, '/', 3) AS order_by"""
 
 SCAN_LEADERBOARD = f"""
-SELECT * EXCLUDE (request_key) FROM ({sql.board_entries(1000)}) WHERE request_key = 'OVERALL/ALL/PNL'
+SELECT * EXCLUDE (request_key) FROM ({sql.board_entries(1000)})
+WHERE request_key = 'OVERALL/ALL/PNL'
 """
 _STANDINGS = f"SELECT proxy_wallet AS trader, board_rank, pnl, vol FROM ({SCAN_LEADERBOARD})"
 

@@ -18,10 +18,10 @@ def _study(
     output_dir: str | None,
     board: str,
     n_wallets: int,
-    cutoff_year: int,
+    cutoff_year: int = 2022,
 ) -> Study:
-    folder = output_folder(spark, output_dir)
-    return Study(spark, data_dir, folder, Selection.parse(board), n_wallets, PagingRules(cutoff_year))
+    folder, rules = output_folder(spark, output_dir), PagingRules(cutoff_year)
+    return Study(spark, data_dir, folder, Selection.parse(board), n_wallets, rules)
 
 
 def top_trader_trades(
@@ -49,7 +49,7 @@ def top_trader_pnl(
     n_wallets: int = 100,
 ) -> DataFrame:
     """Collect the profit series of a leaderboard's top wallets, and write it as `pnl_data`."""
-    study = Study(spark, data_dir, output_folder(spark, output_dir), Selection.parse(board), n_wallets)
+    study = _study(spark, data_dir, output_dir, board, n_wallets)
     return study.collect_pnl(study.board())
 
 

@@ -182,7 +182,7 @@ def epoch_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the archived amounts that are neither a number nor missing, and how often each occurs."""
+    """Count the archived amounts that are neither a number nor missing, by their text."""
     positions = read_table(spark, data_dir, "closed_positions")
     garbled = positions.where(numbers.is_garbled_number(F.col("realized_pnl")))
     return garbled.groupBy("realized_pnl").agg(F.count("*").alias("n_rows"))

@@ -1,8 +1,8 @@
 """Parquet tables that grow by whole batches, so that a load can be stopped or repeated safely.
 
 A batch is written to a fresh folder `batch_id=<n>/attempt=<id>` and counts once Spark has put
-its `_SUCCESS` marker there. Nothing is rewritten, renamed or deleted, so a load costs what it
-changes and readers never see half of one. A table has one writer at a time.
+its `_SUCCESS` marker there. Nothing is rewritten, renamed or deleted, so a load writes only what
+it changes and readers never see half of one. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,20 +11,22 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from oddslens.operators.selection import first_per_key, without_keys
-from oddslens.sources.storage import glob
+from oddslens.operators.joins import MAX_BROADCAST_ROWS, with_keys, without_keys
+from oddslens.operators.selection import first_per_key
+from oddslens.sources.storage import glob, materialize_counted
 
 _BATCH = "batch_id"
 _DELETED = "is_deleted"
 _BOOKKEEPING = [StructField(_DELETED, BooleanType()), StructField(_BATCH, LongType())]
 _COMMITTED = re.compile(rf"(.*/{_BATCH}=(\d+)/attempt=(part|whole)-\w+)/_SUCCESS")
+# The longest list of values that is handed to Parquet as a filter.
+_MAX_LISTED_VALUES = 5_000
 
 
 class _Commit(NamedTuple):
@@ -35,17 +37,12 @@ class _Commit(NamedTuple):
 
 @dataclass
 class BatchTable:
-    """An append-only table.
-
-    With a `day_column`, a range of days can be read on its own: each day has its own folder if
-    `partitioned`, and otherwise the files are sorted by day for Parquet to skip through.
-    """
+    """An append-only table. Files `sorted_by` a column let a read skip to the values it needs."""
 
     spark: SparkSession
     path: str
     schema: StructType | str
-    day_column: str | None = None
-    partitioned: bool = False
+    sorted_by: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
@@ -63,52 +60,54 @@ class BatchTable:
         """The table, or the table as it stood before the given batch."""
         return self._scan(self._live(before)).select(self.schema.names)
 
-    def read_days_of(
-        self, rows: DataFrame, before: int | None = None, margin_days: int = 0
-    ) -> DataFrame:
-        """As `read`, limited to the range of days that some rows cover, and to rows of no day."""
-        if not self._live(before):
+    def read_near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """As `read`, but free to skip what has none of the `sorted_by` values of some rows."""
+        if not (self.sorted_by and self._live(before)):
+            return self.read(before)
+        values = rows.select(self.sorted_by).distinct().take(_MAX_LISTED_VALUES + 1)
+        if len(values) > _MAX_LISTED_VALUES:
             return self.read(before)
-        first, last = map(F.lit, day_range(rows, self.day_column))
-        day = F.col(self.day_column)
-        in_range = day.between(F.date_sub(first, margin_days), F.date_add(last, margin_days))
-        return self.read(before).where(in_range | day.isNull())
-
-    def read_after(self, batch: int) -> DataFrame:
-        """The rows that were added after the given batch."""
-        later = [commit for commit in self._commits() if commit.batch > batch and not commit.whole]
-        return self._scan(later).select(self.schema.names)
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add rows and return them as stored. A batch number already committed is not rewritten."""
-        return self._scan([self._commit(rows, batch)]).select(self.schema.names)
-
-    def append_new(
-        self, rows: DataFrame, keys: Sequence[str], batch: int | None = None
-    ) -> DataFrame:
+        return self._read_values([value for (value,) in values if value is not None], before)
+
+    def read_batches(self, first: int) -> DataFrame:
+        """The rows that the given batch and any later ones added."""
+        added = [c for c in self._commits() if c.batch >= first and not c.whole]
+        return self._scan(added).select(self.schema.names)
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows as the next batch, or as the given one unless it has been committed already."""
+        done = {commit.batch for commit in self._commits()}
+        if batch is None:
+            batch = max(done, default=-1) + 1
+        if batch not in done:
+            self._write(rows, batch, "part")
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
         """As `append`, leaving out rows whose keys the table holds already.
 
-        With a `day_column`, equal keys must mean equal days: only the new rows' days are read.
+        Equal keys must mean equal `sorted_by` values, since only the new rows' values are read.
+        For a small batch, the stored rows are only filtered and never shuffled.
         """
         if self._live(batch):
-            stored = self.read_days_of(rows, batch) if self.day_column else self.read(batch)
+            rows, n_rows = materialize_counted(rows)
+            stored = self.read_near(rows, batch)
+            if n_rows <= MAX_BROADCAST_ROWS:
+                stored = with_keys(stored, F.broadcast(rows), keys)
             rows = without_keys(rows, stored, keys)
-        return self.append(rows, batch)
+        self.append(rows, batch)
 
     def compact(self) -> None:
         """Write the current content as one batch, from which later reads start."""
         live = self._live()
         if len(live) > 1:
-            self._write(self.read(), live[-1].batch, whole=True)
+            self._write(self.read(), live[-1].batch, "whole")
 
     def superseded(self) -> list[str]:
         """Folders that compaction has made unnecessary, for a retention job to remove."""
-        commits = self._commits()
-        if not commits:
-            return []
+        last = self.last_batch()
         # A restarted stream replays its last batch against the table as it stood before.
-        needed = {*self._live(), *self._live(before=commits[-1].batch)}
-        return [c.folder for c in commits if c not in needed and c.batch < commits[-1].batch]
+        needed = {*self._live(), *self._live(before=last)}
+        return [c.folder for c in self._commits() if c not in needed and c.batch < last]
 
     def _commits(self) -> list[_Commit]:
         """Committed folders in batch order; of two attempts at the same thing, only one."""
@@ -123,31 +122,46 @@ class BatchTable:
         start = max((i for i, commit in enumerate(commits) if commit.whole), default=0)
         return commits[start:]
 
-    def _commit(self, rows: DataFrame, batch: int | None) -> _Commit:
-        done = {commit.batch: commit for commit in self._commits() if not commit.whole}
-        if batch is None:
-            batch = max(done, default=-1) + 1
-        return done.get(batch) or self._write(rows, batch, whole=False)
+    def _read_values(self, values: list, before: int | None) -> DataFrame:
+        column = F.col(self.sorted_by)
+        return self.read(before).where(column.isin(values) | column.isNull())
 
-    def _write(self, rows: DataFrame, batch: int, whole: bool) -> _Commit:
-        kind = "whole" if whole else "part"
-        folder = f"{self.path}/{_BATCH}={batch}/attempt={kind}-{uuid.uuid4().hex}"
-        writer = self._arrange(rows).write
-        if self.partitioned:
-            writer = writer.partitionBy(self.day_column)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return _Commit(batch, whole, folder)
+    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{_BATCH}={batch}/attempt={kind}-{uuid.uuid4().hex}")
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Put the rows of a batch in the order in which its files hold them."""
-        return rows.sortWithinPartitions(self.day_column) if self.day_column else rows
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows).write
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self._scan_folders([commit.folder for commit in commits])
+
+    def _scan_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema.toNullable().fields, *_BOOKKEEPING])
-        if not commits:
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[commit.folder for commit in commits]).select(schema.names)
+        return reader.parquet(*folders).select(schema.names)
+
+
+@dataclass(kw_only=True)
+class PartitionedTable(BatchTable):
+    """A table with a folder per `sorted_by` date, never null, and files ordered by `then_by`."""
+
+    then_by: Sequence[str]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Rebalancing gathers a quiet day into one file and spreads a busy one over many.
+        by_day = rows.hint("rebalance", self.sorted_by)
+        in_order = by_day.sortWithinPartitions(self.sorted_by, *self.then_by)
+        return in_order.write.partitionBy(self.sorted_by)
+
+    def _read_values(self, values: list, before: int | None) -> DataFrame:
+        """Read some days without so much as listing the files of the others."""
+        days = f"{self.sorted_by}={{{','.join(map(str, values))}}}"
+        patterns = [f"{commit.folder}/{days}" for commit in self._live(before)]
+        folders = [folder for pattern in patterns for folder in glob(self.spark, pattern)]
+        return self._scan_folders(folders).select(self.schema.names)
 
 
 @dataclass(kw_only=True)
@@ -176,12 +190,6 @@ class KeyedTable(BatchTable):
         if deleted is not None:
             tombstones = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        self._commit(rows, batch)
+        self.append(rows, batch)
         if len(self._live()) > self.compact_after:
             self.compact()
-
-
-def day_range(rows: DataFrame, day_column: str) -> tuple[date | None, date | None]:
-    """The first and last day among some rows."""
-    first, last = rows.agg(F.min(day_column), F.max(day_column)).first()
-    return first, last

@@ -1,18 +1,19 @@
-"""Paging through each wallet's feed with a caller-supplied fetcher; see `fetching`."""
+"""Paging through each key's feed with a caller-supplied fetcher; see `fetching`."""
 
 from __future__ import annotations
 
 import json
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.sources.batch_tables import KeyedTable
-from oddslens.sources.fetching import FETCHED_SCHEMA, Fetcher, Pace, run_requests
+from oddslens.sources.fetching import FETCHED_SCHEMA, Connect, Fetcher, Pace, run_requests
 from oddslens.sources.storage import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,19 +23,25 @@ CRAWLED_SCHEMA = f"""
 """
 
 
+class Reach(NamedTuple):
+    """How far paging goes before an empty page ends it anyway.
+
+    It is cut off after a page with a time before `since_epoch`, or once `n_wallets` different
+    wallets have been listed, and never asks for an offset above `max_offset`.
+    """
+
+    since_epoch: float = -math.inf
+    n_wallets: float = math.inf
+    max_offset: float = math.inf
+
+
 def fetch_pages(
-    keys: DataFrame,
-    connect: Callable[[], Fetcher],
-    path: str,
-    cutoff_epoch: int,
-    max_offset: int,
-    pace: Pace = Pace(),
+    keys: DataFrame, connect: Connect, path: str, reach: Reach, pace: Pace = Pace()
 ) -> DataFrame:
     """Page through each distinct key from offset 0. Returns a row per request, with its `outcome`.
 
-    That is `more` for all but a key's last request, which is `failed`, `empty`, `cutoff` (it
-    reaches back before `cutoff_epoch`) or `cap` (the next offset would pass `max_offset`).
-    A later run takes up each failed key at the offset where it failed.
+    That is `more` for all but a key's last request, which is `failed`, `empty`, `cutoff` or `cap`.
+    A later run with the same reach takes up each failed key at the offset where it failed.
     """
     store = KeyedTable(keys.sparkSession, path, CRAWLED_SCHEMA, keys=["request_key", "page_offset"])
     wanted = materialize(keys.toDF("request_key").distinct())
@@ -45,8 +52,9 @@ def fetch_pages(
     )
 
     def crawl(fetch: Fetcher, request_key: str, offset: int) -> Iterator[dict]:
+        wallets: set[str] = set()
         while True:
-            page = _ask_for_page(fetch, request_key, offset, cutoff_epoch, max_offset)
+            page = _ask_for_page(fetch, request_key, offset, reach, wallets)
             yield {"request_key": request_key, "page_offset": offset, **page}
             if page["outcome"] != "more":
                 return
@@ -56,27 +64,30 @@ def fetch_pages(
     return store.read().join(wanted, "request_key", "left_semi")
 
 
-def _ask_for_page(fetch: Fetcher, key: str, offset: int, cutoff_epoch: int, max_offset: int) -> dict:
+def _ask_for_page(fetch: Fetcher, key: str, offset: int, reach: Reach, wallets: set[str]) -> dict:
+    """Make one request and judge it. The wallets that the page lists are added to `wallets`."""
     try:
         response = fetch(key, offset)
-        records = json.loads(response.body)
-        if not isinstance(records, list):
+        elements = json.loads(response.body)
+        if not isinstance(elements, list):
             raise ValueError("the body is not a JSON array")
     except Exception as error:
         return {"outcome": "failed", "error": repr(error)}
-    if not records:
+    records = [element for element in elements if isinstance(element, dict)]
+    wallets.update(str(record.get("proxyWallet")) for record in records)
+    if not elements:
         outcome = "empty"
-    elif any(_is_before(record, cutoff_epoch) for record in records):
+    elif len(wallets) >= reach.n_wallets or any(_is_before(r, reach.since_epoch) for r in records):
         outcome = "cutoff"
-    elif not 1 <= (response.page_limit or 0) <= max_offset - offset:
+    elif not 1 <= (response.page_limit or 0) <= reach.max_offset - offset:
         outcome = "cap"
     else:
         outcome = "more"
-    return {**response._asdict(), "n_records": len(records), "outcome": outcome}
+    return {**response._asdict(), "n_records": len(elements), "outcome": outcome}
 
 
-def _is_before(record: object, epoch: int) -> bool:
+def _is_before(record: dict, epoch: float) -> bool:
     try:
-        return -math.inf < float(str(record["timestamp"])) < epoch
-    except (KeyError, TypeError, ValueError):
+        return -math.inf < float(str(record.get("timestamp"))) < epoch
+    except ValueError:
         return False

@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from datetime import UTC, datetime
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,12 +22,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from oddslens.session import shuffle_partitions
 from oddslens.sources.batch_tables import KeyedTable
-from oddslens.sources.storage import materialize
+from oddslens.sources.responses import HTTP_OK
+from oddslens.sources.storage import materialize, materialize_counted
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FETCHED_SCHEMA = "request_key string, response_id bigint, body string, error string"
+FETCHED_SCHEMA = """
+    request_key string, response_id bigint, fetched_at timestamp_ltz, body string, error string
+"""
+# The status under which a failed request is stored, since a fetcher reports no code.
+NO_ANSWER = 0
 
 # Bodies can be large, so they are handed to Spark a few at a time.
 _RESPONSES_PER_BATCH = 128
@@ -42,6 +48,7 @@ class Response(NamedTuple):
 
 # Takes a key and a page offset (None if the feed has no pages), and raises if the request fails.
 Fetcher = Callable[[str, int | None], Response]
+Connect = Callable[[], Fetcher]
 
 
 class Pace(NamedTuple):
@@ -51,9 +58,7 @@ class Pace(NamedTuple):
     keys_per_wave: int = 100_000
 
 
-def fetch_by_key(
-    keys: DataFrame, connect: Callable[[], Fetcher], path: str, pace: Pace = Pace()
-) -> DataFrame:
+def fetch_by_key(keys: DataFrame, connect: Connect, path: str, pace: Pace = Pace()) -> DataFrame:
     """Ask once for each distinct key. Returns a row per key: its response, or its `error`."""
     store = KeyedTable(keys.sparkSession, path, FETCHED_SCHEMA, keys=["request_key"])
     wanted = materialize(keys.toDF("request_key").distinct())
@@ -72,7 +77,7 @@ def fetch_by_key(
 def run_requests(
     pending: DataFrame,
     ask: Callable[..., Iterable[dict]],
-    connect: Callable[[], Fetcher],
+    connect: Connect,
     store: KeyedTable,
     pace: Pace,
 ) -> None:
@@ -86,13 +91,26 @@ def run_requests(
         fetch = connect()
         requests = (request for batch in batches for request in batch.to_pylist())
         rows = (row for request in requests for row in ask(fetch, **request))
-        while some := list(islice(rows, _RESPONSES_PER_BATCH)):
+        stamped = ({**row, "fetched_at": datetime.now(UTC)} for row in rows)
+        for some in batched(stamped, _RESPONSES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    pending = materialize(pending)
-    n_waves = math.ceil(pending.count() / pace.keys_per_wave)
+    pending, n_pending = materialize_counted(pending)
+    n_waves = math.ceil(n_pending / pace.keys_per_wave)
     n_tasks = pace.concurrency or shuffle_partitions(pending.sparkSession)
     for wave in range(n_waves):
         requests = pending.where(F.pmod(F.xxhash64("request_key"), n_waves) == wave)
-        spread = requests.repartitionByRange(n_tasks, "request_key").sortWithinPartitions("request_key")
-        store.upsert(spread.mapInArrow(work, store.schema))
+        spread = requests.repartitionByRange(n_tasks, "request_key")
+        store.upsert(spread.sortWithinPartitions("request_key").mapInArrow(work, store.schema))
+
+
+def as_stored_responses(fetched: DataFrame) -> DataFrame:
+    """Fetched rows in the layout of a table of stored responses, which all ingestion reads."""
+    return fetched.select(
+        F.monotonically_increasing_id().alias("response_id"),
+        "request_key",
+        *[name for name in ("page_offset", "page_limit") if name in fetched.columns],
+        "fetched_at",
+        F.when(F.isnull("error"), HTTP_OK).otherwise(NO_ANSWER).alias("http_status"),
+        "body",
+    ).fillna(0)

@@ -7,7 +7,7 @@ only the row groups whose key range it asks about, and never holds more than one
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import pyarrow.fs
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from oddslens.operators.selection import first_per_key
 from oddslens.session import shuffle_partitions
-from oddslens.sources.fetching import Fetcher, Response
+from oddslens.sources.fetching import Connect, Response
 from oddslens.sources.storage import materialize, scratch_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,7 +27,7 @@ _ROW_GROUP_BYTES = 8 * 1024 * 1024
 _REQUEST = ["request_key", "page_offset"]
 
 
-def replay(responses: DataFrame) -> Callable[[], Fetcher]:
+def replay(responses: DataFrame) -> Connect:
     """A `connect` whose fetcher gives each request's newest response, and fails without one."""
     spark = responses.sparkSession
     if "page_offset" not in responses.columns:

@@ -12,7 +12,6 @@ from oddslens.functions.json_text import TEXT_MAP, is_json, parse_first_object,
 from oddslens.functions.text import is_blank
 from oddslens.operators.selection import first_per_key, stack, with_computed
 from oddslens.sources.feeds import Feed
-from oddslens.sources.storage import materialize
 from oddslens.sources.tables import write_report
 
 HTTP_OK = 200
@@ -66,8 +65,7 @@ def latest_answers(responses: DataFrame, feed: Feed) -> DataFrame:
     Bodies are parsed once, before the shuffle, which then carries only the feed's fields.
     """
     newest_usable = [F.isnull("records"), F.desc("response_id")]
-    decoded = decode(responses, feed).drop("body")
-    return materialize(first_per_key(decoded, feed.request, newest_usable))
+    return first_per_key(decode(responses, feed).drop("body"), feed.request, newest_usable)
 
 
 def record_columns(record: Column, feed: Feed) -> list[Column]:
@@ -84,7 +82,8 @@ def unnest(decoded: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
     return records.select(*keep, "pos", *record_columns(F.col("record"), feed))
 
 
-def _request_columns(feed: Feed) -> list[Column]:
+def request_columns(feed: Feed) -> list[Column]:
+    """`(feed, request_key, page_offset)`, which name a request across all feeds."""
     offset = F.col("page_offset") if feed.paged else F.lit(None).cast("long")
     return [F.lit(feed.table).alias("feed"), F.col("request_key"), offset.alias("page_offset")]
 
@@ -92,7 +91,7 @@ def _request_columns(feed: Feed) -> list[Column]:
 def unanswered(answers: DataFrame, feed: Feed) -> DataFrame:
     """The requests among `latest_answers` whose attempts all failed or were malformed."""
     return answers.where(F.isnull("records")).select(
-        *_request_columns(feed),
+        *request_columns(feed),
         F.col("response_id").alias("last_response_id"),
         F.col("http_status").alias("last_http_status"),
     )
@@ -104,7 +103,7 @@ def report_unanswered(folder: str, *ingested: Ingested, name: str = "unanswered_
 
 
 def verdicts(decoded: DataFrame, feed: Feed) -> DataFrame:
-    """Every decoded response with the `reason` it is unusable and its `body`; null if it is fine."""
+    """Every decoded response with the `reason` it is unusable and its `body`; both null if fine."""
     body = F.col("body")
     reason = (
         F.when(F.col("http_status") != HTTP_OK, "http_error")
@@ -113,7 +112,7 @@ def verdicts(decoded: DataFrame, feed: Feed) -> DataFrame:
         .otherwise("malformed")
     )
     return decoded.select(
-        *_request_columns(feed),
+        *request_columns(feed),
         "response_id",
         "fetched_at",
         "http_status",

@@ -43,7 +43,7 @@ def latest_pnl(pnl_points: DataFrame, run: StreamRun) -> DataFrame:
     )
     path = run.path("latest_pnl")
     table = KeyedTable(pnl_points.sparkSession, path, latest.schema, keys=["trader"])
-    run.process(latest, table.upsert, mode="update")
+    run.keep_current(latest, table)
     return table.read()
 
 
@@ -56,7 +56,8 @@ def _enter_new(ledger: BatchTable, positions: DataFrame, batch: int) -> DataFram
     """Store and return the settled positions that no earlier batch has delivered."""
     day = utc_day(from_epoch(F.col("epoch_s")))
     dated = distinct_settled(positions).withColumn("date_utc", day)
-    return ledger.append_new(dated, POSITION_COLUMNS, batch)
+    ledger.append_new(dated, POSITION_COLUMNS, batch)
+    return ledger.read_batches(batch)
 
 
 def pnl_leaderboard(closed_positions: DataFrame, run: StreamRun, limit: int = 100) -> DataFrame:
@@ -85,7 +86,7 @@ def pnl_leaderboard(closed_positions: DataFrame, run: StreamRun, limit: int = 10
         boards.append(board, batch)
 
     run.process(closed_positions, publish)
-    return boards.read_after(boards.last_batch() - 1)
+    return boards.read_batches(boards.last_batch())
 
 
 def match_positions(
@@ -107,12 +108,14 @@ def match_positions(
     matches = BatchTable(spark, run.path("matches"), _MATCH_SCHEMA)
     reach_days = -(-lookback_s // DAY_S)
 
+    def on_days(rows: DataFrame, back: int, forward: int) -> DataFrame:
+        days = F.sequence(F.date_sub("date_utc", back), F.date_add("date_utc", forward))
+        return rows.withColumn("date_utc", F.explode(days))
+
     def pair(positions: DataFrame, fills: DataFrame) -> DataFrame:
-        day = F.col("date_utc")
         return (
-            typed_positions(positions)
+            on_days(typed_positions(positions), reach_days, 0)
             .withColumnRenamed("datetime_utc", "closed_at")
-            .withColumn("date_utc", F.explode(F.sequence(F.date_sub(day, reach_days), day)))
             .join(fills, [*_OUTCOME, "date_utc"])
             .where(seconds_between("traded_at", "closed_at").between(0, lookback_s))
             .select(matches.schema.names)
@@ -121,9 +124,10 @@ def match_positions(
     def match(rows: DataFrame, batch: int) -> None:
         is_trade = F.isnotnull("traded_at")
         new_positions = _enter_new(position_ledger, rows.where(~is_trade), batch)
-        new_trades = trade_ledger.append(rows.where(is_trade).select(trades.columns), batch)
-        all_trades = trade_ledger.read_days_of(new_positions, margin_days=reach_days)
-        old_positions = position_ledger.read_days_of(new_trades, batch, reach_days)
+        trade_ledger.append(rows.where(is_trade).select(trades.columns), batch)
+        new_trades = trade_ledger.read_batches(batch)
+        all_trades = trade_ledger.read_near(on_days(new_positions, reach_days, 0))
+        old_positions = position_ledger.read_near(on_days(new_trades, 0, reach_days), before=batch)
         pairs = [pair(new_positions, all_trades), pair(old_positions, new_trades)]
         matches.append(stack(pairs), batch)
 

@@ -3,8 +3,8 @@
 No job here sets a watermark, because no row may be lost for being late. That rules out keeping
 anything per event in Spark's state store, which could never let go of it. So state per wallet
 lives in the state store, and state per event lives in the output tables, of which a batch reads
-only the days that it touches. Tables are written under Spark's batch number, so a batch that is
-replayed after a stop is stored once.
+only the days or wallets that it touches. Tables are written under Spark's batch number, so a batch
+that is replayed after a stop is stored once.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddslens.sources.batch_tables import KeyedTable
 from oddslens.sources.storage import is_file
 from oddslens.sources.tables import SCHEMAS, table_path
 
@@ -63,6 +64,18 @@ class StreamRun:
         finally:
             query.stop()
 
+    def keep_current(self, aggregate: DataFrame, table: KeyedTable) -> None:
+        """As `process`, upserting the changed rows of a streaming aggregate into a table."""
+
+        def upsert(changes: DataFrame, batch: int) -> None:
+            if batch > table.last_batch():
+                table.upsert(changes, batch)
+            else:
+                # The table has this batch, but Spark's state only takes it in if it is computed.
+                changes.write.format("noop").mode("append").save()
+
+        self.process(aggregate, upsert, mode="update")
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from oddslens.analytics.activity import first_and_last, pct_days_active
 from oddslens.analytics.topics import with_tags
-from oddslens.functions.numbers import amount, sum_amounts
+from oddslens.functions.numbers import sum_amounts
 from oddslens.functions.times import DAY_S, HOUR_S, floor_to, utc_day
 from oddslens.ingest.archives import valid_trades
 from oddslens.ingest.trades import page_trades
 from oddslens.operators.selection import first_per_key
 from oddslens.operators.timelines import merge_spans
-from oddslens.sources.batch_tables import BatchTable, KeyedTable, day_range
+from oddslens.sources.batch_tables import BatchTable, KeyedTable
 from oddslens.sources.feeds import CORE_TRADE_COLUMNS, CORE_TRADES
 from oddslens.sources.responses import decode, verdicts
-from oddslens.sources.storage import materialize
+from oddslens.sources.storage import materialize, measured
 from oddslens.streaming.runner import StreamRun
 
 _WINDOW_SCHEMA = """
@@ -39,12 +39,13 @@ def ingest_pages(trade_pages: DataFrame, run: StreamRun) -> DataFrame:
 
     decoded = decode(trade_pages, CORE_TRADES)
     quarantine = BatchTable(spark, run.path("quarantine"), verdicts(decoded, CORE_TRADES).schema)
-    table = KeyedTable(spark, run.path("trades"), records_in(decoded).schema, keys=key)
+    table = KeyedTable(spark, run.path("trades"), records_in(decoded).schema, "trader", keys=key)
 
     def merge(pages: DataFrame, batch: int) -> None:
         pages = materialize(pages)
         quarantine.append(verdicts(pages.where(F.isnull("records")), CORE_TRADES), batch)
-        stored = table.read(before=batch).select(
+        traders = pages.select(F.col("request_key").alias("trader"))
+        stored = table.read_near(traders, before=batch).select(
             F.struct(*key).alias("stored_key"), F.struct(*arrival).alias("stored_arrival")
         )
         is_beaten = (F.struct(*key) == F.col("stored_key")) & (
@@ -91,7 +92,7 @@ def wallet_activity(trades: DataFrame, run: StreamRun) -> DataFrame:
     )
     path = run.path("wallet_activity")
     table = KeyedTable(trades.sparkSession, path, activity.schema, keys=["proxy_wallet"])
-    run.process(activity, table.upsert, mode="update")
+    run.keep_current(activity, table)
     return table.read()
 
 
@@ -107,7 +108,7 @@ def tag_volume(
     path = run.path("tag_volume")
     table = KeyedTable(trades.sparkSession, path, _WINDOW_SCHEMA, "date_utc", keys=window)
     tags = materialize(tags)
-    totals = [F.sum("n_trades").alias("n_trades"), F.sum("tag_size").alias("tag_size")]
+    totals = [F.sum("n_trades").alias("n_trades"), sum_amounts("tag_size").alias("tag_size")]
     step = F.col("step")
     starts = F.sequence(step - (n_steps - 1) * step_s, step, F.lit(step_s))
 
@@ -122,13 +123,8 @@ def tag_volume(
             .withColumn("date_utc", utc_day("window_start"))
             .select(table.schema.names)
         )
-        touched = table.read_days_of(changes, before=batch).join(changes, window, "left_semi")
-        merged = (
-            changes.unionByName(touched)
-            .groupBy(*window, "date_utc")
-            .agg(F.sum("n_trades").alias("n_trades"), sum_amounts("tag_size").alias("tag_size"))
-        )
-        table.upsert(merged, batch)
+        touched = table.read_near(changes, before=batch).join(changes, window, "left_semi")
+        table.upsert(changes.unionByName(touched).groupBy(*window, "date_utc").agg(*totals), batch)
 
     sized = valid_trades(trades).select(
         "condition_id",
@@ -149,23 +145,25 @@ def trading_sessions(trades: DataFrame, run: StreamRun, max_gap_s: int = 1800) -
     session = ["proxy_wallet", "session_start"]
     path = run.path("sessions")
     table = KeyedTable(trades.sparkSession, path, _SESSION_SCHEMA, "date_utc", keys=session)
+    totals = [F.sum("n_trades").alias("n_trades"), sum_amounts("total_size").alias("total_size")]
 
     def merge(spans: DataFrame, batch: int) -> None:
-        spans = materialize(spans)
-        first_day, _ = day_range(spans, "date_utc")
-        reach = F.date_sub(F.lit(first_day), max_gap_s // DAY_S + 1)
+        spans, (first_day,) = measured(spans, F.min(F.unix_date("date_utc")))
+        reach = F.date_sub(F.date_from_unix_date(F.lit(first_day)), max_gap_s // DAY_S + 1)
         stored = table.read(before=batch).where(F.col("date_utc") >= reach)
         near = materialize(stored.join(spans.select("proxy_wallet").distinct(), "proxy_wallet"))
-        merged = materialize(
-            merge_spans(
-                spans.unionByName(near), *session, "session_end", ["n_trades", "total_size"], max_gap_s
-            ).withColumns({"total_size": amount("total_size"), "date_utc": utc_day("session_end")})
-        )
+        joined = merge_spans(spans.unionByName(near), *session, "session_end", totals, max_gap_s)
+        merged = materialize(joined.withColumn("date_utc", utc_day("session_end")))
         changed = merged.join(near, [*session, "n_trades"], "left_anti")
         table.upsert(changed, batch, deleted=near.join(merged, session, "left_anti"))
 
     moments = valid_trades(trades).select(
-        "proxy_wallet", "datetime_utc", "datetime_utc", F.lit(1), "trade_size", utc_day("datetime_utc")
+        "proxy_wallet",
+        F.col("datetime_utc").alias("session_start"),
+        F.col("datetime_utc").alias("session_end"),
+        F.lit(1).alias("n_trades"),
+        F.col("trade_size").alias("total_size"),
+        utc_day("datetime_utc").alias("date_utc"),
     )
-    run.process(moments.toDF(*table.schema.names), merge)
+    run.process(moments, merge)
     return table.read().drop("date_utc")

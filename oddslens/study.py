@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddslens.analytics.activity import ACTIVITY_FEATURES
 from oddslens.analytics.profiles import tag_histograms, wallet_features
+from oddslens.concurrency import side_by_side
 from oddslens.ingest import leaderboards
 from oddslens.ingest.archives import valid_trades
 from oddslens.ingest.catalog import describe_markets, traded_markets, wide_market_tags
 from oddslens.ingest.leaderboards import Selection
 from oddslens.ingest.paging import PagingRules
 from oddslens.ingest.profits import pnl_series
-from oddslens.ingest.trades import oldest_first, paged_history
+from oddslens.ingest.trades import paged_history
 from oddslens.operators.histograms import histograms
 from oddslens.sources.csv_files import read_stage_csv, write_csv
 from oddslens.sources.feeds import TRADES
@@ -69,8 +70,9 @@ class Study:
     def collect(self) -> None:
         """Stage 1."""
         board = self.board()
-        self.collect_trades(board)
-        self.collect_pnl(board)
+        side_by_side(
+            self.spark, lambda: self.collect_trades(board), lambda: self.collect_pnl(board)
+        )
 
     def enrich(self) -> None:
         """Stage 2."""
@@ -82,8 +84,12 @@ class Study:
         trades = materialize(valid_trades(self.read("trades_data").select(needed)))
         features = wallet_features(trades, wide_market_tags(self.read("market_info")))
         features = write_table(features, self.path("wallet_features"))
-        write_table(histograms(features.select(*ACTIVITY_FEATURES)), self.path("activity_histograms"))
-        write_table(tag_histograms(features), self.path("tag_histograms"))
+        activity = features.select(*ACTIVITY_FEATURES)
+        side_by_side(
+            self.spark,
+            lambda: write_table(histograms(activity), self.path("activity_histograms")),
+            lambda: write_table(tag_histograms(features), self.path("tag_histograms")),
+        )
 
     def board(self) -> Ingested:
         """The standings of the wallets under study."""
@@ -95,25 +101,22 @@ class Study:
         """Write and return `trades_data`: the board's trades, each with its wallet's standing."""
         pages = leaderboards.responses_for(self._input("trade_pages"), board.rows)
         history = paged_history(pages, self.rules, TRADES)
-        trades = materialize(history.rows.join(board.rows, "trader"))
-        self._deliver("trades_data", oldest_first(trades, "page_offset", "pos"), board, history)
-        return trades
+        trades = history.rows.join(board.rows, "trader")
+        in_order = _by_wallet(trades, "datetime_utc", "page_offset", "pos")
+        return self._deliver("trades_data", in_order, board, history)
 
     def collect_pnl(self, board: Ingested) -> DataFrame:
         """Write and return `pnl_data`: the board's profit readings, with the same standings."""
         series = pnl_series(leaderboards.responses_for(self._input("pnl_responses"), board.rows))
-        readings = materialize(series.rows.join(board.rows, "trader"))
-        self._deliver("pnl_data", oldest_first(readings, "seq").drop("seq"), board, series)
-        return readings.drop("seq")
+        in_order = _by_wallet(series.rows.join(board.rows, "trader"), "seq")
+        return self._deliver("pnl_data", in_order.drop("seq"), board, series)
 
     def enrich_markets(self, trades: DataFrame) -> DataFrame:
         """Write and return `market_info` for the markets of some trades."""
         described = describe_markets(
             traded_markets(trades), self._input("market_responses"), self._input("event_responses")
         )
-        market_info = materialize(described.rows)
-        self._deliver("market_info", market_info, described)
-        return market_info
+        return self._deliver("market_info", described.rows, described)
 
     def path(self, name: str) -> str:
         """Where one of the study's outputs lies."""
@@ -126,9 +129,15 @@ class Study:
     def _input(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def _deliver(self, name: str, rows: DataFrame, *sources: Ingested) -> None:
-        report_unanswered(self.folder, *sources, name=f"{name}_unanswered")
-        write_csv(rows, self.path(name))
+    def _deliver(self, name: str, rows: DataFrame, *sources: Ingested) -> DataFrame:
+        """Write a hand-off and the requests that it had to do without; return its typed rows."""
+        rows = materialize(rows)
+        side_by_side(
+            self.spark,
+            lambda: write_csv(rows, self.path(name)),
+            lambda: report_unanswered(self.folder, *sources, name=f"{name}_unanswered"),
+        )
+        return rows
 
     @property
     def _progress_path(self) -> str:
@@ -141,3 +150,8 @@ class Study:
         """How far this same study got; 0 if the record is absent, torn or another study's."""
         record = read_marker(self.spark, self._progress_path)
         return next((n for n in range(len(STAGES) + 1) if record == self._progress(n)), 0)
+
+
+def _by_wallet(rows: DataFrame, *order: str) -> DataFrame:
+    """Gather and sort each wallet's rows, whose number the paging cap or one response bounds."""
+    return rows.repartition("trader").sortWithinPartitions("trader", *order)

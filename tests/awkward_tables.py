@@ -24,6 +24,7 @@ BAD_BODIES = [None, "", " ", "<html>", '[{"a":1},', "[] trailing", "[][]", "null
 # The instants at which jobs cut: new years, the starts of report periods, and the as-of time.
 EDGES = [1_640_995_200, 1_704_067_200, 1_735_689_600, 1_751_328_000, 1_761_955_200]
 EDGES += [1_763_942_400, 1_764_460_800, 1_764_547_200]
+ZONES = [("", 0), ("Z", 0), ("+00:00", 0), ("+05:30", 19_800), ("-08:00", -28_800)]
 NUDGES = [-86_400, -1_801, -1_800, -61, -60, -30, -1, 0, 0, 0, 1, 59]
 
 
@@ -70,7 +71,7 @@ def _with_copies(rng: Random, rows: list[dict]) -> list[dict]:
 
 def _time_text(rng: Random) -> str:
     epoch = _epoch(rng)
-    zone, shift = rng.choice([("", 0), ("Z", 0), ("+00:00", 0), ("+05:30", 19_800), ("-08:00", -28_800)])
+    zone, shift = rng.choice(ZONES)
     fraction = _maybe(rng, [""], [".25", ".000001"])
     return at(epoch + shift).strftime(f"%Y-%m-%d{rng.choice('T ')}%H:%M:%S{fraction}{zone}")
 
@@ -91,7 +92,10 @@ def _trades(rng: Random) -> list[dict]:
         }
         for _ in range(600)
     ]
-    return [trade(**fill, loaded_at=at(_epoch(rng) + 0.000_001 * rng.randrange(2))) for fill in _with_copies(rng, fills)]
+    return [
+        trade(**fill, loaded_at=at(_epoch(rng) + 0.000_001 * rng.randrange(2)))
+        for fill in _with_copies(rng, fills)
+    ]
 
 
 def _position(rng: Random) -> dict:
@@ -116,7 +120,8 @@ def _reading(rng: Random, point_id: int) -> dict:
 
 def _tags(rng: Random) -> list | None:
     odd_tags = [None, {}, {"label": None}, {"label": ""}]
-    tags = [_maybe(rng, [{"label": rng.choice(LABELS)}], odd_tags) for _ in range(rng.randint(2, 8))]
+    n_tags = rng.randint(2, 8)
+    tags = [_maybe(rng, [{"label": rng.choice(LABELS)}], odd_tags) for _ in range(n_tags)]
     return _maybe(rng, [tags], [None, []])
 
 
@@ -144,7 +149,8 @@ def _sometimes_quoted(rng: Random, number, odd: list):
 
 
 def _record_time(rng: Random):
-    return _sometimes_quoted(rng, _epoch(rng, _maybe(rng, [EDGES[2:]], [EDGES[:2]], 0.06)), [None, "x"])
+    edges = _maybe(rng, [EDGES[2:]], [EDGES[:2]], 0.06)
+    return _sometimes_quoted(rng, _epoch(rng, edges), [None, "x"])
 
 
 def _board_entry(rng: Random) -> dict:
@@ -182,7 +188,10 @@ def _position_record(rng: Random) -> dict:
 
 
 def _pnl_record(rng: Random) -> dict:
-    return {"t": _record_time(rng), "pnl_value": _sometimes_quoted(rng, rng.randint(-9, 9) / 2, JUNK)}
+    return {
+        "t": _record_time(rng),
+        "pnl_value": _sometimes_quoted(rng, rng.randint(-9, 9) / 2, JUNK),
+    }
 
 
 def _market_record(rng: Random) -> dict:
@@ -207,7 +216,8 @@ def _event_record(rng: Random) -> dict:
 
 def _records(rng: Random, record) -> list:
     not_objects = [None, 5, "text", [{"t": 1}], '{"t": 1, "timestamp": 1, "rank": 1}', {}]
-    return [_maybe(rng, [record(rng)], not_objects, 0.05) for _ in range(_maybe(rng, [3, 5, 6], [0]))]
+    n_records = _maybe(rng, [3, 5, 6], [0])
+    return [_maybe(rng, [record(rng)], not_objects, 0.05) for _ in range(n_records)]
 
 
 def _attempts(rng: Random, key: str, offset: int, body) -> list[dict]:
@@ -217,8 +227,8 @@ def _attempts(rng: Random, key: str, offset: int, body) -> list[dict]:
         text = _maybe(rng, [text], [*BAD_BODIES, text[:-1], '{"error": "busy"}'], 0.15)
         status = _maybe(rng, [200], [429, 503])
         limit = _maybe(rng, [5], [0, 9_995], 0.05)
-        fetched_at = at(rng.choice(EDGES[-3:]))
-        attempts.append(response(key, text, offset, status, page_limit=limit, fetched_at=fetched_at))
+        time = at(rng.choice(EDGES[-3:]))
+        attempts.append(response(key, text, offset, status, page_limit=limit, fetched_at=time))
     return attempts
 
 

@@ -52,7 +52,8 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     table = table.select(columns) if columns else table
     rows = zip(*[[_plain(value) for value in column.to_pylist()] for column in table.columns])
     # Floats may differ in their last digits, so they only order rows that are otherwise equal.
-    order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+    is_float = [pa.types.is_floating(field.type) for field in table.schema]
+    order = sorted(range(table.num_columns), key=is_float.__getitem__)
     return sorted(rows, key=lambda row: _sort_key(tuple(row[i] for i in order)))
 
 

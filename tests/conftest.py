@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from oddslens.operators.overlaps import MAX_GROUP_ROWS_SETTING
-from oddslens.operators.running import MIN_SLICE_ROWS_SETTING
+from oddslens.operators.slicing import MIN_SLICE_ROWS_SETTING
 from oddslens.session import build_session
 from tests import awkward_tables
 

@@ -8,7 +8,12 @@ import numpy as np
 import pytest
 
 from oddslens.operators.communities import communities
-from oddslens.operators.graphs import connected_components, named_groups, nearest_sources
+from oddslens.operators.graphs import (
+    along_edges,
+    connected_components,
+    named_groups,
+    nearest_sources,
+)
 from oddslens.operators.neighbours import nearest_neighbours
 from oddslens.operators.overlaps import Overlaps
 from oddslens.operators.pagerank import pagerank
@@ -82,7 +87,8 @@ def test_hops_along_a_chain_meet_in_the_middle(spark):
     chain = [(f"n{i:02}", f"n{i + 1:02}") for i in range(36)]
     sources = ["n00", "n36", "alone"]
     found = nearest_sources(
-        frame(spark, "a string, b string", chain), frame(spark, "s string", zip(sources))
+        along_edges(frame(spark, "a string, b string", chain)),
+        frame(spark, "s string", zip(sources)),
     )
     assert rows_of(found) == breadth_first(chain, sources)
 
@@ -90,7 +96,8 @@ def test_hops_along_a_chain_meet_in_the_middle(spark):
 def test_components_of_long_chains(spark):
     chains = [(f"n{i:04}", f"n{i + 1:04}") for i in range(999) if i != 399]
     named = named_groups(connected_components(frame(spark, "a string, b string", chains)))
-    assert Counter(rows_of(named, "first_node", "size")) == {("n0000", 400): 400, ("n0400", 600): 600}
+    sizes = Counter(rows_of(named, "first_node", "size"))
+    assert sizes == {("n0000", 400): 400, ("n0400", 600): 600}
 
 
 def assert_no_move_helps(weights, groups, tolerance):

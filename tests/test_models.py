@@ -88,7 +88,8 @@ def test_segments_are_nearly_as_tight_as_the_best_of_ten_runs(spark, data_dir):
 
 def test_few_distinct_wallets_and_a_constant_feature(spark):
     rows = [("a", 1.0, 0.1), ("b", 1.0, 0.1), ("c", 5.0, 0.1), ("incomplete", None, 0.1)]
-    space = FeatureSpace.of(frame(spark, "proxy_wallet string, x double, y double", rows), ["x", "y"])
+    features = frame(spark, "proxy_wallet string, x double, y double", rows)
+    space = FeatureSpace.of(features, ["x", "y"])
     assert rows_of(segments(space)) == [("a", 0, 0.0), ("b", 0, 0.0), ("c", 1, 0.0)]
     scores = [score for _, score in rows_of(outlier_scores(space))]
     assert scores == pytest.approx([0.5 / 1.01, 0.5 / 1.01, 2 / 1.01])
@@ -102,7 +103,8 @@ def area_under_curve(scores, labels):
 def test_profitability_scores_rival_past_profit_and_are_calibrated(spark, data_dir):
     both_periods = f"""
         WITH {sql.SETTLED}
-        SELECT proxy_wallet, round(sum(realized_pnl) FILTER (year(closed_at) >= 2025), 6) > 0 AS wins,
+        SELECT proxy_wallet,
+            round(sum(realized_pnl) FILTER (year(closed_at) >= 2025), 6) > 0 AS wins,
             sum(realized_pnl) FILTER (year(closed_at) < 2025) AS earlier
         FROM settled GROUP BY ALL HAVING wins IS NOT NULL AND earlier IS NOT NULL"""
     expected = rows_of(run_sql(both_periods, data_dir))
@@ -120,7 +122,8 @@ def test_imputed_categories_rival_a_plain_tag_vote(spark, medium):
     labelled_events = """
         SELECT category, list_distinct([t.label FOR t IN tags IF t.label <> ''])
         FROM market_events WHERE category <> ''"""
-    events = [(category, tags or []) for category, tags in rows_of(run_sql(labelled_events, medium))]
+    labelled = rows_of(run_sql(labelled_events, medium))
+    events = [(category, tags or []) for category, tags in labelled]
     by_tag = defaultdict(Counter)
     for category, tags in events:
         for tag in tags:
