@@ -22,7 +22,8 @@ from oddslens.sources.storage import materialize, materialize_counted
 # A market is busy if its average trade shares a slot with more trades than this.
 BUSY_SLOT_TRADES = 100
 
-_SLOT = ["condition_id", "outcome_index", "side", "slot"]
+_BET = ["condition_id", "outcome_index", "side"]
+_SLOT = ["slot", *_BET]
 _PAIR = ["leader", "follower"]
 
 
@@ -42,7 +43,7 @@ def copy_traders(
     moments = materialize(
         trades.groupBy(
             F.col("proxy_wallet").alias("follower"),
-            *_SLOT[:-1],
+            *_BET,
             F.unix_micros("datetime_utc").alias("micros"),
         ).agg(F.count("*").alias("n_trades"))
     )

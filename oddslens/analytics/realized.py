@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddslens.analytics.topics import with_tags
@@ -113,39 +113,44 @@ def holdings(priced_trades: DataFrame) -> DataFrame:
     signed_size = F.when(F.col("side") == "BUY", size).when(F.col("side") == "SELL", -size)
     fills = priced_trades.where(F.col("side").isin("BUY", "SELL")).select(
         *position,
-        F.unix_micros("datetime_utc").alias("micros"),
+        "datetime_utc",
         "row_id",
         "price",
         # Whole millionths, because whether a holding is back at zero must not hang on rounding.
         F.rint(to_millionths(signed_size)).alias("change"),
     )
 
-    net, dip = F.col("net"), F.col("dip")
+    net, dip, moved, paid = map(F.col, ("net", "dip", "moved", "paid"))
+    held_before, held = net - change - dip, net - dip
+    log_left = F.when(change >= 0, 0.0).when(held > 0, F.ln(held / held_before))
     ledger = (
-        OrderedRows.of(fills, position, ["micros", "row_id"])
+        OrderedRows.of(fills, position, ["datetime_utc", "row_id"])
         .running(net=running_sum(change))
         .running(dip=running_min(net - change))
-        .rows
-    )
-    held_before, held = net - change - dip, net - dip
-    log_left = F.when(change >= 0, 0.0).when(held > 0, F.ln(held / held_before))
-    entries = ledger.select(
-        *position,
-        "micros",
-        "row_id",
-        "price",
-        F.greatest(change, -held_before).alias("moved"),
-        log_left.otherwise(-math.inf).alias("log_left"),
+        .with_columns(log_left=log_left.otherwise(-math.inf))
+        .with_columns(moved=F.greatest(change, -held_before))
+        .with_columns(paid=from_millionths(moved) * F.col("price"))
     )
 
-    newest_first = [-F.col("micros"), F.bitwise_not("row_id")]
-    shrunk = with_running(entries, position, newest_first, log_kept=running_sum(F.col("log_left")))
-    paid = from_millionths("moved") * F.col("price")
-    still_held = F.when(F.col("moved") > 0, paid * F.exp("log_kept")).otherwise(0.0)
-    open_size = from_millionths(F.sum("moved"))
-    return shrunk.groupBy(position).agg(
+    def left_after(later: WindowSpec) -> Column:
+        return F.exp(or_zero(F.sum("log_left").over(later)))
+
+    slices = ledger.with_columns(left=left_after(ledger.rest_of_slice)).subtotals(
+        [],
         F.count("*").alias("n_trades"),
-        open_size.alias("open_size"),
-        F.try_divide(F.sum(still_held), open_size).alias("avg_cost"),
-        F.sum(still_held - paid).alias("realized_pnl"),
+        F.sum(F.greatest(paid, F.lit(0)) * F.col("left")).alias("cost"),
+        *[F.sum(name).alias(name) for name in ("moved", "paid", "log_left")],
+    )
+    newest_first = Window.partitionBy(position).orderBy(F.desc("slice"))
+    later_slices = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    open_size = from_millionths(F.sum(moved))
+    return (
+        slices.withColumn("cost", F.col("cost") * left_after(later_slices))
+        .groupBy(position)
+        .agg(
+            F.sum("n_trades").alias("n_trades"),
+            open_size.alias("open_size"),
+            F.try_divide(F.sum("cost"), open_size).alias("avg_cost"),
+            (F.sum("cost") - F.sum(paid)).alias("realized_pnl"),
+        )
     )

@@ -12,7 +12,7 @@ from oddslens.functions.labels import (
     market_labels,
     spread_labels,
 )
-from oddslens.operators.joins import MAX_BROADCAST_ROWS
+from oddslens.operators.joins import fits_broadcast
 from oddslens.operators.selection import stack, with_computed
 from oddslens.sources.feeds import EVENTS, MARKET_FIELDS, MARKETS, Feed
 from oddslens.sources.responses import Ingested, latest_answers, record_columns, unanswered
@@ -101,7 +101,7 @@ def describe_markets(
 def _answers_about(ids: DataFrame, max_ids: int, responses: DataFrame, feed: Feed) -> DataFrame:
     """The answers for up to `max_ids` ids. If they are few, no other body is even parsed."""
     keys = ids.toDF("request_key")
-    if max_ids <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(max_ids):
         needed = responses.join(F.broadcast(keys), "request_key", "left_semi")
         return materialize(latest_answers(needed, feed))
     answers = latest_answers(responses, feed)

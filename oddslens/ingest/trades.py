@@ -25,7 +25,7 @@ def delivered_trades(responses: DataFrame, feed: Feed = CORE_TRADES) -> DataFram
 
 def first_per_transaction(trades: DataFrame) -> DataFrame:
     """Each wallet's first record of a transaction. Two wallets may share a transaction."""
-    return first_per_key(trades, ["trader", "transaction_hash"], ["page_offset", "pos"])
+    return first_per_key(trades, ["transaction_hash", "trader"], ["page_offset", "pos"])
 
 
 def before_page_breaks(trades: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from oddslens.sources.feeds import EVENTS, MARKETS
 from oddslens.sources.responses import decode, latest_answers
 from oddslens.sources.storage import materialize
 
-_TRANSACTION = ["proxy_wallet", "transaction_hash"]
+_TRANSACTION = ["transaction_hash", "proxy_wallet"]
 _VERSION_SCHEMA = """
     event_id string, version bigint, category string, subcategory string, labels array<string>,
     valid_from timestamp_ltz, valid_to timestamp_ltz
@@ -53,7 +53,12 @@ def _add_transactions(path: str, trades: DataFrame, arrival: list[str], origin:
         & F.isnotnull("datetime_utc")
     )
     rows = first_per_key(complete, _TRANSACTION, arrival).select(
-        *_TRANSACTION, "condition_id", "datetime_utc", "trade_size", F.lit(origin).alias("origin")
+        "proxy_wallet",
+        "transaction_hash",
+        "condition_id",
+        "datetime_utc",
+        "trade_size",
+        F.lit(origin).alias("origin"),
     )
     history = BatchTable(rows.sparkSession, path, rows.schema)
     history.append_new(rows, _TRANSACTION)
@@ -148,13 +153,14 @@ def refresh_activity(path: str, trades: DataFrame) -> DataFrame:
     """
     spark = trades.sparkSession
     rows = trades.select("row_id", "proxy_wallet", "condition_id", "datetime_utc")
-    history = BatchTable(spark, f"{path}/trades", rows.schema)
+    history = BatchTable(spark, f"{path}/trades", rows.schema, sorted_by="proxy_wallet")
     features = KeyedTable(spark, f"{path}/features", _ACTIVITY_SCHEMA, keys=["proxy_wallet"])
 
     history.append_new(rows, ["row_id"])
     if features.exists():
-        changed = history.read_batches(features.last_batch() + 1).select("proxy_wallet").distinct()
-        affected = history.read().join(broadcast_if_small(changed), "proxy_wallet", "left_semi")
+        unapplied = history.read_batches(features.last_batch() + 1)
+        changed = broadcast_if_small(unapplied.select("proxy_wallet").distinct())
+        affected = history.read_near(changed).join(changed, "proxy_wallet", "left_semi")
         known = features.read().select("proxy_wallet", F.lit("updated").alias("action"))
         fresh = activity_features(affected).join(known, "proxy_wallet", "left")
         fresh = fresh.fillna({"action": "inserted"})

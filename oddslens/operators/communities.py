@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from oddslens.operators.graphs import both_directions, components_of
 from oddslens.operators.joins import with_key_totals
-from oddslens.sources.storage import measured, store
+from oddslens.sources.storage import store
 
 
 class _Sweep(NamedTuple):
@@ -39,7 +39,8 @@ def communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     Every group is connected, and neither moving one node nor merging two groups would raise
     modularity by more than `tolerance`.
     """
-    edges, (total_weight,) = measured(edges.select("a", "b", "weight"), F.sum("weight"), keep=store)
+    edges = store(edges.select("a", "b", "weight"))
+    total_weight = edges.agg(F.sum("weight")).first()[0]
     share = F.col("weight") / (2 * (total_weight or 1))
     arcs = _with_degrees(both_directions(edges).withColumn("weight", share))
     labels = _singletons(arcs)
@@ -133,7 +134,7 @@ def _score(arcs: DataFrame, labels: DataFrame) -> _Sweep:
         )
         .withColumn("pull", F.expr("to_others - degree * (volume - if(is_home, degree, 0))"))
     )
-    moves = (
+    moves = store(
         ties.groupBy("a", "degree")
         .agg(
             F.expr("max(if(is_home, struct(pull, group, volume, weight), NULL)) AS home"),
@@ -151,13 +152,11 @@ def _score(arcs: DataFrame, labels: DataFrame) -> _Sweep:
             "home.weight - degree * home.volume AS contribution",
         )
     )
-    moves, summary = measured(
-        moves,
+    summary = moves.agg(
         F.sum("contribution"),
         F.expr("max_by(node, (gain, node))"),
         F.max("gain"),
         F.sum("gain"),
         F.expr("count_if(gain > 0)"),
-        keep=store,
     )
-    return _Sweep(moves, *summary)
+    return _Sweep(moves, *summary.first())

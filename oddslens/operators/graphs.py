@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.operators.joins import broadcast_within_limit, with_key_totals
-from oddslens.sources.storage import materialize, materialize_counted, measured, store
+from oddslens.sources.storage import materialize, materialize_counted, store
 
 # Takes `(node, source)` rows and gives such a row for each neighbour of their nodes.
 Step = Callable[[DataFrame], DataFrame]
@@ -44,15 +44,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first = F.min_by("root", "draw").alias("component")
         parents = materialize(_roots_within_tasks(edges, salt).groupBy("node").agg(first))
         contractions.append(parents)
-        contracted = (
+        edges = store(
             edges.join(parents.toDF("a", "new_a"), "a")
             .join(parents.toDF("b", "new_b"), "b")
             .where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .distinct()
         )
-        edges, (n_edges,) = measured(contracted, F.count("*"), keep=store)
-        if not n_edges:
+        if edges.isEmpty():
             break
 
     # Unwinding from the smallest graph joins each level only once.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from oddslens.functions.numbers import finite
-from oddslens.sources.storage import measured
+from oddslens.sources.storage import materialize
 
 DEFAULT_BINS = 50
 
@@ -35,8 +35,9 @@ def histograms(rows: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
     if bins < 1:
         raise ValueError(f"a histogram needs at least one bin, got {bins}")
     features = numeric_columns(rows)
-    values = rows.select([finite(F.col(name).cast("double")).alias(name) for name in features])
-    values, extremes = measured(values, *map(F.min, features), *map(F.max, features))
+    as_doubles = [finite(F.col(name).cast("double")).alias(name) for name in features]
+    values = materialize(rows.select(as_doubles))
+    extremes = values.agg(*map(F.min, features), *map(F.max, features)).first()
     axes = [
         _axis(name, smallest, largest)
         for name, smallest, largest in zip(features, extremes, extremes[len(features) :])

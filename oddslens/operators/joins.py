@@ -26,7 +26,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def broadcast_within_limit(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark rows that have been counted for a broadcast join if they are few."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(n_rows) else rows
+
+
+def fits_broadcast(n_rows: int) -> bool:
+    """True if so many narrow rows can be sent to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS
 
 
 def key_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

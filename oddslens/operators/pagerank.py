@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oddslens.operators.graphs import both_directions
 from oddslens.operators.joins import with_key_totals
 from oddslens.session import shuffle_partitions
-from oddslens.sources.storage import materialize, measured, store
+from oddslens.sources.storage import materialize, store
 
 MAX_SHARD_ARCS = 100_000
 
@@ -38,31 +38,37 @@ def pagerank(
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
     arcs = both_directions(edges.select("a", "b", "weight"))
-    outgoing = arcs.select(F.col("a").alias("node"), "weight")
+    outgoing = arcs.select(F.col("a").alias("member"), "weight")
     if cliques is not None:
-        cliques = cliques.select("group", F.col("member").alias("node"))
         others = with_key_totals(cliques, ["group"], (F.count("*") - 1).alias("weight"))
-        cliques = materialize(others.where(F.col("weight") > 0))
-        outgoing = outgoing.unionByName(cliques.select("node", "weight"))
-    nodes = outgoing.groupBy("node").agg(
-        F.sum("weight").alias("strength"),
-        F.ceil(F.count("*") / max_shard_arcs).cast("int").alias("n_shards"),
+        cliques = others.where(F.col("weight") > 0)
+        outgoing = outgoing.unionByName(cliques.select("member", "weight"))
+    # Every step shuffles the nodes, so they travel as numbers, not under their long names.
+    members = materialize(
+        outgoing.groupBy("member")
+        .agg(
+            F.sum("weight").alias("strength"),
+            F.ceil(F.count("*") / max_shard_arcs).cast("int").alias("n_shards"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    nodes, (n_nodes, n_hubs) = measured(nodes, F.count("*"), F.count_if(F.col("n_shards") > 1))
+    n_members, n_hubs = members.agg(F.count("*"), F.count_if(F.col("n_shards") > 1)).first()
+    if cliques is not None:
+        cliques = materialize(cliques.join(members, "member").select("group", "node"))
     # Without a hub, the shuffle that gathers a node's inflow also places it for the next join.
     route_keys = ["node", "shard"] if n_hubs else ["node"]
-    routes = _routes(arcs, nodes, route_keys).persist()
+    routes = _routes(arcs, members, route_keys).persist()
     try:
         # Scores are kept N times too large, so that every node starts at 1.
-        state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
+        state = members.drop("member").withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
         for step, boost in enumerate(_chebyshev_weights(damping, tolerance), start=1):
             state = _advance(_inflows(state, routes, route_keys, cliques), damping, boost)
             if cliques is not None:
                 state = store(state)
             elif step % _STEPS_PER_CHECKPOINT == 0:
                 state = materialize(state)
-        score = F.try_divide("score", F.lit(n_nodes))
-        return materialize(state.select("node", score.alias("score")))
+        named = [F.col("member").alias("node"), (F.col("score") / n_members).alias("score")]
+        return materialize(state.join(members, "node").select(named))
     finally:
         routes.unpersist()
 
@@ -75,16 +81,20 @@ def _chebyshev_weights(damping: float, tolerance: float) -> list[float]:
     return weights
 
 
-def _routes(arcs: DataFrame, nodes: DataFrame, route_keys: list[str]) -> DataFrame:
+def _routes(arcs: DataFrame, members: DataFrame, route_keys: list[str]) -> DataFrame:
     """The arcs, laid out once for the join of every step, with a hub's arcs split into shards.
 
     Each node also gets a weightless arc to itself, along which its own state travels. That way
     a step reads the previous one once, and several steps chain into one job.
     """
     shard = F.pmod(F.hash("b"), F.col("n_shards")).alias("shard")
-    leaving = arcs.withColumnRenamed("a", "node").join(nodes, "node")
-    sharded = leaving.select("node", shard, "b", "weight")
-    loops = nodes.select("node", F.lit(0), "node", F.lit(0))
+    sharded = (
+        arcs.toDF("member", "target", "weight")
+        .join(members, "member")
+        .join(members.select("member", "node").toDF("target", "b"), "target")
+        .select("node", shard, "b", "weight")
+    )
+    loops = members.select("node", F.lit(0), "node", F.lit(0))
     return (
         materialize(sharded.union(loops))
         .repartition(shuffle_partitions(arcs.sparkSession), *route_keys)

@@ -154,9 +154,16 @@ class OrderedRows:
     def subtotals(self, by: Sequence[Column | str], *aggregates: Column) -> DataFrame:
         """Aggregate per key and `by` where the rows lie, with no shuffle.
 
-        A large key gets such rows for each of its slices, which the caller must add up.
+        A large key gets such rows for each `slice`, in rising order, for the caller to combine.
         """
-        return self.frame.groupBy(*self._slice_keys, *by).agg(*aggregates).drop(SLICE)
+        totals = self.frame.groupBy(*self._slice_keys, *by).agg(*aggregates)
+        return totals.withColumn("slice", F.col(SLICE) if self.sliced else F.lit(0)).drop(SLICE)
+
+    @property
+    def rest_of_slice(self) -> WindowSpec:
+        """The window of the rows that follow a row within its slice."""
+        backwards = [part.desc() for part in self.order]
+        return _through(Window.partitionBy(*self._slice_keys).orderBy(*backwards), -1)
 
     @property
     def _slice_keys(self) -> list[str]:

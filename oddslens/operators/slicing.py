@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from oddslens.operators.selection import with_computed
 from oddslens.session import shuffle_partitions
-from oddslens.sources.storage import materialize_counted, measured
+from oddslens.sources.storage import materialize, materialize_counted
 
 MIN_SLICE_ROWS_SETTING = "spark.oddslens.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -70,7 +70,8 @@ class Cuts:
             .agg(F.sort_array(F.collect_set("_at")).alias("_cuts"))
         )
         # Stored, so that a task that is run again puts its rows in the same slices.
-        by_key, (longest,) = measured(by_key, F.max(F.size("_cuts")))
+        by_key = materialize(by_key)
+        longest = by_key.agg(F.max(F.size("_cuts"))).first()[0]
         return cls(by_key, list(keys), position, longest) if longest else None
 
     def assign(self, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddslens.functions.times import seconds_between
+from oddslens.functions.times import MICROS, floor_to, seconds_between
 from oddslens.operators.running import OrderedRows, max_before, running_max, with_running
 from oddslens.operators.selection import stack
 
@@ -30,10 +30,16 @@ def asof_join(rows: DataFrame, readings: DataFrame, key: str, time: str) -> Data
 def merge_spans(
     spans: DataFrame, key: str, start: str, end: str, totals: Sequence[Column], max_gap_s: int
 ) -> DataFrame:
-    """Join each key's time spans that at most `max_gap_s` seconds part, and aggregate `totals`."""
+    """Join each key's time spans that at most `max_gap_s` seconds part, and add up `totals`.
+
+    Spans that start within one stretch of that length are sure to be joined, so a plain aggregate
+    joins them first. The window then sees one row per stretch at most, however busy the key.
+    """
+    extent = [F.min(start).alias(start), F.max(end).alias(end)]
+    stretch = floor_to(F.unix_micros(start), max_gap_s * MICROS + 1)
     continues = seconds_between("_reached", start) <= max_gap_s
     return (
-        OrderedRows.of(spans, [key], [start])
+        OrderedRows.of_small_keys(spans.groupBy(key, stretch).agg(*extent, *totals), [key], [start])
         .running(_reached=max_before(F.col(end)))
         .running(_opening=running_max(F.when(continues, None).otherwise(F.col(start))))
         .rows.groupBy(key, F.col("_opening").alias(start))

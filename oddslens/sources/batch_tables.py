@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from oddslens.operators.joins import MAX_BROADCAST_ROWS, with_keys, without_keys
+from oddslens.operators.joins import fits_broadcast, with_keys, without_keys
 from oddslens.operators.selection import first_per_key
 from oddslens.sources.storage import glob, materialize_counted
 
@@ -91,7 +91,7 @@ class BatchTable:
         if self._live(batch):
             rows, n_rows = materialize_counted(rows)
             stored = self.read_near(rows, batch)
-            if n_rows <= MAX_BROADCAST_ROWS:
+            if fits_broadcast(n_rows):
                 stored = with_keys(stored, F.broadcast(rows), keys)
             rows = without_keys(rows, stored, keys)
         self.append(rows, batch)

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -34,6 +32,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """As `materialize`, with the number of rows."""
+    # An `Observation` would save this count, but in Spark 4.1 it leaves the session unable to
+    # apply fitted ML models.
+    stored = materialize(rows)
+    return stored, stored.count()
+
+
 def store(rows: DataFrame) -> DataFrame:
     """As `materialize`, as a Parquet table whose true size the planner then knows.
 
@@ -45,23 +51,6 @@ def store(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def measured(
-    rows: DataFrame, *aggregates: Column, keep: Callable[[DataFrame], DataFrame] = materialize
-) -> tuple[DataFrame, tuple]:
-    """The rows as stored by `keep`, and some aggregates over them, taken in the same pass."""
-    observation = Observation()
-    named = {f"measure_{i}": aggregate for i, aggregate in enumerate(aggregates)}
-    kept = keep(rows.observe(observation, *[value.alias(name) for name, value in named.items()]))
-    measures = observation.get
-    return kept, tuple(measures[name] for name in named)
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """As `materialize`, with the number of rows."""
-    stored, (n_rows,) = measured(rows, F.count("*"))
-    return stored, n_rows
-
-
 def scratch_dir(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that is removed when the application ends."""
     folder = f"{shared_dir(spark)}/oddslens-{uuid.uuid4().hex}"

@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from oddslens.sources.storage import measured
 
 logger = logging.getLogger(__name__)
 
@@ -78,7 +74,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_report(rows: DataFrame, path: str) -> DataFrame:
     """As `write_table`, for rows that need attention: having any is logged as a warning."""
-    report, (n_rows,) = measured(rows, F.count("*"), keep=partial(write_table, path=path))
-    if n_rows:
-        logger.warning("%d rows need attention: see %s", n_rows, path)
+    report = write_table(rows, path)
+    if not report.isEmpty():
+        logger.warning("some rows need attention: see %s", path)
     return report

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oddslens.analytics.activity import first_and_last, pct_days_active
 from oddslens.analytics.topics import with_tags
 from oddslens.functions.numbers import sum_amounts
-from oddslens.functions.times import DAY_S, HOUR_S, floor_to, utc_day
+from oddslens.functions.times import HOUR_S, floor_to, utc_day
 from oddslens.ingest.archives import valid_trades
 from oddslens.ingest.trades import page_trades
 from oddslens.operators.selection import first_per_key
@@ -16,7 +16,7 @@ from oddslens.operators.timelines import merge_spans
 from oddslens.sources.batch_tables import BatchTable, KeyedTable
 from oddslens.sources.feeds import CORE_TRADE_COLUMNS, CORE_TRADES
 from oddslens.sources.responses import decode, verdicts
-from oddslens.sources.storage import materialize, measured
+from oddslens.sources.storage import materialize
 from oddslens.streaming.runner import StreamRun
 
 _WINDOW_SCHEMA = """
@@ -147,13 +147,20 @@ def trading_sessions(trades: DataFrame, run: StreamRun, max_gap_s: int = 1800) -
     table = KeyedTable(trades.sparkSession, path, _SESSION_SCHEMA, "date_utc", keys=session)
     totals = [F.sum("n_trades").alias("n_trades"), sum_amounts("total_size").alias("total_size")]
 
+    def joined_up(spans: DataFrame) -> DataFrame:
+        sessions = merge_spans(spans, *session, "session_end", totals, max_gap_s)
+        return sessions.withColumn("date_utc", utc_day("session_end"))
+
     def merge(spans: DataFrame, batch: int) -> None:
-        spans, (first_day,) = measured(spans, F.min(F.unix_date("date_utc")))
-        reach = F.date_sub(F.date_from_unix_date(F.lit(first_day)), max_gap_s // DAY_S + 1)
-        stored = table.read(before=batch).where(F.col("date_utc") >= reach)
-        near = materialize(stored.join(spans.select("proxy_wallet").distinct(), "proxy_wallet"))
-        joined = merge_spans(spans.unionByName(near), *session, "session_end", totals, max_gap_s)
-        merged = materialize(joined.withColumn("date_utc", utc_day("session_end")))
+        new = materialize(joined_up(spans))
+        earliest = new.agg(F.min(F.unix_seconds("session_start")) - max_gap_s).first()[0]
+        in_reach = F.col("date_utc") >= utc_day(F.timestamp_seconds(F.lit(earliest)))
+        stored = table.read(before=batch).where(in_reach)
+        near = materialize(stored.join(new.select("proxy_wallet").distinct(), "proxy_wallet"))
+        if near.isEmpty():
+            table.upsert(new, batch)
+            return
+        merged = materialize(joined_up(new.unionByName(near)))
         changed = merged.join(near, [*session, "n_trades"], "left_anti")
         table.upsert(changed, batch, deleted=near.join(merged, session, "left_anti"))
 
@@ -163,7 +170,6 @@ def trading_sessions(trades: DataFrame, run: StreamRun, max_gap_s: int = 1800) -
         F.col("datetime_utc").alias("session_end"),
         F.lit(1).alias("n_trades"),
         F.col("trade_size").alias("total_size"),
-        utc_day("datetime_utc").alias("date_utc"),
     )
     run.process(moments, merge)
     return table.read().drop("date_utc")

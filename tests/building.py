@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import count
 from pathlib import Path
@@ -77,3 +79,18 @@ def response(key: str, body, offset: int = 0, status: int = 200, **others) -> di
         "body": json.dumps(body) if isinstance(body, list | dict) else body,
         **others,
     }
+
+
+def page_of(hashes: Iterable[str | None], timestamp=NEW_YEAR_2024) -> list[dict]:
+    """The body of a trade page, with one record per transaction hash."""
+    return [{"transactionHash": name, "timestamp": timestamp} for name in hashes]
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting that is otherwise unset a value for a while."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -14,11 +13,13 @@ from oddslens.operators.overlaps import MAX_GROUP_ROWS_SETTING
 from oddslens.operators.slicing import MIN_SLICE_ROWS_SETTING
 from oddslens.session import build_session
 from tests import awkward_tables
+from tests.building import setting
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
@@ -55,24 +56,15 @@ def awkward(spark, tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
-
-
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Treat a key with a handful of rows as one that is too large for a task."""
-    with _setting(spark, MIN_SLICE_ROWS_SETTING, "4"):
+    with setting(spark, MIN_SLICE_ROWS_SETTING, "4"):
         yield
 
 
 @pytest.fixture
 def tiny_groups(spark) -> Iterator[None]:
     """Treat a group of more than four rows as a crowd."""
-    with _setting(spark, MAX_GROUP_ROWS_SETTING, "4"):
+    with setting(spark, MAX_GROUP_ROWS_SETTING, "4"):
         yield
