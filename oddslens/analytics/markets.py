@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.analytics.activity import first_and_last
+from oddslens.functions.labels import first_event_id
 from oddslens.functions.numbers import sum_amounts
 from oddslens.functions.times import utc_day
 from oddslens.operators.communities import communities
 from oddslens.operators.graphs import named_groups
 from oddslens.operators.set_similarity import jaccard
+from oddslens.operators.timelines import asof_join
 from oddslens.sources.storage import materialize
 
 
@@ -69,6 +71,58 @@ def daily_prices(priced_trades: DataFrame) -> DataFrame:
     )
 
 
+def markouts(priced_trades: DataFrame, horizon_days: int) -> DataFrame:
+    """What each wallet's buys and sells had gained at the last close `horizon_days` after them.
+
+    A `markout_per_share` that stays above zero over many trades marks a wallet that acts before
+    the price does, whether or not it ever closes a position.
+    """
+    if horizon_days < 0:
+        raise ValueError(f"the horizon cannot be negative, got {horizon_days}")
+    outcome, size = ["condition_id", "outcome_index"], F.col("trade_size")
+    bought = F.when(F.col("side") == "BUY", size).otherwise(-size)
+    marked_on = F.date_add(utc_day("datetime_utc"), horizon_days).alias("date_utc")
+    days = (
+        priced_trades.where(F.col("side").isin("BUY", "SELL"))
+        .groupBy("proxy_wallet", *outcome, marked_on)
+        .agg(
+            F.count("*").alias("n_trades"),
+            sum_amounts(size).alias("size"),
+            sum_amounts(bought).alias("bought"),
+            F.sum(bought * F.col("price")).alias("paid"),
+        )
+    )
+    closes = daily_prices(priced_trades).select(*outcome, "date_utc", "close_price")
+    gain = F.col("bought") * F.col("close_price") - F.col("paid")
+    return (
+        asof_join(days, closes, outcome, "date_utc")
+        .groupBy("proxy_wallet")
+        .agg(
+            F.sum("n_trades").alias("n_trades"),
+            sum_amounts("size").alias("total_size"),
+            F.sum(gain).alias("markout"),
+        )
+        .withColumn("markout_per_share", F.try_divide("markout", "total_size"))
+    )
+
+
+def with_tags_of_the_time(trades: DataFrame, markets: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the `version`, `category` and `labels` that each trade's event had when it was made.
+
+    An event's first known version also stands for the time before it was seen. Trades whose
+    event has no history drop out.
+    """
+    since = F.when(F.col("version") > 1, F.col("valid_from")).alias("datetime_utc")
+    starts = versions.select("event_id", since, "version")
+    events = markets.select("condition_id", first_event_id(F.col("event_refs")).alias("event_id"))
+    placed = trades.join(events.dropna(), "condition_id")
+    return (
+        asof_join(placed, starts, ["event_id"], "datetime_utc")
+        .join(versions, ["event_id", "version"])
+        .select(*trades.columns, "event_id", "version", "category", "labels")
+    )
+
+
 def category_rollup(trades: DataFrame, topics: DataFrame) -> DataFrame:
     """Trades, wallets, markets and size per event subcategory, per category and in total."""
     levels = ["event_category", "event_subcategory"]
@@ -78,7 +132,7 @@ def category_rollup(trades: DataFrame, topics: DataFrame) -> DataFrame:
     # wallet and subcategory leaves the rollup a single distinct count.
     markets = (
         totals.groupBy("condition_id")
-        .agg(F.sum("n_trades").alias("n_trades"), F.sum("size").alias("size"))
+        .agg(F.sum("n_trades").alias("n_trades"), sum_amounts("size").alias("size"))
         .join(categories, "condition_id", "left")
         .drop("condition_id")
     )

@@ -131,4 +131,4 @@ def with_last_known_pnl(trades: DataFrame, readings: DataFrame) -> DataFrame:
         "pnl_value",
     )
     timed = trades.withColumn("second", F.unix_seconds("datetime_utc"))
-    return asof_join(timed, known, "proxy_wallet", "second").drop("second")
+    return asof_join(timed, known, ["proxy_wallet"], "second").drop("second")

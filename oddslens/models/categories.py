@@ -67,5 +67,6 @@ def _commonest_other_label(events: DataFrame) -> Column:
     if not commonest:
         return F.lit(None).cast("string")
     (first, n_first), (second, n_second) = [*commonest, (None, 0)][:2]
-    loses_lead = (F.col("label") == first) & F.lit(n_first - 1 <= n_second)
-    return F.when(loses_lead, F.lit(second)).otherwise(first)
+    # Without one of its own events, the commonest category may fall behind; ties go by name.
+    _, without_own = min((1 - n_first, first), (-n_second, second or ""))
+    return F.when(F.col("label") == first, F.lit(without_own or None)).otherwise(first)

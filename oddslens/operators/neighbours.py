@@ -75,7 +75,7 @@ def _blocks(vectors: DataFrame, n_probes: int, block_size: int) -> DataFrame:
     filed = vectors.select("*", F.explode(probes).alias("probe"))
     companions = F.slice(F.array_remove(probes, F.col("probe")), 1, 3)
     filed = filed.withColumn("companions", companions)
-    numbered = with_running(filed, ["probe"], ["companions", "id"], line=row_number())
+    numbered = with_running(filed, ["probe"], ["companions", "weight", "id"], line=row_number())
     block = F.floor((F.col("line") - 1) / block_size)
     return numbered.select(*vectors.columns, "probe", block.alias("block"))
 

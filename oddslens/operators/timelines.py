@@ -12,16 +12,18 @@ from oddslens.operators.running import OrderedRows, max_before, running_max, wit
 from oddslens.operators.selection import stack
 
 
-def asof_join(rows: DataFrame, readings: DataFrame, key: str, time: str) -> DataFrame:
+def asof_join(rows: DataFrame, readings: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each row the other columns of its key's latest reading at or before its time.
 
     Both sides are laid on one timeline and the last reading is carried forward, so the work is
-    a sort, however many readings precede a row.
+    a sort, however many readings precede a row. Of simultaneous readings the greatest counts,
+    and one without a time comes before all others.
     """
-    values = [name for name in readings.columns if name not in (key, time)]
-    timeline = stack([rows, readings.select(key, time, F.struct(time, *values).alias("_reading"))])
+    values = [name for name in readings.columns if name not in (*keys, time)]
+    reading = F.struct(time, *values).alias("_reading")
+    timeline = stack([rows, readings.select(*keys, time, reading)])
     is_row = F.isnull("_reading")
-    carried = with_running(timeline, [key], [time, is_row], _latest=running_max(F.col("_reading")))
+    carried = with_running(timeline, keys, [time, is_row], _latest=running_max(F.col("_reading")))
     return carried.where(is_row).select(
         *rows.columns, *[F.col("_latest")[name].alias(name) for name in values]
     )

@@ -19,6 +19,11 @@ def market_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.daily_prices(priced_trades(inputs.raw_trades(spark, data_dir)))
 
 
+def trader_markouts(spark: SparkSession, data_dir: str, horizon_days: int = 7) -> DataFrame:
+    """Measure whether prices move each wallet's way in the days after it trades."""
+    return markets.markouts(priced_trades(inputs.raw_trades(spark, data_dir)), horizon_days)
+
+
 def category_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total trades, size and wallets by event category and subcategory, with subtotals."""
     return markets.category_rollup(inputs.trades(spark, data_dir), inputs.topics(spark, data_dir))

@@ -32,6 +32,17 @@ FROM valid WHERE outcome_index IS NOT NULL AND price BETWEEN 0 AND 1 AND trade_s
 GROUP BY ALL
 """
 
+TRADER_MARKOUTS = f"""
+WITH {sql.VALID}
+SELECT proxy_wallet, count(*) AS n_trades, round(sum(trade_size), 6) AS total_size,
+    sum(if(side = 'BUY', 1, -1) * trade_size * (close_price - price)) AS markout,
+    markout / sum(trade_size) AS markout_per_share
+FROM valid ASOF JOIN ({MARKET_DAILY_PRICES}) closes ON closes.condition_id = valid.condition_id
+    AND closes.outcome_index = valid.outcome_index AND closes.date_utc <= valid.date_utc + 7
+WHERE side IN ('BUY', 'SELL') AND price BETWEEN 0 AND 1 AND trade_size > 0
+GROUP BY proxy_wallet
+"""
+
 CATEGORY_VOLUME_ROLLUP = f"""
 WITH {sql.VALID}
 SELECT CASE grouping(e.category, subcategory) WHEN 0 THEN 'subcategory' WHEN 1 THEN 'category'

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslens import maintenance
+from oddslens.analytics.markets import with_tags_of_the_time
 from oddslens.functions.numbers import sum_amounts
 from oddslens.functions.times import instant_of, utc_day
 from oddslens.plans import inputs
@@ -46,6 +47,15 @@ def event_tag_history(
     return maintenance.merge_event_history(path, read_table(spark, data_dir, "event_responses"))
 
 
+def trades_with_tags_asof(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Update the event history, and give every trade the category and tags of its own time."""
+    trades = inputs.trades(spark, data_dir).select("row_id", "condition_id", "datetime_utc")
+    versions = event_tag_history(spark, data_dir, output_dir)
+    return with_tags_of_the_time(trades, read_table(spark, data_dir, "markets"), versions)
+
+
 def trades_by_day_table(
     spark: SparkSession,
     data_dir: str,

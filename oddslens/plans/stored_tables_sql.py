@@ -45,6 +45,14 @@ SELECT event_id, row_number() OVER event AS version, category, subcategory, labe
 FROM changes WINDOW event AS (PARTITION BY event_id ORDER BY valid_from, response_id)
 """
 
+TRADES_WITH_TAGS_ASOF = f"""
+WITH {sql.VALID}
+SELECT row_id, condition_id, datetime_utc, event_id, version, history.category, labels
+FROM valid JOIN markets USING (condition_id)
+JOIN ({EVENT_TAG_HISTORY}) history ON event_id = nullif(event_refs[1].id, '')
+WHERE (version = 1 OR valid_from <= datetime_utc) AND (valid_to IS NULL OR datetime_utc < valid_to)
+"""
+
 TRADES_BY_DAY_TABLE = f"""
 WITH {sql.VALID}
 SELECT date_utc, count(*) AS n_trades, count(DISTINCT proxy_wallet) AS n_wallets,

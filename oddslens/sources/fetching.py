@@ -2,7 +2,8 @@
 
 The caller supplies `connect`, which is called once per task and returns the function that makes
 one request. Keys are worked through in waves, and each wave is committed to a table before the
-next begins. A new run asks only for what that table lacks, failed requests included.
+next begins. A new run asks only for what that table lacks, failed requests included. A task
+that is lost makes its requests again, and its responses are still stored once.
 """
 
 from __future__ import annotations

@@ -90,7 +90,7 @@ def test_asof_join_never_looks_ahead(spark, events):
     found = asof_join(
         frame(spark, EVENTS, events),
         frame(spark, "key string, time bigint, read_at bigint", readings),
-        "key",
+        ["key"],
         "time",
     )
     assert rows_of(found) == [
