@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddslens.analytics.activity import first_and_last
 from oddslens.functions.labels import first_event_id
-from oddslens.functions.numbers import sum_amounts
+from oddslens.functions.numbers import parse_number, sum_amounts
 from oddslens.functions.times import utc_day
 from oddslens.operators.communities import communities
 from oddslens.operators.graphs import named_groups
@@ -106,6 +106,36 @@ def markouts(priced_trades: DataFrame, horizon_days: int) -> DataFrame:
     )
 
 
+def price_calibration(priced_trades: DataFrame, markets: DataFrame, n_bands: int) -> DataFrame:
+    """Per market category and band of prices, how often the outcome traded went on to win.
+
+    In a resolved market, an outcome has won if its final price is above a half. Where `win_rate`
+    strays from `mean_price`, the market misprices those odds, and leaves an edge to be earned.
+    """
+    band = F.least(F.floor(F.col("price") * n_bands), F.lit(n_bands - 1)).cast("int")
+    traded = priced_trades.groupBy("condition_id", "outcome_index", band.alias("band")).agg(
+        F.count("*").alias("n_trades"), F.sum("price").alias("prices")
+    )
+    final_prices = F.posexplode(F.from_json("outcome_prices", "array<string>"))
+    outcomes = (
+        markets.where("resolved")
+        .select("condition_id", "category", final_prices.alias("outcome_index", "final_price"))
+        .withColumn("won", (parse_number(F.col("final_price")) > 0.5).cast("int"))
+        .where(F.isnotnull("won"))
+    )
+    n_trades = F.sum("n_trades")
+    return (
+        traded.join(outcomes, ["condition_id", "outcome_index"])
+        .groupBy("category", "band")
+        .agg(
+            F.count("*").alias("n_outcomes"),
+            n_trades.alias("n_trades"),
+            (F.sum("prices") / n_trades).alias("mean_price"),
+            (F.sum(F.col("won") * F.col("n_trades")) / n_trades).alias("win_rate"),
+        )
+    )
+
+
 def with_tags_of_the_time(trades: DataFrame, markets: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the `version`, `category` and `labels` that each trade's event had when it was made.
 

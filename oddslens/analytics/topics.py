@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from oddslens.functions.numbers import from_millionths, or_zero, sum_amounts, to_millionths
 from oddslens.functions.times import utc_month, utc_week
+from oddslens.operators.joins import with_key_totals
 from oddslens.operators.neighbours import nearest_neighbours
 from oddslens.operators.set_similarity import most_overlapping
 from oddslens.sources.storage import materialize
@@ -41,16 +42,10 @@ def tag_sizes(trades: DataFrame, tags: DataFrame, *periods: str) -> DataFrame:
 
 
 def tag_shares(trades: DataFrame, tags: DataFrame) -> DataFrame:
-    """The wallet-by-topic matrix: `tag_size`, the wallet's `total_size`, and their ratio.
-
-    The window holds one row per tag of a wallet, however many trades it has.
-    """
-    total = F.sum(to_millionths("tag_size")).over(Window.partitionBy("proxy_wallet"))
-    return (
-        tag_sizes(trades, tags)
-        .select("proxy_wallet", "tag", "tag_size", from_millionths(total).alias("total_size"))
-        .withColumn("tag_frac", F.try_divide("tag_size", "total_size"))
-    )
+    """The wallet-by-topic matrix: `tag_size`, the wallet's `total_size`, and their ratio."""
+    sizes = tag_sizes(trades, tags).drop("millionths")
+    totalled = with_key_totals(sizes, ["proxy_wallet"], sum_amounts("tag_size").alias("total_size"))
+    return totalled.withColumn("tag_frac", F.try_divide("tag_size", "total_size"))
 
 
 def tag_features(trades: DataFrame, tags: DataFrame) -> DataFrame:

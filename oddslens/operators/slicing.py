@@ -50,10 +50,13 @@ class Cuts:
         min_slice_rows = _min_slice_rows(spark)
         spacing = min(_SAMPLES_PER_SLICE, min_slice_rows)
         position = F.struct(*[part.alias(f"by_{i}") for i, part in enumerate(order)])
-        positions, fraction = rows.select(*keys, position.alias("_at")), 1.0
+        placed, fraction = [*keys, position.alias("_at")], 1.0
+        positions = rows.select(placed)
         if n_rows is None:
             fraction = spacing / min_slice_rows
-            positions, n_sampled = materialize_counted(positions.sample(fraction, seed=1))
+            # Unlike `sample`, a draw by the hash of the id is made before a row is parsed.
+            is_drawn = F.abs(F.hash(order[-1]) / 2**31) <= fraction
+            positions, n_sampled = materialize_counted(rows.where(is_drawn).select(placed))
             n_rows = round(n_sampled / fraction)
         if n_rows <= _FEW_SLICES * min_slice_rows:
             return None

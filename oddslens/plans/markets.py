@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddslens.analytics import markets
 from oddslens.ingest.archives import priced_trades
 from oddslens.plans import inputs
+from oddslens.sources.tables import read_table
 
 
 def market_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,12 @@ def trader_markouts(spark: SparkSession, data_dir: str, horizon_days: int = 7) -
     return markets.markouts(priced_trades(inputs.raw_trades(spark, data_dir)), horizon_days)
 
 
+def market_price_calibration(spark: SparkSession, data_dir: str, n_bands: int = 10) -> DataFrame:
+    """Compare traded prices with how often those outcomes won, per market category."""
+    trades = priced_trades(inputs.raw_trades(spark, data_dir))
+    return markets.price_calibration(trades, read_table(spark, data_dir, "markets"), n_bands)
+
+
 def category_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total trades, size and wallets by event category and subcategory, with subtotals."""
     return markets.category_rollup(inputs.trades(spark, data_dir), inputs.topics(spark, data_dir))

@@ -43,6 +43,19 @@ WHERE side IN ('BUY', 'SELL') AND price BETWEEN 0 AND 1 AND trade_size > 0
 GROUP BY proxy_wallet
 """
 
+_FINAL_PRICE = "json_extract_string(try_cast(outcome_prices AS JSON), '$[*]')[outcome_index + 1]"
+
+MARKET_PRICE_CALIBRATION = f"""
+WITH {sql.VALID}
+SELECT category, CAST(least(floor(price * 10), 9) AS INT) AS band,
+    count(DISTINCT (condition_id, outcome_index)) AS n_outcomes, count(*) AS n_trades,
+    avg(price) AS mean_price, avg(CAST(final_price > 0.5 AS INT)) AS win_rate
+FROM (SELECT *, {sql.number(_FINAL_PRICE)} AS final_price
+      FROM valid JOIN markets USING (condition_id))
+WHERE resolved AND final_price IS NOT NULL AND price BETWEEN 0 AND 1 AND trade_size > 0
+GROUP BY ALL
+"""
+
 CATEGORY_VOLUME_ROLLUP = f"""
 WITH {sql.VALID}
 SELECT CASE grouping(e.category, subcategory) WHEN 0 THEN 'subcategory' WHEN 1 THEN 'category'

@@ -20,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="oddslens-")
+        folder = _own_folder(spark, tempfile.gettempdir())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -53,11 +53,7 @@ def store(rows: DataFrame) -> DataFrame:
 
 def scratch_dir(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that is removed when the application ends."""
-    folder = f"{shared_dir(spark)}/oddslens-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    return _own_folder(spark, shared_dir(spark))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -65,10 +61,10 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else scratch_dir(spark)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """True if the path names a plain file."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a plain file; None if the path names anything else."""
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -99,6 +95,15 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder under a new name, and have it removed when the application ends."""
+    folder = f"{parent}/oddslens-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as it knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

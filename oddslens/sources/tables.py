@@ -6,8 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddslens.sources.storage import file_size
+
 logger = logging.getLogger(__name__)
 
+# Compressed bodies of this size take a task about half a second to parse.
+_BODY_BYTES_PER_TASK = 512 * 1024
+
 RESPONSE_SCHEMA = """
     response_id bigint, request_key string, fetched_at timestamp_ltz, http_status int, body string
 """
@@ -58,7 +63,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return spread_bodies(spark.read.schema(SCHEMAS[name]).parquet(path), path)
+
+
+def spread_bodies(rows: DataFrame, path: str) -> DataFrame:
+    """Spread responses over the cluster if they come from a single file; leave other rows be.
+
+    Such a file often has one row group, which would leave all the parsing to one task.
+    """
+    if "body" not in rows.columns:
+        return rows
+    spark = rows.sparkSession
+    n_shares = (file_size(spark, path) or 0) // _BODY_BYTES_PER_TASK
+    n_tasks = min(n_shares, spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, "response_id") if n_tasks > 1 else rows
 
 
 def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:

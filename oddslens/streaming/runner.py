@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from oddslens.sources.batch_tables import KeyedTable
-from oddslens.sources.storage import is_file
-from oddslens.sources.tables import SCHEMAS, table_path
+from oddslens.sources.storage import file_size
+from oddslens.sources.tables import SCHEMAS, spread_bodies, table_path
 
 FILES_PER_BATCH_SETTING = "spark.oddslens.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 1_000
@@ -29,12 +29,11 @@ _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that it has or gains, under its declared schema."""
     path = table_path(data_dir, name)
-    if is_file(spark, path):
-        # A file stream wants a folder or a pattern, so this is a pattern that matches one file.
-        path = f"{path[:-1]}[{path[-1]}]"
+    # A file stream wants a folder or a pattern, so a lone file is given as a pattern for itself.
+    pattern = path if file_size(spark, path) is None else f"{path[:-1]}[{path[-1]}]"
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spread_bodies(reader.parquet(pattern), path)
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,7 @@ AMOUNTS = ["0", "1", "1.0", "-1", "2.5", " 4 ", "+1e1", ".5", "7.", "-0.25", "10
 JUNK = [None, "", "NaN", "n/a", "1,250.00", "1d", "0x1p3", "Infinity", "1e999"]
 TITLES = ["plain", "", " padded ", 'a "quote", too', "back\\slash", "two\nlines", "NA", "#1", None]
 BAD_TIMES = [None, "", "NaT", "2025-02-30 10:00:00", "2025-01-01", "2025-01-01 24:00:00", "now"]
+ODD_FINAL_PRICES = {"m2": "[1, 0]", "m3": '["n/a", "0.5"]', "m4": "[]", "m5": "[0.9", "m6": None}
 BAD_BODIES = [None, "", " ", "<html>", '[{"a":1},', "[] trailing", "[][]", "null", '"[]"', "7"]
 # The instants at which jobs cut: new years, the starts of report periods, and the as-of time.
 EDGES = [1_640_995_200, 1_704_067_200, 1_735_689_600, 1_751_328_000, 1_761_955_200]
@@ -136,6 +137,8 @@ def _market(rng: Random, key: str) -> dict:
         "category": rng.choice(["TECH", "SPORTS", "SPORTS", "OVERALL", "tech", "", None]),
         "end_date": rng.choice(["2025-06-30T00:00:00Z", "2025-09-01T00:00:00Z", "soon", None]),
         "event_refs": _event_refs(rng),
+        "resolved": {"m0": False, "m1": None}.get(key, True),
+        "outcome_prices": ODD_FINAL_PRICES.get(key, '["0.004", "0.996"]'),
         "updated_at": at(rng.choice(EDGES[-3:])),
     }
 

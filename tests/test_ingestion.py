@@ -7,7 +7,7 @@ import pytest
 from oddslens.ingest.paging import PagingRules
 from oddslens.ingest.trades import paged_history
 from oddslens.operators import joins
-from oddslens.plans import ingestion, quality, top_traders
+from oddslens.plans import ingestion, quality, response_steps, top_traders
 from oddslens.sources.tables import read_table
 from tests.building import NEW_YEAR_2024, deliver, page_of, response, table, trade
 from tests.comparing import assert_same, rows_of
@@ -151,6 +151,24 @@ def test_the_landing_table_keeps_unlisted_fields_but_no_profile(spark, tmp_path)
     assert rows_of(quarantine, "reason", "body") == [("malformed", "[{")]
 
 
+def test_flattened_pages_keep_their_order_and_lose_only_the_profile(spark, tmp_path):
+    fill = {"transactionHash": "a", "side": "BUY", "bio": "made up", "slug": "rain"}
+    data_dir = deliver(
+        tmp_path,
+        leaderboard_pages=[response("board", [{"rank": 2}, {"rank": 1}], 50)],
+        position_pages=[response("w", [{"asset": "7"}]), response("w", "[{", 3)],
+        trade_pages=[response("w", page_of("x")), response("w", [fill])],
+    )
+    assert rows_of(response_steps.scan_pages(spark, data_dir)) == [
+        ("leaderboard_pages", "board", 50, 0, '{"rank":"2"}'),
+        ("leaderboard_pages", "board", 50, 1, '{"rank":"1"}'),
+        ("position_pages", "w", 0, 0, '{"asset":"7"}'),
+        ("trade_pages", "w", 0, 0, '{"transactionHash":"a"}'),
+    ]
+    (kept,) = rows_of(response_steps.drop_profile_columns(spark, data_dir))
+    assert set(kept) == {"w", 0, "a", "BUY", '{"slug":"rain"}', None}
+
+
 def test_validation_splits_the_archive_and_leaves_rejected_rows_unchanged(spark, tmp_path):
     rows = [trade("w", size="x"), trade(" ", size="-2"), trade("", size="x"), trade("w", time="?")]
     faults = quality.trade_validation(spark, deliver(tmp_path, trades=rows), str(tmp_path / "out"))

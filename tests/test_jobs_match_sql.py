@@ -1,5 +1,8 @@
 """Every job that has SQL beside it returns what that SQL says."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
+
 import pytest
 
 from oddslens.jobs import all_jobs
@@ -7,24 +10,42 @@ from oddslens.sources.tables import SCHEMAS
 from tests.building import deliver
 from tests.comparing import assert_same, run_sql, sql_of
 
-JOBS = all_jobs()
-STATED = [name for name, job in JOBS.items() if sql_of(job)]
-WHOLE = [name for name, job in JOBS.items() if not job.__module__.endswith("_steps")]
+BY_MODULE = {
+    module: list(jobs)
+    for module, jobs in groupby(all_jobs().values(), lambda job: job.__module__.split(".")[-1])
+}
+STATED = [module for module, jobs in BY_MODULE.items() if any(map(sql_of, jobs))]
+WHOLE = [module for module in BY_MODULE if not module.endswith("_steps")]
+# The one request for a board is made, and the ten features are listed, even without any data.
+ROWS_FROM_NOTHING = {"fetch_study_inputs": 1, "feature_pnl_correlation": 10}
+
+
+def check_each(jobs, check):
+    """Check several jobs at a time, since one alone leaves most cores idle; report all failures."""
+    with ThreadPoolExecutor(5) as pool:
+        checks = {job.__name__: pool.submit(check, job) for job in jobs}
+    failures = {name: done.exception() for name, done in checks.items() if done.exception()}
+    if failures:
+        raise ExceptionGroup(", ".join(failures), list(failures.values()))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small, name):
-    job = JOBS[name]
-    assert_same(job(spark, small), run_sql(sql_of(job), small))
+@pytest.mark.parametrize("module", STATED)
+def test_on_sample_tables(spark, small, module):
+    def check(job):
+        assert_same(job(spark, small), run_sql(sql_of(job), small))
+
+    check_each(filter(sql_of, BY_MODULE[module]), check)
 
 
 @pytest.mark.usefixtures("tiny_slices", "tiny_groups")
-@pytest.mark.parametrize("name", [name for name in STATED if name in WHOLE])
-def test_on_awkward_tables_with_every_key_treated_as_huge(spark, awkward, name):
-    job = JOBS[name]
-    expected = run_sql(sql_of(job), awkward)
-    assert expected.num_rows > 0
-    assert_same(job(spark, awkward), expected)
+@pytest.mark.parametrize("module", [module for module in STATED if module in WHOLE])
+def test_on_awkward_tables_with_every_key_treated_as_huge(spark, awkward, module):
+    def check(job):
+        expected = run_sql(sql_of(job), awkward)
+        assert expected.num_rows > 0
+        assert_same(job(spark, awkward), expected)
+
+    check_each(filter(sql_of, BY_MODULE[module]), check)
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +53,9 @@ def empty(spark, tmp_path_factory):
     return deliver(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
 
 
-@pytest.mark.parametrize("name", WHOLE)
-def test_on_empty_tables(spark, empty, name):
-    n_fixed_rows = 10 if name == "feature_pnl_correlation" else 0
-    assert len(JOBS[name](spark, empty).collect()) == n_fixed_rows
+@pytest.mark.parametrize("module", WHOLE)
+def test_on_empty_tables(spark, empty, module):
+    def check(job):
+        assert len(job(spark, empty).collect()) == ROWS_FROM_NOTHING.get(job.__name__, 0)
+
+    check_each(BY_MODULE[module], check)

@@ -2,13 +2,14 @@
 
 import csv
 from itertools import groupby
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from oddslens import cli, study
 from oddslens.jobs import all_jobs
-from oddslens.plans import top_traders
+from oddslens.plans import response_steps, top_traders
 from oddslens.sources.feeds import PROFILE_FIELDS
 from tests.comparing import assert_same, rows_of, run_sql, sql_of
 from tests.interrupting import Stop
@@ -55,6 +56,18 @@ def test_collected_files_hold_each_wallet_together_and_oldest_first(spark, tiny,
         assert all(times == sorted(times, key=lambda time: (not time, time)) for _, times in runs)
 
 
+@pytest.mark.parametrize(
+    ("as_written", "job"),
+    [
+        (response_steps.trades_data, top_traders.top_trader_trades),
+        (response_steps.pnl_data, top_traders.top_trader_pnl),
+    ],
+)
+def test_collected_files_hold_the_rows_that_the_job_returns(spark, awkward, as_written, job):
+    returned, text = job(spark, awkward), as_written(spark, awkward)
+    assert_same(text.select([text[f.name].cast(f.dataType) for f in returned.schema]), returned)
+
+
 def test_the_command_line_passes_options_and_saves_the_result(spark, tiny, tmp_path):
     options = ["--board", "OVERALL/ALL/VOL", "--limit", "3", "--save", str(tmp_path)]
     with patch.object(cli, "build_session", return_value=spark):
@@ -63,6 +76,7 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, tiny, tmp_p
     assert saved == [("VOL", 1), ("VOL", 2), ("VOL", 3)]
 
 
-def test_the_help_names_every_job():
-    text = cli.build_parser().format_help()
-    assert all(name in text for name in all_jobs())
+def test_the_help_and_the_readme_name_every_job():
+    help_text = cli.build_parser().format_help()
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if name not in help_text or f"`{name}`" not in readme] == []
