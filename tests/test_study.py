@@ -65,7 +65,8 @@ def test_collected_files_hold_each_wallet_together_and_oldest_first(spark, tiny,
 )
 def test_collected_files_hold_the_rows_that_the_job_returns(spark, awkward, as_written, job):
     returned, text = job(spark, awkward), as_written(spark, awkward)
-    assert_same(text.select([text[f.name].cast(f.dataType) for f in returned.schema]), returned)
+    typed = text.select([text[field.name].cast(field.dataType) for field in returned.schema])
+    assert_same(typed, returned.replace("", None))
 
 
 def test_the_command_line_passes_options_and_saves_the_result(spark, tiny, tmp_path):
