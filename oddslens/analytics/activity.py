@@ -41,10 +41,9 @@ def opens_day() -> Column:
     return ~utc_day("datetime_utc").eqNullSafe(utc_day("dt_prev"))
 
 
-def first_and_last() -> list[Column]:
-    """Aggregates: `first_trade_dt` and `last_trade_dt`."""
-    time = F.col("datetime_utc")
-    return [F.min(time).alias("first_trade_dt"), F.max(time).alias("last_trade_dt")]
+def first_and_last(earliest: str = "datetime_utc", latest: str = "datetime_utc") -> list[Column]:
+    """Aggregates: `first_trade_dt` and `last_trade_dt`, of trades or of groups of trades."""
+    return [F.min(earliest).alias("first_trade_dt"), F.max(latest).alias("last_trade_dt")]
 
 
 def pct_days_active() -> Column:
@@ -81,8 +80,7 @@ def activity_features(trades: DataFrame, n_markets: DataFrame | None = None) ->
         .agg(
             F.sum("n_trades").alias("n_trades"),
             F.sum("active_days").alias("active_days"),
-            F.min("first_trade_dt").alias("first_trade_dt"),
-            F.max("last_trade_dt").alias("last_trade_dt"),
+            *first_and_last("first_trade_dt", "last_trade_dt"),
             median_of_marked("intertrade_s").alias("median_intertrade_s"),
         )
     )

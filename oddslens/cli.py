@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from oddslens.jobs import Job, all_jobs
 from oddslens.session import build_session
 from oddslens.sources.csv_files import write_csv
-from oddslens.sources.tables import write_table
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -26,7 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         _add_job_options(command, job)
         command.add_argument("--master", help="the Spark master, if not given to spark-submit")
-        command.add_argument("--save", metavar="PATH", help="write the result, not show it")
+        command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     return parser
 
@@ -54,6 +53,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if save is None:
         result.show(truncate=44)
     elif file_format == "csv":
-        write_csv(result, save)
+        write_csv(result, save, mode="errorifexists")
     else:
-        write_table(result, save)
+        result.write.parquet(save, mode="errorifexists")

@@ -46,9 +46,9 @@ class Collector:
         return fetched
 
     def publish(self, feed: Feed, keys: DataFrame, reach: Reach = Reach()) -> DataFrame:
-        """As `fetch`, then write and return the responses as the folder's input table."""
+        """As `fetch`, then write and return the responses as an input table under `tables`."""
         responses = as_stored_responses(self.fetch(feed, keys, reach))
-        return write_table(responses, table_path(self.folder, feed.table))
+        return write_table(responses, table_path(f"{self.folder}/tables", feed.table))
 
     def study_inputs(
         self, selection: Selection, n_wallets: int, rules: PagingRules

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from oddslens.operators.running import row_number, with_running
 from oddslens.operators.selection import top_per_key
-from oddslens.session import shuffle_partitions
-from oddslens.sources.storage import materialize
+from oddslens.session import tasks_for
+from oddslens.sources.storage import materialize, materialize_counted
 
 
 def nearest_neighbours(
@@ -38,7 +38,7 @@ def nearest_neighbours(
     by_vector = Window.partitionBy("id")
     heaviest_first = by_vector.orderBy(F.desc("weight"), "dimension")
     weight = F.col("weight")
-    units = materialize(
+    units, n_entries = materialize_counted(
         entries.toDF("id", "dimension", "weight")
         .withColumn("dimension", F.xxhash64("dimension"))
         .select(
@@ -55,9 +55,11 @@ def nearest_neighbours(
         .agg(F.sort_array(F.collect_list(F.struct("place", "dimension", "weight"))).alias("sorted"))
         .select("id", "is_whole", "sorted.dimension", "sorted.weight")
     )
+    # The search costs far more than its input's size suggests, so its tasks are not coalesced.
+    n_tasks = tasks_for(entries.sparkSession, n_entries, rows_per_task=10_000)
     found = materialize(
         _blocks(vectors, n_probes, block_size)
-        .repartition(shuffle_partitions(entries.sparkSession), "probe", "block")
+        .repartition(n_tasks, "probe", "block")
         .groupBy("probe", "block")
         .applyInPandas(_block_search(limit), "a string, b string, cosine double, is_exact boolean")
         .groupBy("a", "b", "is_exact")

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddslens.functions.numbers import or_zero
 from oddslens.operators.graphs import both_directions
 from oddslens.operators.joins import with_key_totals
 from oddslens.session import shuffle_partitions
@@ -48,19 +49,26 @@ def pagerank(
         outgoing.groupBy("member")
         .agg(
             F.sum("weight").alias("strength"),
+            F.count("*").alias("n_arcs"),
             F.ceil(F.count("*") / max_shard_arcs).cast("int").alias("n_shards"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    n_members, n_hubs = members.agg(F.count("*"), F.count_if(F.col("n_shards") > 1)).first()
+    n_members, n_arcs, n_hubs = members.agg(
+        F.count("*"), or_zero(F.sum("n_arcs")), F.count_if(F.col("n_shards") > 1)
+    ).first()
     if cliques is not None:
         cliques = materialize(cliques.join(members, "member").select("group", "node"))
     # Without a hub, the shuffle that gathers a node's inflow also places it for the next join.
     route_keys = ["node", "shard"] if n_hubs else ["node"]
-    routes = _routes(arcs, members, route_keys).persist()
+    routes = materialize(_routes(arcs, members))
+    n_tasks = shuffle_partitions(edges.sparkSession)
+    if n_arcs > n_tasks * max_shard_arcs:
+        # Laid out once for all steps. A smaller graph is better left to adaptive execution.
+        routes = routes.repartition(n_tasks, *route_keys).sortWithinPartitions(route_keys).persist()
     try:
         # Scores are kept N times too large, so that every node starts at 1.
-        state = members.drop("member").withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
+        state = members.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
         for step, boost in enumerate(_chebyshev_weights(damping, tolerance), start=1):
             state = _advance(_inflows(state, routes, route_keys, cliques), damping, boost)
             if cliques is not None:
@@ -81,8 +89,8 @@ def _chebyshev_weights(damping: float, tolerance: float) -> list[float]:
     return weights
 
 
-def _routes(arcs: DataFrame, members: DataFrame, route_keys: list[str]) -> DataFrame:
-    """The arcs, laid out once for the join of every step, with a hub's arcs split into shards.
+def _routes(arcs: DataFrame, members: DataFrame) -> DataFrame:
+    """The arcs between numbered nodes, with a hub's arcs split into shards.
 
     Each node also gets a weightless arc to itself, along which its own state travels. That way
     a step reads the previous one once, and several steps chain into one job.
@@ -95,11 +103,7 @@ def _routes(arcs: DataFrame, members: DataFrame, route_keys: list[str]) -> DataF
         .select("node", shard, "b", "weight")
     )
     loops = members.select("node", F.lit(0), "node", F.lit(0))
-    return (
-        materialize(sharded.union(loops))
-        .repartition(shuffle_partitions(arcs.sparkSession), *route_keys)
-        .sortWithinPartitions(route_keys)
-    )
+    return sharded.union(loops)
 
 
 def _inflows(

@@ -20,7 +20,7 @@ from oddslens.ingest.leaderboards import DEFAULT_BOARD, Selection
 from oddslens.ingest.paging import MAX_POSITION_OFFSET, MAX_TRADE_OFFSET, PagingRules
 from oddslens.operators.selection import stack
 from oddslens.sources.feeds import EVENTS, MARKETS, POSITIONS, TRADES, Feed
-from oddslens.sources.fetching import Connect, Fetcher
+from oddslens.sources.fetching import Connect, Fetcher, Pace
 from oddslens.sources.replay import replay
 from oddslens.sources.responses import HTTP_OK, request_columns, usable
 from oddslens.sources.storage import output_folder
@@ -85,20 +85,26 @@ def fetch_study_inputs(
     board: str = DEFAULT_BOARD,
     n_wallets: int = 100,
     cutoff_year: int = 2022,
+    concurrency: int | None = None,
     service: Service | None = None,
 ) -> DataFrame:
     """Fetch all that a study of the top traders needs, and list the requests made.
 
-    Afterwards `output_dir` can be given to `top_trader_study` as its folder of input tables.
+    The responses are written to `tables`, which `top_trader_study` takes as its input folder.
+    `concurrency` limits how many requests a feed gets at once.
     """
-    collector = _collector(spark, data_dir, output_dir, service)
+    collector = _collector(spark, data_dir, output_dir, service, Pace(concurrency))
     tables = collector.study_inputs(Selection.parse(board), n_wallets, PagingRules(cutoff_year))
     fetched = (F.col("http_status") == HTTP_OK).alias("fetched")
     return stack([rows.select(*request_columns(feed), fetched) for feed, rows in tables.items()])
 
 
 def _collector(
-    spark: SparkSession, data_dir: str, output_dir: str | None, service: Service | None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    service: Service | None,
+    pace: Pace = Pace(),
 ) -> Collector:
     def connection(feed: Feed) -> Connect:
         if service:
@@ -106,7 +112,7 @@ def _collector(
         answered = read_table(spark, data_dir, feed.table).where(F.col("http_status") == HTTP_OK)
         return replay(usable(answered, feed) if feed.paged else answered)
 
-    return Collector(spark, output_folder(spark, output_dir), connection)
+    return Collector(spark, output_folder(spark, output_dir), connection, pace)
 
 
 def _look_up(collector: Collector, feed: Feed, ids: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,9 +33,36 @@ def build_session(
     builder = SparkSession.builder.appName("oddslens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    set_unless_chosen(spark, local_settings(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """True if the whole application runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits one machine better than Spark's defaults; nothing on a cluster."""
+    if not is_local(spark):
+        return {}
+    return {_PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
+
+
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves at Spark's default, and name them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """As `shuffle_partitions`, but fewer where tasks would get too little to be worth starting."""
+    return max(1, min(shuffle_partitions(spark), n_rows // rows_per_task))

@@ -26,7 +26,7 @@ _DELETED = "is_deleted"
 _BOOKKEEPING = [StructField(_DELETED, BooleanType()), StructField(_BATCH, LongType())]
 _COMMITTED = re.compile(rf"(.*/{_BATCH}=(\d+)/attempt=(part|whole)-\w+)/_SUCCESS")
 # The longest list of values that is handed to Parquet as a filter.
-_MAX_LISTED_VALUES = 5_000
+_MAX_LISTED_VALUES = 1_000
 
 
 class _Commit(NamedTuple):

@@ -26,9 +26,9 @@ SERVICE_HEADERS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a folder of CSV files, each with a header, doubled quotes and UTC times."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT)
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of CSV files, each with a header, doubled quotes and UTC times."""
+    writer = rows.write.mode(mode).options(**_DIALECT)
     writer.options(emptyValue="", timeZone="UTC", timestampFormat=_TIME_FORMAT).csv(path)
 
 

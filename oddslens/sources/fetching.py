@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from oddslens.session import shuffle_partitions
+from oddslens.session import tasks_for
 from oddslens.sources.batch_tables import KeyedTable
 from oddslens.sources.responses import HTTP_OK
 from oddslens.sources.storage import materialize, materialize_counted
@@ -37,6 +37,7 @@ NO_ANSWER = 0
 
 # Bodies can be large, so they are handed to Spark a few at a time.
 _RESPONSES_PER_BATCH = 128
+_MIN_KEYS_PER_TASK = 100
 
 
 class Response(NamedTuple):
@@ -53,10 +54,10 @@ Connect = Callable[[], Fetcher]
 
 
 class Pace(NamedTuple):
-    """How many requests run at once (by default one per shuffle partition), and the wave size."""
+    """How many tasks ask at once (None: up to one per partition), and their keys per wave."""
 
     concurrency: int | None = None
-    keys_per_wave: int = 100_000
+    keys_per_task: int = 5_000
 
 
 def fetch_by_key(keys: DataFrame, connect: Connect, path: str, pace: Pace = Pace()) -> DataFrame:
@@ -97,8 +98,8 @@ def run_requests(
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     pending, n_pending = materialize_counted(pending)
-    n_waves = math.ceil(n_pending / pace.keys_per_wave)
-    n_tasks = pace.concurrency or shuffle_partitions(pending.sparkSession)
+    n_tasks = pace.concurrency or tasks_for(pending.sparkSession, n_pending, _MIN_KEYS_PER_TASK)
+    n_waves = math.ceil(n_pending / (n_tasks * pace.keys_per_task))
     for wave in range(n_waves):
         requests = pending.where(F.pmod(F.xxhash64("request_key"), n_waves) == wave)
         spread = requests.repartitionByRange(n_tasks, "request_key")

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.operators.selection import first_per_key
-from oddslens.session import shuffle_partitions
+from oddslens.session import tasks_for
 from oddslens.sources.fetching import Connect, Response
-from oddslens.sources.storage import materialize, scratch_dir
+from oddslens.sources.storage import materialize_counted, scratch_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
+_MIN_RESPONSES_PER_FILE = 2_000
 _REQUEST = ["request_key", "page_offset"]
 
 
@@ -33,18 +34,16 @@ def replay(responses: DataFrame) -> Connect:
     if "page_offset" not in responses.columns:
         no_number = F.lit(None).cast("int")
         responses = responses.withColumns({"page_offset": no_number, "page_limit": no_number})
-    newest = first_per_key(
-        responses.select(*_REQUEST, *Response._fields), _REQUEST, [F.desc("response_id")]
-    )
+    attempts = responses.select(*_REQUEST, *Response._fields)
+    newest, n_rows = materialize_counted(first_per_key(attempts, _REQUEST, [F.desc("response_id")]))
     folder = f"{scratch_dir(spark)}/recording"
     (
-        materialize(newest)
-        .repartitionByRange(shuffle_partitions(spark), *_REQUEST)
+        newest.repartitionByRange(tasks_for(spark, n_rows, _MIN_RESPONSES_PER_FILE), *_REQUEST)
         .sortWithinPartitions(_REQUEST)
         .write.option("parquet.block.size", _ROW_GROUP_BYTES)
         .parquet(folder)
     )
-    # One row per file, and there are as many files as shuffle partitions.
+    # One row per file, and there are no more files than shuffle partitions.
     key_ranges = (
         spark.read.schema(newest.schema)
         .parquet(folder)

@@ -1,8 +1,8 @@
 """Reading tables as file streams, and running a stream batch by batch.
 
 No job here sets a watermark, because no row may be lost for being late. That rules out keeping
-anything per event in Spark's state store, which could never let go of it. So state per wallet
-lives in the state store, and state per event lives in the output tables, of which a batch reads
+anything per event in Spark's state store, which could never let go of it. So only aggregates
+live in the state store, and state per event lives in the output tables, of which a batch reads
 only the days or wallets that it touches. Tables are written under Spark's batch number, so a batch
 that is replayed after a stop is stored once.
 """
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddslens.session import local_settings, set_unless_chosen
 from oddslens.sources.batch_tables import KeyedTable
 from oddslens.sources.storage import file_size
 from oddslens.sources.tables import SCHEMAS, spread_bodies, table_path
@@ -22,8 +23,13 @@ from oddslens.sources.tables import SCHEMAS, spread_bodies, table_path
 FILES_PER_BATCH_SETTING = "spark.oddslens.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 1_000
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is not bound by the heap, and of which a batch saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,7 +62,7 @@ class StreamRun:
         """Call `handle(rows, batch)` for every micro-batch, and wait for the stream to end."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        with _state_on_disk(stream.sparkSession):
+        with _stream_defaults(stream.sparkSession):
             query = writer.option("checkpointLocation", self.path("checkpoint")).start()
         try:
             query.awaitTermination()
@@ -77,13 +83,11 @@ class StreamRun:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session has chosen a state store, start queries on one not bound by the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give a query that starts meanwhile the settings that the session has not chosen itself."""
+    applied = set_unless_chosen(spark, _STATE_SETTINGS | local_settings(spark))
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in applied:
+            spark.conf.unset(name)

@@ -19,6 +19,10 @@ from oddslens.sources.responses import decode, verdicts
 from oddslens.sources.storage import materialize
 from oddslens.streaming.runner import StreamRun
 
+_ACTIVITY_SCHEMA = """
+    proxy_wallet string, n_trades bigint, n_markets bigint, active_days bigint,
+    first_trade_dt timestamp_ltz, last_trade_dt timestamp_ltz, pct_days_active double
+"""
 _WINDOW_SCHEMA = """
     tag string, window_start timestamp_ltz, n_trades bigint, tag_size double, date_utc date
 """
@@ -70,29 +74,44 @@ def distinct_trades(trades: DataFrame, run: StreamRun) -> DataFrame:
 def wallet_activity(trades: DataFrame, run: StreamRun) -> DataFrame:
     """Keep every wallet's activity counts current.
 
-    A stream cannot count distinct values. Instead each trade also announces its market and its
-    day, announcements that were made before are dropped, and what is left is counted.
+    A stream cannot count distinct values. Instead it aggregates per wallet and market, and per
+    wallet and day, and a wallet's counts rise by the groups that a batch is the first to touch.
+    Unlike `dropDuplicates`, an aggregate thins out a busy wallet's trades before the shuffle.
     """
-    valid = valid_trades(trades)
-    facts = F.create_map(
-        F.lit("market"), "condition_id", F.lit("day"), utc_day("datetime_utc").cast("string")
+    path = run.path("wallet_activity")
+    table = KeyedTable(trades.sparkSession, path, _ACTIVITY_SCHEMA, keys=["proxy_wallet"])
+    groups = F.map_from_arrays(
+        F.lit(["n_trades", "n_markets", "active_days"]),
+        F.array(F.lit("all"), "condition_id", utc_day("datetime_utc").cast("string")),
     )
-    firsts = valid.select("proxy_wallet", F.explode(facts).alias("kind", "value")).dropDuplicates()
-    activity = (
-        valid.select("proxy_wallet", "datetime_utc")
-        .unionByName(firsts, allowMissingColumns=True)
-        .groupBy("proxy_wallet")
-        .agg(
-            F.count("datetime_utc").alias("n_trades"),
-            F.count_if(F.col("kind") == "market").alias("n_markets"),
-            F.count_if(F.col("kind") == "day").alias("active_days"),
-            *first_and_last(),
-        )
-        .withColumn("pct_days_active", pct_days_active())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    touched = (
+        valid_trades(trades)
+        .select("proxy_wallet", "datetime_utc", F.explode(groups).alias("measure", "value"))
+        # In a stream, the current time is that of the batch, and the same when it is replayed.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("proxy_wallet", "measure", "value")
+        .agg(F.count("*").alias("n_trades"), is_new, *first_and_last())
     )
-    path = run.path("wallet_activity")
-    table = KeyedTable(trades.sparkSession, path, activity.schema, keys=["proxy_wallet"])
-    run.keep_current(activity, table)
+    gains = {
+        name: (F.col("is_new") & (F.col("measure") == name)).cast("long")
+        for name in ("n_markets", "active_days")
+    }
+
+    def per_wallet(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("proxy_wallet").agg(
+            F.max("n_trades").alias("n_trades"),
+            *[F.sum(name).alias(name) for name in gains],
+            *first_and_last("first_trade_dt", "last_trade_dt"),
+        )
+        return totals.withColumn("pct_days_active", pct_days_active())
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        changes = materialize(per_wallet(rows.withColumns(gains)))
+        earlier = table.read(before=batch).join(changes, "proxy_wallet", "left_semi")
+        table.upsert(per_wallet(changes.unionByName(earlier)), batch)
+
+    run.process(touched, merge, mode="update")
     return table.read()
 
 

@@ -48,7 +48,7 @@ def test_keys_are_asked_once_across_a_stop_and_only_failures_again(spark, servic
     service.bodies = {("feed", key, None): key for key in "abcdefg"}
 
     def fetch():
-        return fetch_by_key(keys, service.connect, str(tmp_path), Pace(2, keys_per_wave=3))
+        return fetch_by_key(keys, service.connect, str(tmp_path), Pace(3, keys_per_task=1))
 
     with stop_at_write(2, committed=True), pytest.raises(Stop):
         fetch()
@@ -102,7 +102,7 @@ def test_a_study_runs_on_what_was_fetched_for_it(spark, service, tmp_path):
     )
     answered = {(*request, True) for request in service.bodies}
     assert set(rows_of(requests)) == answered | {("pnl_responses", "b", None, False)}
-    features = top_traders.top_trader_study(spark, str(tmp_path), n_wallets=2)
+    features = top_traders.top_trader_study(spark, str(tmp_path / "tables"), n_wallets=2)
     assert rows_of(features, "proxy_wallet", "n_trades", "top_tag") == [("a", 2, "007")]
 
 

@@ -95,6 +95,7 @@ def test_hops_along_a_chain_meet_in_the_middle(spark):
 
 def test_components_of_long_chains(spark):
     chains = [(f"n{i:04}", f"n{i + 1:04}") for i in range(999) if i != 399]
+    Random(4).shuffle(chains)
     named = named_groups(connected_components(frame(spark, "a string, b string", chains)))
     sizes = Counter(rows_of(named, "first_node", "size"))
     assert sizes == {("n0000", 400): 400, ("n0400", 600): 600}

@@ -13,10 +13,13 @@ from oddslens.operators import joins
 from oddslens.operators.running import row_number, with_running
 from oddslens.plans import inputs
 from oddslens.plans.activity import trader_activity
+from oddslens.plans.ingestion import trade_history_ingest
+from oddslens.plans.streams import stream_trade_page_ingest
 from oddslens.plans.topics import trader_tag_features
 from oddslens.sources import storage
+from oddslens.sources.tables import read_table
 from tests.building import frame, setting
-from tests.comparing import rows_of
+from tests.comparing import assert_same, rows_of, run_sql, sql_of
 
 N_ROWS = 1_200_000
 
@@ -114,6 +117,12 @@ def test_activity_and_topics_share_one_shuffle_of_wallet_markets(spark, tiny):
     assert "ReusedExchange" in plan_of(features)
 
 
+def test_a_single_file_of_responses_is_parsed_by_several_tasks(spark, medium):
+    assert largest_task_share(read_table(spark, medium, "trade_pages"), "body") < 0.5
+    for job in (trade_history_ingest, stream_trade_page_ingest):
+        assert_same(job(spark, medium), run_sql(sql_of(job), medium))
+
+
 def test_working_files_lie_in_the_shared_folder_that_the_session_names(spark):
     shared = spark.conf.get(storage.CHECKPOINT_SETTING)
     assert storage.scratch_dir(spark).startswith(f"{shared}/")

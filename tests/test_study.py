@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from oddslens import cli, study
 from oddslens.jobs import all_jobs
@@ -69,11 +70,13 @@ def test_collected_files_hold_the_rows_that_the_job_returns(spark, awkward, as_w
     assert_same(typed, returned.replace("", None))
 
 
-def test_the_command_line_passes_options_and_saves_the_result(spark, tiny, tmp_path):
-    options = ["--board", "OVERALL/ALL/VOL", "--limit", "3", "--save", str(tmp_path)]
+def test_the_command_line_passes_options_and_saves_only_to_a_new_folder(spark, tiny, tmp_path):
+    command = ["top_traders_by_selection", tiny, "--board", "OVERALL/ALL/VOL", "--limit", "3"]
     with patch.object(cli, "build_session", return_value=spark):
-        cli.main(["top_traders_by_selection", tiny, *options])
-    saved = rows_of(spark.read.parquet(str(tmp_path)), "order_by", "board_rank")
+        cli.main([*command, "--save", str(tmp_path / "board")])
+        with pytest.raises(AnalysisException, match="already exists"):
+            cli.main([*command, "--save", str(tmp_path), "--format", "csv"])
+    saved = rows_of(spark.read.parquet(str(tmp_path / "board")), "order_by", "board_rank")
     assert saved == [("VOL", 1), ("VOL", 2), ("VOL", 3)]
 
 
