@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from oddslens.operators.joins import fits_broadcast, with_keys, without_keys
 from oddslens.operators.selection import first_per_key
+from oddslens.session import shuffle_partitions
 from oddslens.sources.storage import glob, materialize_counted
 
 _BATCH = "batch_id"
@@ -27,6 +28,7 @@ _BOOKKEEPING = [StructField(_DELETED, BooleanType()), StructField(_BATCH, LongTy
 _COMMITTED = re.compile(rf"(.*/{_BATCH}=(\d+)/attempt=(part|whole)-\w+)/_SUCCESS")
 # The longest list of values that is handed to Parquet as a filter.
 _MAX_LISTED_VALUES = 1_000
+_MIN_FILE_ROWS = 50_000
 
 
 class _Commit(NamedTuple):
@@ -151,10 +153,15 @@ class PartitionedTable(BatchTable):
     then_by: Sequence[str]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a quiet day into one file and spreads a busy one over many.
-        by_day = rows.hint("rebalance", self.sorted_by)
-        in_order = by_day.sortWithinPartitions(self.sorted_by, *self.then_by)
-        return in_order.write.partitionBy(self.sorted_by)
+        """Gather a quiet day into one file, and spread a busy one over its share of the tasks."""
+        day, n_tasks = self.sorted_by, shuffle_partitions(self.spark)
+        fair_share = F.sum("count").over(Window.partitionBy()) / n_tasks
+        n_files = F.ceil(F.col("count") / F.greatest(fair_share / 2, F.lit(_MIN_FILE_ROWS)))
+        # One row per calendar day at most.
+        days = F.broadcast(rows.groupBy(day).count().select(day, n_files.alias("_n_files")))
+        file = F.pmod(F.hash(*rows.columns), F.col("_n_files"))
+        spread = rows.join(days, day, "left").repartition(n_tasks, day, file).select(rows.columns)
+        return spread.sortWithinPartitions(day, *self.then_by).write.partitionBy(day)
 
     def _read_values(self, values: list, before: int | None) -> DataFrame:
         """Read some days without so much as listing the files of the others."""

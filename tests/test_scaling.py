@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import ExitStack, redirect_stdout
 from unittest.mock import Mock
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddslens.analytics import activity, network
+from oddslens.maintenance import load_trades_by_day
 from oddslens.operators import joins
 from oddslens.operators.running import row_number, with_running
 from oddslens.plans import inputs
@@ -63,6 +65,18 @@ def test_copies_of_one_row_are_spread_over_tasks(spark):
     assert rows_of(numbered.agg(F.count_distinct("place"), F.max("place"))) == [(N_ROWS, N_ROWS)]
 
 
+def test_a_busy_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, tmp_path):
+    trades = spark.range(N_ROWS).selectExpr(
+        "id AS row_id",
+        "'whale' AS proxy_wallet",
+        "timestamp_seconds(if(id < 1000, 0, 86400)) AS datetime_utc",
+    )
+    assert load_trades_by_day(str(tmp_path), trades).read().count() == N_ROWS
+    files = Counter(path.parent.name for path in tmp_path.rglob("*.parquet"))
+    assert files["date_utc=1970-01-01"] == 1
+    assert files["date_utc=1970-01-02"] > 4
+
+
 def test_crowded_transactions_link_wallets_without_pairing_them(spark):
     n_wallets = 100_000
     crowd = spark.range(n_wallets).selectExpr(
