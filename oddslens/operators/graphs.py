@@ -86,7 +86,8 @@ def _roots_within_tasks(edges: DataFrame, salt: int) -> DataFrame:
             )
 
     drawn = edges.withColumns({f"draw_{end}": F.xxhash64(F.lit(salt), end) for end in "ab"})
-    return drawn.mapInArrow(find_roots, "node string, root string, draw bigint")
+    kind = edges.schema["a"].dataType.simpleString()
+    return drawn.mapInArrow(find_roots, f"node {kind}, root {kind}, draw bigint")
 
 
 def components_of(nodes: DataFrame, edges: DataFrame) -> DataFrame:

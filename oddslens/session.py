@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Free a query's shuffle files when it ends, instead of at some later garbage collection.
+SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -58,6 +62,17 @@ def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[
     return unset
 
 
+@contextmanager
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """As `set_unless_chosen`, for the length of a block."""
+    applied = set_unless_chosen(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get(_PARTITIONS_SETTING))

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddslens.session import is_local
+from oddslens.session import SHUFFLE_CLEANUP, is_local, unless_chosen
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -47,9 +47,11 @@ def store(rows: DataFrame) -> DataFrame:
 
     A checkpoint keeps the size that was estimated for its plan. A loop that joins its state to
     itself squares that estimate on every pass, until planning takes longer than the work.
+    The shuffles that led to the table are released as soon as it is written.
     """
     path = f"{scratch_dir(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    with unless_chosen(rows.sparkSession, SHUFFLE_CLEANUP):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
