@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import io
+import json
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -13,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from oddslens.jobs import Job
-from oddslens.sources.tables import SCHEMAS
+
+# Columns of JSON text, in which spacing, member order and the spelling of numbers are free.
+_JSON_COLUMNS = ("record", "extra_fields")
 
 
 def sql_of(job: Job) -> str | None:
@@ -27,11 +34,9 @@ def sql_of(job: Job) -> str | None:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over whichever input tables a folder has."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -64,10 +69,33 @@ def _same(actual, expected) -> bool:
     return type(actual) is type(expected) and actual == expected
 
 
+def _with_plain_json(table: pa.Table) -> pa.Table:
+    for name in set(_JSON_COLUMNS) & set(table.column_names):
+        texts = [t and json.dumps(json.loads(t), sort_keys=True) for t in table[name].to_pylist()]
+        table = table.set_column(table.column_names.index(name), name, pa.array(texts, pa.string()))
+    return table
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and the same rows, in any order."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for got, wanted in zip(rows_of(actual), rows_of(expected)):
+    for got, wanted in zip(rows_of(_with_plain_json(actual)), rows_of(_with_plain_json(expected))):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+
+def check_each(jobs: Iterable[Job], check: Callable[[Job], None]) -> None:
+    """Check several jobs at a time, since one alone leaves most cores idle; report all failures."""
+    with ThreadPoolExecutor(5) as pool:
+        checks = {job.__name__: pool.submit(check, job) for job in jobs}
+    failures = {name: done.exception() for name, done in checks.items() if done.exception()}
+    if failures:
+        raise ExceptionGroup(", ".join(failures), list(failures.values()))
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()

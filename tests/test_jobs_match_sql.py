@@ -1,6 +1,5 @@
 """Every job that has SQL beside it returns what that SQL says."""
 
-from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 
 import pytest
@@ -8,7 +7,7 @@ import pytest
 from oddslens.jobs import all_jobs
 from oddslens.sources.tables import SCHEMAS
 from tests.building import deliver
-from tests.comparing import assert_same, run_sql, sql_of
+from tests.comparing import assert_same, check_each, run_sql, sql_of
 
 BY_MODULE = {
     module: list(jobs)
@@ -20,15 +19,6 @@ WHOLE = [module for module in BY_MODULE if not module.endswith("_steps")]
 ROWS_FROM_NOTHING = {"fetch_study_inputs": 1, "feature_pnl_correlation": 10}
 
 
-def check_each(jobs, check):
-    """Check several jobs at a time, since one alone leaves most cores idle; report all failures."""
-    with ThreadPoolExecutor(5) as pool:
-        checks = {job.__name__: pool.submit(check, job) for job in jobs}
-    failures = {name: done.exception() for name, done in checks.items() if done.exception()}
-    if failures:
-        raise ExceptionGroup(", ".join(failures), list(failures.values()))
-
-
 @pytest.mark.parametrize("module", STATED)
 def test_on_sample_tables(spark, small, module):
     def check(job):

@@ -1,9 +1,8 @@
 """What keeps jobs fast on large, skewed tables: even tasks, narrow scans and bounded broadcasts."""
 
-import io
 import re
 from collections import Counter
-from contextlib import ExitStack, redirect_stdout
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
@@ -21,17 +20,11 @@ from oddslens.plans.topics import trader_tag_features
 from oddslens.sources import storage
 from oddslens.sources.tables import read_table
 from tests.building import frame, setting
-from tests.comparing import assert_same, rows_of, run_sql, sql_of
+from tests.comparing import assert_same, plan_of, rows_of, run_sql, sql_of
 
 N_ROWS = 1_200_000
 
 
-def plan_of(rows, mode="formatted"):
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 def largest_task_share(rows, computed):
     sizes = rows.groupBy(F.spark_partition_id().alias("task")).agg(F.count(computed).alias("n"))
     return sizes.agg(F.max("n") / F.sum("n")).first()[0]
