@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from oddslens.llm.arrays import offsets_of, places_in
 from oddslens.llm.batches import balanced_batches, text_function
-from oddslens.llm.maxent import N_SYMBOLS, MaxEntModel
+from oddslens.llm.maxent import N_SYMBOLS, MaxEntModel, gradient_step
 from oddslens.llm.shards import SHARD_BYTES, Entries, Shards, answer, bucket_of
 from oddslens.llm.words import LOWER_CASE, Words
 from oddslens.session import tasks_for
@@ -64,9 +64,9 @@ def score_documents(
 
     model = MaxEntModel.from_frequencies(symbols.masses)
     for step in range(n_steps):
-        in_share = F.pmod(F.xxhash64("doc_id", "n_tokens"), n_steps) == step
         n_tasks = tasks_for(docs.sparkSession, symbols.n_tokens // n_steps, _TOKENS_PER_TASK)
-        model = model.improved(encoded.where(~F.col("held_out") & in_share).coalesce(n_tasks))
+        in_share = F.pmod(F.xxhash64("doc_id", "n_tokens"), n_steps) == step
+        model = gradient_step(model, encoded.where(~F.col("held_out") & in_share).coalesce(n_tasks))
 
     score = text_function(lambda some: pa.array(model.log10_probabilities(some)), "double")
     return encoded.select(
