@@ -52,7 +52,7 @@ def fit_quality_model(
         .where(F.col("n_bytes") <= max_bytes)
     )
     sample = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).select(*order, "good", "text")
-    sample = sample.toArrow().sort_by([(name, "ascending") for name in order])
+    sample = sample.distinct().toArrow().sort_by([(name, "ascending") for name in order])
     return ByteNetwork.fit(sample["text"].combine_chunks(), sample["good"].to_numpy(), n_steps)
 
 
