@@ -30,6 +30,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def limit(text: str) -> int | None:
+    """A whole number, or `none` for no limit."""
+    return None if text == "none" else int(text)
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
@@ -37,7 +42,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         if value_type in (str, int, float):
             command.add_argument(
                 f"--{name.replace('_', '-')}",
-                type=value_type,
+                type=limit if hints[name] == int | None else value_type,
                 default=parameter.default,
                 help=None if parameter.default is None else "default: %(default)s",
             )

@@ -7,13 +7,15 @@ the second null, when the text is one whole value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TEXT_MAP = "map<string,string>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+_REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+")'
 _STRING_MARK = "s"
 
 
@@ -64,12 +66,39 @@ def parse_first_object(text: Column, object_type: str) -> Column:
     return F.slice(objects, 1, opens_with_field.cast("int"))
 
 
-def marked_elements(text: Column) -> Column:
-    """The elements of a JSON array, or a lone value, as texts to give to `field_types`.
+def _marked(text: Column) -> Column:
+    """JSON with a mark in every string, since Spark reads `"1"` and `1` as the same text."""
+    return F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_STRING_MARK}$1')
 
-    Spark reads `"1"` and `1` as the same string, so each string token first gets a mark.
-    """
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')
+
+def _restored(value: Column) -> Column:
+    """The original JSON of a value that was read as text from marked JSON."""
+    quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+    written = F.when(~value.startswith(_STRING_MARK), value).otherwise(quoted)
+    return F.regexp_replace(written, f'"{_STRING_MARK}{_REST_OF_STRING}', '"$1')
+
+
+def element_texts(text: Column) -> Column:
+    """The JSON of each element of a JSON array; null for any other text."""
+    return F.transform(_whole_value(_marked(text), "array<string>"), _restored)
+
+
+def without_members(text: Column, names: Sequence[str]) -> Column:
+    """A JSON object without some top-level members. The others keep their types and nesting."""
+    if not names:
+        return text
+    members = F.map_entries(F.from_json(_marked(text), TEXT_MAP))
+    unwanted = [_STRING_MARK + name for name in names]
+    written = F.transform(
+        F.filter(members, lambda member: ~member["key"].isin(unwanted)),
+        lambda member: F.concat_ws(":", _restored(member["key"]), _restored(member["value"])),
+    )
+    return F.concat(F.lit("{"), F.array_join(written, ","), F.lit("}"))
+
+
+def marked_elements(text: Column) -> Column:
+    """The elements of a JSON array, or a lone value, as texts to give to `field_types`."""
+    marked = _marked(text)
     return F.when(text.rlike(r"^\s*\["), _whole_value(marked, "array<string>")).otherwise(
         F.array(_whole_value(marked, "string"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from oddslens.ingest.paging import is_empty_page
 from oddslens.operators.joins import broadcast_if_small
 from oddslens.operators.selection import first_per_key, top_per_key
-from oddslens.sources.feeds import LEADERBOARD
+from oddslens.sources.feeds import LEADERBOARD, Feed
 from oddslens.sources.responses import Ingested, latest_answers, unanswered, unnest
 from oddslens.sources.storage import materialize
 
@@ -65,9 +65,9 @@ def offered(selections: Sequence[Selection]) -> list[Selection]:
     return [selection for selection in ALL_SELECTIONS if selection in selections]
 
 
-def _distinct_entries(pages: DataFrame) -> DataFrame:
+def _distinct_entries(pages: DataFrame, feed: Feed) -> DataFrame:
     """Each board's first entry per wallet; a board that moves while it is read repeats some."""
-    entries = unnest(pages, LEADERBOARD, LEADERBOARD.request)
+    entries = unnest(pages, feed, feed.request)
     return first_per_key(entries, ["request_key", "proxy_wallet"], ["page_offset", "pos"])
 
 
@@ -75,7 +75,7 @@ def _is_read(answers: DataFrame, max_entries: int | None) -> Column:
     """True for each board's pages up to the first that is empty or brings it to `max_entries`."""
     endings = answers.where(is_empty_page()).select(LEADERBOARD.request)
     if max_entries is not None:
-        entries = _distinct_entries(answers)
+        entries = _distinct_entries(answers, LEADERBOARD.only("proxy_wallet"))
         held = top_per_key(entries, ["request_key"], ["page_offset", "pos"], max_entries, "n_held")
         endings = endings.union(held.where(F.col("n_held") == max_entries).select(endings.columns))
     # One row per offered selection at most.
@@ -91,6 +91,7 @@ def read_boards(
     responses: DataFrame,
     selections: Sequence[Selection] = ALL_SELECTIONS,
     max_entries: int | None = 1000,
+    feed: Feed = LEADERBOARD,
 ) -> Ingested:
     """The entries of each selected board, taking whole pages until `max_entries` are held.
 
@@ -98,16 +99,12 @@ def read_boards(
     """
     wanted = offered(selections) if max_entries is None or max_entries > 0 else []
     is_wanted = F.col("request_key").isin([selection.key for selection in wanted])
-    answers = materialize(latest_answers(responses.where(is_wanted), LEADERBOARD))
+    answers = materialize(latest_answers(responses.where(is_wanted), feed))
     pages = answers.where(_is_read(answers, max_entries))
     parts = F.split("request_key", "/")
-    named = _distinct_entries(pages).select(
-        *[F.get(parts, i).alias(name) for i, name in enumerate(Selection._fields)],
-        "page_offset",
-        "pos",
-        *[field.column for field in LEADERBOARD.fields],
-    )
-    return Ingested(named, unanswered(pages, LEADERBOARD))
+    selection = [F.get(parts, i).alias(name) for i, name in enumerate(Selection._fields)]
+    named = _distinct_entries(pages, feed).select(*selection, "*").drop("request_key")
+    return Ingested(named, unanswered(pages, feed))
 
 
 def basic_info(entries: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddslens.functions.times import year_start_epoch
-from oddslens.operators.joins import broadcast_if_small
+from oddslens.operators.joins import broadcast_if_small, key_totals
 from oddslens.operators.running import OrderedRows, max_before
 from oddslens.sources.feeds import Feed
 from oddslens.sources.responses import latest_answers
@@ -38,6 +40,11 @@ class PagingRules:
         """The first epoch second that is recent enough."""
         return year_start_epoch(self.cutoff_year)
 
+    @property
+    def bounds_trades(self) -> bool:
+        """True if the cap keeps a wallet's trades few enough for one task."""
+        return self.max_offset is not None and self.max_offset <= MAX_TRADE_OFFSET
+
     def is_recent(self, time: Column) -> Column:
         """True at or after the cutoff; null for a null time."""
         return time >= F.timestamp_seconds(F.lit(self.cutoff_epoch))
@@ -74,24 +81,55 @@ def pages_read(responses: DataFrame, feed: Feed, rules: PagingRules) -> DataFram
     return materialize(pages.where(~F.col("after_stop")).drop("after_stop"))
 
 
-def with_break_pos(trades: DataFrame) -> DataFrame:
-    """Add `break_pos`, where a hash kept before cuts the row's page short; null if none does."""
-    return trades.join(broadcast_if_small(_page_breaks(trades)), ["trader", "page_offset"], "left")
+def with_break_pos(trades: DataFrame, rules: PagingRules) -> DataFrame:
+    """Add `break_pos`, where a hash kept before cuts the row's page short; null if none does.
+
+    The rest of such a page is discarded and its hashes stay unseen, so one page's fate depends
+    on all those before it and no window can state it. But only hashes that a wallet has more than
+    once can matter, and only their records are gone through in order.
+    """
+    records = trades.select("trader", "page_offset", "pos", "transaction_hash")
+    breaks = _breaks_by_fold(records) if rules.bounds_trades else _breaks_by_scan(records)
+    return trades.join(broadcast_if_small(breaks), ["trader", "page_offset"], "left")
 
 
-def _page_breaks(trades: DataFrame) -> DataFrame:
-    """`(trader, page_offset, break_pos)` for the pages that are cut short.
+def _breaks_by_scan(records: DataFrame) -> DataFrame:
+    """`(trader, page_offset, break_pos)` of the pages cut short, in histories of any length.
 
-    The rest of such a page is discarded and its hashes stay unseen, so one page's fate depends
-    on all those before it and no window can state it. Only hashes that a wallet has more than
-    once can matter; their pages are folded in order. The trades must come from capped paging,
-    which bounds what one wallet brings to the fold.
+    The contested records stream past, and a hash is forgotten after its last one.
     """
+    place = F.struct("page_offset", "pos")
+    keyed = records.withColumn("key", F.struct("trader", "transaction_hash"))
+    places = key_totals(keyed, ["key"], F.count("*").alias("n"), F.max(place).alias("last"))
+    contested = keyed.join(places.where("n > 1"), "key").select(
+        *records.columns, (place == F.col("last")).alias("is_last")
+    )
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, abandoned = set(), None
+        for batch in batches:
+            breaks = []
+            for trader, offset, _, name, is_last in zip(*batch.to_pydict().values()):
+                is_read = (trader, offset) != abandoned
+                breaks.append(is_read and name in seen)
+                if breaks[-1]:
+                    abandoned = trader, offset
+                elif is_read:
+                    seen.add(name)
+                if is_last:
+                    seen.discard(name)
+            yield batch.select(["trader", "page_offset", "pos"]).filter(breaks)
+
+    in_order = contested.repartition("trader").sortWithinPartitions("trader", "page_offset", "pos")
+    return in_order.mapInArrow(scan, "trader string, page_offset bigint, break_pos int")
+
+
+def _breaks_by_fold(records: DataFrame) -> DataFrame:
+    """As `_breaks_by_scan` in one shuffle and without Python, for histories that a cap bounds."""
     copies = F.count("*").over(Window.partitionBy("trader", "transaction_hash"))
     contested = F.sort_array(F.collect_list(F.struct("pos", "transaction_hash")))
     wallets = (
-        trades.select("trader", "page_offset", "pos", "transaction_hash")
-        .repartition("trader")
+        records.repartition("trader")
         .withColumn("copies", copies)
         .where(F.col("copies") > 1)
         .groupBy("trader", "page_offset")

@@ -11,7 +11,7 @@ from oddslens.functions.numbers import is_garbled_number, parse_number
 from oddslens.functions.times import from_epoch
 from oddslens.ingest.paging import PagingRules, pages_read
 from oddslens.operators.joins import broadcast_within_limit
-from oddslens.operators.selection import with_computed
+from oddslens.operators.selection import first_per_key, with_computed
 from oddslens.sources.feeds import PNL, POSITIONS, Feed
 from oddslens.sources.responses import Ingested, latest_answers, record_columns, unanswered, unnest
 from oddslens.sources.storage import materialize, materialize_counted
@@ -50,20 +50,25 @@ def pnl_series(responses: DataFrame, feed: Feed = PNL) -> Ingested:
     return Ingested(series, unanswered(answers, feed))
 
 
-def paged_positions(responses: DataFrame, rules: PagingRules) -> PagedPositions:
+def first_per_position(records: DataFrame) -> DataFrame:
+    """Each wallet's first paged record of every closed position, with its amount as a number."""
+    typed = records.withColumn("realized_pnl", parse_number(F.col("realized_pnl")))
+    position = ["trader", *[field.column for field in POSITIONS.fields]]
+    return first_per_key(typed, position, ["page_offset", "pos"])
+
+
+def paged_positions(
+    responses: DataFrame, rules: PagingRules, feed: Feed = POSITIONS
+) -> PagedPositions:
     """Every wallet's distinct closed positions since the cutoff, from the pages the rules read.
 
     One garbled amount would falsify every later running total, so it rejects its wallet.
     """
-    pages = pages_read(responses, POSITIONS, rules)
-    records = unnest(pages.withColumnRenamed("request_key", "trader"), POSITIONS, ["trader"])
-    recent = records.where(rules.is_recent(F.col("datetime_utc"))).drop("pos")
-    garbled = recent.where(is_garbled_number(F.col("realized_pnl"))).distinct()
+    pages, arrival = pages_read(responses, feed, rules), ["page_offset", "pos"]
+    records = unnest(pages, feed, feed.request).withColumnRenamed("request_key", "trader")
+    recent = records.where(rules.is_recent(F.col("datetime_utc")))
+    garbled = recent.where(is_garbled_number(F.col("realized_pnl"))).drop(*arrival).distinct()
     rejected, n_rejected = materialize_counted(garbled)
     rejected_wallets = broadcast_within_limit(rejected.select("trader"), n_rejected)
-    positions = (
-        recent.join(rejected_wallets, "trader", "left_anti")
-        .withColumn("realized_pnl", parse_number(F.col("realized_pnl")))
-        .distinct()
-    )
-    return PagedPositions(Ingested(positions, unanswered(pages, POSITIONS)), rejected)
+    positions = first_per_position(recent.join(rejected_wallets, "trader", "left_anti"))
+    return PagedPositions(Ingested(positions.drop(*arrival), unanswered(pages, feed)), rejected)

@@ -28,10 +28,10 @@ def first_per_transaction(trades: DataFrame) -> DataFrame:
     return first_per_key(trades, ["transaction_hash", "trader"], ["page_offset", "pos"])
 
 
-def before_page_breaks(trades: DataFrame) -> DataFrame:
+def before_page_breaks(trades: DataFrame, rules: PagingRules) -> DataFrame:
     """As `first_per_transaction`, but a repeat also discards the rest of its page."""
     is_kept = F.isnull("break_pos") | (F.col("pos") < F.col("break_pos"))
-    return with_break_pos(trades).where(is_kept).select(trades.columns)
+    return with_break_pos(trades, rules).where(is_kept).select(trades.columns)
 
 
 def _about_a_wallet(responses: DataFrame) -> DataFrame:
@@ -53,11 +53,9 @@ def paged_history(
     With `page_break`, a repeated hash abandons the rest of its page, as the collector does.
     Without, it drops only itself, and no valid trade is lost.
     """
-    if page_break and rules.max_offset is None:
-        raise ValueError("the page-break rule is sequential per wallet and needs a max_offset")
     pages = pages_read(_about_a_wallet(responses), feed, rules)
     recent = page_trades(pages, feed).where(rules.is_recent(F.col("datetime_utc")))
-    distinct = before_page_breaks(recent) if page_break else first_per_transaction(recent)
+    distinct = before_page_breaks(recent, rules) if page_break else first_per_transaction(recent)
     return Ingested(distinct, unanswered(pages, feed))
 
 

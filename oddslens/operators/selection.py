@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -42,5 +42,10 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, rank: s
 
 
 def stack(batches: Sequence[DataFrame]) -> DataFrame:
-    """All rows of one or more batches, matched by column name; a column one lacks is null."""
+    """All rows of some batches, matched by column name; a column that one lacks is null.
+
+    No batches give a table without rows or columns.
+    """
+    if not batches:
+        return SparkSession.active().range(0).select()
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddslens.analytics import activity
 from oddslens.operators.histograms import DEFAULT_BINS, histograms
 from oddslens.plans import inputs
+from oddslens.sources.responses import about_wallet
 
 
 def trader_activity(spark: SparkSession, data_dir: str, trades_csv: str | None = None) -> DataFrame:
@@ -21,10 +22,12 @@ def activity_histograms(
     return histograms(trader_activity(spark, data_dir, trades_csv), bins)
 
 
-def total_markets_traded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the markets each wallet has ever traded, even where a trade's time is unreadable."""
-    counts = activity.markets_per_wallet(inputs.raw_trades(spark, data_dir))
-    return counts.withColumnRenamed("n_markets", "traded")
+def total_markets_traded(
+    spark: SparkSession, data_dir: str, wallet: str | None = None
+) -> DataFrame:
+    """Count the markets that each wallet, or one, has ever traded, even at an unreadable time."""
+    trades = about_wallet(inputs.raw_trades(spark, data_dir), wallet, "proxy_wallet")
+    return activity.markets_per_wallet(trades).withColumnRenamed("n_markets", "traded")
 
 
 def newest_trades_per_wallet(

@@ -13,7 +13,7 @@ from oddslens.ingest.paging import MAX_POSITION_OFFSET, MAX_TRADE_OFFSET, Paging
 from oddslens.operators.selection import stack
 from oddslens.sources.csv_files import read_csv, write_csv
 from oddslens.sources.feeds import CORE_TRADE_COLUMNS, TRADES
-from oddslens.sources.responses import decode, report_unanswered, verdicts
+from oddslens.sources.responses import about_wallet, decode, report_unanswered, verdicts
 from oddslens.sources.storage import materialize, output_folder
 from oddslens.sources.tables import read_json_lines, read_table, write_report, write_table
 
@@ -78,7 +78,7 @@ def trade_history_page_break(
     data_dir: str,
     output_dir: str | None = None,
     cutoff_year: int = 2024,
-    max_offset: int = MAX_TRADE_OFFSET,
+    max_offset: int | None = MAX_TRADE_OFFSET,
 ) -> DataFrame:
     """Read every wallet's trades exactly as the collector does: a repeat abandons its page."""
     rules = PagingRules(cutoff_year, max_offset)
@@ -102,14 +102,15 @@ def realized_pnl_series(
     output_dir: str | None = None,
     cutoff_year: int = 2024,
     max_offset: int | None = MAX_POSITION_OFFSET,
+    wallet: str | None = None,
 ) -> DataFrame:
-    """Build each wallet's cumulative realized profit from its pages of closed positions.
+    """Build each wallet's, or one `wallet`'s, cumulative realized profit from its position pages.
 
     A wallet with a garbled amount is left out, and listed with it in `rejected_wallets`.
     """
     rules = PagingRules(cutoff_year, max_offset)
     folder = output_folder(spark, output_dir)
-    pages = read_table(spark, data_dir, "position_pages")
+    pages = about_wallet(read_table(spark, data_dir, "position_pages"), wallet)
     positions, rejected = profits.paged_positions(pages, rules)
     report_unanswered(folder, positions)
     write_report(rejected, f"{folder}/rejected_wallets")

@@ -5,10 +5,13 @@ They say plainly what a result is, with no regard for scale. Timestamps are zone
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from oddslens.functions.numbers import parse_number
 from oddslens.functions.text import parse_flag
 from oddslens.functions.times import year_start_epoch
-from oddslens.sources.feeds import MARKET_FIELDS
+from oddslens.sources.feeds import MARKET_FIELDS, Feed
 
 
 def number(text: str) -> str:
@@ -45,6 +48,18 @@ def number_field(name: str) -> str:
     return number(text_field(name))
 
 
+def record_without(names: Iterable[str]) -> str:
+    """The JSON value `record` without some fields, as text; null unless it is an object."""
+    rest = f"json_merge_patch(record, '{json.dumps(dict.fromkeys(names))}')"
+    return f"CASE WHEN json_type(record) = 'OBJECT' THEN {rest}::VARCHAR END"
+
+
+def extra_fields(feed: Feed) -> str:
+    """The fields of the JSON value `record` that a feed does not know."""
+    known = [*[field.json_name for field in feed.fields], *feed.discarded]
+    return f"nullif({record_without(known)}, '{{}}') AS extra_fields"
+
+
 def usable(table: str, objects_too: bool = False) -> str:
     """The responses of a table that succeeded and hold a JSON array, or also an object."""
     shapes = "'ARRAY', 'OBJECT'" if objects_too else "'ARRAY'"
@@ -71,6 +86,12 @@ def elements(responses: str) -> str:
         CAST(generate_subscripts({items}, 1) - 1 AS INT) AS pos FROM ({responses})"""
 
 
+def with_records(rows: str, table: str, key: str = "trader") -> str:
+    """Rows that name a place in a table's latest pages, with the `record` that stands there."""
+    return f"""SELECT placed.*, record FROM ({rows}) placed JOIN ({elements(latest_pages(table))}) e
+        ON e.request_key = {key} AND e.page_offset = placed.page_offset AND e.pos = placed.pos"""
+
+
 def first_records(responses: str) -> str:
     """The responses with `record`, their first value, and whether that was `found` non-empty."""
     return f"""SELECT *, coalesce(len(json_keys(record)) > 0, false) AS found
@@ -116,15 +137,21 @@ def pages_read(table: str, year: int, max_offset: int) -> str:
         WHERE p.page_offset <= {max_offset}"""
 
 
-def page_walk(year: int) -> str:
-    """`walked`: the recent trades read, with the `break_pos` at which a repeat ends their page."""
+def page_walk(year: int | None) -> str:
+    """`walked`: the trades read, with the `break_pos` at which a repeat ends their page.
+
+    Without a cutoff year, no paging rule applies and all records are read.
+    """
+    read = f"({trade_records(latest_pages('trade_pages'))})"
+    if year:
+        pages = pages_read("trade_pages", year, 10_000)
+        read = f"({trade_records(pages)}) WHERE year(datetime_utc) >= {year}"
     return f"""recent AS MATERIALIZED (
         SELECT *, dense_rank() OVER (PARTITION BY trader ORDER BY page_offset) AS page,
             coalesce('#' || transaction_hash, '') AS hash,
             row_number() OVER (PARTITION BY trader, page_offset, transaction_hash
                                ORDER BY pos) AS nth
-        FROM ({trade_records(pages_read("trade_pages", year, 10_000))})
-        WHERE year(datetime_utc) >= {year}
+        FROM {read}
     ), listed AS MATERIALIZED (
         SELECT trader, page, list({{'pos': pos, 'hash': hash, 'nth': nth}}) AS items
         FROM recent GROUP BY ALL

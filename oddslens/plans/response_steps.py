@@ -5,26 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddslens.functions.numbers import parse_number
 from oddslens.ingest import leaderboards, paging, profits, trades
 from oddslens.ingest.archives import typed_positions
 from oddslens.ingest.leaderboards import DEFAULT_BOARD, Selection
 from oddslens.ingest.paging import MAX_POSITION_OFFSET, MAX_TRADE_OFFSET, PagingRules
-from oddslens.operators.selection import first_per_key, stack
+from oddslens.operators.selection import stack
 from oddslens.sources.feeds import CORE_TRADES, LEADERBOARD, PNL, POSITIONS, TRADES, Feed
-from oddslens.sources.responses import latest_answers, unnest
-from oddslens.sources.storage import output_folder
+from oddslens.sources.responses import about_wallet, latest_answers, latest_elements, unnest
+from oddslens.sources.storage import materialize, output_folder
 from oddslens.sources.tables import read_table
 from oddslens.study import Study
 
 
-def _answers(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return latest_answers(read_table(spark, data_dir, feed.table), feed)
-
-
-def _records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    records = unnest(_answers(spark, data_dir, feed), feed, feed.request)
-    return records.withColumnRenamed("request_key", "trader")
+def _records(
+    spark: SparkSession, data_dir: str, feed: Feed, wallet: str | None = None
+) -> DataFrame:
+    answers = latest_answers(about_wallet(read_table(spark, data_dir, feed.table), wallet), feed)
+    return unnest(answers, feed, feed.request).withColumnRenamed("request_key", "trader")
 
 
 def _page_sizes(pages: DataFrame) -> DataFrame:
@@ -34,23 +31,21 @@ def _page_sizes(pages: DataFrame) -> DataFrame:
 
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the three paged feeds into their records, as JSON text in arrival order."""
-    return stack(
-        [
-            _answers(spark, data_dir, feed)
-            .select(F.lit(feed.table).alias("feed"), *feed.request, F.posexplode("records"))
-            .select("feed", *feed.request, "pos", F.to_json("col").alias("record"))
-            for feed in (LEADERBOARD, CORE_TRADES, POSITIONS)
-        ]
-    )
+    """Flatten the three paged feeds into their records, as unchanged JSON in arrival order."""
+
+    def flattened(feed: Feed) -> DataFrame:
+        records = latest_elements(read_table(spark, data_dir, feed.table), feed)
+        return records.select(F.lit(feed.table).alias("feed"), "*")
+
+    return stack([flattened(feed) for feed in (LEADERBOARD, TRADES, POSITIONS)])
 
 
 def scan_leaderboard(
-    spark: SparkSession, data_dir: str, board: str = DEFAULT_BOARD, max_entries: int = 1000
+    spark: SparkSession, data_dir: str, board: str = DEFAULT_BOARD, max_entries: int | None = 1000
 ) -> DataFrame:
-    """Read the ranked wallets of one leaderboard."""
-    pages = read_table(spark, data_dir, LEADERBOARD.table)
-    entries = leaderboards.read_boards(pages, [Selection.parse(board)], max_entries)
+    """Read one leaderboard's top `max_entries` wallets, or all for None, with all their fields."""
+    pages, feed = read_table(spark, data_dir, LEADERBOARD.table), LEADERBOARD.with_unlisted()
+    entries = leaderboards.read_boards(pages, [Selection.parse(board)], max_entries, feed)
     return entries.rows.drop(*Selection._fields)
 
 
@@ -79,7 +74,7 @@ def limit_by_page(spark: SparkSession, data_dir: str, max_entries: int = 100) ->
 
 
 def cap_history(
-    spark: SparkSession, data_dir: str, max_offset: int = MAX_TRADE_OFFSET
+    spark: SparkSession, data_dir: str, max_offset: int | None = MAX_TRADE_OFFSET
 ) -> DataFrame:
     """List the trade pages that lie within the offset cap."""
     within_cap = PagingRules(max_offset=max_offset).within_cap()
@@ -105,9 +100,9 @@ def dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_trades_page_break(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the rule that a repeated transaction abandons its page, with no cutoff."""
-    pages = read_table(spark, data_dir, TRADES.table)
-    return trades.paged_history(pages, PagingRules(cutoff_year=1970)).rows.drop("response_id")
+    """Apply to every stored page the one rule that a repeated transaction abandons its page."""
+    records = materialize(_records(spark, data_dir, CORE_TRADES))
+    return trades.before_page_breaks(records, PagingRules(max_offset=None))
 
 
 def drop_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,31 +111,37 @@ def drop_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_trades(
-    spark: SparkSession, data_dir: str, wallet: str | None = None, cutoff_year: int = 2024
+    spark: SparkSession,
+    data_dir: str,
+    wallet: str | None = None,
+    cutoff_year: int = 2024,
+    max_offset: int | None = MAX_TRADE_OFFSET,
 ) -> DataFrame:
-    """Read the trades of one wallet, or of all, by the paging rules; a repeat drops only itself."""
-    if wallet == "":
-        raise ValueError("the wallet must not be empty")
-    pages = read_table(spark, data_dir, TRADES.table)
-    if wallet:
-        pages = pages.where(F.col("request_key") == wallet)
-    history = trades.paged_history(pages, PagingRules(cutoff_year), page_break=False)
-    return history.rows.drop("response_id")
+    """Read the trades of one wallet, or of all, by the paging rules; a repeat drops only itself.
+
+    Every field is kept but the trader's profile. A `max_offset` of None lifts the cap.
+    """
+    pages = about_wallet(read_table(spark, data_dir, TRADES.table), wallet)
+    rules = PagingRules(cutoff_year, max_offset)
+    return trades.paged_history(pages, rules, TRADES, page_break=False).rows.drop("response_id")
 
 
 def dedup_closed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each wallet's first paged record of every closed position."""
-    records = _records(spark, data_dir, POSITIONS)
-    typed = records.withColumn("realized_pnl", parse_number(F.col("realized_pnl")))
-    position = ["trader", *[field.column for field in POSITIONS.fields]]
-    return first_per_key(typed, position, ["page_offset", "pos"])
+    return profits.first_per_position(_records(spark, data_dir, POSITIONS))
 
 
-def scan_closed_positions(spark: SparkSession, data_dir: str, cutoff_year: int = 2024) -> DataFrame:
-    """Read every wallet's closed positions by the paging rules."""
-    pages = read_table(spark, data_dir, POSITIONS.table)
-    rules = PagingRules(cutoff_year, MAX_POSITION_OFFSET)
-    return profits.paged_positions(pages, rules).positions.rows
+def scan_closed_positions(
+    spark: SparkSession,
+    data_dir: str,
+    wallet: str | None = None,
+    cutoff_year: int = 2024,
+    max_offset: int | None = MAX_POSITION_OFFSET,
+) -> DataFrame:
+    """Read the closed positions of one wallet, or of all, by the paging rules, with all fields."""
+    pages = about_wallet(read_table(spark, data_dir, POSITIONS.table), wallet)
+    rules = PagingRules(cutoff_year, max_offset)
+    return profits.paged_positions(pages, rules, POSITIONS.with_unlisted()).positions.rows
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +150,9 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([typed_positions(read_table(spark, data_dir, "closed_positions")), paged])
 
 
-def scan_pnl_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every wallet's profit readings in the order in which they were sent."""
-    return _records(spark, data_dir, PNL)
+def scan_pnl_points(spark: SparkSession, data_dir: str, wallet: str | None = None) -> DataFrame:
+    """Read the profit readings of one wallet, or of all, in the order in which they were sent."""
+    return _records(spark, data_dir, PNL, wallet)
 
 
 def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,27 +161,31 @@ def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.oldest_first(series.rows, "seq")
 
 
-def trades_with_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the paged trades of the wallets on the overall board, each with its standing."""
-    board = leaderboards.standings(scan_leaderboard(spark, data_dir))
+def trades_with_leaderboard(
+    spark: SparkSession, data_dir: str, max_entries: int | None = None
+) -> DataFrame:
+    """Keep the paged trades of all wallets on the overall board, each with its standing."""
+    board = leaderboards.standings(scan_leaderboard(spark, data_dir, max_entries=max_entries))
     return _records(spark, data_dir, CORE_TRADES).join(board, "trader")
 
 
-def pnl_with_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the profit readings of the wallets on the overall board, each with its standing."""
-    board = leaderboards.standings(scan_leaderboard(spark, data_dir))
+def pnl_with_leaderboard(
+    spark: SparkSession, data_dir: str, max_entries: int | None = None
+) -> DataFrame:
+    """Keep the profit readings of all wallets on the overall board, each with its standing."""
+    board = leaderboards.standings(scan_leaderboard(spark, data_dir, max_entries=max_entries))
     return scan_pnl_points(spark, data_dir).join(board, "trader")
 
 
 def trades_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the study's `trades_data` and return all its columns as the file holds them."""
     study = Study(spark, data_dir, output_folder(spark, output_dir))
-    study.collect_trades(study.board())
+    study.deliver("trades_data", study.trades(study.board()))
     return study.read("trades_data")
 
 
 def pnl_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the study's `pnl_data` and return it as the file holds it."""
     study = Study(spark, data_dir, output_folder(spark, output_dir))
-    study.collect_pnl(study.board())
+    study.deliver("pnl_data", study.pnl(study.board()))
     return study.read("pnl_data")

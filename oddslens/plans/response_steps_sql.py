@@ -3,6 +3,7 @@
 from oddslens.ingest.leaderboards import ALL_SELECTIONS
 from oddslens.plans import ingestion_sql
 from oddslens.plans import inputs_sql as sql
+from oddslens.sources.feeds import LEADERBOARD, POSITIONS, TRADES, Feed
 
 _TRADE = """trader, page_offset, pos, transaction_hash, proxy_wallet, condition_id, datetime_utc,
     trade_size"""
@@ -13,12 +14,28 @@ _PAGE_SIZE = "request_key AS trader, page_offset, CAST(json_array_length(body) A
 _IS_OFFERED = f"request_key IN {tuple(selection.key for selection in ALL_SELECTIONS)}"
 _SELECTION = """split_part(request_key, '/', 1) AS category,
     split_part(request_key, '/', 2) AS time_period, split_part(request_key, '/', 3) AS order_by"""
+_WHOLE_TRADE = f"{_TRADE}, side, asset, outcome_index, price, title"
+_OVERALL = "'OVERALL/ALL/PNL'"
 
-SCAN_LEADERBOARD = f"""
-SELECT * EXCLUDE (request_key) FROM ({sql.board_entries(1000)})
-WHERE request_key = 'OVERALL/ALL/PNL'
-"""
-_STANDINGS = f"SELECT proxy_wallet AS trader, board_rank, pnl, vol FROM ({SCAN_LEADERBOARD})"
+
+def _with_extra_fields(rows: str, feed: Feed, key: str = "trader") -> str:
+    whole = sql.with_records(rows, feed.table, key)
+    return f"SELECT * EXCLUDE (record), {sql.extra_fields(feed)} FROM ({whole})"
+
+
+def _overall_board(max_entries: int | None) -> str:
+    entries = sql.board_entries(max_entries)
+    return f"SELECT * EXCLUDE (request_key) FROM ({entries}) WHERE request_key = {_OVERALL}"
+
+
+SCAN_PAGES = " UNION ALL ".join(
+    f"""SELECT '{feed.table}' AS feed, request_key, page_offset, pos, record::VARCHAR AS record
+    FROM ({sql.elements(sql.latest_pages(feed.table))})"""
+    for feed in (LEADERBOARD, TRADES, POSITIONS)
+)
+
+SCAN_LEADERBOARD = _with_extra_fields(_overall_board(1000), LEADERBOARD, _OVERALL)
+_STANDINGS = f"SELECT proxy_wallet AS trader, board_rank, pnl, vol FROM ({_overall_board(None)})"
 
 DEDUP_LEADERBOARD = f"SELECT * FROM ({sql.board_entries(None)}) WHERE {_IS_OFFERED}"
 
@@ -42,14 +59,19 @@ SINCE_YEAR = f"{_TRADES} WHERE year(datetime_utc) >= 2024"
 DEDUP_TRADES = f"{_TRADES} {_FIRST_SEEN}"
 
 DEDUP_TRADES_PAGE_BREAK = f"""
-WITH RECURSIVE {sql.page_walk(1970)}
-SELECT {_TRADE} FROM walked WHERE trader <> '' AND (break_pos IS NULL OR pos < break_pos)
+WITH RECURSIVE {sql.page_walk(None)}
+SELECT {_TRADE} FROM walked WHERE break_pos IS NULL OR pos < break_pos
 """
 
-SCAN_TRADES = f"""
-SELECT {_TRADE} FROM ({sql.trade_records(sql.pages_read("trade_pages", 2024, 10_000))})
+DROP_PROFILE_COLUMNS = _with_extra_fields(
+    f"SELECT {_WHOLE_TRADE} FROM ({sql.trade_records(sql.latest_pages('trade_pages'))})", TRADES
+)
+
+_TRADES_READ = f"""
+SELECT {_WHOLE_TRADE} FROM ({sql.trade_records(sql.pages_read("trade_pages", 2024, 10_000))})
 WHERE trader <> '' AND year(datetime_utc) >= 2024 {_FIRST_SEEN}
 """
+SCAN_TRADES = _with_extra_fields(_TRADES_READ, TRADES)
 
 DEDUP_CLOSED_POSITIONS = f"""
 SELECT * EXCLUDE (as_sent) FROM ({sql.position_records(sql.latest_pages("position_pages"))})
@@ -57,8 +79,13 @@ QUALIFY row_number() OVER (PARTITION BY trader, condition_id, asset, outcome_ind
                            realized_pnl ORDER BY page_offset, pos) = 1
 """
 
+_POSITIONS_READ = sql.position_records(sql.pages_read("position_pages", 2024, 100_000))
+_POSITION = "trader, condition_id, asset, outcome_index, datetime_utc, realized_pnl"
 SCAN_CLOSED_POSITIONS = f"""
-SELECT * EXCLUDE (cum_realized_pnl) FROM ({ingestion_sql.REALIZED_PNL_SERIES})
+SELECT {_POSITION}, extra_fields FROM ({_with_extra_fields(_POSITIONS_READ, POSITIONS)})
+WHERE year(datetime_utc) >= 2024
+    AND trader IN (SELECT trader FROM ({ingestion_sql.REALIZED_PNL_SERIES}))
+QUALIFY row_number() OVER (PARTITION BY {_POSITION} ORDER BY page_offset, pos) = 1
 """
 
 UNION_BATCHES = f"""

@@ -182,10 +182,12 @@ def epoch_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the archived amounts that are neither a number nor missing, by their text."""
-    positions = read_table(spark, data_dir, "closed_positions")
-    garbled = positions.where(numbers.is_garbled_number(F.col("realized_pnl")))
-    return garbled.groupBy("realized_pnl").agg(F.count("*").alias("n_rows"))
+    """Read every archived position's amount as a number; garbled text is shown in `bad_amount`."""
+    text = F.col("realized_pnl")
+    garbled = F.when(numbers.is_garbled_number(text), text)
+    return read_table(spark, data_dir, "closed_positions").withColumns(
+        {"realized_pnl": numbers.parse_number(text), "bad_amount": garbled}
+    )
 
 
 def cum_realized_pnl(spark: SparkSession, data_dir: str, cutoff_year: int = 2024) -> DataFrame:

@@ -69,8 +69,10 @@ SELECT point_id, epoch_s, {sql.at_epoch("epoch_s")} AS datetime_utc FROM pnl_poi
 """
 
 STRICT_NUMBER = f"""
-SELECT realized_pnl, count(*) AS n_rows FROM closed_positions
-WHERE realized_pnl NOT IN ('', 'NaN') AND {sql.number("realized_pnl")} IS NULL GROUP BY ALL
+SELECT * REPLACE ({sql.number("realized_pnl")} AS realized_pnl),
+    CASE WHEN realized_pnl NOT IN ('', 'NaN') AND {sql.number("realized_pnl")} IS NULL
+        THEN realized_pnl END AS bad_amount
+FROM closed_positions
 """
 
 CUM_REALIZED_PNL = running_pnl_since("epoch(DATE '2024-01-01')")

@@ -37,7 +37,8 @@ class Feed:
 
     A body is an array of records. A `single_record` feed may also send a bare object, and only
     its first record counts. With `keeps_unlisted`, fields that are neither listed nor
-    `discarded` are passed on as a JSON object in the column `extra_fields`.
+    `discarded` are passed on as a JSON object in the column `extra_fields`. With `keeps_text`, all
+    but the `discarded` ones are, in the column `record`.
     """
 
     table: str
@@ -45,6 +46,7 @@ class Feed:
     paged: bool = False
     single_record: bool = False
     keeps_unlisted: bool = False
+    keeps_text: bool = False
     discarded: tuple[str, ...] = ()
 
     @property
@@ -60,6 +62,14 @@ class Feed:
         """The same feed with fewer fields, so that the parser skips the others."""
         return replace(self, fields=tuple(map(self.field, columns)), keeps_unlisted=False)
 
+    def with_unlisted(self) -> Feed:
+        """The same feed, passing on the fields that it does not list."""
+        return replace(self, keeps_unlisted=True)
+
+    def with_text(self) -> Feed:
+        """The same feed, passing on each whole record."""
+        return replace(self, keeps_text=True)
+
     def outline(self) -> Feed:
         """The same feed reduced to what it takes to check that a body is well formed."""
         return self.only(self.fields[0].column)

@@ -8,7 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddslens.functions.json_text import TEXT_MAP, is_json, parse_first_object, parse_objects
+from oddslens.functions.json_text import (
+    TEXT_MAP,
+    element_texts,
+    is_json,
+    parse_first_object,
+    parse_objects,
+    without_members,
+)
 from oddslens.functions.text import is_blank
 from oddslens.operators.selection import first_per_key, stack, with_computed
 from oddslens.sources.feeds import Feed
@@ -16,6 +23,7 @@ from oddslens.sources.tables import write_report
 
 HTTP_OK = 200
 EXTRA_FIELDS = "extra_fields"
+RECORD = "record"
 
 
 class Ingested(NamedTuple):
@@ -39,24 +47,58 @@ def usable(responses: DataFrame, feed: Feed) -> DataFrame:
     return responses.where(F.isnotnull(_records(feed.outline())))
 
 
+def about_wallet(rows: DataFrame, wallet: str | None, column: str = "request_key") -> DataFrame:
+    """The rows of one wallet, or all rows for None. An empty wallet is refused."""
+    if wallet == "":
+        raise ValueError("the wallet must not be empty")
+    return rows if wallet is None else rows.where(F.col(column) == wallet)
+
+
 def _records(feed: Feed) -> Column:
     body = F.col("body")
-    text_fields = ",".join(f"`{field.json_name}`:string" for field in feed.fields)
-    parse = parse_first_object if feed.single_record else parse_objects
-    records = parse(body, f"struct<{text_fields}>")
     if feed.keeps_unlisted:
+        records = _records_with_unlisted(body, feed)
+    else:
+        parse = parse_first_object if feed.single_record else parse_objects
+        records = parse(body, _record_type(feed))
+    if feed.keeps_text:
         records = F.zip_with(
             records,
-            parse(body, TEXT_MAP),
-            lambda record, fields: record.withField(EXTRA_FIELDS, _unlisted(fields, feed)),
+            F.from_json(body, "array<string>"),
+            lambda record, text: record.withField(RECORD, without_members(text, feed.discarded)),
         )
     return F.when(F.col("http_status") == HTTP_OK, records)
 
 
-def _unlisted(fields: Column, feed: Feed) -> Column:
-    known = [field.json_name for field in feed.fields] + list(feed.discarded)
-    unlisted = F.map_filter(fields, lambda name, _: ~name.isin(known))
-    return F.when(F.size(unlisted) > 0, F.to_json(unlisted))
+def _record_type(feed: Feed) -> str:
+    return f"struct<{','.join(f'`{field.json_name}`:string' for field in feed.fields)}>"
+
+
+def _records_with_unlisted(body: Column, feed: Feed) -> Column:
+    """One parse, as maps, gives the listed fields and shows which records have any others.
+
+    Only those are read again, since a map of texts has lost their JSON types.
+    """
+    listed = [field.json_name for field in feed.fields]
+    known = [*listed, *feed.discarded]
+    known_names = F.lit(known)
+
+    def is_unusual(fields: Column) -> Column:
+        return F.size(F.array_intersect(F.map_keys(fields), known_names)) < F.size(fields)
+
+    def record(fields: Column, text: Column) -> Column:
+        extra = F.when(F.size(F.array_except(F.map_keys(fields), known_names)) > 0, text)
+        reread = F.from_json(text, _record_type(feed))
+        looked_up = [fields[name].alias(name) for name in listed]
+        return F.when(
+            is_unusual(fields), reread.withField(EXTRA_FIELDS, without_members(extra, known))
+        ).when(F.isnotnull(fields), F.struct(*looked_up, F.lit(None).alias(EXTRA_FIELDS)))
+
+    def records(maps: Column) -> Column:
+        texts = F.when(F.exists(maps, is_unusual), F.from_json(body, "array<string>"))
+        return F.zip_with(maps, texts.otherwise(F.array()), record)
+
+    return F.get(F.transform(F.array(parse_objects(body, TEXT_MAP)), records), 0)
 
 
 def latest_answers(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -64,16 +106,28 @@ def latest_answers(responses: DataFrame, feed: Feed) -> DataFrame:
 
     Bodies are parsed once, before the shuffle, which then carries only the feed's fields.
     """
+    return _newest_usable(decode(responses, feed), feed)
+
+
+def latest_elements(responses: DataFrame, feed: Feed) -> DataFrame:
+    """The request, `pos` and unchanged JSON `record` of every element of the `latest_answers`."""
+    elements = F.when(F.col("http_status") == HTTP_OK, element_texts(F.col("body")))
+    answers = _newest_usable(with_computed(responses, "records", elements), feed)
+    return answers.select(*feed.request, F.posexplode("records").alias("pos", RECORD))
+
+
+def _newest_usable(decoded: DataFrame, feed: Feed) -> DataFrame:
     newest_usable = [F.isnull("records"), F.desc("response_id")]
-    return first_per_key(decode(responses, feed).drop("body"), feed.request, newest_usable)
+    return first_per_key(decoded.drop("body"), feed.request, newest_usable)
 
 
 def record_columns(record: Column, feed: Feed) -> list[Column]:
     """The typed columns of one decoded record."""
-    columns = [field.read(record).alias(field.column) for field in feed.fields]
-    if feed.keeps_unlisted:
-        columns.append(record[EXTRA_FIELDS].alias(EXTRA_FIELDS))
-    return columns
+    passed_on = {EXTRA_FIELDS: feed.keeps_unlisted, RECORD: feed.keeps_text}
+    return [
+        *[field.read(record).alias(field.column) for field in feed.fields],
+        *[record[name].alias(name) for name, is_kept in passed_on.items() if is_kept],
+    ]
 
 
 def unnest(decoded: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
