@@ -30,9 +30,14 @@ def wallet_features(trades: DataFrame, tags: DataFrame) -> DataFrame:
     return activity.join(tag_features(trades, tags), "proxy_wallet", "left")
 
 
+def steady_tag_features(features: DataFrame) -> DataFrame:
+    """The three numeric topic features, ready to be binned."""
+    return features.select([_steady(name).alias(name) for name in TAG_FEATURES])
+
+
 def tag_histograms(features: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
     """Histograms of the three numeric topic features."""
-    return histograms(features.select([_steady(name).alias(name) for name in TAG_FEATURES]), bins)
+    return histograms(steady_tag_features(features), bins)
 
 
 def profiles(features: DataFrame, results: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ def long_format(rows: DataFrame, features: Sequence[str], keep: Sequence[str] =
 
 
 def histograms(rows: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
+    """As `stored_histograms`, for rows that are too costly to compute twice."""
+    return stored_histograms(materialize(rows.select(numeric_columns(rows))), bins)
+
+
+def stored_histograms(rows: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
     """`(feature, bin, lo, hi, n)` for every numeric column that has a value, empty bins included.
 
     Bins follow NumPy: each holds `lo <= value < hi`, the last also holds the maximum, and a
@@ -36,7 +41,7 @@ def histograms(rows: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
         raise ValueError(f"a histogram needs at least one bin, got {bins}")
     features = numeric_columns(rows)
     as_doubles = [finite(F.col(name).cast("double")).alias(name) for name in features]
-    values = materialize(rows.select(as_doubles))
+    values = rows.select(as_doubles)
     extremes = values.agg(*map(F.min, features), *map(F.max, features)).first()
     axes = [
         _axis(name, smallest, largest)

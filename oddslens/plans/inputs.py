@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddslens.analytics.profiles import wallet_features
 from oddslens.analytics.realized import wallet_results
 from oddslens.ingest import archives, catalog
-from oddslens.sources.csv_files import read_stage_csv
+from oddslens.sources.csv_files import import_stage_csv
 from oddslens.sources.tables import read_table
 
 # Reports that look back from a moment use this one unless told otherwise, so that they repeat.
@@ -16,7 +16,7 @@ DEFAULT_AS_OF = "2025-12-01"
 
 def raw_trades(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """The trade archive, or a `trades_data` CSV in its place."""
-    return read_stage_csv(spark, csv_path) if csv_path else read_table(spark, data_dir, "trades")
+    return import_stage_csv(spark, csv_path) if csv_path else read_table(spark, data_dir, "trades")
 
 
 def trades(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def tags(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """The market-to-tag bridge, from the catalogs or from a `market_info` CSV."""
     if csv_path:
-        return catalog.wide_market_tags(read_stage_csv(spark, csv_path))
+        return catalog.wide_market_tags(import_stage_csv(spark, csv_path))
     return catalog.market_tags(topics(spark, data_dir))
 
 

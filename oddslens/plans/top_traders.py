@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from oddslens.ingest.leaderboards import DEFAULT_BOARD, STANDING_COLUMNS, Selection
-from oddslens.ingest.paging import PagingRules
+from oddslens.ingest.paging import MAX_TRADE_OFFSET, PagingRules
 from oddslens.plans import inputs
 from oddslens.sources.feeds import CORE_TRADE_COLUMNS
-from oddslens.sources.storage import output_folder
+from oddslens.sources.responses import Ingested
+from oddslens.sources.storage import materialize, output_folder
 from oddslens.study import Study
 
 
@@ -19,11 +20,19 @@ def _study(
     board: str,
     n_wallets: int,
     cutoff_year: int = 2022,
+    max_offset: int | None = MAX_TRADE_OFFSET,
 ) -> Study:
-    folder, rules = output_folder(spark, output_dir), PagingRules(cutoff_year)
+    folder, rules = output_folder(spark, output_dir), PagingRules(cutoff_year, max_offset)
     return Study(spark, data_dir, folder, Selection.parse(board), n_wallets, rules)
 
 
+def _delivered(study: Study, name: str, table: Ingested) -> DataFrame:
+    """Write a hand-off and return its typed rows, computing them once for both."""
+    rows = materialize(table.rows)
+    study.deliver(name, table._replace(rows=rows))
+    return rows
+
+
 def top_trader_trades(
     spark: SparkSession,
     data_dir: str,
@@ -31,13 +40,15 @@ def top_trader_trades(
     board: str = DEFAULT_BOARD,
     n_wallets: int = 100,
     cutoff_year: int = 2022,
+    max_offset: int | None = MAX_TRADE_OFFSET,
 ) -> DataFrame:
     """Collect the trades of a leaderboard's top wallets, each with its wallet's standing.
 
-    Writes `trades_data` as CSV, with every payload field but the trader's profile.
+    Writes `trades_data` as CSV, with every payload field but the trader's profile. A `max_offset`
+    of None lifts the cap on each wallet's history.
     """
-    study = _study(spark, data_dir, output_dir, board, n_wallets, cutoff_year)
-    trades = study.collect_trades(study.board())
+    study = _study(spark, data_dir, output_dir, board, n_wallets, cutoff_year, max_offset)
+    trades = _delivered(study, "trades_data", study.trades(study.board()))
     return trades.select("trader", "page_offset", "pos", *CORE_TRADE_COLUMNS, *STANDING_COLUMNS)
 
 
@@ -50,7 +61,7 @@ def top_trader_pnl(
 ) -> DataFrame:
     """Collect the profit series of a leaderboard's top wallets, and write it as `pnl_data`."""
     study = _study(spark, data_dir, output_dir, board, n_wallets)
-    return study.collect_pnl(study.board())
+    return _delivered(study, "pnl_data", study.pnl(study.board()))
 
 
 def market_info(
@@ -61,7 +72,8 @@ def market_info(
     Writes `market_info` as CSV. The trades are the archive's, or those in `trades_csv`.
     """
     study = Study(spark, data_dir, output_folder(spark, output_dir))
-    return study.enrich_markets(inputs.raw_trades(spark, data_dir, trades_csv))
+    trades = inputs.raw_trades(spark, data_dir, trades_csv)
+    return _delivered(study, "market_info", study.markets(trades))
 
 
 def top_trader_study(
@@ -71,6 +83,7 @@ def top_trader_study(
     board: str = DEFAULT_BOARD,
     n_wallets: int = 100,
     cutoff_year: int = 2022,
+    max_offset: int | None = MAX_TRADE_OFFSET,
     stage: str | None = None,
 ) -> DataFrame:
     """Collect the top wallets' trades, enrich their markets, and describe how they trade.
@@ -78,7 +91,7 @@ def top_trader_study(
     Run again after a stop, it goes on from the last finished stage. `stage` runs one alone
     (collect, enrich or describe) and returns that stage's main table.
     """
-    study = _study(spark, data_dir, output_dir, board, n_wallets, cutoff_year)
+    study = _study(spark, data_dir, output_dir, board, n_wallets, cutoff_year, max_offset)
     study.run(only=stage)
     if stage in ("collect", "enrich"):
         return study.read("trades_data" if stage == "collect" else "market_info")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from oddslens.sources.storage import store
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -58,3 +60,12 @@ def read_csv(
 def read_stage_csv(spark: SparkSession, path: str) -> DataFrame:
     """A `trades_data` or `market_info` file as text, under either spelling of its headers."""
     return read_csv(spark, path, renames=SERVICE_HEADERS)
+
+
+def import_stage_csv(spark: SparkSession, path: str) -> DataFrame:
+    """As `read_stage_csv`, parsed once into Parquet.
+
+    Quoted line breaks leave a whole CSV file to one task, whereas every later scan of the copy is
+    split by size and reads only the columns that it needs.
+    """
+    return store(read_stage_csv(spark, path))

@@ -11,9 +11,10 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddslens.analytics.activity import ACTIVITY_FEATURES
-from oddslens.analytics.profiles import tag_histograms, wallet_features
+from oddslens.analytics.profiles import steady_tag_features, wallet_features
 from oddslens.concurrency import side_by_side
 from oddslens.ingest import leaderboards
 from oddslens.ingest.archives import valid_trades
@@ -21,8 +22,8 @@ from oddslens.ingest.catalog import describe_markets, traded_markets, wide_marke
 from oddslens.ingest.leaderboards import Selection
 from oddslens.ingest.paging import PagingRules
 from oddslens.ingest.profits import pnl_series
-from oddslens.ingest.trades import paged_history
-from oddslens.operators.histograms import histograms
+from oddslens.ingest.trades import oldest_first, paged_history
+from oddslens.operators.histograms import stored_histograms
 from oddslens.sources.csv_files import read_stage_csv, write_csv
 from oddslens.sources.feeds import TRADES
 from oddslens.sources.responses import Ingested, report_unanswered
@@ -32,6 +33,7 @@ from oddslens.sources.tables import read_table, write_table
 logger = logging.getLogger(__name__)
 
 STAGES = ("collect", "enrich", "describe")
+_STAGE_OF = {"trades_data": 0, "pnl_data": 0, "market_info": 1}
 
 
 @dataclass(frozen=True)
@@ -63,20 +65,22 @@ class Study:
         for index in todo:
             logger.info("running stage %s", STAGES[index])
             # Recorded first, since overwriting this stage's files also outdates the later ones.
-            write_marker(self.spark, self._progress_path, self._progress(index))
+            self._record(index)
             getattr(self, STAGES[index])()
-            write_marker(self.spark, self._progress_path, self._progress(index + 1))
+            self._record(index + 1)
 
     def collect(self) -> None:
         """Stage 1."""
         board = self.board()
         side_by_side(
-            self.spark, lambda: self.collect_trades(board), lambda: self.collect_pnl(board)
+            self.spark,
+            lambda: self.deliver("trades_data", self.trades(board)),
+            lambda: self.deliver("pnl_data", self.pnl(board)),
         )
 
     def enrich(self) -> None:
         """Stage 2."""
-        self.enrich_markets(self.read("trades_data"))
+        self.deliver("market_info", self.markets(self.read("trades_data")))
 
     def describe(self) -> None:
         """Stage 3."""
@@ -84,11 +88,14 @@ class Study:
         trades = materialize(valid_trades(self.read("trades_data").select(needed)))
         features = wallet_features(trades, wide_market_tags(self.read("market_info")))
         features = write_table(features, self.path("wallet_features"))
-        activity = features.select(*ACTIVITY_FEATURES)
+
+        def write_histograms(values: DataFrame, name: str) -> None:
+            write_table(stored_histograms(values), self.path(name))
+
         side_by_side(
             self.spark,
-            lambda: write_table(histograms(activity), self.path("activity_histograms")),
-            lambda: write_table(tag_histograms(features), self.path("tag_histograms")),
+            lambda: write_histograms(features.select(*ACTIVITY_FEATURES), "activity_histograms"),
+            lambda: write_histograms(steady_tag_features(features), "tag_histograms"),
         )
 
     def board(self) -> Ingested:
@@ -97,26 +104,37 @@ class Study:
         entries = leaderboards.read_boards(pages, [self.selection], self.n_wallets)
         return entries._replace(rows=leaderboards.standings(entries.rows))
 
-    def collect_trades(self, board: Ingested) -> DataFrame:
-        """Write and return `trades_data`: the board's trades, each with its wallet's standing."""
+    def trades(self, board: Ingested) -> Ingested:
+        """The rows of `trades_data`: the board's trades, each with its wallet's standing."""
         pages = leaderboards.responses_for(self._input("trade_pages"), board.rows)
         history = paged_history(pages, self.rules, TRADES)
-        trades = history.rows.join(board.rows, "trader")
-        in_order = _by_wallet(trades, "datetime_utc", "page_offset", "pos")
-        return self._deliver("trades_data", in_order, board, history)
+        lay_out = _by_wallet if self.rules.bounds_trades else oldest_first
+        in_order = lay_out(history.rows.join(board.rows, "trader"), "page_offset", "pos")
+        return Ingested(in_order, board.unanswered.union(history.unanswered))
 
-    def collect_pnl(self, board: Ingested) -> DataFrame:
-        """Write and return `pnl_data`: the board's profit readings, with the same standings."""
+    def pnl(self, board: Ingested) -> Ingested:
+        """The rows of `pnl_data`: the board's profit readings, with the same standings."""
         series = pnl_series(leaderboards.responses_for(self._input("pnl_responses"), board.rows))
         in_order = _by_wallet(series.rows.join(board.rows, "trader"), "seq")
-        return self._deliver("pnl_data", in_order.drop("seq"), board, series)
+        return Ingested(in_order.drop("seq"), board.unanswered.union(series.unanswered))
 
-    def enrich_markets(self, trades: DataFrame) -> DataFrame:
-        """Write and return `market_info` for the markets of some trades."""
-        described = describe_markets(
+    def markets(self, trades: DataFrame) -> Ingested:
+        """The rows of `market_info` for the markets of some trades."""
+        return describe_markets(
             traded_markets(trades), self._input("market_responses"), self._input("event_responses")
         )
-        return self._deliver("market_info", described.rows, described)
+
+    def deliver(self, name: str, table: Ingested) -> None:
+        """Write a hand-off, and the requests that it had to do without.
+
+        Whoever writes it, its stage and all later ones no longer count as finished.
+        """
+        self._record(min(self._finished_stages(), _STAGE_OF[name]))
+        side_by_side(
+            self.spark,
+            lambda: write_csv(table.rows, self.path(name)),
+            lambda: report_unanswered(self.folder, table, name=f"{name}_unanswered"),
+        )
 
     def path(self, name: str) -> str:
         """Where one of the study's outputs lies."""
@@ -129,15 +147,9 @@ class Study:
     def _input(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def _deliver(self, name: str, rows: DataFrame, *sources: Ingested) -> DataFrame:
-        """Write a hand-off and the requests that it had to do without; return its typed rows."""
-        rows = materialize(rows)
-        side_by_side(
-            self.spark,
-            lambda: write_csv(rows, self.path(name)),
-            lambda: report_unanswered(self.folder, *sources, name=f"{name}_unanswered"),
-        )
-        return rows
+    def _record(self, n_finished: int) -> None:
+        if read_marker(self.spark, self._progress_path) != self._progress(n_finished):
+            write_marker(self.spark, self._progress_path, self._progress(n_finished))
 
     @property
     def _progress_path(self) -> str:
@@ -152,6 +164,7 @@ class Study:
         return next((n for n in range(len(STAGES) + 1) if record == self._progress(n)), 0)
 
 
-def _by_wallet(rows: DataFrame, *order: str) -> DataFrame:
-    """Gather and sort each wallet's rows, whose number the paging cap or one response bounds."""
-    return rows.repartition("trader").sortWithinPartitions("trader", *order)
+def _by_wallet(rows: DataFrame, *tie_breakers: str) -> DataFrame:
+    """As `oldest_first` without its sampling pass, for wallets that a cap or a response bounds."""
+    order = ["trader", F.asc_nulls_last("datetime_utc"), *tie_breakers]
+    return rows.repartition("trader").sortWithinPartitions(*order)

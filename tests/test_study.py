@@ -12,6 +12,7 @@ from oddslens import cli, study
 from oddslens.jobs import all_jobs
 from oddslens.plans import response_steps, top_traders
 from oddslens.sources.feeds import PROFILE_FIELDS
+from tests.building import deliver, page_of, response
 from tests.comparing import assert_same, rows_of, run_sql, sql_of
 from tests.interrupting import Stop
 
@@ -46,6 +47,25 @@ def test_a_stopped_study_goes_on_after_its_last_finished_stage(spark, awkward, t
         assert spark.read.parquet(str(tmp_path / name)).count() == 50 * n_features
 
 
+def test_a_study_does_not_resume_from_files_that_another_job_replaced(spark, awkward, tmp_path):
+    top_traders.top_trader_study(spark, awkward, str(tmp_path), stage="collect")
+    top_traders.top_trader_trades(spark, awkward, str(tmp_path), cutoff_year=2100)
+    resumed = top_traders.top_trader_study(spark, awkward, str(tmp_path))
+    assert_same(resumed, run_sql(sql_of(top_traders.top_trader_study), awkward))
+
+
+def test_the_cap_on_a_history_can_be_lifted_from_the_command_line(spark, tmp_path):
+    data_dir = deliver(
+        tmp_path,
+        leaderboard_pages=[response("OVERALL/ALL/PNL", [{"proxyWallet": "w"}])],
+        trade_pages=[response("w", page_of("ab")), response("w", page_of("cad"), 50_000)],
+    )
+    saved = str(tmp_path / "saved")
+    with patch.object(cli, "build_session", return_value=spark):
+        cli.main(["top_trader_trades", data_dir, "--max-offset", "none", "--save", saved])
+    assert rows_of(spark.read.parquet(saved), "transaction_hash") == list(zip("abc"))
+
+
 def test_collected_files_hold_each_wallet_together_and_oldest_first(spark, tiny, tmp_path):
     trades = top_traders.top_trader_study(spark, tiny, str(tmp_path), stage="collect")
     assert {"side", "asset", "price", "title", "board_rank"} <= set(trades.columns)
