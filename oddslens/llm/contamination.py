@@ -170,9 +170,9 @@ def _prefixes(windows: DataFrame, docs: DataFrame, rule: Overlap) -> DataFrame:
         F.posexplode("shingles").alias("offset", "shingle"),
     )
     counts = _corpus_counts(docs, _sieve_of(shingles))
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
-    ranked = shingles.join(counts, "shingle", "left")
-    ranked = ranked.withColumn("rank", F.row_number().over(by_rarity))
+    by_rarity = Window.partitionBy("window").orderBy("count", "shingle", "offset")
+    counted = shingles.join(counts, "shingle", "left").fillna({"count": 0})
+    ranked = counted.withColumn("rank", F.row_number().over(by_rarity))
     return ranked.where("rank <= n_spare + 1 AND count > 0").drop("rank", "count")
 
 

@@ -128,9 +128,10 @@ def _expected_tokens(
         tokens = np.zeros(n_domains)
         for batch in batches:
             posteriors = flat(batch["posteriors"]).reshape(len(batch), n_domains)
-            tokens += _rates(posteriors, steps, max_rate) * batch["n_tokens"].to_numpy() @ posteriors
+            drawn = _rates(posteriors, steps, max_rate) * batch["n_tokens"].to_numpy()
+            tokens += drawn @ posteriors
         yield pa.record_batch({"domain": np.arange(n_domains), "tokens": tokens})
 
-    sums = members.mapInArrow(add_up, "domain bigint, tokens double").groupBy("domain").sum("tokens")
-    totals = dict(sums.collect())
+    sums = members.mapInArrow(add_up, "domain bigint, tokens double")
+    totals = dict(sums.groupBy("domain").sum("tokens").collect())
     return np.array([totals.get(domain, 0.0) for domain in range(n_domains)])

@@ -61,6 +61,8 @@ def quality_score(model: ByteNetwork) -> Column:
     return text_function(lambda texts: pa.array(model.probabilities(texts)), "double")("text")
 
 
-def drop_low_quality(docs: DataFrame, model: ByteNetwork, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: ByteNetwork, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The documents that score `min_score` or more, unchanged."""
     return docs.where(quality_score(model) >= min_score)

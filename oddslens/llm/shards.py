@@ -82,9 +82,7 @@ class Shards:
         return shards.applyInArrow(extend, StructType([*kept, *added]))
 
 
-def answer(
-    questions: DataFrame, reply: Callable[[Entries], Entries], fields: str
-) -> DataFrame:
+def answer(questions: DataFrame, reply: Callable[[Entries], Entries], fields: str) -> DataFrame:
     """Send `reply(entries)` of every bucket back to the shards that their `shard` names."""
 
     def send(key: tuple, asked: pa.Table) -> pa.Table:

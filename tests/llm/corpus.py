@@ -32,7 +32,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def prose(seed, n_words: int) -> list[str]:
     """Words that no other seed gives, and that hardly repeat."""
     random = Random(seed)
-    return ["".join(random.choices(ascii_lowercase, k=random.randint(4, 11))) for _ in range(n_words)]
+    sizes = (random.randint(4, 11) for _ in range(n_words))
+    return ["".join(random.choices(ascii_lowercase, k=size)) for size in sizes]
 
 
 def text_of(*parts: list[str]) -> str:

@@ -38,8 +38,8 @@ def test_hostile_texts_and_roles_round_trip_and_forge_no_marker(spark):
     random = Random(0)
     roles = ["user", "assistant", "assistant", "", "<|message|>", "tool<"]
     talks = [
-        [(random.choice(roles), "".join(random.choices(PIECES, k=i % 9))) for i in range(n % 12 + 1)]
-        for n in range(300)
+        [(random.choice(roles), "".join(random.choices(PIECES, k=i % 9))) for i in range(n_turns)]
+        for n_turns in [*range(1, 13)] * 25
     ]
     rows = [(n, i, *turn) for n, talk in enumerate(talks) for i, turn in enumerate(talk)]
     random.shuffle(rows)
@@ -52,7 +52,7 @@ def test_hostile_texts_and_roles_round_trip_and_forge_no_marker(spark):
 
 def test_nulls_ties_repeats_and_a_very_long_text(spark):
     long = "<" + "\\" * 1_000_000
-    expected = [("", "c"), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", ""), ("x", long)]
+    expected = [("", "c"), *[("user", text) for text in "aab"], ("assistant", ""), ("x", long)]
     rows = [(None, None, "x", long), (None, 1, "assistant", None), (None, 0, None, "c")]
     rows += [(None, 0, "user", text) for text in "baa"]
     parts = read_back(formatted(spark, rows))

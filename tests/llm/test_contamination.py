@@ -47,7 +47,7 @@ def test_overlap_equals_brute_force_with_short_items_shared_windows_and_odd_rows
 
     texts = [text_of(prose(i, i % 5), excerpt(), prose(-i, 9 * i), excerpt()) for i in range(90)]
     texts += [", ".join(questions[20]).upper(), "two-words lone_", "a b c d", "nameless item"]
-    texts += ["ha " * 12, "ha " * 40, text_of(["lone"], prose(1, 19)), text_of(["lone"], prose(1, 20))]
+    texts += ["ha " * 12, "ha " * 40, *[text_of(["lone"], prose(1, n)) for n in (19, 20)]]
     rows = [*enumerate(texts), *odd_rows(), (None, "lone"), (3, texts[3])]
     found = benchmark_overlap(documents(spark, rows), benchmark(spark, items)).drop("row", "spans")
     assert in_order(found.collect()) == in_order(overlap_by_brute_force(rows, items))

@@ -87,8 +87,9 @@ def test_markup_is_decoded_however_broken(html, text):
     assert main_text(html) == text
 
 
-PIECES = """<p> </p> <div> </div> <article> <main> <h1> <li> <td> <tr> <br> <nav> </body> </html> <b>
-    </b> <svg> </svg> <script> <!-- --> <![ < > & &#x word""".split() + ["<a href=x>", "<p hidden>"]
+PIECES = """<p> </p> <div> </div> <article> <main> <h1> <li> <td> <tr> <br> <nav> </body> </html>
+    <b> </b> <svg> </svg> <script> <!-- --> <![ < > & &#x word""".split()
+PIECES += ["<a href=x>", "<p hidden>"]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)

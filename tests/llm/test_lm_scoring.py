@@ -23,7 +23,10 @@ def fifth():
 
 
 def counts_by_brute_force(rows):
-    docs = [(i, i is not None and i % 5 == 0, [*words_of(lower_case(text)), None]) for i, text in rows]
+    docs = [
+        (doc_id, doc_id is not None and doc_id % 5 == 0, [*words_of(lower_case(text)), None])
+        for doc_id, text in rows
+    ]
     counts = Counter(token for _, held_out, tokens in docs if not held_out for token in tokens)
     total = counts.total()
     for doc_id, held_out, tokens in docs:

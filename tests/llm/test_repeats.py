@@ -47,15 +47,16 @@ def test_cuts_equal_brute_force_at_every_alignment_and_on_odd_rows(spark, width)
 
 def test_repeats_are_maximal_and_name_their_source(spark):
     first, second = prose(1, 120), prose(2, 50)
-    rows = [(1, text_of(first)), (2, text_of(second)), (3, text_of(["a"], first[7:], ["b"], second))]
+    both = text_of(["a"], first[7:], ["b"], second)
+    rows = [(1, text_of(first)), (2, text_of(second)), (3, both)]
     (last,) = with_repeats(documents(spark, rows)).where("doc_id = 3").collect()
     assert list(map(tuple, last.repeats)) == [(1, 113, 1), (115, 50, 2)]
 
 
 def test_removing_keeps_the_layout_and_the_other_columns(spark):
     passage = text_of(prose(1, 50))
-    rows = [(1, passage), (2, f" Title\n\n{passage}\nThe  end.\n"), (3, passage), (4, None), (5, " ")]
-    docs = documents(spark, rows)
+    rows = [(1, passage), (2, f" Title\n\n{passage}\nThe  end.\n"), (3, passage)]
+    docs = documents(spark, [*rows, (4, None), (5, " ")])
     cut = remove_repeats(docs)
     assert cut.columns == docs.columns
     assert rows_of(cut, "doc_id", "text", "n_words") == [
