@@ -61,21 +61,24 @@ def markets_per_wallet(trades: DataFrame) -> DataFrame:
     )
 
 
-def activity_features(trades: DataFrame, n_markets: DataFrame | None = None) -> DataFrame:
-    """Nine activity features per wallet, all exact. Pass `markets_per_wallet` if it is at hand.
-
-    Trades are counted per length of gap before a wallet's slices meet for the median. Its gaps
-    add up to its time span, so they take at most sqrt(2 * span) distinct values however often it
-    trades: about 18,000 for five years of whole seconds.
-    """
-    by_gap = wallet_timelines(trades).subtotals(
+def gap_counts(trades: DataFrame) -> DataFrame:
+    """Each wallet's trades counted per length of the gap before them, marked for the median."""
+    timelines = wallet_timelines(trades)
+    by_gap = timelines.subtotals(
         ["intertrade_s"],
         F.count("*").alias("n_trades"),
         F.count_if(opens_day()).alias("active_days"),
         *first_and_last(),
     )
+    # Only a wallet whose trades had to be sliced can have too many different gaps for one task.
+    in_order = OrderedRows.of if timelines.sliced else OrderedRows.of_small_keys
+    return with_median_marks(in_order(by_gap, ["proxy_wallet"], ["intertrade_s"]), "n_trades")
+
+
+def activity_features(trades: DataFrame, n_markets: DataFrame | None = None) -> DataFrame:
+    """Nine activity features per wallet, all exact. Pass `markets_per_wallet` if it is at hand."""
     timing = (
-        with_median_marks(by_gap, ["proxy_wallet"], "intertrade_s", frequency="n_trades")
+        gap_counts(trades)
         .groupBy("proxy_wallet")
         .agg(
             F.sum("n_trades").alias("n_trades"),

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.operators.running import (
     OrderedRows,
+    key_sum,
     max_before,
     row_number,
     running_max,
@@ -44,19 +45,11 @@ def with_average_rank(rows: DataFrame, keys: Sequence[str], **names: str) -> Dat
     return ranked
 
 
-def with_median_marks(
-    counts: DataFrame, keys: Sequence[str], value: str, frequency: str
-) -> DataFrame:
-    """Prepare rows that each stand for `frequency` equal values for `median_of_marked`.
-
-    A key's rows are sorted in one task, so this is for keys with a bounded number of distinct
-    values. For any others, use `exact_quantiles`.
-    """
-    n = F.when(F.isnotnull(value), F.col(frequency))
-    in_order = Window.partitionBy(*keys).orderBy(value)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumn("_past_half", 2 * F.sum(n).over(so_far) - F.sum(n).over(whole_key))
+def with_median_marks(counts: OrderedRows, frequency: str) -> DataFrame:
+    """Prepare rows in order of value, each for `frequency` equal ones, for `median_of_marked`."""
+    n = F.when(F.isnotnull(counts.order[0]), F.col(frequency))
+    summed = counts.running(_so_far=running_sum(n), _all=key_sum(n)).rows
+    return summed.withColumn("_past_half", 2 * F.col("_so_far") - F.col("_all"))
 
 
 def median_of_marked(value: str) -> Column:

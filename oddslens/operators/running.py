@@ -22,12 +22,16 @@ _ROW = "_row"
 
 
 class Running(NamedTuple):
-    """A running value, stated so that slices can compute it apart and be joined up."""
+    """A running value, stated so that slices can compute it apart and be joined up.
+
+    A slice is handed the summary of the slices up to `reach` places after it.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     value: Column
     summarise: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
+    reach: int = -1
 
 
 def _add(carried: Column, own: Column) -> Column:
@@ -48,6 +52,12 @@ def running_sum(value: Column) -> Running:
     return Running(lambda w: F.sum(value).over(_through(w, 0)), value, F.sum, _add)
 
 
+def key_sum(value: Column) -> Running:
+    """The sum of the non-null values of the row's whole key."""
+    end = Window.unboundedFollowing
+    return Running(lambda w: F.sum(value).over(_through(w, end)), value, F.sum, F.coalesce, end)
+
+
 def running_min(value: Column) -> Running:
     """The smallest non-null value up to and including the row."""
     return Running(lambda w: F.min(value).over(_through(w, 0)), value, F.min, F.least)
@@ -159,11 +169,10 @@ class OrderedRows:
         totals = self.frame.groupBy(*self._slice_keys, *by).agg(*aggregates)
         return totals.withColumn("slice", F.col(SLICE) if self.sliced else F.lit(0)).drop(SLICE)
 
-    @property
-    def rest_of_slice(self) -> WindowSpec:
-        """The window of the rows that follow a row within its slice."""
+    def rest_of_slice(self, *by: str) -> WindowSpec:
+        """The window of the rows that follow a row within its slice, and equal it in `by`."""
         backwards = [part.desc() for part in self.order]
-        return _through(Window.partitionBy(*self._slice_keys).orderBy(*backwards), -1)
+        return _through(Window.partitionBy(*self._slice_keys, *by).orderBy(*backwards), -1)
 
     @property
     def _slice_keys(self) -> list[str]:
@@ -180,9 +189,10 @@ class OrderedRows:
             .groupBy(*self._slice_keys)
             .agg(*[v.summarise(v.value).alias(name) for name, v in values.items()])
         )
-        earlier = _through(Window.partitionBy(*self.keys).orderBy(SLICE), -1)
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = [
-            v.summarise(name).over(earlier).alias(f"_carried_{name}") for name, v in values.items()
+            v.summarise(name).over(_through(slices, v.reach)).alias(f"_carried_{name}")
+            for name, v in values.items()
         ]
         return summaries.select(*self._slice_keys, *carried)
 
