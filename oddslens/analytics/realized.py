@@ -1,22 +1,14 @@
-"""Realized profit, from closed positions or rebuilt from trades."""
+"""Realized profit, from closed positions."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.analytics.topics import with_tags
 from oddslens.functions.numbers import from_millionths, or_zero, sum_amounts, to_millionths
 from oddslens.operators.ranking import with_rank
-from oddslens.operators.running import (
-    OrderedRows,
-    nulls_last,
-    running_min,
-    running_sum,
-    with_running,
-)
+from oddslens.operators.running import nulls_last, running_sum, with_running
 
 _POSITION_DETAILS = ("condition_id", "asset", "outcome_index")
 
@@ -95,62 +87,3 @@ def streaks(positions: DataFrame) -> DataFrame:
         or_zero(F.max(won)).alias("longest_win_run"),
         or_zero(F.max(lost)).alias("longest_loss_run"),
     )
-
-
-def holdings(priced_trades: DataFrame) -> DataFrame:
-    """Open size, average cost and realized profit per wallet and outcome, at average cost.
-
-    A sale never removes more than is held. The ledger reads as a loop over trades but needs none:
-
-    * The holding is the running net size, lifted by the deepest dip below zero so far.
-    * A sale keeps the average cost, so it shrinks the cost of every earlier purchase by the
-      fraction it leaves. What remains of a purchase is its cost times the product of the later
-      fractions, which is a running sum of logarithms from the newest trade back.
-    * Realized profit is the proceeds minus the cost that is no longer held.
-    """
-    position = ["proxy_wallet", "condition_id", "outcome_index"]
-    size, change = F.col("trade_size"), F.col("change")
-    signed_size = F.when(F.col("side") == "BUY", size).when(F.col("side") == "SELL", -size)
-    fills = priced_trades.where(F.col("side").isin("BUY", "SELL")).select(
-        *position,
-        "datetime_utc",
-        "row_id",
-        "price",
-        # Whole millionths, because whether a holding is back at zero must not hang on rounding.
-        F.rint(to_millionths(signed_size)).alias("change"),
-    )
-
-    net, dip, moved, paid = map(F.col, ("net", "dip", "moved", "paid"))
-    held_before, held = net - change - dip, net - dip
-    log_left = F.when(change >= 0, 0.0).when(held > 0, F.ln(held / held_before))
-    ledger = (
-        OrderedRows.of(fills, position, ["datetime_utc", "row_id"])
-        .running(net=running_sum(change))
-        .running(dip=running_min(net - change))
-        .with_columns(log_left=log_left.otherwise(-math.inf))
-        .with_columns(moved=F.greatest(change, -held_before))
-        .with_columns(paid=from_millionths(moved) * F.col("price"))
-    )
-
-    def left_after(later: WindowSpec) -> Column:
-        return F.exp(or_zero(F.sum("log_left").over(later)))
-
-    slices = ledger.with_columns(left=left_after(ledger.rest_of_slice)).subtotals(
-        [],
-        F.count("*").alias("n_trades"),
-        F.sum(F.greatest(paid, F.lit(0)) * F.col("left")).alias("cost"),
-        *[F.sum(name).alias(name) for name in ("moved", "paid", "log_left")],
-    )
-    newest_first = Window.partitionBy(position).orderBy(F.desc("slice"))
-    later_slices = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    open_size = from_millionths(F.sum(moved))
-    return (
-        slices.withColumn("cost", F.col("cost") * left_after(later_slices))
-        .groupBy(position)
-        .agg(
-            F.sum("n_trades").alias("n_trades"),
-            open_size.alias("open_size"),
-            F.try_divide(F.sum("cost"), open_size).alias("avg_cost"),
-            (F.sum("cost") - F.sum(paid)).alias("realized_pnl"),
-        )
-    )

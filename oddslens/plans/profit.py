@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddslens.analytics import pnl_series, rankings, realized
+from oddslens.analytics import ledger, pnl_series, rankings, realized
+from oddslens.analytics.markets import daily_prices
 from oddslens.functions.times import epoch_of
 from oddslens.ingest import archives
 from oddslens.ingest.leaderboards import ALL_SELECTIONS, Selection
@@ -62,7 +63,14 @@ def trader_tag_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 def positions_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each wallet's holdings and realized profit from its trades, at average cost."""
     delivered_once = archives.first_deliveries(inputs.raw_trades(spark, data_dir))
-    return realized.holdings(archives.priced_trades(delivered_once))
+    return ledger.holdings(archives.priced_trades(delivered_once))
+
+
+def pnl_series_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each wallet's daily profit from its trades, valuing holdings at the last close."""
+    raw = inputs.raw_trades(spark, data_dir)
+    trades = archives.priced_trades(archives.first_deliveries(raw))
+    return ledger.daily_pnl(trades, daily_prices(archives.priced_trades(raw)))
 
 
 def pnl_resample(

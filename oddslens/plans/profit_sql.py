@@ -2,6 +2,7 @@
 
 from oddslens.ingest.leaderboards import CATEGORIES
 from oddslens.plans import inputs_sql as sql
+from oddslens.plans.markets_sql import MARKET_DAILY_PRICES
 
 _AS_OF = "TIMESTAMP '2025-12-01'"
 _CLOSING_ORDER = "ORDER BY epoch_s, condition_id, asset, outcome_index, realized_pnl"
@@ -83,7 +84,7 @@ SELECT *, rank() OVER (PARTITION BY tag ORDER BY realized_pnl DESC) AS tag_rank
 )
 """
 
-POSITIONS_FROM_TRADES = f"""
+_LEDGER = f"""
 WITH RECURSIVE {sql.VALID}, fills AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY proxy_wallet, condition_id, outcome_index
                                  ORDER BY datetime_utc, row_id) - 1 AS n_trades
@@ -103,11 +104,38 @@ WITH RECURSIVE {sql.VALID}, fills AS MATERIALIZED (
            (open_size * avg_cost + trade_size * price) / (open_size + trade_size), avg_cost),
         realized_pnl + if(side = 'BUY', 0, least(open_size, trade_size) * (price - avg_cost))
     FROM ledger JOIN fills USING (proxy_wallet, condition_id, outcome_index, n_trades)
-)
+)"""
+
+POSITIONS_FROM_TRADES = f"""{_LEDGER}
 SELECT * REPLACE (CASE WHEN open_size > 0 THEN avg_cost END AS avg_cost) FROM ledger
 QUALIFY n_trades = max(n_trades) OVER (PARTITION BY proxy_wallet, condition_id, outcome_index)
 """
 
+PNL_SERIES_FROM_TRADES = f"""{_LEDGER}, closes AS ({MARKET_DAILY_PRICES}), states AS (
+    SELECT ledger.*, date_utc
+    FROM ledger JOIN (SELECT * REPLACE (n_trades + 1 AS n_trades) FROM fills)
+        USING (proxy_wallet, condition_id, outcome_index, n_trades)
+    QUALIFY n_trades = max(n_trades)
+        OVER (PARTITION BY proxy_wallet, condition_id, outcome_index, date_utc)
+), positions AS (
+    SELECT DISTINCT proxy_wallet, condition_id, outcome_index FROM states
+), days AS (
+    SELECT proxy_wallet, date_utc FROM states
+    UNION SELECT proxy_wallet, date_utc
+    FROM (FROM positions JOIN closes USING (condition_id, outcome_index))
+    ASOF JOIN states USING (proxy_wallet, condition_id, outcome_index, date_utc) WHERE open_size > 0
+), valued AS (
+    FROM (FROM (FROM days JOIN positions USING (proxy_wallet))
+          ASOF JOIN states USING (proxy_wallet, condition_id, outcome_index, date_utc))
+    ASOF JOIN closes USING (condition_id, outcome_index, date_utc)
+)
+SELECT proxy_wallet, date_utc, count(*) FILTER (open_size > 0) AS n_open,
+    sum(open_size * close_price) AS holdings_value, sum(realized_pnl) AS realized_pnl,
+    sum(open_size * (close_price - avg_cost)) AS unrealized_pnl,
+    sum(realized_pnl) + unrealized_pnl AS pnl_value
+FROM valued GROUP BY proxy_wallet, date_utc
+"""
+
 PNL_RESAMPLE = f"""
 WITH {sql.READINGS}
 SELECT trader, time_period, frequency,

@@ -1,13 +1,25 @@
 """The paging rules and market enrichment, on responses made up for the tests."""
 
 import json
+from random import Random
 
 import pytest
 
 from oddslens.ingest.paging import PagingRules
 from oddslens.ingest.trades import paged_history
 from oddslens.operators import joins
-from oddslens.plans import ingestion, quality, response_steps, top_traders
+from oddslens.operators.selection import stack
+from oddslens.plans import (
+    activity,
+    dossiers,
+    ingestion,
+    profit,
+    quality,
+    response_steps,
+    top_traders,
+)
+from oddslens.plans.wallet_steps import strict_number
+from oddslens.sources.feeds import ALL_FEEDS
 from oddslens.sources.tables import read_table
 from tests.building import NEW_YEAR_2024, deliver, page_of, response, table, trade
 from tests.comparing import assert_same, rows_of
@@ -43,6 +55,24 @@ def test_reading_crosses_gaps_and_ends_at_an_empty_page_the_cutoff_or_the_cap(sp
     ]
     assert hashes_kept(spark, pages) == "abc"
     assert hashes_kept(spark, pages, PagingRules(max_offset=None), page_break=False) == "abcz"
+    assert hashes_kept(spark, pages, PagingRules(max_offset=None)) == "abcz"
+
+
+def test_the_page_break_rule_alone_reads_every_page_as_a_plain_loop_would(spark, tmp_path):
+    random, pages, expected = Random(0), [], []
+    for wallet in "vw":
+        seen = set()
+        for page in range(400):
+            hashes = [str(3 * page + random.randint(-6, 6)) for _ in range(page % 6)]
+            hashes += [None] * (page % 7 == 0)
+            pages.append(response(wallet, page_of(hashes, page % 2 or None), 500 * page))
+            for pos, name in enumerate(hashes):
+                if name in seen:
+                    break
+                seen.add(name)
+                expected.append((wallet, 500 * page, pos))
+    kept = response_steps.dedup_trades_page_break(spark, deliver(tmp_path, trade_pages=pages))
+    assert rows_of(kept, "trader", "page_offset", "pos") == expected
 
 
 def test_the_newest_usable_attempt_counts_and_only_needed_failures_are_reported(spark):
@@ -86,6 +116,40 @@ def test_a_board_is_read_in_whole_pages(spark, tmp_path, board, max_entries, wal
     assert "".join(wallet for (wallet,) in rows_of(entries, "proxy_wallet")) == wallets
 
 
+def test_joins_to_the_board_keep_every_wallet_unless_limited(spark, tmp_path):
+    entries = [{"proxyWallet": f"w{rank}", "rank": rank} for rank in range(1, 1201)]
+    data_dir = deliver(
+        tmp_path,
+        leaderboard_pages=[
+            response("OVERALL/ALL/PNL", entries[i : i + 50], i) for i in range(0, 1200, 50)
+        ],
+        trade_pages=[response(wallet, page_of("a")) for wallet in ("w1", "w1200", "unranked")],
+        pnl_responses=[response(wallet, [{"t": 1}]) for wallet in ("w1", "w1200", "unranked")],
+    )
+    for job in (response_steps.trades_with_leaderboard, response_steps.pnl_with_leaderboard):
+        assert rows_of(job(spark, data_dir), "board_rank") == [(1,), (1200,)]
+        assert rows_of(job(spark, data_dir, max_entries=100), "board_rank") == [(1,)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        activity.total_markets_traded,
+        dossiers.wallet_dossier,
+        ingestion.realized_pnl_series,
+        response_steps.scan_closed_positions,
+        response_steps.scan_pnl_points,
+        response_steps.scan_trades,
+    ],
+)
+def test_asking_about_one_wallet_gives_its_rows(spark, tiny, job):
+    everyone = rows_of(job(spark, tiny))
+    wallet = everyone[-1][0]
+    assert rows_of(job(spark, tiny, wallet=wallet)) == [row for row in everyone if row[0] == wallet]
+    with pytest.raises(ValueError, match="must not be empty"):
+        job(spark, tiny, wallet="")
+
+
 def test_realized_profit_skips_repeats_and_rejects_garbled_wallets(spark, tmp_path):
     closed = [("m3", 200, 1), ("m3", 200, "1.0"), ("m4", 100, None), ("m2", 0, -3), ("m1", 0, 5)]
     records = [
@@ -151,22 +215,52 @@ def test_the_landing_table_keeps_unlisted_fields_but_no_profile(spark, tmp_path)
     assert rows_of(quarantine, "reason", "body") == [("malformed", "[{")]
 
 
-def test_flattened_pages_keep_their_order_and_lose_only_the_profile(spark, tmp_path):
-    fill = {"transactionHash": "a", "side": "BUY", "bio": "made up", "slug": "rain"}
+def test_scans_keep_whole_records_and_their_json_types(spark, tmp_path):
+    unlisted = {"fee": 1.5, "ok": True, "text": "1", "none": None, 's"\\': {"bio": ["s", 10**70]}}
+    fill = {"timestamp": NEW_YEAR_2024, "side": "BUY", "bio": "made up", **unlisted}
+    board = [{"rank": 2}, {"rank": "1"}, "{}", 3, None, ["]"]]
     data_dir = deliver(
         tmp_path,
-        leaderboard_pages=[response("board", [{"rank": 2}, {"rank": 1}], 50)],
+        pnl_responses=[],
+        leaderboard_pages=[response("board", board, 50)],
         position_pages=[response("w", [{"asset": "7"}]), response("w", "[{", 3)],
-        trade_pages=[response("w", page_of("x")), response("w", [fill])],
+        trade_pages=[response("w", page_of("x"), 20_000), response("w", [fill], 20_000)],
     )
-    assert rows_of(response_steps.scan_pages(spark, data_dir)) == [
-        ("leaderboard_pages", "board", 50, 0, '{"rank":"2"}'),
-        ("leaderboard_pages", "board", 50, 1, '{"rank":"1"}'),
-        ("position_pages", "w", 0, 0, '{"asset":"7"}'),
-        ("trade_pages", "w", 0, 0, '{"transactionHash":"a"}'),
+    flattened = rows_of(response_steps.scan_pages(spark, data_dir))
+    assert [(*row[:4], json.loads(row[4])) for row in flattened] == [
+        *[("leaderboard_pages", "board", 50, *element) for element in enumerate(board)],
+        ("position_pages", "w", 0, 0, {"asset": "7"}),
+        ("trade_pages", "w", 20_000, 0, fill),
     ]
-    (kept,) = rows_of(response_steps.drop_profile_columns(spark, data_dir))
-    assert set(kept) == {"w", 0, "a", "BUY", '{"slug":"rain"}', None}
+    (kept,) = response_steps.scan_trades(spark, data_dir, max_offset=None).collect()
+    assert (kept.side, json.loads(kept.extra_fields)) == ("BUY", unlisted)
+    assert "made up" not in str(kept)
+    *_, record, n_fields = rows_of(dossiers.wallet_dossier(spark, data_dir))[-1]
+    assert (json.loads(record) | {"bio": "made up"}, n_fields) == (fill, len(fill) - 1)
+
+
+def test_no_batches_stack_to_an_empty_table(spark):
+    assert stack([]).collect() == []
+
+
+def test_requests_without_any_usable_response_are_listed_once(spark, tmp_path):
+    pages = [response("lost", None, status=500), response("lost", "[{")]
+    pages += [response("saved", []), response("saved", [], status=429)]
+    tables = {feed.table: [] for feed in ALL_FEEDS} | {"trade_pages": pages}
+    quality.response_quarantine(spark, deliver(tmp_path, **tables), str(tmp_path / "out"))
+    to_repeat = spark.read.parquet(str(tmp_path / "out/requests_to_repeat"))
+    assert rows_of(to_repeat, "feed", "request_key", "page_offset") == [("trade_pages", "lost", 0)]
+
+
+def test_unreadable_positions_are_set_aside_with_their_reason(spark, tmp_path):
+    closed = [(1, " 2e0"), (2, "1,5"), (3, None), (None, "4")]
+    rows = [{"proxy_wallet": "w", "epoch_s": at, "realized_pnl": pnl} for at, pnl in closed]
+    data_dir = deliver(tmp_path, closed_positions=rows)
+    profit.running_realized_pnl(spark, data_dir, str(tmp_path / "out"))
+    rejected = spark.read.parquet(str(tmp_path / "out/rejected_positions"))
+    assert rows_of(rejected, "realized_pnl", "reason") == [("1,5", "bad_amount"), ("4", "no_time")]
+    amounts = rows_of(strict_number(spark, data_dir), "epoch_s", "realized_pnl", "bad_amount")
+    assert amounts == [(1, 2.0, None), (2, None, "1,5"), (3, None, None), (None, 4.0, None)]
 
 
 def test_validation_splits_the_archive_and_leaves_rejected_rows_unchanged(spark, tmp_path):

@@ -5,6 +5,7 @@ from itertools import groupby
 import pytest
 
 from oddslens.jobs import all_jobs
+from oddslens.plans import response_steps, wallet_steps
 from oddslens.sources.tables import SCHEMAS
 from tests.building import deliver
 from tests.comparing import assert_same, check_each, run_sql, sql_of
@@ -49,3 +50,9 @@ def test_on_empty_tables(spark, empty, module):
         assert len(job(spark, empty).collect()) == ROWS_FROM_NOTHING.get(job.__name__, 0)
 
     check_each(BY_MODULE[module], check)
+
+
+@pytest.mark.parametrize("job", [response_steps.sort_series, wallet_steps.sort_by_wallet])
+def test_sorted_jobs_return_their_rows_in_the_order_of_the_sql(spark, tiny, job):
+    found, expected = job(spark, tiny).toArrow(), run_sql(sql_of(job), tiny)
+    assert found.select([0, 1]).to_pylist() == expected.select([0, 1]).to_pylist()
