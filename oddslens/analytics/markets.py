@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddslens.analytics.activity import first_and_last
 from oddslens.functions.labels import first_event_id
-from oddslens.functions.numbers import parse_number, sum_amounts
+from oddslens.functions.numbers import or_zero, parse_number, sum_amounts
 from oddslens.functions.times import utc_day
 from oddslens.operators.communities import communities
 from oddslens.operators.graphs import named_groups
@@ -75,7 +75,8 @@ def markouts(priced_trades: DataFrame, horizon_days: int) -> DataFrame:
     """What each wallet's buys and sells had gained at the last close `horizon_days` after them.
 
     A `markout_per_share` that stays above zero over many trades marks a wallet that acts before
-    the price does, whether or not it ever closes a position.
+    the price does, whether or not it ever closes a position. A trade is marked only by the close
+    of a later day, and only once the data has run past its horizon. `n_unmarked` counts the rest.
     """
     if horizon_days < 0:
         raise ValueError(f"the horizon cannot be negative, got {horizon_days}")
@@ -92,15 +93,24 @@ def markouts(priced_trades: DataFrame, horizon_days: int) -> DataFrame:
             F.sum(bought * F.col("price")).alias("paid"),
         )
     )
-    closes = daily_prices(priced_trades).select(*outcome, "date_utc", "close_price")
+    closes = materialize(daily_prices(priced_trades).select(*outcome, "date_utc", "close_price"))
+    is_later = F.datediff("date_utc", "closed_on") < horizon_days
+    has_ended = F.col("date_utc") < closes.agg(F.max("date_utc")).scalar()
+
+    def if_marked(value: Column) -> Column:
+        return F.when(F.col("is_marked"), value)
+
+    n_marked = or_zero(F.sum(if_marked(F.col("n_trades"))))
     gain = F.col("bought") * F.col("close_price") - F.col("paid")
     return (
-        asof_join(days, closes, outcome, "date_utc")
+        asof_join(days, closes.withColumn("closed_on", F.col("date_utc")), outcome, "date_utc")
+        .withColumn("is_marked", is_later & has_ended)
         .groupBy("proxy_wallet")
         .agg(
-            F.sum("n_trades").alias("n_trades"),
-            sum_amounts("size").alias("total_size"),
-            F.sum(gain).alias("markout"),
+            n_marked.alias("n_trades"),
+            (F.sum("n_trades") - n_marked).alias("n_unmarked"),
+            sum_amounts(if_marked(F.col("size"))).alias("total_size"),
+            F.sum(if_marked(gain)).alias("markout"),
         )
         .withColumn("markout_per_share", F.try_divide("markout", "total_size"))
     )
@@ -139,17 +149,22 @@ def price_calibration(priced_trades: DataFrame, markets: DataFrame, n_bands: int
 def with_tags_of_the_time(trades: DataFrame, markets: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the `version`, `category` and `labels` that each trade's event had when it was made.
 
-    An event's first known version also stands for the time before it was seen. Trades whose
-    event has no history drop out.
+    Every trade stays. One that was made before its event was first seen gets the first version,
+    and is flagged as `back_filled`. If its event is unknown or has no history, these are null.
     """
     since = F.when(F.col("version") > 1, F.col("valid_from")).alias("datetime_utc")
     starts = versions.select("event_id", since, "version")
     events = markets.select("condition_id", first_event_id(F.col("event_refs")).alias("event_id"))
-    placed = trades.join(events.dropna(), "condition_id")
+    # Trades without an event can be many, and only a key that is not null can be sliced.
+    placed = trades.join(events, "condition_id", "left").fillna({"event_id": ""})
+    back_filled = (F.col("datetime_utc") < F.col("valid_from")).alias("back_filled")
     return (
-        asof_join(placed, starts, ["event_id"], "datetime_utc")
-        .join(versions, ["event_id", "version"])
-        .select(*trades.columns, "event_id", "version", "category", "labels")
+        asof_join(placed, starts.where(F.col("event_id") != ""), ["event_id"], "datetime_utc")
+        .withColumn("event_id", F.nullif("event_id", F.lit("")))
+        .join(versions, ["event_id", "version"], "left")
+        .select(
+            *trades.columns, "event_id", "version", "category", "labels", "valid_from", back_filled
+        )
     )
 
 

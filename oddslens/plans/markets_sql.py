@@ -33,14 +33,19 @@ GROUP BY ALL
 """
 
 TRADER_MARKOUTS = f"""
-WITH {sql.VALID}
-SELECT proxy_wallet, count(*) AS n_trades, round(sum(trade_size), 6) AS total_size,
-    sum(if(side = 'BUY', 1, -1) * trade_size * (close_price - price)) AS markout,
-    markout / sum(trade_size) AS markout_per_share
-FROM valid ASOF JOIN ({MARKET_DAILY_PRICES}) closes ON closes.condition_id = valid.condition_id
-    AND closes.outcome_index = valid.outcome_index AND closes.date_utc <= valid.date_utc + 7
-WHERE side IN ('BUY', 'SELL') AND price BETWEEN 0 AND 1 AND trade_size > 0
-GROUP BY proxy_wallet
+WITH {sql.VALID}, closes AS ({MARKET_DAILY_PRICES}), marked AS (
+    SELECT *, (SELECT arg_max(close_price, c.date_utc) FROM closes c
+               WHERE c.condition_id = valid.condition_id AND c.outcome_index = valid.outcome_index
+                   AND c.date_utc - valid.date_utc BETWEEN 1 AND 7
+                   AND valid.date_utc + 7 < (SELECT max(date_utc) FROM closes)) AS mark
+    FROM valid WHERE side IN ('BUY', 'SELL') AND outcome_index IS NOT NULL
+        AND price BETWEEN 0 AND 1 AND trade_size > 0
+)
+SELECT proxy_wallet, count(mark) AS n_trades, count(*) - count(mark) AS n_unmarked,
+    round(sum(trade_size) FILTER (mark IS NOT NULL), 6) AS total_size,
+    sum(if(side = 'BUY', 1, -1) * trade_size * (mark - price)) AS markout,
+    markout / total_size AS markout_per_share
+FROM marked GROUP BY proxy_wallet
 """
 
 _FINAL_PRICE = "json_extract_string(try_cast(outcome_prices AS JSON), '$[*]')[outcome_index + 1]"

@@ -50,7 +50,10 @@ def event_tag_history(
 def trades_with_tags_asof(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the event history, and give every trade the category and tags of its own time."""
+    """Update the event history, and give every trade the category and tags of its own time.
+
+    The history starts with the first stored response. Earlier trades are marked `back_filled`.
+    """
     trades = inputs.trades(spark, data_dir).select("row_id", "condition_id", "datetime_utc")
     versions = event_tag_history(spark, data_dir, output_dir)
     return with_tags_of_the_time(trades, read_table(spark, data_dir, "markets"), versions)

@@ -47,10 +47,14 @@ FROM changes WINDOW event AS (PARTITION BY event_id ORDER BY valid_from, respons
 
 TRADES_WITH_TAGS_ASOF = f"""
 WITH {sql.VALID}
-SELECT row_id, condition_id, datetime_utc, event_id, version, history.category, labels
-FROM valid JOIN markets USING (condition_id)
-JOIN ({EVENT_TAG_HISTORY}) history ON event_id = nullif(event_refs[1].id, '')
-WHERE (version = 1 OR valid_from <= datetime_utc) AND (valid_to IS NULL OR datetime_utc < valid_to)
+SELECT row_id, condition_id, datetime_utc, linked.event_id, version, category, labels, valid_from,
+    datetime_utc < valid_from AS back_filled
+FROM valid
+LEFT JOIN (SELECT condition_id, nullif(event_refs[1].id, '') AS event_id FROM markets) linked
+    USING (condition_id)
+LEFT JOIN ({EVENT_TAG_HISTORY}) history ON history.event_id = linked.event_id
+    AND datetime_utc >= if(version = 1, '-infinity', valid_from)
+    AND datetime_utc < coalesce(valid_to, 'infinity')
 """
 
 TRADES_BY_DAY_TABLE = f"""

@@ -5,9 +5,10 @@ import math
 import pytest
 
 from oddslens.analytics.copy_trading import copy_traders
-from oddslens.plans import activity, inputs, profit, topics
+from oddslens.functions.times import DAY_S
+from oddslens.plans import activity, inputs, markets, profit, stored_tables, topics
 from oddslens.plans.network_sql import COPY_TRADING_PAIRS
-from tests.building import NEW_YEAR_2024, deliver, trade
+from tests.building import NEW_YEAR_2024, at, deliver, response, trade
 from tests.comparing import assert_same, rows_of, run_sql
 
 # Files as another tool would export them, made up for the tests.
@@ -88,6 +89,80 @@ def test_holdings_at_average_cost_never_sell_more_than_is_held(spark, tmp_path):
     ]
 
 
+def fill(wallet, market, day, side, size, price, outcome=0):
+    time = day * DAY_S
+    return trade(wallet, market, time, str(size), side=side, price=price, outcome_index=outcome)
+
+
+def test_daily_profit_follows_the_price_while_an_outcome_is_held(spark, tmp_path):
+    rows = [fill("w", "m", 0, "BUY", 8, 0.25), fill("w", "m", 2, "SELL", 4, 0.75)]
+    rows += [fill("w", "m", 5, "SELL", 9, 0.5)]
+    rows += [fill("other", "m", day, "SELL", 1, 0.5) for day in (1, 4, 7)]
+    series = profit.pnl_series_from_trades(spark, deliver(tmp_path, trades=rows))
+    assert [(row[1].day, *row[2:]) for row in rows_of(series.where("proxy_wallet = 'w'"))] == [
+        (1, 1, 2.0, 0.0, 0.0, 0.0),
+        (2, 1, 4.0, 0.0, 2.0, 2.0),
+        (3, 1, 3.0, 2.0, 2.0, 4.0),
+        (5, 1, 2.0, 2.0, 1.0, 3.0),
+        (6, 0, 0.0, 3.0, 0.0, 3.0),
+    ]
+
+
+def test_a_trade_is_marked_only_by_a_later_close_once_its_week_is_over(spark, tmp_path):
+    rows = [
+        fill("early", "m", 0, "BUY", 10, 0.25),
+        fill("early", "dead", 0, "BUY", 99, 0.5),
+        fill("seller", "m", 3, "SELL", 4, 0.5),
+        fill("no later close", "m", 7, "BUY", 1, 0.75),
+        fill("week not over", "m", 15, "BUY", 1, 0.1),
+        fill("week not over", "m", 22, "BUY", 1, 0.9),
+    ]
+    assert rows_of(markets.trader_markouts(spark, deliver(tmp_path, trades=rows))) == [
+        ("early", 1, 1, 10.0, 5.0, 0.5),
+        ("no later close", 0, 1, None, None, None),
+        ("seller", 1, 0, 4.0, -1.0, -0.25),
+        ("week not over", 0, 2, None, None, None),
+    ]
+
+
+def test_calibration_counts_the_trades_of_resolved_markets_by_price_band(spark, tmp_path):
+    bets = [("won", 0, 0.75), ("won", 0, 1.0), ("won", 1, 0.5), ("won", 1, 0.25), ("open", 0, 0.9)]
+    final = {"category": "TECH", "outcome_prices": '["1", "0"]'}
+    data_dir = deliver(
+        tmp_path,
+        trades=[fill("w", market, 0, "BUY", 1, price, outcome) for market, outcome, price in bets],
+        markets=[{"condition_id": m, "resolved": m == "won", **final} for m in ("won", "open")],
+    )
+    assert rows_of(markets.market_price_calibration(spark, data_dir, n_bands=2)) == [
+        ("TECH", 0, 1, 1, 0.25, 0.0),
+        ("TECH", 1, 2, 3, 0.75, 2 / 3),
+    ]
+
+
+def test_every_trade_gets_the_tags_of_its_time_or_says_that_it_did_not(spark, tmp_path):
+    made = [("m", 0), ("m", 10), ("m", 19), ("m", 20), ("unseen", 0), ("eventless", 0), ("x", 0)]
+    events = {"m": [{"id": "e"}], "unseen": [{"id": "f"}], "eventless": []}
+    data_dir = deliver(
+        tmp_path,
+        trades=[trade("w", market, second) for market, second in made],
+        markets=[{"condition_id": market, "event_refs": refs} for market, refs in events.items()],
+        event_responses=[
+            response(key, {"tags": [{"label": label}]}, fetched_at=at(NEW_YEAR_2024 + second))
+            for key, label, second in [("e", "old", 10), ("e", "new", 20), ("", "stray", 0)]
+        ],
+    )
+    tagged = stored_tables.trades_with_tags_asof(spark, data_dir)
+    assert [row[1:] for row in rows_of(tagged, "row_id", "event_id", "labels", "back_filled")] == [
+        ("e", ["old"], True),
+        ("e", ["old"], False),
+        ("e", ["old"], False),
+        ("e", ["new"], False),
+        ("f", None, None),
+        (None, None, None),
+        (None, None, None),
+    ]
+
+
 def test_a_drawdown_runs_from_the_latest_peak_to_the_first_trough(spark, tmp_path):
     series = {"dips": [5, 9, 8, 9, 2, 6, 2, 9, 7], "rises": [1, 1, 2]}
     readings = [(name, *point) for name, values in series.items() for point in enumerate(values)]
@@ -101,8 +176,7 @@ def test_a_drawdown_runs_from_the_latest_peak_to_the_first_trough(spark, tmp_pat
 
 
 def test_one_board_as_of_a_given_time(spark, tmp_path):
-    day = 86_400
-    sizes = {0: "100", 1: "1", day: "2", day + 1: "100"}
+    sizes = {0: "100", 1: "1", DAY_S: "2", DAY_S + 1: "100"}
     data_dir = deliver(
         tmp_path,
         trades=[trade("a", "m", second, size) for second, size in sizes.items()],
