@@ -18,7 +18,8 @@ def in_fold(n_folds: int, fold: int) -> Column:
 
 def row_key() -> Column:
     """A join key that tells documents apart even where `doc_id` is null or used twice."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # Nullable like its copy in a stored table, or a join of the two would cast it and shuffle anew.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"))
 
 
 def free_name(rows: DataFrame, name: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from oddslens.llm.arrays import offsets_of, places_in
 from oddslens.llm.batches import balanced_batches, text_function
 from oddslens.llm.maxent import N_SYMBOLS, MaxEntModel, gradient_step
-from oddslens.llm.shards import SHARD_BYTES, Entries, Shards, answer, bucket_of
+from oddslens.llm.shards import SHARD_BYTES, Entries, Shards, bucket_of
 from oddslens.llm.words import LOWER_CASE, Words
 from oddslens.session import tasks_for
 from oddslens.sources.storage import store
@@ -57,7 +57,7 @@ def score_documents(
     marked = docs.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out"))
     shards = Shards(marked, shard_bytes)
     local_counts = shards.ask(partial(_local_counts, shards.count), _COUNTS)
-    counts = store(answer(local_counts, _corpus_counts, f"{_COUNTS}, listed boolean"))
+    counts = store(shards.answer(local_counts, _corpus_counts, f"{_COUNTS}, listed boolean"))
     entries = counts.select(F.inline(F.arrays_zip("word", "beginning", "count", "listed")))
     symbols = _SymbolTable.of(entries.where("listed").drop("listed"))
     encoded = store(shards.annotate(symbols.encode, _ENCODED, known=counts).drop("text"))

@@ -114,19 +114,23 @@ def gradient_step(model: MaxEntModel, sequences: DataFrame) -> MaxEntModel:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, _N_ROWS * WIDTH), np.float32)
+        totals = np.zeros((2, _N_ROWS * WIDTH))
         for batch in batches:
+            # Single precision is faster, and exact enough for one batch.
+            counts = np.zeros(totals.shape, np.float32)
             for some in balanced_batches(batch["symbols"]):
                 model.count_into(*counts, some)
-        for block, part in enumerate(np.hsplit(counts, _N_ROWS // _ROWS_PER_BLOCK)):
-            yield pa.record_batch({"block": [block], "counts": [part.tobytes()]})
+            totals += counts
+        for block, part in enumerate(np.hsplit(totals, _N_ROWS // _ROWS_PER_BLOCK)):
+            yield pa.record_batch({"block": [block], "counts": [np.float32(part).tobytes()]})
 
-    def step(parts: pa.Table) -> pa.Table:
-        counts = sum(np.frombuffer(part.as_buffer(), np.float32) for part in parts["counts"])
+    def step(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part.as_buffer() for batch in batches for part in batch["counts"])
+        counts = sum(np.frombuffer(part, np.float32).astype(float) for part in parts)
         observed, expected = counts.reshape(2, -1)
         curvature = len(FEATURES) * ((observed + expected) / 2 + _DAMPING)
-        change = (observed - expected) / curvature
-        return pa.table({"block": parts["block"][:1], "change": [change.tobytes()]})
+        change = np.float32((observed - expected) / curvature)
+        yield pa.record_batch({"block": [key[0].as_py()], "change": [change.tobytes()]})
 
     counted = sequences.select("symbols").mapInArrow(count, "block bigint, counts binary")
     changes = counted.groupBy("block").applyInArrow(step, "block bigint, change binary")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from oddslens.llm.arrays import covered_by, lists, offsets_of, places_in, run_heads
 from oddslens.llm.batches import balanced_batches, records
-from oddslens.llm.shards import SHARD_BYTES, Entries, Shards, answer, bucket_of
+from oddslens.llm.shards import SHARD_BYTES, Entries, Shards, bucket_of
 from oddslens.llm.words import VERBATIM, Words
 
 WINDOW_WORDS = 50
@@ -59,13 +59,13 @@ def with_repeats(
     probes = shards.ask(
         partial(_probes, block_words, shards.count), "key int, indexed boolean, twice boolean"
     )
-    anchors = answer(probes, _blocks_hit, "key int")
+    anchors = shards.answer(probes, _blocks_hit, "key int")
     extensions = shards.ask(
         partial(_extensions, block_words, window_words, shards.count),
         "fingerprint bigint, doc_id bigint, twice boolean",
         known=anchors,
     )
-    sources = answer(extensions, _first_sources, "fingerprint bigint, doc_id bigint")
+    sources = shards.answer(extensions, _first_sources, "fingerprint bigint, doc_id bigint")
     return shards.annotate(partial(_repeats, window_words), _RESULT, known=sources)
 
 

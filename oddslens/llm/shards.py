@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ SHARD_BYTES = 8 << 20
 # What a document costs in a shard besides its text.
 _ROW_BYTES = 64
 _SMALLEST_SHARD_BYTES = 1 << 20
+# A shard that wrote to more buckets than this would have too few keys left in each row.
+_MAX_FAN_OUT = 8192
+_ADDRESSES = ("shard", "bucket")
 
 
 class Shards:
@@ -43,6 +47,7 @@ class Shards:
         self.count = max(
             math.ceil(n_bytes / shard_bytes), min(4 * n_cores, n_bytes // _SMALLEST_SHARD_BYTES)
         )
+        self._stride = 1 if self.count <= _MAX_FAN_OUT else math.isqrt(self.count)
         self._name = free_name(docs, "shard")
         shard = F.pmod(F.xxhash64("doc_id", "text"), self.count).cast("int")
         self._docs = docs.withColumn(self._name, shard)
@@ -54,17 +59,29 @@ class Shards:
 
         With `known`, the answers to earlier questions, it is `questions(documents, answers)`.
         """
-        name = self._name
+        name, route = self._name, _Route("shard", "bucket", self._stride)
 
         def send(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
             given = [] if answers is None else [_unpacked(answers)]
-            entries = questions(docs.drop_columns(name), *given)
-            return _packed(entries, by="bucket", shard=key[0].as_py())
+            return route.packed(questions(docs.drop_columns(name), *given), key[0].as_py())
 
-        shards = self._docs.groupBy(name)
+        shards, schema = self._docs.groupBy(name), route.schema(fields)
         if known is None:
-            return shards.applyInArrow(lambda key, docs: send(key, docs, None), _schema(fields))
-        return shards.cogroup(known.groupBy("shard")).applyInArrow(send, _schema(fields))
+            sent = shards.applyInArrow(lambda key, docs: send(key, docs, None), schema)
+        else:
+            sent = shards.cogroup(known.groupBy("shard")).applyInArrow(send, schema)
+        return route.delivered(sent)
+
+    def answer(
+        self, questions: DataFrame, reply: Callable[[Entries], Entries], fields: str
+    ) -> DataFrame:
+        """Send `reply(entries)` of every bucket back to the shards that their `shard` names."""
+        route = _Route("bucket", "shard", self._stride)
+
+        def send(key: tuple, asked: pa.Table) -> pa.Table:
+            return route.packed(reply(_unpacked(asked)), key[0].as_py())
+
+        return route.delivered(questions.groupBy("bucket").applyInArrow(send, route.schema(fields)))
 
     def annotate(
         self, describe: Callable[[pa.Table, Entries], pa.Table], fields: str, known: DataFrame
@@ -82,40 +99,61 @@ class Shards:
         return shards.applyInArrow(extend, StructType([*kept, *added]))
 
 
-def answer(questions: DataFrame, reply: Callable[[Entries], Entries], fields: str) -> DataFrame:
-    """Send `reply(entries)` of every bucket back to the shards that their `shard` names."""
-
-    def send(key: tuple, asked: pa.Table) -> pa.Table:
-        return _packed(reply(_unpacked(asked)), by="shard", bucket=key[0].as_py())
-
-    return questions.groupBy("bucket").applyInArrow(send, _schema(fields))
-
-
 def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     """The bucket of each 64-bit hash, which depends on its upper half alone."""
     return ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int32)
 
 
-def _schema(fields: str) -> StructType:
-    schema = StructType.fromDDL("shard int, bucket int")
-    for field in StructType.fromDDL(fields):
-        schema.add(field.name, ArrayType(field.dataType))
-    return schema
+@dataclass(frozen=True)
+class _Route:
+    """How entries get from every `origin` to their `target`.
 
+    In a huge corpus they change rows once on the way, so that rows stay long. They are first sent
+    to groups of `stride` targets, and each takes its own two addresses along.
+    """
 
-def _packed(entries: Entries, by: str, **sender: int) -> pa.Table:
-    """One row of arrays for each value of the entries' column `by`."""
-    order = np.argsort(entries[by], kind="stable")
-    addresses = entries[by][order]
-    firsts = np.flatnonzero(run_heads(addresses))
-    offsets = np.append(firsts, len(order))
-    columns = {name: lists(each[order], offsets) for name, each in entries.items() if name != by}
-    columns |= {name: np.full(len(firsts), value, np.int32) for name, value in sender.items()}
-    return pa.table(columns | {by: addresses[firsts]})
+    origin: str
+    target: str
+    stride: int
+
+    def schema(self, fields: str) -> StructType:
+        carried = ", each_shard int, each_bucket int" if self.stride > 1 else ""
+        schema = StructType.fromDDL("shard int, bucket int")
+        for field in StructType.fromDDL(fields + carried):
+            schema.add(field.name, ArrayType(field.dataType))
+        return schema
+
+    def packed(self, entries: Entries, origin: int) -> pa.Table:
+        """The rows that one origin sends."""
+        targets = entries.pop(self.target)
+        if self.stride == 1:
+            return self._rows(entries, origin, targets)
+        entries[f"each_{self.origin}"] = np.full_like(targets, origin)
+        entries[f"each_{self.target}"] = targets
+        return self._rows(entries, origin % self.stride, targets // self.stride)
+
+    def delivered(self, sent: DataFrame) -> DataFrame:
+        """The sent entries in rows that each name one target."""
+
+        def relay(rows: pa.Table) -> pa.Table:
+            entries = {name: flat(rows[name]) for name in rows.column_names[2:]}
+            return self._rows(entries, 0, entries[f"each_{self.target}"])
+
+        if self.stride == 1:
+            return sent
+        return sent.groupBy(*_ADDRESSES).applyInArrow(relay, sent.schema)
+
+    def _rows(self, entries: Entries, origin: int, targets: np.ndarray) -> pa.Table:
+        order = np.argsort(targets, kind="stable")
+        firsts = np.flatnonzero(run_heads(targets[order]))
+        offsets, named = np.append(firsts, len(order)), targets[order[firsts]]
+        arrays = {name: lists(values[order], offsets) for name, values in entries.items()}
+        return pa.table({self.origin: np.full_like(named, origin), self.target: named, **arrays})
 
 
 def _unpacked(rows: pa.Table) -> Entries:
-    arrays = rows.drop_columns(["shard", "bucket"])
-    lengths = list_lengths(arrays[0])
-    addresses = {name: np.repeat(rows[name].to_numpy(), lengths) for name in ("shard", "bucket")}
-    return addresses | {name: flat(arrays[name]) for name in arrays.column_names}
+    entries = {name: flat(rows[name]) for name in rows.column_names[2:]}
+    for name in _ADDRESSES:
+        of_rows = np.repeat(rows[name].to_numpy(), list_lengths(rows[2]))
+        entries[name] = entries.pop(f"each_{name}", of_rows)
+    return entries

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from oddslens.llm import shards
 from oddslens.llm.repeats import remove_repeats, with_repeats
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, in_order, odd_rows, prose, text_of, words_of
@@ -23,8 +24,10 @@ def cut_by_brute_force(rows, width):
         yield doc_id, len(words), len(gone), [w for i, w in enumerate(words) if i not in gone]
 
 
-@pytest.mark.parametrize("width", [1, 7, 50])
-def test_cuts_equal_brute_force_at_every_alignment_and_on_odd_rows(spark, width):
+@pytest.mark.parametrize(("width", "relayed"), [(1, False), (7, True), (50, False)])
+def test_cuts_equal_brute_force_at_any_offset_and_on_odd_rows(spark, monkeypatch, width, relayed):
+    if relayed:
+        monkeypatch.setattr(shards, "_MAX_FAN_OUT", 2)
     random, source = Random(width), prose("source", 6 * width)
 
     def piece():
