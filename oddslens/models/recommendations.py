@@ -2,25 +2,29 @@
 
 Markets are short-lived, so what counts is not which wallets met in old ones but which topics a
 wallet keeps returning to. A candidate's score is its expected traffic times the wallet's taste
-for its topics. Only the best few candidates of a wallet's favourite topics are scored, plus
-enough of the overall best to always fill its list, so the work is linear in the wallets.
+for its topics. The best candidates are found exactly without scoring them all: a few likely ones
+set a score to beat, and each topic is then read only down to the traffic that could still beat it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddslens.functions.numbers import or_zero
 from oddslens.functions.times import DAY_S, parse_time
+from oddslens.operators.joins import key_totals
 from oddslens.operators.running import row_number, with_running
-from oddslens.operators.selection import top_per_key
+from oddslens.operators.selection import first_per_key, top_per_key
 from oddslens.sources.storage import materialize
 
 RECENT_DAYS = 30
-TOPICS_PER_WALLET = 10
 # The part of a wallet's next trades that is taken to follow the crowd rather than its taste.
 CROWD_SHARE = 0.2
 
+_PAIR = ["proxy_wallet", "condition_id"]
+_SCORE_DECIMALS = 15
+
 
 def recommend_markets(
     trades: DataFrame, markets: DataFrame, tags: DataFrame, cutoff: int, limit: int = 10
@@ -38,17 +42,31 @@ def recommend_markets(
     is_recent = F.col("last_age") <= RECENT_DAYS
     candidates = materialize(_candidates(history.where(is_recent), markets, cutoff))
     active = history.where(is_recent).select("proxy_wallet").distinct()
-    known = materialize(history.join(active, "proxy_wallet").select("proxy_wallet", "condition_id"))
-
-    by_taste = _scores_by_taste(known, candidates, materialize(_topics(markets, tags)), 3 * limit)
-    scores = (
-        by_taste.unionByName(_scores_by_crowd(known, candidates, limit))
-        .groupBy("proxy_wallet", "condition_id")
-        .agg(F.round(F.sum("score"), 15).alias("score"))
-        .join(known, ["proxy_wallet", "condition_id"], "left_anti")
-    )
-    best_first = [F.desc("score"), "condition_id"]
-    best = top_per_key(scores, ["proxy_wallet"], best_first, limit, "suggestion_rank")
+    known = materialize(history.join(active, "proxy_wallet").select(_PAIR))
+
+    topics = materialize(_topics(markets, tags))
+    offers = materialize(candidates.join(topics, "condition_id"))
+    tastes = materialize(_tastes(known.join(topics, "condition_id"), offers))
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        score = F.max("traffic") * (CROWD_SHARE + or_zero(F.sum("affinity")))
+        scores = (
+            pairs.distinct()
+            .join(known, _PAIR, "left_anti")
+            .join(candidates, "condition_id")
+            .join(topics, "condition_id", "left")
+            .join(tastes, ["proxy_wallet", "topic"], "left")
+            .groupBy(_PAIR)
+            .agg(F.round(score, _SCORE_DECIMALS).alias("score"))
+        )
+        best_first = [F.desc("score"), "condition_id"]
+        return top_per_key(scores, ["proxy_wallet"], best_first, limit, "suggestion_rank")
+
+    likely = _busiest(known, candidates, limit).union(_favourites(tastes, offers, limit))
+    likely = materialize(best_of(likely))
+    bars = likely.groupBy("proxy_wallet").agg(F.min("score").alias("bar"))
+    contenders = _contenders(tastes.join(bars, "proxy_wallet"), offers)
+    best = best_of(likely.select(_PAIR).union(contenders))
     return best.select("proxy_wallet", "suggestion_rank", "condition_id")
 
 
@@ -80,32 +98,60 @@ def _candidates(recent: DataFrame, markets: DataFrame, cutoff: int) -> DataFrame
     return ranked.drop("list")
 
 
-def _scores_by_taste(
-    known: DataFrame, candidates: DataFrame, topics: DataFrame, per_topic: int
-) -> DataFrame:
-    """The chance that a wallet picks a topic as it has before, then a market by traffic."""
-    visits = known.join(topics, "condition_id").groupBy("proxy_wallet", "topic").count()
-    offers = candidates.join(topics, "condition_id")
-    topic_traffic = offers.groupBy("topic").agg(F.sum("traffic").alias("topic_traffic"))
-    best_offers = top_per_key(offers, ["topic"], ["place"], per_topic, "offer")
-    favourites = top_per_key(
-        visits.join(topic_traffic, "topic"),
-        ["proxy_wallet"],
-        [F.desc("count"), "topic"],
-        TOPICS_PER_WALLET,
-        "favourite",
+def _tastes(visits: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each wallet's `affinity` to each topic on offer, with the topic's range of traffic.
+
+    It stands for the chance that the wallet picks a topic as before, then a market by traffic.
+    """
+    traffic = key_totals(
+        offers,
+        ["topic"],
+        F.sum("traffic").alias("all_traffic"),
+        F.max("traffic").alias("most_traffic"),
+        F.min("traffic").alias("least_traffic"),
     )
     taste = F.col("count") / F.sum("count").over(Window.partitionBy("proxy_wallet"))
-    score = (1 - CROWD_SHARE) * F.col("taste") * F.col("traffic") / F.sqrt("topic_traffic")
+    counted = visits.groupBy("proxy_wallet", "topic").count().join(traffic, "topic")
+    return counted.withColumn("affinity", (1 - CROWD_SHARE) * taste / F.sqrt("all_traffic"))
+
+
+def _favourites(tastes: DataFrame, offers: DataFrame, limit: int) -> DataFrame:
+    """The busiest markets of each wallet's most promising topic, which set a high score to beat."""
+    promise = F.col("affinity") * F.col("all_traffic")
+    favourites = first_per_key(tastes, ["proxy_wallet"], [promise.desc(), "topic"])
+    busiest = top_per_key(offers, ["topic"], ["place"], limit, "offer")
+    return favourites.join(busiest, "topic").select(_PAIR)
+
+
+def _contenders(tastes: DataFrame, offers: DataFrame) -> DataFrame:
+    """All markets in a wallet's topics that may score as much as its `bar`.
+
+    A market is looked for under the topic of its own that the wallet likes best. Its other topics
+    can add no more than those that come next in the wallet's order.
+    """
+    n_topics = offers.groupBy("condition_id").count().agg(F.max("count")).first()[0] or 1
+    liked = Window.partitionBy("proxy_wallet").orderBy(F.desc("affinity"), "topic")
+    at_best = CROWD_SHARE + F.sum("affinity").over(liked.rowsBetween(0, n_topics - 1))
+
+    def level(traffic: Column | str) -> Column:
+        return F.floor(F.log2(traffic))
+
+    levels = F.sequence(level(F.greatest("needed", "least_traffic")), level("most_traffic"))
     return (
-        favourites.withColumn("taste", taste)
-        .join(best_offers, "topic")
-        .select("proxy_wallet", "condition_id", score.alias("score"))
+        tastes.withColumn("needed", (F.col("bar") - 10 ** (1 - _SCORE_DECIMALS)) / at_best)
+        .where("needed <= most_traffic")
+        .withColumn("level", F.explode(levels))
+        .join(offers.withColumn("level", level("traffic")), ["topic", "level"])
+        .where("traffic >= needed")
+        .select(_PAIR)
     )
 
 
-def _scores_by_crowd(known: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
-    """The overall best, reaching as far down as it takes to find `limit` that a wallet lacks."""
+def _busiest(known: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
+    """The overall best, as far down as it takes to find `limit` that a wallet lacks.
+
+    No market outside the wallet's topics can beat these.
+    """
     depths = (
         known.join(candidates, "condition_id", "left")
         .groupBy("proxy_wallet")
@@ -114,5 +160,5 @@ def _scores_by_crowd(known: DataFrame, candidates: DataFrame, limit: int) -> Dat
     return (
         depths.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
         .join(candidates, "place")
-        .select("proxy_wallet", "condition_id", (CROWD_SHARE * F.col("traffic")).alias("score"))
+        .select(_PAIR)
     )

@@ -1,118 +1,141 @@
 """Approximate nearest neighbours by cosine, for sparse vectors with positive weights.
 
-Two such vectors are close only if they are heavy in the same dimensions. So each vector is
-filed under its few heaviest dimensions, each file is sorted to bring look-alikes together and
-cut into blocks of bounded size, and every block is searched exhaustively with one matrix
-product. The work grows linearly with the number of vectors. Only the search is approximate:
-the cosines reported are exact.
+Two such vectors are close only if they are heavy in the same dimensions. So each vector is filed
+under its heaviest shared dimensions, as many as it takes to leave only a sliver of its norm. Each
+file is sorted to bring look-alikes together and cut into blocks, and every block is searched
+exhaustively, on whole vectors, with one matrix product. Where files had to be cut, the neighbours
+of neighbours are then searched until that stops helping (Dong, Charikar and Li, 2011). The work
+grows linearly with the number of vectors, and the cosines reported are exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddslens.operators.graphs import both_directions
+from oddslens.operators.joins import with_key_totals
 from oddslens.operators.running import row_number, with_running
 from oddslens.operators.selection import top_per_key
 from oddslens.session import tasks_for
-from oddslens.sources.storage import materialize, materialize_counted
+from oddslens.sources.storage import store
+
+_DIMENSIONS_AT_ONCE = 4096
+# Refining ends when a pass finds clearly better neighbours for no more than this share of vectors.
+_SETTLED_SHARE = 0.01
 
 
 def nearest_neighbours(
-    entries: DataFrame,
-    limit: int,
-    n_probes: int = 8,
-    block_size: int = 1024,
-    search_dimensions: int = 256,
+    entries: DataFrame, limit: int, tolerance: float = 0.05, block_size: int = 1024
 ) -> DataFrame:
     """`(a, b, cosine)` for up to `limit` neighbours `b` of each vector `a`.
 
-    `entries` are `(id, dimension, weight)` rows. A vector is filed under `n_probes` dimensions.
-    It enters the search with its heaviest `search_dimensions`; if it has more, the pairs found
-    are scored again on all of them.
+    `entries` are `(id, dimension, weight)` rows. `tolerance` is the difference in cosine that does
+    not matter: the dimensions that a vector is not filed under cannot add more than that.
+    """
+    vectors = store(_unit_vectors(entries.toDF("id", "dimension", "weight"), tolerance))
+    filed = store(_filed(vectors))
+    n_filed, longest = filed.agg(F.count("*"), F.max("line")).first()
+    # The search costs far more than its input's size suggests, so its tasks are not coalesced.
+    n_tasks = tasks_for(entries.sparkSession, n_filed, rows_per_task=5_000)
+    n_kept = 2 * limit
+
+    def searched(blocks: DataFrame) -> DataFrame:
+        whole = blocks.join(vectors.drop("n_probes"), "id").repartition(n_tasks, "block")
+        pairs = "a string, b string, cosine double"
+        return whole.groupBy("block").applyInArrow(_block_search(n_kept), pairs)
+
+    block = F.xxhash64("probe", F.floor((F.col("line") - 1) / block_size)).alias("block")
+    best = store(_closest(searched(filed.select("id", block)), n_kept))
+    n_vectors = vectors.count()
+    for salt in count() if (longest or 0) > block_size else ():
+        n_blocks = math.ceil(n_vectors * 4 * n_kept / block_size)
+        found = searched(_neighbourhoods(best, 2 * n_kept, n_blocks, salt))
+        before, best = best, store(_closest(found.union(best.drop("place")), n_kept))
+        if _n_improved(before, best, limit, tolerance / 2) <= _SETTLED_SHARE * n_vectors:
+            break
+    cosine = F.least("cosine", F.lit(1.0)).alias("cosine")
+    return best.where(F.col("place") <= limit).select("a", "b", cosine)
+
+
+def _unit_vectors(entries: DataFrame, tolerance: float) -> DataFrame:
+    """`(id, dimension, weight, n_probes)`, with the dimensions as lists, heaviest first.
+
+    A dimension that only one vector has counts in its norm and in no product, so it is left out.
     """
-    by_vector = Window.partitionBy("id")
-    heaviest_first = by_vector.orderBy(F.desc("weight"), "dimension")
-    weight = F.col("weight")
-    units, n_entries = materialize_counted(
-        entries.toDF("id", "dimension", "weight")
-        .withColumn("dimension", F.xxhash64("dimension"))
-        .select(
-            "id",
-            "dimension",
-            (weight / F.sqrt(F.sum(weight * weight).over(by_vector))).alias("weight"),
-            F.row_number().over(heaviest_first).alias("place"),
-            (F.count("*").over(by_vector) <= search_dimensions).alias("is_whole"),
+    by_vector, square = Window.partitionBy("id"), F.pow("weight", 2)
+    lightest_first = by_vector.orderBy("weight", "dimension")
+    is_probe = F.sum(square).over(lightest_first) > tolerance**2 * F.sum(square).over(by_vector)
+    entry = F.struct("weight", F.xxhash64("dimension").alias("dimension"))
+    return (
+        with_key_totals(store(entries), ["dimension"], F.count("*").alias("n_vectors"))
+        .withColumn("weight", F.col("weight") / F.sqrt(F.sum(square).over(by_vector)))
+        .where("n_vectors > 1")
+        .withColumn("is_probe", is_probe)
+        .groupBy("id")
+        .agg(
+            F.sort_array(F.collect_list(entry), asc=False).alias("sorted"),
+            F.count_if("is_probe").cast("int").alias("n_probes"),
         )
+        .select("id", "sorted.dimension", "sorted.weight", "n_probes")
     )
-    vectors = (
-        units.where(F.col("place") <= search_dimensions)
-        .groupBy("id", "is_whole")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "dimension", "weight"))).alias("sorted"))
-        .select("id", "is_whole", "sorted.dimension", "sorted.weight")
-    )
-    # The search costs far more than its input's size suggests, so its tasks are not coalesced.
-    n_tasks = tasks_for(entries.sparkSession, n_entries, rows_per_task=10_000)
-    found = materialize(
-        _blocks(vectors, n_probes, block_size)
-        .repartition(n_tasks, "probe", "block")
-        .groupBy("probe", "block")
-        .applyInPandas(_block_search(limit), "a string, b string, cosine double, is_exact boolean")
-        .groupBy("a", "b", "is_exact")
-        .agg(F.max("cosine").alias("cosine"))
+
+
+def _filed(vectors: DataFrame) -> DataFrame:
+    """`(id, probe, line)`: each vector's place in the file of each of its probes."""
+    filed = vectors.select(
+        "id",
+        F.explode(F.slice("dimension", 1, "n_probes")).alias("probe"),
+        F.struct(F.slice("dimension", 1, 4), F.slice("weight", 1, 4)).alias("outline"),
     )
-    rescored = _cosines(found.where(~F.col("is_exact")).select("a", "b"), units)
-    scored = found.where("is_exact").drop("is_exact").unionByName(rescored)
-    best = top_per_key(scored, ["a"], [F.desc("cosine"), "b"], limit, "place")
-    return best.select("a", "b", F.least("cosine", F.lit(1.0)).alias("cosine"))
-
-
-def _blocks(vectors: DataFrame, n_probes: int, block_size: int) -> DataFrame:
-    """File each vector under its heaviest dimensions, and cut each file into blocks."""
-    probes = F.slice("dimension", 1, n_probes)
-    filed = vectors.select("*", F.explode(probes).alias("probe"))
-    companions = F.slice(F.array_remove(probes, F.col("probe")), 1, 3)
-    filed = filed.withColumn("companions", companions)
-    numbered = with_running(filed, ["probe"], ["companions", "weight", "id"], line=row_number())
-    block = F.floor((F.col("line") - 1) / block_size)
-    return numbered.select(*vectors.columns, "probe", block.alias("block"))
-
-
-def _block_search(limit: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        size = len(block)
-        rows = np.repeat(np.arange(size), block["dimension"].map(len))
-        _, columns, uses = np.unique(
-            np.concatenate(block["dimension"].to_numpy()), return_inverse=True, return_counts=True
-        )
-        # A dimension that only one vector has adds nothing to any product.
-        shared = uses[columns] > 1
-        matrix = np.zeros((size, np.count_nonzero(uses > 1)))
-        weights = np.concatenate(block["weight"].to_numpy())
-        matrix[rows[shared], (np.cumsum(uses > 1) - 1)[columns[shared]]] = weights[shared]
-        cosines = matrix @ matrix.T
+    return with_running(filed, ["probe"], ["outline", "id"], line=row_number()).drop("outline")
+
+
+def _closest(pairs: DataFrame, limit: int) -> DataFrame:
+    once = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+    return top_per_key(once, ["a"], [F.desc("cosine"), "b"], limit, "place")
+
+
+def _neighbourhoods(best: DataFrame, size: int, n_blocks: int, salt: int) -> DataFrame:
+    """`(id, block)`, such that the neighbours of a vector, in both directions, share a block."""
+    block = F.pmod(F.xxhash64("a", F.lit(salt)), n_blocks).alias("block")
+    return _closest(both_directions(best), size).select(F.col("b").alias("id"), block).distinct()
+
+
+def _n_improved(before: DataFrame, after: DataFrame, place: int, margin: float) -> int:
+    """How many vectors' neighbour in some place has come closer by more than a margin."""
+    old, new = (rows.where(F.col("place") == place) for rows in (before, after))
+    both = new.join(old.selectExpr("a", "cosine AS old"), "a", "left").fillna({"old": 0.0})
+    return both.where(F.col("cosine") > F.col("old") + margin).count()
+
+
+def _block_search(limit: int) -> Callable[[pa.Table], pa.Table]:
+    def search(block: pa.Table) -> pa.Table:
+        size, dimensions = len(block), block["dimension"].combine_chunks()
+        rows = pc.list_parent_indices(dimensions).to_numpy()
+        weights = pc.list_flatten(block["weight"]).to_numpy()
+        codes = dimensions.flatten().dictionary_encode().indices.to_numpy()
+        is_shared = np.bincount(codes) > 1
+        columns = np.where(is_shared, np.cumsum(is_shared) - 1, -1)[codes]
+        cosines, n_columns = np.zeros((size, size)), is_shared.sum()
+        for first in range(0, n_columns, _DIMENSIONS_AT_ONCE):
+            matrix = np.zeros((size, min(n_columns - first, _DIMENSIONS_AT_ONCE)))
+            inside = (columns >= first) & (columns < first + _DIMENSIONS_AT_ONCE)
+            matrix[rows[inside], columns[inside] - first] = weights[inside]
+            cosines += matrix @ matrix.T
         np.fill_diagonal(cosines, 0.0)
 
         n_best = min(limit, size)
         a = np.repeat(np.arange(size), n_best)
         b = np.argpartition(cosines, -n_best, axis=1)[:, -n_best:].ravel()
-        ids, is_whole = block["id"].to_numpy(), block["is_whole"].to_numpy()
-        pairs = pd.DataFrame({"a": ids[a], "b": ids[b], "cosine": cosines[a, b]})
-        pairs["is_exact"] = is_whole[a] & is_whole[b]
-        return pairs[pairs["cosine"] > 0]
+        pairs = pa.table({"a": block["id"].take(a), "b": block["id"].take(b)})
+        return pairs.append_column("cosine", pa.array(cosines[a, b])).filter(cosines[a, b] > 0)
 
     return search
-
-
-def _cosines(pairs: DataFrame, units: DataFrame) -> DataFrame:
-    entries = units.select("id", "dimension", "weight")
-    return (
-        pairs.join(entries.toDF("a", "dimension", "weight_a"), "a")
-        .join(entries.toDF("b", "dimension", "weight_b"), ["b", "dimension"])
-        .groupBy("a", "b")
-        .agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("cosine"))
-    )

@@ -13,6 +13,7 @@ from oddslens.ingest.archives import valid_trades
 from oddslens.models.bots import bot_scores
 from oddslens.models.categories import impute_categories
 from oddslens.models.feature_space import FeatureSpace, outlier_scores
+from oddslens.models.profitability import predict_profitable
 from oddslens.models.recommendations import recommend_markets
 from oddslens.models.segments import segments
 from oddslens.plans import inputs, models
@@ -118,6 +119,21 @@ def test_profitability_scores_rival_past_profit_and_are_calibrated(spark, data_d
         assert abs(scores.mean() - labels.mean()) <= 0.05
 
 
+def test_a_profitability_score_ignores_later_trades_and_the_wallets_own_outcome(spark, small):
+    trades, positions = inputs.trades(spark, small), inputs.positions(spark, small)
+    cutoff = epoch_of("2025-01-01")
+    wallet, profitable, score = rows_of(models.profitable_trader_prediction(spark, small))[0]
+    is_outcome = (F.col("proxy_wallet") == wallet) & (F.col("epoch_s") >= cutoff)
+    opposite = F.when(is_outcome, -1.0 if profitable else 1.0).otherwise(F.col("realized_pnl"))
+    altered = predict_profitable(
+        trades.where(F.unix_seconds("datetime_utc") < cutoff),
+        positions.withColumn("realized_pnl", opposite),
+        inputs.tags(spark, small),
+        cutoff,
+    )
+    assert rows_of(altered)[0] == (wallet, not profitable, pytest.approx(score))
+
+
 def test_imputed_categories_rival_a_plain_tag_vote(spark, medium):
     labelled_events = """
         SELECT category, list_distinct([t.label FOR t IN tags IF t.label <> ''])
@@ -183,6 +199,33 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir):
     assert len(active) < 300 or n_hits > n_popular_hits
 
 
+def test_recommendations_are_the_exact_best_by_their_score(spark):
+    rng, ids = Random(4), [f"m{i:03}" for i in range(150)]
+    tags = {m: {"common", *rng.sample("abcdefghijklmnop", i % 4)} for i, m in enumerate(ids[:140])}
+    chances = {market: 9 / (i + 20) for i, market in enumerate(ids)}
+    traded = {f"w{w}": {m for m in ids if rng.random() < chances[m]} for w in range(60)}
+    traded |= {"heavy": set(ids[:70]), "untagged": {ids[-1]}}
+    audience = Counter(market for own in traded.values() for market in own)
+    traffic = {market: n / audience.total() for market, n in audience.items()}
+    tag_traffic = Counter()
+    for market, share in traffic.items():
+        tag_traffic.update(dict.fromkeys(tags.get(market, ()), share))
+
+    expected = []
+    for wallet, own in sorted(traded.items()):
+        visits = Counter(tag for market in own for tag in tags.get(market, ()))
+        liking = {tag: n / visits.total() / tag_traffic[tag] ** 0.5 for tag, n in visits.items()}
+        taste = {m: sum(liking.get(t, 0) for t in tags.get(m, ())) for m in traffic.keys() - own}
+        best = sorted(taste, key=lambda m: (-round(traffic[m] * (0.2 + 0.8 * taste[m]), 13), m))
+        expected += [(wallet, *ranked) for ranked in enumerate(best[:10], start=1)]
+
+    trades = table(spark, "trades", [trade(w, market) for w in traded for market in traded[w]])
+    pairs = [(market, tag) for market in tags for tag in tags[market]]
+    bridge = frame(spark, "condition_id string, tag string", pairs)
+    cutoff, markets = epoch_of("2024-01-02"), table(spark, "markets", [])
+    assert rows_of(recommend_markets(valid_trades(trades), markets, bridge, cutoff)) == expected
+
+
 def test_recommendations_ignore_trades_from_the_cutoff_on(spark, small):
     cutoff = epoch_of("2025-07-01")
     earlier = inputs.trades(spark, small).where(F.unix_seconds("datetime_utc") < cutoff)
