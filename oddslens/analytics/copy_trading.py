@@ -5,8 +5,8 @@ reduced to one row. A trade then meets each possible leader once, through an equ
 
 That join is quadratic in the wallets of one slot, which matters in a market that everybody
 trades at once. But a pair must span several markets, so it is also bound to show outside the
-busiest few. Those are left out of the search, and only looked up for the pairs it finds. The
-slots of any further busy markets are spread over many tasks.
+busiest few. Those are left out of the search, and only looked up for the pairs it finds. Any
+further busy slot is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddslens.functions.numbers import or_zero
 from oddslens.functions.times import MICROS, floor_to
 from oddslens.operators.joins import broadcast_within_limit, key_totals, tiled_join
 from oddslens.operators.selection import stack
 from oddslens.sources.storage import materialize, materialize_counted
 
-# A market is busy if its average trade shares a slot with more trades than this.
+# A slot is busy if its trades could meet more often than so many trades could among themselves.
 BUSY_SLOT_TRADES = 100
 
 _BET = ["condition_id", "outcome_index", "side"]
@@ -48,7 +49,9 @@ def copy_traders(
         ).agg(F.count("*").alias("n_trades"))
     )
     sided = moments.dropna(subset=["outcome_index", "side"])
-    orders = sided.withColumn("slot", floor_to(F.col("micros"), delay))
+    breadth = key_totals(sided, ["follower"], F.count_distinct("condition_id").alias("n_markets"))
+    broad = sided.join(breadth.where(F.col("n_markets") >= min_markets), "follower", "left_semi")
+    orders = materialize(broad.withColumn("slot", floor_to(F.col("micros"), delay)))
     copies = _copies_per_market(orders, delay, min_markets, busy_slot_trades)
     totals = key_totals(moments, ["follower"], F.sum("n_trades").alias("n_trades"))
     return (
@@ -65,18 +68,19 @@ def _copies_per_market(
     orders: DataFrame, delay: int, min_markets: int, busy_slot_trades: float
 ) -> DataFrame:
     """`n_copied` per pair and market, complete for every pair that spans `min_markets`."""
-    busy, n_busy = materialize_counted(_busy_markets(orders, busy_slot_trades))
+    busy, n_busy = materialize_counted(_busy_slots(orders, delay, busy_slot_trades))
     if not n_busy:
         return _count_copies(orders.join(_leads(orders, delay), _SLOT), delay)
 
-    busy_ids = broadcast_within_limit(busy.select("condition_id"), n_busy)
-    busiest = busy.orderBy(F.desc("meetings"), "condition_id").take(max(min_markets - 1, 0))
+    markets = busy.groupBy("condition_id").agg(F.sum("meetings").alias("meetings"))
+    busiest = markets.orderBy(F.desc("meetings"), "condition_id").take(max(min_markets - 1, 0))
     is_busiest = F.col("condition_id").isin([market["condition_id"] for market in busiest])
-    calm = orders.join(busy_ids, "condition_id", "left_anti")
-    searched = [calm.join(_leads(calm, delay), _SLOT)]
-    if n_busy > len(busiest):
-        crowded = orders.where(~is_busiest).join(busy_ids, "condition_id", "left_semi")
-        searched.append(tiled_join(crowded, _leads(crowded, delay), _SLOT))
+    others, busy_slots = orders.where(~is_busiest), broadcast_within_limit(busy, n_busy)
+    leads = _leads(others, delay)
+    searched = [
+        others.join(busy_slots, _SLOT, "left_anti").join(leads, _SLOT),
+        tiled_join(others.join(busy_slots, _SLOT, "left_semi"), leads, _SLOT),
+    ]
     copies = materialize(_count_copies(stack(searched), delay))
 
     spread = copies.groupBy(_PAIR).count()
@@ -85,14 +89,14 @@ def _copies_per_market(
     return copies.unionByName(_count_copies(looked_up, delay))
 
 
-def _busy_markets(orders: DataFrame, busy_slot_trades: float) -> DataFrame:
-    size = F.col("count").cast("double")
+def _busy_slots(orders: DataFrame, delay: int, busy_slot_trades: float) -> DataFrame:
+    """The slots with many `meetings` between their trades and those of this slot or the last."""
+    counts = orders.groupBy(_SLOT).agg(F.count("*").cast("double").alias("n"))
+    before = counts.withColumn("slot", F.col("slot") + delay).withColumnRenamed("n", "n_before")
     return (
-        orders.groupBy(_SLOT)
-        .count()
-        .groupBy("condition_id")
-        .agg(F.sum(size * size).alias("meetings"), F.sum(size).alias("size"))
-        .where(F.col("meetings") > busy_slot_trades * F.col("size"))
+        counts.join(before, _SLOT, "left")
+        .select(*_SLOT, (F.col("n") * (F.col("n") + or_zero("n_before"))).alias("meetings"))
+        .where(F.col("meetings") > busy_slot_trades**2)
     )
 
 

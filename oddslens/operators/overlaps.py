@@ -86,13 +86,11 @@ class Overlaps:
 
         `n_small` counts those groups, and `n_shared` all groups that the two have in common.
         """
-        later = F.slice("members", F.col("index") + 2, F.size("members"))
-        pairs = (
-            self.rosters.select("members", F.posexplode("members").alias("index", "a"))
-            .select("a", F.explode(later).alias("b"))
-            .groupBy("a", "b")
-            .agg(F.count("*").alias("n_small"))
-        )
+        pairs = pairs_within(self.rosters.withColumn("n", F.lit(1)))
+        return self.with_crowds(small_group_counts(pairs))
+
+    def with_crowds(self, pairs: DataFrame) -> DataFrame:
+        """Add `n_shared` to some `(a, b, n_small)`."""
         if not self.crowds:
             return pairs.withColumn("n_shared", F.col("n_small"))
         n_shared = F.col("n_small") + or_zero("n_crowds")
@@ -163,6 +161,18 @@ class Overlaps:
         return self.close_pairs().where(F.col("n_shared") >= min_shared).drop("n_small")
 
 
+def pairs_within(rosters: DataFrame) -> DataFrame:
+    """`(a, b, n)` for every two of the sorted `members` that `n` groups have."""
+    later = F.slice("members", F.col("index") + 2, F.size("members"))
+    firsts = rosters.select("*", F.posexplode("members").alias("index", "a"))
+    return firsts.select("a", F.explode(later).alias("b"), "n")
+
+
+def small_group_counts(pairs: DataFrame) -> DataFrame:
+    """`(a, b, n_small)` from `pairs_within`."""
+    return pairs.groupBy("a", "b").agg(F.sum("n").alias("n_small"))
+
+
 def set_digest(element: str) -> Column:
     """Aggregate: the size and a 128-bit fingerprint of a set, given one row per element.
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from oddslens.operators.graphs import both_directions
 from oddslens.operators.joins import key_totals, tiled_join
-from oddslens.operators.overlaps import Overlaps, equal_sets, expand_classes
+from oddslens.operators.overlaps import (
+    Overlaps,
+    equal_sets,
+    expand_classes,
+    pairs_within,
+    small_group_counts,
+)
 from oddslens.operators.running import row_number, with_running
 from oddslens.operators.selection import top_per_key
 from oddslens.sources.storage import materialize
@@ -89,7 +95,8 @@ def most_overlapping(memberships: DataFrame, limit: int) -> DataFrame:
     """
     overlaps = Overlaps.of(materialize(memberships), "group", "member")
     sizes = materialize(overlaps.group_counts())
-    pairs = both_directions(overlaps.close_pairs().drop("n_small"))
+    promising = small_group_counts(promising_pairs(overlaps.rosters, sizes, limit))
+    pairs = both_directions(overlaps.with_crowds(promising).drop("n_small"))
     if crowds := overlaps.crowds:
         sized = crowds.members_as("b").join(sizes.withColumnRenamed("member", "b"), "b")
         smallest = top_per_key(sized, ["class_b"], ["n_groups", "b"], limit + 1, "place")
@@ -102,6 +109,43 @@ def most_overlapping(memberships: DataFrame, limit: int) -> DataFrame:
             .groupBy("a", "b")
             .agg(F.max("n_shared").alias("n_shared"))
         )
+    return _best_per_set(pairs, sizes, limit)
+
+
+def promising_pairs(rosters: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
+    """`(a, b, n)` rows that add up right for every pair that is among either set's best.
+
+    Equal rosters are merged, and short ones paired up. That, and the smallest sets of each long
+    roster, gives each set a bar to beat. A long roster then passes on only the pairs whose sizes
+    could clear it, since a Jaccard index is at most the smaller size over the larger.
+    """
+    merged = rosters.groupBy("members").agg(F.count("*").alias("n"))
+    merged = materialize(merged.withColumn("roster", F.monotonically_increasing_id()))
+    is_short = F.size("members") <= 4 * limit
+    from_short = materialize(small_group_counts(pairs_within(merged.where(is_short))))
+    entries = merged.where(~is_short).select("roster", "n", F.explode("members").alias("member"))
+    entries = entries.join(sizes, "member")
+
+    smallest = top_per_key(entries, ["roster"], ["n_groups", "member"], limit + 1, "place")
+    met = entries.join(smallest.select("roster", F.col("member").alias("b")), "roster")
+    known = both_directions(from_short).union(met.where("member != b").select("member", "b", "n"))
+    known = known.groupBy("a", "b").agg(F.sum("n_small").alias("n_shared"))
+    last = _best_per_set(known, sizes, limit).where(F.col("place") == limit)
+    bars = last.selectExpr("a AS member", "jaccard AS bar", "b AS rival")
+
+    def could_win(a: Column, b: Column) -> Column:
+        most = jaccard(F.least(a.n_groups, b.n_groups), a.n_groups, b.n_groups)
+        return a.bar.isNull() | (most > a.bar) | ((most == a.bar) & (b.member <= a.rival))
+
+    entry = F.struct("member", "n_groups", "bar", "rival")
+    long = entries.join(bars, "member", "left").groupBy("roster", "n")
+    from_long = pairs_within(long.agg(F.sort_array(F.collect_list(entry)).alias("members")))
+    a, b = F.col("a"), F.col("b")
+    from_long = from_long.where(could_win(a, b) | could_win(b, a)).select(a.member, b.member, "n")
+    return from_short.union(from_long).toDF("a", "b", "n")
+
+
+def _best_per_set(pairs: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
     scored = _with_sizes(pairs, sizes).select(
         "a", "b", "n_shared", jaccard("n_shared", "size_a", "size_b").alias("jaccard")
     )

@@ -1,5 +1,6 @@
 """Graph and similarity operators against brute force."""
 
+import math
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
@@ -17,7 +18,7 @@ from oddslens.operators.graphs import (
 from oddslens.operators.neighbours import nearest_neighbours
 from oddslens.operators.overlaps import Overlaps
 from oddslens.operators.pagerank import pagerank
-from oddslens.operators.set_similarity import most_overlapping, similar_sets
+from oddslens.operators.set_similarity import most_overlapping, promising_pairs, similar_sets
 from oddslens.plans import markets, network, topics
 from oddslens.plans.markets_sql import TAG_COOCCURRENCE
 from oddslens.plans.network_sql import COUNTERPARTY_PAIRS
@@ -174,8 +175,10 @@ def test_similar_sets_are_all_found(spark, threshold, min_size):
     assert rows_of(similar_sets(memberships_of(spark, sets), threshold, min_size)) == expected
 
 
-@pytest.mark.usefixtures("tiny_groups")
-def test_most_overlapping_sets(spark):
+@pytest.mark.parametrize("crowded", [True, False])
+def test_most_overlapping_sets(spark, request, crowded):
+    if crowded:
+        request.getfixturevalue("tiny_groups")
     sets = random_sets(60, 400)
     expected = []
     for a in sets:
@@ -185,6 +188,13 @@ def test_most_overlapping_sets(spark):
     assert rows_of(most_overlapping(memberships_of(spark, sets), 5)) == expected
 
 
+def test_a_long_roster_passes_on_only_the_pairs_that_can_be_among_the_best(spark):
+    sets = {f"s{i:03}": {"everyone", *[f"e{e}" for e in range(i % 2 * 4)]} for i in range(400)}
+    overlaps = Overlaps.of(memberships_of(spark, sets), "group", "member")
+    pairs = promising_pairs(overlaps.rosters, overlaps.group_counts(), limit=5)
+    assert pairs.count() < (math.comb(400, 2) + 4 * math.comb(200, 2)) / 1.5
+
+
 def test_a_giant_group_is_never_paired_up(spark):
     crowd = spark.range(200_000).selectExpr("string(id) AS member", "'giant' AS group")
     duo = frame(spark, MEMBERSHIPS, [(member, group) for member in "12" for group in "xy"])
@@ -229,8 +239,25 @@ def test_similar_traders(spark, request, tables):
     assert_good_neighbours(topic_entries(folder), found, min_recall=0.97)
 
 
-def test_neighbours_hold_up_in_small_blocks_and_for_long_vectors(spark, medium):
+def test_neighbours_hold_up_in_small_blocks(spark, medium):
     entries = topic_entries(medium)
     vectors = frame(spark, "id string, dimension string, weight double", entries)
-    found = nearest_neighbours(vectors, 5, block_size=64, search_dimensions=20)
+    found = nearest_neighbours(vectors, 5, block_size=64)
     assert_good_neighbours(entries, rows_of(found), min_recall=0.9)
+
+
+def test_neighbours_are_found_through_light_dimensions_behind_heavy_private_ones(spark):
+    entries = [(f"w{w}", f"w{w} own {d}", 11.0) for w in range(20) for d in range(8)]
+    entries += [(f"w{w}", f"shared {d}", 10.0) for w in range(20) for d in range(40)]
+    vectors = frame(spark, "id string, dimension string, weight double", entries)
+    assert_good_neighbours(entries, rows_of(nearest_neighbours(vectors, 5)), min_recall=1)
+
+
+def test_neighbours_are_found_across_the_borders_of_many_blocks(spark):
+    rng = Random(2)
+    entries = [
+        (f"w{w}", f"d{d}", rng.uniform(1, 2)) for w in range(3000) for d in rng.sample(range(20), 7)
+    ]
+    vectors = frame(spark, "id string, dimension string, weight double", entries)
+    found = nearest_neighbours(vectors, 5, block_size=64)
+    assert_good_neighbours(entries, rows_of(found), min_recall=0.97)

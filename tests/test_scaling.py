@@ -3,12 +3,13 @@
 import re
 from collections import Counter
 from contextlib import ExitStack
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from oddslens.analytics import activity, network
+from oddslens.analytics import activity, copy_trading, network
 from oddslens.maintenance import load_trades_by_day
 from oddslens.operators import joins
 from oddslens.operators.running import row_number, with_running
@@ -50,6 +51,20 @@ def test_one_huge_wallet_is_spread_over_tasks(spark, seconds_apart):
     assert features == [(N_ROWS, seconds_apart)]
 
 
+@pytest.mark.usefixtures("no_coalescing")
+def test_the_median_of_a_huge_wallet_with_all_gaps_different_is_spread_and_exact(spark):
+    trades = spark.range(N_ROWS).selectExpr(
+        "id AS row_id",
+        "'whale' AS proxy_wallet",
+        "'m' AS condition_id",
+        "timestamp_micros(pmod(xxhash64(id), 100000000000000)) AS datetime_utc",
+    )
+    assert largest_task_share(activity.gap_counts(trades), "_past_half") < 0.3
+    micros = trades.select(F.unix_micros("datetime_utc")).toArrow()[0].to_numpy()
+    (found,) = activity.activity_features(trades).collect()
+    assert found.median_intertrade_s == np.median(np.diff(np.sort(micros))) / 1e6
+
+
 @pytest.mark.usefixtures("no_coalescing")
 def test_copies_of_one_row_are_spread_over_tasks(spark):
     copies = spark.range(N_ROWS).selectExpr("'key' AS key", "0 AS time")
@@ -83,6 +98,21 @@ def test_crowded_transactions_link_wallets_without_pairing_them(spark):
     assert rows_of(hops.groupBy("hops").count()) == [(0, 1), (1, 1), (2, n_wallets - 1)]
 
 
+@pytest.mark.usefixtures("no_coalescing")
+def test_one_burst_in_a_quiet_market_is_paired_by_many_tasks(spark):
+    trades = spark.range(100_000).selectExpr(
+        "string(id) AS proxy_wallet",
+        "'m' AS condition_id",
+        "0 AS outcome_index",
+        "'BUY' AS side",
+        "timestamp_millis(if(id < 900, id, id * 600000)) AS datetime_utc",
+    )
+    with patch.object(copy_trading, "_count_copies", wraps=copy_trading._count_copies) as counting:
+        copy_trading.copy_traders(trades, min_markets=1)
+    meetings, _ = counting.call_args_list[0].args
+    assert largest_task_share(meetings, "leader") < 0.3
+
+
 def test_totals_join_back_in_a_way_that_spark_can_split(spark):
     rows = spark.range(300_000).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text"
