@@ -2,7 +2,8 @@
 
 A text is cut into overlapping chunks that cover all of it. Learned filters slide over the bytes of
 each chunk, and their strongest responses go through a small dense layer. The chunks' verdicts are
-averaged into the text's log-odds.
+averaged into the text's log-odds. A filter cannot compare two places, so bytes that merely repeat
+the last few are shown to it as one symbol of their own.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ N_HIDDEN = 16
 
 # Fills the one chunk of a short text, and so tells the network that it is short.
 _PADDING = 256
+_ECHO = 257
+_ECHO_REACH_BYTES = 20
 _CHUNKS_AT_ONCE = 16
 
 _TEXTS_PER_LABEL = 8
@@ -32,12 +35,23 @@ _WEIGHT_DECAY = 0.1
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
 
+def _with_echoes(data: bytes, borders: np.ndarray) -> np.ndarray:
+    """The bytes, with `_ECHO` where the next eight also stand shortly before in the same text."""
+    symbols = np.frombuffer(data, np.uint8).astype(np.uint16)
+    eights = np.ndarray(borders[-1], "<u8", data, strides=(1,)).copy()
+    for lag in range(1, _ECHO_REACH_BYTES + 1):
+        sources = np.flatnonzero(eights[lag:] == eights[:-lag])
+        text_ends = borders[np.searchsorted(borders, sources, side="right")]
+        symbols[sources[sources + lag + 8 <= text_ends] + lag] = _ECHO
+    return symbols
+
+
 class _Chunks:
     """The chunks of some texts. A text's last chunk ends where the text does."""
 
     def __init__(self, texts: pa.Array):
         data, borders = utf8(texts)
-        self._data = np.frombuffer(data + bytes(CHUNK_BYTES), np.uint8)
+        self._data = _with_echoes(data + bytes(CHUNK_BYTES), borders)
         stride = CHUNK_BYTES - OVERLAP_BYTES
         last_starts = np.maximum(np.diff(borders) - CHUNK_BYTES, 0)
         self.counts = -(-last_starts // stride) + 1
@@ -75,7 +89,7 @@ class ByteNetwork:
         """
         random = np.random.default_rng(seed)
         start = [
-            random.normal(0, 0.1, (FILTER_BYTES, _PADDING + 1, N_FILTERS)),
+            random.normal(0, 0.1, (FILTER_BYTES, _ECHO + 1, N_FILTERS)),
             random.normal(0, N_FILTERS**-0.5, (N_FILTERS, N_HIDDEN)),
             np.zeros(N_HIDDEN),
             np.zeros(N_HIDDEN),
