@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.operators.joins import broadcast_within_limit, with_key_totals
+from oddslens.session import tasks_for
 from oddslens.sources.storage import materialize, materialize_counted, store
 
 # Takes `(node, source)` rows and gives such a row for each neighbour of their nodes.
@@ -22,6 +23,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 # A million edges at the default size of an Arrow batch.
 _BATCHES_IN_MEMORY = 100
+_EDGES_PER_TASK = 250_000
 _LEVELS_PER_CHECKPOINT = 16
 
 
@@ -39,10 +41,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long chains included, by at least a constant factor per pass.
     """
     contractions = []
-    edges = materialize(edges.select("a", "b"))
+    edges, n_edges = materialize_counted(edges.select("a", "b"))
     for salt in count():
+        # The more edges a task sees at once, the further it contracts them.
+        gathered = edges.coalesce(tasks_for(edges.sparkSession, n_edges, _EDGES_PER_TASK))
         first = F.min_by("root", "draw").alias("component")
-        parents = materialize(_roots_within_tasks(edges, salt).groupBy("node").agg(first))
+        parents = store(_roots_within_tasks(gathered, salt).groupBy("node").agg(first))
         contractions.append(parents)
         edges = store(
             edges.join(parents.toDF("a", "new_a"), "a")
@@ -51,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .distinct()
         )
-        if edges.isEmpty():
+        if not (n_edges := edges.count()):
             break
 
     # Unwinding from the smallest graph joins each level only once.
