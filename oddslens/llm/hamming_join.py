@@ -44,47 +44,76 @@ class HammingIndex:
 
     def entries(self, signed: DataFrame) -> DataFrame:
         """`(key, node)` for each index key of every `(node, signature)`."""
-        n_errors = min(self.radius // self.n_chunks, CHUNK_SYMBOLS)
-        masks = [~sum(blanked) for blanked in combinations(_SYMBOL_MASKS, n_errors)]
         return (
             signed.select("node", F.posexplode("signature").alias("place", "chunk"))
-            .withColumn("mask", F.explode(F.lit(masks)))
-            .select(F.xxhash64("place", "mask", F.expr("chunk & mask")).alias("key"), "node")
+            .withColumn("mask", F.explode(self._masks()))
+            .select(_key(*map(F.col, ("place", "mask", "chunk"))).alias("key"), "node")
         )
 
+    def first_shared_key(self, first: str, second: str) -> Column:
+        """The first index key that two signature columns have in common."""
+
+        def shared_keys(chunk: Column, place: Column) -> Column:
+            changes = chunk.bitwiseXOR(F.get(second, place))
+            masks = F.filter(self._masks(), lambda mask: changes.bitwiseAND(mask) == 0)
+            return F.transform(masks, lambda mask: _key(place, mask, chunk))
+
+        return F.get(F.flatten(F.transform(first, shared_keys)), 0)
+
     def close(self, first: str, second: str) -> Column:
         """True where two signature columns differ in at most `radius` symbols."""
-        changes = [f"({first}[{place}] ^ {second}[{place}])" for place in range(self.n_chunks)]
-        # Adding ones to the lower bits of a symbol carries into its top bit unless they are zero.
-        n_changed = [
-            f"bit_count(((({bits} & {_LOWER_BITS}) + {_LOWER_BITS}) | {bits}) & {_TOP_BITS})"
-            for bits in changes
-        ]
-        return F.expr(" + ".join(n_changed)) <= self.radius
 
+        def n_changed(one: Column, other: Column) -> Column:
+            # Adding ones to the lower bits of a symbol carries into its top bit unless all are 0.
+            bits = one.bitwiseXOR(other)
+            carried = bits.bitwiseAND(_LOWER_BITS) + _LOWER_BITS
+            return F.bit_count(carried.bitwiseOR(bits).bitwiseAND(_TOP_BITS))
+
+        per_chunk = F.zip_with(first, second, n_changed)
+        return F.aggregate(per_chunk, F.lit(0), lambda total, n: total + n) <= self.radius
+
+    def _masks(self) -> Column:
+        """Every way to blank out as many symbols as the best chunk of a close pair may lack."""
+        n_errors = min(self.radius // self.n_chunks, CHUNK_SYMBOLS)
+        masks = [~sum(blanked) for blanked in combinations(_SYMBOL_MASKS, n_errors)]
+        return F.lit(masks).cast("array<bigint>")
 
-def mixed_buckets(entries: DataFrame) -> DataFrame:
-    """Those `(key, node, group)` entries whose key has nodes of more than one group."""
-    mixed = key_totals(entries, ["key"], (F.min("group") < F.max("group")).alias("mixed"))
-    return entries.join(mixed.where("mixed").hint("shuffle_hash"), "key", "left_semi")
+
+def _key(place: Column, mask: Column, chunk: Column) -> Column:
+    return F.xxhash64(place, mask, chunk.bitwiseAND(mask))
+
+
+def mixed_buckets(entries: DataFrame, seed: int = 0) -> DataFrame:
+    """Those `(key, node, group)` entries whose key has nodes of more than one group.
+
+    Each gains the `leader` of its bucket, drawn by the seed, and the `leader_group`.
+    """
+    draw = F.xxhash64("node", F.lit(seed))
+    buckets = key_totals(
+        entries,
+        ["key"],
+        (F.min("group") < F.max("group")).alias("mixed"),
+        F.min_by("node", draw).alias("leader"),
+        F.min_by("group", draw).alias("leader_group"),
+    )
+    return entries.join(buckets.where("mixed").drop("mixed"), "key")
 
 
-def leader_pairs(entries: DataFrame, seed: int) -> DataFrame:
-    """`(a, b)`: each node with a random leader of each of its buckets, if in another group."""
-    leader = F.min_by("node", F.xxhash64("node", F.lit(seed))).alias("leader")
-    group = F.min_by("group", F.xxhash64("node", F.lit(seed))).alias("leader_group")
-    led = entries.join(key_totals(entries, ["key"], leader, group), "key")
-    return led.where("group != leader_group").selectExpr("node AS a", "leader AS b").distinct()
+def leader_pairs(entries: DataFrame) -> DataFrame:
+    """`(a, b, group)`: each node of `mixed_buckets`, a leader outside its group, and that group."""
+    led = entries.where("group != leader_group")
+    return led.selectExpr("node AS a", "leader AS b", "group").distinct()
 
 
 def remaining_pairs(
-    entries: DataFrame, sketches: DataFrame, close: Column, tile_rows: int
+    index: HammingIndex, entries: DataFrame, sketches: DataFrame, close: Column, tile_rows: int
 ) -> DataFrame:
     """`(a, b)`: all nodes of different groups that share a bucket and whose sketches are close.
 
-    `sketches` has `(node, sketch)`, and `close` compares `sketch_a` with `sketch_b` inside the
-    join. Members of a bucket's largest group never meet each other, so a crowd that has been
-    grouped costs only its rows. Large buckets are compared in tiles of `tile_rows` squared.
+    `sketches` has `(node, sketch)`, a struct with the `signature`, and `close` compares `sketch_a`
+    with `sketch_b` inside the join. A pair comes out of the first bucket that it shares only.
+    Members of a bucket's largest group never meet each other, so a crowd that has been grouped
+    costs only its rows. Large buckets are compared in tiles of `tile_rows` squared.
     """
     n_tiles = {
         "n_columns": F.ceil(F.sum("count") / tile_rows),
@@ -112,4 +141,5 @@ def remaining_pairs(
     outsiders = side(members.where("group != crowd"), "a", "row", "column")
     met = outsiders.join(side(members, "b", "column", "row"), tile)
     met = met.where("group_b IS NULL OR group_a < group_b").where(close)
-    return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    first_key = index.first_shared_key("sketch_a.signature", "sketch_b.signature")
+    return met.where(F.col("key") == first_key).select("a", "b")

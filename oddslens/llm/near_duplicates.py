@@ -16,7 +16,7 @@ from itertools import accumulate, count, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.llm.arrays import distinct, odd_multipliers, rolling_hashes, rows_as_lists
@@ -32,11 +32,13 @@ from oddslens.llm.hamming_join import (
 from oddslens.llm.words import LOWER_CASE, Words
 from oddslens.operators.graphs import connected_components
 from oddslens.operators.joins import key_totals
+from oddslens.operators.selection import top_per_key
 from oddslens.sources.storage import store
 
 _BITMAP_BITS = 1024
 _SHINGLES_AT_ONCE = 2048
-_LEADERS_TRIED = 3
+# The pairs with leaders that a group may have confirmed in one pass.
+_TRIALS = 3
 _SKETCH = "n_shingles bigint, digest binary, signature array<bigint>, bitmap array<bigint>"
 
 
@@ -72,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def duplicate_groups(
-    docs: DataFrame, likeness: Likeness = Likeness(), tile_rows: int = 1000
+    docs: DataFrame, likeness: Likeness = Likeness(), tile_rows: int = 500
 ) -> DataFrame:
     """`(row, doc_id, n_shingles, component_id, kept)` for every row; `row` is its `row_key`.
 
@@ -109,26 +111,26 @@ def _linked_groups(
     entries = store(mixed_buckets(entries))
     suspects = store(
         nodes.join(entries.select("node").distinct(), "node", "left_semi")
-        .join(docs.select(row_key().alias("row"), "text").dropDuplicates(["row"]), "row")
+        .join(docs.select(row_key().alias("row"), "text"), "row")
         .select("node", F.struct("n_shingles", "signature", "bitmap").alias("sketch"), "text")
+        .dropDuplicates(["node"])
     )
     sketches, texts = suspects.select("node", "sketch"), suspects.select("node", "text")
     close = _may_be_linked(likeness)
 
-    links = None
-    for seed in count():
-        pairs = _with_both(leader_pairs(entries, seed), sketches).where(close)
-        trial = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b")))
-        pairs = pairs.select("a", "b", trial.alias("trial")).where(F.col("trial") <= _LEADERS_TRIED)
-        found = store(_confirmed(pairs, texts, likeness))
+    links, draw = None, F.xxhash64("a", "b")
+    for seed in count(1):
+        pairs = _with_both(leader_pairs(entries), sketches).where(close)
+        tried = top_per_key(pairs.select("a", "b", "group"), ["group"], [draw], _TRIALS, "trial")
+        found = store(_confirmed(tried, texts, likeness))
         links = found if links is None else links.union(found)
         groups = store(connected_components(links).toDF("node", "group"))
-        entries = store(mixed_buckets(_regrouped(entries, groups)))
+        entries = store(mixed_buckets(_regrouped(entries, groups), seed))
         # Leaders pay off while crowds are still being joined; the sweep finds all the rest.
-        if found.count() <= _LEADERS_TRIED * tile_rows:
+        if found.count() <= _TRIALS * tile_rows:
             break
 
-    pairs = remaining_pairs(entries, sketches, close, tile_rows)
+    pairs = remaining_pairs(likeness.index, entries, sketches, close, tile_rows)
     found = store(_confirmed(pairs, texts, likeness))
     if found.isEmpty():
         return groups
@@ -136,7 +138,7 @@ def _linked_groups(
 
 
 def _regrouped(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    labelled = entries.drop("group").join(groups, "node", "left")
+    labelled = entries.select("key", "node").join(groups, "node", "left")
     return labelled.withColumn("group", F.coalesce("group", "node"))
 
 

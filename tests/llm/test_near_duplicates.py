@@ -74,11 +74,12 @@ def test_the_index_finds_exactly_the_signatures_within_the_radius(spark, radius)
     symbols = np.where(changed, random.integers(0, 4096, changed.shape), 2048)
     signed = frame(spark, "node bigint, signature array<bigint>", enumerate(index.pack(symbols)))
     entries = mixed_buckets(index.entries(signed).withColumn("group", F.col("node")))
-    close = index.close("sketch_a", "sketch_b")
-    found = remaining_pairs(entries, signed.toDF("node", "sketch"), close, tile_rows=10)
+    sketches = signed.select("node", F.struct("signature").alias("sketch"))
+    close = index.close("sketch_a.signature", "sketch_b.signature")
+    found = remaining_pairs(index, entries, sketches, close, tile_rows=10)
     distances = (symbols[:, None] != symbols).sum(axis=2)
     expected = [(a, b) for a in range(80) for b in range(a) if distances[a, b] <= radius]
-    assert rows_of(found) == expected != []
+    assert rows_of(found.select(F.greatest("a", "b"), F.least("a", "b"))) == expected != []
 
 
 def test_the_usual_radius_needs_one_error_per_chunk():
