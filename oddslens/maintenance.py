@@ -15,13 +15,12 @@ from oddslens.functions.times import utc_day
 from oddslens.ingest.archives import typed_trades
 from oddslens.ingest.catalog import event_records, market_records
 from oddslens.ingest.trades import delivered_trades
-from oddslens.operators.joins import broadcast_if_small
 from oddslens.operators.running import OrderedRows, max_before, running_sum
 from oddslens.operators.selection import first_per_key
 from oddslens.sources.batch_tables import BatchTable, KeyedTable, PartitionedTable
 from oddslens.sources.feeds import EVENTS, MARKETS
 from oddslens.sources.responses import decode, latest_answers
-from oddslens.sources.storage import materialize
+from oddslens.sources.storage import materialize, store
 
 _TRANSACTION = ["transaction_hash", "proxy_wallet"]
 _VERSION_SCHEMA = """
@@ -119,8 +118,8 @@ def merge_event_history(path: str, event_responses: DataFrame) -> DataFrame:
     versions = KeyedTable(spark, f"{path}/versions", _VERSION_SCHEMA, keys=["event_id", "version"])
 
     sightings.append_new(seen, ["response_id"])
-    unapplied = sightings.read_batches(versions.last_batch() + 1).select("event_id").distinct()
-    affected = sightings.read().join(unapplied, "event_id", "left_semi")
+    unapplied = sightings.read_batches(versions.last_batch() + 1)
+    affected = sightings.lookup(unapplied, ["event_id"])
     versions.upsert(_event_versions(affected), batch=sightings.last_batch())
     return versions.read()
 
@@ -159,11 +158,14 @@ def refresh_activity(path: str, trades: DataFrame) -> DataFrame:
     history.append_new(rows, ["row_id"])
     if features.exists():
         unapplied = history.read_batches(features.last_batch() + 1)
-        changed = broadcast_if_small(unapplied.select("proxy_wallet").distinct())
-        affected = history.read_near(changed).join(changed, "proxy_wallet", "left_semi")
-        known = features.read().select("proxy_wallet", F.lit("updated").alias("action"))
-        fresh = activity_features(affected).join(known, "proxy_wallet", "left")
-        fresh = fresh.fillna({"action": "inserted"})
+        wallet = ["proxy_wallet"]
+        changed = store(unapplied.select(wallet).distinct())
+        known = features.read_near(changed, wallet).select(wallet)
+        fresh = (
+            activity_features(store(history.lookup(changed, wallet)))
+            .join(known.withColumn("action", F.lit("updated")), wallet, "left")
+            .fillna({"action": "inserted"})
+        )
     else:
         fresh = activity_features(history.read()).withColumn("action", F.lit("kept"))
     features.upsert(fresh, batch=history.last_batch())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from oddslens.sources.storage import materialize_counted
 MAX_BROADCAST_ROWS = 200_000
 
 _TILES = 16
+# A sieve has at most so many rows of two numbers, and stays useful up to 20 million keys.
+_SIEVE_ROWS = 1 << 21
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -59,6 +61,23 @@ def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return _matched(rows, wanted, keys, "left_semi")
 
 
+def sieve_for(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that passes all rows whose keys occur in `wanted`, and few others.
+
+    It is a blocked Bloom filter, whose size is bounded however many keys there are. So it can
+    always be broadcast, and a large table is thinned out without being shuffled.
+    """
+    digest = F.xxhash64(*keys)
+    block = F.pmod(digest, _SIEVE_ROWS)
+    bits = F.lit(0)
+    for shift in (32, 40, 48):
+        place = F.pmod(F.shiftright(digest, shift), 64).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    blocks = wanted.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return lambda rows: rows.join(F.broadcast(blocks), passes, "left_semi")
+
+
 def _matched(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     other_keys = others.select(*keys).toDF(*[f"_other_{key}" for key in keys])
     return rows.join(other_keys, [F.expr(f"`{key}` <=> `_other_{key}`") for key in keys], how)

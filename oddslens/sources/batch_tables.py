@@ -1,50 +1,60 @@
 """Parquet tables that grow by whole batches, so that a load can be stopped or repeated safely.
 
-A batch is written to a fresh folder `batch_id=<n>/attempt=<id>` and counts once Spark has put
-its `_SUCCESS` marker there. Nothing is rewritten, renamed or deleted, so a load writes only what
-it changes and readers never see half of one. A table has one writer at a time.
+A batch is written to a fresh folder `batch_id=<n>/attempt=after<m>-<id>`, which holds all changes
+after batch `m` and counts once Spark has put its `_SUCCESS` marker there. Nothing is rewritten,
+renamed or deleted, so readers never see half a load. Every few folders of like age are merged
+into a new one, and a read follows the chain back from the newest, so it lists only a few folders
+however many there are. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from oddslens.operators.joins import fits_broadcast, with_keys, without_keys
+from oddslens.operators.joins import sieve_for, with_keys, without_keys
 from oddslens.operators.selection import first_per_key
 from oddslens.session import shuffle_partitions
-from oddslens.sources.storage import glob, materialize_counted
+from oddslens.sources.storage import glob, materialize, read_marker, write_marker
 
 _BATCH = "batch_id"
 _DELETED = "is_deleted"
 _BOOKKEEPING = [StructField(_DELETED, BooleanType()), StructField(_BATCH, LongType())]
-_COMMITTED = re.compile(rf"(.*/{_BATCH}=(\d+)/attempt=(part|whole)-\w+)/_SUCCESS")
+_COMMITTED = re.compile(rf"(.*/{_BATCH}=(\d+)/attempt=after(-?\d+)-\w+)/_SUCCESS")
 # The longest list of values that is handed to Parquet as a filter.
 _MAX_LISTED_VALUES = 1_000
 _MIN_FILE_ROWS = 50_000
 
+# Thins out a scan. In a keyed table it runs before the batches are merged, so it may use only keys.
+Narrow = Callable[[DataFrame], DataFrame]
+
 
 class _Commit(NamedTuple):
     batch: int
-    whole: bool
+    after: int
     folder: str
 
 
 @dataclass
 class BatchTable:
-    """An append-only table. Files `sorted_by` a column let a read skip to the values it needs."""
+    """An append-only table. Files `sorted_by` a column let a read skip to the values it needs.
+
+    A table that is only ever read batch by batch needs no merging: give it no `compact_after`.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     sorted_by: str | None = None
+    compact_after: int | None = 7
 
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
@@ -52,89 +62,119 @@ class BatchTable:
 
     def last_batch(self) -> int:
         """The number of the newest committed batch; -1 if there is none."""
-        return max((commit.batch for commit in self._commits()), default=-1)
+        begun = re.fullmatch(r"(\d+) after (-?\d+)\n", read_marker(self.spark, self._marker))
+        if begun:
+            return int(begun[1] if self._commits(begun[1]) else begun[2])
+        return max((commit.batch for commit in self._commits("*")), default=-1)
 
     def exists(self) -> bool:
         """True once a batch has been committed."""
         return self.last_batch() >= 0
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, narrow: Narrow = lambda rows: rows) -> DataFrame:
         """The table, or the table as it stood before the given batch."""
-        return self._scan(self._live(before)).select(self.schema.names)
+        return self._merged(self._live(before), narrow).where(F.isnull(_DELETED)).drop(_DELETED)
 
-    def read_near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """As `read`, but free to skip what has none of the `sorted_by` values of some rows."""
-        if not (self.sorted_by and self._live(before)):
-            return self.read(before)
-        values = rows.select(self.sorted_by).distinct().take(_MAX_LISTED_VALUES + 1)
-        if len(values) > _MAX_LISTED_VALUES:
+    def read_near(
+        self, rows: DataFrame, keys: Sequence[str], before: int | None = None
+    ) -> DataFrame:
+        """The stored rows that have the `keys` of some rows, and a few others.
+
+        The table is filtered where it lies, however many the rows. Equal keys must mean equal
+        `sorted_by` values, since files without any of the rows' values are skipped.
+        """
+        if not self._live(before):
             return self.read(before)
-        return self._read_values([value for (value,) in values if value is not None], before)
+        sieve, in_reach = sieve_for(rows, keys), self._has_values_of(rows)
+        return self.read(before, lambda stored: sieve(stored.where(in_reach)))
+
+    def lookup(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
+        """As `read_near`, without the few others."""
+        return with_keys(self.read_near(rows, keys, before), rows.select(*keys).distinct(), keys)
 
     def read_batches(self, first: int) -> DataFrame:
         """The rows that the given batch and any later ones added."""
-        added = [c for c in self._commits() if c.batch >= first and not c.whole]
-        return self._scan(added).select(self.schema.names)
+        added = takewhile(lambda commit: commit.batch >= first, self._chain(self.last_batch(), max))
+        return self._scan(list(added)).select(self.schema.names)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows as the next batch, or as the given one unless it has been committed already."""
-        done = {commit.batch for commit in self._commits()}
-        if batch is None:
-            batch = max(done, default=-1) + 1
-        if batch not in done:
-            self._write(rows, batch, "part")
+        """Add rows as the next batch, or as the given one unless the table has got that far."""
+        last = self.last_batch()
+        batch = last + 1 if batch is None else batch
+        if batch > last:
+            write_marker(self.spark, self._marker, f"{batch} after {last}\n")
+            self._write(rows, batch, last)
+            if self.compact_after:
+                self._compact()
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
-        """As `append`, leaving out rows whose keys the table holds already.
-
-        Equal keys must mean equal `sorted_by` values, since only the new rows' values are read.
-        For a small batch, the stored rows are only filtered and never shuffled.
-        """
+        """As `append`, leaving out rows whose keys the table holds already; see `read_near`."""
         if self._live(batch):
-            rows, n_rows = materialize_counted(rows)
-            stored = self.read_near(rows, batch)
-            if fits_broadcast(n_rows):
-                stored = with_keys(stored, F.broadcast(rows), keys)
-            rows = without_keys(rows, stored, keys)
+            rows = materialize(rows)
+            rows = without_keys(rows, self.read_near(rows, keys, batch), keys)
         self.append(rows, batch)
 
-    def compact(self) -> None:
-        """Write the current content as one batch, from which later reads start."""
-        live = self._live()
-        if len(live) > 1:
-            self._write(self.read(), live[-1].batch, "whole")
-
     def superseded(self) -> list[str]:
         """Folders that compaction has made unnecessary, for a retention job to remove."""
         last = self.last_batch()
         # A restarted stream replays its last batch against the table as it stood before.
         needed = {*self._live(), *self._live(before=last)}
-        return [c.folder for c in self._commits() if c not in needed and c.batch < last]
-
-    def _commits(self) -> list[_Commit]:
-        """Committed folders in batch order; of two attempts at the same thing, only one."""
-        commits = {}
-        for marker in glob(self.spark, f"{self.path}/{_BATCH}=*/attempt=*/_SUCCESS"):
-            folder, batch, kind = _COMMITTED.fullmatch(marker).groups()
-            commits.setdefault((batch, kind), _Commit(int(batch), kind == "whole", folder))
-        return sorted(commits.values())
+        return [c.folder for c in self._commits("*") if c not in needed and c.batch < last]
+
+    @property
+    def _marker(self) -> str:
+        """Names the batch last begun. It only saves a listing, so it may be missing or torn."""
+        return f"{self.path}/_last_batch"
+
+    def _commits(self, batches: int | str) -> list[_Commit]:
+        markers = glob(self.spark, f"{self.path}/{_BATCH}={batches}/attempt=*/_SUCCESS")
+        found = (_COMMITTED.fullmatch(marker).groups() for marker in markers)
+        return sorted(_Commit(int(batch), int(after), folder) for folder, batch, after in found)
+
+    def _chain(self, batch: int, pick: Callable) -> Iterator[_Commit]:
+        """Commits that cover the batches up to one, newest first: `min` the fewest, `max` each."""
+        while batch >= 0:
+            commit = pick(self._commits(batch), default=None)
+            if commit:
+                yield commit
+            batch = commit.after if commit else batch - 1
 
     def _live(self, before: int | None = None) -> list[_Commit]:
-        commits = [c for c in self._commits() if before is None or c.batch < before]
-        start = max((i for i, commit in enumerate(commits) if commit.whole), default=0)
-        return commits[start:]
-
-    def _read_values(self, values: list, before: int | None) -> DataFrame:
+        last = self.last_batch()
+        return list(self._chain(last if before is None else min(last, before - 1), min))[::-1]
+
+    def _compact(self) -> None:
+        """Merge the newest folders when too many are of one size, as a counter carries a digit."""
+        live, span = self._live(), 1
+        while len(live) > self.compact_after and span <= live[-1].batch:
+            span *= self.compact_after + 1
+            small = list(takewhile(lambda c: c.batch - c.after < span, reversed(live)))[::-1]
+            if sum(commit.batch - commit.after for commit in small) >= span:
+                merged = self._merged(small, lambda rows: rows)
+                if small[0].after < 0:
+                    merged = merged.where(F.isnull(_DELETED))
+                self._write(merged, small[-1].batch, small[0].after)
+                live = self._live()
+
+    def _has_values_of(self, rows: DataFrame) -> Column:
+        if not self.sorted_by:
+            return F.lit(True)
         column = F.col(self.sorted_by)
-        return self.read(before).where(column.isin(values) | column.isNull())
+        values = rows.select(column).dropna().distinct().take(_MAX_LISTED_VALUES + 1)
+        if len(values) > _MAX_LISTED_VALUES:
+            return column.between(*rows.agg(F.min(column), F.max(column)).first()) | column.isNull()
+        return column.isin([value for (value,) in values]) | column.isNull()
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, batch: int, after: int) -> None:
         writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{_BATCH}={batch}/attempt={kind}-{uuid.uuid4().hex}")
+        writer.parquet(f"{self.path}/{_BATCH}={batch}/attempt=after{after}-{uuid.uuid4().hex}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows).write
 
+    def _merged(self, commits: Sequence[_Commit], narrow: Narrow) -> DataFrame:
+        return narrow(self._scan(commits)).drop(_BATCH)
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         return self._scan_folders([commit.folder for commit in commits])
 
@@ -152,6 +192,18 @@ class PartitionedTable(BatchTable):
 
     then_by: Sequence[str]
 
+    def read_near(
+        self, rows: DataFrame, keys: Sequence[str], before: int | None = None
+    ) -> DataFrame:
+        """Read the rows' dates without so much as listing the files of the others."""
+        if not (live := self._live(before)):
+            return self.read(before)
+        # One row per calendar day at most.
+        dates = ",".join(str(date) for (date,) in rows.select(self.sorted_by).distinct().collect())
+        patterns = [f"{commit.folder}/{self.sorted_by}={{{dates}}}" for commit in live]
+        folders = [folder for pattern in patterns for folder in glob(self.spark, pattern)]
+        return sieve_for(rows, keys)(self._scan_folders(folders).select(self.schema.names))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Gather a quiet day into one file, and spread a busy one over its share of the tasks."""
         day, n_tasks = self.sorted_by, shuffle_partitions(self.spark)
@@ -163,32 +215,12 @@ class PartitionedTable(BatchTable):
         spread = rows.join(days, day, "left").repartition(n_tasks, day, file).select(rows.columns)
         return spread.sortWithinPartitions(day, *self.then_by).write.partitionBy(day)
 
-    def _read_values(self, values: list, before: int | None) -> DataFrame:
-        """Read some days without so much as listing the files of the others."""
-        days = f"{self.sorted_by}={{{','.join(map(str, values))}}}"
-        patterns = [f"{commit.folder}/{days}" for commit in self._live(before)]
-        folders = [folder for pattern in patterns for folder in glob(self.spark, pattern)]
-        return self._scan_folders(folders).select(self.schema.names)
-
 
 @dataclass(kw_only=True)
 class KeyedTable(BatchTable):
     """A table with one row per key. A batch holds only changed rows, and the newest one wins."""
 
     keys: Sequence[str]
-    compact_after: int = 32
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of every key, or the one it had before the given batch."""
-        live = self._live(before)
-        rows = self._scan(live[:1])
-        if len(live) > 1:
-            # The first batch is usually by far the largest, so it is only filtered, not sorted.
-            changes = self._scan(live[1:])
-            rows = without_keys(rows, changes, self.keys).unionByName(
-                first_per_key(changes, self.keys, [F.desc(_BATCH)])
-            )
-        return rows.where(F.isnull(_DELETED)).select(self.schema.names)
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, deleted: DataFrame | None = None
@@ -198,5 +230,13 @@ class KeyedTable(BatchTable):
             tombstones = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
         self.append(rows, batch)
-        if len(self._live()) > self.compact_after:
-            self.compact()
+
+    def _merged(self, commits: Sequence[_Commit], narrow: Narrow) -> DataFrame:
+        rows = narrow(self._scan(commits[:1]))
+        if len(commits) > 1:
+            # The first batch is usually by far the largest, so it is only filtered, not sorted.
+            changes = narrow(self._scan(commits[1:]))
+            rows = without_keys(rows, changes, self.keys).unionByName(
+                first_per_key(changes, self.keys, [F.desc(_BATCH)])
+            )
+        return rows.drop(_BATCH)

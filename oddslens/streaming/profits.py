@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.functions.numbers import parse_number, sum_amounts
-from oddslens.functions.times import DAY_S, from_epoch, seconds_between, utc_day
+from oddslens.functions.times import DAY_S, from_epoch, seconds_between, utc_day, utc_month
 from oddslens.ingest.archives import (
     POSITION_COLUMNS,
     distinct_settled,
@@ -15,12 +15,15 @@ from oddslens.ingest.archives import (
     valid_trades,
 )
 from oddslens.operators.selection import stack, top_rows
-from oddslens.sources.batch_tables import BatchTable, KeyedTable
+from oddslens.sources.batch_tables import BatchTable, KeyedTable, PartitionedTable
+from oddslens.sources.storage import materialize_counted
 from oddslens.sources.tables import SCHEMAS
 from oddslens.streaming.runner import StreamRun
 
+_CONTENDERS_PER_PLACE = 10
 _OUTCOME = ["proxy_wallet", "condition_id", "outcome_index"]
 _TOTALS_SCHEMA = "proxy_wallet string, pnl double, n_positions bigint"
+_BOARD_SCHEMA = f"board_rank bigint, {_TOTALS_SCHEMA}"
 _MATCH_SCHEMA = """
     proxy_wallet string, condition_id string, outcome_index int, closed_at timestamp_ltz,
     realized_pnl double, row_id bigint, traded_at timestamp_ltz
@@ -48,14 +51,13 @@ def latest_pnl(pnl_points: DataFrame, run: StreamRun) -> DataFrame:
 
 
 def _position_ledger(positions: DataFrame, run: StreamRun) -> BatchTable:
-    schema = f"{SCHEMAS['closed_positions']}, date_utc date"
-    return BatchTable(positions.sparkSession, run.path("positions"), schema, "date_utc")
+    path, schema = run.path("positions"), f"{SCHEMAS['closed_positions']}, month date"
+    return PartitionedTable(positions.sparkSession, path, schema, "month", then_by=["epoch_s"])
 
 
 def _enter_new(ledger: BatchTable, positions: DataFrame, batch: int) -> DataFrame:
     """Store and return the settled positions that no earlier batch has delivered."""
-    day = utc_day(from_epoch(F.col("epoch_s")))
-    dated = distinct_settled(positions).withColumn("date_utc", day)
+    dated = distinct_settled(positions).withColumn("month", utc_month(from_epoch(F.col("epoch_s"))))
     ledger.append_new(dated, POSITION_COLUMNS, batch)
     return ledger.read_batches(batch)
 
@@ -63,12 +65,16 @@ def _enter_new(ledger: BatchTable, positions: DataFrame, batch: int) -> DataFram
 def pnl_leaderboard(closed_positions: DataFrame, run: StreamRun, limit: int = 100) -> DataFrame:
     """Publish the `limit` most profitable wallets after every batch, and return the last board.
 
-    All wallets' totals are kept, so one that dropped off the board can return.
+    All wallets' totals are kept, so one that dropped off the board can return. They are ranked
+    anew only when the board has used up the runners-up that are stored with it.
     """
     spark = closed_positions.sparkSession
     ledger = _position_ledger(closed_positions, run)
     totals = KeyedTable(spark, run.path("totals"), _TOTALS_SCHEMA, keys=["proxy_wallet"])
-    boards = BatchTable(spark, run.path("boards"), f"board_rank bigint, {_TOTALS_SCHEMA}")
+    boards, contenders = (
+        BatchTable(spark, run.path(name), _BOARD_SCHEMA, compact_after=None)
+        for name in ("boards", "contenders")
+    )
 
     def added_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("proxy_wallet").agg(
@@ -80,15 +86,33 @@ def pnl_leaderboard(closed_positions: DataFrame, run: StreamRun, limit: int = 10
         gains = added_up(
             new.withColumns({"pnl": parse_number(F.col("realized_pnl")), "n_positions": F.lit(1)})
         )
-        earlier = totals.read(before=batch).join(gains, "proxy_wallet", "left_semi")
+        earlier = totals.lookup(gains, ["proxy_wallet"], before=batch)
         totals.upsert(added_up(gains.unionByName(earlier)), batch)
-        board = top_rows(totals.read(), [F.desc("pnl"), "proxy_wallet"], limit, "board_rank")
-        boards.append(board, batch)
+        if batch > contenders.last_batch():
+            known, changed = contenders.read_batches(batch - 1), totals.read_batches(batch)
+            contenders.append(_contenders(known, changed, totals, limit), batch)
+        boards.append(contenders.read_batches(batch).where(F.col("board_rank") <= limit), batch)
 
     run.process(closed_positions, publish)
     return boards.read_batches(boards.last_batch())
 
 
+def _contenders(known: DataFrame, changed: DataFrame, totals: KeyedTable, limit: int) -> DataFrame:
+    """The best wallets, `limit` or more, given the best before a batch and the totals it changed.
+
+    An unchanged wallet that was behind all the known ones is still behind the last one's old total.
+    """
+    order, depth = [F.desc("pnl"), "proxy_wallet"], _CONTENDERS_PER_PLACE * limit
+    if last := known.orderBy(F.desc("board_rank")).first():
+        unchanged = known.join(changed, "proxy_wallet", "left_anti").drop("board_rank")
+        wins_tie = (F.col("pnl") == last.pnl) & (F.col("proxy_wallet") <= last.proxy_wallet)
+        sure = changed.unionByName(unchanged).where((F.col("pnl") > last.pnl) | wins_tie)
+        best, n_best = materialize_counted(top_rows(sure, order, depth, "board_rank"))
+        if n_best >= limit:
+            return best
+    return top_rows(totals.read(), order, depth, "board_rank")
+
+
 def match_positions(
     closed_positions: DataFrame, trades: DataFrame, run: StreamRun, lookback_s: int = DAY_S
 ) -> DataFrame:
@@ -101,22 +125,27 @@ def match_positions(
         *_OUTCOME,
         "row_id",
         F.col("datetime_utc").alias("traded_at"),
-        utc_day("datetime_utc").alias("date_utc"),
+        utc_month("datetime_utc").alias("month"),
     )
     position_ledger = _position_ledger(closed_positions, run)
-    trade_ledger = BatchTable(spark, run.path("trades"), trades.schema, "date_utc")
+    trade_ledger = PartitionedTable(
+        spark, run.path("trades"), trades.schema, "month", then_by=["traded_at"]
+    )
     matches = BatchTable(spark, run.path("matches"), _MATCH_SCHEMA)
     reach_days = -(-lookback_s // DAY_S)
 
-    def on_days(rows: DataFrame, back: int, forward: int) -> DataFrame:
-        days = F.sequence(F.date_sub("date_utc", back), F.date_add("date_utc", forward))
-        return rows.withColumn("date_utc", F.explode(days))
+    def on_days(rows: DataFrame, time: str, back: int, forward: int) -> DataFrame:
+        days = F.sequence(F.date_sub(utc_day(time), back), F.date_add(utc_day(time), forward))
+        return rows.withColumn("day", F.explode(days)).withColumn("month", F.trunc("day", "month"))
+
+    def looking_back(positions: DataFrame) -> DataFrame:
+        closed = typed_positions(positions).withColumnRenamed("datetime_utc", "closed_at")
+        return on_days(closed, "closed_at", reach_days, 0)
 
     def pair(positions: DataFrame, fills: DataFrame) -> DataFrame:
         return (
-            on_days(typed_positions(positions), reach_days, 0)
-            .withColumnRenamed("datetime_utc", "closed_at")
-            .join(fills, [*_OUTCOME, "date_utc"])
+            looking_back(positions)
+            .join(fills.withColumn("day", utc_day("traded_at")), [*_OUTCOME, "day"])
             .where(seconds_between("traded_at", "closed_at").between(0, lookback_s))
             .select(matches.schema.names)
         )
@@ -126,8 +155,10 @@ def match_positions(
         new_positions = _enter_new(position_ledger, rows.where(~is_trade), batch)
         trade_ledger.append(rows.where(is_trade).select(trades.columns), batch)
         new_trades = trade_ledger.read_batches(batch)
-        all_trades = trade_ledger.read_near(on_days(new_positions, reach_days, 0))
-        old_positions = position_ledger.read_near(on_days(new_trades, 0, reach_days), before=batch)
+        near = [*_OUTCOME, "month"]
+        all_trades = trade_ledger.read_near(looking_back(new_positions), near)
+        looking_ahead = on_days(new_trades, "traded_at", 0, reach_days)
+        old_positions = position_ledger.read_near(looking_ahead, near, before=batch)
         pairs = [pair(new_positions, all_trades), pair(old_positions, new_trades)]
         matches.append(stack(pairs), batch)
 

@@ -9,13 +9,12 @@ that is replayed after a stop is stored once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddslens.session import local_settings, set_unless_chosen
+from oddslens.session import local_settings, unless_chosen
 from oddslens.sources.batch_tables import KeyedTable
 from oddslens.sources.storage import file_size
 from oddslens.sources.tables import SCHEMAS, spread_bodies, table_path
@@ -62,7 +61,8 @@ class StreamRun:
         """Call `handle(rows, batch)` for every micro-batch, and wait for the stream to end."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        with _stream_defaults(stream.sparkSession):
+        spark = stream.sparkSession
+        with unless_chosen(spark, _STATE_SETTINGS | local_settings(spark)):
             query = writer.option("checkpointLocation", self.path("checkpoint")).start()
         try:
             query.awaitTermination()
@@ -80,14 +80,3 @@ class StreamRun:
                 changes.write.format("noop").mode("append").save()
 
         self.process(aggregate, upsert, mode="update")
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Give a query that starts meanwhile the settings that the session has not chosen itself."""
-    applied = set_unless_chosen(spark, _STATE_SETTINGS | local_settings(spark))
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.analytics.activity import first_and_last, pct_days_active
 from oddslens.analytics.topics import with_tags
 from oddslens.functions.numbers import sum_amounts
-from oddslens.functions.times import HOUR_S, floor_to, utc_day
+from oddslens.functions.times import HOUR_S, floor_to, utc_day, utc_month
 from oddslens.ingest.archives import valid_trades
 from oddslens.ingest.trades import page_trades
-from oddslens.operators.selection import first_per_key
+from oddslens.operators.joins import sieve_for
+from oddslens.operators.selection import first_per_key, stack
 from oddslens.operators.timelines import merge_spans
-from oddslens.sources.batch_tables import BatchTable, KeyedTable
+from oddslens.sources.batch_tables import BatchTable, KeyedTable, PartitionedTable
 from oddslens.sources.feeds import CORE_TRADE_COLUMNS, CORE_TRADES
 from oddslens.sources.responses import decode, verdicts
 from oddslens.sources.storage import materialize
 from oddslens.streaming.runner import StreamRun
 
-_ACTIVITY_SCHEMA = """
-    proxy_wallet string, n_trades bigint, n_markets bigint, active_days bigint,
-    first_trade_dt timestamp_ltz, last_trade_dt timestamp_ltz, pct_days_active double
-"""
 _WINDOW_SCHEMA = """
     tag string, window_start timestamp_ltz, n_trades bigint, tag_size double, date_utc date
 """
@@ -48,14 +48,13 @@ def ingest_pages(trade_pages: DataFrame, run: StreamRun) -> DataFrame:
     def merge(pages: DataFrame, batch: int) -> None:
         pages = materialize(pages)
         quarantine.append(verdicts(pages.where(F.isnull("records")), CORE_TRADES), batch)
-        traders = pages.select(F.col("request_key").alias("trader"))
-        stored = table.read_near(traders, before=batch).select(
+        earliest = materialize(first_per_key(records_in(pages), key, arrival))
+        stored = table.read_near(earliest, key, before=batch).select(
             F.struct(*key).alias("stored_key"), F.struct(*arrival).alias("stored_arrival")
         )
         is_beaten = (F.struct(*key) == F.col("stored_key")) & (
             F.struct(*arrival) >= F.col("stored_arrival")
         )
-        earliest = first_per_key(records_in(pages), key, arrival)
         table.upsert(earliest.join(stored, is_beaten, "left_anti"), batch)
 
     run.process(decoded, merge)
@@ -65,8 +64,10 @@ def ingest_pages(trade_pages: DataFrame, run: StreamRun) -> DataFrame:
 def distinct_trades(trades: DataFrame, run: StreamRun) -> DataFrame:
     """Append each valid trade once, however often it is delivered. Different fills all stay."""
     fill = ["proxy_wallet", "transaction_hash", "condition_id", "datetime_utc", "trade_size"]
-    fills = valid_trades(trades).select(*fill, utc_day("datetime_utc").alias("date_utc"))
-    table = BatchTable(trades.sparkSession, run.path("trades"), fills.schema, "date_utc")
+    fills = valid_trades(trades).select(*fill, utc_month("datetime_utc").alias("month"))
+    table = PartitionedTable(
+        trades.sparkSession, run.path("trades"), fills.schema, "month", then_by=["datetime_utc"]
+    )
     run.process(fills, lambda rows, batch: table.append_new(rows.distinct(), fill, batch))
     return table.read().select(fill)
 
@@ -74,44 +75,32 @@ def distinct_trades(trades: DataFrame, run: StreamRun) -> DataFrame:
 def wallet_activity(trades: DataFrame, run: StreamRun) -> DataFrame:
     """Keep every wallet's activity counts current.
 
-    A stream cannot count distinct values. Instead it aggregates per wallet and market, and per
-    wallet and day, and a wallet's counts rise by the groups that a batch is the first to touch.
-    Unlike `dropDuplicates`, an aggregate thins out a busy wallet's trades before the shuffle.
+    All counts rest on keys in the state store, so a batch costs only the wallets that it touches.
+    A market counts when its pair with the wallet first shows, and the calendar bounds the days.
     """
-    path = run.path("wallet_activity")
-    table = KeyedTable(trades.sparkSession, path, _ACTIVITY_SCHEMA, keys=["proxy_wallet"])
-    groups = F.map_from_arrays(
-        F.lit(["n_trades", "n_markets", "active_days"]),
-        F.array(F.lit("all"), "condition_id", utc_day("datetime_utc").cast("string")),
-    )
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    touched = (
-        valid_trades(trades)
-        .select("proxy_wallet", "datetime_utc", F.explode(groups).alias("measure", "value"))
-        # In a stream, the current time is that of the batch, and the same when it is replayed.
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("proxy_wallet", "measure", "value")
-        .agg(F.count("*").alias("n_trades"), is_new, *first_and_last())
-    )
-    gains = {
-        name: (F.col("is_new") & (F.col("measure") == name)).cast("long")
-        for name in ("n_markets", "active_days")
-    }
-
-    def per_wallet(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("proxy_wallet").agg(
-            F.max("n_trades").alias("n_trades"),
-            *[F.sum(name).alias(name) for name in gains],
-            *first_and_last("first_trade_dt", "last_trade_dt"),
+    valid = valid_trades(trades)
+    pairs = valid.select("proxy_wallet", "condition_id")
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Drop repeats before the shuffle, which a stream's `dropDuplicates` does not."""
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    new_markets = pairs.mapInArrow(thinned, pairs.schema).dropDuplicates()
+    activity = (
+        stack([valid.select("proxy_wallet", "datetime_utc"), new_markets])
+        .groupBy("proxy_wallet")
+        .agg(
+            F.count("datetime_utc").alias("n_trades"),
+            F.count("condition_id").alias("n_markets"),
+            F.size(F.collect_set(utc_day("datetime_utc"))).cast("long").alias("active_days"),
+            *first_and_last(),
         )
-        return totals.withColumn("pct_days_active", pct_days_active())
-
-    def merge(rows: DataFrame, batch: int) -> None:
-        changes = materialize(per_wallet(rows.withColumns(gains)))
-        earlier = table.read(before=batch).join(changes, "proxy_wallet", "left_semi")
-        table.upsert(per_wallet(changes.unionByName(earlier)), batch)
-
-    run.process(touched, merge, mode="update")
+        .withColumn("pct_days_active", pct_days_active())
+    )
+    path = run.path("wallet_activity")
+    table = KeyedTable(trades.sparkSession, path, activity.schema, keys=["proxy_wallet"])
+    run.keep_current(activity, table)
     return table.read()
 
 
@@ -123,7 +112,7 @@ def tag_volume(
     A batch is added up per market and step before tags and windows multiply it, which a
     windowed streaming aggregate could only do afterwards.
     """
-    window = ["tag", "window_start"]
+    window = ["tag", "window_start", "date_utc"]
     path = run.path("tag_volume")
     table = KeyedTable(trades.sparkSession, path, _WINDOW_SCHEMA, "date_utc", keys=window)
     tags = materialize(tags)
@@ -142,8 +131,8 @@ def tag_volume(
             .withColumn("date_utc", utc_day("window_start"))
             .select(table.schema.names)
         )
-        touched = table.read_near(changes, before=batch).join(changes, window, "left_semi")
-        table.upsert(changes.unionByName(touched).groupBy(*window, "date_utc").agg(*totals), batch)
+        touched = table.lookup(changes, window, before=batch)
+        table.upsert(changes.unionByName(touched).groupBy(window).agg(*totals), batch)
 
     sized = valid_trades(trades).select(
         "condition_id",
@@ -162,8 +151,8 @@ def trading_sessions(trades: DataFrame, run: StreamRun, max_gap_s: int = 1800) -
     two sessions into one. A session is filed under the day on which it ends.
     """
     session = ["proxy_wallet", "session_start"]
-    path = run.path("sessions")
-    table = KeyedTable(trades.sparkSession, path, _SESSION_SCHEMA, "date_utc", keys=session)
+    path, filed = run.path("sessions"), [*session, "date_utc"]
+    table = KeyedTable(trades.sparkSession, path, _SESSION_SCHEMA, "date_utc", keys=filed)
     totals = [F.sum("n_trades").alias("n_trades"), sum_amounts("total_size").alias("total_size")]
 
     def joined_up(spans: DataFrame) -> DataFrame:
@@ -172,16 +161,18 @@ def trading_sessions(trades: DataFrame, run: StreamRun, max_gap_s: int = 1800) -
 
     def merge(spans: DataFrame, batch: int) -> None:
         new = materialize(joined_up(spans))
-        earliest = new.agg(F.min(F.unix_seconds("session_start")) - max_gap_s).first()[0]
-        in_reach = F.col("date_utc") >= utc_day(F.timestamp_seconds(F.lit(earliest)))
-        stored = table.read(before=batch).where(in_reach)
-        near = materialize(stored.join(new.select("proxy_wallet").distinct(), "proxy_wallet"))
+        extent = F.min(F.unix_seconds("session_start")), F.max(F.unix_seconds("session_end"))
+        reach = new.agg(extent[0] - max_gap_s, extent[1] + max_gap_s + 1).first()
+        earliest, latest = (F.timestamp_seconds(F.lit(second)) for second in reach)
+        in_reach = (F.col("date_utc") >= utc_day(earliest)) & (F.col("session_start") <= latest)
+        of_these_wallets = sieve_for(new, ["proxy_wallet"])
+        near = materialize(table.read(batch, lambda rows: of_these_wallets(rows.where(in_reach))))
         if near.isEmpty():
             table.upsert(new, batch)
             return
         merged = materialize(joined_up(new.unionByName(near)))
         changed = merged.join(near, [*session, "n_trades"], "left_anti")
-        table.upsert(changed, batch, deleted=near.join(merged, session, "left_anti"))
+        table.upsert(changed, batch, deleted=near.join(merged, filed, "left_anti"))
 
     moments = valid_trades(trades).select(
         "proxy_wallet",

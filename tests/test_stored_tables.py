@@ -1,6 +1,9 @@
 """Stored tables end up the same however their loads are split, repeated or interrupted."""
 
+import re
+from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +13,11 @@ from oddslens import maintenance
 from oddslens.functions.times import DAY_S
 from oddslens.ingest.archives import valid_trades
 from oddslens.plans import stored_tables
+from oddslens.sources import batch_tables
 from oddslens.sources.batch_tables import BatchTable, KeyedTable
 from oddslens.sources.tables import read_table
 from tests.building import frame, table, trade
-from tests.comparing import assert_same, rows_of, run_sql, sql_of
+from tests.comparing import assert_same, plan_of, rows_of, run_sql, sql_of
 from tests.interrupting import Stop, stop_at_write
 
 PAIRS = "key string, value int"
@@ -46,6 +50,43 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     assert not superseded & {Path(file).parent.name for file in stored.read().inputFiles()}
 
 
+def test_after_a_hundred_batches_few_folders_are_listed_and_few_rows_rewritten(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, keys=["key"])
+    for batch in range(100):
+        deleted = frame(spark, PAIRS, [("0", 0)]) if batch == 70 else None
+        stored.upsert(frame(spark, PAIRS, [(str(min(batch, 90)), batch)]), deleted=deleted)
+    expected = sorted([*[(str(key), key) for key in range(1, 90)], ("90", 99)])
+    with patch.object(batch_tables, "glob", wraps=batch_tables.glob) as glob:
+        assert rows_of(stored.read()) == expected
+    assert glob.call_count <= 10 and "batch_id=*" not in str(glob.call_args_list)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 300
+    assert rows_of(stored.read_batches(95), "value") == list(zip(range(95, 100)))
+    (tmp_path / "_last_batch").write_text("9")
+    assert rows_of(stored.read()) == expected
+
+
+def test_a_lookup_by_date_reaches_every_scan(spark, tmp_path):
+    schema, keys = "key string, date_utc date, value int", ["key", "date_utc"]
+    stored = KeyedTable(spark, str(tmp_path), schema, "date_utc", keys=keys)
+    for value in range(3):
+        stored.upsert(frame(spark, schema, [("a", date(2024, 1, day), value) for day in (1, 2)]))
+    found = stored.lookup(frame(spark, schema, [("a", date(2024, 1, 2))]), keys)
+    assert rows_of(found) == [("a", date(2024, 1, 2), 2)]
+    plan = plan_of(found)
+    assert len(re.findall(r"PushedFilters: .*date_utc,2024-01-02", plan)) == plan.count("Location:")
+
+
+def test_a_lookup_of_many_keys_does_not_shuffle_the_stored_table(spark, tmp_path):
+    rows = spark.range(1_000_000).selectExpr("string(id) AS key", "int(id) AS value")
+    stored = BatchTable(spark, str(tmp_path), PAIRS, "key")
+    stored.append(rows)
+    near = stored.read_near(rows.where("value % 4 = 0"), ["key"])
+    n_wanted, n_found = near.agg(F.expr("count_if(value % 4 = 0)"), F.count("*")).first()
+    assert n_wanted == 250_000 and n_found < 251_000
+    above_the_scan, _ = plan_of(near, "simple").split("FileScan")
+    assert "Exchange" not in above_the_scan
+
+
 @pytest.mark.parametrize(
     ("job", "n_writes"),
     [

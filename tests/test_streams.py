@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from oddslens.plans import streams
-from oddslens.streaming.runner import FILES_PER_BATCH_SETTING
+from oddslens.streaming.profits import pnl_leaderboard
+from oddslens.streaming.runner import FILES_PER_BATCH_SETTING, StreamRun, read_stream
 from tests import awkward_tables
 from tests.building import deliver, setting, trade
 from tests.comparing import assert_same, rows_of, run_sql, sql_of
@@ -24,7 +25,7 @@ FEEDS = ("trades", "closed_positions", "pnl_points", "trade_pages")
         (streams.stream_wallet_activity, 1),
         (streams.stream_tag_volume, 1),
         (streams.stream_trading_sessions, 1),
-        (streams.stream_pnl_leaderboard, 3),
+        (streams.stream_pnl_leaderboard, 4),
         (streams.stream_latest_pnl, 1),
         (streams.stream_position_trade_match, 3),
     ],
@@ -60,3 +61,17 @@ def test_a_late_trade_joins_two_sessions_across_midnight(spark, tmp_path):
     before, after = time(23, 30), time(0, 30)
     assert sessions_after(-1800, 1800) == [(before, before, 1), (after, after, 1)]
     assert sessions_after(0) == [(before, after, 3)]
+
+
+def test_a_wallet_from_far_behind_leads_once_all_runners_up_have_fallen(spark, tmp_path):
+    def leader_after(second, gains):
+        closed = [
+            {"proxy_wallet": f"w{i}", "epoch_s": second, "realized_pnl": str(gain)}
+            for i, gain in gains.items()
+        ]
+        feed = read_stream(spark, deliver(tmp_path, closed_positions=closed), "closed_positions")
+        return pnl_leaderboard(feed, StreamRun(str(tmp_path / "out")), limit=1).first().proxy_wallet
+
+    assert leader_after(0, {i: i for i in range(30)}) == "w29"
+    assert leader_after(1, {29: -5}) == "w28"
+    assert leader_after(2, dict.fromkeys(range(20, 30), -15)) == "w19"
