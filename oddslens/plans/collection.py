@@ -3,7 +3,8 @@
 To reach a live service, pass `service`: it is called once per task with the name of a feed, such
 as `trade_pages`, and returns the function that makes one request (see `sources.fetching`).
 Without it, the stored responses are replayed and no network is used. Running again with the same
-`output_dir` resumes.
+`output_dir` resumes. `concurrency` limits how many requests a feed gets at once, and
+`keys_per_task` how many keys each of those tasks asks about before the answers are committed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from oddslens.ingest.leaderboards import DEFAULT_BOARD, Selection
 from oddslens.ingest.paging import MAX_POSITION_OFFSET, MAX_TRADE_OFFSET, PagingRules
 from oddslens.operators.selection import stack
 from oddslens.sources.feeds import EVENTS, MARKETS, POSITIONS, TRADES, Feed
-from oddslens.sources.fetching import Connect, Fetcher, Pace
+from oddslens.sources.fetching import KEYS_PER_TASK, Connect, Fetcher, Pace
 from oddslens.sources.replay import replay
 from oddslens.sources.responses import HTTP_OK, request_columns, usable
 from oddslens.sources.storage import output_folder
@@ -33,23 +34,29 @@ def fetch_markets_by_key(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    concurrency: int | None = None,
+    keys_per_task: int = KEYS_PER_TASK,
     service: Service | None = None,
 ) -> DataFrame:
     """Fetch the response for every traded market, once per id, and report the ids that fail."""
     market_ids = read_table(spark, data_dir, "trades").select("condition_id")
-    return _look_up(_collector(spark, data_dir, output_dir, service), MARKETS, market_ids)
+    collector = _collector(spark, data_dir, output_dir, service, Pace(concurrency, keys_per_task))
+    return _look_up(collector, MARKETS, market_ids)
 
 
 def fetch_events_by_key(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    concurrency: int | None = None,
+    keys_per_task: int = KEYS_PER_TASK,
     service: Service | None = None,
 ) -> DataFrame:
     """Fetch the event of every catalog market, once however many markets share it."""
     event_id = first_event_id(F.col("event_refs")).alias("event_id")
     event_ids = read_table(spark, data_dir, "markets").select(event_id)
-    return _look_up(_collector(spark, data_dir, output_dir, service), EVENTS, event_ids)
+    collector = _collector(spark, data_dir, output_dir, service, Pace(concurrency, keys_per_task))
+    return _look_up(collector, EVENTS, event_ids)
 
 
 def fetch_trade_pages_by_wallet(
@@ -57,11 +64,13 @@ def fetch_trade_pages_by_wallet(
     data_dir: str,
     output_dir: str | None = None,
     cutoff_year: int = 2024,
-    max_offset: int = MAX_TRADE_OFFSET,
+    max_offset: int | None = MAX_TRADE_OFFSET,
+    concurrency: int | None = None,
+    keys_per_task: int = KEYS_PER_TASK,
     service: Service | None = None,
 ) -> DataFrame:
     """Page through each known wallet's trades, and report the wallets whose paging broke off."""
-    collector = _collector(spark, data_dir, output_dir, service)
+    collector = _collector(spark, data_dir, output_dir, service, Pace(concurrency, keys_per_task))
     return _page_through(collector, data_dir, TRADES, PagingRules(cutoff_year, max_offset))
 
 
@@ -70,11 +79,13 @@ def fetch_position_pages_by_wallet(
     data_dir: str,
     output_dir: str | None = None,
     cutoff_year: int = 2024,
-    max_offset: int = MAX_POSITION_OFFSET,
+    max_offset: int | None = MAX_POSITION_OFFSET,
+    concurrency: int | None = None,
+    keys_per_task: int = KEYS_PER_TASK,
     service: Service | None = None,
 ) -> DataFrame:
     """Page through each known wallet's closed positions, by the same rules as its trades."""
-    collector = _collector(spark, data_dir, output_dir, service)
+    collector = _collector(spark, data_dir, output_dir, service, Pace(concurrency, keys_per_task))
     return _page_through(collector, data_dir, POSITIONS, PagingRules(cutoff_year, max_offset))
 
 
@@ -85,26 +96,24 @@ def fetch_study_inputs(
     board: str = DEFAULT_BOARD,
     n_wallets: int = 100,
     cutoff_year: int = 2022,
+    max_offset: int | None = MAX_TRADE_OFFSET,
     concurrency: int | None = None,
+    keys_per_task: int = KEYS_PER_TASK,
     service: Service | None = None,
 ) -> DataFrame:
     """Fetch all that a study of the top traders needs, and list the requests made.
 
     The responses are written to `tables`, which `top_trader_study` takes as its input folder.
-    `concurrency` limits how many requests a feed gets at once.
     """
-    collector = _collector(spark, data_dir, output_dir, service, Pace(concurrency))
-    tables = collector.study_inputs(Selection.parse(board), n_wallets, PagingRules(cutoff_year))
+    collector = _collector(spark, data_dir, output_dir, service, Pace(concurrency, keys_per_task))
+    rules = PagingRules(cutoff_year, max_offset)
+    tables = collector.study_inputs(Selection.parse(board), n_wallets, rules)
     fetched = (F.col("http_status") == HTTP_OK).alias("fetched")
     return stack([rows.select(*request_columns(feed), fetched) for feed, rows in tables.items()])
 
 
 def _collector(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    service: Service | None,
-    pace: Pace = Pace(),
+    spark: SparkSession, data_dir: str, output_dir: str | None, service: Service | None, pace: Pace
 ) -> Collector:
     def connection(feed: Feed) -> Connect:
         if service:

@@ -50,9 +50,16 @@ def fetch_pages(
         .where(F.isnull("outcome") | (F.col("outcome") == "failed"))
         .select("request_key", F.coalesce("page_offset", F.lit(0)).alias("offset"))
     )
-
-    def crawl(fetch: Fetcher, request_key: str, offset: int) -> Iterator[dict]:
-        wallets: set[str] = set()
+    if math.isfinite(reach.n_wallets):
+        # The pages of an unfinished key list fewer wallets than the reach, which bounds them.
+        earlier = store.read().where(F.col("outcome") == "more").groupBy("request_key")
+        bodies = earlier.agg(F.collect_list("body").alias("bodies"))
+        pending = pending.join(bodies, "request_key", "left")
+
+    def crawl(
+        fetch: Fetcher, request_key: str, offset: int, bodies: list[str] | None = None
+    ) -> Iterator[dict]:
+        wallets = {wallet for body in bodies or [] for wallet in _wallets_in(json.loads(body))}
         while True:
             page = _ask_for_page(fetch, request_key, offset, reach, wallets)
             yield {"request_key": request_key, "page_offset": offset, **page}
@@ -74,7 +81,7 @@ def _ask_for_page(fetch: Fetcher, key: str, offset: int, reach: Reach, wallets:
     except Exception as error:
         return {"outcome": "failed", "error": repr(error)}
     records = [element for element in elements if isinstance(element, dict)]
-    wallets.update(str(record.get("proxyWallet")) for record in records)
+    wallets.update(_wallets_in(records))
     if not elements:
         outcome = "empty"
     elif len(wallets) >= reach.n_wallets or any(_is_before(r, reach.since_epoch) for r in records):
@@ -86,6 +93,10 @@ def _ask_for_page(fetch: Fetcher, key: str, offset: int, reach: Reach, wallets:
     return {**response._asdict(), "n_records": len(elements), "outcome": outcome}
 
 
+def _wallets_in(elements: list) -> list[str]:
+    return [str(element.get("proxyWallet")) for element in elements if isinstance(element, dict)]
+
+
 def _is_before(record: dict, epoch: float) -> bool:
     try:
         return -math.inf < float(str(record.get("timestamp"))) < epoch

@@ -2,17 +2,17 @@
 
 The caller supplies `connect`, which is called once per task and returns the function that makes
 one request. Keys are worked through in waves, and each wave is committed to a table before the
-next begins. A new run asks only for what that table lacks, failed requests included. A task
-that is lost makes its requests again, and its responses are still stored once.
+next begins. Waves start small and grow, so a stop loses only a small part of the answers. A new
+run asks only for what that table lacks, failed requests included. A task that is lost makes its
+requests again, and its responses are still stored once.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from oddslens.session import tasks_for
 from oddslens.sources.batch_tables import KeyedTable
 from oddslens.sources.responses import HTTP_OK
-from oddslens.sources.storage import materialize, materialize_counted
+from oddslens.sources.storage import materialize, store
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,10 +34,12 @@ FETCHED_SCHEMA = """
 """
 # The status under which a failed request is stored, since a fetcher reports no code.
 NO_ANSWER = 0
+KEYS_PER_TASK = 250
 
 # Bodies can be large, so they are handed to Spark a few at a time.
 _RESPONSES_PER_BATCH = 128
 _MIN_KEYS_PER_TASK = 100
+_FIRST_WAVE_KEYS = 100
 
 
 class Response(NamedTuple):
@@ -54,17 +56,17 @@ Connect = Callable[[], Fetcher]
 
 
 class Pace(NamedTuple):
-    """How many tasks ask at once (None: up to one per partition), and their keys per wave."""
+    """How many tasks ask at once (None: up to one per partition), and their most keys per wave."""
 
     concurrency: int | None = None
-    keys_per_task: int = 5_000
+    keys_per_task: int = KEYS_PER_TASK
 
 
 def fetch_by_key(keys: DataFrame, connect: Connect, path: str, pace: Pace = Pace()) -> DataFrame:
     """Ask once for each distinct key. Returns a row per key: its response, or its `error`."""
-    store = KeyedTable(keys.sparkSession, path, FETCHED_SCHEMA, keys=["request_key"])
+    table = KeyedTable(keys.sparkSession, path, FETCHED_SCHEMA, keys=["request_key"])
     wanted = materialize(keys.toDF("request_key").distinct())
-    answered = store.read().where(F.isnull("error"))
+    answered = table.read().where(F.isnull("error"))
 
     def ask(fetch: Fetcher, request_key: str) -> Iterator[dict]:
         try:
@@ -72,22 +74,22 @@ def fetch_by_key(keys: DataFrame, connect: Connect, path: str, pace: Pace = Pace
         except Exception as error:
             yield {"request_key": request_key, "error": repr(error)}
 
-    run_requests(wanted.join(answered, "request_key", "left_anti"), ask, connect, store, pace)
-    return store.read().join(wanted, "request_key", "left_semi")
+    run_requests(wanted.join(answered, "request_key", "left_anti"), ask, connect, table, pace)
+    return table.read().join(wanted, "request_key", "left_semi")
 
 
 def run_requests(
     pending: DataFrame,
     ask: Callable[..., Iterable[dict]],
     connect: Connect,
-    store: KeyedTable,
+    table: KeyedTable,
     pace: Pace,
 ) -> None:
     """Call `ask(fetch, **row)` for each pending row, and commit the rows it yields wave by wave.
 
     Each task gets a sorted range of keys, which suits services that keep their data in key order.
     """
-    arrow_schema = to_arrow_schema(store.schema)
+    arrow_schema = to_arrow_schema(table.schema)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fetch = connect()
@@ -97,13 +99,24 @@ def run_requests(
         for some in batched(stamped, _RESPONSES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    pending, n_pending = materialize_counted(pending)
+    # Stored in the order of their draw, so that a wave reads only its own keys.
+    draw = F.shiftrightunsigned(F.xxhash64("request_key"), 11) / 2**53
+    pending = store(pending.withColumn("draw", draw).sortWithinPartitions("draw"))
+    n_pending = pending.count()
     n_tasks = pace.concurrency or tasks_for(pending.sparkSession, n_pending, _MIN_KEYS_PER_TASK)
-    n_waves = math.ceil(n_pending / (n_tasks * pace.keys_per_task))
-    for wave in range(n_waves):
-        requests = pending.where(F.pmod(F.xxhash64("request_key"), n_waves) == wave)
+    for start, end in pairwise(_wave_borders(n_pending, n_tasks * pace.keys_per_task)):
+        requests = pending.where((F.col("draw") >= start) & (F.col("draw") < end)).drop("draw")
         spread = requests.repartitionByRange(n_tasks, "request_key")
-        store.upsert(spread.sortWithinPartitions("request_key").mapInArrow(work, store.schema))
+        table.upsert(spread.sortWithinPartitions("request_key").mapInArrow(work, table.schema))
+
+
+def _wave_borders(n_keys: int, largest: int) -> Iterator[float]:
+    """The shares of the keys that are done between waves. Each wave adds half as many again."""
+    done = 0
+    while done < n_keys:
+        yield done / n_keys
+        done += min(max(done // 2, _FIRST_WAVE_KEYS), largest)
+    yield 1.0
 
 
 def as_stored_responses(fetched: DataFrame) -> DataFrame:

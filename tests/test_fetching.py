@@ -8,8 +8,9 @@ import pytest
 
 from oddslens.plans import collection, top_traders
 from oddslens.sources import replay
+from oddslens.sources.batch_tables import KeyedTable
 from oddslens.sources.crawling import Reach, fetch_pages
-from oddslens.sources.fetching import Pace, Response, fetch_by_key
+from oddslens.sources.fetching import FETCHED_SCHEMA, Pace, Response, fetch_by_key
 from tests.building import NEW_YEAR_2024, frame, page_of, response, table
 from tests.comparing import rows_of
 from tests.interrupting import Stop, stop_at_write
@@ -59,6 +60,28 @@ def test_keys_are_asked_once_across_a_stop_and_only_failures_again(spark, servic
     assert {key for (key, _), n in service.requests().items() if n > 1} == {"h"}
 
 
+def test_a_stop_at_the_default_pace_keeps_most_answers(spark, service, tmp_path):
+    keys = spark.range(1000).selectExpr("string(id)")
+    with stop_at_write(4), pytest.raises(Stop):
+        fetch_by_key(keys, service.connect, str(tmp_path))
+    stored = KeyedTable(spark, str(tmp_path), FETCHED_SCHEMA, keys=["request_key"]).read()
+    assert 0.6 * len(service.requests()) < stored.count() < len(service.requests())
+
+
+def test_a_resumed_board_ends_at_the_same_page_as_an_unbroken_one(spark, service, tmp_path):
+    def offsets_with(n_pages):
+        service.bodies = {
+            ("feed", "board", i): [{"proxyWallet": i}, {"proxyWallet": i + 1}]
+            for i in range(0, 2 * n_pages, 2)
+        }
+        board = frame(spark, "key string", [("board",)])
+        pages = fetch_pages(board, service.connect, str(tmp_path), Reach(n_wallets=6))
+        return rows_of(pages, "page_offset", "outcome")
+
+    assert offsets_with(2) == [(0, "more"), (2, "more"), (4, "failed")]
+    assert offsets_with(9) == [(0, "more"), (2, "more"), (4, "cutoff")]
+
+
 def test_paging_stops_by_the_rules_and_resumes_where_it_failed(spark, service, tmp_path):
     recent, old = page_of("ab"), page_of("c", str(NEW_YEAR_2024 - 1))
     feeds = {
