@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from oddslens.session import SHUFFLE_CLEANUP, is_local, unless_chosen
@@ -88,13 +89,17 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
-    """The content of a small text file; empty if there is none."""
+    """The content of a small text file; empty if there is none, or if it fails its checksum."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return ""
     finally:
         stream.close()
 

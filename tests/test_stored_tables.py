@@ -61,8 +61,14 @@ def test_after_a_hundred_batches_few_folders_are_listed_and_few_rows_rewritten(s
     assert glob.call_count <= 10 and "batch_id=*" not in str(glob.call_args_list)
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 300
     assert rows_of(stored.read_batches(95), "value") == list(zip(range(95, 100)))
-    (tmp_path / "_last_batch").write_text("9")
-    assert rows_of(stored.read()) == expected
+
+
+def test_a_torn_note_of_the_last_batch_loses_nothing(spark, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), PAIRS)
+    stored.append(frame(spark, PAIRS, [("a", 1)]), batch=12)
+    (tmp_path / "_last_batch").write_text("1")
+    stored.append(frame(spark, PAIRS, [("b", 2)]))
+    assert (stored.last_batch(), rows_of(stored.read())) == (13, [("a", 1), ("b", 2)])
 
 
 def test_a_lookup_by_date_reaches_every_scan(spark, tmp_path):
