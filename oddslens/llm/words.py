@@ -9,7 +9,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from oddslens.llm.arrays import GOLDEN, mix, offsets_of, ranges, rolling_hashes
+from oddslens.llm.arrays import GOLDEN, mix, ranges, rolling_hashes
 from oddslens.llm.batches import pieces_of, utf8
 
 _LEADING_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
