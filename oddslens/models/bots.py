@@ -1,8 +1,8 @@
 """Automated wallets, told from human ones by how they trade.
 
-There are no labels to learn from, so the score is built from signs that can be read and argued
-with. Each sign rises from nothing to its full strength between what a busy person does and what
-only a program does, and the signs combine as independent chances.
+The score needs no labels: it is built from signs that can be read and argued with. Each sign rises
+from nothing to its full strength between what a busy person does and what only a program does, and
+the signs combine as independent chances.
 """
 
 from __future__ import annotations

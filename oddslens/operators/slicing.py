@@ -56,7 +56,11 @@ class Cuts:
             fraction = spacing / min_slice_rows
             # Unlike `sample`, a draw by the hash of the id is made before a row is parsed.
             is_drawn = F.abs(F.hash(order[-1]) / 2**31) <= fraction
-            positions, n_sampled = materialize_counted(rows.where(is_drawn).select(placed))
+            sample, few = rows.where(is_drawn).select(placed), _FEW_SLICES * spacing
+            # A large table shows itself within its first files, and a small one is not stored.
+            if len(sample.select(F.lit(0)).take(few + 1)) <= few:
+                return None
+            positions, n_sampled = materialize_counted(sample)
             n_rows = round(n_sampled / fraction)
         if n_rows <= _FEW_SLICES * min_slice_rows:
             return None

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cut a top-k list down within each task for any k up to this, not only up to 1,000.
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
+    # Look for a few rows in several partitions at once, instead of starting with a single one.
+    "spark.sql.limit.initialNumPartitions": "16",
     # A full page of trades takes 300 kB, so the default batch of 4,096 rows can pass a gigabyte.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Unlike the default encoding, this one lets Parquet skip row groups by time.
