@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddslens.sources.storage import file_size
 from oddslens.sources.tables import table_path
 
+# The columns that the jobs expect. A table may have more, and they are read along.
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
