@@ -83,6 +83,12 @@ def _key(place: Column, mask: Column, chunk: Column) -> Column:
     return F.xxhash64(place, mask, chunk.bitwiseAND(mask))
 
 
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """The `(key, node)` entries whose key has more than one node. Nearly all have just one."""
+    sizes = key_totals(entries, ["key"], F.count("*").alias("n_nodes"))
+    return entries.join(sizes.where("n_nodes > 1").hint("shuffle_hash"), "key", "left_semi")
+
+
 def mixed_buckets(entries: DataFrame, seed: int = 0) -> DataFrame:
     """Those `(key, node, group)` entries whose key has nodes of more than one group.
 

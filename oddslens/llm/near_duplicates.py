@@ -28,15 +28,18 @@ from oddslens.llm.hamming_join import (
     leader_pairs,
     mixed_buckets,
     remaining_pairs,
+    shared_entries,
 )
 from oddslens.llm.words import LOWER_CASE, Words
 from oddslens.operators.graphs import connected_components
 from oddslens.operators.joins import key_totals
 from oddslens.operators.selection import top_per_key
+from oddslens.session import tasks_for
 from oddslens.sources.storage import store
 
 _BITMAP_BITS = 1024
 _SHINGLES_AT_ONCE = 2048
+_NODES_PER_TASK = 5_000
 # The pairs with leaders that a group may have confirmed in one pass.
 _TRIALS = 3
 _SKETCH = "n_shingles bigint, digest binary, signature array<bigint>, bitmap array<bigint>"
@@ -90,7 +93,7 @@ def duplicate_groups(
     linkable = rows.where("n_shingles > 0")
     sets = store(linkable.groupBy("digest").agg(F.min("serial").alias("node")))
     nodes = linkable.withColumnRenamed("serial", "node").join(sets, "node", "left_semi")
-    groups = _linked_groups(docs, nodes, likeness, tile_rows)
+    groups = _linked_groups(docs, nodes, sets.count(), likeness, tile_rows)
 
     grouped = sets.join(groups, "node", "left")
     members = store(
@@ -104,11 +107,12 @@ def duplicate_groups(
 
 
 def _linked_groups(
-    docs: DataFrame, nodes: DataFrame, likeness: Likeness, tile_rows: int
+    docs: DataFrame, nodes: DataFrame, n_nodes: int, likeness: Likeness, tile_rows: int
 ) -> DataFrame:
     """`(node, group)` for every node that has a link."""
-    entries = likeness.index.entries(nodes).withColumn("group", F.col("node"))
-    entries = store(mixed_buckets(entries))
+    # A node has over a hundred index keys, so its size says little about the work it brings.
+    n_tasks = tasks_for(docs.sparkSession, n_nodes, _NODES_PER_TASK)
+    entries = store(shared_entries(likeness.index.entries(nodes.repartition(n_tasks))))
     suspects = store(
         nodes.join(entries.select("node").distinct(), "node", "left_semi")
         .join(docs.select(row_key().alias("row"), "text"), "row")
@@ -118,6 +122,7 @@ def _linked_groups(
     sketches, texts = suspects.select("node", "sketch"), suspects.select("node", "text")
     close = _may_be_linked(likeness)
 
+    entries = mixed_buckets(entries.withColumn("group", F.col("node")))
     links, draw = None, F.xxhash64("a", "b")
     for seed in count(1):
         pairs = _with_both(leader_pairs(entries), sketches).where(close)
