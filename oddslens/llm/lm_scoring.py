@@ -20,7 +20,6 @@ from oddslens.llm.batches import balanced_batches, text_function
 from oddslens.llm.maxent import N_SYMBOLS, MaxEntModel, gradient_step
 from oddslens.llm.shards import SHARD_BYTES, Entries, Shards, bucket_of
 from oddslens.llm.words import LOWER_CASE, Words
-from oddslens.session import tasks_for
 from oddslens.sources.storage import store
 
 MAX_STEPS = 32
@@ -28,8 +27,8 @@ MAX_STEPS = 32
 _N_GROUPS = N_SYMBOLS // 4
 # The hash and the beginning of the token that ends every text.
 _END = 0
-# A task sends a whole table of counts, which is worth it only for so many tokens.
-_TOKENS_PER_TASK = 2_000_000
+# A training task sends a whole table of counts, so there is one per core at most.
+_MIN_TOKENS_PER_TASK = 500_000
 
 _COUNTS = "word bigint, beginning int, count bigint"
 _ENCODED = """
@@ -63,8 +62,9 @@ def score_documents(
     encoded = store(shards.annotate(symbols.encode, _ENCODED, known=counts).drop("text"))
 
     model = MaxEntModel.from_frequencies(symbols.masses)
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
     for step in range(n_steps):
-        n_tasks = tasks_for(docs.sparkSession, symbols.n_tokens // n_steps, _TOKENS_PER_TASK)
+        n_tasks = min(n_cores, 1 + symbols.n_tokens // (n_steps * _MIN_TOKENS_PER_TASK))
         in_share = F.pmod(F.xxhash64("doc_id", "n_tokens"), n_steps) == step
         model = gradient_step(model, encoded.where(~F.col("held_out") & in_share).coalesce(n_tasks))
 

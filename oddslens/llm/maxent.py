@@ -8,6 +8,7 @@ al., 2011), so the model does not grow with the corpus.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -55,6 +56,10 @@ class MaxEntModel:
         priors = np.log(odds / odds.sum(axis=1, keepdims=True))
         return cls(priors.astype(np.float32), np.zeros((_N_ROWS, WIDTH), np.float32))
 
+    def __reduce__(self) -> tuple:
+        """Every step sends the model to all executors, so it goes compressed, in half precision."""
+        return _received, (self.priors, zlib.compress(self.weights.astype(np.float16), level=1))
+
     def log10_probabilities(self, sequences: pa.Array) -> np.ndarray:
         """The log-probability of each whole sequence."""
         totals = np.zeros(len(sequences))
@@ -65,11 +70,14 @@ class MaxEntModel:
 
     def count_into(self, observed: np.ndarray, expected: np.ndarray, sequences: pa.Array) -> None:
         """Add, for each weight, how often its outcome came and how often the model expected it."""
+        in_row = np.tile(np.arange(WIDTH // 2), _SYMBOLS_AT_ONCE)
         for _, rows, chances, outcomes in self._decisions(sequences):
-            for first_cells in rows * WIDTH:
-                np.add.at(observed, first_cells + outcomes, np.float32(1))
-                cells = first_cells[:, None] + np.arange(WIDTH)
-                np.add.at(expected, cells.ravel(), chances.ravel())
+            # Seen as complex numbers, the counts are scattered two at a time.
+            pairs = chances.view(np.complex64).ravel()
+            for of_feature in rows:
+                np.add.at(observed, of_feature * WIDTH + outcomes, np.float32(1))
+                cells = np.repeat(of_feature * (WIDTH // 2), WIDTH // 2) + in_row[: len(pairs)]
+                np.add.at(expected.view(np.complex64), cells, pairs)
 
     def _decisions(self, sequences: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         """Both decisions for every symbol, some at a time.
@@ -133,14 +141,21 @@ def gradient_step(model: MaxEntModel, sequences: DataFrame) -> MaxEntModel:
         yield pa.record_batch({"block": [key[0].as_py()], "change": [change.tobytes()]})
 
     counted = sequences.select("symbols").mapInArrow(count, "block bigint, counts binary")
-    changes = counted.groupBy("block").applyInArrow(step, "block bigint, change binary")
     weights = model.weights.copy()
+    # A query that is collected takes this setting when it is built, not when it runs.
     with unless_chosen(sequences.sparkSession, SHUFFLE_CLEANUP):
+        changes = counted.groupBy("block").applyInArrow(step, "block bigint, change binary")
         for block, change in changes.collect():
             weights.reshape(-1, _ROWS_PER_BLOCK * WIDTH)[block] += np.frombuffer(change, np.float32)
     return replace(model, weights=weights)
 
 
+def _received(priors: np.ndarray, packed: bytes) -> MaxEntModel:
+    weights = np.frombuffer(zlib.decompress(packed), np.float16)
+    # `np.add.at` is many times slower on values whose dtype object came out of a pickle.
+    return MaxEntModel(priors.astype(np.float32), weights.astype(np.float32).reshape(-1, WIDTH))
+
+
 def _rows_for(keys: np.ndarray) -> np.ndarray:
     """Hash each feature's keys into that feature's own part of the table."""
     slots = keys.view(np.uint64) * np.uint64(GOLDEN) >> np.uint64(64 - _ROW_BITS)
