@@ -123,9 +123,16 @@ def domain_mixture(
     sf_dir: str,
     domain: str = "lang",
     weights: Mapping[str, float] = LANGUAGE_WEIGHTS,
+    max_labelled: int = 200_000,
 ) -> Mixture:
-    """The mixture for some documents. Their column `domain` is trusted only on labelled rows."""
-    labelled = docs.join(read_table(spark, sf_dir, "labels"), "doc_id", "left_semi")
+    """The mixture for some documents. Their column `domain` is trusted only on labelled rows.
+
+    The classifier learns from at most `max_labelled` of those, drawn by a hash of their id. That
+    bound lets their ids be broadcast, so no text is shuffled. The rates are fitted on all rows.
+    """
+    ids = read_table(spark, sf_dir, "labels").select("doc_id").distinct()
+    drawn = ids.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
+    labelled = docs.join(F.broadcast(drawn), "doc_id", "left_semi")
     return fit_mixture(docs, DomainClassifier.fit(labelled, domain), weights)
 
 
