@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.ingest.paging import is_empty_page
-from oddslens.operators.joins import broadcast_if_small
+from oddslens.operators.joins import broadcast_if_small, fits_broadcast
 from oddslens.operators.selection import first_per_key, top_per_key
 from oddslens.sources.feeds import LEADERBOARD, Feed
 from oddslens.sources.responses import Ingested, latest_answers, unanswered, unnest
@@ -112,14 +112,16 @@ def basic_info(entries: DataFrame) -> DataFrame:
     return entries.select("board_rank", "proxy_wallet", "pnl")
 
 
-def standings(entries: DataFrame) -> DataFrame:
+def standings(entries: DataFrame, max_entries: int | None = None) -> DataFrame:
     """One board's entries, keyed by `trader` and ready to be joined to a large table.
 
+    A board that was read to `max_entries` passes it by less than a page, and need not be counted.
     The figures are one snapshot that a join copies to every row of a wallet: never add them up.
     """
-    return broadcast_if_small(
-        entries.select(F.col("proxy_wallet").alias("trader"), *STANDING_COLUMNS)
-    )
+    keyed = entries.select(F.col("proxy_wallet").alias("trader"), *STANDING_COLUMNS)
+    if max_entries is not None and fits_broadcast(max_entries):
+        return F.broadcast(keyed)
+    return broadcast_if_small(keyed)
 
 
 def responses_for(responses: DataFrame, board: DataFrame) -> DataFrame:

@@ -89,8 +89,12 @@ def with_break_pos(trades: DataFrame, rules: PagingRules) -> DataFrame:
     once can matter, and only their records are gone through in order.
     """
     records = trades.select("trader", "page_offset", "pos", "transaction_hash")
-    breaks = _breaks_by_fold(records) if rules.bounds_trades else _breaks_by_scan(records)
-    return trades.join(broadcast_if_small(breaks), ["trader", "page_offset"], "left")
+    if not rules.bounds_trades:
+        breaks = broadcast_if_small(_breaks_by_scan(records))
+        return trades.join(breaks, ["trader", "page_offset"], "left")
+    # Capped histories are written by wallet, so a join by wallet alone can share that shuffle.
+    joined = trades.join(_breaks_by_fold(records), "trader", "left")
+    return joined.withColumn("break_pos", F.col("_breaks")[F.col("page_offset")]).drop("_breaks")
 
 
 def _breaks_by_scan(records: DataFrame) -> DataFrame:
@@ -125,7 +129,7 @@ def _breaks_by_scan(records: DataFrame) -> DataFrame:
 
 
 def _breaks_by_fold(records: DataFrame) -> DataFrame:
-    """As `_breaks_by_scan` in one shuffle and without Python, for histories that a cap bounds."""
+    """`(trader, _breaks)`, a map from page offset to `break_pos`, for histories under a cap."""
     copies = F.count("*").over(Window.partitionBy("trader", "transaction_hash"))
     contested = F.sort_array(F.collect_list(F.struct("pos", "transaction_hash")))
     wallets = (
@@ -141,8 +145,9 @@ def _breaks_by_fold(records: DataFrame) -> DataFrame:
         F.array().cast("array<string>").alias("seen"),
         F.array().cast("array<struct<page_offset:bigint,break_pos:int>>").alias("breaks"),
     )
-    breaks = F.aggregate("pages", nothing_read, _read_page)["breaks"]
-    return wallets.select("trader", F.inline(breaks)).where(F.isnotnull("break_pos"))
+    outcomes = F.aggregate("pages", nothing_read, _read_page)["breaks"]
+    breaks = F.filter(outcomes, lambda page: F.isnotnull(page["break_pos"]))
+    return wallets.select("trader", F.map_from_entries(breaks).alias("_breaks"))
 
 
 def _read_page(state: Column, page: Column) -> Column:

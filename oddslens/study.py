@@ -102,7 +102,7 @@ class Study:
         """The standings of the wallets under study."""
         pages = self._input("leaderboard_pages")
         entries = leaderboards.read_boards(pages, [self.selection], self.n_wallets)
-        return entries._replace(rows=leaderboards.standings(entries.rows))
+        return entries._replace(rows=leaderboards.standings(entries.rows, self.n_wallets))
 
     def trades(self, board: Ingested) -> Ingested:
         """The rows of `trades_data`: the board's trades, each with its wallet's standing."""

@@ -54,6 +54,13 @@ def test_a_study_does_not_resume_from_files_that_another_job_replaced(spark, awk
     assert_same(resumed, run_sql(sql_of(top_traders.top_trader_study), awkward))
 
 
+def test_a_study_stores_few_tables_besides_its_outputs(spark, tiny):
+    frames = type(spark.range(0))
+    with patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as stored:
+        top_traders.top_trader_study(spark, tiny)
+    assert 0 < stored.call_count <= 7
+
+
 def test_the_cap_on_a_history_can_be_lifted_from_the_command_line(spark, tmp_path):
     data_dir = deliver(
         tmp_path,
