@@ -1,24 +1,27 @@
 """Scoring documents with a maximum-entropy language model that is trained on the corpus itself.
 
-The vocabulary is unbounded and stays on the executors. The model predicts a symbol: a frequent
-word, or a group of rarer words that begin alike. Within a group, a word has its share by add-one
-counts, with one share left for the unseen words. So every text has a proper probability.
+The vocabulary is unbounded and stays on the executors. Every word that training saw gets a number
+of its own, by which the model predicts it and knows it in a history. On the way to a word lies its
+symbol: a frequent word has its own, and rarer words that begin alike share one. Each such group
+has one more number, for the unseen words. So every text has a proper probability.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddslens.llm.arrays import offsets_of, places_in
+from oddslens.llm.arrays import flat, offsets_of, places_in
 from oddslens.llm.batches import balanced_batches, text_function
-from oddslens.llm.maxent import N_SYMBOLS, MaxEntModel, gradient_step
+from oddslens.llm.maxent import MaxEntModel, gradient_step
 from oddslens.llm.shards import SHARD_BYTES, Entries, Shards, bucket_of
+from oddslens.llm.word_tree import N_SYMBOLS, WordTree
 from oddslens.llm.words import LOWER_CASE, Words
 from oddslens.sources.storage import store
 
@@ -31,9 +34,10 @@ _END = 0
 _MIN_TOKENS_PER_TASK = 500_000
 
 _COUNTS = "word bigint, beginning int, count bigint"
-_ENCODED = """
-    n_tokens bigint, n_known bigint, base_score double, within_symbols double, symbols binary
-"""
+_NUMBERS = "word bigint, number bigint"
+_ENCODED = "n_tokens bigint, n_known bigint, base_score double, words binary"
+# A run is named by its symbol, followed by its words' count in so many bits.
+_COUNT_BITS = 52
 
 
 def score_documents(
@@ -55,16 +59,24 @@ def score_documents(
         raise ValueError(f"the number of steps must be from 0 to {MAX_STEPS}")
     marked = docs.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out"))
     shards = Shards(marked, shard_bytes)
-    local_counts = shards.ask(partial(_local_counts, shards.count), _COUNTS)
-    counts = store(shards.answer(local_counts, _corpus_counts, f"{_COUNTS}, listed boolean"))
-    entries = counts.select(F.inline(F.arrays_zip("word", "beginning", "count", "listed")))
-    symbols = _SymbolTable.of(entries.where("listed").drop("listed"))
-    encoded = store(shards.annotate(symbols.encode, _ENCODED, known=counts).drop("text"))
-
-    model = MaxEntModel.from_frequencies(symbols.masses)
+    local_counts = store(shards.ask(partial(_local_counts, shards.count), _COUNTS))
+    by_bucket = local_counts.groupBy("bucket")
+    counts = store(by_bucket.applyInArrow(_corpus_counts, f"bucket int, {_COUNTS}"))
+    symbols = _SymbolTable.of(counts.drop("bucket"))
+    in_runs = counts.mapInArrow(symbols.with_runs, "bucket int, run bigint")
+    sizes = store(in_runs.groupBy("run", "bucket").agg(F.count("*").alias("size")))
+    vocabulary = _Vocabulary.of(symbols, sizes)
+
+    # Each bucket numbers its own words of a run, after those of the buckets before it.
+    so_far = F.sum("size").over(Window.partitionBy("run").orderBy("bucket"))
+    starts = sizes.select("bucket", "run", (so_far - F.col("size")).alias("start"))
+    numbers = shards.answer_from(starts, local_counts, vocabulary.number, _NUMBERS)
+    encoded = store(shards.annotate(vocabulary.encode, _ENCODED, store(numbers)).drop("text"))
+
+    model = MaxEntModel.untrained(vocabulary.tree)
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     for step in range(n_steps):
-        n_tasks = min(n_cores, 1 + symbols.n_tokens // (n_steps * _MIN_TOKENS_PER_TASK))
+        n_tasks = min(n_cores, 1 + vocabulary.n_tokens // (n_steps * _MIN_TOKENS_PER_TASK))
         in_share = F.pmod(F.xxhash64("doc_id", "n_tokens"), n_steps) == step
         model = gradient_step(model, encoded.where(~F.col("held_out") & in_share).coalesce(n_tasks))
 
@@ -74,15 +86,15 @@ def score_documents(
         "held_out",
         "n_tokens",
         "n_known",
-        F.lit(symbols.n_tokens).cast("bigint").alias("train_tokens"),
+        F.lit(vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
         "base_score",
-        (score("symbols") + F.col("within_symbols")).alias("score"),
+        score("words").alias("score"),
     )
 
 
 @dataclass(frozen=True)
 class _SymbolTable:
-    """Which symbol stands for a word, and the smoothed count of each symbol.
+    """Which symbol lies on the way to a word.
 
     Symbols are numbered in alphabetical order, so that words which begin alike share a class.
     """
@@ -91,9 +103,6 @@ class _SymbolTable:
     word_symbols: np.ndarray
     group_beginnings: np.ndarray
     group_symbols: np.ndarray
-    masses: np.ndarray
-    n_tokens: int
-    n_distinct: int
 
     @classmethod
     def of(cls, vocabulary: DataFrame) -> _SymbolTable:
@@ -111,34 +120,73 @@ class _SymbolTable:
 
         symbols = np.concatenate([word_beginnings, group_beginnings]).argsort(stable=True).argsort()
         word_symbols, group_symbols = np.split(symbols.astype(np.uint16), [len(words)])
-        masses = np.zeros(N_SYMBOLS)
-        masses[word_symbols] = word_counts + 1
-        masses[group_symbols] = np.add.reduceat(rarer, group_beginnings) + 1
-        sizes = int(n_tokens.sum()), int(n_distinct.sum())
-        return cls(words, word_symbols, group_beginnings, group_symbols, masses, *sizes)
+        return cls(words, word_symbols, group_beginnings, group_symbols)
 
-    def encode(self, docs: pa.Table, known: Entries) -> pa.Table:
-        """Each document's symbols, and all that follows from the counts of its words."""
-        groups = np.searchsorted(self.group_beginnings, known["beginning"], side="right") - 1
+    def runs(self, words: np.ndarray, beginnings: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The name of each word's run: of the words that have its symbol and its count."""
+        groups = np.searchsorted(self.group_beginnings, beginnings, side="right") - 1
         symbols = self.group_symbols[groups]
-        frequent = places_in(self.frequent_words, known["word"])
+        frequent = places_in(self.frequent_words, words)
         symbols[frequent >= 0] = self.word_symbols[frequent[frequent >= 0]]
-        smoothed = known["count"] + 1
+        return symbols.astype(np.int64) << _COUNT_BITS | counts
+
+    def with_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = self.runs(*(batch[name].to_numpy() for name in ("word", "beginning", "count")))
+            yield pa.record_batch({"bucket": batch["bucket"], "run": runs})
+
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The names of all runs in order, their words' counts, and the tree that leads to the words."""
 
+    symbols: _SymbolTable
+    runs: np.ndarray
+    counts: np.ndarray
+    tree: WordTree
+    n_tokens: int
+    n_distinct: int
+
+    @classmethod
+    def of(cls, symbols: _SymbolTable, parts: DataFrame) -> _Vocabulary:
+        """From `(run, size)`; gathers one total per run."""
+        totals = parts.groupBy("run").agg(F.sum("size")).toArrow()
+        seen, n_seen = (column.to_numpy() for column in totals.columns)
+        unseen = symbols.group_symbols.astype(np.int64) << _COUNT_BITS
+        runs, sizes = np.append(seen, unseen), np.append(n_seen, np.ones_like(unseen))
+        runs, sizes = np.sort(runs), sizes[runs.argsort()]
+        run_symbols, counts = np.divmod(runs, 1 << _COUNT_BITS)
+        tree = WordTree.of(run_symbols.astype(np.uint16), counts + 1, sizes)
+        return cls(symbols, runs, counts, tree, int(counts @ sizes), int(n_seen.sum()))
+
+    def number(self, asked: Entries, starts: pa.Table) -> Entries:
+        """The numbers of a bucket's words, given where its part of each run starts."""
+        words, firsts, entry, counts = _added_up(asked["word"], asked["count"])
+        runs = self.symbols.runs(words, asked["beginning"][firsts], counts)
+        numbers = self.tree.borders[np.searchsorted(self.runs, runs)]
+        seen = np.flatnonzero(counts)
+        seen = seen[np.argsort(runs[seen], kind="stable")]
+        own_starts = starts["start"].to_numpy()[places_in(starts["run"].to_numpy(), runs[seen])]
+        numbers[seen] += own_starts + np.arange(len(seen)) - np.searchsorted(runs[seen], runs[seen])
+        return {"shard": asked["shard"], "word": asked["word"], "number": numbers[entry]}
+
+    def encode(self, docs: pa.Table, known: Entries) -> pa.Table:
+        """Each document's words as numbers, and all that follows from their counts."""
+        counts = self.counts[self.tree.runs_of(known["number"])]
         n_tokens, words, _ = _tokens(docs)
         entry, borders = places_in(known["word"], words), offsets_of(n_tokens)
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values[entry], borders[:-1])
 
-        buffers = [None, pa.py_buffer(2 * borders.astype(np.int32)), pa.py_buffer(symbols[entry])]
+        numbers = known["number"].astype(self.tree.dtype)[entry]
+        buffers = [None, pa.py_buffer(np.int32(numbers.itemsize * borders)), pa.py_buffer(numbers)]
         return pa.table(
             {
                 "n_tokens": n_tokens,
-                "n_known": total(np.sign(known["count"])),
-                "base_score": total(np.log10(smoothed / (self.n_tokens + self.n_distinct + 1))),
-                "within_symbols": total(np.log10(smoothed / self.masses[symbols])),
-                "symbols": pa.Array.from_buffers(pa.binary(), len(n_tokens), buffers),
+                "n_known": total(np.sign(counts)),
+                "base_score": total(np.log10((counts + 1) / (self.n_tokens + self.n_distinct + 1))),
+                "words": pa.Array.from_buffers(pa.binary(), len(n_tokens), buffers),
             }
         )
 
@@ -167,10 +215,17 @@ def _local_counts(n_buckets: int, docs: pa.Table) -> Entries:
     }
 
 
-def _corpus_counts(asked: Entries) -> Entries:
-    """The counts over all shards. `listed` marks one entry for each word that training saw."""
-    first_seen = places_in(asked["word"], asked["word"])
-    counts = np.zeros(len(first_seen), np.int64)
-    np.add.at(counts, first_seen, asked["count"])
-    unchanged = {name: asked[name] for name in ("shard", "word", "beginning")}
-    return unchanged | {"count": counts[first_seen], "listed": counts > 0}
+def _corpus_counts(asked: pa.Table) -> pa.Table:
+    """One row for each of a bucket's words that training saw, with its count over all shards."""
+    words, firsts, _, counts = _added_up(flat(asked["word"]), flat(asked["count"]))
+    bucket = pa.repeat(asked["bucket"][0], len(words))
+    columns = [bucket, words, flat(asked["beginning"])[firsts], counts]
+    return pa.table(columns, ["bucket", "word", "beginning", "count"]).filter(counts > 0)
+
+
+def _added_up(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct words in order, an entry of each, each entry's word, and each word's total."""
+    distinct, firsts, entry = np.unique(words, return_index=True, return_inverse=True)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, entry, counts)
+    return distinct, firsts, entry, totals

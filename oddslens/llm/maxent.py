@@ -1,9 +1,9 @@
-"""A hashed maximum-entropy model of symbol sequences, with a class-factored softmax.
+"""A hashed maximum-entropy model of word sequences, with a class-factored softmax.
 
-A symbol is predicted in two small steps (Goodman, 2001): its class, then its place in that class.
-In both, the log-odds are those of the plain symbol frequencies plus one row of weights for each
-n-gram and skip feature of the history. Features are hashed into a table of fixed size (Mikolov et
-al., 2011), so the model does not grow with the corpus.
+A word is predicted in a few small steps (Goodman, 2001): its class, then ever narrower parts of
+that class, until it alone is left. In each, the log-odds are those of the plain word frequencies
+plus one row of weights for each n-gram and skip feature of the history. Features are hashed into a
+table of fixed size (Mikolov et al., 2011), so the weights do not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -16,49 +16,48 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from oddslens.llm.arrays import GOLDEN, ranges
+from oddslens.llm.arrays import GOLDEN, mix, ranges
 from oddslens.llm.batches import balanced_batches, utf8
+from oddslens.llm.word_tree import N_SYMBOLS, WIDTH, WordTree
 from oddslens.session import SHUFFLE_CLEANUP, unless_chosen
 
-# The number of classes, and of symbols in each.
-WIDTH = 32
-N_SYMBOLS = WIDTH * WIDTH
-
-# How far back each feature looks: a bigram, a trigram, and two that skip the nearest symbols.
+# How far back each feature looks: a bigram, a trigram, and two that skip the nearest words.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+# Features of the words' symbols, which still tell something after a word that is rare or new.
+SYMBOL_FEATURES = ((1,),)
+_N_FEATURES = len(FEATURES) + len(SYMBOL_FEATURES)
 
-# Rows of weights per feature; 16 MB in all.
+# Rows of weights per feature, which take 4 MB.
 _ROW_BITS = 15
-_N_ROWS = len(FEATURES) << _ROW_BITS
+_N_ROWS = _N_FEATURES << _ROW_BITS
 _ROWS_PER_BLOCK = 1024
-_BEFORE_START = N_SYMBOLS
-_SYMBOLS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 2048
+_WHOLE_ROW = np.dtype((np.void, 4 * WIDTH))
+_PAIRS_IN_ROW = np.tile(np.arange(WIDTH // 2), _WORDS_AT_ONCE)
 # Counts that a weight must outweigh before it moves far; keeps rare features from overfitting.
 _DAMPING = 1.0
 
 
 @dataclass(frozen=True)
 class MaxEntModel:
-    """Row `c` of `priors` has the log-odds within class `c`, and its last row those of the classes.
-
-    Sequences are given as binary values that hold one 16-bit number per symbol.
-    """
+    """Sequences are given as binary values that hold one number of `tree.dtype` per word."""
 
-    priors: np.ndarray
+    tree: WordTree
     weights: np.ndarray
 
+    @classmethod
+    def untrained(cls, tree: WordTree) -> MaxEntModel:
+        """The model that predicts every word by its frequency alone."""
+        return cls(tree, np.zeros((_N_ROWS, WIDTH), np.float32))
+
     @classmethod
     def from_frequencies(cls, frequencies: np.ndarray) -> MaxEntModel:
-        """The untrained model, which predicts every symbol by its frequency alone."""
-        by_class = frequencies.reshape(WIDTH, WIDTH)
-        # Places that no symbol uses get odds too small to matter.
-        odds = np.maximum(np.vstack([by_class, by_class.sum(axis=1)]), 1e-12)
-        priors = np.log(odds / odds.sum(axis=1, keepdims=True))
-        return cls(priors.astype(np.float32), np.zeros((_N_ROWS, WIDTH), np.float32))
+        """The untrained model of a vocabulary that has one word for each symbol."""
+        return cls.untrained(WordTree.of(np.arange(N_SYMBOLS), frequencies, np.full(N_SYMBOLS, 1)))
 
     def __reduce__(self) -> tuple:
         """Every step sends the model to all executors, so it goes compressed, in half precision."""
-        return _received, (self.priors, zlib.compress(self.weights.astype(np.float16), level=1))
+        return _received, (self.tree, zlib.compress(self.weights.astype(np.float16), level=1))
 
     def log10_probabilities(self, sequences: pa.Array) -> np.ndarray:
         """The log-probability of each whole sequence."""
@@ -70,52 +69,53 @@ class MaxEntModel:
 
     def count_into(self, observed: np.ndarray, expected: np.ndarray, sequences: pa.Array) -> None:
         """Add, for each weight, how often its outcome came and how often the model expected it."""
-        in_row = np.tile(np.arange(WIDTH // 2), _SYMBOLS_AT_ONCE)
         for _, rows, chances, outcomes in self._decisions(sequences):
-            # Seen as complex numbers, the counts are scattered two at a time.
-            pairs = chances.view(np.complex64).ravel()
             for of_feature in rows:
                 np.add.at(observed, of_feature * WIDTH + outcomes, np.float32(1))
-                cells = np.repeat(of_feature * (WIDTH // 2), WIDTH // 2) + in_row[: len(pairs)]
-                np.add.at(expected.view(np.complex64), cells, pairs)
+                _add_rows(expected.reshape(-1, WIDTH), of_feature, chances)
 
     def _decisions(self, sequences: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-        """Both decisions for every symbol, some at a time.
+        """All decisions for every word, some at a time.
 
         Gives their sequences, their rows of weights per feature, the chances of all outcomes, and
         the outcomes that came.
         """
         data, borders = utf8(sequences)
-        symbols, lengths = np.frombuffer(data, np.uint16), np.diff(borders) // 2
+        words, borders = np.frombuffer(data, self.tree.dtype), borders // self.tree.dtype.itemsize
+        lengths = np.diff(borders)
         owners = np.repeat(np.arange(len(lengths)), lengths)
-        reach = max(map(max, FEATURES))
-        places = ranges(borders[:-1] // 2 + reach * np.arange(1, len(lengths) + 1), lengths)
-        padded = np.full(len(symbols) + reach * len(lengths), _BEFORE_START)
-        padded[places] = symbols
-
-        for first in range(0, len(symbols), _SYMBOLS_AT_ONCE):
-            some = slice(first, first + _SYMBOLS_AT_ONCE)
-            histories = np.zeros((len(FEATURES), len(places[some])), np.int64)
-            for history, distances in zip(histories, FEATURES):
-                for distance in distances:
-                    history[:] = history * (N_SYMBOLS + 1) + padded[places[some] - distance]
-            classes, members = np.divmod(padded[places[some]], WIDTH)
-            for decision, outcomes in ((np.full_like(classes, WIDTH), classes), (classes, members)):
-                rows = _rows_for(histories * (WIDTH + 1) + decision)
-                yield owners[some], rows, self._chances(decision, rows), outcomes
-
-    def _chances(self, decision: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        odds = self.priors.take(decision, axis=0)
-        for of_feature in rows:
+        reach = max(map(max, FEATURES + SYMBOL_FEATURES))
+        places = ranges(borders[:-1] + reach * np.arange(1, len(lengths) + 1), lengths)
+        runs = self.tree.runs_of(words)
+        # Before its start, a sequence has a word and a symbol that no other place has.
+        padded = np.full(len(words) + reach * len(lengths), self.tree.n_words)
+        symbols = np.full(len(padded), N_SYMBOLS)
+        padded[places], symbols[places] = words, self.tree.symbols[runs]
+
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE)
+            histories = np.array(
+                [_history(padded, places[some], distances) for distances in FEATURES]
+                + [_history(symbols, places[some], distances) for distances in SYMBOL_FEATURES]
+            )
+            decisions = self.tree.decisions(padded[places[some]], runs[some])
+            for at, nodes, priors, outcomes in decisions:
+                rows = _rows_for(histories.take(at, axis=1) + nodes)
+                yield owners[some][at], rows, self._chances(priors, rows), outcomes
+
+    def _chances(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        odds = self.weights.take(rows[0], axis=0)
+        for of_feature in rows[1:]:
             odds += self.weights.take(of_feature, axis=0)
         # A step moves the log-odds by 2 at most, so there is no need to guard against overflow.
         np.exp(odds, out=odds)
+        odds *= priors
         odds /= np.einsum("ij->i", odds)[:, None]
         return odds
 
 
 def gradient_step(model: MaxEntModel, sequences: DataFrame) -> MaxEntModel:
-    """The model after one step on the column `symbols`.
+    """The model after one step on the column `words`.
 
     Observed minus expected counts are the gradient of the log-likelihood. The executors sum them
     by blocks of weights, and scale each weight's step by an estimate of its curvature.
@@ -126,7 +126,7 @@ def gradient_step(model: MaxEntModel, sequences: DataFrame) -> MaxEntModel:
         for batch in batches:
             # Single precision is faster, and exact enough for one batch.
             counts = np.zeros(totals.shape, np.float32)
-            for some in balanced_batches(batch["symbols"]):
+            for some in balanced_batches(batch["words"]):
                 model.count_into(*counts, some)
             totals += counts
         for block, part in enumerate(np.hsplit(totals, _N_ROWS // _ROWS_PER_BLOCK)):
@@ -136,11 +136,11 @@ def gradient_step(model: MaxEntModel, sequences: DataFrame) -> MaxEntModel:
         parts = (part.as_buffer() for batch in batches for part in batch["counts"])
         counts = sum(np.frombuffer(part, np.float32).astype(float) for part in parts)
         observed, expected = counts.reshape(2, -1)
-        curvature = len(FEATURES) * ((observed + expected) / 2 + _DAMPING)
+        curvature = _N_FEATURES * ((observed + expected) / 2 + _DAMPING)
         change = np.float32((observed - expected) / curvature)
         yield pa.record_batch({"block": [key[0].as_py()], "change": [change.tobytes()]})
 
-    counted = sequences.select("symbols").mapInArrow(count, "block bigint, counts binary")
+    counted = sequences.select("words").mapInArrow(count, "block bigint, counts binary")
     weights = model.weights.copy()
     # A query that is collected takes this setting when it is built, not when it runs.
     with unless_chosen(sequences.sparkSession, SHUFFLE_CLEANUP):
@@ -150,13 +150,36 @@ def gradient_step(model: MaxEntModel, sequences: DataFrame) -> MaxEntModel:
     return replace(model, weights=weights)
 
 
-def _received(priors: np.ndarray, packed: bytes) -> MaxEntModel:
+def _received(tree: WordTree, packed: bytes) -> MaxEntModel:
     weights = np.frombuffer(zlib.decompress(packed), np.float16)
     # `np.add.at` is many times slower on values whose dtype object came out of a pickle.
-    return MaxEntModel(priors.astype(np.float32), weights.astype(np.float32).reshape(-1, WIDTH))
+    return MaxEntModel(tree, weights.astype(np.float32).reshape(-1, WIDTH))
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """As `np.add.at`, which is slow, and so gets only the repeats of a row."""
+    places, last = np.arange(len(rows), dtype=np.uint16), np.empty(len(table), np.uint16)
+    sums = table.take(rows, axis=0)
+    sums += values
+    # Of several values for one row, `put` keeps the last.
+    table.view(_WHOLE_ROW).put(rows, sums.view(_WHOLE_ROW))
+    last.put(rows, places)
+    left = np.flatnonzero(last.take(rows) != places)
+    # Seen as complex numbers, the values are scattered two at a time.
+    pairs = values.take(left, axis=0).view(np.complex64).ravel()
+    cells = np.repeat(rows[left] * (WIDTH // 2), WIDTH // 2) + _PAIRS_IN_ROW[: len(pairs)]
+    np.add.at(table.view(np.complex64).ravel(), cells, pairs)
+
+
+def _history(padded: np.ndarray, places: np.ndarray, distances: tuple[int, ...]) -> np.ndarray:
+    """A hash of what stands at some distances before each place."""
+    history = np.uint64(0)
+    for distance in distances:
+        history = mix(history + padded[places - distance].view(np.uint64))
+    return history
 
 
 def _rows_for(keys: np.ndarray) -> np.ndarray:
     """Hash each feature's keys into that feature's own part of the table."""
-    slots = keys.view(np.uint64) * np.uint64(GOLDEN) >> np.uint64(64 - _ROW_BITS)
+    slots = keys * np.uint64(GOLDEN) >> np.uint64(64 - _ROW_BITS)
     return slots.view(np.int64) + (np.arange(len(keys))[:, None] << _ROW_BITS)

@@ -83,6 +83,22 @@ class Shards:
 
         return route.delivered(questions.groupBy("bucket").applyInArrow(send, route.schema(fields)))
 
+    def answer_from(
+        self,
+        known: DataFrame,
+        questions: DataFrame,
+        reply: Callable[[Entries, pa.Table], Entries],
+        fields: str,
+    ) -> DataFrame:
+        """As `answer`, by `reply(entries, rows)` with the `known` rows that name the `bucket`."""
+        route = _Route("bucket", "shard", self._stride)
+
+        def send(key: tuple, asked: pa.Table, rows: pa.Table) -> pa.Table:
+            return route.packed(reply(_unpacked(asked), rows), key[0].as_py())
+
+        buckets = questions.groupBy("bucket").cogroup(known.groupBy("bucket"))
+        return route.delivered(buckets.applyInArrow(send, route.schema(fields)))
+
     def annotate(
         self, describe: Callable[[pa.Table, Entries], pa.Table], fields: str, known: DataFrame
     ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from oddslens.llm.lm_scoring import score_documents
 from oddslens.llm.maxent import N_SYMBOLS, MaxEntModel
 from oddslens.llm.queries import language_model_scores
+from oddslens.llm.word_tree import WordTree
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, in_order, lower_case, odd_rows, prose, text_of, words_of
 
@@ -55,6 +56,29 @@ def test_the_chances_of_all_next_symbols_add_up_to_one():
         assert (10 ** (logs[1:] - logs[0])).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_every_word_of_a_deep_tree_has_its_own_share_of_one_probability():
+    random = np.random.default_rng(0)
+    symbols, sizes = np.array([0, *[5] * 70, 900]), np.array([1, *range(1, 71), 1100])
+    frequencies = random.integers(1, 50, len(sizes))
+    model = MaxEntModel.untrained(WordTree.of(symbols, frequencies, sizes))
+    sequences = pa.array([np.uint16(word).tobytes() for word in range(sizes.sum())])
+    shares = np.repeat(frequencies, sizes) / (frequencies @ sizes)
+    assert 10 ** model.log10_probabilities(sequences) == pytest.approx(shares, rel=1e-5)
+    model.weights[:] = random.normal(size=model.weights.shape)
+    assert (10 ** model.log10_probabilities(sequences)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_pairs_of_rare_words_that_begin_alike_are_learned(spark):
+    frequent = text_of(prose("frequent", 1100))
+    pairs = [[f"zzleft{i}", f"zzright{i}"] for i in range(40)]
+    rows = [(5 * i + 1, frequent) for i in range(40)]
+    rows += [(5 * i + 2, text_of(*Random(i).sample(pairs, 40))) for i in range(30)]
+    exchanged = [[left, pairs[i - 1][1]] for i, (left, _) in enumerate(pairs)]
+    rows += [(0, text_of(*pairs)), (5, text_of(*exchanged))]
+    scores = dict(rows_of(score_documents(documents(spark, rows), fifth()), "doc_id", "score"))
+    assert scores[0] > scores[5] + 20
+
+
 def test_skip_features_learn_what_no_neighbour_tells_and_texts_share_one_probability(spark):
     random, fillers = Random(0), prose("fillers", 500)
 
