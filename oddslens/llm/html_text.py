@@ -4,7 +4,7 @@ Running text has many characters per tag, and menus have few. The ratio of each
 with a Gaussian and split into two clusters; the upper one marks where the content is. Density
 alone would lose an article's short lines and keep long reader comments, so two things are added:
 text that the markup itself calls furniture counts as none, and the strongest dense region is
-widened to the borders of the element that holds it.
+widened to the borders of the element that holds it, and to the dense boxes beside that element.
 """
 
 from __future__ import annotations
@@ -66,9 +66,9 @@ def main_text(html: str) -> str:
     weights = np.where(furniture, 0, n_chars - n_link_chars)
     if not weights.any():
         return ""
-    dense = dense_lines(weights / np.maximum(n_tags, 1))
+    ratios = weights / np.maximum(n_tags, 1)
     linked = n_link_chars > _MENU_LINK_SHARE * n_chars
-    chosen = _content_region(lines, blocks, weights * dense, linked, furniture)
+    chosen = _content_region(lines, blocks, weights, ratios, linked, furniture)
     return "\n".join(line.text for line, keep in zip(lines, chosen) if keep)
 
 
@@ -154,14 +154,27 @@ def _region_of(box: Block) -> Block | tuple:
     return (box.parent, box.tag, name) if splits_text else box
 
 
+def _parent_of(box: Block) -> Block | None:
+    """The element whose other boxes may go on with a box's text. An article is whole as it is."""
+    if box.tag == "article":
+        return None
+    outer = box
+    while outer.span == box.span and outer.tag not in ("html", "body"):
+        outer = outer.parent
+    return outer
+
+
 def _content_region(
     lines: list[Line],
     blocks: list[Block],
-    dense_chars: np.ndarray,
+    weights: np.ndarray,
+    ratios: np.ndarray,
     linked: np.ndarray,
     furniture: np.ndarray,
 ) -> np.ndarray:
-    """True for the lines of the region that holds the most dense text."""
+    """True for the lines of the region with the most dense text, and of its dense siblings."""
+    dense = dense_lines(ratios)
+    dense_chars = weights * dense
     holders = _holders(lines, blocks)
     regions = [_region_of(box) for box in holders]
     votes: Counter = Counter()
@@ -179,10 +192,27 @@ def _content_region(
     chosen = np.zeros(len(lines), bool)
     if first_box.tag in ("html", "body"):
         # No element sets the content apart, so it ends where its paragraphs and density do.
-        sure = np.flatnonzero(own & ~linked & (in_paragraph | (dense_chars > 0)))
+        sure = np.flatnonzero(own & ~linked & (in_paragraph | dense))
         chosen[sure.min(initial=len(lines)) : sure.max(initial=0) + 1] = True
     else:
         chosen[first_box.first : last_box.end] = True
+
+    # Smoothing also lifts a note that merely borders on the article. So a sibling has to be dense
+    # by its own ratios, unless it is a lead, between the headline and the region.
+    levels = np.sqrt(ratios)
+    telling = levels >= _two_means_threshold(levels)
+    start = own.argmax()
+    telling[max((place for place in headlines if place <= start), default=start) : start] = True
+    parent = _parent_of(first_box)
+    for place in np.flatnonzero(dense & telling & ~linked & ~chosen):
+        box = holders[place]
+        if box is parent:
+            chosen[place] = True
+        elif parent and box.parent is parent and box.tag != "article":
+            chosen[box.span] = True
+    kept = np.flatnonzero(chosen)
+    chosen[kept.min(initial=len(lines)) : kept.max(initial=0)] = True
+
     if not chosen[headlines].any():
         start = chosen.argmax()
         chosen[[place for place in headlines if 0 < start - place <= _HEADLINE_REACH]] = True

@@ -55,6 +55,23 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{HEAD}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "boxes",
+    [
+        "{h}<div><p>{0}<p>{1}</div><div><p>{2}<p>{3}</div>",
+        '{h}<div class="lead"><p>{0}</div><div class="body"><p>{1}<p>{2}<p>{3}</div>',
+        '{h}<div class="lead">{0}</div><div class="body"><p>{1}<p>{2}<p>{3}</div>',
+        "<div>{h}<p>{0}</div><div><p>{1}</div><aside>{note}</aside><div><p>{2}<p>{3}</div>",
+        "{h}<div><div><p>{0}<p>{1}</div></div><section><p>{2}<p>{3}</section>",
+    ],
+)
+@pytest.mark.parametrize("around", ["{}", "<div>{}</div>"])
+def test_an_article_split_over_sibling_boxes_is_kept_whole(boxes, around):
+    article = around.format(boxes.format(*PARAGRAPHS, h=HEADLINE, note=NOTE))
+    after = f'<div class="comment"><p>{COMMENT}</div><div><p>Imprint</div>'
+    assert main_text(f"<body><div>{LINKS}</div>{article}{after}</body>") == ARTICLE
+
+
 def test_without_any_hint_the_text_to_tag_ratio_decides():
     tagged = "".join(f"<p><i><b>{word}</b></i></p>" for word in prose(6, 300))
     assert main_text(f"<div>{tagged}</div>{LINKS}<div>{BODY}</div>") == "\n".join(PARAGRAPHS)
