@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddslens.llm.columns import or_empty
+from oddslens.operators.joins import broadcast_if_small, with_keys
 
 START, MESSAGE, NEXT, END = "<|start|>", "<|message|>", "<|next|>", "<|end|>\n"
 
@@ -51,6 +52,9 @@ def format_conversations(
     `loss_spans` is the loss mask: `(start, length)` in code points from 0, for each text of
     `trained_role`. A runaway conversation comes in several parts, by `turn` divided by
     `turns_per_part`, so that no task gathers all of it. In order, they make its transcript.
+    A part that goes on with the last block of the one before it begins with `<|next|>`, and has
+    that block's role in one more column, `open_role`, which is otherwise null. The turn numbers
+    are scanned at once, to see whether any conversation has such borders.
 
     A null role or text is empty. Turns without a number come last, in a part whose number is null.
     Ties go by role and then text, and a repeated row is a turn of its own. Rows without a
@@ -58,21 +62,28 @@ def format_conversations(
     """
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    placed = turns.select("conv_id", part, turn.alias("turn"))
     gathered = (
-        turns.select("conv_id", part, turn.alias("turn"))
+        _with_borders(placed)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .agg(
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            F.max("open_role").alias("open_role"),
+            F.max("left_open").alias("left_open"),
+        )
     )
-    return gathered.select("conv_id", "part", _merged(F.col("turns")).alias("blocks")).select(
+    blocks, opened = F.col("blocks"), F.isnotnull("open_role")
+    return gathered.withColumn("blocks", _merged(F.col("turns"))).select(
         "conv_id",
         "part",
-        F.array_join(F.transform("blocks", _rendered), "").alias("formatted"),
-        _spans_of(F.col("blocks"), trained_role).alias("loss_spans"),
+        _rendered(blocks, opened, F.col("left_open")).alias("formatted"),
+        _spans_of(blocks, opened, trained_role).alias("loss_spans"),
+        "open_role",
     )
 
 
-def read_turns(formatted: Column) -> Column:
-    """The `(role, text)` turns that a formatted text was made from."""
+def read_turns(formatted: Column, open_role: Column | None = None) -> Column:
+    """The `(role, text)` turns of a transcript, or of one part of it, given its `open_role`."""
 
     def turns_of(block: Column) -> Column:
         role = unescape(F.substring_index(block, MESSAGE, 1))
@@ -82,6 +93,10 @@ def read_turns(formatted: Column) -> Column:
             lambda text: F.struct(role.alias("role"), unescape(text).alias("text")),
         )
 
+    if open_role is not None:
+        rest = F.substr(formatted, F.lit(len(NEXT) + 1))
+        reopened = F.concat(_header(escape(open_role)), rest)
+        formatted = F.when(open_role.isNull(), formatted).otherwise(reopened)
     blocks = F.filter(F.split(formatted, re.escape(START)), lambda block: block != "")
     return F.flatten(F.transform(blocks, turns_of))
 
@@ -93,6 +108,32 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
+def _with_borders(placed: DataFrame) -> DataFrame:
+    """Add a row without a turn to each part of a long conversation, for the runs that cross over.
+
+    Only roles and numbers are shuffled for this, and nothing if all turns lie in the first part.
+    """
+    outside = placed.where(~F.col("part").eqNullSafe(0)).select("conv_id")
+    if outside.isEmpty():
+        no_role = F.lit(None).cast("string")
+        return placed.withColumns({"open_role": no_role, "left_open": F.lit(False)})
+    roles = placed.select("conv_id", "part", F.struct("turn.turn", "turn.role").alias("turn"))
+    ends = (
+        with_keys(roles, broadcast_if_small(outside.distinct()), ["conv_id"])
+        .groupBy("conv_id", "part")
+        .agg(F.min("turn")["role"].alias("first"), F.max("turn")["role"].alias("last"))
+    )
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"))
+    first, last = F.col("first"), F.col("last")
+    borders = ends.select(
+        "conv_id",
+        "part",
+        F.when(F.lag(last).over(in_order) == first, first).alias("open_role"),
+        (F.lead(first).over(in_order) == last).alias("left_open"),
+    )
+    return placed.unionByName(borders, allowMissingColumns=True)
+
+
 def _merged(turns: Column) -> Column:
     """Escaped `(role, texts)` blocks: one for each run of turns by the same role."""
 
@@ -108,12 +149,22 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, none, add)
 
 
-def _rendered(block: Column) -> Column:
-    texts = F.array_join(block["texts"], NEXT)
-    return F.concat(F.lit(START), block["role"], F.lit(MESSAGE), texts, F.lit(END))
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(START), role, F.lit(MESSAGE))
+
+
+def _rendered(blocks: Column, opened: Column, left_open: Column) -> Column:
+    """The text of a part, whose first block may have begun before it and whose last may go on."""
+
+    def render(block: Column, place: Column) -> Column:
+        start = F.when(opened & (place == 0), NEXT).otherwise(_header(block["role"]))
+        end = F.when(left_open & (place == F.size(blocks) - 1), "").otherwise(END)
+        return F.concat(start, F.array_join(block["texts"], NEXT), end)
+
+    return F.array_join(F.transform(blocks, render), "")
 
 
-def _spans_of(blocks: Column, role: str) -> Column:
+def _spans_of(blocks: Column, opened: Column, role: str) -> Column:
     """Where the texts of one role lie once the blocks are rendered."""
 
     def state(position: Column, spans: Column) -> Column:
@@ -134,4 +185,5 @@ def _spans_of(blocks: Column, role: str) -> Column:
         )
 
     none = F.array().cast("array<struct<start: int, length: int>>")
-    return F.aggregate(blocks, state(F.lit(0), none), pass_block, lambda at: at["spans"])
+    start = F.when(opened, len(NEXT) - F.length(_header(blocks[0]["role"]))).otherwise(0)
+    return F.aggregate(blocks, state(start, none), pass_block, lambda at: at["spans"])

@@ -21,7 +21,8 @@ def formatted(spark, rows, **options):
 
 def read_back(parts):
     text = F.col("formatted")
-    read = parts.withColumns({"turns": read_turns(text), "loss": masked_texts(text, "loss_spans")})
+    turns = read_turns(text, F.col("open_role"))
+    read = parts.withColumns({"turns": turns, "loss": masked_texts(text, "loss_spans")})
     return read.orderBy("conv_id", F.asc_nulls_last("part")).collect()
 
 
@@ -67,6 +68,28 @@ def test_a_runaway_conversation_comes_in_bounded_parts(spark):
     assert [tuple(turn) for part in parts for turn in part.turns] == [row[2:] for row in rows]
 
 
+def test_a_run_of_one_role_stays_one_block_across_parts(spark):
+    rows = [(1, 1023, "user", "a"), (1, 1024, "user", "b"), (1, 9000, "user", "c")]
+    parts = formatted(spark, [*rows, (1, None, "user", "d")]).orderBy(F.asc_nulls_last("part"))
+    assert "".join(part.formatted for part in parts.collect()) == (
+        "<|start|>user<|message|>a<|next|>b<|next|>c<|next|>d<|end|>\n"
+    )
+
+
+def test_the_size_of_the_parts_changes_neither_text_nor_mask(spark):
+    random, roles = Random(0), ["assistant", "assistant", None, "<|next|>"]
+    rows = [
+        (conv_id, random.randrange(40), random.choice(roles), random.choice(["", *PIECES]))
+        for conv_id in [None, *range(20)] * 25
+    ]
+    whole, parts = (read_back(formatted(spark, rows, turns_per_part=n)) for n in (40, 3))
+    for talk in whole:
+        own = [part for part in parts if part.conv_id == talk.conv_id]
+        assert "".join(part.formatted for part in own) == talk.formatted
+        assert [turn for part in own for turn in part.turns] == talk.turns
+        assert [text for part in own for text in part.loss] == talk.loss
+
+
 def test_formatting_is_one_shuffle_without_python(spark):
     plan = plan_of(formatted(spark, [(1, 0, "user", "a")]), "simple")
     assert plan.count("Exchange") <= 1
