@@ -47,7 +47,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that the languages reach their target weights, at the same total size.
+    """Draw documents so that languages and sources reach their weights, at the same total size.
 
     A document may be drawn several times; the added column `copy` tells its rows apart.
     """

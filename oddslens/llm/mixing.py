@@ -5,9 +5,10 @@ domains. Projected gradient descent finds rates between 0 and a maximum that min
 
     sum over domains of (expected tokens - target tokens)² / tokens available.
 
-Steps are measured per token, so a document's step depends on its posteriors alone, and a step of
-full length can never overshoot. The whole fit is then one short vector per step: any task can
-replay it, and no table of rates is rewritten or joined.
+Sources can have targets in the same sum: a document's known source is one more membership, of 1.
+Steps are measured per token, so a document's step depends on its memberships alone, and a step
+divided by their sum can never overshoot. The whole fit is then one short vector per step: any task
+can replay it, and no table of rates is rewritten or joined.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.llm.arrays import flat, rows_as_lists
-from oddslens.llm.batches import records, text_function
+from oddslens.llm.batches import balanced_batches, records
 from oddslens.llm.columns import with_fields
 from oddslens.llm.domains import DomainClassifier
 from oddslens.sources.storage import store
@@ -35,9 +37,13 @@ _TOLERANCE = 1e-4
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, with the tokens that each of the classifier's domains should and will get."""
+    """Fitted rates, with the tokens that each domain, and then each source, should and will get.
+
+    `sources` is empty if they have no targets. Otherwise it ends with None, for rows without one.
+    """
 
     classifier: DomainClassifier
+    sources: list[str | None]
     steps: list[np.ndarray]
     max_rate: float
     target_tokens: np.ndarray
@@ -51,6 +57,7 @@ def fit_mixture(
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     max_steps: int = 60,
+    source_weights: Mapping[str, float] | None = None,
 ) -> Mixture:
     """Fit rates under which the domains share `total_tokens` by their `weights`.
 
@@ -58,28 +65,45 @@ def fit_mixture(
     weight should get nothing. A weight for a domain that the classifier lacks is shared out among
     the rest; if none is left, every rate is 1. Targets that `max_rate` puts out of reach are met
     as nearly as they can be, with a warning.
+
+    With `source_weights`, the values of the column `source` share the same tokens by the same
+    rules. Rows without a source keep their share. If only the domains or only the sources are left
+    with a weight, the others keep their shares.
     """
-    if min(weights.values(), default=0) < 0:
+    if min([*weights.values(), *(source_weights or {}).values()], default=0) < 0:
         raise ValueError("a weight cannot be negative")
-    rated = docs.select(_rating(classifier, [], max_rate).alias("rated"))
-    members = store(rated.select("rated.n_tokens", "rated.posteriors"))
+    rating = _rating(classifier, [], [], max_rate).alias("rated")
+    rated = docs.select(rating, _source(bool(source_weights)))
+    members = store(rated.select("rated.n_tokens", "rated.posteriors", "source"))
+    sources = [*source_names(members), None] if source_weights else []
+    n_domains = len(classifier.domains)
     steps: list[np.ndarray] = []
-    expected = available = _expected_tokens(members, len(classifier.domains), steps, max_rate)
+    expected = available = _expected_tokens(members, n_domains, sources, steps, max_rate)
+    of_domains, of_sources = np.split(available, [n_domains])
     shares = np.array([weights.get(domain, 0) for domain in classifier.domains], float)
-    if not shares.any() or not available.any():
-        return Mixture(classifier, steps, max_rate, available, available)
-
-    budget = available.sum() if total_tokens is None else total_tokens
-    targets = budget * shares / shares.sum()
+    named = np.array([source_weights.get(name, 0) for name in sources[:-1]]) * (of_sources[:-1] > 0)
+    if not (shares.any() or named.any()) or not available.any():
+        return Mixture(classifier, sources, steps, max_rate, available, available)
+
+    budget = max(of_domains.sum(), of_sources.sum()) if total_tokens is None else total_tokens
+    if named.any():
+        of_sources = np.append(of_sources[:-1].sum() * named / named.sum(), of_sources[-1])
+    splits = [split for split in (shares if shares.any() else of_domains, of_sources) if len(split)]
+    targets = np.concatenate([budget * split / split.sum() for split in splits])
     for _ in range(max_steps):
-        steps.append((targets - expected) / np.maximum(available, 1))
-        before, expected = expected, _expected_tokens(members, len(targets), steps, max_rate)
+        steps.append((targets - expected) / np.maximum(available, 1) / len(splits))
+        before, expected = expected, _expected_tokens(members, n_domains, sources, steps, max_rate)
         if np.abs(expected - before).max() <= _TOLERANCE * budget:
             break
     if np.abs(expected - targets).max() > 0.01 * budget:
-        reached = dict(zip(classifier.domains, expected.round().tolist()))
+        reached = list(zip([*classifier.domains, *sources], expected.round().tolist()))
         logger.warning("the target weights are out of reach; the tokens will be %s", reached)
-    return Mixture(classifier, steps, max_rate, targets, expected)
+    return Mixture(classifier, sources, steps, max_rate, targets, expected)
+
+
+def source_names(docs: DataFrame) -> list[str]:
+    """The values of the column `source` other than null, in order."""
+    return sorted(name for (name,) in docs.select(_source(True)).dropna().distinct().collect())
 
 
 def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -89,49 +113,79 @@ def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     right on average. Reruns and repeated rows therefore draw alike. A text that is null or has no
     words is rated by the classifier's priors.
     """
-    rated = with_fields(docs, _rating(mixture.classifier, mixture.steps, mixture.max_rate))
+    rating = _rating(mixture.classifier, mixture.sources, mixture.steps, mixture.max_rate)
+    rated = with_fields(docs, rating)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 32) / (1 << 32)
     return rated.withColumn("n_copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
 def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """The mixed corpus: each document as often as it is drawn, numbered from 0 in `copy`."""
-    whole = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    whole = docs.select("doc_id", "text", _source(bool(mixture.sources)), F.struct("*").alias("row"))
     copies = F.posexplode(F.array_repeat(F.lit(True), "n_copies")).alias("copy", "drawn")
     drawn = with_rates(whole, mixture, seed).select("row", copies)
     return drawn.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
 
 
-def _rates(posteriors: np.ndarray, steps: list[np.ndarray], max_rate: float) -> np.ndarray:
+def _source(has_targets: bool) -> Column:
+    """Each row's source as text. Without targets for sources, the column need not exist."""
+    return (F.col("source") if has_targets else F.lit(None)).cast("string").alias("source")
+
+
+def _places(sources: list[str | None], names: pa.Array) -> np.ndarray:
+    """The place of each name among the sources; the last if it is null or unknown."""
+    return pc.index_in(names, pa.array(sources, names.type)).fill_null(len(sources) - 1).to_numpy()
+
+
+def _rates(
+    posteriors: np.ndarray, places: np.ndarray, steps: list[np.ndarray], max_rate: float
+) -> np.ndarray:
     """Replay the descent for some documents, projecting onto the allowed rates after each step."""
     rates = np.ones(len(posteriors))
     for step in steps:
-        rates = np.clip(rates + posteriors @ step, 0, max_rate)
+        of_domains, of_sources = np.split(step, [posteriors.shape[1]])
+        change = posteriors @ of_domains + (of_sources[places] if len(of_sources) else 0)
+        rates = np.clip(rates + change, 0, max_rate)
     return rates
 
 
-def _rating(classifier: DomainClassifier, steps: list[np.ndarray], max_rate: float) -> Column:
-    def rate(texts: pa.Array) -> pa.Array:
-        n_tokens, posteriors = classifier.memberships(texts)
-        rates = _rates(posteriors, steps, max_rate)
+def _rating(
+    classifier: DomainClassifier,
+    sources: list[str | None],
+    steps: list[np.ndarray],
+    max_rate: float,
+) -> Column:
+    def rate(texts: pa.Array, names: pa.Array) -> pa.Array:
+        parts = map(classifier.memberships, balanced_batches(texts))
+        n_tokens, posteriors = map(np.concatenate, zip(*parts))
+        rates = _rates(posteriors, _places(sources, names), steps, max_rate)
         return records(n_tokens=n_tokens, posteriors=rows_as_lists(posteriors), rate=rates)
 
-    return text_function(rate, "n_tokens bigint, posteriors array<double>, rate double")("text")
+    returns = "n_tokens bigint, posteriors array<double>, rate double"
+    return F.arrow_udf(rate, returns)("text", _source(bool(sources)))
 
 
 def _expected_tokens(
-    members: DataFrame, n_domains: int, steps: list[np.ndarray], max_rate: float
+    members: DataFrame,
+    n_domains: int,
+    sources: list[str | None],
+    steps: list[np.ndarray],
+    max_rate: float,
 ) -> np.ndarray:
-    """The tokens that each domain gets after some steps: one pass, summed within each task."""
+    """The tokens of each domain and source after some steps: one pass, summed within each task."""
+    n_totals = n_domains + len(sources)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = np.zeros(n_domains)
+        tokens = np.zeros(n_totals)
         for batch in batches:
             posteriors = flat(batch["posteriors"]).reshape(len(batch), n_domains)
-            drawn = _rates(posteriors, steps, max_rate) * batch["n_tokens"].to_numpy()
-            tokens += drawn @ posteriors
-        yield pa.record_batch({"domain": np.arange(n_domains), "tokens": tokens})
-
-    sums = members.mapInArrow(add_up, "domain bigint, tokens double")
-    totals = dict(sums.groupBy("domain").sum("tokens").collect())
-    return np.array([totals.get(domain, 0.0) for domain in range(n_domains)])
+            places = _places(sources, batch["source"])
+            drawn = _rates(posteriors, places, steps, max_rate) * batch["n_tokens"].to_numpy()
+            tokens[:n_domains] += drawn @ posteriors
+            if sources:
+                tokens[n_domains:] += np.bincount(places, drawn, len(sources))
+        yield pa.record_batch({"place": np.arange(n_totals), "tokens": tokens})
+
+    sums = members.mapInArrow(add_up, "place bigint, tokens double")
+    totals = dict(sums.groupBy("place").sum("tokens").collect())
+    return np.array([totals.get(place, 0.0) for place in range(n_totals)])

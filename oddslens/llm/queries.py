@@ -14,7 +14,7 @@ from oddslens.llm.contamination import benchmark_overlap
 from oddslens.llm.domains import DomainClassifier
 from oddslens.llm.html_text import with_main_text
 from oddslens.llm.lm_scoring import score_documents
-from oddslens.llm.mixing import Mixture, fit_mixture, with_rates
+from oddslens.llm.mixing import Mixture, fit_mixture, source_names, with_rates
 from oddslens.llm.near_duplicates import duplicate_groups
 from oddslens.llm.quality import MIN_SCORE, fit_quality_model, quality_score
 from oddslens.llm.repeats import with_repeats
@@ -76,10 +76,11 @@ def mixture_rates(
     sf_dir: str,
     domain: str = "lang",
     weights: Mapping[str, float] = LANGUAGE_WEIGHTS,
+    source_weights: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """Find how often to draw each document so that the domains reach their target weights."""
+    """Find how often to draw each document so that domains and sources reach their weights."""
     docs = read_table(spark, sf_dir, "documents")
-    mixture = domain_mixture(spark, docs, sf_dir, domain, weights)
+    mixture = domain_mixture(spark, docs, sf_dir, domain, weights, source_weights=source_weights)
     names = F.lit(mixture.classifier.domains).cast("array<string>")
     likeliest = F.get(names, F.array_position("posteriors", F.array_max("posteriors")) - 1)
     return with_rates(docs, mixture).select(
@@ -124,16 +125,21 @@ def domain_mixture(
     domain: str = "lang",
     weights: Mapping[str, float] = LANGUAGE_WEIGHTS,
     max_labelled: int = 200_000,
+    source_weights: Mapping[str, float] | None = None,
 ) -> Mixture:
     """The mixture for some documents. Their column `domain` is trusted only on labelled rows.
 
     The classifier learns from at most `max_labelled` of those, drawn by a hash of their id. That
     bound lets their ids be broadcast, so no text is shuffled. The rates are fitted on all rows.
+    All sources weigh the same unless `source_weights` is given; if it is empty, none has a target.
     """
     ids = read_table(spark, sf_dir, "labels").select("doc_id").distinct()
     drawn = ids.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     labelled = docs.join(F.broadcast(drawn), "doc_id", "left_semi")
-    return fit_mixture(docs, DomainClassifier.fit(labelled, domain), weights)
+    classifier = DomainClassifier.fit(labelled, domain)
+    if source_weights is None:
+        source_weights = dict.fromkeys(source_names(docs), 1.0)
+    return fit_mixture(docs, classifier, weights, source_weights=source_weights)
 
 
 def _quality_holdout() -> Column:

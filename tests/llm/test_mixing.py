@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oddslens.llm.domains import MAX_DOMAINS, DomainClassifier
 from oddslens.llm.mixing import fit_mixture, resample, with_rates
-from oddslens.llm.queries import LANGUAGE_WEIGHTS, mixture_rates
+from oddslens.llm.queries import LANGUAGE_WEIGHTS, domain_mixture, mixture_rates
 from oddslens.llm.tables import read_table
 from tests.building import frame
 from tests.comparing import rows_of
@@ -99,3 +99,16 @@ def test_the_sample_languages_are_recognised_and_reach_their_weights(spark, medi
     assert (unlabelled.domain == unlabelled.lang).mean() > 0.95
     tokens = (rated.n_copies * rated.n_tokens).groupby(rated.lang).sum()
     assert dict(tokens / rated.n_tokens.sum()) == pytest.approx(LANGUAGE_WEIGHTS, abs=0.02)
+
+
+def test_a_source_with_a_third_of_the_rows_is_brought_to_its_share(spark, small):
+    source = F.when(F.col("doc_id") % 3 == 0, "large").otherwise(F.col("source"))
+    docs = read_table(spark, small, "documents").withColumn("source", source)
+    mixture = domain_mixture(spark, docs, small)
+    rated = with_rates(docs, mixture).toArrow().to_pandas()
+    shares = rated.rate * rated.n_tokens / rated.n_tokens.sum()
+    assert list(shares.groupby(rated.source).sum()) == pytest.approx([1 / 21] * 21, abs=0.003)
+    languages = zip(mixture.classifier.domains, shares.to_numpy() @ np.stack(rated.posteriors))
+    assert dict(languages) == pytest.approx(LANGUAGE_WEIGHTS, abs=0.003)
+    n_drawn = resample(docs, mixture).where(F.col("source") == "large").count()
+    assert n_drawn == rated.n_copies[rated.source == "large"].sum()
