@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from oddslens.llm.batches import text_function
 from oddslens.llm.byte_network import ByteNetwork
-from oddslens.llm.columns import or_empty
+from oddslens.llm.labelled import labelled_sample, verdicts
 
 MIN_SCORE = 0.7
 
@@ -27,33 +26,8 @@ def fit_quality_model(
     document are ignored. A document labelled several times counts once, by the majority, and not
     at all after a tie. With nothing to learn from, every text scores 0.5.
     """
-    draw = F.xxhash64("doc_id").alias("draw")
-    verdicts = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("share"))
-        .where("share != 0.5")
-        .select("doc_id", draw, (F.col("share") > 0.5).alias("good"))
-        .orderBy("draw")
-        .limit(max_documents)
-    )
-    # The sample is settled on sizes alone, so no task ever holds more text than the bound.
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    order = ["draw", "text_hash"]
-    chosen = (
-        texts.join(F.broadcast(verdicts), "doc_id")
-        .select("doc_id", *order, "good", F.octet_length("text").alias("n_bytes"))
-        .where(F.col("n_bytes") <= max_bytes)
-        .distinct()
-        .orderBy(order)
-        .limit(max_documents)
-        .withColumn("n_bytes", F.sum("n_bytes").over(Window.orderBy(order)))
-        .where(F.col("n_bytes") <= max_bytes)
-    )
-    sample = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).select(*order, "good", "text")
-    sample = sample.distinct().toArrow().sort_by([(name, "ascending") for name in order])
-    return ByteNetwork.fit(sample["text"].combine_chunks(), sample["good"].to_numpy(), n_steps)
+    sample = labelled_sample(docs, verdicts(labels, "quality"), max_documents, max_bytes)
+    return ByteNetwork.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), n_steps)
 
 
 def quality_score(model: ByteNetwork) -> Column:

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslens.llm.byte_network import ByteNetwork
+from oddslens.llm.clustering import cluster_vectors, integer_vectors, seed_centroids
 from oddslens.llm.columns import in_fold, or_empty
 from oddslens.llm.contamination import benchmark_overlap
+from oddslens.llm.divergence import SourceAudit
 from oddslens.llm.domains import DomainClassifier
 from oddslens.llm.html_text import with_main_text
 from oddslens.llm.lm_scoring import score_documents
@@ -20,6 +22,7 @@ from oddslens.llm.quality import MIN_SCORE, fit_quality_model, quality_score
 from oddslens.llm.repeats import with_repeats
 from oddslens.llm.tables import read_table
 from oddslens.llm.token_counts import with_token_counts
+from oddslens.llm.toxicity import MIN_TOXIC_SCORE, fit_from_documents, with_toxicity
 
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
@@ -113,6 +116,49 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_documents(read_table(spark, sf_dir, "documents"), held_out=in_fold(7, 2))
 
 
+def embedding_clusters(
+    spark: SparkSession,
+    sf_dir: str,
+    n_clusters: int = 16,
+    n_rounds: int = 3,
+    n_dimensions: int = 64,
+    scale: int = 64,
+) -> DataFrame:
+    """Cluster the embeddings, rounded down to `1 / scale`, and say how tight each cluster is."""
+    vectors = integer_vectors(read_table(spark, sf_dir, "embeddings"), n_dimensions, scale)
+    clustering = cluster_vectors(vectors, seed_centroids(vectors, n_clusters), n_rounds)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    # One narrow row per cluster.
+    clusters = clustering.clusters().withColumn("centroid_sha256", digest).drop("centroid")
+    return clustering.members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity and show where it offends. A fifth are `held_out`."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(5, 0)
+    model = fit_from_documents(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= MIN_TOXIC_SCORE).cast("int")
+    return with_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans"
+    )
+
+
+def source_divergence(
+    spark: SparkSession, sf_dir: str, min_documents: int = 3, max_rank: int = 200
+) -> DataFrame:
+    """Rank, for each source of a language, the sources least like it and the terms that mark it."""
+    audit = SourceAudit.of(read_table(spark, sf_dir, "documents"), min_documents)
+
+    def part(name: str, rows: DataFrame, item: str) -> DataFrame:
+        named = [F.lit(name).alias("part"), F.col(item).alias("item")]
+        return rows.select("lang", "source", *named, "value", "rank")
+
+    pairs = part("pair", audit.divergences(), "other")
+    return pairs.union(part("term", audit.telling_terms(max_rank), "term"))
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> ByteNetwork:
     """The quality classifier for some documents, from the folder's labels that are not held out."""
     return fit_quality_model(docs, read_table(spark, sf_dir, "labels").where(~_quality_holdout()))

@@ -8,13 +8,20 @@ from oddslens.llm.tables import SCHEMAS
 from tests.building import frame
 from tests.comparing import assert_same, check_each, run_sql, sql_of
 
-STATED = [queries.near_duplicate_groups, queries.repeated_passages, queries.benchmark_contamination]
+STATED = [
+    queries.near_duplicate_groups,
+    queries.repeated_passages,
+    queries.benchmark_contamination,
+    queries.embedding_clusters,
+    queries.source_divergence,
+]
 OTHERS = [
     queries.page_texts,
     queries.token_counts,
     queries.quality_scores,
     queries.mixture_rates,
     queries.language_model_scores,
+    queries.toxicity_scores,
 ]
 
 
