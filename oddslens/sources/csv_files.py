@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddslens.sources.storage import store
+from oddslens.sources.csv_splitting import read_in_splits
+from oddslens.sources.storage import read_head, store
 
 _DIALECT = {
     "header": True,
@@ -19,6 +21,12 @@ _DIALECT = {
 }
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 
+# The sizes between which Spark cuts files into tasks by default.
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 << 20, 128 << 20
+# Splitting reads a file twice, which pays only if more tasks than these then share it.
+_FEW_TASKS = 3
+_HEADER_BYTES = 1 << 16
+
 # Headers in the service's own spelling, as files exported by other tools have them.
 SERVICE_HEADERS = {
     "proxyWallet": "proxy_wallet",
@@ -39,16 +47,19 @@ def read_csv(
     paths: str | Sequence[str],
     schema: StructType | None = None,
     renames: Mapping[str, str] | None = None,
+    split: bool | None = None,
 ) -> DataFrame:
     """Read CSV files or folders, matching columns by header name.
 
     With a schema, its columns are picked and cast; without one, all come back as text, so ids
     never turn into numbers nor labels such as `NA` into nulls. Each path may order its columns
     in its own way. Files within one folder must agree, or the read fails.
+
+    A task reads whole files, unless one is so large that it would hold up the others; then they
+    are read in splits (see `csv_splitting`). `split` overrules that choice.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
     parts = [
-        reader.csv(path).withColumnsRenamed(dict(renames or {}))
+        _read_path(spark, path, split).withColumnsRenamed(dict(renames or {}))
         for path in ([paths] if isinstance(paths, str) else paths)
     ]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -63,9 +74,32 @@ def read_stage_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def import_stage_csv(spark: SparkSession, path: str) -> DataFrame:
-    """As `read_stage_csv`, parsed once into Parquet.
+    """As `read_stage_csv`, parsed once into Parquet, of which later scans read only some columns."""
+    split = _is_worth_splitting(spark, path)
+    rows = read_csv(spark, path, renames=SERVICE_HEADERS, split=split)
+    return rows if split else store(rows)
+
+
+def _read_path(spark: SparkSession, path: str, split: bool | None) -> DataFrame:
+    by_file = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    if split is None:
+        split = _is_worth_splitting(spark, path)
+    if split and by_file.columns:
+        return read_in_splits(spark, path, by_file.columns, _DIALECT)
+    return by_file
+
+
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """True if a file is several tasks' work, unless its lines end in a bare CR.
 
-    Quoted line breaks leave a whole CSV file to one task, whereas every later scan of the copy is
-    split by size and reads only the columns that it needs.
+    Also true for CRLF files of any size, since Spark's own reader drops the CR inside quotes too.
     """
-    return store(read_stage_csv(spark, path))
+    files = spark.read.format("binaryFile").load(path)
+    sizes = files.agg(F.max_by("path", "length"), F.max("length"), F.sum("length"))
+    largest, n_bytes, n_in_all = sizes.first()
+    if largest is None:
+        return False
+    fair_share = n_in_all / spark.sparkContext.defaultParallelism
+    per_task = min(max(fair_share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    line_end = re.search(rb"\r\n?|\n|\Z", read_head(spark, largest, _HEADER_BYTES))[0]
+    return line_end == b"\r\n" or line_end == b"\n" and n_bytes > _FEW_TASKS * per_task

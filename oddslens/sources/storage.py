@@ -72,6 +72,16 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
+def read_head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     file_system, location = _locate(spark, pattern)
