@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslens.ingest.paging import PagingRules, pages_read, with_break_pos
+from oddslens.ingest.page_breaks import with_break_pos
+from oddslens.ingest.paging import PagingRules, pages_read
 from oddslens.operators.selection import first_per_key
 from oddslens.sources.feeds import CORE_TRADES, Feed
 from oddslens.sources.responses import Ingested, decode, latest_answers, unanswered, unnest
