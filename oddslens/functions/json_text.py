@@ -37,6 +37,28 @@ def is_json(text: Column) -> Column:
     return F.array_size(_intact_frames(text, "string")) == 1
 
 
+def parse_texts(text: Column) -> Column:
+    """A JSON array as a list of texts, in which strings have lost their quotes; otherwise null."""
+    return _whole_value(text, "array<string>")
+
+
+def parse_object(text: Column, object_type: str) -> Column:
+    """A text that is one JSON object as `object_type`, a struct of strings; otherwise null."""
+    return F.when(text.rlike(r"^\s*\{"), _whole_value(text, object_type))
+
+
+def variant_elements(text: Column) -> Column:
+    """The elements of a JSON array as VARIANT values; null for any other text."""
+    frames = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]"))))
+
+    def elements(frame: Column) -> Column:
+        second, third = (F.variant_get(frame, f"$[{i}]", "variant") for i in (1, 2))
+        is_intact = F.is_variant_null(second) & F.isnull(third)
+        return F.when(is_intact, F.try_variant_get(frame, "$[0]", "array<variant>"))
+
+    return F.get(F.transform(frames, elements), 0)
+
+
 def parse_objects(text: Column, object_type: str) -> Column:
     """A JSON array as a list of `object_type`, a struct or map of strings; otherwise null.
 

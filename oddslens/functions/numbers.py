@@ -48,6 +48,19 @@ def is_garbled_number(text: Column) -> Column:
     return text.isNotNull() & ~text.isin("", "NaN") & parse_number(text).isNull()
 
 
+def strict_number(text: Column, place: Column) -> Column:
+    """As `parse_number`, but garbled text fails the query, with an error that names its `place`."""
+    complaint = F.format_string("'%s' is not a number: %s", text, place)
+    return F.when(is_garbled_number(text), F.raise_error(complaint)).otherwise(parse_number(text))
+
+
+def fails_on_garbled(choice: str) -> bool:
+    """Read a job's option `on_garbled`, which is `report` or `fail`."""
+    if choice not in ("report", "fail"):
+        raise ValueError(f"on_garbled is 'report' or 'fail', not {choice!r}")
+    return choice == "fail"
+
+
 def to_millionths(value: Column | str) -> Column:
     """An amount as a whole number, which doubles add exactly and so in any order alike.
 

@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslens.functions.numbers import is_garbled_number, parse_number
+from oddslens.functions.numbers import is_garbled_number, parse_number, strict_number
 from oddslens.functions.times import from_epoch
 from oddslens.ingest.paging import PagingRules, pages_read
 from oddslens.operators.joins import broadcast_within_limit
 from oddslens.operators.selection import first_per_key, with_computed
+from oddslens.sources.bucketed import write_bucketed
 from oddslens.sources.feeds import PNL, POSITIONS, Feed
 from oddslens.sources.responses import Ingested, latest_answers, record_columns, unanswered, unnest
 from oddslens.sources.storage import materialize, materialize_counted
@@ -45,29 +46,45 @@ def pnl_series(responses: DataFrame, feed: Feed = PNL) -> Ingested:
         (F.col("index") + 1).cast("long").alias("seq"),
         "point.epoch_s",
         from_epoch(F.col("point.epoch_s")).alias("datetime_utc"),
-        "point.pnl_value",
+        *[F.col("point")[field.column].alias(field.column) for field in feed.fields[1:]],
     )
     return Ingested(series, unanswered(answers, feed))
 
 
-def first_per_position(records: DataFrame) -> DataFrame:
-    """Each wallet's first paged record of every closed position, with its amount as a number."""
-    typed = records.withColumn("realized_pnl", parse_number(F.col("realized_pnl")))
+def write_series(responses: DataFrame, path: str) -> Ingested:
+    """Store the `pnl_series` so that each lies in one file, oldest first; see `sources.bucketed`."""
+    series = pnl_series(responses)
+    write_bucketed(series.rows, path, ["trader"], ["seq"])
+    return series
+
+
+def first_per_position(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Each wallet's first paged record of every closed position, with its amount as a number.
+
+    A garbled amount is null, or with `strict` fails the query.
+    """
+    text, place = F.col("realized_pnl"), F.to_json(F.struct("trader", "page_offset", "pos"))
+    amount = strict_number(text, place) if strict else parse_number(text)
+    typed = records.withColumn("realized_pnl", amount)
     position = ["trader", *[field.column for field in POSITIONS.fields]]
     return first_per_key(typed, position, ["page_offset", "pos"])
 
 
 def paged_positions(
-    responses: DataFrame, rules: PagingRules, feed: Feed = POSITIONS
+    responses: DataFrame, rules: PagingRules, feed: Feed = POSITIONS, strict: bool = False
 ) -> PagedPositions:
     """Every wallet's distinct closed positions since the cutoff, from the pages the rules read.
 
-    One garbled amount would falsify every later running total, so it rejects its wallet.
+    One garbled amount would falsify every later running total, so it rejects its wallet. With
+    `strict`, it fails the query instead, which saves the pass that looks for such amounts.
     """
     pages, arrival = pages_read(responses, feed, rules), ["page_offset", "pos"]
     records = unnest(pages, feed, feed.request).withColumnRenamed("request_key", "trader")
     recent = records.where(rules.is_recent(F.col("datetime_utc")))
     garbled = recent.where(is_garbled_number(F.col("realized_pnl"))).drop(*arrival).distinct()
+    if strict:
+        positions = first_per_position(recent, strict=True).drop(*arrival)
+        return PagedPositions(Ingested(positions, unanswered(pages, feed)), garbled.limit(0))
     rejected, n_rejected = materialize_counted(garbled)
     rejected_wallets = broadcast_within_limit(rejected.select("trader"), n_rejected)
     positions = first_per_position(recent.join(rejected_wallets, "trader", "left_anti"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_OVERRIDING = threading.RLock()
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -75,6 +77,26 @@ def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that a block needs for right results, and then put back what was chosen.
+
+    Threads take turns, so that none has the settings taken away by another.
+    """
+    with _OVERRIDING:
+        chosen = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in chosen.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get(_PARTITIONS_SETTING))

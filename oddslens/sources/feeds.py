@@ -27,7 +27,7 @@ class Field(NamedTuple):
 
     def read(self, record: Column) -> Column:
         """The field's typed value; null if it is absent or unreadable."""
-        text = record[self.json_name]
+        text = record[self.column]
         return self.convert(text) if self.convert else text
 
 

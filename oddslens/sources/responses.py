@@ -61,6 +61,9 @@ def _records(feed: Feed) -> Column:
     else:
         parse = parse_first_object if feed.single_record else parse_objects
         records = parse(body, _record_type(feed))
+    # Named as their columns, fields whose own names differ only in case can be told apart.
+    columns = [field.column for field in feed.fields] + [EXTRA_FIELDS] * feed.keeps_unlisted
+    records = records.cast(f"array<{_text_struct(columns)}>")
     if feed.keeps_text:
         records = F.zip_with(
             records,
@@ -71,7 +74,12 @@ def _records(feed: Feed) -> Column:
 
 
 def _record_type(feed: Feed) -> str:
-    return f"struct<{','.join(f'`{field.json_name}`:string' for field in feed.fields)}>"
+    return _text_struct([field.json_name for field in feed.fields])
+
+
+def _text_struct(names: Sequence[str]) -> str:
+    escaped = (name.replace("`", "``") for name in names)
+    return f"struct<{','.join(f'`{name}`:string' for name in escaped)}>"
 
 
 def _records_with_unlisted(body: Column, feed: Feed) -> Column:

@@ -25,7 +25,8 @@ from oddslens.ingest.profits import pnl_series
 from oddslens.ingest.trades import oldest_first, paged_history
 from oddslens.operators.histograms import stored_histograms
 from oddslens.sources.csv_files import read_stage_csv, write_csv
-from oddslens.sources.feeds import TRADES
+from oddslens.sources.discovery import with_every_field
+from oddslens.sources.feeds import PNL, TRADES
 from oddslens.sources.responses import Ingested, report_unanswered
 from oddslens.sources.storage import materialize, read_marker, write_marker
 from oddslens.sources.tables import read_table, write_table
@@ -107,14 +108,16 @@ class Study:
     def trades(self, board: Ingested) -> Ingested:
         """The rows of `trades_data`: the board's trades, each with its wallet's standing."""
         pages = leaderboards.responses_for(self._input("trade_pages"), board.rows)
-        history = paged_history(pages, self.rules, TRADES)
+        feed = with_every_field(pages.where(self.rules.within_cap()), TRADES)
+        history = paged_history(pages, self.rules, feed)
         lay_out = _by_wallet if self.rules.bounds_trades else oldest_first
         in_order = lay_out(history.rows.join(board.rows, "trader"), "page_offset", "pos")
         return Ingested(in_order, board.unanswered.union(history.unanswered))
 
     def pnl(self, board: Ingested) -> Ingested:
         """The rows of `pnl_data`: the board's profit readings, with the same standings."""
-        series = pnl_series(leaderboards.responses_for(self._input("pnl_responses"), board.rows))
+        responses = leaderboards.responses_for(self._input("pnl_responses"), board.rows)
+        series = pnl_series(responses, with_every_field(responses, PNL))
         in_order = _by_wallet(series.rows.join(board.rows, "trader"), "seq")
         return Ingested(in_order.drop("seq"), board.unanswered.union(series.unanswered))
 
