@@ -15,7 +15,7 @@ from oddslens.ingest.paging import PagingRules
 from oddslens.ingest.trades import paged_history
 from oddslens.sources.crawling import Reach, fetch_pages
 from oddslens.sources.feeds import EVENTS, LEADERBOARD, MARKETS, PNL, TRADES, Feed
-from oddslens.sources.fetching import Connect, Pace, as_stored_responses, fetch_by_key
+from oddslens.sources.fetching import Pace, Service, as_stored_responses, fetch_by_key
 from oddslens.sources.responses import decode
 from oddslens.sources.storage import materialize
 from oddslens.sources.tables import table_path, write_report, write_table
@@ -27,7 +27,7 @@ class Collector:
 
     spark: SparkSession
     folder: str
-    connection: Callable[[Feed], Connect]
+    connection: Callable[[Feed], Service]
     pace: Pace = Pace()
 
     def fetch(self, feed: Feed, keys: DataFrame, reach: Reach = Reach()) -> DataFrame:
@@ -36,11 +36,11 @@ class Collector:
         Requests that failed are also listed in `<feed>_failed`.
         """
         keys = keys.toDF("request_key").where(F.col("request_key") != "")
-        path, connect = f"{self.folder}/{feed.table}", self.connection(feed)
+        path, service = f"{self.folder}/{feed.table}", self.connection(feed)
         if feed.paged:
-            fetched = fetch_pages(keys, connect, path, reach, self.pace)
+            fetched = fetch_pages(keys, service, path, reach, self.pace)
         else:
-            fetched = fetch_by_key(keys, connect, path, self.pace)
+            fetched = fetch_by_key(keys, service, path, self.pace)
         failed = fetched.where(F.isnotnull("error")).select(*feed.request, "error")
         write_report(failed, f"{path}_failed")
         return fetched

@@ -112,15 +112,15 @@ def readable_positions(closed_positions: DataFrame) -> DataFrame:
     return typed_positions(readable.select(*POSITION_COLUMNS).distinct())
 
 
-def distinct_settled(closed_positions: DataFrame) -> DataFrame:
-    """Raw positions that have a time and an amount, each once however often it was delivered."""
+def settled_deliveries(closed_positions: DataFrame) -> DataFrame:
+    """Raw positions that have a time and an amount, as often as they were delivered."""
     is_settled = F.isnotnull("epoch_s") & F.isnotnull(parse_number(F.col("realized_pnl")))
-    return closed_positions.where(is_settled).select(*POSITION_COLUMNS).distinct()
+    return closed_positions.where(is_settled).select(*POSITION_COLUMNS)
 
 
 def settled_positions(closed_positions: DataFrame) -> DataFrame:
     """Typed, distinct positions that have a time and an amount: the basis of realized profit."""
-    return typed_positions(distinct_settled(closed_positions))
+    return typed_positions(settled_deliveries(closed_positions).distinct())
 
 
 def usable_readings(pnl_points: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stored tables that are brought up to date batch by batch.
 
-Every update works out from the table's content what is new, and commits in one step. Running it
-again, or after it was interrupted, therefore leaves the same table.
+Every update works out from the table's content what is new, and records last what it has taken
+in. Running it again, or after it was interrupted, therefore leaves the same table.
 """
 
 from __future__ import annotations
@@ -17,20 +17,21 @@ from oddslens.ingest.catalog import event_records, market_records
 from oddslens.ingest.trades import delivered_trades
 from oddslens.operators.running import OrderedRows, max_before, running_sum
 from oddslens.operators.selection import first_per_key
-from oddslens.sources.batch_tables import BatchTable, KeyedTable, PartitionedTable
 from oddslens.sources.feeds import EVENTS, MARKETS
 from oddslens.sources.responses import decode, latest_answers
 from oddslens.sources.storage import materialize, store
+from oddslens.sources.updates import BUCKET, ParquetTable, bucket_for
 
 _TRANSACTION = ["transaction_hash", "proxy_wallet"]
 _VERSION_SCHEMA = """
     event_id string, version bigint, category string, subcategory string, labels array<string>,
-    valid_from timestamp_ltz, valid_to timestamp_ltz
+    valid_from timestamp_ltz, valid_to timestamp_ltz, bucket int
 """
 _ACTIVITY_SCHEMA = """
     proxy_wallet string, n_trades bigint, n_markets bigint, active_days bigint,
     first_trade_dt timestamp_ltz, last_trade_dt timestamp_ltz, trades_per_active_day double,
-    median_intertrade_s double, pct_days_active double, trades_per_market double, action string
+    median_intertrade_s double, pct_days_active double, trades_per_market double, action string,
+    bucket int
 """
 
 
@@ -59,20 +60,19 @@ def _add_transactions(path: str, trades: DataFrame, arrival: list[str], origin:
         "trade_size",
         F.lit(origin).alias("origin"),
     )
-    history = BatchTable(rows.sparkSession, path, rows.schema)
+    history = ParquetTable(rows.sparkSession, path, rows.schema)
     history.append_new(rows, _TRANSACTION)
     return history.read()
 
 
-def load_trades_by_day(path: str, trades: DataFrame) -> BatchTable:
+def load_trades_by_day(path: str, trades: DataFrame) -> ParquetTable:
     """Add valid trades to a table with a folder per UTC day and files sorted by wallet and time.
 
     A late trade becomes a new file under its own day; no existing file is touched.
     """
     rows = trades.withColumn("date_utc", utc_day("datetime_utc"))
-    table = PartitionedTable(
-        rows.sparkSession, path, rows.schema, "date_utc", then_by=["proxy_wallet", "datetime_utc"]
-    )
+    order = ["proxy_wallet", "datetime_utc"]
+    table = ParquetTable(rows.sparkSession, path, rows.schema, "date_utc", order)
     table.append_new(rows, ["row_id"])
     return table
 
@@ -82,15 +82,17 @@ def upsert_markets(path: str, markets: DataFrame, market_responses: DataFrame) -
 
     `action` is what last happened to a row: `inserted`, `updated`, or `kept` as first stored.
     """
+    bucket = bucket_for(markets.sparkSession, path, "condition_id")
     saved = markets.select(
         *[name for name in markets.columns if name not in ("event_refs", "updated_at")],
         first_event_id(F.col("event_refs")).alias("event_id"),
         "updated_at",
         F.lit("kept").alias("action"),
+        bucket.alias(BUCKET),
     )
-    catalog = KeyedTable(markets.sparkSession, path, saved.schema, keys=["condition_id"])
+    catalog = ParquetTable(markets.sparkSession, path, saved.schema, BUCKET)
     if not catalog.exists():
-        catalog.upsert(saved)
+        catalog.append_new(saved, ["condition_id"])
 
     known = catalog.read().select("condition_id", F.col("updated_at").alias("known_at"))
     is_new = F.isnull("known_at")
@@ -101,8 +103,8 @@ def upsert_markets(path: str, markets: DataFrame, market_responses: DataFrame) -
         .where(is_new | (F.col("updated_at") > F.col("known_at")))
         .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
     )
-    catalog.upsert(changes.select(saved.columns))
-    return catalog.read()
+    catalog.upsert(changes.withColumn(BUCKET, bucket), ["condition_id"])
+    return catalog.read().drop(BUCKET)
 
 
 def merge_event_history(path: str, event_responses: DataFrame) -> DataFrame:
@@ -113,15 +115,16 @@ def merge_event_history(path: str, event_responses: DataFrame) -> DataFrame:
     """
     spark = event_responses.sparkSession
     seen = event_records(decode(event_responses, EVENTS))
-    seen = seen.withColumn("labels", market_labels(F.col("tags"))).drop("tags")
-    sightings = BatchTable(spark, f"{path}/sightings", seen.schema)
-    versions = KeyedTable(spark, f"{path}/versions", _VERSION_SCHEMA, keys=["event_id", "version"])
+    bucket = bucket_for(spark, path, "event_id")
+    seen = seen.withColumns({"labels": market_labels(F.col("tags")), BUCKET: bucket}).drop("tags")
+    sightings = ParquetTable(spark, f"{path}/sightings", seen.schema, BUCKET)
+    versions = ParquetTable(spark, f"{path}/versions", _VERSION_SCHEMA, BUCKET)
 
-    sightings.append_new(seen, ["response_id"])
-    unapplied = sightings.read_batches(versions.last_batch() + 1)
-    affected = sightings.lookup(unapplied, ["event_id"])
-    versions.upsert(_event_versions(affected), batch=sightings.last_batch())
-    return versions.read()
+    new = materialize(sightings.unknown(seen, ["response_id"]))
+    affected = sightings.lookup(new, ["event_id"]).union(new)
+    versions.upsert(_event_versions(affected).withColumn(BUCKET, bucket), ["event_id"])
+    sightings.append(new)
+    return versions.read().drop(BUCKET)
 
 
 def _event_versions(sightings: DataFrame) -> DataFrame:
@@ -150,23 +153,22 @@ def refresh_activity(path: str, trades: DataFrame) -> DataFrame:
     the wallets with a new trade are recomputed from them. `action` is what last happened to a
     wallet: `inserted`, `updated`, or `kept` as first built.
     """
-    spark = trades.sparkSession
-    rows = trades.select("row_id", "proxy_wallet", "condition_id", "datetime_utc")
-    history = BatchTable(spark, f"{path}/trades", rows.schema, sorted_by="proxy_wallet")
-    features = KeyedTable(spark, f"{path}/features", _ACTIVITY_SCHEMA, keys=["proxy_wallet"])
-
-    history.append_new(rows, ["row_id"])
-    if features.exists():
-        unapplied = history.read_batches(features.last_batch() + 1)
-        wallet = ["proxy_wallet"]
-        changed = store(unapplied.select(wallet).distinct())
-        known = features.read_near(changed, wallet).select(wallet)
-        fresh = (
-            activity_features(store(history.lookup(changed, wallet)))
-            .join(known.withColumn("action", F.lit("updated")), wallet, "left")
-            .fillna({"action": "inserted"})
-        )
-    else:
-        fresh = activity_features(history.read()).withColumn("action", F.lit("kept"))
-    features.upsert(fresh, batch=history.last_batch())
-    return features.read()
+    spark, wallet = trades.sparkSession, ["proxy_wallet"]
+    bucket = bucket_for(spark, path, *wallet)
+    rows = trades.select("row_id", *wallet, "condition_id", "datetime_utc", bucket.alias(BUCKET))
+    history = ParquetTable(spark, f"{path}/trades", rows.schema, BUCKET, wallet)
+    features = ParquetTable(spark, f"{path}/features", _ACTIVITY_SCHEMA, BUCKET)
+
+    new = store(history.unknown(rows, ["row_id"]))
+    known = features.lookup(new, wallet).select(*wallet, F.col("n_trades").alias("n_known"))
+    action = F.when(F.isnull("n_known"), "inserted").otherwise("updated")
+    fresh = (
+        activity_features(store(history.lookup(new, wallet)).union(new))
+        .join(known, wallet, "left")
+        # A refresh that was stopped may have brought some wallets up to date already.
+        .where(~F.col("n_trades").eqNullSafe(F.col("n_known")))
+        .withColumns({"action": action if history.exists() else F.lit("kept"), BUCKET: bucket})
+    )
+    features.upsert(fresh, wallet)
+    history.append(new)
+    return features.read().drop(BUCKET)

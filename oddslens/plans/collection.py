@@ -9,23 +9,35 @@ Without it, the stored responses are replayed and no network is used. Running ag
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddslens.analytics.pnl_series import FREQUENCIES, PERIODS
+from oddslens.analytics.rankings import most_profitable
 from oddslens.collector import Collector, reach_of
 from oddslens.functions.labels import first_event_id
+from oddslens.functions.times import epoch_of
 from oddslens.ingest.leaderboards import DEFAULT_BOARD, Selection
 from oddslens.ingest.paging import MAX_POSITION_OFFSET, MAX_TRADE_OFFSET, PagingRules
+from oddslens.ingest.series import answers_from_readings, series_extents, series_points
 from oddslens.operators.selection import stack
+from oddslens.plans import inputs
 from oddslens.sources.feeds import EVENTS, MARKETS, POSITIONS, TRADES, Feed
-from oddslens.sources.fetching import KEYS_PER_TASK, Connect, Fetcher, Pace
-from oddslens.sources.replay import replay
+from oddslens.sources.fetching import KEYS_PER_TASK, Connect, Fetcher, Pace, Response
+from oddslens.sources.pnl_source import (
+    SERIES,
+    ConnectSeries,
+    SeriesFetcher,
+    fetch_series,
+    series_on_demand,
+    series_requests,
+)
 from oddslens.sources.responses import HTTP_OK, request_columns, usable
-from oddslens.sources.storage import output_folder
-from oddslens.sources.tables import read_table
+from oddslens.sources.storage import materialize, output_folder
+from oddslens.sources.tables import read_table, write_report, write_table
 
 Service = Callable[[str], Fetcher]
 
@@ -112,14 +124,80 @@ def fetch_study_inputs(
     return stack([rows.select(*request_columns(feed), fetched) for feed, rows in tables.items()])
 
 
+def fetch_pnl_series(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    wallets: str | Sequence[str] | None = None,
+    periods: str | Sequence[str] = ",".join(PERIODS),
+    frequencies: str | Sequence[str] = ",".join(FREQUENCIES),
+    concurrency: int | None = None,
+    keys_per_task: int = KEYS_PER_TASK,
+    connect: ConnectSeries | None = None,
+) -> DataFrame:
+    """Fetch wallets' profit series at each period and step, and say what each answer covers.
+
+    All points are written as `pnl_series`, and failed requests as `pnl_answers_failed`. The wallets
+    are those with readings unless named; a list may be written with commas. `connect` gives a
+    fetcher of wallet, period and step. Without it, the stored readings answer.
+    """
+    folder, choices = output_folder(spark, output_dir), (_listed(periods), _listed(frequencies))
+    if wallets is None:
+        asked = read_table(spark, data_dir, "pnl_points").select("trader")
+    else:
+        asked = spark.createDataFrame(zip(_listed(wallets)), "trader string")
+    service = connect or _stand_in(spark, data_dir, series_requests(asked, *choices))
+    pace = Pace(concurrency, keys_per_task)
+    answers = fetch_series(asked, service, f"{folder}/pnl_answers", *choices, pace)
+    failed = answers.where(F.isnotnull("error")).select(*SERIES, "error")
+    write_report(failed, f"{folder}/pnl_answers_failed")
+    return series_extents(answers, write_table(series_points(answers), f"{folder}/pnl_series"))
+
+
+def leader_pnl_on_demand(
+    spark: SparkSession,
+    data_dir: str,
+    n_wallets: int = 100,
+    period: str = "1m",
+    frequency: str = "1d",
+    connect: ConnectSeries | None = None,
+) -> DataFrame:
+    """Read the profit series of the most profitable wallets straight from the service.
+
+    It is a filter on `series_on_demand`, so just one request is made per wallet and none is stored.
+    """
+    leaders = most_profitable(inputs.results(spark, data_dir), n_wallets).select("proxy_wallet")
+    # One row per leader, here and in the stand-in's answers.
+    requests = materialize(series_requests(leaders, [period], [frequency]))
+    wallets = [row.trader for row in requests.collect()]
+    if connect is None:
+        bodies = {row[:3]: row.body for row in _stand_in(spark, data_dir, requests).collect()}
+
+        def connect() -> SeriesFetcher:
+            return lambda *request: Response(None, bodies[request])
+
+    answers = series_on_demand(spark, connect, wallets)
+    wanted = answers.where((F.col("time_period") == period) & (F.col("frequency") == frequency))
+    return series_points(wanted, strict=True)
+
+
+def _listed(values: str | Sequence[str]) -> list[str]:
+    return values.split(",") if isinstance(values, str) else list(values)
+
+
+def _stand_in(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    readings = inputs.readings(spark, data_dir)
+    return answers_from_readings(requests, readings, epoch_of(inputs.DEFAULT_AS_OF))
+
+
 def _collector(
     spark: SparkSession, data_dir: str, output_dir: str | None, service: Service | None, pace: Pace
 ) -> Collector:
-    def connection(feed: Feed) -> Connect:
+    def connection(feed: Feed) -> Connect | DataFrame:
         if service:
             return partial(service, feed.table)
         answered = read_table(spark, data_dir, feed.table).where(F.col("http_status") == HTTP_OK)
-        return replay(usable(answered, feed) if feed.paged else answered)
+        return usable(answered, feed) if feed.paged else answered
 
     return Collector(spark, output_folder(spark, output_dir), connection, pace)
 

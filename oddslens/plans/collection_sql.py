@@ -1,6 +1,7 @@
 """The results of `collection` when it replays the stored responses, in DuckDB SQL."""
 
 from oddslens.plans import inputs_sql as sql
+from oddslens.plans.profit_sql import PNL_RESAMPLE
 
 
 def _replayed(key: str, keys: str, table: str) -> str:
@@ -45,3 +46,22 @@ FETCH_EVENTS_BY_KEY = _replayed(
 FETCH_TRADE_PAGES_BY_WALLET = _paged("trade_pages", 10_000)
 
 FETCH_POSITION_PAGES_BY_WALLET = _paged("position_pages", 100_000)
+
+FETCH_PNL_SERIES = f"""
+SELECT trader, time_period, frequency, count(epoch_s) AS n_points,
+    {sql.at_epoch("min(epoch_s)")} AS first_dt, {sql.at_epoch("max(epoch_s)")} AS last_dt,
+    arg_min(pnl_value, epoch_s) AS first_pnl, arg_max(pnl_value, epoch_s) AS last_pnl
+FROM (
+    FROM (SELECT DISTINCT trader FROM pnl_points WHERE trader <> ''),
+        (SELECT unnest(['all', '1m', '1w', '1d']) AS time_period),
+        (SELECT unnest(['1h', '3h', '12h', '1d']) AS frequency)
+) LEFT JOIN ({PNL_RESAMPLE}) USING (trader, time_period, frequency)
+GROUP BY trader, time_period, frequency
+"""
+
+LEADER_PNL_ON_DEMAND = f"""
+WITH {sql.SETTLED}, {sql.RESULTS}
+SELECT trader, time_period, frequency, epoch_s, {sql.at_epoch("epoch_s")} AS datetime_utc, pnl_value
+FROM ({PNL_RESAMPLE}) SEMI JOIN leaders ON trader = proxy_wallet
+WHERE time_period = '1m' AND frequency = '1d' AND trader <> ''
+"""

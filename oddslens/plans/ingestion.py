@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslens.analytics.realized import cumulative_pnl
+from oddslens.functions.numbers import fails_on_garbled
 from oddslens.ingest import catalog, leaderboards, profits, trades
 from oddslens.ingest.archives import typed_trades
 from oddslens.ingest.leaderboards import ALL_SELECTIONS, Selection
@@ -13,9 +14,10 @@ from oddslens.ingest.paging import MAX_POSITION_OFFSET, MAX_TRADE_OFFSET, Paging
 from oddslens.operators.selection import stack
 from oddslens.sources.csv_files import read_csv, write_csv
 from oddslens.sources.feeds import CORE_TRADE_COLUMNS, TRADES
+from oddslens.sources.json_lines import load_log
 from oddslens.sources.responses import about_wallet, decode, report_unanswered, verdicts
 from oddslens.sources.storage import materialize, output_folder
-from oddslens.sources.tables import read_json_lines, read_table, write_report, write_table
+from oddslens.sources.tables import read_table, write_report, write_table
 
 _HISTORY_COLUMNS = ("trader", "page_offset", "pos", *CORE_TRADE_COLUMNS)
 
@@ -48,11 +50,12 @@ def trade_page_records(
     """Decode every stored page of trades into a landing table that keeps their arrival order.
 
     Fields this library does not know land in `extra_fields`, and unusable responses go to
-    `quarantine`. With `json_lines`, the responses are read from that folder instead.
+    `quarantine`. With `json_lines`, the responses are read from that folder instead, and lines
+    that hold none go to `trade_pages_broken_lines`.
     """
     folder = output_folder(spark, output_dir)
     if json_lines:
-        responses = read_json_lines(spark, json_lines, TRADES.table)
+        responses = load_log(spark, json_lines, TRADES.table, folder)
     else:
         responses = read_table(spark, data_dir, TRADES.table)
     pages = materialize(decode(responses, TRADES))
@@ -103,15 +106,17 @@ def realized_pnl_series(
     cutoff_year: int = 2024,
     max_offset: int | None = MAX_POSITION_OFFSET,
     wallet: str | None = None,
+    on_garbled: str = "report",
 ) -> DataFrame:
     """Build each wallet's, or one `wallet`'s, cumulative realized profit from its position pages.
 
-    A wallet with a garbled amount is left out, and listed with it in `rejected_wallets`.
+    A wallet with a garbled amount is left out, and listed with it in `rejected_wallets`. With
+    `on_garbled` set to `fail`, such an amount fails the job instead.
     """
     rules = PagingRules(cutoff_year, max_offset)
     folder = output_folder(spark, output_dir)
     pages = about_wallet(read_table(spark, data_dir, "position_pages"), wallet)
-    positions, rejected = profits.paged_positions(pages, rules)
+    positions, rejected = profits.paged_positions(pages, rules, strict=fails_on_garbled(on_garbled))
     report_unanswered(folder, positions)
     write_report(rejected, f"{folder}/rejected_wallets")
     return cumulative_pnl(positions.rows, wallet="trader", time="datetime_utc")

@@ -12,15 +12,23 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslens.sources.batch_tables import KeyedTable
-from oddslens.sources.fetching import FETCHED_SCHEMA, Connect, Fetcher, Pace, run_requests
+from oddslens.sources.fetching import (
+    FETCHED_SCHEMA,
+    Fetcher,
+    Pace,
+    Service,
+    last_attempts,
+    run_requests,
+)
 from oddslens.sources.storage import materialize
+from oddslens.sources.updates import ParquetTable
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CRAWLED_SCHEMA = f"""
     {FETCHED_SCHEMA}, page_offset bigint, page_limit int, n_records int, outcome string
 """
+_PAGE = ["request_key", "page_offset"]
 
 
 class Reach(NamedTuple):
@@ -36,23 +44,24 @@ class Reach(NamedTuple):
 
 
 def fetch_pages(
-    keys: DataFrame, connect: Connect, path: str, reach: Reach, pace: Pace = Pace()
+    keys: DataFrame, service: Service, path: str, reach: Reach, pace: Pace = Pace()
 ) -> DataFrame:
     """Page through each distinct key from offset 0. Returns a row per request, with its `outcome`.
 
     That is `more` for all but a key's last request, which is `failed`, `empty`, `cutoff` or `cap`.
     A later run with the same reach takes up each failed key at the offset where it failed.
     """
-    store = KeyedTable(keys.sparkSession, path, CRAWLED_SCHEMA, keys=["request_key", "page_offset"])
+    table = ParquetTable(keys.sparkSession, path, CRAWLED_SCHEMA)
     wanted = materialize(keys.toDF("request_key").distinct())
+    stored = last_attempts(table, _PAGE)
     pending = (
-        wanted.join(store.read().where(F.col("outcome") != "more"), "request_key", "left")
+        wanted.join(stored.where(F.col("outcome") != "more"), "request_key", "left")
         .where(F.isnull("outcome") | (F.col("outcome") == "failed"))
         .select("request_key", F.coalesce("page_offset", F.lit(0)).alias("offset"))
     )
     if math.isfinite(reach.n_wallets):
         # The pages of an unfinished key list fewer wallets than the reach, which bounds them.
-        earlier = store.read().where(F.col("outcome") == "more").groupBy("request_key")
+        earlier = stored.where(F.col("outcome") == "more").groupBy("request_key")
         bodies = earlier.agg(F.collect_list("body").alias("bodies"))
         pending = pending.join(bodies, "request_key", "left")
 
@@ -67,8 +76,8 @@ def fetch_pages(
                 return
             offset += page["page_limit"]
 
-    run_requests(pending, crawl, connect, store, pace)
-    return store.read().join(wanted, "request_key", "left_semi")
+    run_requests(pending, crawl, service, table, pace)
+    return last_attempts(table, _PAGE).join(wanted, "request_key", "left_semi")
 
 
 def _ask_for_page(fetch: Fetcher, key: str, offset: int, reach: Reach, wallets: set[str]) -> dict:

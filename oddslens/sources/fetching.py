@@ -1,7 +1,7 @@
 """Asking a service about a table of keys from the executors, so that a stop loses little.
 
 The caller supplies `connect`, which is called once per task and returns the function that makes
-one request. Keys are worked through in waves, and each wave is committed to a table before the
+one request. Keys are worked through in waves, and each wave is appended to a table before the
 next begins. Waves start small and grow, so a stop loses only a small part of the answers. A new
 run asks only for what that table lacks, failed requests included. A task that is lost makes its
 requests again, and its responses are still stored once.
@@ -10,9 +10,9 @@ requests again, and its responses are still stored once.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
-from itertools import batched, pairwise
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from oddslens.operators.joins import without_keys
+from oddslens.operators.selection import first_per_key
 from oddslens.session import tasks_for
-from oddslens.sources.batch_tables import KeyedTable
+from oddslens.sources.replay import RECORDED, Response, replaying, with_recorded
 from oddslens.sources.responses import HTTP_OK
-from oddslens.sources.storage import materialize, store
+from oddslens.sources.storage import materialize, materialize_counted, store
+from oddslens.sources.updates import ParquetTable
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,18 +44,13 @@ _RESPONSES_PER_BATCH = 128
 _MIN_KEYS_PER_TASK = 100
 _FIRST_WAVE_KEYS = 100
 
-
-class Response(NamedTuple):
-    """A successful answer. A page also says how many records were asked for."""
-
-    response_id: int | None
-    body: str | None
-    page_limit: int | None = None
-
-
 # Takes a key and a page offset (None if the feed has no pages), and raises if the request fails.
 Fetcher = Callable[[str, int | None], Response]
 Connect = Callable[[], Fetcher]
+# A live service, or a table of recorded responses that stands in for it.
+Service = Connect | DataFrame
+# Takes a fetcher and the columns of a request, and gives the rows to store.
+Ask = Callable[..., Iterable[dict]]
 
 
 class Pace(NamedTuple):
@@ -62,11 +60,8 @@ class Pace(NamedTuple):
     keys_per_task: int = KEYS_PER_TASK
 
 
-def fetch_by_key(keys: DataFrame, connect: Connect, path: str, pace: Pace = Pace()) -> DataFrame:
+def fetch_by_key(keys: DataFrame, service: Service, path: str, pace: Pace = Pace()) -> DataFrame:
     """Ask once for each distinct key. Returns a row per key: its response, or its `error`."""
-    table = KeyedTable(keys.sparkSession, path, FETCHED_SCHEMA, keys=["request_key"])
-    wanted = materialize(keys.toDF("request_key").distinct())
-    answered = table.read().where(F.isnull("error"))
 
     def ask(fetch: Fetcher, request_key: str) -> Iterator[dict]:
         try:
@@ -74,40 +69,57 @@ def fetch_by_key(keys: DataFrame, connect: Connect, path: str, pace: Pace = Pace
         except Exception as error:
             yield {"request_key": request_key, "error": repr(error)}
 
-    run_requests(wanted.join(answered, "request_key", "left_anti"), ask, connect, table, pace)
-    return table.read().join(wanted, "request_key", "left_semi")
+    return fetch_each(keys.toDF("request_key").distinct(), ask, service, path, FETCHED_SCHEMA, pace)
+
+
+def fetch_each(
+    requests: DataFrame, ask: Ask, service: Service, path: str, schema: str, pace: Pace
+) -> DataFrame:
+    """`run_requests` for those of some distinct requests that have no answer yet; return all."""
+    table, wanted = ParquetTable(requests.sparkSession, path, schema), materialize(requests)
+    answered = table.read().where(F.isnull("error"))
+    run_requests(wanted.join(answered, wanted.columns, "left_anti"), ask, service, table, pace)
+    return last_attempts(table, wanted.columns).join(wanted, wanted.columns, "left_semi")
+
+
+def last_attempts(table: ParquetTable, request: Sequence[str]) -> DataFrame:
+    """Each stored request's answer, of which there is one at most, or else its last failure."""
+    attempts = table.read()
+    answers = attempts.where(F.isnull("error"))
+    failures = without_keys(attempts.where(F.isnotnull("error")), answers, request)
+    return answers.union(first_per_key(failures, request, [F.desc("fetched_at")]))
 
 
 def run_requests(
-    pending: DataFrame,
-    ask: Callable[..., Iterable[dict]],
-    connect: Connect,
-    table: KeyedTable,
-    pace: Pace,
+    pending: DataFrame, ask: Ask, service: Service, table: ParquetTable, pace: Pace
 ) -> None:
-    """Call `ask(fetch, **row)` for each pending row, and commit the rows it yields wave by wave.
+    """Call `ask(fetch, **row)` for each pending row, and append the rows it yields wave by wave."""
+    arrow_schema, request = to_arrow_schema(table.schema), pending.columns
+    connect = None if isinstance(service, DataFrame) else service
 
-    Each task gets a sorted range of keys, which suits services that keep their data in key order.
-    """
-    arrow_schema = to_arrow_schema(table.schema)
+    def answers(rows: Iterator[dict]) -> Iterator[dict]:
+        live = connect and connect()
+        for asked, own in groupby(rows, lambda row: {name: row[name] for name in request}):
+            yield from ask(live or replaying(row[RECORDED] for row in own), **asked)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fetch = connect()
-        requests = (request for batch in batches for request in batch.to_pylist())
-        rows = (row for request in requests for row in ask(fetch, **request))
+        rows = answers(row for batch in batches for row in batch.to_pylist())
         stamped = ({**row, "fetched_at": datetime.now(UTC)} for row in rows)
         for some in batched(stamped, _RESPONSES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
+    pending, n_pending = materialize_counted(pending)
+    order = request if connect else [*request, f"{RECORDED}.page_offset"]
+    if not connect:
+        pending = with_recorded(pending, service)
     # Stored in the order of their draw, so that a wave reads only its own keys.
     draw = F.shiftrightunsigned(F.xxhash64("request_key"), 11) / 2**53
     pending = store(pending.withColumn("draw", draw).sortWithinPartitions("draw"))
-    n_pending = pending.count()
     n_tasks = pace.concurrency or tasks_for(pending.sparkSession, n_pending, _MIN_KEYS_PER_TASK)
     for start, end in pairwise(_wave_borders(n_pending, n_tasks * pace.keys_per_task)):
-        requests = pending.where((F.col("draw") >= start) & (F.col("draw") < end)).drop("draw")
-        spread = requests.repartitionByRange(n_tasks, "request_key")
-        table.upsert(spread.sortWithinPartitions("request_key").mapInArrow(work, table.schema))
+        wave = pending.where((F.col("draw") >= start) & (F.col("draw") < end)).drop("draw")
+        in_order = wave.repartition(n_tasks, "request_key").sortWithinPartitions(order)
+        table.append(in_order.mapInArrow(work, table.schema))
 
 
 def _wave_borders(n_keys: int, largest: int) -> Iterator[float]:

@@ -1,92 +1,54 @@
-"""A fetcher that answers from recorded responses, for running a collection without the network.
+"""Recorded responses in the place of a service, for running a collection without the network.
 
-Spark sorts the recording into small Parquet row groups on shared storage. A task then reads
-only the row groups whose key range it asks about, and never holds more than one.
+A join hands every request what was recorded for it, so a task needs nothing but its own rows.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
-from functools import lru_cache, partial
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
-import pyarrow.fs
-import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.operators.selection import first_per_key
-from oddslens.session import tasks_for
-from oddslens.sources.fetching import Connect, Response
-from oddslens.sources.storage import materialize_counted, scratch_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROW_GROUP_BYTES = 8 * 1024 * 1024
-_MIN_RESPONSES_PER_FILE = 2_000
-_REQUEST = ["request_key", "page_offset"]
+RECORDED = "recorded"
 
 
-def replay(responses: DataFrame) -> Connect:
-    """A `connect` whose fetcher gives each request's newest response, and fails without one."""
-    spark = responses.sparkSession
+class Response(NamedTuple):
+    """A successful answer. A page also says how many records were asked for."""
+
+    response_id: int | None
+    body: str | None
+    page_limit: int | None = None
+
+
+def with_recorded(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """A row per request and offset with its newest response as `recorded`; null if it has none.
+
+    Requests and responses are matched by the columns that they share.
+    """
+    shared = [name for name in requests.columns if name in responses.columns]
     if "page_offset" not in responses.columns:
         no_number = F.lit(None).cast("int")
         responses = responses.withColumns({"page_offset": no_number, "page_limit": no_number})
-    attempts = responses.select(*_REQUEST, *Response._fields)
-    newest, n_rows = materialize_counted(first_per_key(attempts, _REQUEST, [F.desc("response_id")]))
-    folder = f"{scratch_dir(spark)}/recording"
-    (
-        newest.repartitionByRange(tasks_for(spark, n_rows, _MIN_RESPONSES_PER_FILE), *_REQUEST)
-        .sortWithinPartitions(_REQUEST)
-        .write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        .parquet(folder)
-    )
-    # One row per file, and there are no more files than shuffle partitions.
-    key_ranges = (
-        spark.read.schema(newest.schema)
-        .parquet(folder)
-        .groupBy("_metadata.file_path")
-        .agg(F.min("request_key"), F.max("request_key"))
-    )
-    return partial(_Recording, sorted(map(tuple, key_ranges.collect())))
-
-
-class _Recording:
-    def __init__(self, key_ranges: list[tuple[str, str, str]]):
-        self._key_ranges = key_ranges
-        self._open = lru_cache(maxsize=2)(_open_parquet)
-        self._loaded: tuple[str, int] | None = None
-        self._answers: dict[tuple[str, int | None], Response] = {}
-
-    def __call__(self, key: str, offset: int | None) -> Response:
-        row_groups = self._row_groups_holding(key)
-        while (key, offset) not in self._answers:
-            row_group = next(row_groups, None)
-            if row_group is None:
-                raise LookupError("no usable response was recorded")
-            if row_group != self._loaded:
-                self._load(*row_group)
-        return self._answers[key, offset]
-
-    def _row_groups_holding(self, key: str) -> Iterator[tuple[str, int]]:
-        for uri, first, last in self._key_ranges:
-            if first <= key <= last:
-                footer = self._open(uri).metadata
-                for index in range(footer.num_row_groups):
-                    keys = footer.row_group(index).column(0).statistics
-                    if keys is None or not keys.has_min_max or keys.min <= key <= keys.max:
-                        yield uri, index
-
-    def _load(self, uri: str, index: int) -> None:
-        columns = self._open(uri).read_row_group(index, use_threads=False).to_pydict()
-        rows = zip(*columns.values())
-        self._answers = {(key, offset): Response(*answer) for key, offset, *answer in rows}
-        self._loaded = uri, index
-
-
-def _open_parquet(uri: str) -> pq.ParquetFile:
-    # Hadoop and Arrow name the scheme of S3 differently.
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return pq.ParquetFile(path, filesystem=file_system)
+    newest = first_per_key(responses, [*shared, "page_offset"], [F.desc("response_id")])
+    answer = F.struct("page_offset", *Response._fields).alias(RECORDED)
+    return requests.join(newest.select(*shared, answer), shared, "left")
+
+
+def replaying(recorded: Iterator[dict | None]) -> Callable[..., Response]:
+    """A fetcher for one request's `recorded` values, which it goes through by rising offset."""
+
+    def fetch(key: str, offset: object, *details: object) -> Response:
+        for answer in filter(None, recorded):
+            if answer.pop("page_offset") in (None, offset):
+                return Response(**answer)
+        raise LookupError("no usable response was recorded")
+
+    return fetch

@@ -80,11 +80,6 @@ def spread_bodies(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(n_tasks, "response_id") if n_tasks > 1 else rows
 
 
-def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A table that was delivered as JSON lines. A broken line fails the job."""
-    return spark.read.schema(SCHEMAS[name]).options(mode="FAILFAST", timeZone="UTC").json(path)
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return it as read back."""
     rows.write.mode("overwrite").parquet(path)

@@ -5,29 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslens.functions.numbers import parse_number, sum_amounts
-from oddslens.functions.times import DAY_S, from_epoch, seconds_between, utc_day, utc_month
+from oddslens.functions.numbers import sum_amounts
+from oddslens.functions.times import DAY_S, from_epoch, seconds_between, utc_day
 from oddslens.ingest.archives import (
-    POSITION_COLUMNS,
-    distinct_settled,
+    settled_deliveries,
     typed_positions,
     usable_readings,
     valid_trades,
 )
-from oddslens.operators.selection import stack, top_rows
-from oddslens.sources.batch_tables import BatchTable, KeyedTable, PartitionedTable
-from oddslens.sources.storage import materialize_counted
-from oddslens.sources.tables import SCHEMAS
-from oddslens.streaming.runner import StreamRun
+from oddslens.operators.selection import top_rows
+from oddslens.sources.tables import write_table
+from oddslens.sources.updates import ParquetTable
+from oddslens.streaming.runner import StreamRun, each_batch, first_sightings
 
-_CONTENDERS_PER_PLACE = 10
 _OUTCOME = ["proxy_wallet", "condition_id", "outcome_index"]
-_TOTALS_SCHEMA = "proxy_wallet string, pnl double, n_positions bigint"
-_BOARD_SCHEMA = f"board_rank bigint, {_TOTALS_SCHEMA}"
-_MATCH_SCHEMA = """
-    proxy_wallet string, condition_id string, outcome_index int, closed_at timestamp_ltz,
-    realized_pnl double, row_id bigint, traded_at timestamp_ltz
-"""
+_BOARD_SCHEMA = "board_rank bigint, proxy_wallet string, pnl double, n_positions bigint"
 
 
 def latest_pnl(pnl_points: DataFrame, run: StreamRun) -> DataFrame:
@@ -44,73 +36,26 @@ def latest_pnl(pnl_points: DataFrame, run: StreamRun) -> DataFrame:
             "newest.pnl_value",
         )
     )
-    path = run.path("latest_pnl")
-    table = KeyedTable(pnl_points.sparkSession, path, latest.schema, keys=["trader"])
-    run.keep_current(latest, table)
-    return table.read()
-
-
-def _position_ledger(positions: DataFrame, run: StreamRun) -> BatchTable:
-    path, schema = run.path("positions"), f"{SCHEMAS['closed_positions']}, month date"
-    return PartitionedTable(positions.sparkSession, path, schema, "month", then_by=["epoch_s"])
-
-
-def _enter_new(ledger: BatchTable, positions: DataFrame, batch: int) -> DataFrame:
-    """Store and return the settled positions that no earlier batch has delivered."""
-    dated = distinct_settled(positions).withColumn("month", utc_month(from_epoch(F.col("epoch_s"))))
-    ledger.append_new(dated, POSITION_COLUMNS, batch)
-    return ledger.read_batches(batch)
+    return run.keep_current(latest, "latest_pnl", "trader")
 
 
 def pnl_leaderboard(closed_positions: DataFrame, run: StreamRun, limit: int = 100) -> DataFrame:
-    """Publish the `limit` most profitable wallets after every batch, and return the last board.
+    """Publish the `limit` most profitable wallets as `board` after every batch, and return it.
 
-    All wallets' totals are kept, so one that dropped off the board can return. They are ranked
-    anew only when the board has used up the runners-up that are stored with it.
+    The state store keeps all wallets' totals, so one that dropped off the board can return.
     """
-    spark = closed_positions.sparkSession
-    ledger = _position_ledger(closed_positions, run)
-    totals = KeyedTable(spark, run.path("totals"), _TOTALS_SCHEMA, keys=["proxy_wallet"])
-    boards, contenders = (
-        BatchTable(spark, run.path(name), _BOARD_SCHEMA, compact_after=None)
-        for name in ("boards", "contenders")
+    spark, path = closed_positions.sparkSession, run.path("board")
+    totals = (
+        _settled(closed_positions)
+        .groupBy("proxy_wallet")
+        .agg(sum_amounts("realized_pnl").alias("pnl"), F.count("*").alias("n_positions"))
     )
 
-    def added_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("proxy_wallet").agg(
-            sum_amounts("pnl").alias("pnl"), F.sum("n_positions").alias("n_positions")
-        )
-
-    def publish(positions: DataFrame, batch: int) -> None:
-        new = _enter_new(ledger, positions, batch)
-        gains = added_up(
-            new.withColumns({"pnl": parse_number(F.col("realized_pnl")), "n_positions": F.lit(1)})
-        )
-        earlier = totals.lookup(gains, ["proxy_wallet"], before=batch)
-        totals.upsert(added_up(gains.unionByName(earlier)), batch)
-        if batch > contenders.last_batch():
-            known, changed = contenders.read_batches(batch - 1), totals.read_batches(batch)
-            contenders.append(_contenders(known, changed, totals, limit), batch)
-        boards.append(contenders.read_batches(batch).where(F.col("board_rank") <= limit), batch)
+    def publish(wallets: DataFrame) -> None:
+        write_table(top_rows(wallets, [F.desc("pnl"), "proxy_wallet"], limit, "board_rank"), path)
 
-    run.process(closed_positions, publish)
-    return boards.read_batches(boards.last_batch())
-
-
-def _contenders(known: DataFrame, changed: DataFrame, totals: KeyedTable, limit: int) -> DataFrame:
-    """The best wallets, `limit` or more, given the best before a batch and the totals it changed.
-
-    An unchanged wallet that was behind all the known ones is still behind the last one's old total.
-    """
-    order, depth = [F.desc("pnl"), "proxy_wallet"], _CONTENDERS_PER_PLACE * limit
-    if last := known.orderBy(F.desc("board_rank")).first():
-        unchanged = known.join(changed, "proxy_wallet", "left_anti").drop("board_rank")
-        wins_tie = (F.col("pnl") == last.pnl) & (F.col("proxy_wallet") <= last.proxy_wallet)
-        sure = changed.unionByName(unchanged).where((F.col("pnl") > last.pnl) | wins_tie)
-        best, n_best = materialize_counted(top_rows(sure, order, depth, "board_rank"))
-        if n_best >= limit:
-            return best
-    return top_rows(totals.read(), order, depth, "board_rank")
+    run.process(spark, board=each_batch(totals, publish, mode="complete"))
+    return ParquetTable(spark, path, _BOARD_SCHEMA).read()
 
 
 def match_positions(
@@ -118,49 +63,26 @@ def match_positions(
 ) -> DataFrame:
     """Pair each settled position with the wallet's trades of that outcome in the time before it.
 
-    Whichever of the two arrives later finds the other, so each pair is appended exactly once.
+    Whichever of the two arrives later finds the other in the state store. The day of the trade is
+    part of the key, so a position meets only those trades of a busy outcome that are near it.
     """
-    spark = trades.sparkSession
-    trades = valid_trades(trades).select(
+    closed = _settled(closed_positions).withColumnRenamed("datetime_utc", "closed_at")
+    closing_day = utc_day("closed_at")
+    days = F.sequence(F.date_sub(closing_day, -(-lookback_s // DAY_S)), closing_day)
+    fills = valid_trades(trades).select(
         *_OUTCOME,
         "row_id",
         F.col("datetime_utc").alias("traded_at"),
-        utc_month("datetime_utc").alias("month"),
+        utc_day("datetime_utc").alias("day"),
     )
-    position_ledger = _position_ledger(closed_positions, run)
-    trade_ledger = PartitionedTable(
-        spark, run.path("trades"), trades.schema, "month", then_by=["traded_at"]
+    matches = (
+        closed.withColumn("day", F.explode(days))
+        .join(fills, [*_OUTCOME, "day"])
+        .where(seconds_between("traded_at", "closed_at").between(0, lookback_s))
+        .select(*_OUTCOME, "closed_at", "realized_pnl", "row_id", "traded_at")
     )
-    matches = BatchTable(spark, run.path("matches"), _MATCH_SCHEMA)
-    reach_days = -(-lookback_s // DAY_S)
-
-    def on_days(rows: DataFrame, time: str, back: int, forward: int) -> DataFrame:
-        days = F.sequence(F.date_sub(utc_day(time), back), F.date_add(utc_day(time), forward))
-        return rows.withColumn("day", F.explode(days)).withColumn("month", F.trunc("day", "month"))
-
-    def looking_back(positions: DataFrame) -> DataFrame:
-        closed = typed_positions(positions).withColumnRenamed("datetime_utc", "closed_at")
-        return on_days(closed, "closed_at", reach_days, 0)
-
-    def pair(positions: DataFrame, fills: DataFrame) -> DataFrame:
-        return (
-            looking_back(positions)
-            .join(fills.withColumn("day", utc_day("traded_at")), [*_OUTCOME, "day"])
-            .where(seconds_between("traded_at", "closed_at").between(0, lookback_s))
-            .select(matches.schema.names)
-        )
+    return run.append(matches, "matches")
+
 
-    def match(rows: DataFrame, batch: int) -> None:
-        is_trade = F.isnotnull("traded_at")
-        new_positions = _enter_new(position_ledger, rows.where(~is_trade), batch)
-        trade_ledger.append(rows.where(is_trade).select(trades.columns), batch)
-        new_trades = trade_ledger.read_batches(batch)
-        near = [*_OUTCOME, "month"]
-        all_trades = trade_ledger.read_near(looking_back(new_positions), near)
-        looking_ahead = on_days(new_trades, "traded_at", 0, reach_days)
-        old_positions = position_ledger.read_near(looking_ahead, near, before=batch)
-        pairs = [pair(new_positions, all_trades), pair(old_positions, new_trades)]
-        matches.append(stack(pairs), batch)
-
-    run.process(stack([closed_positions, trades]), match)
-    return matches.read()
+def _settled(closed_positions: DataFrame) -> DataFrame:
+    return typed_positions(first_sightings(settled_deliveries(closed_positions)))

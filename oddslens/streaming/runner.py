@@ -1,23 +1,24 @@
-"""Reading tables as file streams, and running a stream batch by batch.
+"""Reading tables as file streams, and writing streams to plain Parquet tables.
 
-No job here sets a watermark, because no row may be lost for being late. That rules out keeping
-anything per event in Spark's state store, which could never let go of it. So only aggregates
-live in the state store, and state per event lives in the output tables, of which a batch reads
-only the days or wallets that it touches. Tables are written under Spark's batch number, so a batch
-that is replayed after a stop is stored once.
+All that a stream has to remember lives in Spark's state store. No job sets a watermark, because no
+row may be lost for being late, so that state grows with the distinct keys and is kept in RocksDB.
+Rows that never change go to Spark's file sink. Changing ones are upserted, which a batch that is
+replayed after a stop can safely do again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from oddslens.session import local_settings, unless_chosen
-from oddslens.sources.batch_tables import KeyedTable
 from oddslens.sources.storage import file_size
 from oddslens.sources.tables import SCHEMAS, spread_bodies, table_path
+from oddslens.sources.updates import BUCKET, ParquetTable, bucket_for
 
 FILES_PER_BATCH_SETTING = "spark.oddslens.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 1_000
@@ -41,6 +42,17 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_bodies(reader.parquet(pattern), path)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first has it."""
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Drop repeats before the shuffle, which a stream's `dropDuplicates` does not."""
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates()
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress and tables. Running again with the same folder resumes.
@@ -55,28 +67,47 @@ class StreamRun:
         """Where one of the stream's tables lies."""
         return f"{self.folder}/{table}"
 
-    def process(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
-        """Call `handle(rows, batch)` for every micro-batch, and wait for the stream to end."""
+    def file_sink(self, stream: DataFrame, table: str) -> DataStreamWriter:
+        """A writer that adds each row to a table exactly once."""
+        return stream.writeStream.format("parquet").option("path", self.path(table))
+
+    def process(self, spark: SparkSession, **writers: DataStreamWriter) -> None:
+        """Run writers side by side, each with a checkpoint of its name, until all end or one fails."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        spark = stream.sparkSession
-        with unless_chosen(spark, _STATE_SETTINGS | local_settings(spark)):
-            query = writer.option("checkpointLocation", self.path("checkpoint")).start()
+        queries = []
         try:
-            query.awaitTermination()
+            with unless_chosen(spark, _STATE_SETTINGS | local_settings(spark)):
+                for name, writer in writers.items():
+                    checkpoint = self.path(f"checkpoints/{name}")
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
-            query.stop()
+            for query in queries:
+                query.stop()
+
+    def append(self, stream: DataFrame, table: str) -> DataFrame:
+        """Run a stream into a `file_sink`, and return the table."""
+        self.process(stream.sparkSession, **{table: self.file_sink(stream, table)})
+        return stream.sparkSession.read.schema(stream.schema).parquet(self.path(table))
+
+    def keep_current(self, aggregate: DataFrame, name: str, key: str) -> DataFrame:
+        """Run a streaming aggregate into a table with one row per key, and return that."""
+        spark, path = aggregate.sparkSession, self.path(name)
+        placed = aggregate.withColumn(BUCKET, bucket_for(spark, path, key))
+        table = ParquetTable(spark, path, placed.schema, BUCKET)
+        self.process(spark, **{name: upserting(placed, table, [key])})
+        return table.read().drop(BUCKET)
+
 
-    def keep_current(self, aggregate: DataFrame, table: KeyedTable) -> None:
-        """As `process`, upserting the changed rows of a streaming aggregate into a table."""
+def each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "update"
+) -> DataStreamWriter:
+    """A writer that hands every micro-batch to a function, which must be safe to repeat."""
+    return stream.writeStream.outputMode(mode).foreachBatch(lambda rows, _: handle(rows))
 
-        def upsert(changes: DataFrame, batch: int) -> None:
-            if batch > table.last_batch():
-                table.upsert(changes, batch)
-            else:
-                # The table has this batch, but Spark's state only takes it in if it is computed.
-                changes.write.format("noop").mode("append").save()
 
-        self.process(aggregate, upsert, mode="update")
+def upserting(aggregate: DataFrame, table: ParquetTable, keys: Sequence[str]) -> DataStreamWriter:
+    """A writer that puts the changed rows of a streaming aggregate into a table."""
+    return each_batch(aggregate, lambda changes: table.upsert(changes, keys))

@@ -2,91 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.analytics.activity import first_and_last, pct_days_active
-from oddslens.analytics.topics import with_tags
 from oddslens.functions.numbers import sum_amounts
-from oddslens.functions.times import HOUR_S, floor_to, utc_day, utc_month
+from oddslens.functions.times import HOUR_S, MICROS, utc_day, utc_month
 from oddslens.ingest.archives import valid_trades
 from oddslens.ingest.trades import page_trades
-from oddslens.operators.joins import sieve_for
-from oddslens.operators.selection import first_per_key, stack
+from oddslens.operators.joins import fits_broadcast
+from oddslens.operators.selection import stack
 from oddslens.operators.timelines import merge_spans
-from oddslens.sources.batch_tables import BatchTable, KeyedTable, PartitionedTable
 from oddslens.sources.feeds import CORE_TRADE_COLUMNS, CORE_TRADES
 from oddslens.sources.responses import decode, verdicts
-from oddslens.sources.storage import materialize
-from oddslens.streaming.runner import StreamRun
+from oddslens.sources.storage import materialize, materialize_counted
+from oddslens.sources.updates import ParquetTable
+from oddslens.streaming.runner import StreamRun, each_batch, first_sightings, upserting
 
-_WINDOW_SCHEMA = """
-    tag string, window_start timestamp_ltz, n_trades bigint, tag_size double, date_utc date
-"""
-_SESSION_SCHEMA = """
-    proxy_wallet string, session_start timestamp_ltz, session_end timestamp_ltz,
-    n_trades bigint, total_size double, date_utc date
-"""
+# A stream's joins are not split adaptively, so a busy market is dealt out to so many tasks.
+_SALTS = 32
 
 
 def ingest_pages(trade_pages: DataFrame, run: StreamRun) -> DataFrame:
-    """Keep each wallet's earliest record of every transaction; quarantine unusable responses."""
-    spark = trade_pages.sparkSession
-    arrival, key = ["response_id", "pos"], ["trader", "transaction_hash"]
-
-    def records_in(pages: DataFrame) -> DataFrame:
-        timed = page_trades(pages).where(F.isnotnull("datetime_utc"))
-        return timed.select(*arrival, "trader", *CORE_TRADE_COLUMNS)
-
-    decoded = decode(trade_pages, CORE_TRADES)
-    quarantine = BatchTable(spark, run.path("quarantine"), verdicts(decoded, CORE_TRADES).schema)
-    table = KeyedTable(spark, run.path("trades"), records_in(decoded).schema, "trader", keys=key)
-
-    def merge(pages: DataFrame, batch: int) -> None:
-        pages = materialize(pages)
-        quarantine.append(verdicts(pages.where(F.isnull("records")), CORE_TRADES), batch)
-        earliest = materialize(first_per_key(records_in(pages), key, arrival))
-        stored = table.read_near(earliest, key, before=batch).select(
-            F.struct(*key).alias("stored_key"), F.struct(*arrival).alias("stored_arrival")
-        )
-        is_beaten = (F.struct(*key) == F.col("stored_key")) & (
-            F.struct(*arrival) >= F.col("stored_arrival")
-        )
-        table.upsert(earliest.join(stored, is_beaten, "left_anti"), batch)
+    """Keep each wallet's earliest record of every transaction; quarantine unusable responses.
 
-    run.process(decoded, merge)
-    return table.read()
+    The state store knows each transaction's record, so one that is delivered again never reaches
+    the table. A transaction stays filed under the day on which it was first seen: new ones are
+    appended, and an earlier record that comes late rewrites only that day.
+    """
+    spark, key = trade_pages.sparkSession, ["trader", "transaction_hash"]
+    columns = ["response_id", "pos", "trader", *CORE_TRADE_COLUMNS]
+    changes = (
+        page_trades(decode(trade_pages, CORE_TRADES))
+        .where(F.isnotnull("datetime_utc"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(key)
+        .agg(
+            F.min(F.struct(*columns, "batch_time")).alias("earliest"),
+            utc_day(F.min("batch_time")).alias("first_seen"),
+            F.max("batch_time").alias("this_batch"),
+        )
+        .where(F.col("earliest.batch_time") == F.col("this_batch"))
+        .select(*[f"earliest.{name}" for name in columns], "first_seen")
+    )
+    table = ParquetTable(spark, run.path("trades"), changes.schema, "first_seen")
+    unusable = decode(trade_pages, CORE_TRADES.outline()).where(F.isnull("records"))
+    quarantine = run.file_sink(verdicts(unusable, CORE_TRADES), "quarantine")
+    run.process(spark, trades=upserting(changes, table, key), quarantine=quarantine)
+    return table.read().select(columns)
 
 
 def distinct_trades(trades: DataFrame, run: StreamRun) -> DataFrame:
     """Append each valid trade once, however often it is delivered. Different fills all stay."""
-    fill = ["proxy_wallet", "transaction_hash", "condition_id", "datetime_utc", "trade_size"]
-    fills = valid_trades(trades).select(*fill, utc_month("datetime_utc").alias("month"))
-    table = PartitionedTable(
-        trades.sparkSession, run.path("trades"), fills.schema, "month", then_by=["datetime_utc"]
-    )
-    run.process(fills, lambda rows, batch: table.append_new(rows.distinct(), fill, batch))
-    return table.read().select(fill)
+    # Adding zero turns a negative zero into the same key as a positive one.
+    size = (F.col("trade_size") + 0.0).alias("trade_size")
+    fill = ["proxy_wallet", "transaction_hash", "condition_id", "datetime_utc", size]
+    return run.append(first_sightings(valid_trades(trades).select(fill)), "trades")
 
 
 def wallet_activity(trades: DataFrame, run: StreamRun) -> DataFrame:
     """Keep every wallet's activity counts current.
 
-    All counts rest on keys in the state store, so a batch costs only the wallets that it touches.
     A market counts when its pair with the wallet first shows, and the calendar bounds the days.
     """
     valid = valid_trades(trades)
-    pairs = valid.select("proxy_wallet", "condition_id")
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Drop repeats before the shuffle, which a stream's `dropDuplicates` does not."""
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
-
-    new_markets = pairs.mapInArrow(thinned, pairs.schema).dropDuplicates()
+    new_markets = first_sightings(valid.select("proxy_wallet", "condition_id"))
     activity = (
         stack([valid.select("proxy_wallet", "datetime_utc"), new_markets])
         .groupBy("proxy_wallet")
@@ -98,88 +78,86 @@ def wallet_activity(trades: DataFrame, run: StreamRun) -> DataFrame:
         )
         .withColumn("pct_days_active", pct_days_active())
     )
-    path = run.path("wallet_activity")
-    table = KeyedTable(trades.sparkSession, path, activity.schema, keys=["proxy_wallet"])
-    run.keep_current(activity, table)
-    return table.read()
+    return run.keep_current(activity, "wallet_activity", "proxy_wallet")
 
 
 def tag_volume(
     trades: DataFrame, tags: DataFrame, run: StreamRun, step_s: int = 6 * HOUR_S, n_steps: int = 4
 ) -> DataFrame:
-    """Keep trades and size per tag in windows of `n_steps` steps that start at every step.
-
-    A batch is added up per market and step before tags and windows multiply it, which a
-    windowed streaming aggregate could only do afterwards.
-    """
-    window = ["tag", "window_start", "date_utc"]
-    path = run.path("tag_volume")
-    table = KeyedTable(trades.sparkSession, path, _WINDOW_SCHEMA, "date_utc", keys=window)
-    tags = materialize(tags)
-    totals = [F.sum("n_trades").alias("n_trades"), sum_amounts("tag_size").alias("tag_size")]
-    step = F.col("step")
-    starts = F.sequence(step - (n_steps - 1) * step_s, step, F.lit(step_s))
-
-    def add(rows: DataFrame, batch: int) -> None:
-        per_market = rows.groupBy("condition_id", "step").agg(*totals)
-        changes = materialize(
-            with_tags(per_market, tags)
-            .groupBy("tag", "step")
-            .agg(*totals)
-            .withColumn("start", F.explode(starts))
-            .withColumn("window_start", F.timestamp_seconds("start"))
-            .withColumn("date_utc", utc_day("window_start"))
-            .select(table.schema.names)
-        )
-        touched = table.lookup(changes, window, before=batch)
-        table.upsert(changes.unionByName(touched).groupBy(window).agg(*totals), batch)
-
-    sized = valid_trades(trades).select(
-        "condition_id",
-        floor_to(F.unix_seconds("datetime_utc"), step_s).alias("step"),
-        F.lit(1).alias("n_trades"),
-        F.col("trade_size").alias("tag_size"),
+    """Keep trades and size per tag in windows of `n_steps` steps that start at every step."""
+    window = F.window("datetime_utc", f"{n_steps * step_s} seconds", f"{step_s} seconds")
+    volumes = (
+        _tagged(valid_trades(trades), tags)
+        .groupBy("tag", window)
+        .agg(F.count("*").alias("n_trades"), sum_amounts("trade_size").alias("tag_size"))
+        .select("tag", F.col("window.start").alias("window_start"), "n_trades", "tag_size")
+        .withColumn("month", utc_month("window_start"))
     )
-    run.process(sized, add)
-    return table.read().drop("date_utc")
+    table = ParquetTable(trades.sparkSession, run.path("tag_volume"), volumes.schema, "month")
+    run.process(table.spark, tag_volume=upserting(volumes, table, ["tag", "window_start"]))
+    return table.read().drop("month")
+
+
+def _tagged(trades: DataFrame, tags: DataFrame) -> DataFrame:
+    tags, n_tags = materialize_counted(tags.select("condition_id", "tag"))
+    if fits_broadcast(n_tags):
+        return trades.join(F.broadcast(tags), "condition_id")
+    salted = trades.withColumn("salt", F.pmod(F.hash("row_id"), _SALTS))
+    copies = tags.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return salted.join(copies, ["condition_id", "salt"])
 
 
 def trading_sessions(trades: DataFrame, run: StreamRun, max_gap_s: int = 1800) -> DataFrame:
     """Keep each wallet's sessions: trades with at most `max_gap_s` seconds from one to the next.
 
-    New trades are merged with the stored sessions that they can reach, so a late one may join
-    two sessions into one. A session is filed under the day on which it ends.
+    Without a watermark, Spark's `session_window` can only give all sessions anew in every batch. So
+    the state holds fixed windows of that length, whose trades surely share a session, and only the
+    sessions within reach of a changed window are rebuilt. They are filed under the month they end in.
     """
-    session = ["proxy_wallet", "session_start"]
-    path, filed = run.path("sessions"), [*session, "date_utc"]
-    table = KeyedTable(trades.sparkSession, path, _SESSION_SCHEMA, "date_utc", keys=filed)
+    spark, session = trades.sparkSession, ["proxy_wallet", "session_start"]
+    month = utc_month("session_end")
+    windows = (
+        valid_trades(trades)
+        .groupBy("proxy_wallet", F.window("datetime_utc", f"{max_gap_s} seconds"))
+        .agg(
+            F.min("datetime_utc").alias("session_start"),
+            F.max("datetime_utc").alias("session_end"),
+            F.count("*").alias("n_trades"),
+            sum_amounts("trade_size").alias("total_size"),
+        )
+        .withColumn("month", month)
+    )
+    pieces = ParquetTable(spark, run.path("windows"), windows.schema, "month")
+    sessions = ParquetTable(spark, run.path("sessions"), windows.drop("window").schema, "month")
     totals = [F.sum("n_trades").alias("n_trades"), sum_amounts("total_size").alias("total_size")]
 
-    def joined_up(spans: DataFrame) -> DataFrame:
-        sessions = merge_spans(spans, *session, "session_end", totals, max_gap_s)
-        return sessions.withColumn("date_utc", utc_day("session_end"))
-
-    def merge(spans: DataFrame, batch: int) -> None:
-        new = materialize(joined_up(spans))
-        extent = F.min(F.unix_seconds("session_start")), F.max(F.unix_seconds("session_end"))
-        reach = new.agg(extent[0] - max_gap_s, extent[1] + max_gap_s + 1).first()
-        earliest, latest = (F.timestamp_seconds(F.lit(second)) for second in reach)
-        in_reach = (F.col("date_utc") >= utc_day(earliest)) & (F.col("session_start") <= latest)
-        of_these_wallets = sieve_for(new, ["proxy_wallet"])
-        near = materialize(table.read(batch, lambda rows: of_these_wallets(rows.where(in_reach))))
-        if near.isEmpty():
-            table.upsert(new, batch)
-            return
-        merged = materialize(joined_up(new.unionByName(near)))
-        changed = merged.join(near, [*session, "n_trades"], "left_anti")
-        table.upsert(changed, batch, deleted=near.join(merged, filed, "left_anti"))
-
-    moments = valid_trades(trades).select(
-        "proxy_wallet",
-        F.col("datetime_utc").alias("session_start"),
-        F.col("datetime_utc").alias("session_end"),
-        F.lit(1).alias("n_trades"),
-        F.col("trade_size").alias("total_size"),
+    def rebuild(changed: DataFrame) -> None:
+        changed = materialize(changed)
+        pieces.upsert(changed, ["proxy_wallet", "window"])
+        outdated = materialize(_within_reach(sessions, changed, max_gap_s))
+        parts = _within_reach(pieces, stack([changed, outdated]), 0)
+        rebuilt = merge_spans(parts, *session, "session_end", totals, max_gap_s)
+        sessions.upsert(rebuilt.withColumn("month", month), session, removed=outdated)
+
+    run.process(spark, sessions=each_batch(windows, rebuild))
+    return sessions.read().drop("month")
+
+
+def _within_reach(table: ParquetTable, spans: DataFrame, margin_s: int) -> DataFrame:
+    """The stored spans that come within a margin of the time that their wallet's `spans` cover."""
+
+    def moved(instant: Column, seconds: int) -> Column:
+        return F.timestamp_micros(F.unix_micros(instant) + seconds * MICROS)
+
+    reaches = spans.groupBy("proxy_wallet").agg(
+        moved(F.min("session_start"), -margin_s).alias("since"),
+        moved(F.max("session_end"), margin_s).alias("until"),
+    )
+    (first_month,) = reaches.agg(utc_month(F.min("since"))).first()
+    return (
+        table.read()
+        .where(F.col("month") >= first_month)
+        .join(reaches, "proxy_wallet")
+        .where((F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until")))
+        .select(table.schema.names)
     )
-    run.process(moments, merge)
-    return table.read().drop("date_utc")

@@ -8,7 +8,7 @@ from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
-from oddslens.sources.batch_tables import BatchTable
+from oddslens.sources.updates import ParquetTable
 
 
 class Stop(Exception):
@@ -17,17 +17,27 @@ class Stop(Exception):
 
 @contextmanager
 def stop_at_write(nth: int, committed: bool = False) -> Iterator[None]:
-    """Stop once the `nth` batch of any table has its files, just before or after its commit."""
-    write, numbers = BatchTable._write, count(1)
+    """Stop at the `nth` write to any table: after it, or with only half of its files in place."""
+    write, numbers = ParquetTable._write, count(1)
 
-    def interrupted(table: BatchTable, *arguments) -> None:
-        markers = set(Path(table.path).rglob("_SUCCESS"))
-        write(table, *arguments)
+    def interrupted(table: ParquetTable, rows, path: str, *arguments, **options) -> None:
+        def files() -> set[Path]:
+            return {*Path(path).rglob("*.parquet"), *Path(path).glob("_SUCCESS")}
+
+        before = files()
+        write(table, rows, path, *arguments, **options)
         if next(numbers) == nth:
-            if not committed:
-                (marker,) = set(Path(table.path).rglob("_SUCCESS")) - markers
-                marker.unlink()
+            for file in [] if committed else sorted(files() - before)[::2]:
+                file.unlink()
             raise Stop("stopped for the test")
 
-    with patch.object(BatchTable, "_write", interrupted):
+    with patch.object(ParquetTable, "_write", interrupted):
         yield
+
+
+def forget_last_batch(folder: Path, *logs: str) -> None:
+    """Leave the streams under a folder as if they had stopped just before their last log entries."""
+    for log in (found for name in logs for found in folder.rglob(name)):
+        last = max(int(entry.name) for entry in log.iterdir() if entry.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (log / name).unlink(missing_ok=True)

@@ -6,11 +6,11 @@ from collections import Counter
 
 import pytest
 
+from oddslens.ingest.series import series_points
 from oddslens.plans import collection, top_traders
-from oddslens.sources import replay
-from oddslens.sources.batch_tables import KeyedTable
 from oddslens.sources.crawling import Reach, fetch_pages
-from oddslens.sources.fetching import FETCHED_SCHEMA, Pace, Response, fetch_by_key
+from oddslens.sources.fetching import Pace, Response, fetch_by_key
+from oddslens.sources.pnl_source import series_on_demand
 from tests.building import NEW_YEAR_2024, frame, page_of, response, table
 from tests.comparing import rows_of
 from tests.interrupting import Stop, stop_at_write
@@ -27,9 +27,9 @@ class FakeService:
         folder, bodies = self.folder, dict(self.bodies)
 
         def connect(feed="feed"):
-            def fetch(key, offset):
-                (folder / uuid.uuid4().hex).write_text(json.dumps([key, offset]))
-                return Response(None, json.dumps(bodies[feed, key, offset]), page_limit=2)
+            def fetch(*request):
+                (folder / uuid.uuid4().hex).write_text(json.dumps(request))
+                return Response(None, json.dumps(bodies[feed, *request]), page_limit=2)
 
             return fetch
 
@@ -64,7 +64,7 @@ def test_a_stop_at_the_default_pace_keeps_most_answers(spark, service, tmp_path)
     keys = spark.range(1000).selectExpr("string(id)")
     with stop_at_write(4), pytest.raises(Stop):
         fetch_by_key(keys, service.connect, str(tmp_path))
-    stored = KeyedTable(spark, str(tmp_path), FETCHED_SCHEMA, keys=["request_key"]).read()
+    stored = spark.read.parquet(str(tmp_path))
     assert 0.6 * len(service.requests()) < stored.count() < len(service.requests())
 
 
@@ -129,12 +129,57 @@ def test_a_study_runs_on_what_was_fetched_for_it(spark, service, tmp_path):
     assert rows_of(features, "proxy_wallet", "n_trades", "top_tag") == [("a", 2, "007")]
 
 
-def test_a_recording_answers_across_row_groups(spark, monkeypatch):
-    monkeypatch.setattr(replay, "_ROW_GROUP_BYTES", 1)
-    pages = [response(key, f"{key}{offset}", offset) for key in "ab" for offset in range(1500)]
-    fetch = replay.replay(table(spark, "trade_pages", [*pages, response("a", "newer", 7)]))()
-    requests = [("b", 1499), ("a", 7), ("a", 800), ("b", 0)]
-    assert [fetch(*request).body for request in requests] == ["b1499", "newer", "a800", "b0"]
-    for unknown in [("a", 1500), ("aa", 0), ("c", 0)]:
-        with pytest.raises(LookupError):
-            fetch(*unknown)
+def test_a_recording_gives_each_request_its_newest_response(spark, tmp_path):
+    pages = [response(key, page_of("x"), offset) for key in "ab" for offset in (9, 4, 3, 0)]
+    recording = table(spark, "trade_pages", [*pages, response("a", [], 3)])
+    keys = frame(spark, "key string", zip("abc"))
+    found = fetch_pages(keys, recording, str(tmp_path), Reach())
+    assert rows_of(found, "request_key", "page_offset", "outcome") == [
+        ("a", 0, "more"),
+        ("a", 3, "empty"),
+        ("b", 0, "more"),
+        ("b", 3, "more"),
+        ("b", 6, "failed"),
+        ("c", 0, "failed"),
+    ]
+
+
+def test_only_the_chosen_series_are_fetched_and_only_failures_again(spark, service, tmp_path):
+    points = [{"t": 9, "pnl_value": 2}, {"t": "3", "pnl_value": 1}]
+    service.bodies = {
+        ("feed", "a", "1w", "1h"): points,
+        ("feed", "a", "1w", "1d"): [],
+        ("feed", "b", "1w", "1h"): points[:1],
+        ("feed", "b", "1w", "1d"): {"error": "busy"},
+    }
+
+    def fetch(frequencies):
+        extents = collection.fetch_pnl_series(
+            spark, "unused", str(tmp_path), "a,b,a", "1w", frequencies, connect=service.connect
+        )
+        return rows_of(extents, "trader", "frequency", "n_points", "first_pnl", "last_pnl")
+
+    def written(name):
+        return spark.read.parquet(str(tmp_path / name))
+
+    with stop_at_write(1, committed=True), pytest.raises(Stop):
+        fetch("1h")
+    hourly = [("a", "1h", 2, 1.0, 2.0), ("b", "1h", 1, 2.0, 2.0)]
+    daily = [("a", "1d", 0, None, None), ("b", "1d", None, None, None)]
+    assert fetch(["1h", "1d"]) == sorted(hourly + daily)
+    assert rows_of(written("pnl_answers_failed"), "trader", "frequency") == [("b", "1d")]
+    assert [row.epoch_s for row in written("pnl_series").where("trader = 'a'").collect()] == [3, 9]
+    assert fetch("1d") == daily
+    assert service.requests() == Counter([key[1:] for key in service.bodies] + [("b", "1w", "1d")])
+
+
+def test_filters_on_wallet_period_and_step_reach_the_fetcher(spark, service):
+    asked = [(wallet, "1m", step) for wallet in "ab" for step in ("12h", "1d")]
+    service.bodies = {("feed", *request): [{"t": 1, "pnl_value": 5}] for request in asked}
+    points = series_points(series_on_demand(spark, service.connect))
+    chosen = "trader IN ('a', 'b') AND time_period = '1m' AND frequency NOT IN ('1h', '3h')"
+    found = points.where(chosen).where("pnl_value > 0")
+    assert rows_of(found, "trader", "time_period", "frequency") == asked
+    assert service.requests() == Counter(asked)
+    with pytest.raises(Exception, match="name the wallets"):
+        points.collect()

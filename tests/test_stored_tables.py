@@ -1,10 +1,5 @@
 """Stored tables end up the same however their loads are split, repeated or interrupted."""
 
-import re
-from datetime import date
-from pathlib import Path
-from unittest.mock import patch
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,80 +8,46 @@ from oddslens import maintenance
 from oddslens.functions.times import DAY_S
 from oddslens.ingest.archives import valid_trades
 from oddslens.plans import stored_tables
-from oddslens.sources import batch_tables
-from oddslens.sources.batch_tables import BatchTable, KeyedTable
 from oddslens.sources.tables import read_table
+from oddslens.sources.updates import ParquetTable
 from tests.building import frame, table, trade
 from tests.comparing import assert_same, plan_of, rows_of, run_sql, sql_of
 from tests.interrupting import Stop, stop_at_write
 
-PAIRS = "key string, value int"
-
-
-def test_a_batch_number_is_stored_once_and_half_a_batch_never(spark, tmp_path):
-    stored = BatchTable(spark, str(tmp_path), PAIRS)
-    stored.append(frame(spark, PAIRS, [("a", 1)]), batch=0)
-    stored.append(frame(spark, PAIRS, [("replayed", 1)]), batch=0)
-    with stop_at_write(1), pytest.raises(Stop):
-        stored.append(frame(spark, PAIRS, [("half", 2)]))
-    assert rows_of(stored.read()) == [("a", 1)]
-    stored.append(frame(spark, PAIRS, [("b", 2)]))
-    assert rows_of(stored.read()) == [("a", 1), ("b", 2)]
-    assert rows_of(stored.read(before=1)) == [("a", 1)]
-    assert rows_of(stored.read_batches(1)) == [("b", 2)]
-
-
-def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), PAIRS, keys=["key"], compact_after=2)
-    stored.upsert(frame(spark, PAIRS, [("a", 1), ("b", 1), (None, 1)]))
-    stored.upsert(frame(spark, PAIRS, [(None, 2)]), deleted=frame(spark, PAIRS, [("b", 0)]))
-    assert rows_of(stored.read()) == [("a", 1), (None, 2)]
-    stored.upsert(frame(spark, PAIRS, [("a", 3)]))
-    stored.upsert(frame(spark, PAIRS, [("b", 4)]))
-    assert rows_of(stored.read()) == [("a", 3), ("b", 4), (None, 2)]
-    assert rows_of(stored.read(before=3)) == [("a", 3), (None, 2)]
-    superseded = {Path(folder).name for folder in stored.superseded()}
-    assert len(superseded) == 3
-    assert not superseded & {Path(file).parent.name for file in stored.read().inputFiles()}
-
-
-def test_after_a_hundred_batches_few_folders_are_listed_and_few_rows_rewritten(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), PAIRS, keys=["key"])
-    for batch in range(100):
-        deleted = frame(spark, PAIRS, [("0", 0)]) if batch == 70 else None
-        stored.upsert(frame(spark, PAIRS, [(str(min(batch, 90)), batch)]), deleted=deleted)
-    expected = sorted([*[(str(key), key) for key in range(1, 90)], ("90", 99)])
-    with patch.object(batch_tables, "glob", wraps=batch_tables.glob) as glob:
-        assert rows_of(stored.read()) == expected
-    assert glob.call_count <= 10 and "batch_id=*" not in str(glob.call_args_list)
-    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 300
-    assert rows_of(stored.read_batches(95), "value") == list(zip(range(95, 100)))
-
-
-def test_a_torn_note_of_the_last_batch_loses_nothing(spark, tmp_path):
-    stored = BatchTable(spark, str(tmp_path), PAIRS)
-    stored.append(frame(spark, PAIRS, [("a", 1)]), batch=12)
-    (tmp_path / "_last_batch").write_text("1")
-    stored.append(frame(spark, PAIRS, [("b", 2)]))
-    assert (stored.last_batch(), rows_of(stored.read())) == (13, [("a", 1), ("b", 2)])
-
-
-def test_a_lookup_by_date_reaches_every_scan(spark, tmp_path):
-    schema, keys = "key string, date_utc date, value int", ["key", "date_utc"]
-    stored = KeyedTable(spark, str(tmp_path), schema, "date_utc", keys=keys)
-    for value in range(3):
-        stored.upsert(frame(spark, schema, [("a", date(2024, 1, day), value) for day in (1, 2)]))
-    found = stored.lookup(frame(spark, schema, [("a", date(2024, 1, 2))]), keys)
-    assert rows_of(found) == [("a", date(2024, 1, 2), 2)]
-    plan = plan_of(found)
-    assert len(re.findall(r"PushedFilters: .*date_utc,2024-01-02", plan)) == plan.count("Location:")
+ROWS = "key string, value int, part int"
+
+
+@pytest.mark.parametrize("nth_write", [1, 2, 3])
+def test_an_upsert_ends_in_a_plain_table_wherever_it_was_stopped(spark, tmp_path, nth_write):
+    def upsert(rows, removed=()):
+        stored = ParquetTable(spark, str(tmp_path), ROWS, "part")
+        stored.upsert(frame(spark, ROWS, rows), ["key"], frame(spark, ROWS, removed))
+
+    upsert([("a", 1, 0), ("b", 1, 0), (None, 1, 1), ("c", 1, 1), ("d", 1, 2), ("gone", 1, 3)])
+    changes, removed = [("a", 2, 0), (None, 2, 1), ("e", 2, 2), ("f", 2, 4)], [("gone", 0, 3)]
+    with stop_at_write(nth_write), pytest.raises(Stop):
+        upsert(changes, removed)
+    upsert(changes, removed)
+    found = rows_of(spark.read.parquet(str(tmp_path)), "key", "value")
+    assert found == [("a", 2), ("b", 1), ("c", 1), ("d", 1), ("e", 2), ("f", 2), (None, 2)]
+
+
+def test_only_partitions_with_a_changed_row_are_rewritten(spark, tmp_path):
+    stored = ParquetTable(spark, str(tmp_path), ROWS, "part")
+    stored.append(frame(spark, ROWS, [("a", 1, 0), ("b", 1, 1), ("c", 1, 2)]))
+    before = set(tmp_path.glob("part=*/*.parquet"))
+    stored.upsert(frame(spark, ROWS, [("a", 2, 0), ("new", 2, 1)]), ["key"])
+    assert [file.parent.name for file in before if not file.exists()] == ["part=0"]
+    found = stored.lookup(frame(spark, ROWS, [("b", 0, 1)]), ["key"])
+    assert rows_of(found) == [("b", 1, 1)]
+    assert all("part=1" in file for file in found.inputFiles())
 
 
 def test_a_lookup_of_many_keys_does_not_shuffle_the_stored_table(spark, tmp_path):
     rows = spark.range(1_000_000).selectExpr("string(id) AS key", "int(id) AS value")
-    stored = BatchTable(spark, str(tmp_path), PAIRS, "key")
+    stored = ParquetTable(spark, str(tmp_path), rows.schema)
     stored.append(rows)
-    near = stored.read_near(rows.where("value % 4 = 0"), ["key"])
+    near = stored._near(rows.where("value % 4 = 0"), ["key"])
     n_wanted, n_found = near.agg(F.expr("count_if(value % 4 = 0)"), F.count("*")).first()
     assert n_wanted == 250_000 and n_found < 251_000
     above_the_scan, _ = plan_of(near, "simple").split("FileScan")
@@ -97,10 +58,10 @@ def test_a_lookup_of_many_keys_does_not_shuffle_the_stored_table(spark, tmp_path
     ("job", "n_writes"),
     [
         (stored_tables.trade_archive_merge, 2),
-        (stored_tables.market_catalog_upsert, 2),
+        (stored_tables.market_catalog_upsert, 4),
         (stored_tables.event_tag_history, 2),
         (stored_tables.trades_by_day_table, 2),
-        (stored_tables.activity_incremental_refresh, 4),
+        (stored_tables.activity_incremental_refresh, 6),
     ],
 )
 def test_an_interrupted_and_then_repeated_job(spark, awkward, tmp_path, job, n_writes):

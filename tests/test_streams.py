@@ -6,28 +6,33 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from oddslens.operators import joins
 from oddslens.plans import streams
 from oddslens.streaming.profits import pnl_leaderboard
 from oddslens.streaming.runner import FILES_PER_BATCH_SETTING, StreamRun, read_stream
 from tests import awkward_tables
 from tests.building import deliver, setting, trade
 from tests.comparing import assert_same, rows_of, run_sql, sql_of
-from tests.interrupting import stop_at_write
+from tests.interrupting import forget_last_batch, stop_at_write
 
 FEEDS = ("trades", "closed_positions", "pnl_points", "trade_pages")
 
 
+def stopped():
+    return pytest.raises(StreamingQueryException, match="stopped")
+
+
 @pytest.mark.parametrize(
     ("job", "writes_per_batch"),
     [
-        (streams.stream_trade_page_ingest, 2),
-        (streams.stream_trade_dedup, 1),
-        (streams.stream_wallet_activity, 1),
-        (streams.stream_tag_volume, 1),
-        (streams.stream_trading_sessions, 1),
-        (streams.stream_pnl_leaderboard, 4),
-        (streams.stream_latest_pnl, 1),
-        (streams.stream_position_trade_match, 3),
+        (streams.stream_trade_page_ingest, 3),
+        (streams.stream_trade_dedup, 0),
+        (streams.stream_wallet_activity, 3),
+        (streams.stream_tag_volume, 3),
+        (streams.stream_trading_sessions, 6),
+        (streams.stream_pnl_leaderboard, 0),
+        (streams.stream_latest_pnl, 3),
+        (streams.stream_position_trade_match, 0),
     ],
 )
 def test_shuffled_arrivals_with_stops_in_between(spark, tmp_path, job, writes_per_batch):
@@ -43,10 +48,16 @@ def test_shuffled_arrivals_with_stops_in_between(spark, tmp_path, job, writes_pe
         return job(spark, str(inbox), str(tmp_path / "out"))
 
     run_with(0)
-    with stop_at_write(writes_per_batch), pytest.raises(StreamingQueryException, match="stopped"):
+    if writes_per_batch:
+        with stop_at_write(writes_per_batch), stopped():
+            run_with(1)
+        with stop_at_write(2, committed=True), stopped():
+            run_with()
+    else:
         run_with(1)
-    with stop_at_write(1, committed=True), pytest.raises(StreamingQueryException, match="stopped"):
+        forget_last_batch(tmp_path / "out", "commits", "_spark_metadata")
         run_with()
+        forget_last_batch(tmp_path / "out", "commits")
     with setting(spark, FILES_PER_BATCH_SETTING, "1"):
         result = run_with(2, 3)
     assert_same(result, run_sql(sql_of(job), str(inbox)))
@@ -75,3 +86,9 @@ def test_a_wallet_from_far_behind_leads_once_all_runners_up_have_fallen(spark, t
     assert leader_after(0, {i: i for i in range(30)}) == "w29"
     assert leader_after(1, {29: -5}) == "w28"
     assert leader_after(2, dict.fromkeys(range(20, 30), -15)) == "w19"
+
+
+def test_tag_volumes_are_the_same_when_the_tags_cannot_be_broadcast(spark, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    expected = run_sql(sql_of(streams.stream_tag_volume), awkward)
+    assert_same(streams.stream_tag_volume(spark, awkward), expected)
