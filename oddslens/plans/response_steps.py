@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddslens.ingest import leaderboards, paging, profits, trades
+from oddslens.concurrency import side_by_side
+from oddslens.ingest import landing, leaderboards, paging, profits, trades
 from oddslens.ingest.archives import typed_positions
 from oddslens.ingest.leaderboards import DEFAULT_BOARD, Selection
 from oddslens.ingest.paging import MAX_POSITION_OFFSET, MAX_TRADE_OFFSET, PagingRules
 from oddslens.operators.selection import stack
+from oddslens.sources.bucketed import read_bucketed
+from oddslens.sources.discovery import with_every_field
 from oddslens.sources.feeds import CORE_TRADES, LEADERBOARD, PNL, POSITIONS, TRADES, Feed
-from oddslens.sources.responses import about_wallet, latest_answers, latest_elements, unnest
+from oddslens.sources.json_lines import load_log
+from oddslens.sources.responses import (
+    about_wallet,
+    latest_answers,
+    latest_elements,
+    report_unanswered,
+    unnest,
+)
 from oddslens.sources.storage import materialize, output_folder
 from oddslens.sources.tables import read_table
 from oddslens.study import Study
@@ -20,24 +32,50 @@ from oddslens.study import Study
 def _records(
     spark: SparkSession, data_dir: str, feed: Feed, wallet: str | None = None
 ) -> DataFrame:
-    answers = latest_answers(about_wallet(read_table(spark, data_dir, feed.table), wallet), feed)
+    return _records_in(about_wallet(read_table(spark, data_dir, feed.table), wallet), feed)
+
+
+def _records_in(responses: DataFrame, feed: Feed) -> DataFrame:
+    answers = latest_answers(responses, feed)
     return unnest(answers, feed, feed.request).withColumnRenamed("request_key", "trader")
 
 
+def _records_of_board(
+    spark: SparkSession, data_dir: str, feed: Feed, board: str, max_entries: int | None
+) -> DataFrame:
+    """A board's wallets are picked before any body is parsed, so the others cost only their scan."""
+    pages = read_table(spark, data_dir, LEADERBOARD.table)
+    entries = leaderboards.read_boards(pages, [Selection.parse(board)], max_entries)
+    standings = leaderboards.standings(entries.rows)
+    responses = leaderboards.responses_for(read_table(spark, data_dir, feed.table), standings)
+    return _records_in(responses, feed).join(standings, "trader")
+
+
 def _page_sizes(pages: DataFrame) -> DataFrame:
     return pages.where(F.isnotnull("records")).select(
         F.col("request_key").alias("trader"), "page_offset", F.size("records").alias("n_records")
     )
 
 
-def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the three paged feeds into their records, as unchanged JSON in arrival order."""
+def scan_pages(
+    spark: SparkSession, data_dir: str, json_lines: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Flatten the three paged feeds into their records, as unchanged JSON in arrival order.
+
+    With `json_lines`, each feed is read from the logs in that folder's subfolder of its name, and
+    lines that hold no response go to `<feed>_broken_lines`.
+    """
 
     def flattened(feed: Feed) -> DataFrame:
-        records = latest_elements(read_table(spark, data_dir, feed.table), feed)
-        return records.select(F.lit(feed.table).alias("feed"), "*")
+        if json_lines:
+            folder = output_folder(spark, output_dir)
+            responses = load_log(spark, f"{json_lines}/{feed.table}", feed.table, folder)
+        else:
+            responses = read_table(spark, data_dir, feed.table)
+        return latest_elements(responses, feed).select(F.lit(feed.table).alias("feed"), "*")
 
-    return stack([flattened(feed) for feed in (LEADERBOARD, TRADES, POSITIONS)])
+    feeds = (LEADERBOARD, TRADES, POSITIONS)
+    return stack(side_by_side(spark, *[partial(flattened, feed) for feed in feeds]))
 
 
 def scan_leaderboard(
@@ -88,10 +126,21 @@ def stop_at_page(spark: SparkSession, data_dir: str, cutoff_year: int = 2024) ->
     return _page_sizes(paging.pages_read(pages, feed, PagingRules(cutoff_year, max_offset=None)))
 
 
-def since_year(spark: SparkSession, data_dir: str, cutoff_year: int = 2024) -> DataFrame:
-    """Keep the paged trades made in or after a year."""
-    is_recent = PagingRules(cutoff_year).is_recent(F.col("datetime_utc"))
-    return _records(spark, data_dir, CORE_TRADES).where(is_recent)
+def since_year(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff_year: int = 2024,
+    output_dir: str | None = None,
+    period: str = "month",
+) -> DataFrame:
+    """Keep the paged trades made in or after a year.
+
+    They are decoded into `landed_trades`, with a folder per `period`, a month or a day. Run again
+    with the same `output_dir`, for whatever year, it parses only the responses that are new.
+    """
+    path = f"{output_folder(spark, output_dir)}/landed_trades"
+    landing.land_trades(path, read_table(spark, data_dir, TRADES.table), period)
+    return landing.landed_since(spark, path, cutoff_year).drop("response_id")
 
 
 def dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +155,9 @@ def dedup_trades_page_break(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every field of the paged trades except the six about the trader's profile."""
-    return _records(spark, data_dir, TRADES)
+    """Give every field of the paged trades a typed column, except the six about the profile."""
+    pages = read_table(spark, data_dir, TRADES.table)
+    return _records_in(pages, with_every_field(pages, TRADES))
 
 
 def scan_trades(
@@ -155,26 +205,29 @@ def scan_pnl_points(spark: SparkSession, data_dir: str, wallet: str | None = Non
     return _records(spark, data_dir, PNL, wallet)
 
 
-def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every wallet's profit readings oldest first, as they are written."""
-    series = profits.pnl_series(read_table(spark, data_dir, PNL.table))
-    return trades.oldest_first(series.rows, "seq")
+def sort_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every wallet's profit readings together, oldest first, and list them in that order.
+
+    The table `pnl_series` feeds windows and joins by wallet without a shuffle.
+    """
+    folder = output_folder(spark, output_dir)
+    path = f"{folder}/pnl_series"
+    report_unanswered(folder, profits.write_series(read_table(spark, data_dir, PNL.table), path))
+    return read_bucketed(spark, path).orderBy("trader", "seq")
 
 
 def trades_with_leaderboard(
-    spark: SparkSession, data_dir: str, max_entries: int | None = None
+    spark: SparkSession, data_dir: str, max_entries: int | None = None, board: str = DEFAULT_BOARD
 ) -> DataFrame:
-    """Keep the paged trades of all wallets on the overall board, each with its standing."""
-    board = leaderboards.standings(scan_leaderboard(spark, data_dir, max_entries=max_entries))
-    return _records(spark, data_dir, CORE_TRADES).join(board, "trader")
+    """Keep the paged trades of all wallets on a board, each with its standing."""
+    return _records_of_board(spark, data_dir, CORE_TRADES, board, max_entries)
 
 
 def pnl_with_leaderboard(
-    spark: SparkSession, data_dir: str, max_entries: int | None = None
+    spark: SparkSession, data_dir: str, max_entries: int | None = None, board: str = DEFAULT_BOARD
 ) -> DataFrame:
-    """Keep the profit readings of all wallets on the overall board, each with its standing."""
-    board = leaderboards.standings(scan_leaderboard(spark, data_dir, max_entries=max_entries))
-    return scan_pnl_points(spark, data_dir).join(board, "trader")
+    """Keep the profit readings of all wallets on a board, each with its standing."""
+    return _records_of_board(spark, data_dir, PNL, board, max_entries)
 
 
 def trades_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

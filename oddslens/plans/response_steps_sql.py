@@ -63,9 +63,10 @@ WITH RECURSIVE {sql.page_walk(None)}
 SELECT {_TRADE} FROM walked WHERE break_pos IS NULL OR pos < break_pos
 """
 
-DROP_PROFILE_COLUMNS = _with_extra_fields(
-    f"SELECT {_WHOLE_TRADE} FROM ({sql.trade_records(sql.latest_pages('trade_pages'))})", TRADES
-)
+# `drop_profile_columns` has these columns and one more per unlisted field, which SQL cannot foresee.
+LISTED_TRADE_FIELDS = f"""
+SELECT {_WHOLE_TRADE} FROM ({sql.trade_records(sql.latest_pages("trade_pages"))})
+"""
 
 _TRADES_READ = f"""
 SELECT {_WHOLE_TRADE} FROM ({sql.trade_records(sql.pages_read("trade_pages", 2024, 10_000))})

@@ -181,12 +181,19 @@ def epoch_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pnl_points").select("point_id", "epoch_s", instant)
 
 
-def strict_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every archived position's amount as a number; garbled text is shown in `bad_amount`."""
+def strict_number(spark: SparkSession, data_dir: str, on_garbled: str = "report") -> DataFrame:
+    """Read every archived position's amount as a number; garbled text is shown in `bad_amount`.
+
+    With `on_garbled` set to `fail`, such text fails the job instead.
+    """
     text = F.col("realized_pnl")
+    if numbers.fails_on_garbled(on_garbled):
+        amount = numbers.strict_number(text, F.to_json(F.struct("proxy_wallet", "epoch_s")))
+    else:
+        amount = numbers.parse_number(text)
     garbled = F.when(numbers.is_garbled_number(text), text)
     return read_table(spark, data_dir, "closed_positions").withColumns(
-        {"realized_pnl": numbers.parse_number(text), "bad_amount": garbled}
+        {"realized_pnl": amount, "bad_amount": garbled}
     )
 
 
