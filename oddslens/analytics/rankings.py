@@ -81,14 +81,24 @@ def boards(
     return best.select(*board, F.col("board_rank").cast("long"), "proxy_wallet", "pnl", "vol")
 
 
-def persistence(positions: DataFrame, limit: int = 100) -> DataFrame:
-    """Each month's `limit` most profitable wallets, with their rank and profit a month later."""
-    monthly = (
+def _monthly_pnl(positions: DataFrame) -> DataFrame:
+    return (
         positions.where(F.isnotnull("datetime_utc"))
         .groupBy(utc_month("datetime_utc").alias("month_start"), "proxy_wallet")
         .agg(sum_amounts("realized_pnl").alias("pnl"))
     )
-    best_first = [-F.col("pnl"), "proxy_wallet"]
+
+
+def monthly_leaders(positions: DataFrame, limit: int) -> DataFrame:
+    """Each month's `limit` most profitable wallets, ties by name, numbered in `board_rank`."""
+    best_first = [F.desc("pnl"), "proxy_wallet"]
+    best = top_per_key(_monthly_pnl(positions), ["month_start"], best_first, limit, "board_rank")
+    return best.withColumn("board_rank", F.col("board_rank").cast("long"))
+
+
+def persistence(positions: DataFrame, limit: int = 100) -> DataFrame:
+    """Each month's `limit` most profitable wallets, with their rank and profit a month later."""
+    monthly, best_first = _monthly_pnl(positions), [-F.col("pnl"), "proxy_wallet"]
     ranked = materialize(
         with_running(monthly, ["month_start"], best_first, board_rank=row_number())
     )

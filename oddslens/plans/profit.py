@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from oddslens.analytics import ledger, pnl_series, rankings, realized
+from oddslens.analytics import backtest, ledger, luck, pnl_series, rankings, realized
 from oddslens.analytics.markets import daily_prices
 from oddslens.functions.times import epoch_of
 from oddslens.ingest import archives
@@ -37,6 +38,26 @@ def leaderboard_persistence(spark: SparkSession, data_dir: str, limit: int = 100
     return rankings.persistence(inputs.positions(spark, data_dir), limit)
 
 
+def copy_trading_backtest(
+    spark: SparkSession, data_dir: str, n_leaders: int = 100, delay_s: int = 60
+) -> DataFrame:
+    """Work out what copying the purchases of last month's leaders, a little late, would have earned."""
+    trades = archives.priced_trades(archives.first_deliveries(inputs.raw_trades(spark, data_dir)))
+    boards = rankings.monthly_leaders(inputs.positions(spark, data_dir), n_leaders)
+    return backtest.backtest(trades, boards, read_table(spark, data_dir, "markets"), delay_s)
+
+
+def skill_or_luck(
+    spark: SparkSession, data_dir: str, n_draws: int = 16_384, false_discovery_rate: float = 0.05
+) -> DataFrame:
+    """Test whether each wallet's profit is more than luck, allowing for how many are tested.
+
+    No p-value falls below one in `n_draws`, so raise that to find a few among very many wallets.
+    """
+    tests = luck.with_q_values(luck.luck_test(inputs.positions(spark, data_dir), n_draws))
+    return tests.withColumn("skilled", F.col("q_value") <= false_discovery_rate)
+
+
 def running_realized_pnl(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

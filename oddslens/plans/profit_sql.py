@@ -84,7 +84,7 @@ SELECT *, rank() OVER (PARTITION BY tag ORDER BY realized_pnl DESC) AS tag_rank
 )
 """
 
-_LEDGER = f"""
+_FILLS = f"""
 WITH RECURSIVE {sql.VALID}, fills AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY proxy_wallet, condition_id, outcome_index
                                  ORDER BY datetime_utc, row_id) - 1 AS n_trades
@@ -93,7 +93,9 @@ WITH RECURSIVE {sql.VALID}, fills AS MATERIALIZED (
         AND trade_size > 0 AND row_id IN (
             SELECT min(row_id) FROM trades GROUP BY proxy_wallet, condition_id, transaction_hash,
                 datetime_utc, trade_size, side, outcome_index, price, title)
-), ledger AS (
+)"""
+
+_LEDGER = f"""{_FILLS}, ledger AS (
     SELECT proxy_wallet, condition_id, outcome_index, n_trades,
         0::DOUBLE AS open_size, 0::DOUBLE AS avg_cost, 0::DOUBLE AS realized_pnl
     FROM fills WHERE n_trades = 0
@@ -184,3 +186,28 @@ WITH {sql.VALID}, {sql.READINGS}
 SELECT row_id, proxy_wallet, datetime_utc, epoch_s AS pnl_epoch_s, pnl_value
 FROM valid ASOF LEFT JOIN readings ON trader = proxy_wallet AND epoch(datetime_utc) >= epoch_s
 """
+
+COPY_TRADING_BACKTEST = f"""{_FILLS}, leaders AS (
+    SELECT CAST(month_start + INTERVAL 1 MONTH AS DATE) AS month_start, proxy_wallet, board_rank
+    FROM ({LEADERBOARD_PERSISTENCE})
+), signals AS (
+    SELECT s.*, date_trunc('month', date_utc) AS month_start,
+        CASE WHEN closed AND outcome_index >= 0
+            THEN try_cast(outcome_prices AS JSON) ->> outcome_index END AS listed,
+        CASE WHEN {sql.number("listed")} BETWEEN 0 AND 1 THEN {sql.number("listed")} END AS payout,
+        (SELECT first(o.price ORDER BY o.datetime_utc, o.row_id) FROM fills o
+         WHERE o.condition_id = s.condition_id AND o.outcome_index = s.outcome_index
+            AND o.proxy_wallet <> s.proxy_wallet
+            AND o.datetime_utc >= s.datetime_utc + INTERVAL 60 SECONDS) AS copy_price
+    FROM fills s LEFT JOIN markets USING (condition_id) WHERE side = 'BUY'
+), judged AS (
+    SELECT *, payout IS NOT NULL AND copy_price IS NOT NULL AS copied FROM signals
+)
+SELECT leaders.month_start, proxy_wallet AS leader, board_rank, count(row_id) AS n_signals,
+    count(row_id) - count(payout) AS n_unsettled, count(*) FILTER (copied) AS n_copied,
+    count(payout) FILTER (NOT copied) AS n_missed,
+    coalesce(sum(trade_size * copy_price) FILTER (copied), 0) AS cost,
+    coalesce(sum(trade_size * (payout - copy_price)) FILTER (copied), 0) AS copy_pnl,
+    coalesce(sum(trade_size * (payout - price)) FILTER (copied), 0) AS leader_pnl
+FROM leaders LEFT JOIN judged USING (month_start, proxy_wallet) GROUP BY ALL
+"""
