@@ -55,7 +55,7 @@ def feed_table(responses: DataFrame, feed: Feed) -> Ingested:
 
 
 def describe_fields(table: DataFrame) -> DataFrame:
-    """Per field of a `feed_table`: its type, how often it is filled, and a number's range and mean."""
+    """Per field of a `feed_table`: its type, how often it is filled, and its range and mean."""
 
     def describe(column: StructField, values: Column) -> Column:
         numbers = values if isinstance(column.dataType, NumericType) else F.lit(None).cast("double")

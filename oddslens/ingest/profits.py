@@ -52,7 +52,7 @@ def pnl_series(responses: DataFrame, feed: Feed = PNL) -> Ingested:
 
 
 def write_series(responses: DataFrame, path: str) -> Ingested:
-    """Store the `pnl_series` so that each lies in one file, oldest first; see `sources.bucketed`."""
+    """Store the `pnl_series` bucketed by wallet, so that each lies in one file, oldest first."""
     series = pnl_series(responses)
     write_bucketed(series.rows, path, ["trader"], ["seq"])
     return series

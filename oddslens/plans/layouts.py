@@ -23,7 +23,7 @@ from oddslens.sources.tables import read_table, write_table
 def typed_feed_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land trades, positions and readings with a typed column per payload field, and describe those.
+    """Land trades, positions and readings with a typed column per field, and describe those.
 
     A field gets its column even if nobody listed it and only one record has it.
     """

@@ -41,7 +41,7 @@ def leaderboard_persistence(spark: SparkSession, data_dir: str, limit: int = 100
 def copy_trading_backtest(
     spark: SparkSession, data_dir: str, n_leaders: int = 100, delay_s: int = 60
 ) -> DataFrame:
-    """Work out what copying the purchases of last month's leaders, a little late, would have earned."""
+    """Work out what copying the purchases of last month's leaders would have earned."""
     trades = archives.priced_trades(archives.first_deliveries(inputs.raw_trades(spark, data_dir)))
     boards = rankings.monthly_leaders(inputs.positions(spark, data_dir), n_leaders)
     return backtest.backtest(trades, boards, read_table(spark, data_dir, "markets"), delay_s)

@@ -43,7 +43,7 @@ def _records_in(responses: DataFrame, feed: Feed) -> DataFrame:
 def _records_of_board(
     spark: SparkSession, data_dir: str, feed: Feed, board: str, max_entries: int | None
 ) -> DataFrame:
-    """A board's wallets are picked before any body is parsed, so the others cost only their scan."""
+    """A board's wallets are picked before any body is parsed or shuffled."""
     pages = read_table(spark, data_dir, LEADERBOARD.table)
     entries = leaderboards.read_boards(pages, [Selection.parse(board)], max_entries)
     standings = leaderboards.standings(entries.rows)

@@ -63,7 +63,7 @@ WITH RECURSIVE {sql.page_walk(None)}
 SELECT {_TRADE} FROM walked WHERE break_pos IS NULL OR pos < break_pos
 """
 
-# `drop_profile_columns` has these columns and one more per unlisted field, which SQL cannot foresee.
+# `drop_profile_columns` has these columns and one per unlisted field, which SQL cannot foresee.
 LISTED_TRADE_FIELDS = f"""
 SELECT {_WHOLE_TRADE} FROM ({sql.trade_records(sql.latest_pages("trade_pages"))})
 """

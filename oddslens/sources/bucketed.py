@@ -21,7 +21,7 @@ from oddslens.sources.storage import read_marker, write_marker
 
 
 class Layout(NamedTuple):
-    """A table's columns in DDL, those it is bucketed by and sorted by, and its number of buckets."""
+    """A table's columns in DDL, those it is bucketed and sorted by, and its number of buckets."""
 
     columns: str
     keys: list[str]

@@ -26,6 +26,7 @@ _MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 << 20, 128 << 20
 # Splitting reads a file twice, which pays only if more tasks than these then share it.
 _FEW_TASKS = 3
 _HEADER_BYTES = 1 << 16
+_HEADER = re.compile(rb'(?:"[^"]*"|[^\r\n])*+(?P<end>\r?\n?)')
 
 # Headers in the service's own spelling, as files exported by other tools have them.
 SERVICE_HEADERS = {
@@ -74,7 +75,7 @@ def read_stage_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def import_stage_csv(spark: SparkSession, path: str) -> DataFrame:
-    """As `read_stage_csv`, parsed once into Parquet, of which later scans read only some columns."""
+    """As `read_stage_csv`, parsed once into Parquet, so that later scans can skip columns."""
     split = _is_worth_splitting(spark, path)
     rows = read_csv(spark, path, renames=SERVICE_HEADERS, split=split)
     return rows if split else store(rows)
@@ -101,5 +102,5 @@ def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
         return False
     fair_share = n_in_all / spark.sparkContext.defaultParallelism
     per_task = min(max(fair_share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    line_end = re.search(rb"\r\n?|\n|\Z", read_head(spark, largest, _HEADER_BYTES))[0]
+    line_end = _HEADER.match(read_head(spark, largest, _HEADER_BYTES))["end"]
     return line_end == b"\r\n" or line_end == b"\n" and n_bytes > _FEW_TASKS * per_task

@@ -111,7 +111,7 @@ def _unescaped(name: str) -> Column:
 
 
 def _mended(borders: DataFrame) -> DataFrame:
-    """The `text` of the records that the pieces at the splits' borders make, by `number` in a file."""
+    """The records that the pieces at the splits' borders make, numbered from 0 in each file."""
     in_order = Window.partitionBy("file").orderBy("start", F.desc("closes"))
     n_closed = F.count_if("closes").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     parts = F.sort_array(F.collect_list(F.struct("start", "text")))["text"]

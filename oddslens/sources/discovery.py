@@ -60,15 +60,16 @@ def field_types(responses: DataFrame, feed: Feed) -> dict[str, str]:
 def with_every_field(responses: DataFrame, feed: Feed) -> Feed:
     """The feed, with a typed column in snake case for each further field of these responses."""
     listed = {field.json_name for field in feed.fields}
-    types = {name: kind for name, kind in field_types(responses, feed).items() if name not in listed}
+    types = field_types(responses, feed)
+    names = [name for name in types if name not in listed]
     taken = [*_BOOKKEEPING, *(field.column for field in feed.fields)]
-    columns = distinct_names(map(_snake_case, types), taken)
-    found = [Field(name, column, CONVERTERS[types[name]]) for name, column in zip(types, columns)]
+    columns = distinct_names(map(_snake_case, names), taken)
+    found = [Field(name, column, CONVERTERS[types[name]]) for name, column in zip(names, columns)]
     return replace(feed, fields=(*feed.fields, *found), keeps_unlisted=False)
 
 
 def distinct_names(wanted: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
-    """The wanted names, numbered where Spark, which ignores case, could not tell one from another."""
+    """The wanted names, numbered where Spark, which ignores case, could not tell them apart."""
     used = {_folded(name) for name in taken}
     for name in wanted:
         choices = chain([name], (f"{name}_{number}" for number in count(2)))
@@ -89,9 +90,8 @@ def _kinds_per_response(responses: DataFrame, feed: Feed) -> DataFrame:
         return F.struct(field["key"].alias("name"), outermost.alias("kind"))
 
     arrays = with_computed(responses, "elements", variant_elements(F.col("body")))
-    shaped = with_computed(
-        arrays.where(F.isnotnull("elements")), "shapes", F.transform("elements", F.schema_of_variant)
-    )
+    shapes = F.transform("elements", F.schema_of_variant)
+    shaped = with_computed(arrays.where(F.isnotnull("elements")), "shapes", shapes)
     # Most records of a response have one shape, and only one of each shape is taken apart.
     of_objects = F.filter(F.array_distinct("shapes"), lambda shape: shape.startswith("OBJECT"))
     found = F.array_distinct(F.flatten(F.transform(of_objects, kinds)))

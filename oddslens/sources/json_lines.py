@@ -36,7 +36,7 @@ class ResponseLog(NamedTuple):
 
 
 def read_log(spark: SparkSession, path: str, name: str) -> ResponseLog:
-    """Parse, once, the files that hold the table `name`. Blank lines and unknown members are ignored.
+    """Parse the logs of the table `name`, once. Blank lines and unknown members are ignored.
 
     A line is `malformed` unless it is exactly one JSON value. Spark's own reader would take two
     responses that lost the line break between them for the first one alone. It has the

@@ -1,7 +1,7 @@
 """Profit series, which the service gives per wallet, period and step, through a caller's fetcher.
 
 `fetch_series` works through a table of wallets of any size, and resumes after a stop.
-`series_on_demand` is a data source for single questions: the filters of a query decide what is asked.
+`series_on_demand` is a data source for single questions: a query's filters decide what is asked.
 """
 
 from __future__ import annotations
@@ -154,7 +154,9 @@ class _SeriesReader(DataSourceReader):
         return sorted(set(self._wanted[column]) - self._unwanted[column])
 
 
-def _ask(fetch: SeriesFetcher, request_key: str, time_period: str, frequency: str) -> Iterator[dict]:
+def _ask(
+    fetch: SeriesFetcher, request_key: str, time_period: str, frequency: str
+) -> Iterator[dict]:
     """Make one request. An answer that is no JSON array, such as a cut-off one, is a failure."""
     request = {"request_key": request_key, "time_period": time_period, "frequency": frequency}
     try:

@@ -43,16 +43,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """As `materialize`, as a Parquet table whose true size the planner then knows.
 
     A checkpoint keeps the size that was estimated for its plan. A loop that joins its state to
     itself squares that estimate on every pass, until planning takes longer than the work.
-    The shuffles that led to the table are released as soon as it is written.
+    The shuffles that led to the table are released as soon as it is written. With `partition_by`,
+    a filter on that column reads only its own rows.
     """
     path = f"{scratch_dir(rows.sparkSession)}/rows"
     with unless_chosen(rows.sparkSession, SHUFFLE_CLEANUP):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -77,7 +77,9 @@ class ParquetTable:
         """Append the `unknown` rows."""
         self.append(self.unknown(rows, keys))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None
+    ) -> None:
         """Put rows in the place of all that have their keys, and drop those with `removed` keys.
 
         A key is looked for only in the partition that its row names.
@@ -148,7 +150,7 @@ class ParquetTable:
         writer.parquet(path, mode, partitionBy=by)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Gather a small partition into one file, and spread a large one over its share of tasks."""
+        """Gather a small partition into one file, and spread a large one over many tasks."""
         by, n_tasks = self.partition, shuffle_partitions(self.spark)
         fair_share = F.sum("count").over(Window.partitionBy()) / n_tasks
         n_files = F.ceil(F.col("count") / F.greatest(fair_share / 2, F.lit(_MIN_FILE_ROWS)))

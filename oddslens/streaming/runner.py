@@ -72,7 +72,7 @@ class StreamRun:
         return stream.writeStream.format("parquet").option("path", self.path(table))
 
     def process(self, spark: SparkSession, **writers: DataStreamWriter) -> None:
-        """Run writers side by side, each with a checkpoint of its name, until all end or one fails."""
+        """Run writers side by side, each with its own checkpoint, until all end or one fails."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         queries = []
         try:

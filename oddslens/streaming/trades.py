@@ -112,7 +112,7 @@ def trading_sessions(trades: DataFrame, run: StreamRun, max_gap_s: int = 1800) -
 
     Without a watermark, Spark's `session_window` can only give all sessions anew in every batch. So
     the state holds fixed windows of that length, whose trades surely share a session, and only the
-    sessions within reach of a changed window are rebuilt. They are filed under the month they end in.
+    sessions within reach of a changed window are rebuilt. Each is filed under its last month.
     """
     spark, session = trades.sparkSession, ["proxy_wallet", "session_start"]
     month = utc_month("session_end")
@@ -158,6 +158,6 @@ def _within_reach(table: ParquetTable, spans: DataFrame, margin_s: int) -> DataF
         table.read()
         .where(F.col("month") >= first_month)
         .join(reaches, "proxy_wallet")
-        .where((F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until")))
+        .where("session_end >= since AND session_start <= until")
         .select(table.schema.names)
     )

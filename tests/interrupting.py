@@ -36,7 +36,7 @@ def stop_at_write(nth: int, committed: bool = False) -> Iterator[None]:
 
 
 def forget_last_batch(folder: Path, *logs: str) -> None:
-    """Leave the streams under a folder as if they had stopped just before their last log entries."""
+    """Leave the streams under a folder as if they had stopped before their last log entries."""
     for log in (found for name in logs for found in folder.rglob(name)):
         last = max(int(entry.name) for entry in log.iterdir() if entry.name.isdigit())
         for name in (str(last), f".{last}.crc"):

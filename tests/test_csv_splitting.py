@@ -1,4 +1,4 @@
-"""A CSV file read in splits equals the same file read whole. The texts are made up for the tests."""
+"""A CSV file read in splits equals that file read whole. The texts are made up for the tests."""
 
 import csv
 import io

@@ -275,3 +275,26 @@ def test_validation_splits_the_archive_and_leaves_rejected_rows_unchanged(spark,
     assert rows_of(clean, "proxy_wallet", "trade_size") == [(" ", -2.0), ("w", 0.0)]
     rejected = spark.read.parquet(str(tmp_path / "out/rejected_trades"))
     assert_same(rejected, table(spark, "trades", rows[2:]))
+
+
+def test_a_board_is_reconciled_with_what_was_collected(spark, tmp_path):
+    entries = [("a", 10, "8"), ("no data", 5, 1), ("no volume", None, 0), ("", 1, 1)]
+    board = [
+        {"rank": rank, "proxyWallet": wallet, "pnl": pnl, "vol": vol}
+        for rank, (wallet, pnl, vol) in enumerate(entries, 1)
+    ]
+    points = [{"t": t, "pnl_value": value} for t, value in [(9, 1), (9, "12"), (3, 2), (10, None)]]
+    closed = [{"asset": name, "realizedPnl": pnl} for name, pnl in zip("xxyz", [4, 4, "-1", "?"])]
+    fills = [{**fill, "size": size} for fill, size in zip(page_of("hhi"), [1.5, 1.5, "0.5"])]
+    data_dir = deliver(
+        tmp_path,
+        leaderboard_pages=[response("OVERALL/ALL/PNL", board)],
+        pnl_responses=[response("a", points)],
+        position_pages=[response("a", closed)],
+        trade_pages=[response("a", fills), response("no volume", fills)],
+    )
+    assert rows_of(dossiers.leaderboard_reconciliation(spark, data_dir)) == [
+        ("a", 1, 10.0, 8.0, 12.0, 3.0, 2.0, 2.0, -7.0, 0.25),
+        ("no data", 2, 5.0, 1.0, *[None] * 6),
+        ("no volume", 3, None, 0.0, None, None, 2.0, None, None, None),
+    ]
