@@ -1,16 +1,18 @@
 """Extracting the main text of web pages by text-to-tag ratio (Weninger et al., 2010).
 
 Running text has many characters per tag, and menus have few. The ratio of each line is smoothed
-with a Gaussian and split into two clusters; the upper one marks where the content is. Density
-alone would lose an article's short lines and keep long reader comments, so two things are added:
-text that the markup itself calls furniture counts as none, and the strongest dense region is
-widened to the borders of the element that holds it, and to the dense boxes beside that element.
+with a Gaussian and split into two clusters, and the lines of the upper one select the regions that
+are content. A selected region is taken whole, since an article also has short lines.
+
+Reader comments are as dense as any article, so what the markup says about a line scales its ratio.
+Only elements that are furniture by definition, such as `nav`, bring it down to nothing.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +26,45 @@ _SIGMA_LINES = 1.0
 _RADIUS_LINES = 3
 _GAUSSIAN = np.exp(-0.5 * (np.arange(-_RADIUS_LINES, _RADIUS_LINES + 1) / _SIGMA_LINES) ** 2)
 
+# All ratios above this are equally surely prose, so one huge paragraph is no cluster of its own.
+_PROSE_RATIO = 200
+
 _MENU_LINK_SHARE = 0.6
 _MENU_LINES = 3
+_MENU_LABEL_CHARS = 25
 # A headline belongs to a region that starts within so many lines, and outweighs longer rivals.
 _HEADLINE_REACH = 3
 _HEADLINE_WEIGHT = 10
 
-# Elements, and words in a class, id or ARIA role, that mark what surrounds an article.
+# What is left of the ratio in a box with a name such as `comment-list`, in one whose name merely
+# has such a word, as `has-comments` does, and outside what the page declares to be its article.
+_NAMED_TRUST, _MENTIONED_TRUST, _UNDECLARED_TRUST = 0.005, 0.75, 0.01
+
+# Elements and ARIA roles that surround an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_ROLES = frozenset(
+    "alert banner complementary contentinfo dialog menu navigation search toolbar".split()
+)
+# Words in a class or id that hint at the same, and words that say nothing about a box's content.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "consent cookie cookies copyright dialog footer header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons container content global inner item "
+    "items left links list main outer page panel post posts primary reader right section site slot "
+    "stories text thread top unit user wrap wrapper".split()
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
-    """Add to every row the `text` that `main_text` finds in its whole `html`; null is empty."""
+    """Add to every row the `text` that `main_text` finds in its whole `html`; null is empty.
+
+    Every row is read alone, so repeated rows give repeated texts, and no rows give none.
+    """
 
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array(map(main_text, htmls.to_pylist()), pa.string())
@@ -62,74 +84,85 @@ def main_text(html: str) -> str:
     n_chars, n_link_chars, n_tags = np.array(
         [(len(line.text), line.n_link_chars, line.n_tags) for line in lines]
     ).T
-    furniture = _furniture(lines, blocks, n_chars)
-    weights = np.where(furniture, 0, n_chars - n_link_chars)
-    if not weights.any():
+    trust, doubted_box = _trust(lines, blocks, n_chars)
+    n_plain = np.maximum(n_chars - n_link_chars, 0)
+    ratios = trust * np.minimum(n_plain / np.maximum(n_tags, 1), _PROSE_RATIO)
+
+    # Gaps between regions keep smoothing from lifting a note that merely borders on the article.
+    holders = _holders(lines, blocks)
+    zones = list(zip(map(_region_of, holders), doubted_box))
+    places = offsets_of([1 + _RADIUS_LINES * (a != b) for a, b in pairwise(zones)])
+    dense = dense_lines(np.bincount(places, ratios))[places]
+    if not dense.any():
         return ""
-    ratios = weights / np.maximum(n_tags, 1)
+
     linked = n_link_chars > _MENU_LINK_SHARE * n_chars
-    chosen = _content_region(lines, blocks, weights, ratios, linked, furniture)
+    chosen = _content_regions(lines, holders, trust, dense, n_plain, linked)
+    chosen &= (doubted_box == 0) | (np.bincount(doubted_box, dense) > 0)[doubted_box]
+    chosen &= ~_menus(lines, holders, linked, chosen)
     return "\n".join(line.text for line, keep in zip(lines, chosen) if keep)
 
 
 def dense_lines(ratios: np.ndarray) -> np.ndarray:
     """True for the lines with text whose smoothed ratio falls into the upper of two clusters."""
-    smoothed = np.convolve(ratios, _GAUSSIAN)[_RADIUS_LINES:-_RADIUS_LINES] * (ratios > 0)
-    # The root keeps one huge paragraph from becoming a cluster of its own.
-    levels = np.sqrt(smoothed)
-    return levels >= _two_means_threshold(levels)
+    smoothed = np.convolve(ratios, _GAUSSIAN)[_RADIUS_LINES:-_RADIUS_LINES]
+    has_text = ratios > 0
+    return has_text & (has_text.any() and smoothed >= _two_means_threshold(smoothed[has_text]))
 
 
 def _two_means_threshold(values: np.ndarray) -> float:
-    """The least value of the upper cluster in the best split. The lower one always holds a zero."""
-    ordered = np.sort(np.append(values, 0))
-    n_lower = np.arange(1, len(ordered))
-    n_upper = n_lower[::-1]
-    sums = np.cumsum(ordered)
-    gaps = (sums[-1] - sums[:-1]) / n_upper - sums[:-1] / n_lower
-    return ordered[np.argmax(n_lower * n_upper * gaps**2) + 1]
-
-
-def _marks_of(block: Block) -> frozenset[str]:
-    """What a block's tag, class, id and role say that it is, as far as that is furniture."""
-    marks = _FURNITURE_TAGS & {block.tag}
-    if not block.attributes or block.tag in HEADINGS or block.tag in ("html", "body", "main"):
-        return marks
-    names = " ".join(block.attributes.get(name) or "" for name in ("class", "id", "role"))
-    return marks | _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+    """The least value of the upper cluster in the best split; the lower is centred on zero."""
+    falling = np.sort(values)[::-1]
+    return falling[np.argmax(np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1))]
 
 
-def _furniture(lines: list[Line], blocks: list[Block], n_chars: np.ndarray) -> np.ndarray:
-    """True for the lines that the markup itself sets apart from the article."""
+def _own_trust(block: Block, opens_with_heading: bool) -> float:
+    """The factor on a block's ratios that its own tag, role, class and id call for."""
+    if block.tag in _FURNITURE_TAGS or block.attributes.get("role") in _FURNITURE_ROLES:
+        return 0.0
+    if not block.attributes or block.tag in HEADINGS or block.tag in ("html", "body", "main"):
+        return 1.0
+    names = " ".join(block.attributes.get(name) or "" for name in ("class", "id")).split()
+    worded = [set(map(str.lower, _NAME_WORD.findall(name))) for name in names]
+    rests = [words - _FURNITURE_WORDS for words in worded if words & _FURNITURE_WORDS]
+    if any(rest <= _LAYOUT_WORDS for rest in rests):
+        return _NAMED_TRUST
+    # A piece of the text itself is usually named after its topic.
+    is_piece = opens_with_heading or block.tag in ("article", "section")
+    return _MENTIONED_TRUST if rests and not is_piece else 1.0
+
+
+def _trust(
+    lines: list[Line], blocks: list[Block], n_chars: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The factor on each line's ratio, and the innermost block that lowers it, by number, or 0."""
     chars_before = offsets_of(n_chars)
     headlines_before = offsets_of([line.block.tag == "h1" for line in lines])
-    not_heading = np.array([line.block.tag not in HEADINGS for line in lines])
+    is_heading = np.array([line.block.tag in HEADINGS for line in lines])
     around_main, block = set(), next(filter(_is_main, blocks), None)
     while block:
         around_main.add(block)
         block = block.parent
 
-    furniture, declared = np.zeros((2, len(lines)), bool)
-    dropped, in_article = set(), set()
-    for block in blocks:
-        if block.parent in dropped:
-            dropped.add(block)
-            continue
-        marks = _marks_of(block)
+    trust, doubted_box = np.ones(len(lines)), np.zeros(len(lines), int)
+    declared, in_article = np.zeros(len(lines), bool), set()
+    for number, block in enumerate(blocks):
+        factor = _own_trust(block, is_heading[block.first])
         has_headline = headlines_before[block.end] > headlines_before[block.first]
         holds_most = 2 * (chars_before[block.end] - chars_before[block.first]) > chars_before[-1]
-        # A form around the whole page, or a layout "with-sidebar", is no furniture itself.
+        # A form around the whole page is no furniture itself.
         wraps_page = block in around_main or has_headline and holds_most
-        if marks == {"header"} and block.parent in in_article:
-            furniture[block.span] |= not_heading[block.span]
-        elif marks and not wraps_page and not (block.tag == "article" and has_headline):
-            furniture[block.span] = True
-            dropped.add(block)
+        if block.tag == "header" and block.parent in in_article:
+            bylines = block.first + np.flatnonzero(~is_heading[block.span])
+            trust[bylines], doubted_box[bylines] = 0, number
         elif _is_main(block) or block.tag == "article" and has_headline:
-            declared[block.span] = True
+            declared[block.span] = trust[block.first] > _NAMED_TRUST
+        elif factor < 1 and not wraps_page:
+            trust[block.span] = np.minimum(trust[block.span], factor)
+            doubted_box[block.span] = number
         if block.tag == "article" or _is_main(block) or block.parent in in_article:
             in_article.add(block)
-    return furniture | ~declared if declared.any() else furniture
+    return trust * np.where(declared | ~declared.any(), 1, _UNDECLARED_TRUST), doubted_box
 
 
 def _is_main(block: Block) -> bool:
@@ -154,72 +187,71 @@ def _region_of(box: Block) -> Block | tuple:
     return (box.parent, box.tag, name) if splits_text else box
 
 
-def _parent_of(box: Block) -> Block | None:
-    """The element whose other boxes may go on with a box's text. An article is whole as it is."""
-    if box.tag == "article":
-        return None
+def _parent_of(box: Block) -> Block:
+    """The element whose other boxes may go on with a box's text."""
     outer = box
     while outer.span == box.span and outer.tag not in ("html", "body"):
         outer = outer.parent
     return outer
 
 
-def _content_region(
+def _content_regions(
     lines: list[Line],
-    blocks: list[Block],
-    weights: np.ndarray,
-    ratios: np.ndarray,
+    holders: list[Block],
+    trust: np.ndarray,
+    dense: np.ndarray,
+    n_plain: np.ndarray,
     linked: np.ndarray,
-    furniture: np.ndarray,
 ) -> np.ndarray:
-    """True for the lines of the region with the most dense text, and of its dense siblings."""
-    dense = dense_lines(ratios)
-    dense_chars = weights * dense
-    holders = _holders(lines, blocks)
+    """True from the headline through the region with the most dense text and its dense siblings."""
     regions = [_region_of(box) for box in holders]
     votes: Counter = Counter()
-    for place in np.flatnonzero(dense_chars):
-        votes[regions[place]] += dense_chars[place]
-    headlines = [i for i, line in enumerate(lines) if line.block.tag == "h1" and not furniture[i]]
+    for place in np.flatnonzero(dense):
+        votes[regions[place]] += trust[place] * n_plain[place]
+    headlines = [i for i, line in enumerate(lines) if line.block.tag == "h1"]
+    headlines = [place for place in headlines if trust[place] > _UNDECLARED_TRUST]
     near = [regions[place : place + _HEADLINE_REACH + 1] for place in headlines]
     for region in {next(filter(votes.get, following), None) for following in near} - {None}:
         votes[region] *= _HEADLINE_WEIGHT
     best = max(votes, key=votes.get)
-
     own = np.array([region == best for region in regions])
     first_box, last_box = (holders[place] for place in np.flatnonzero(own)[[0, -1]])
-    in_paragraph = np.array([line.block.tag not in BOXES for line in lines])
+
     chosen = np.zeros(len(lines), bool)
     if first_box.tag in ("html", "body"):
         # No element sets the content apart, so it ends where its paragraphs and density do.
-        sure = np.flatnonzero(own & ~linked & (in_paragraph | dense))
-        chosen[sure.min(initial=len(lines)) : sure.max(initial=0) + 1] = True
+        chosen = own & ~linked & (dense | [line.block.tag not in BOXES for line in lines])
     else:
         chosen[first_box.first : last_box.end] = True
 
-    # Smoothing also lifts a note that merely borders on the article. So a sibling has to be dense
-    # by its own ratios, unless it is a lead, between the headline and the region.
-    levels = np.sqrt(ratios)
-    telling = levels >= _two_means_threshold(levels)
-    start = own.argmax()
-    telling[max((place for place in headlines if place <= start), default=start) : start] = True
+    # Boxes nested deeper look like unmarked comments, and another article is another story.
     parent = _parent_of(first_box)
-    for place in np.flatnonzero(dense & telling & ~linked & ~chosen):
+    for place in np.flatnonzero(dense & ~linked & ~chosen):
         box = holders[place]
         if box is parent:
             chosen[place] = True
-        elif parent and box.parent is parent and box.tag != "article":
+        elif box.parent is parent and box.tag != "article":
             chosen[box.span] = True
-    kept = np.flatnonzero(chosen)
-    chosen[kept.min(initial=len(lines)) : kept.max(initial=0)] = True
-
     if not chosen[headlines].any():
         start = chosen.argmax()
         chosen[[place for place in headlines if 0 < start - place <= _HEADLINE_REACH]] = True
-    return chosen & ~furniture & ~_menus(linked, in_paragraph)
+    kept = np.flatnonzero(chosen)
+    chosen[kept.min(initial=len(lines)) : kept.max(initial=0)] = True
+    return chosen
 
 
-def _menus(linked: np.ndarray, in_paragraph: np.ndarray) -> np.ndarray:
-    """True for lines of links that stand outside the paragraphs, or several in a row."""
+def _menus(
+    lines: list[Line], holders: list[Block], linked: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
+    """True for lines of links outside the paragraphs, and rows of short ones at the text's ends.
+
+    A list of links within an `article`, or between its paragraphs, is part of the text.
+    """
     run = np.cumsum(~linked)
-    return linked & (~in_paragraph | (np.bincount(run, linked)[run] >= _MENU_LINES))
+    n_links = np.bincount(run, linked)[run]
+    n_chars = np.bincount(run, linked * [len(line.text) for line in lines])[run]
+    n_before = np.cumsum(chosen & ~linked)
+    at_an_end = (n_before == 0) | (n_before == n_before[-1])
+    is_row = (n_links >= _MENU_LINES) & (n_chars <= _MENU_LABEL_CHARS * n_links) & at_an_end
+    is_row &= [box.tag != "article" for box in holders]
+    return linked & (is_row | [line.block.tag in BOXES for line in lines])

@@ -1,14 +1,20 @@
 """Extraction on pages that are made up for the tests."""
 
+import math
+import re
+from html import unescape
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from oddslens.llm import html_text
 from oddslens.llm.html_text import dense_lines, main_text, with_main_text
 from tests.building import frame
 from tests.comparing import rows_of
-from tests.llm.corpus import prose, text_of
+from tests.llm.corpus import prose, text_of, with_clashes
 
 TITLE = "A headline"
 PARAGRAPHS = [text_of(prose(1, 60)), "Short.", text_of(prose(2, 45)), "The end."]
@@ -72,6 +78,58 @@ def test_an_article_split_over_sibling_boxes_is_kept_whole(boxes, around):
     assert main_text(f"<body><div>{LINKS}</div>{article}{after}</body>") == ARTICLE
 
 
+SOURCES = "<ul>" + "".join(f'<li><a href="/{n}">Source {n}</a>' for n in "abc") + "</ul>"
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        '<article class="post has-comments"><h2>Title</h2><p>{0}</p><p>{2}</p></article>',
+        '<h1>Title</h1><div class="post category-social"><p>{0}</p><p>{2}</p></div>',
+        """<article><h1>Title</h1><p>{0}</p><section id="social-policy"><h2>Policy</h2><p>{1}</p>
+        </section><section id="related-work"><p>{2}</p><p>{3}</p></section></article>""",
+        "<article><h1>Title</h1><p>{0}</p><p>{2}</p>{sources}</article>",
+        "<div><h1>Title</h1><p>{0}</p>{sources}<p>{2}</p></div>",
+    ],
+)
+def test_neither_a_word_in_a_name_nor_a_list_of_sources_costs_article_text(article):
+    article = article.format(*PARAGRAPHS, sources=SOURCES)
+    expected = [text for text in re.split("<[^>]*>", article) if text.strip()]
+    assert main_text(f"<div>{LINKS}</div>{article}<div>Imprint</div>").split("\n") == expected
+
+
+@pytest.mark.parametrize("constant", [True, False])
+def test_the_layouts_go_wrong_if_density_is_ignored(monkeypatch, constant):
+    monkeypatch.setattr(html_text, "dense_lines", lambda ratios: np.full(len(ratios), constant))
+    assert all(main_text(f"<body>{layout}</body>") != ARTICLE for layout in [*LAYOUTS.values()][:3])
+
+
+def test_every_sample_page_gives_its_article(medium):
+    for html in pq.read_table(f"{medium}/pages.parquet")["html"].to_pylist():
+        article = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        blocks = (re.sub("<[^>]*>", "", block) for block in re.split("<(?:p|br|/h1)>", article))
+        expected = filter(None, (" ".join(unescape(block).split()) for block in blocks))
+        assert main_text(html) == "\n".join(expected)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_smoothing_and_clustering_equal_a_plain_version(seed):
+    random = np.random.default_rng(seed)
+    ratios = random.exponential(50, 30) * (random.random(30) < 0.6)
+    smoothed = {
+        i: sum(math.exp(-((i - j) ** 2) / 2) * r for j, r in enumerate(ratios) if abs(i - j) <= 3)
+        for i in np.flatnonzero(ratios)
+    }
+
+    def squared_error(threshold):
+        centre = np.mean([value for value in smoothed.values() if value >= threshold])
+        return sum((value - centre * (value >= threshold)) ** 2 for value in smoothed.values())
+
+    best = min(smoothed.values(), key=squared_error)
+    expected = [i for i, value in smoothed.items() if value >= best]
+    assert np.flatnonzero(dense_lines(ratios)).tolist() == expected
+
+
 def test_without_any_hint_the_text_to_tag_ratio_decides():
     tagged = "".join(f"<p><i><b>{word}</b></i></p>" for word in prose(6, 300))
     assert main_text(f"<div>{tagged}</div>{LINKS}<div>{BODY}</div>") == "\n".join(PARAGRAPHS)
@@ -91,6 +149,7 @@ def test_smoothing_lifts_a_short_line_between_long_ones_but_not_one_among_menus(
         ("<p>un<b>bro</b>ken <a href=x>link</a>, and some more", "unbroken link, and some more"),
         ("<b><p>one</b> two<p>three", "one two\nthree"),
         ("<p>seen<span hidden>no</span><!-- no --><i style='display: none'>no</i></p>", "seen"),
+        ("<div class=comment><p>all there is</div>", "all there is"),
         ("<p>cut off</p><a href='/never", "cut off"),
         ("<p>open script</p><script>if (a < b) {", "open script"),
         ("<![odd[ x ]]><p>after</p>", "after"),
@@ -119,6 +178,8 @@ def test_any_tag_soup_gives_trimmed_lines(pieces):
 def test_every_row_gets_its_whole_text(spark):
     long = [f"{number} {NOTE}" for number in range(20_000)]
     rows = [(1, None, "old"), (2, BODY, None), (2, BODY, None), (None, "<p>".join(["", *long]), "")]
-    found = with_main_text(frame(spark, "page_id bigint, html string, text string", rows))
+    pages = with_clashes(frame(spark, "page_id bigint, html string, text string", rows))
+    found = with_main_text(pages)
+    assert found.columns == pages.columns
     twice = [(2, "\n".join(PARAGRAPHS))] * 2
     assert rows_of(found, "page_id", "text") == [(1, ""), *twice, (None, "\n".join(long))]
