@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
@@ -25,6 +26,10 @@ from oddslens.llm.batches import balanced_batches, pieces_of, utf8
 
 _SPLIT_BYTES = 8 << 20
 _ENCODE_BYTES = 16 << 10
+_PART_CHARS = 8 << 10
+# More than any special string is long.
+_CONTEXT_CHARS = 64
+_WORD_END = re.compile(r"[^\W_](?=\W)|\S(?=\s)")
 
 # How vocabularies write a space: as it is, as byte-level BPE does, and as SentencePiece does.
 _TOKEN_ACROSS_SPACE = re.compile("[^ Ġ▁][ Ġ▁]")
@@ -36,6 +41,7 @@ class _Encoder:
     """A loaded tokenizer. `adds_space` says that it puts a space before every text by itself."""
 
     lengths: Callable[[list[str]], list[int]]
+    ids: Callable[[str], list[int]]
     vocabulary: Callable[[], list[str]]
     adds_space: bool
 
@@ -46,7 +52,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     The tokenizer is a `.json` file of the tokenizers library or a SentencePiece `.model`, and is
     sent to the executors from here. Nothing is added, truncated or padded, and special strings in
     a text count as the library has it by default. A tokenizer whose tokens may cross a space gets
-    whole texts.
+    whole texts. Every row is counted alone, so repeated rows count alike, and no rows give none.
     """
     path = Path(tokenizer_path)
     if path.suffix not in _LOADERS:
@@ -73,13 +79,17 @@ def _load_json(definition: bytes) -> _Encoder:
     def lengths(texts: list[str]) -> list[int]:
         return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
-    return _Encoder(lengths, lambda: list(tokenizer.get_vocab()), adds_space=False)
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return _Encoder(lengths, ids, lambda: list(tokenizer.get_vocab()), adds_space=False)
 
 
 def _load_sentencepiece(definition: bytes) -> _Encoder:
     model = sentencepiece.SentencePieceProcessor(model_proto=definition)
     return _Encoder(
         lambda texts: list(map(len, model.encode(texts, num_threads=1))),
+        model.encode,
         lambda: model.id_to_piece(list(range(len(model)))),
         adds_space=True,
     )
@@ -107,8 +117,31 @@ def _count_by_pieces(encoder: _Encoder, texts: pa.Array) -> np.ndarray:
     starts = np.insert(cuts + encoder.adds_space, first_cut[:-1], borders[:-1])
     ends = np.insert(cuts, first_cut[1:], borders[1:])
     pieces = pieces_of(data, starts, ends, np.arange(len(starts))).dictionary_encode()
-    lengths = _count_whole(encoder, pieces.dictionary)[pieces.indices.to_numpy()]
-    return np.diff(offsets_of(lengths)[first_cut + np.arange(len(borders))])
+    is_long = pc.binary_length(pieces.dictionary).to_numpy() > _ENCODE_BYTES
+    lengths = np.empty(len(is_long), np.int64)
+    lengths[~is_long] = _count_whole(encoder, pieces.dictionary.filter(~is_long))
+    for place in np.flatnonzero(is_long):
+        lengths[place] = _count_long(encoder, pieces.dictionary[place].as_py())
+    ends = offsets_of(lengths[pieces.indices.to_numpy()])
+    return np.diff(ends[first_cut + np.arange(len(borders))])
+
+
+def _count_long(encoder: _Encoder, text: str) -> int:
+    """Count a long stretch without spaces, cut where a word meets a line break or punctuation.
+
+    A cut is made only where the text beyond it changes no token before it. Each part is encoded
+    behind the end of the one before it, whose tokens are then taken off again, so that nothing is
+    added to its start. A single endless word has no such place, and is encoded whole.
+    """
+    n_tokens, start, n_lead_tokens, place = 0, 0, 0, _PART_CHARS
+    while border := _WORD_END.search(text, place):
+        place = border.end()
+        lead_start = max(0, place - _CONTEXT_CHARS)
+        lead = encoder.ids(text[lead_start:place])
+        if encoder.ids(text[lead_start : place + _CONTEXT_CHARS])[: len(lead)] == lead:
+            n_tokens += encoder.lengths([text[start:place]])[0] - n_lead_tokens
+            start, n_lead_tokens, place = lead_start, len(lead), place + _PART_CHARS
+    return n_tokens + encoder.lengths([text[start:]])[0] - n_lead_tokens
 
 
 def _safe_spaces(data: np.ndarray, borders: np.ndarray) -> np.ndarray:

@@ -1,13 +1,16 @@
 """Token counts equal what the tokenizer's own library gives for the whole text."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from oddslens.llm import token_counts as counting
 from oddslens.llm.queries import token_counts
 from oddslens.llm.tables import read_table
 from oddslens.llm.token_counts import with_token_counts
@@ -43,6 +46,23 @@ def test_counts_equal_the_library_on_awkward_texts_and_odd_rows(spark, folder, n
     assert in_order(found.select("doc_id", "n_tokens", "row").collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_long_texts_without_spaces_are_counted_exactly_in_small_parts(folder, name, monkeypatch):
+    monkeypatch.setattr(counting, "_PART_CHARS", 20)
+    path, random, longest = folder / name, Random(0), []
+    alphabets = [["word\n", "Two\t", "3.5\r\n"], "今天天气很好我们去公园，。", [p for p in PIECES if p != " "]]
+    texts = ["".join(random.choices(pieces, k=20_000)) for pieces in alphabets]
+    encoder = counting._LOADERS[path.suffix](path.read_bytes())
+
+    def lengths(some):
+        longest.append(max(map(len, some), default=0))
+        return encoder.lengths(some)
+
+    found = counting._count_by_pieces(replace(encoder, lengths=lengths), pa.array(texts))
+    assert found.tolist() == list(map(counter_for(path), texts))
+    assert max(longest) < 500
+
+
 def test_tokens_across_spaces_are_not_split_and_saved_limits_are_lifted(spark, folder, tmp_path):
     tokenizer = Tokenizer.from_file(str(folder / "byte_bpe_50k.json"))
     tokenizer.add_tokens(["rain or shine"])
