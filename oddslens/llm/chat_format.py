@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddslens.llm.columns import or_empty
-from oddslens.operators.joins import broadcast_if_small, with_keys
+from oddslens.operators.joins import broadcast_within_limit, with_keys, without_keys
+from oddslens.operators.running import row_number, with_running
+from oddslens.sources.storage import materialize, materialize_counted
 
 START, MESSAGE, NEXT, END = "<|start|>", "<|message|>", "<|next|>", "<|end|>\n"
 
@@ -50,36 +52,37 @@ def format_conversations(
     """Format `(conv_id, turn, role, text)` rows as `(conv_id, part, formatted, loss_spans)`.
 
     `loss_spans` is the loss mask: `(start, length)` in code points from 0, for each text of
-    `trained_role`. A runaway conversation comes in several parts, by `turn` divided by
-    `turns_per_part`, so that no task gathers all of it. In order, they make its transcript.
+    `trained_role`. A conversation of over `turns_per_part` rows comes in several parts of at most
+    so many, so that no task gathers all of it. In order from 0, they make its transcript.
+
     A part that goes on with the last block of the one before it begins with `<|next|>`, and has
-    that block's role in one more column, `open_role`, which is otherwise null. The turn numbers
-    are scanned at once, to see whether any conversation has such borders.
+    that block's role in one more column, `open_role`, which is otherwise null. The rows are counted
+    at once, to see whether any conversation is so long.
 
-    A null role or text is empty. Turns without a number come last, in a part whose number is null.
-    Ties go by role and then text, and a repeated row is a turn of its own. Rows without a
-    `conv_id` form one conversation. Other columns are ignored.
+    A null role or text is empty. Turns without a number come last. Ties go by role and then text,
+    and a repeated row is a turn of its own. Rows without a `conv_id` form one conversation. Other
+    columns are ignored, and no turns give no rows.
     """
-    turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    placed = turns.select("conv_id", part, turn.alias("turn"))
-    gathered = (
-        _with_borders(placed)
-        .groupBy("conv_id", "part")
-        .agg(
-            F.sort_array(F.collect_list("turn")).alias("turns"),
-            F.max("open_role").alias("open_role"),
-            F.max("left_open").alias("left_open"),
-        )
-    )
-    blocks, opened = F.col("blocks"), F.isnotnull("open_role")
-    return gathered.withColumn("blocks", _merged(F.col("turns"))).select(
-        "conv_id",
-        "part",
-        _rendered(blocks, opened, F.col("left_open")).alias("formatted"),
-        _spans_of(blocks, opened, trained_role).alias("loss_spans"),
-        "open_role",
-    )
+    whole, parts = formatted_apart(turns, trained_role, turns_per_part)
+    return whole if parts is None else whole.union(parts)
+
+
+def formatted_apart(
+    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
+) -> tuple[DataFrame, DataFrame | None]:
+    """As `format_conversations`: those of one part, and the parts of any others."""
+    texts = [or_empty(name).alias(name) for name in ("role", "text")]
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", *texts).alias("turn")
+    counts = turns.groupBy("conv_id").count()
+    long_ids, n_long = materialize_counted(counts.where(F.col("count") > turns_per_part))
+    long_ids, turns = broadcast_within_limit(long_ids, n_long), turns.select("conv_id", turn)
+    no_role = F.lit(None).cast("string")
+    alone = {"part": F.lit(0).cast("bigint"), "open_role": no_role, "left_open": F.lit(False)}
+    if not n_long:
+        return _formatted(turns.withColumns(alone), trained_role), None
+    short, long = (pick(turns, long_ids, ["conv_id"]) for pick in (without_keys, with_keys))
+    parts = _formatted(_in_parts(long, turns_per_part), trained_role)
+    return _formatted(short.withColumns(alone), trained_role), parts
 
 
 def read_turns(formatted: Column, open_role: Column | None = None) -> Column:
@@ -108,22 +111,37 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
-def _with_borders(placed: DataFrame) -> DataFrame:
-    """Add a row without a turn to each part of a long conversation, for the runs that cross over.
+def _formatted(placed: DataFrame, trained_role: str) -> DataFrame:
+    gathered = placed.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+        F.max("open_role").alias("open_role"),
+        F.max("left_open").alias("left_open"),
+    )
+    blocks, opened = F.col("blocks"), F.isnotnull("open_role")
+    return gathered.withColumn("blocks", _merged(F.col("turns"))).select(
+        "conv_id",
+        "part",
+        _rendered(blocks, opened, F.col("left_open")).alias("formatted"),
+        _spans_of(blocks, opened, trained_role).alias("loss_spans"),
+        "open_role",
+    )
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Count long conversations off into parts, whatever their turns' own numbers.
 
-    Only roles and numbers are shuffled for this, and nothing if all turns lie in the first part.
+    Each part gets one more row, without a turn, for the runs that cross its borders.
     """
-    outside = placed.where(~F.col("part").eqNullSafe(0)).select("conv_id")
-    if outside.isEmpty():
-        no_role = F.lit(None).cast("string")
-        return placed.withColumns({"open_role": no_role, "left_open": F.lit(False)})
-    roles = placed.select("conv_id", "part", F.struct("turn.turn", "turn.role").alias("turn"))
-    ends = (
-        with_keys(roles, broadcast_if_small(outside.distinct()), ["conv_id"])
-        .groupBy("conv_id", "part")
-        .agg(F.min("turn")["role"].alias("first"), F.max("turn")["role"].alias("last"))
+    # In a struct, a missing id is a key that can be sliced like any other.
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    numbered = with_running(keyed, ["conversation"], ["turn"], place=row_number())
+    part = F.floor((F.col("place") - 1) / turns_per_part).alias("part")
+    placed = materialize(numbered.select("conv_id", part, "turn"))
+    role_at = F.struct("turn.unnumbered", "turn.turn", "turn.role")
+    ends = placed.groupBy("conv_id", "part").agg(
+        F.min(role_at)["role"].alias("first"), F.max(role_at)["role"].alias("last")
     )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"))
+    in_order = Window.partitionBy("conv_id").orderBy("part")
     first, last = F.col("first"), F.col("last")
     borders = ends.select(
         "conv_id",

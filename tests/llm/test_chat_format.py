@@ -1,10 +1,13 @@
 """Formatted conversations read back exactly. All turns are made up for the tests."""
 
+import hashlib
 import re
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from oddslens.llm.chat_digests import transcript_digests
 from oddslens.llm.chat_format import CONTROL_STRINGS, format_conversations, masked_texts, read_turns
 from oddslens.llm.tables import SCHEMAS
 from tests.building import frame
@@ -57,7 +60,7 @@ def test_nulls_ties_repeats_and_a_very_long_text(spark):
     rows = [(None, None, "x", long), (None, 1, "assistant", None), (None, 0, None, "c")]
     rows += [(None, 0, "user", text) for text in "baa"]
     parts = read_back(formatted(spark, rows))
-    assert [(part.conv_id, part.part) for part in parts] == [(None, 0), (None, None)]
+    assert [(part.conv_id, part.part) for part in parts] == [(None, 0)]
     assert [tuple(turn) for part in parts for turn in part.turns] == expected
 
 
@@ -70,7 +73,7 @@ def test_a_runaway_conversation_comes_in_bounded_parts(spark):
 
 def test_a_run_of_one_role_stays_one_block_across_parts(spark):
     rows = [(1, 1023, "user", "a"), (1, 1024, "user", "b"), (1, 9000, "user", "c")]
-    parts = formatted(spark, [*rows, (1, None, "user", "d")]).orderBy(F.asc_nulls_last("part"))
+    parts = formatted(spark, [*rows, (1, None, "user", "d")], turns_per_part=1).orderBy("part")
     assert "".join(part.formatted for part in parts.collect()) == (
         "<|start|>user<|message|>a<|next|>b<|next|>c<|next|>d<|end|>\n"
     )
@@ -90,6 +93,21 @@ def test_the_size_of_the_parts_changes_neither_text_nor_mask(spark):
         assert [text for part in own for text in part.loss] == talk.loss
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_countless_unnumbered_and_tied_turns_come_in_bounded_parts_with_one_digest(spark):
+    talk = [(("assistant", "user")[i // 25_000 % 2], f"{i // 2:05}") for i in range(100_000)]
+    rows = [(None, 7 if i < 50_000 else None, *turn) for i, turn in enumerate(talk)]
+    turns = frame(spark, SCHEMAS["conversations"], [*rows[::-1], (1, 0, "user", "short")])
+    parts = format_conversations(turns).where("conv_id IS NULL")
+    n_turns = F.regexp_count("formatted", F.lit(r"<\|(message|next)\|>"))
+    assert [n for (n,) in parts.orderBy("part").select(n_turns).collect()] == [1024] * 97 + [672]
+
+    found = transcript_digests(turns, turns_per_part=64).where("conv_id IS NULL").first()
+    transcript = "".join(f"{role}\n{text}\n" for role, text in talk)
+    assert found.turns_sha256 == hashlib.sha256(transcript.encode()).hexdigest()
+    assert (found.n_turns, found.loss_chars) == (100_000, 250_000)
+
+
 def test_formatting_is_one_shuffle_without_python(spark):
     plan = plan_of(formatted(spark, [(1, 0, "user", "a")]), "simple")
     assert plan.count("Exchange") <= 1
