@@ -1,7 +1,8 @@
 """Preparing text corpora for training language models.
 
-Every operator takes and returns DataFrames. It keeps the caller's other columns, and replaces any
-that have the name of one of its results.
+Every operator takes and returns DataFrames. One named `with_...`, `drop_...` or `remove_...` keeps
+the caller's other columns, and replaces any that have the name of one of its results. The others
+return reports of their own. No rows give no rows.
 """
 
 import sys

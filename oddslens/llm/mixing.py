@@ -6,48 +6,59 @@ domains. Projected gradient descent finds rates between 0 and a maximum that min
     sum over domains of (expected tokens - target tokens)² / tokens available.
 
 Sources can have targets in the same sum: a document's known source is one more membership, of 1.
+
 Steps are measured per token, so a document's step depends on its memberships alone, and a step
-divided by their sum can never overshoot. The whole fit is then one short vector per step: any task
-can replay it, and no table of rates is rewritten or joined.
+divided by their sum can never overshoot. The whole fit is then one number per step for each domain
+and source: any task can replay it, and no table of rates is rewritten. The few domains travel with
+the tasks. The sources, which may be millions of hosts, stay in a table that is joined.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.llm.arrays import flat, rows_as_lists
 from oddslens.llm.batches import balanced_batches, records
-from oddslens.llm.columns import with_fields
+from oddslens.llm.columns import free_name, with_fields
 from oddslens.llm.domains import DomainClassifier
+from oddslens.operators.joins import broadcast_within_limit
+from oddslens.session import tasks_for
 from oddslens.sources.storage import store
 
 logger = logging.getLogger(__name__)
 
-# Fitting ends when a step moves no domain's total by more than this share of the budget.
-_TOLERANCE = 1e-4
+MAX_RATE = 4.0
+MAX_STEPS = 60
+
+# Fitting ends when a step moves all totals together by less than this share of the budget.
+_TOLERANCE = 3e-4
+_MEMBERS_PER_TASK = 50_000
+# So many steps of a source take as much room as one narrow row.
+_STEPS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, with the tokens that each domain, and then each source, should and will get.
+    """Fitted rates, with the tokens that each domain should and will get.
 
-    `sources` is empty if they have no targets. Otherwise it ends with None, for rows without one.
+    `steps` has a row per step and a column per domain. If sources have targets, `sources` holds the
+    `steps` of each `source`, and its `available`, `target` and `expected` tokens.
     """
 
     classifier: DomainClassifier
-    sources: list[str | None]
-    steps: list[np.ndarray]
     max_rate: float
-    target_tokens: np.ndarray
-    expected_tokens: np.ndarray
+    steps: np.ndarray
+    sources: DataFrame | None = None
+    n_sources: int = 0
+    target_tokens: np.ndarray | None = None
+    expected_tokens: np.ndarray | None = None
 
 
 def fit_mixture(
@@ -55,55 +66,56 @@ def fit_mixture(
     classifier: DomainClassifier,
     weights: Mapping[str, float],
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
-    max_steps: int = 60,
+    max_rate: float = MAX_RATE,
+    max_steps: int = MAX_STEPS,
     source_weights: Mapping[str, float] | None = None,
+    other_source_weight: float | None = None,
 ) -> Mixture:
     """Fit rates under which the domains share `total_tokens` by their `weights`.
 
     Tokens are words, and the budget is the size of the corpus unless given. A domain without a
-    weight should get nothing. A weight for a domain that the classifier lacks is shared out among
-    the rest; if none is left, every rate is 1. Targets that `max_rate` puts out of reach are met
-    as nearly as they can be, with a warning.
+    weight keeps its present share; to drop one, give it 0. The others share the rest by their
+    weights, of which those of absent domains are ignored. Targets that `max_rate` or `max_steps`
+    put out of reach are met as nearly as they can be, with a warning.
 
-    With `source_weights`, the values of the column `source` share the same tokens by the same
-    rules. Rows without a source keep their share. If only the domains or only the sources are left
-    with a weight, the others keep their shares.
+    The values of the column `source` share the same tokens by the same rules if there are
+    `source_weights`, or an `other_source_weight` for those without one. Rows without a source keep
+    their share. Repeated rows count as often as they occur, and with no tokens every rate is 1.
     """
-    if min([*weights.values(), *(source_weights or {}).values()], default=0) < 0:
+    source_weights = source_weights or {}
+    if min([*weights.values(), *source_weights.values(), other_source_weight or 0]) < 0:
         raise ValueError("a weight cannot be negative")
-    rating = _rating(classifier, [], [], max_rate).alias("rated")
-    rated = docs.select(rating, _source(bool(source_weights)))
-    members = store(rated.select("rated.n_tokens", "rated.posteriors", "source"))
-    sources = [*source_names(members), None] if source_weights else []
-    n_domains = len(classifier.domains)
-    steps: list[np.ndarray] = []
-    expected = available = _expected_tokens(members, n_domains, sources, steps, max_rate)
-    of_domains, of_sources = np.split(available, [n_domains])
-    shares = np.array([weights.get(domain, 0) for domain in classifier.domains], float)
-    named = np.array([source_weights.get(name, 0) for name in sources[:-1]]) * (of_sources[:-1] > 0)
-    if not (shares.any() or named.any()) or not available.any():
-        return Mixture(classifier, sources, steps, max_rate, available, available)
-
-    budget = max(of_domains.sum(), of_sources.sum()) if total_tokens is None else total_tokens
-    if named.any():
-        of_sources = np.append(of_sources[:-1].sum() * named / named.sum(), of_sources[-1])
-    splits = [split for split in (shares if shares.any() else of_domains, of_sources) if len(split)]
-    targets = np.concatenate([budget * split / split.sum() for split in splits])
+    by_source = bool(source_weights) or other_source_weight is not None
+    mixture = Mixture(classifier, max_rate, np.empty((0, len(classifier.domains))))
+    source = (F.col("source") if by_source else F.lit(None)).cast("string").alias("source")
+    members = _rated(docs.select("text", source), mixture)
+    members = store(members.select("n_tokens", "posteriors", "source"))
+    members = members.coalesce(tasks_for(docs.sparkSession, members.count(), _MEMBERS_PER_TASK))
+
+    totals = store(_expected_tokens(members, mixture))
+    n_tokens, n_sources, *available = totals.agg(*_sums(mixture, F.lit(1))).fillna(0).first()
+    expected = available = np.array(available, float)
+    n_splits = bool(classifier.domains) + by_source
+    if not (n_tokens and n_splits):
+        return replace(mixture, target_tokens=available, expected_tokens=available)
+    budget = n_tokens if total_tokens is None else total_tokens
+    targets = _domain_targets(classifier.domains, available, weights) * budget / n_tokens
+    if by_source:
+        sources = _with_targets(totals, source_weights, other_source_weight, budget / n_tokens)
+        mixture = replace(mixture, sources=store(sources), n_sources=n_sources)
+
     for _ in range(max_steps):
-        steps.append((targets - expected) / np.maximum(available, 1) / len(splits))
-        before, expected = expected, _expected_tokens(members, n_domains, sources, steps, max_rate)
-        if np.abs(expected - before).max() <= _TOLERANCE * budget:
+        step = (targets - expected) / np.maximum(available, 1) / n_splits
+        before = expected
+        mixture, expected, sources_moved = _stepped(mixture, members, step, n_splits)
+        if np.abs(expected - before).sum() + sources_moved <= _TOLERANCE * budget:
             break
-    if np.abs(expected - targets).max() > 0.01 * budget:
-        reached = list(zip([*classifier.domains, *sources], expected.round().tolist()))
-        logger.warning("the target weights are out of reach; the tokens will be %s", reached)
-    return Mixture(classifier, sources, steps, max_rate, targets, expected)
-
-
-def source_names(docs: DataFrame) -> list[str]:
-    """The values of the column `source` other than null, in order."""
-    return sorted(name for (name,) in docs.select(_source(True)).dropna().distinct().collect())
+    missed = np.abs(expected - targets).sum()
+    if by_source:
+        missed += mixture.sources.agg(F.sum(F.abs(F.col("target") - F.col("expected")))).first()[0]
+    if missed > 0.02 * budget:
+        logger.warning("the target weights are out of reach, by %d tokens in all", missed)
+    return replace(mixture, target_tokens=targets, expected_tokens=expected)
 
 
 def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -111,81 +123,134 @@ def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
     `n_copies` is the rate, rounded up or down by a hash of the seed, id and text so that it is
     right on average. Reruns and repeated rows therefore draw alike. A text that is null or has no
-    words is rated by the classifier's priors.
+    words is rated by the classifier's priors, and a row of an unknown source by its text alone.
     """
-    rating = _rating(mixture.classifier, mixture.sources, mixture.steps, mixture.max_rate)
-    rated = with_fields(docs, rating)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 32) / (1 << 32)
-    return rated.withColumn("n_copies", F.floor(F.col("rate") + draw).cast("int"))
+    return _rated(docs, mixture).withColumn("n_copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
 def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """The mixed corpus: each document as often as it is drawn, numbered from 0 in `copy`."""
-    whole = docs.select("doc_id", "text", _source(bool(mixture.sources)), F.struct("*").alias("row"))
+    needed = ["doc_id", "text"] + ["source"] * (mixture.sources is not None)
+    whole = docs.select(*needed, F.struct("*").alias("row"))
     copies = F.posexplode(F.array_repeat(F.lit(True), "n_copies")).alias("copy", "drawn")
     drawn = with_rates(whole, mixture, seed).select("row", copies)
     return drawn.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
 
 
-def _source(has_targets: bool) -> Column:
-    """Each row's source as text. Without targets for sources, the column need not exist."""
-    return (F.col("source") if has_targets else F.lit(None)).cast("string").alias("source")
-
+def _domain_targets(
+    domains: list[str], available: np.ndarray, weights: Mapping[str, float]
+) -> np.ndarray:
+    """The available tokens, dealt anew among the domains that have a weight."""
+    is_listed = np.array([domain in weights for domain in domains], bool) & (available >= 1)
+    shares = np.array([weights.get(domain, 0) for domain in domains], float) * is_listed
+    dealt = available[is_listed].sum() * shares / (shares.sum() or 1)
+    targets = np.where(is_listed, dealt, available)
+    return targets * available.sum() / (targets.sum() or 1)
+
+
+def _with_targets(
+    totals: DataFrame, weights: Mapping[str, float], other_weight: float | None, scale: float
+) -> DataFrame:
+    """The table of sources before the first step, with targets by the rule of `_domain_targets`."""
+    given = [(name, float(weight)) for name, weight in weights.items()]
+    given = totals.sparkSession.createDataFrame(given, "source string, weight double")
+    available, weight = F.col("expected"), F.col("weight")
+    can_be_weighed = F.isnotnull("source") & (available > 0)
+    weighed = totals.join(given, "source", "left").withColumn(
+        "weight", F.when(can_be_weighed, F.coalesce(weight, F.lit(other_weight)))
+    )
+    sums = F.sum(available), F.sum(F.when(F.isnotnull(weight), available)), F.sum(weight)
+    n_tokens, n_listed, all_weights = (value or 0.0 for value in weighed.agg(*sums).first())
+    if not all_weights:
+        scale *= n_tokens / (n_tokens - n_listed or 1)
+    target = scale * F.coalesce(n_listed * weight / (all_weights or 1), available)
+    no_steps = F.array().cast("array<double>").alias("steps")
+    return weighed.select(
+        "source", no_steps, available.alias("available"), target.alias("target"), "expected"
+    )
+
+
+def _stepped(
+    mixture: Mixture, members: DataFrame, step: np.ndarray, n_splits: int
+) -> tuple[Mixture, np.ndarray, float]:
+    """The mixture after one more step, its domains' tokens, and how far its sources' moved."""
+    mixture = replace(mixture, steps=np.vstack([mixture.steps, step]))
+    if mixture.sources is None:
+        _, _, *expected = _expected_tokens(members, mixture).agg(*_sums(mixture, F.lit(0))).first()
+        return mixture, np.array(expected), 0.0
+
+    shortfall = (F.col("target") - F.col("expected")) / F.greatest("available", F.lit(1))
+    sources = mixture.sources.withColumn("steps", F.array_append("steps", shortfall / n_splits))
+    totals = _expected_tokens(members, replace(mixture, sources=sources))
+    before = sources.withColumnsRenamed({"source": "name", "expected": "before"})
+    before = broadcast_within_limit(before, _weight_in_rows(mixture))
+    after = store(totals.join(before, F.col("source").eqNullSafe(F.col("name"))))
+    moved = F.abs(F.col("expected") - F.col("before"))
+    _, n_moved, *expected = after.agg(*_sums(mixture, moved)).first()
+    return replace(mixture, sources=after.select(sources.columns)), np.array(expected), n_moved
+
+
+def _sums(mixture: Mixture, other: Column) -> list[Column]:
+    """Aggregates of `_expected_tokens`: all tokens, another value, and each domain's tokens."""
+    of_domains = [f"domain_{i}" for i in range(len(mixture.classifier.domains))]
+    return list(map(F.sum, ["expected", other, *of_domains]))
+
+
+def _expected_tokens(members: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each source's `expected` tokens, and those in each `domain_<n>`, in one pass."""
+    steps, max_rate = mixture.steps, mixture.max_rate
+    names = ["expected", *(f"domain_{i}" for i in range(steps.shape[1]))]
 
-def _places(sources: list[str | None], names: pa.Array) -> np.ndarray:
-    """The place of each name among the sources; the last if it is null or unknown."""
-    return pc.index_in(names, pa.array(sources, names.type)).fill_null(len(sources) - 1).to_numpy()
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            posteriors = flat(batch["posteriors"]).reshape(len(batch), steps.shape[1])
+            rates = _rates(posteriors, batch["steps"], steps, max_rate)
+            drawn = rates * batch["n_tokens"].to_numpy()
+            sources = batch["source"].dictionary_encode(null_encoding="encode")
+            sums = [np.bincount(sources.indices, drawn * share) for share in (1, *posteriors.T)]
+            yield pa.record_batch([sources.dictionary, *sums], ["source", *names])
 
+    fields = ", ".join(["source string", *(f"{name} double" for name in names)])
+    sums = _with_source_steps(members, mixture, "steps").mapInArrow(add_up, fields)
+    return sums.groupBy("source").agg(*[F.sum(name).alias(name) for name in names])
 
-def _rates(
-    posteriors: np.ndarray, places: np.ndarray, steps: list[np.ndarray], max_rate: float
-) -> np.ndarray:
-    """Replay the descent for some documents, projecting onto the allowed rates after each step."""
-    rates = np.ones(len(posteriors))
-    for step in steps:
-        of_domains, of_sources = np.split(step, [posteriors.shape[1]])
-        change = posteriors @ of_domains + (of_sources[places] if len(of_sources) else 0)
-        rates = np.clip(rates + change, 0, max_rate)
-    return rates
 
+def _rated(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    classifier, steps, max_rate = mixture.classifier, mixture.steps, mixture.max_rate
 
-def _rating(
-    classifier: DomainClassifier,
-    sources: list[str | None],
-    steps: list[np.ndarray],
-    max_rate: float,
-) -> Column:
-    def rate(texts: pa.Array, names: pa.Array) -> pa.Array:
+    def rate(texts: pa.Array, source_steps: pa.Array) -> pa.Array:
         parts = map(classifier.memberships, balanced_batches(texts))
         n_tokens, posteriors = map(np.concatenate, zip(*parts))
-        rates = _rates(posteriors, _places(sources, names), steps, max_rate)
+        rates = _rates(posteriors, source_steps, steps, max_rate)
         return records(n_tokens=n_tokens, posteriors=rows_as_lists(posteriors), rate=rates)
 
-    returns = "n_tokens bigint, posteriors array<double>, rate double"
-    return F.arrow_udf(rate, returns)("text", _source(bool(sources)))
+    name = free_name(docs, "steps")
+    rating = F.arrow_udf(rate, "n_tokens bigint, posteriors array<double>, rate double")
+    return with_fields(_with_source_steps(docs, mixture, name), rating("text", name)).drop(name)
 
 
-def _expected_tokens(
-    members: DataFrame,
-    n_domains: int,
-    sources: list[str | None],
-    steps: list[np.ndarray],
-    max_rate: float,
-) -> np.ndarray:
-    """The tokens of each domain and source after some steps: one pass, summed within each task."""
-    n_totals = n_domains + len(sources)
+def _with_source_steps(rows: DataFrame, mixture: Mixture, name: str) -> DataFrame:
+    """Add the steps of each row's source; zeros if it has none."""
+    zeros = F.array_repeat(F.lit(0.0), len(mixture.steps))
+    if mixture.sources is None:
+        return rows.withColumn(name, zeros)
+    key = free_name(rows, "source_name")
+    sources = mixture.sources.select("source", "steps").toDF(key, name)
+    is_own = F.col("source").cast("string").eqNullSafe(F.col(key))
+    joined = rows.join(broadcast_within_limit(sources, _weight_in_rows(mixture)), is_own, "left")
+    return joined.drop(key).withColumn(name, F.coalesce(name, zeros))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = np.zeros(n_totals)
-        for batch in batches:
-            posteriors = flat(batch["posteriors"]).reshape(len(batch), n_domains)
-            places = _places(sources, batch["source"])
-            drawn = _rates(posteriors, places, steps, max_rate) * batch["n_tokens"].to_numpy()
-            tokens[:n_domains] += drawn @ posteriors
-            if sources:
-                tokens[n_domains:] += np.bincount(places, drawn, len(sources))
-        yield pa.record_batch({"place": np.arange(n_totals), "tokens": tokens})
-
-    sums = members.mapInArrow(add_up, "place bigint, tokens double")
-    totals = dict(sums.groupBy("place").sum("tokens").collect())
-    return np.array([totals.get(place, 0.0) for place in range(n_totals)])
+
+def _weight_in_rows(mixture: Mixture) -> int:
+    return mixture.n_sources * (1 + len(mixture.steps) // _STEPS_PER_ROW)
+
+
+def _rates(
+    posteriors: np.ndarray, source_steps: pa.Array, steps: np.ndarray, max_rate: float
+) -> np.ndarray:
+    """Replay the descent for some documents, projecting onto the allowed rates after each step."""
+    rates = np.ones(len(posteriors))
+    for of_domains, of_sources in zip(steps, flat(source_steps).reshape(len(rates), len(steps)).T):
+        rates = np.clip(rates + posteriors @ of_domains + of_sources, 0, max_rate)
+    return rates

@@ -16,7 +16,7 @@ from oddslens.llm.divergence import SourceAudit
 from oddslens.llm.domains import DomainClassifier
 from oddslens.llm.html_text import with_main_text
 from oddslens.llm.lm_scoring import score_documents
-from oddslens.llm.mixing import Mixture, fit_mixture, source_names, with_rates
+from oddslens.llm.mixing import MAX_RATE, MAX_STEPS, Mixture, fit_mixture, with_rates
 from oddslens.llm.near_duplicates import duplicate_groups
 from oddslens.llm.quality import MIN_SCORE, fit_quality_model, quality_score
 from oddslens.llm.repeats import with_repeats
@@ -80,10 +80,16 @@ def mixture_rates(
     domain: str = "lang",
     weights: Mapping[str, float] = LANGUAGE_WEIGHTS,
     source_weights: Mapping[str, float] | None = None,
+    max_rate: float = MAX_RATE,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
-    """Find how often to draw each document so that domains and sources reach their weights."""
+    """Find how often to draw each document so that domains and sources reach their weights.
+
+    A domain without a weight keeps its share. No rate is above `max_rate`.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    mixture = domain_mixture(spark, docs, sf_dir, domain, weights, source_weights=source_weights)
+    fit = {"source_weights": source_weights, "max_rate": max_rate, "max_steps": max_steps}
+    mixture = domain_mixture(spark, docs, sf_dir, domain, weights, **fit)
     names = F.lit(mixture.classifier.domains).cast("array<string>")
     likeliest = F.get(names, F.array_position("posteriors", F.array_max("posteriors")) - 1)
     return with_rates(docs, mixture).select(
@@ -172,6 +178,8 @@ def domain_mixture(
     weights: Mapping[str, float] = LANGUAGE_WEIGHTS,
     max_labelled: int = 200_000,
     source_weights: Mapping[str, float] | None = None,
+    max_rate: float = MAX_RATE,
+    max_steps: int = MAX_STEPS,
 ) -> Mixture:
     """The mixture for some documents. Their column `domain` is trusted only on labelled rows.
 
@@ -183,9 +191,15 @@ def domain_mixture(
     drawn = ids.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     labelled = docs.join(F.broadcast(drawn), "doc_id", "left_semi")
     classifier = DomainClassifier.fit(labelled, domain)
-    if source_weights is None:
-        source_weights = dict.fromkeys(source_names(docs), 1.0)
-    return fit_mixture(docs, classifier, weights, source_weights=source_weights)
+    return fit_mixture(
+        docs,
+        classifier,
+        weights,
+        max_rate=max_rate,
+        max_steps=max_steps,
+        source_weights=source_weights,
+        other_source_weight=1.0 if source_weights is None else None,
+    )
 
 
 def _quality_holdout() -> Column:

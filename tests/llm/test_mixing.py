@@ -1,5 +1,6 @@
 """Domain posteriors are soft and accurate, and the fitted rates reach the targets."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -11,6 +12,7 @@ from oddslens.llm.domains import MAX_DOMAINS, DomainClassifier
 from oddslens.llm.mixing import fit_mixture, resample, with_rates
 from oddslens.llm.queries import LANGUAGE_WEIGHTS, domain_mixture, mixture_rates
 from oddslens.llm.tables import read_table
+from oddslens.operators import joins
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, in_order, odd_rows, prose, text_of, with_clashes
@@ -57,7 +59,7 @@ def test_expected_and_drawn_tokens_match_the_targets(docs, classifier):
 
 
 def test_targets_out_of_reach_give_the_best_rates_within_the_bounds(docs, classifier, caplog):
-    mixture = fit_mixture(docs, classifier, {"law": 1}, max_rate=2)
+    mixture = fit_mixture(docs, classifier, {"law": 1, "code": 0, "news": 0}, max_rate=2)
     assert "out of reach" in caplog.text
     rated = with_rates(docs, mixture)
     available = tokens_per_domain(rated.withColumn("rate", F.lit(1)), "rate")
@@ -67,6 +69,42 @@ def test_targets_out_of_reach_give_the_best_rates_within_the_bounds(docs, classi
         assert rate == (2 if np.dot(posteriors, shortfall) > 0 else 0)
 
 
+def test_a_domain_without_a_weight_keeps_its_share(docs, classifier):
+    rated = with_rates(docs, fit_mixture(docs, classifier, {"code": 1, "news": 1, "absent": 5}))
+    code, law, news = tokens_per_domain(rated.withColumn("rate", F.lit(1)), "rate")
+    expected = [(code + news) / 2, law, (code + news) / 2]
+    assert tokens_per_domain(rated, "rate") == pytest.approx(expected, rel=0.005)
+
+
+def test_the_fitted_totals_are_those_of_a_direct_bounded_least_squares_solution(docs, classifier):
+    mixture = fit_mixture(docs, classifier, {"code": 1, "law": 6, "news": 3}, max_rate=2.5)
+    kinds = with_rates(docs, mixture).groupBy(F.greatest(F.col("doc_id") % 8, F.lit(4)))
+    tokens = kinds.agg(*[F.sum(F.col("n_tokens") * F.col("posteriors")[i]) for i in range(3)])
+    tokens = np.array(tokens.collect())[:, 1:].T
+    scale = np.sqrt(tokens.sum(axis=1))
+    matrix, wanted = tokens / scale[:, None], mixture.target_tokens / scale
+
+    def best_with(bounds):
+        """The least-squares rates of the four kinds of document when some are held at a bound."""
+        rates, free = np.nan_to_num(bounds), np.isnan(bounds)
+        rates[free] = np.linalg.lstsq(matrix[:, free], wanted - matrix @ rates)[0]
+        return rates.clip(0, 2.5)
+
+    candidates = map(best_with, product([0.0, 2.5, np.nan], repeat=4))
+    best = min(candidates, key=lambda rates: np.linalg.norm(matrix @ rates - wanted))
+    assert mixture.expected_tokens == pytest.approx(tokens @ best, rel=0.005)
+
+
+def test_a_hundred_thousand_sources_stay_in_a_table(spark, classifier, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    source = F.when(F.col("doc_id") < 100_000, F.col("doc_id")).otherwise(0).alias("source")
+    hosts = spark.range(150_000).toDF("doc_id").select("*", source, F.lit("one two").alias("text"))
+    mixture = fit_mixture(hosts, classifier, {}, max_steps=12, other_source_weight=1)
+    totals = with_rates(hosts, mixture).groupBy(F.col("source") > 0).agg(F.sum("rate"))
+    assert mixture.n_sources == 100_000
+    assert dict(totals.collect()) == pytest.approx({False: 0, True: 150_000}, abs=200)
+
+
 def test_resampling_repeats_odd_rows_as_often_as_they_are_drawn(spark, classifier):
     odd = documents(spark, [*odd_rows(), *[(i, about(i, law=50)) for i in range(9)]])
     mixture = fit_mixture(odd, classifier, dict.fromkeys(VOCABULARIES, 1), total_tokens=150_000)
