@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from oddslens.llm.byte_network import ByteNetwork
+from oddslens.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, OVERLAP_BYTES, ByteNetwork
 from oddslens.llm.quality import drop_low_quality, fit_quality_model, quality_score
 from oddslens.llm.queries import quality_model, quality_scores
 from oddslens.llm.tables import read_table
@@ -95,3 +95,28 @@ def test_held_out_documents_are_not_learned_from_and_are_told_apart(spark, small
     named = docs.withColumn("text", F.col("doc_id").cast("string"))
     learned = {int(text) for text, _ in examples_of(lambda: quality_model(spark, named, small))}
     assert learned and not learned & {doc_id for doc_id, _, _ in held_out}
+
+
+def test_the_forward_pass_equals_a_plain_loop():
+    texts = ["", "é", "la " * 90, text_of(prose(0, 70)), junk(1, 25)]
+    model = ByteNetwork.fit(pa.array(texts), np.array([False, True, False, True, False]), 20)
+
+    def plain(data):
+        def is_echo(i):
+            eight = data[i : i + 8]
+            return len(eight) == 8 and any(data[j : j + 8] == eight for j in range(i)[-20:])
+
+        symbols = [257 if is_echo(i) else byte for i, byte in enumerate(data)]
+        symbols += [256] * (CHUNK_BYTES - len(symbols))
+        last, verdicts = len(symbols) - CHUNK_BYTES, []
+        for start in [*range(0, last, CHUNK_BYTES - OVERLAP_BYTES), last]:
+            responses = [
+                sum(model.filters[k, symbols[place + k]] for k in range(FILTER_BYTES))
+                for place in range(start, start + CHUNK_BYTES - FILTER_BYTES + 1)
+            ]
+            hidden = np.tanh(np.max(responses, axis=0) @ model.hidden + model.hidden_bias)
+            verdicts.append(hidden @ model.output)
+        return 1 / (1 + np.exp(-np.mean(verdicts) - model.output_bias[0]))
+
+    expected = [plain(text.encode()) for text in texts]
+    assert model.probabilities(pa.array(texts)) == pytest.approx(expected, rel=1e-4)
