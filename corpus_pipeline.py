@@ -6,14 +6,16 @@ the `labels` and `benchmark` tables. All but the last return the columns that th
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslens.llm.contamination import drop_contaminated
-from oddslens.llm.mixing import resample
+from oddslens.llm.mixing import MAX_RATE, MAX_STEPS, resample
 from oddslens.llm.near_duplicates import drop_near_duplicates
 from oddslens.llm.quality import drop_low_quality
-from oddslens.llm.queries import domain_mixture, quality_model
+from oddslens.llm.queries import LANGUAGE_WEIGHTS, domain_mixture, quality_model
 from oddslens.llm.repeats import remove_repeats
 from oddslens.llm.tables import read_table
 from oddslens.session import SHUFFLE_CLEANUP, unless_chosen
@@ -21,7 +23,10 @@ from oddslens.sources.storage import output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. A null text is judged as an empty one."""
+    """Drop the documents that the classifier rejects.
+
+    A null text is judged as an empty one, and repeated rows all stay or all go.
+    """
     return drop_low_quality(docs, quality_model(spark, docs, sf_dir))
 
 
@@ -36,22 +41,37 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages of 50 words or more that an earlier document has, and recount `n_chars`.
 
-    A document of which nothing is left goes. A null text stays, with a null `n_chars`.
+    A document of which nothing is left goes. A null text stays, with a null `n_chars`. Rows that
+    share an id are not earlier than one another, so a repeated row does not cut its twin.
     """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a twentieth of their words in benchmark passages; null texts stay."""
+    """Drop the documents with a twentieth of their words in benchmark passages.
+
+    Null texts stay, and repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_domains(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    weights: Mapping[str, float] = LANGUAGE_WEIGHTS,
+    source_weights: Mapping[str, float] | None = None,
+    max_rate: float = MAX_RATE,
+    max_steps: int = MAX_STEPS,
+) -> DataFrame:
     """Draw documents so that languages and sources reach their weights, at the same total size.
 
-    A document may be drawn several times; the added column `copy` tells its rows apart.
+    A language without a weight keeps its share. A document may be drawn several times, up to
+    `max_rate` on average; the added column `copy` tells its rows apart. Repeated rows are drawn
+    alike, and a null text as a document of no language in particular.
     """
-    return resample(docs, domain_mixture(spark, docs, sf_dir))
+    fit = {"source_weights": source_weights, "max_rate": max_rate, "max_steps": max_steps}
+    return resample(docs, domain_mixture(spark, docs, sf_dir, weights=weights, **fit))
 
 
 STAGES = [
@@ -63,15 +83,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, **mixing) -> DataFrame:
     """Apply the stages to `documents`. Each is written as Parquet, and read back by the next.
 
-    The stages go to new folders under `output_dir`, or else under a scratch folder.
+    The stages go to new folders under `output_dir`, or else under a scratch folder. `weights`,
+    `source_weights`, `max_rate` and `max_steps` are passed on to `mix_domains`.
     """
     folder = output_folder(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        options = mixing if stage is mix_domains else {}
         with unless_chosen(spark, SHUFFLE_CLEANUP):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
