@@ -30,14 +30,14 @@ MAX_STEPS = 32
 _N_GROUPS = N_SYMBOLS // 4
 # The hash and the beginning of the token that ends every text.
 _END = 0
-# A training task sends a whole table of counts, so there is one per core at most.
-_MIN_TOKENS_PER_TASK = 500_000
+# A training task sends up to 21 MB of sums, which should not be much more than it has read.
+_TOKENS_PER_TASK = 1_750_000
 
 _COUNTS = "word bigint, beginning int, count bigint"
 _NUMBERS = "word bigint, number bigint"
 _ENCODED = "n_tokens bigint, n_known bigint, base_score double, words binary"
 # A run is named by its symbol, followed by its words' count in so many bits.
-_COUNT_BITS = 52
+_COUNT_BITS = 63 - (N_SYMBOLS - 1).bit_length()
 
 
 def score_documents(
@@ -71,14 +71,15 @@ def score_documents(
     so_far = F.sum("size").over(Window.partitionBy("run").orderBy("bucket"))
     starts = sizes.select("bucket", "run", (so_far - F.col("size")).alias("start"))
     numbers = shards.answer_from(starts, local_counts, vocabulary.number, _NUMBERS)
-    encoded = store(shards.annotate(vocabulary.encode, _ENCODED, store(numbers)).drop("text"))
+    encoded = shards.annotate(vocabulary.encode, _ENCODED, store(numbers)).drop("text")
+    share = F.pmod(F.xxhash64("doc_id", "n_tokens"), max(n_steps, 1))
+    encoded = encoded.withColumn("step", F.when(F.col("held_out"), -1).otherwise(share))
+    encoded = store(encoded, partition_by="step")
 
     model = MaxEntModel.untrained(vocabulary.tree)
-    n_cores = docs.sparkSession.sparkContext.defaultParallelism
     for step in range(n_steps):
-        n_tasks = min(n_cores, 1 + vocabulary.n_tokens // (n_steps * _MIN_TOKENS_PER_TASK))
-        in_share = F.pmod(F.xxhash64("doc_id", "n_tokens"), n_steps) == step
-        model = gradient_step(model, encoded.where(~F.col("held_out") & in_share).coalesce(n_tasks))
+        n_tasks = 1 + vocabulary.n_tokens // (n_steps * _TOKENS_PER_TASK)
+        model = gradient_step(model, encoded.where(F.col("step") == step), n_tasks)
 
     score = text_function(lambda some: pa.array(model.log10_probabilities(some)), "double")
     return encoded.select(

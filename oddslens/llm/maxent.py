@@ -2,12 +2,13 @@
 
 A word is predicted in a few small steps (Goodman, 2001): its class, then ever narrower parts of
 that class, until it alone is left. In each, the log-odds are those of the plain word frequencies
-plus one row of weights for each n-gram and skip feature of the history. Features are hashed into a
+plus one row of weights for each feature of the history. Features are hashed into a
 table of fixed size (Mikolov et al., 2011), so the weights do not grow with the corpus.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -15,25 +16,29 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddslens.llm.arrays import GOLDEN, mix, ranges
 from oddslens.llm.batches import balanced_batches, utf8
 from oddslens.llm.word_tree import N_SYMBOLS, WIDTH, WordTree
 from oddslens.session import SHUFFLE_CLEANUP, unless_chosen
 
-# How far back each feature looks: a bigram, a trigram, and two that skip the nearest words.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# How far back each feature looks. The n-grams take part in every decision. The others choose only
+# among the classes, where they are seen often enough to learn something.
+NGRAMS = ((1,), (1, 2))
+SKIPS = ((2,), (3,))
+FEATURES = NGRAMS + SKIPS
 # Features of the words' symbols, which still tell something after a word that is rare or new.
 SYMBOL_FEATURES = ((1,),)
 _N_FEATURES = len(FEATURES) + len(SYMBOL_FEATURES)
 
 # Rows of weights per feature, which take 4 MB.
-_ROW_BITS = 15
+_ROW_BITS = 17
 _N_ROWS = _N_FEATURES << _ROW_BITS
-_ROWS_PER_BLOCK = 1024
-_WORDS_AT_ONCE = 2048
-_WHOLE_ROW = np.dtype((np.void, 4 * WIDTH))
-_PAIRS_IN_ROW = np.tile(np.arange(WIDTH // 2), _WORDS_AT_ONCE)
+_ROWS_PER_BLOCK = 4096
+_WORDS_AT_ONCE = 4096
+# The most tasks whose sums one group adds up. More are added in stages.
+_FAN_IN = 256
 # Counts that a weight must outweigh before it moves far; keeps rare features from overfitting.
 _DAMPING = 1.0
 
@@ -98,9 +103,12 @@ class MaxEntModel:
                 [_history(padded, places[some], distances) for distances in FEATURES]
                 + [_history(symbols, places[some], distances) for distances in SYMBOL_FEATURES]
             )
-            decisions = self.tree.decisions(padded[places[some]], runs[some])
-            for at, nodes, priors, outcomes in decisions:
-                rows = _rows_for(histories.take(at, axis=1) + nodes)
+            for nodes, priors, outcomes in self.tree.class_decisions(symbols[places[some]]):
+                rows = _rows_for(histories + nodes)
+                yield owners[some], rows, self._chances(priors, rows), outcomes
+            within_symbols = self.tree.word_decisions(padded[places[some]], runs[some])
+            for at, nodes, priors, outcomes in within_symbols:
+                rows = _rows_for(histories[: len(NGRAMS)].take(at, axis=1) + nodes)
                 yield owners[some][at], rows, self._chances(priors, rows), outcomes
 
     def _chances(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -114,11 +122,11 @@ class MaxEntModel:
         return odds
 
 
-def gradient_step(model: MaxEntModel, sequences: DataFrame) -> MaxEntModel:
-    """The model after one step on the column `words`.
+def gradient_step(model: MaxEntModel, sequences: DataFrame, n_tasks: int) -> MaxEntModel:
+    """The model after one step on the column `words`, read by `n_tasks` tasks at most.
 
-    Observed minus expected counts are the gradient of the log-likelihood. The executors sum them
-    by blocks of weights, and scale each weight's step by an estimate of its curvature.
+    Observed minus expected counts are the gradient of the log-likelihood, and their mean estimates
+    its curvature, which scales each weight's step. The executors sum both by blocks of weights.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,27 +137,47 @@ def gradient_step(model: MaxEntModel, sequences: DataFrame) -> MaxEntModel:
             for some in balanced_batches(batch["words"]):
                 model.count_into(*counts, some)
             totals += counts
-        for block, part in enumerate(np.hsplit(totals, _N_ROWS // _ROWS_PER_BLOCK)):
-            yield pa.record_batch({"block": [block], "counts": [np.float32(part).tobytes()]})
+        for block, (observed, expected) in enumerate(np.hsplit(totals, _N_ROWS // _ROWS_PER_BLOCK)):
+            if expected.any():
+                sums = _packed([observed - expected, (observed + expected) / 2])
+                yield pa.record_batch({"block": [block], "sums": [sums]})
+
+    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, task = ([part.as_py()] for part in key)
+        yield pa.record_batch({"block": block, "sums": [_packed(_total(batches))], "task": task})
 
     def step(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part.as_buffer() for batch in batches for part in batch["counts"])
-        counts = sum(np.frombuffer(part, np.float32).astype(float) for part in parts)
-        observed, expected = counts.reshape(2, -1)
-        curvature = _N_FEATURES * ((observed + expected) / 2 + _DAMPING)
-        change = np.float32((observed - expected) / curvature)
+        gradient, curvature = _total(batches)
+        change = np.float16(gradient / (_N_FEATURES * (curvature + _DAMPING)))
         yield pa.record_batch({"block": [key[0].as_py()], "change": [change.tobytes()]})
 
-    counted = sequences.select("words").mapInArrow(count, "block bigint, counts binary")
+    shares = sequences.select("words").coalesce(n_tasks)
+    sums = shares.mapInArrow(count, "block bigint, sums binary")
+    sums = sums.withColumn("task", F.spark_partition_id().cast("bigint"))
+    while n_tasks > _FAN_IN:
+        neighbours = sums.withColumn("task", F.floor(F.col("task") / _FAN_IN))
+        sums = neighbours.groupBy("block", "task").applyInArrow(add_up, sums.schema)
+        n_tasks = math.ceil(n_tasks / _FAN_IN)
     weights = model.weights.copy()
     # A query that is collected takes this setting when it is built, not when it runs.
     with unless_chosen(sequences.sparkSession, SHUFFLE_CLEANUP):
-        changes = counted.groupBy("block").applyInArrow(step, "block bigint, change binary")
+        changes = sums.groupBy("block").applyInArrow(step, "block bigint, change binary")
         for block, change in changes.collect():
-            weights.reshape(-1, _ROWS_PER_BLOCK * WIDTH)[block] += np.frombuffer(change, np.float32)
+            weights.reshape(-1, _ROWS_PER_BLOCK * WIDTH)[block] += np.frombuffer(change, np.float16)
     return replace(model, weights=weights)
 
 
+def _packed(sums: np.ndarray | list[np.ndarray]) -> bytes:
+    """Rounded to bfloat16, which has the range of single precision in half the bytes."""
+    return np.uint16((np.float32(sums).view(np.uint32) + 0x8000) >> 16).tobytes()
+
+
+def _total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    parts = (np.frombuffer(part.as_buffer(), np.uint16) for b in batches for part in b["sums"])
+    unpacked = ((part.astype(np.uint32) << 16).view(np.float32).astype(float) for part in parts)
+    return sum(unpacked).reshape(2, -1)
+
+
 def _received(tree: WordTree, packed: bytes) -> MaxEntModel:
     weights = np.frombuffer(zlib.decompress(packed), np.float16)
     # `np.add.at` is many times slower on values whose dtype object came out of a pickle.
@@ -157,18 +185,9 @@ def _received(tree: WordTree, packed: bytes) -> MaxEntModel:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """As `np.add.at`, which is slow, and so gets only the repeats of a row."""
-    places, last = np.arange(len(rows), dtype=np.uint16), np.empty(len(table), np.uint16)
-    sums = table.take(rows, axis=0)
-    sums += values
-    # Of several values for one row, `put` keeps the last.
-    table.view(_WHOLE_ROW).put(rows, sums.view(_WHOLE_ROW))
-    last.put(rows, places)
-    left = np.flatnonzero(last.take(rows) != places)
-    # Seen as complex numbers, the values are scattered two at a time.
-    pairs = values.take(left, axis=0).view(np.complex64).ravel()
-    cells = np.repeat(rows[left] * (WIDTH // 2), WIDTH // 2) + _PAIRS_IN_ROW[: len(pairs)]
-    np.add.at(table.view(np.complex64).ravel(), cells, pairs)
+    """As `np.add.at`, which is fast on one column at a time. A complex column holds two."""
+    for of_table, of_values in zip(table.view(np.complex64).T, values.view(np.complex64).T):
+        np.add.at(of_table, rows, of_values)
 
 
 def _history(padded: np.ndarray, places: np.ndarray, distances: tuple[int, ...]) -> np.ndarray:

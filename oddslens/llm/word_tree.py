@@ -1,8 +1,8 @@
 """A softmax tree with a leaf for every word, described without listing the words.
 
 Words are numbered so that those of one symbol and one count, a run, are consecutive. The tree leads
-to a class, to a symbol in it, and by a Huffman code to one of that symbol's runs. The words of a
-run are equally frequent, so the branches from there to each word follow from its number alone.
+through nested classes to a symbol, and by a Huffman code to one of that symbol's runs. The words of
+a run are equally frequent, so the branches from there to each word follow from its number alone.
 Only the runs are held, and they grow at most with the square root of the number of tokens.
 """
 
@@ -17,9 +17,9 @@ import numpy as np
 
 from oddslens.llm.arrays import mix, offsets_of
 
-# The number of branches at a node: of classes, of symbols in each, and so on.
-WIDTH = 32
-N_SYMBOLS = WIDTH * WIDTH
+# The number of branches at a node. A word costs about WIDTH / log(WIDTH), so few are cheaper.
+WIDTH = 8
+N_SYMBOLS = WIDTH**4
 
 # Row `n` has a one for each of the first `n` branches.
 _FIRST_BRANCHES = np.tri(WIDTH, k=-1, dtype=np.float32)
@@ -61,7 +61,9 @@ class WordTree:
             return heap[0] if heap else joined([])
 
         spans = pairwise(np.searchsorted(symbols, np.arange(N_SYMBOLS + 1)))
-        joined([joined(members) for members in batched([huffman(*s) for s in spans], WIDTH)])
+        classes = [huffman(*span) for span in spans]
+        while len(classes) > 1:
+            classes = [joined(members) for members in batched(classes, WIDTH)]
         of_runs, of_nodes = np.split(np.array(branches), [len(sizes)])
         return cls(symbols, offsets_of(sizes), np.float32(rows), of_runs, of_nodes)
 
@@ -74,20 +76,35 @@ class WordTree:
         """The narrowest integer that holds the number of any word."""
         return np.min_scalar_type(self.n_words)
 
+    @property
+    def _first_class(self) -> int:
+        """The nodes above the symbols come last, the lowest first."""
+        return len(self.shares) - (N_SYMBOLS - 1) // (WIDTH - 1)
+
     def runs_of(self, words: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.borders, words, side="right") - 1
 
-    def decisions(self, words: np.ndarray, runs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """All decisions between the root and some words, at most one per word at a time.
+    def class_decisions(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The decisions between the root and some symbols, a level at a time.
 
-        Gives the words' places, keys of their nodes, odds of all outcomes, and the outcomes taken.
+        Gives the keys of their nodes, the odds of all outcomes, and the outcomes taken.
         """
+        n_classes = N_SYMBOLS // WIDTH
+        first = self._first_class
+        while n_classes:
+            symbols, outcomes = symbols // WIDTH, symbols & (WIDTH - 1)
+            nodes = first + symbols
+            yield nodes.view(np.uint64), self.shares.take(nodes, axis=0), outcomes
+            first, n_classes = first + n_classes, n_classes // WIDTH
+
+    def word_decisions(self, words: np.ndarray, runs: np.ndarray) -> Iterator[tuple]:
+        """As `class_decisions`, from the symbols on to the words, whose places come first."""
         places, branches = np.arange(len(words)), self.run_branches[runs]
-        while len(places):
-            nodes, outcomes = np.divmod(branches, WIDTH)
+        while len(below := np.flatnonzero(branches < self._first_class * WIDTH)):
+            places, branches = places[below], branches[below]
+            nodes, outcomes = branches // WIDTH, branches & (WIDTH - 1)
             yield places, nodes.view(np.uint64), self.shares.take(nodes, axis=0), outcomes
             branches = self.node_branches[nodes]
-            places, branches = places[branches >= 0], branches[branches >= 0]
 
         # Within a run, a node deals its words out to its branches in turn.
         firsts = self.borders[runs]

@@ -11,10 +11,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from oddslens.llm import maxent
+from oddslens.llm.arrays import mix
 from oddslens.llm.lm_scoring import score_documents
-from oddslens.llm.maxent import N_SYMBOLS, MaxEntModel
+from oddslens.llm.maxent import N_SYMBOLS, MaxEntModel, gradient_step
 from oddslens.llm.queries import language_model_scores
-from oddslens.llm.word_tree import WordTree
+from oddslens.llm.word_tree import WIDTH, WordTree
+from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, in_order, lower_case, odd_rows, prose, text_of, words_of
 
@@ -68,6 +71,51 @@ def test_every_word_of_a_deep_tree_has_its_own_share_of_one_probability():
     assert (10 ** model.log10_probabilities(sequences)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def decisions_one_by_one(model, sequence):
+    """Each decision's rows of weights, chances and outcome; every word is a run of its own."""
+    tree = model.tree
+    words = [tree.n_words] * 3 + sequence
+    symbols = [N_SYMBOLS] * 3 + [tree.symbols[word] for word in sequence]
+    features = [(words, distances) for distances in maxent.FEATURES]
+    features += [(symbols, distances) for distances in maxent.SYMBOL_FEATURES]
+    for place, word in enumerate(sequence, 3):
+        histories = np.zeros((len(features), 1), np.uint64)
+        for history, (items, distances) in zip(histories, features):
+            for distance in distances:
+                history[:] = mix(history + np.uint64(items[place - distance]))
+        path = [tree.run_branches[word]]
+        while tree.node_branches[path[-1] // WIDTH] >= 0:
+            path.append(tree.node_branches[path[-1] // WIDTH])
+        for depth, branch in enumerate(reversed(path)):
+            node, outcome = divmod(branch, WIDTH)
+            used = histories if WIDTH**depth < N_SYMBOLS else histories[: len(maxent.NGRAMS)]
+            rows = maxent._rows_for(used + np.uint64(node)).ravel()
+            odds = tree.shares[node] * np.exp(model.weights[rows].sum(axis=0))
+            yield rows, odds / odds.sum(), outcome
+
+
+def test_the_scores_and_a_gradient_step_added_up_in_stages_equal_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(maxent, "_FAN_IN", 2)
+    random, symbols = np.random.default_rng(0), np.array([0, 1, *[9] * 20, 700])
+    model = MaxEntModel.untrained(WordTree.of(symbols, random.integers(1, 9, 23), np.full(23, 1)))
+    model.weights[:] = np.float16(random.normal(size=model.weights.shape) / 4)
+    sequences = [random.integers(0, 23, length).tolist() for length in range(12)] * 2
+
+    scores, (observed, expected) = [], np.zeros((2, *model.weights.shape))
+    for sequence in sequences:
+        scores.append(0)
+        for rows, chances, outcome in decisions_one_by_one(model, sequence):
+            scores[-1] += math.log10(chances[outcome])
+            observed[rows, outcome] += 1
+            expected[rows] += chances
+    change = (observed - expected) / (5 * ((observed + expected) / 2 + 1))
+
+    encoded = list(map(bytes, sequences))
+    assert model.log10_probabilities(pa.array(encoded)) == pytest.approx(scores, rel=1e-5)
+    stepped = gradient_step(model, frame(spark, "words binary", zip(encoded)).repartition(3), 3)
+    assert np.abs(stepped.weights - model.weights - change).max() < 0.005 < change.max() / 20
+
+
 def test_pairs_of_rare_words_that_begin_alike_are_learned(spark):
     frequent = text_of(prose("frequent", 1100))
     pairs = [[f"zzleft{i}", f"zzright{i}"] for i in range(40)]
@@ -99,10 +147,10 @@ def test_with_nothing_to_train_on_both_scores_are_zero(spark):
     assert rows_of(scored) == [(0, True, 3, 0, 0, 0.0, 0.0), (5, True, 1, 0, 0, 0.0, 0.0)]
 
 
-def test_the_model_beats_token_counts_on_held_out_sample_documents(spark, small):
-    scored = language_model_scores(spark, small).collect()
+def test_the_model_beats_token_counts_on_held_out_sample_documents(spark, medium):
+    scored = language_model_scores(spark, medium).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 7 == 2) for row in scored)
     held_out = [row for row in scored if row.held_out]
     assert np.mean([row.score > row.base_score for row in held_out]) > 0.9
     gain = sum(row.score - row.base_score for row in held_out)
-    assert gain > 0.1 * sum(row.n_tokens for row in held_out)
+    assert gain > 0.5 * sum(row.n_tokens for row in held_out)
