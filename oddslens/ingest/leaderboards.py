@@ -120,7 +120,8 @@ def standings(entries: DataFrame, max_entries: int | None = None) -> DataFrame:
     """
     keyed = entries.select(F.col("proxy_wallet").alias("trader"), *STANDING_COLUMNS)
     if max_entries is not None and fits_broadcast(max_entries):
-        return F.broadcast(keyed)
+        # Gathered here once, instead of anew for the broadcast of every query that uses it.
+        return F.broadcast(keyed.sparkSession.createDataFrame(keyed.toArrow(), keyed.schema))
     return broadcast_if_small(keyed)
 
 

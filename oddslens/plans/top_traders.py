@@ -61,7 +61,10 @@ def top_trader_pnl(
 ) -> DataFrame:
     """Collect the profit series of a leaderboard's top wallets, and write it as `pnl_data`."""
     study = _study(spark, data_dir, output_dir, board, n_wallets)
-    return _delivered(study, "pnl_data", study.pnl(study.board()))
+    # The answers are stored already, so the rows are cheaper to derive twice than to store.
+    series = study.pnl(study.board())
+    study.deliver("pnl_data", series)
+    return series.rows
 
 
 def market_info(
