@@ -36,7 +36,8 @@ _N_FEATURES = len(FEATURES) + len(SYMBOL_FEATURES)
 _ROW_BITS = 17
 _N_ROWS = _N_FEATURES << _ROW_BITS
 _ROWS_PER_BLOCK = 4096
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 16_384
+_ROW_STARTS = WIDTH * np.arange(_WORDS_AT_ONCE)
 # The most tasks whose sums one group adds up. More are added in stages.
 _FAN_IN = 256
 # Counts that a weight must outweigh before it moves far; keeps rare features from overfitting.
@@ -67,22 +68,23 @@ class MaxEntModel:
     def log10_probabilities(self, sequences: pa.Array) -> np.ndarray:
         """The log-probability of each whole sequence."""
         totals = np.zeros(len(sequences))
-        for owners, _, chances, outcomes in self._decisions(sequences):
-            logs = np.log10(chances[np.arange(len(outcomes)), outcomes], dtype=float)
-            totals += np.bincount(owners, logs, len(totals))
+        for owners, _, odds, outcomes in self._decisions(sequences):
+            chances = odds.take(_ROW_STARTS[: len(odds)] + outcomes) / _row_sums(odds)
+            totals += np.bincount(owners, np.log10(chances, dtype=float), len(totals))
         return totals
 
     def count_into(self, observed: np.ndarray, expected: np.ndarray, sequences: pa.Array) -> None:
         """Add, for each weight, how often its outcome came and how often the model expected it."""
-        for _, rows, chances, outcomes in self._decisions(sequences):
+        for _, rows, odds, outcomes in self._decisions(sequences):
+            odds /= np.repeat(_row_sums(odds), WIDTH).reshape(odds.shape)
             for of_feature in rows:
                 np.add.at(observed, of_feature * WIDTH + outcomes, np.float32(1))
-                _add_rows(expected.reshape(-1, WIDTH), of_feature, chances)
+                _add_rows(expected.reshape(-1, WIDTH), of_feature, odds)
 
     def _decisions(self, sequences: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         """All decisions for every word, some at a time.
 
-        Gives their sequences, their rows of weights per feature, the chances of all outcomes, and
+        Gives their sequences, their rows of weights per feature, the odds of all outcomes, and
         the outcomes that came.
         """
         data, borders = utf8(sequences)
@@ -105,20 +107,19 @@ class MaxEntModel:
             )
             for nodes, priors, outcomes in self.tree.class_decisions(symbols[places[some]]):
                 rows = _rows_for(histories + nodes)
-                yield owners[some], rows, self._chances(priors, rows), outcomes
+                yield owners[some], rows, self._odds(priors, rows), outcomes
             within_symbols = self.tree.word_decisions(padded[places[some]], runs[some])
             for at, nodes, priors, outcomes in within_symbols:
                 rows = _rows_for(histories[: len(NGRAMS)].take(at, axis=1) + nodes)
-                yield owners[some][at], rows, self._chances(priors, rows), outcomes
+                yield owners[some][at], rows, self._odds(priors, rows), outcomes
 
-    def _chances(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def _odds(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
         odds = self.weights.take(rows[0], axis=0)
         for of_feature in rows[1:]:
             odds += self.weights.take(of_feature, axis=0)
         # A step moves the log-odds by 2 at most, so there is no need to guard against overflow.
         np.exp(odds, out=odds)
         odds *= priors
-        odds /= np.einsum("ij->i", odds)[:, None]
         return odds
 
 
@@ -184,6 +185,14 @@ def _received(tree: WordTree, packed: bytes) -> MaxEntModel:
     return MaxEntModel(tree, weights.astype(np.float32).reshape(-1, WIDTH))
 
 
+def _row_sums(table: np.ndarray) -> np.ndarray:
+    """Neighbours are added until one is left per row, which is far faster than short sums."""
+    sums = table.ravel()
+    while len(sums) > len(table):
+        sums = sums[::2] + sums[1::2]
+    return sums
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """As `np.add.at`, which is fast on one column at a time. A complex column holds two."""
     for of_table, of_values in zip(table.view(np.complex64).T, values.view(np.complex64).T):
@@ -200,5 +209,8 @@ def _history(padded: np.ndarray, places: np.ndarray, distances: tuple[int, ...])
 
 def _rows_for(keys: np.ndarray) -> np.ndarray:
     """Hash each feature's keys into that feature's own part of the table."""
-    slots = keys * np.uint64(GOLDEN) >> np.uint64(64 - _ROW_BITS)
-    return slots.view(np.int64) + (np.arange(len(keys))[:, None] << _ROW_BITS)
+    slots = keys * np.uint64(GOLDEN)
+    slots >>= np.uint64(64 - _ROW_BITS)
+    for feature, of_feature in enumerate(slots):
+        of_feature += np.uint64(feature << _ROW_BITS)
+    return slots.view(np.int64)
