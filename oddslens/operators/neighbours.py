@@ -11,15 +11,12 @@ grows linearly with the number of vectors, and the cosines reported are exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddslens.operators.block_search import bundled, bundles_needed, search_bundles
 from oddslens.operators.graphs import both_directions
 from oddslens.operators.joins import with_key_totals
 from oddslens.operators.running import row_number, with_running
@@ -27,7 +24,6 @@ from oddslens.operators.selection import top_per_key
 from oddslens.session import tasks_for
 from oddslens.sources.storage import store
 
-_DIMENSIONS_AT_ONCE = 4096
 # Refining ends when a pass finds clearly better neighbours for no more than this share of vectors.
 _SETTLED_SHARE = 0.01
 
@@ -46,11 +42,10 @@ def nearest_neighbours(
     # The search costs far more than its input's size suggests, so its tasks are not coalesced.
     n_tasks = tasks_for(entries.sparkSession, n_filed, rows_per_task=5_000)
     n_kept = 2 * limit
+    n_bundles = bundles_needed(vectors, F.greatest("n_probes", F.lit(2 * n_kept)), 4 * n_tasks)
 
     def searched(blocks: DataFrame) -> DataFrame:
-        whole = blocks.join(vectors.drop("n_probes"), "id").repartition(n_tasks, "block")
-        pairs = "a string, b string, cosine double"
-        return whole.groupBy("block").applyInArrow(_block_search(n_kept), pairs)
+        return search_bundles(bundled(blocks, vectors, n_bundles), n_kept, n_tasks)
 
     block = F.xxhash64("probe", F.floor((F.col("line") - 1) / block_size)).alias("block")
     best = store(_closest(searched(filed.select("id", block)), n_kept))
@@ -114,28 +109,3 @@ def _n_improved(before: DataFrame, after: DataFrame, place: int, margin: float)
     old, new = (rows.where(F.col("place") == place) for rows in (before, after))
     both = new.join(old.selectExpr("a", "cosine AS old"), "a", "left").fillna({"old": 0.0})
     return both.where(F.col("cosine") > F.col("old") + margin).count()
-
-
-def _block_search(limit: int) -> Callable[[pa.Table], pa.Table]:
-    def search(block: pa.Table) -> pa.Table:
-        size, dimensions = len(block), block["dimension"].combine_chunks()
-        rows = pc.list_parent_indices(dimensions).to_numpy()
-        weights = pc.list_flatten(block["weight"]).to_numpy()
-        codes = dimensions.flatten().dictionary_encode().indices.to_numpy()
-        is_shared = np.bincount(codes) > 1
-        columns = np.where(is_shared, np.cumsum(is_shared) - 1, -1)[codes]
-        cosines, n_columns = np.zeros((size, size)), is_shared.sum()
-        for first in range(0, n_columns, _DIMENSIONS_AT_ONCE):
-            matrix = np.zeros((size, min(n_columns - first, _DIMENSIONS_AT_ONCE)))
-            inside = (columns >= first) & (columns < first + _DIMENSIONS_AT_ONCE)
-            matrix[rows[inside], columns[inside] - first] = weights[inside]
-            cosines += matrix @ matrix.T
-        np.fill_diagonal(cosines, 0.0)
-
-        n_best = min(limit, size)
-        a = np.repeat(np.arange(size), n_best)
-        b = np.argpartition(cosines, -n_best, axis=1)[:, -n_best:].ravel()
-        pairs = pa.table({"a": block["id"].take(a), "b": block["id"].take(b)})
-        return pairs.append_column("cosine", pa.array(cosines[a, b])).filter(cosines[a, b] > 0)
-
-    return search

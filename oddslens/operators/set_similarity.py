@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from oddslens.operators.overlaps import (
     small_group_counts,
 )
 from oddslens.operators.running import row_number, with_running
-from oddslens.operators.selection import top_per_key
+from oddslens.operators.selection import top_per_key, with_computed
+from oddslens.session import shuffle_partitions
 from oddslens.sources.storage import materialize
 
 # Keeps a bound such as 0.8 * 15 from rounding up to the next whole number.
@@ -116,8 +119,8 @@ def promising_pairs(rosters: DataFrame, sizes: DataFrame, limit: int) -> DataFra
     """`(a, b, n)` rows that add up right for every pair that is among either set's best.
 
     Equal rosters are merged, and short ones paired up. That, and the smallest sets of each long
-    roster, gives each set a bar to beat. A long roster then passes on only the pairs whose sizes
-    could clear it, since a Jaccard index is at most the smaller size over the larger.
+    roster, gives each set a bar to beat. A long roster then forms only the pairs whose sizes
+    could clear it; see `within_reach`.
     """
     merged = rosters.groupBy("members").agg(F.count("*").alias("n"))
     merged = materialize(merged.withColumn("roster", F.monotonically_increasing_id()))
@@ -133,18 +136,67 @@ def promising_pairs(rosters: DataFrame, sizes: DataFrame, limit: int) -> DataFra
     last = _best_per_set(known, sizes, limit).where(F.col("place") == limit)
     bars = last.selectExpr("a AS member", "jaccard AS bar", "b AS rival")
 
-    def could_win(a: Column, b: Column) -> Column:
-        most = jaccard(F.least(a.n_groups, b.n_groups), a.n_groups, b.n_groups)
-        return a.bar.isNull() | (most > a.bar) | ((most == a.bar) & (b.member <= a.rival))
-
-    entry = F.struct("member", "n_groups", "bar", "rival")
-    long = entries.join(bars, "member", "left").groupBy("roster", "n")
-    from_long = pairs_within(long.agg(F.sort_array(F.collect_list(entry)).alias("members")))
     a, b = F.col("a"), F.col("b")
-    from_long = from_long.where(could_win(a, b) | could_win(b, a)).select(a.member, b.member, "n")
+    from_long = (
+        within_reach(entries.join(bars, "member", "left"))
+        .where((a.member < b.member) | ~_could_win(b, a))
+        .select(F.least(a.member, b.member), F.greatest(a.member, b.member), "n")
+    )
     return from_short.union(from_long).toDF("a", "b", "n")
 
 
+def within_reach(entries: DataFrame) -> DataFrame:
+    """`(a, b, n)` for two entries of a roster where the size of `b` lets it clear the bar of `a`.
+
+    Entries are `(roster, n, member, n_groups, bar, rival)`. A Jaccard index is at most the smaller
+    size over the larger. So in a roster sorted by size, these are one stretch upwards and one
+    downwards from `a`. Their ends are found by bisection, and no other pair is formed.
+    """
+    entry = F.struct("n_groups", "member", "bar", "rival").alias("entry")
+    # The work is large for the size of the entries, so its tasks are not coalesced.
+    entries = entries.repartition(shuffle_partitions(entries.sparkSession), "roster", "n")
+    rosters = entries.groupBy("roster", "n").agg(
+        F.sort_array(F.collect_list(entry)).alias("rising"),
+        F.sort_array(F.collect_list(F.struct(-F.col("n_groups"), entry)))["entry"].alias("falling"),
+    )
+    rising, falling = F.col("rising"), F.col("falling")
+
+    def reach(a: Column) -> Column:
+        smaller = _n_leading(rising, lambda b: b.n_groups < a.n_groups)
+        up = _n_leading(rising, lambda b: (b.n_groups < a.n_groups) | _could_win(a, b))
+        down = _n_leading(falling, lambda b: (b.n_groups >= a.n_groups) | _could_win(a, b))
+        return F.struct(a.alias("a"), smaller.alias("smaller"), up.alias("up"), down.alias("down"))
+
+    def stretch(ordered: Column, start: Column, end: str) -> Column:
+        return F.slice(ordered, start + 1, F.col(end) - start)
+
+    n_smaller = F.col("smaller")
+    others = stretch(rising, n_smaller, "up"), stretch(falling, F.size(rising) - n_smaller, "down")
+    return (
+        with_computed(rosters, "reaches", F.transform(rising, reach))
+        .select("n", rising, falling, F.inline("reaches"))
+        .select("a", F.explode(F.concat(*others)).alias("b"), "n")
+        .where("a.member != b.member")
+    )
+
+
+def _could_win(a: Column, b: Column) -> Column:
+    most = jaccard(F.least(a.n_groups, b.n_groups), a.n_groups, b.n_groups)
+    return a.bar.isNull() | (most > a.bar) | ((most == a.bar) & (b.member <= a.rival))
+
+
+def _n_leading(elements: Column, holds: Callable[[Column], Column]) -> Column:
+    """How many elements pass a test, given that all those come first."""
+    size = F.size(elements)
+
+    def advance(n_known: Column, bit: Column) -> Column:
+        n_tried = n_known + F.call_function("shiftleft", F.lit(1), bit)
+        passes = (n_tried <= size) & holds(F.get(elements, n_tried - 1))
+        return F.when(passes, n_tried).otherwise(n_known)
+
+    return F.aggregate(F.sequence(F.ceil(F.log2(size)).cast("int"), F.lit(0)), F.lit(0), advance)
+
+
 def _best_per_set(pairs: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
     scored = _with_sizes(pairs, sizes).select(
         "a", "b", "n_shared", jaccard("n_shared", "size_a", "size_b").alias("jaccard")
