@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddslens.llm.arrays import GOLDEN, mix, odd_multipliers, rolling_hashes
-from oddslens.llm.fingerprints import OrderMinHash, likeness, with_fingerprints
+from oddslens.llm.fingerprints import OrderMinHash, likeness, with_fingerprints, with_likenesses
 from tests.building import frame
 from tests.llm.corpus import documents, odd_rows, prose, text_of
 
@@ -61,3 +61,18 @@ def test_order_and_repetition_count_where_the_set_of_kmers_is_the_same(spark):
     first, second = prose(1, 300), prose(2, 300)
     others = [text_of(second, first), text_of(first, second, first, second)]
     assert likenesses(spark, text_of(first, second), others) == pytest.approx([0.5, 0.25], abs=0.08)
+
+
+def test_versions_are_compared_slot_by_slot(spark):
+    scheme, words = OrderMinHash(n_slots=16), prose(1, 200)
+    pairs = [(text_of(words), text_of(words[:150], prose(2, 50)))] * 2
+    pairs += [(None, ""), ("same", "same"), ("text", None)]
+    # The revision lies in a column that has the name of a result.
+    docs = frame(spark, "id int, text string, fingerprint string", zip(range(5), *zip(*pairs)))
+    versions = {"revised": "fingerprint"}
+    found = sorted(with_likenesses(docs, versions, scheme).collect())
+    for row, texts in zip(found, pairs, strict=True):
+        own, revised = ([*plain_fingerprint(text or "", scheme)] for text in texts)
+        assert (row.fingerprint, row.revised_fingerprint) == ("".join(own), "".join(revised))
+        assert row.near_revised == np.mean(np.equal(own, revised))
+    assert with_likenesses(docs.limit(0), versions).collect() == []
