@@ -10,6 +10,7 @@ from oddslens.models.categories import impute_categories
 from oddslens.models.feature_space import FeatureSpace, outlier_scores, principal_components
 from oddslens.models.profitability import predict_profitable
 from oddslens.models.recommendations import recommend_markets
+from oddslens.models.reviews import accuracy_by_threshold, standing_verdicts
 from oddslens.models.segments import segments
 from oddslens.plans import inputs
 from oddslens.sources.tables import read_table
@@ -57,3 +58,14 @@ def market_recommendations(
 def bot_wallet_detection(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Tell automated wallets from human ones by their timing, sizes and breadth."""
     return bot_scores(inputs.trades(spark, data_dir), threshold)
+
+
+def wallet_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle each reviewed wallet as human or automated, and flag those judged both ways."""
+    return standing_verdicts(read_table(spark, data_dir, "wallet_labels"))
+
+
+def bot_detection_accuracy(spark: SparkSession, data_dir: str, n_steps: int = 20) -> DataFrame:
+    """Measure the bot score against the reviewed wallets at every threshold, to choose one."""
+    scores = bot_scores(inputs.trades(spark, data_dir))
+    return accuracy_by_threshold(scores, wallet_review_verdicts(spark, data_dir), n_steps)

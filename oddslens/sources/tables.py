@@ -53,6 +53,9 @@ SCHEMAS = {
     "pnl_responses": RESPONSE_SCHEMA,
     "market_responses": RESPONSE_SCHEMA,
     "event_responses": RESPONSE_SCHEMA,
+    "wallet_labels": """
+        label_id bigint, proxy_wallet string, label string, labelled_at timestamp_ltz
+    """,
 }
 
 

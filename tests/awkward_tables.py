@@ -55,6 +55,16 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "market_responses": _lookups(rng, [*dict.fromkeys(MARKETS), "untraded"], _market_record),
         "event_responses": _lookups(rng, EVENTS * 3, _event_record),
+        "wallet_labels": [_review(rng, i) for i in range(60)],
+    }
+
+
+def _review(rng: Random, label_id: int) -> dict:
+    return {
+        "label_id": label_id,
+        "proxy_wallet": rng.choice([*WALLETS, "never traded", "", None]),
+        "label": rng.choice(["human", "human ", "automated", "Automated", "unsure", "", None]),
+        "labelled_at": at(EDGES[-1]),
     }
 
 
