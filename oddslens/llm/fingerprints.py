@@ -8,7 +8,6 @@ k-mers and have them in the same sequence, which plain MinHash cannot tell.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -76,20 +75,6 @@ def with_fingerprints(docs: DataFrame, scheme: OrderMinHash = OrderMinHash()) ->
     return docs.withColumn("fingerprint", scheme.fingerprint("text"))
 
 
-def with_likenesses(
-    docs: DataFrame, versions: Mapping[str, Column | str], scheme: OrderMinHash = OrderMinHash()
-) -> DataFrame:
-    """Compare each row's `text` with other texts of the row, such as its revisions.
-
-    Adds `fingerprint`, and for each named version `<name>_fingerprint` and `near_<name>`, the
-    `likeness` of the two. A null text counts as empty, and repeated rows get equal results.
-    """
-    own = F.col("fingerprint")
-    others = {f"{name}_fingerprint": scheme.fingerprint(text) for name, text in versions.items()}
-    near = {f"near_{name}": likeness(own, F.col(f"{name}_fingerprint")) for name in versions}
-    return docs.withColumns({"fingerprint": scheme.fingerprint("text"), **others}).withColumns(near)
-
-
 def likeness(first: Column, second: Column) -> Column:
     """The share of slots in which two fingerprints agree: 1 for equal texts, null for a null."""
     starts = F.sequence(F.lit(1), F.length(first), F.lit(_SLOT_DIGITS))
