@@ -73,7 +73,7 @@ class _Sample:
         """
         known = codes >= 0
         shifted = codes[known].astype(np.int64) << 32
-        n_texts, *n_neighbours = (
+        *n_neighbours, n_texts = (
             np.bincount(distinct(shifted | row[known]) >> 32, minlength=n_codes)
             for row in self.surroundings
         )

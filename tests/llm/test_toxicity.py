@@ -84,6 +84,19 @@ def test_the_other_words_of_a_much_copied_toxic_text_are_no_cues():
     assert set(words.spelled(np.flatnonzero(tags == INSIDE)).to_pylist()) == set(INSULTS)
 
 
+def test_a_word_that_a_few_toxic_texts_use_often_is_a_cue_but_one_text_s_topic_is_not():
+    random = Random(0)
+
+    def full_of(word):
+        return " ".join(f"{word} {other}" for other in random.sample(VOCABULARY, 12))
+
+    rare = [(full_of("wobnak"), True) for _ in range(3)]
+    texts, flagged = zip(*labelled_texts(300), *rare, (full_of("lighthouse"), True))
+    tags = word_tags(pa.array(texts), np.array(flagged))
+    words = Words(pa.array(texts), NO_PUNCTUATION)
+    assert set(words.spelled(np.flatnonzero(tags == INSIDE)).to_pylist()) == {*INSULTS, "wobnak"}
+
+
 def test_insults_are_found_by_code_point_anywhere_in_a_text_and_odd_rows_are_clean(spark):
     rows = list(enumerate(labelled_texts(400)))
     labels = [(i, int(toxic)) for i, (_, toxic) in rows] + [(1, None), (2, 7), (None, 1), (999, 1)]
