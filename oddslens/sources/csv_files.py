@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import bz2
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 << 20, 128 << 20
 # Splitting reads a file twice, which pays only if more tasks than these then share it.
 _FEW_TASKS = 3
+# The endings of files that, unlike bzip2, can be unpacked only from their start.
+_UNSPLITTABLE = (".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+_BZIP2_BLOCK_BYTES = 1 << 20
 _HEADER_BYTES = 1 << 16
 _HEADER = re.compile(rb'(?:"[^"]*"|[^\r\n])*+(?P<end>\r?\n?)')
 
@@ -76,31 +81,50 @@ def read_stage_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def import_stage_csv(spark: SparkSession, path: str) -> DataFrame:
     """As `read_stage_csv`, parsed once into Parquet, so that later scans can skip columns."""
-    split = _is_worth_splitting(spark, path)
+    split = _LargestFile.under(spark, path).calls_for_splits
     rows = read_csv(spark, path, renames=SERVICE_HEADERS, split=split)
     return rows if split else store(rows)
 
 
 def _read_path(spark: SparkSession, path: str, split: bool | None) -> DataFrame:
     by_file = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    if split is None:
-        split = _is_worth_splitting(spark, path)
-    if split and by_file.columns:
-        return read_in_splits(spark, path, by_file.columns, _DIALECT)
+    if split is False or not by_file.columns:
+        return by_file
+    largest = _LargestFile.under(spark, path)
+    if split or largest.calls_for_splits:
+        line_end = "\r" if largest.line_end == "\r" else "\n"
+        return read_in_splits(spark, path, by_file.columns, _DIALECT, line_end)
     return by_file
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """True if a file is several tasks' work, unless its lines end in a bare CR.
-
-    Also true for CRLF files of any size, since Spark's own reader drops the CR inside quotes too.
-    """
-    files = spark.read.format("binaryFile").load(path)
-    sizes = files.agg(F.max_by("path", "length"), F.max("length"), F.sum("length"))
-    largest, n_bytes, n_in_all = sizes.first()
-    if largest is None:
-        return False
-    fair_share = n_in_all / spark.sparkContext.defaultParallelism
-    per_task = min(max(fair_share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    line_end = _HEADER.match(read_head(spark, largest, _HEADER_BYTES))["end"]
-    return line_end == b"\r\n" or line_end == b"\n" and n_bytes > _FEW_TASKS * per_task
+class _LargestFile(NamedTuple):
+    """How the header of a path's largest file ends, if known, and how much work that file is."""
+
+    line_end: str = ""
+    n_tasks: float = 0
+    is_alone: bool = True
+
+    @classmethod
+    def under(cls, spark: SparkSession, path: str) -> _LargestFile:
+        files = spark.read.format("binaryFile").load(path)
+        sizes = files.agg(F.max_by("path", "length"), F.max("length"), F.sum("length"))
+        name, n_bytes, n_in_all = sizes.first()
+        if name is None or name.lower().endswith(_UNSPLITTABLE):
+            return cls()
+        if name.endswith(".bz2"):
+            packed = read_head(spark, name, _BZIP2_BLOCK_BYTES)
+            head = bz2.BZ2Decompressor().decompress(packed, _HEADER_BYTES)
+        else:
+            head = read_head(spark, name, _HEADER_BYTES)
+        fair_share = n_in_all / spark.sparkContext.defaultParallelism
+        per_task = min(max(fair_share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+        return cls(_HEADER.match(head)["end"].decode(), n_bytes / per_task, n_bytes == n_in_all)
+
+    @property
+    def calls_for_splits(self) -> bool:
+        """True if it is several tasks' work, and its line end can be relied on for all files.
+
+        Also true for CRLF at any size, since Spark's own reader drops the CR inside quotes too.
+        """
+        is_splittable = self.line_end == "\n" or self.line_end == "\r" and self.is_alone
+        return self.line_end == "\r\n" or is_splittable and self.n_tasks > _FEW_TASKS

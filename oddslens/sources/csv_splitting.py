@@ -8,13 +8,16 @@ know whether it is inside quotes. Here the file is split as plain lines, and rea
 2. Each split joins its lines into records, which `from_csv` parses where they lie. Only its first
    record and an unfinished last one are shuffled, to meet their other parts.
 
-As in other CSV readers, a quote that does not begin its field is an ordinary character.
+As in other CSV readers, a quote that does not begin its field is an ordinary character. One that
+opens a field and is never closed would make one record of the rest of the file. So the parts of a
+record are measured before they meet, and the read fails if together they are too large.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -26,10 +29,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddslens.operators.joins import fits_broadcast
-from oddslens.sources.storage import materialize_counted, store
+from oddslens.sources.storage import materialize, materialize_counted, store
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The longest record that is put together from the parts that several splits hold.
+MAX_RECORD_BYTES = 256 << 20
+
 _INSIDE = r'(?:[^"]|"")*'
 _BARE = r'(?:[^",][^,]*)?'
 _UP_TO_OPEN_FIELD = rf'(?:(?:"{_INSIDE}")?{_BARE},)*"{_INSIDE}'
@@ -43,19 +49,24 @@ _ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
 
 
 def read_in_splits(
-    spark: SparkSession, path: str, names: Sequence[str], dialect: Mapping[str, object]
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str],
+    dialect: Mapping[str, object],
+    line_end: str = "\n",
 ) -> DataFrame:
     """The text columns `names` of the CSV files under a path, parsed once into shared storage.
 
-    Lines end in LF or CRLF. Every file begins with a header, and the read fails if they differ.
+    Lines end in `line_end`: CR, or LF with or without a CR before it. Every file begins with a
+    header, and the read fails if they differ.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file"),
+    lines = spark.read.text(path, lineSep=line_end).select(
+        _file_key().alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("value").cast("binary").alias("line"),
     )
     pieces = _with_beginnings(lines).mapInArrow(
-        _pieces, "file bigint, start bigint, text binary, closes boolean"
+        partial(_pieces, line_end), "file bigint, start bigint, text binary, closes boolean"
     )
     is_whole, text = F.isnull("closes"), F.col("text").cast("string")
     fields = _fields(text, len(names), dialect)
@@ -65,7 +76,10 @@ def read_in_splits(
     )
     parsed = store(parsed)
 
-    mended = _mended(parsed.where(F.isnotnull("border")).select("border.*"))
+    borders = parsed.where(F.isnotnull("border")).select("border.*")
+    numbers = materialize(_record_numbers(borders))
+    _refuse_endless_records(numbers, path)
+    mended = _mended(borders.join(numbers, [*_SPLIT, "closes"]), line_end)
     mended = store(mended.select((F.col("number") == 0).alias("is_header"), fields.alias("fields")))
     headers = mended.where("is_header").select(F.lower(F.to_json("fields"))).distinct().take(2)
     if len(headers) > 1:
@@ -75,6 +89,10 @@ def read_in_splits(
     return records.select(*map(_unescaped, records.columns)).toDF(*names)
 
 
+def _file_key() -> Column:
+    return F.xxhash64("_metadata.file_path")
+
+
 def _with_beginnings(lines: DataFrame) -> DataFrame:
     """Add `begins_open`, whether a line's split begins inside quotes. Lines keep their order."""
     reports = lines.mapInArrow(_reports, "file bigint, start bigint, opens int, stays_open int")
@@ -110,13 +128,31 @@ def _unescaped(name: str) -> Column:
     return field
 
 
-def _mended(borders: DataFrame) -> DataFrame:
-    """The records that the pieces at the splits' borders make, numbered from 0 in each file."""
+def _record_numbers(borders: DataFrame) -> DataFrame:
+    """The `n_bytes` of each piece at a border, and its record's `number`, from 0 in each file."""
     in_order = Window.partitionBy("file").orderBy("start", F.desc("closes"))
     n_closed = F.count_if("closes").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    sizes = borders.select(*_SPLIT, "closes", F.octet_length("text").alias("n_bytes"))
+    return sizes.withColumn("number", n_closed)
+
+
+def _refuse_endless_records(numbers: DataFrame, path: str) -> None:
+    records = numbers.groupBy("file", "number").agg(
+        F.min("start").alias("start"), F.sum("n_bytes").alias("n_bytes")
+    )
+    if endless := records.where(F.col("n_bytes") > MAX_RECORD_BYTES).orderBy(_SPLIT).first():
+        files = numbers.sparkSession.read.format("binaryFile").load(path)
+        (name,) = files.where(_file_key() == endless.file).select("path").first()
+        raise ValueError(
+            f"a record of {endless.n_bytes} bytes begins in the split at byte {endless.start} of "
+            f"{name}; a closing quote may be missing there"
+        )
+
+
+def _mended(pieces: DataFrame, line_end: str) -> DataFrame:
+    """The `text` of the records that numbered pieces make."""
     parts = F.sort_array(F.collect_list(F.struct("start", "text")))["text"]
-    numbered = borders.withColumn("number", n_closed)
-    return numbered.groupBy("file", "number").agg(F.array_join(parts, "\n").alias("text"))
+    return pieces.groupBy("file", "number").agg(F.array_join(parts, line_end).alias("text"))
 
 
 def _reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +167,7 @@ def _reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(line_end: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records of each split, blank lines aside.
 
     `closes` is true for its first, which may have begun earlier, false for lines that a later split
@@ -152,14 +188,14 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             is_open = open_after[-1]
             if len(ends):
                 lines = pa.concat_arrays(unfinished)
-                records, unfinished = _joined(lines, ends), [lines[ends[-1] :]]
+                records, unfinished = _joined(lines, ends, line_end), [lines[ends[-1] :]]
                 records = records.filter(pc.invert(pc.is_in(records, pa.array([b"", b"\r"]))))
                 if len(records) and not has_first:
                     yield rows(records[:1], True)
                     records, has_first = records[1:], True
                 yield rows(records, None)
         if n_lines := sum(map(len, unfinished)):
-            yield rows(_joined(pa.concat_arrays(unfinished), np.array([n_lines])), False)
+            yield rows(_joined(pa.concat_arrays(unfinished), np.array([n_lines]), line_end), False)
 
 
 def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator]]:
@@ -187,7 +223,7 @@ def _ends_open(lines: pa.Array, begins_open: int | np.ndarray) -> np.ndarray:
     return (flips - np.maximum.accumulate(forgotten, axis=-1)) % 2
 
 
-def _joined(lines: pa.Array, ends: np.ndarray) -> pa.Array:
+def _joined(lines: pa.Array, ends: np.ndarray, line_end: str) -> pa.Array:
     """The lines before each of the ends, back to the end before it, as one text."""
     records = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), lines)
-    return pc.binary_join(records, pa.scalar(b"\n", lines.type))
+    return pc.binary_join(records, pa.scalar(line_end.encode(), lines.type))

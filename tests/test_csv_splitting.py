@@ -1,6 +1,8 @@
 """A CSV file read in splits equals that file read whole. The texts are made up for the tests."""
 
+import bz2
 import csv
+import gzip
 import io
 from random import Random
 
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from oddslens.operators import joins
-from oddslens.sources import csv_files
+from oddslens.sources import csv_files, csv_splitting
 from oddslens.sources.csv_files import read_csv
 from oddslens.sources.csv_splitting import _ends_open
 from tests.building import setting
@@ -64,6 +66,40 @@ def test_one_file_is_parsed_by_many_tasks_and_loses_nothing(spark, tmp_path, lin
     assert_same(found, read_csv(spark, path))
 
 
+@pytest.mark.usefixtures("small_splits")
+def test_a_file_whose_lines_end_in_a_bare_return_is_split_too(spark, tmp_path):
+    rows = [*awkward_rows(800), ("last", "many\rlines\r" * 900, "x")]
+    path = write(tmp_path / "old.csv", [("id", "two\rlines", "last"), *rows], "\r")
+    found = read_csv(spark, path, split=True)
+    assert len(found.inputFiles()) > 8
+    assert rows_of(found) == rows
+
+
+def test_bzip2_is_read_in_splits_and_gzip_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_MIN_TASK_BYTES", 10)
+    monkeypatch.setattr(csv_files, "_FEW_TASKS", 0)
+    random = Random(0)
+    rows = [(f"{i:05}", f'{random.random()}\n"{random.random()}"') for i in range(20_000)]
+    write(tmp_path / "plain.csv", [("id", "text"), *rows])
+    plain = (tmp_path / "plain.csv").read_bytes()
+    (tmp_path / "packed.csv.bz2").write_bytes(bz2.compress(plain, compresslevel=1))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(plain))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "20000"):
+        split, whole = (read_csv(spark, f"{tmp_path}/packed.csv.{end}") for end in ("bz2", "gz"))
+    assert len(split.inputFiles()) > 8 and "Scan csv" in plan_of(whole)
+    assert rows_of(split) == rows_of(whole) == rows
+
+
+@pytest.mark.usefixtures("small_splits")
+def test_a_quote_that_is_never_closed_is_named_instead_of_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_splitting, "MAX_RECORD_BYTES", 20_000)
+    sound = "1,a\n" * 2100
+    (tmp_path / "sound.csv").write_text(f"id,text\n{sound * 4}")
+    (tmp_path / "torn one.csv").write_text(f'id,text\n{sound}2,"torn\n{sound * 4}')
+    with pytest.raises(ValueError, match=r"at byte 8000 of .*torn one\.csv"):
+        read_csv(spark, str(tmp_path), split=True)
+
+
 @pytest.mark.usefixtures("small_splits")
 def test_the_result_is_the_same_when_nothing_can_be_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
@@ -89,7 +125,7 @@ def test_differing_headers_fail_in_splits_too(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("n_files", "line_end", "is_split"), [(1, "\n", True), (1, "\r", False), (64, "\n", False)]
+    ("n_files", "line_end", "is_split"), [(1, "\n", True), (1, "\r", True), (64, "\n", False)]
 )
 def test_only_a_file_that_holds_up_the_others_is_split(
     spark, tmp_path, monkeypatch, n_files, line_end, is_split
