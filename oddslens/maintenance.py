@@ -46,6 +46,7 @@ def add_crawled_trades(path: str, trade_pages: DataFrame) -> DataFrame:
 
 
 def _add_transactions(path: str, trades: DataFrame, arrival: list[str], origin: str) -> DataFrame:
+    """The history is partitioned by wallet, so a crawl of a few wallets reads only their parts."""
     complete = trades.where(
         (F.col("proxy_wallet") != "")
         & (F.col("transaction_hash") != "")
@@ -59,10 +60,11 @@ def _add_transactions(path: str, trades: DataFrame, arrival: list[str], origin:
         "datetime_utc",
         "trade_size",
         F.lit(origin).alias("origin"),
+        bucket_for(trades.sparkSession, path, "proxy_wallet").alias(BUCKET),
     )
-    history = ParquetTable(rows.sparkSession, path, rows.schema)
+    history = ParquetTable(rows.sparkSession, path, rows.schema, BUCKET, ["proxy_wallet"])
     history.append_new(rows, _TRANSACTION)
-    return history.read()
+    return history.read().drop(BUCKET)
 
 
 def load_trades_by_day(path: str, trades: DataFrame) -> ParquetTable:

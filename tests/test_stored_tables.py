@@ -10,7 +10,7 @@ from oddslens.ingest.archives import valid_trades
 from oddslens.plans import stored_tables
 from oddslens.sources.tables import read_table
 from oddslens.sources.updates import ParquetTable
-from tests.building import frame, table, trade
+from tests.building import frame, page_of, response, table, trade
 from tests.comparing import assert_same, plan_of, rows_of, run_sql, sql_of
 from tests.interrupting import Stop, stop_at_write
 
@@ -72,6 +72,26 @@ def test_an_interrupted_and_then_repeated_job(spark, awkward, tmp_path, job, n_w
     assert_same(job(spark, awkward, str(tmp_path)), expected)
 
 
+def test_a_crawl_of_one_wallet_opens_only_that_wallet_s_part_of_the_history(spark, tmp_path):
+    archived = [trade(f"w{i}", transaction_hash="old") for i in range(40)]
+    maintenance.add_archived_trades(str(tmp_path), table(spark, "trades", archived))
+    others = {
+        path: path.read_bytes()
+        for path in tmp_path.rglob("*.parquet")
+        if "w0" not in pq.read_table(path, partitioning=None)["proxy_wallet"].to_pylist()
+    }
+    for path in others:
+        path.write_text("made unreadable for the test")
+
+    own = {"proxyWallet": "w0", "conditionId": "m"}
+    crawl = [response("w0", [record | own for record in page_of(["old", "new"])])]
+    maintenance.add_crawled_trades(str(tmp_path), table(spark, "trade_pages", crawl))
+    for path, content in others.items():
+        path.write_bytes(content)
+    origins = spark.read.parquet(str(tmp_path)).groupBy("origin", "transaction_hash").count()
+    assert others and rows_of(origins) == [("archive", "old", 40), ("crawl", "new", 1)]
+
+
 def test_late_responses_split_and_renumber_event_versions(spark, awkward, tmp_path):
     responses = read_table(spark, awkward, "event_responses")
     for part in (2, 0, 2, 1):
