@@ -1,78 +1,137 @@
-"""Paged trades, decoded once into a table by date, so that a new cutoff parses no body again.
+"""A paged feed, decoded once into a table by date, so that a new cutoff parses no body again.
 
-Beside the table `records` lies `responses`, which lists every response that has been decoded and
-the dates of its records. A later load decodes only the others. Where one of them supersedes a
-landed page, only the dates that held that page are rewritten.
+Beside the table `records` lies `responses`, which lists every response that has been decoded, with
+the number and the dates of its records. A later load decodes only the others. Where one of them
+supersedes a landed page, only the dates that held that page are rewritten. That list also tells at
+which page the paging rules stop, for any cutoff, without opening a record from before it.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddslens.functions.json_text import TEXT_MAP
 from oddslens.functions.times import utc_day, utc_month, year_start_epoch
-from oddslens.ingest.trades import page_trades
-from oddslens.operators.joins import broadcast_within_limit
+from oddslens.ingest.paging import PagingRules
+from oddslens.operators.joins import broadcast_if_small, broadcast_within_limit, with_key_totals
 from oddslens.operators.selection import first_per_key
-from oddslens.sources.feeds import CORE_TRADES
-from oddslens.sources.responses import decode
+from oddslens.sources.feeds import POSITIONS, TRADES, Feed
+from oddslens.sources.responses import Ingested, decode, record_columns, unanswered, unnest
 from oddslens.sources.storage import materialize, materialize_counted
+from oddslens.sources.tables import read_table
 from oddslens.sources.updates import ParquetTable
 
 # The stretches of time that a folder can cover. It is named after their first day.
 PERIODS = {"day": utc_day, "month": utc_month}
 
-_RECORDS = """
-    response_id bigint, trader string, page_offset bigint, pos int, transaction_hash string,
-    proxy_wallet string, condition_id string, datetime_utc timestamp_ltz, trade_size double,
-    date_utc date
+_FOLDERS = {TRADES.table: "landed_trades", POSITIONS.table: "landed_positions"}
+_RESPONSES = """
+    response_id bigint, request_key string, page_offset bigint, http_status int, n_records int,
+    dates array<date>
 """
-_RESPONSES = "response_id bigint, request_key string, page_offset bigint, dates array<date>"
-
-
-def land_trades(path: str, responses: DataFrame, period: str = "month") -> None:
-    """Bring the table up to each request's newest usable response, of these and all before them.
-
-    A record without a time lies after no cutoff, and is left out. A load that is stopped or
-    repeated ends in the same table.
-    """
-    if period not in PERIODS:
-        raise ValueError(f"a period is one of {list(PERIODS)}, not {period!r}")
-    spark = responses.sparkSession
-    records = ParquetTable(spark, f"{path}/records", _RECORDS, "date_utc", ["datetime_utc"])
-    listing = ParquetTable(spark, f"{path}/responses", _RESPONSES)
-    listed = listing.read()
-    if listing.exists():
-        unlisted = responses.select("response_id").join(listed, "response_id", "left_anti")
-        ids, n_new = materialize_counted(unlisted)
-        if not n_new:
-            return
-        responses = responses.join(broadcast_within_limit(ids, n_new), "response_id", "left_semi")
-
-    def filed_under(record: Column) -> Column:
-        return PERIODS[period](CORE_TRADES.field("datetime_utc").read(record))
-
-    dates = F.array_distinct(F.array_compact(F.transform("records", filed_under)))
-    pages = materialize(decode(responses, CORE_TRADES).drop("body").withColumn("dates", dates))
-    new = pages.select(listed.columns)
-    rivals = new.union(listed.join(new, CORE_TRADES.request, "left_semi").select(listed.columns))
-    rivals = rivals.where(F.isnotnull("dates"))
-    newest = first_per_key(rivals, CORE_TRADES.request, [F.desc("response_id")])
-    beaten, n_beaten = materialize_counted(rivals.join(newest, "response_id", "left_anti"))
-
-    beaten_ids = broadcast_within_limit(beaten.select("response_id"), n_beaten)
-    timed = page_trades(pages.join(beaten_ids, "response_id", "left_anti"))
-    timed = timed.withColumn("date_utc", PERIODS[period]("datetime_utc")).dropna(subset="date_utc")
-    removed = beaten.select("response_id", F.explode("dates").alias("date_utc"))
-    records.upsert(timed, ["response_id"], removed)
-    # Listed last, so that a stop before this has the responses decoded again.
-    listing.append(new)
-
-
-def landed_since(spark: SparkSession, path: str, cutoff_year: int) -> DataFrame:
-    """The landed trades made in or after a year. The files of earlier years are not opened."""
-    year_start_epoch(cutoff_year)
-    records = spark.read.schema(_RECORDS).parquet(f"{path}/records")
-    return records.where(F.col("date_utc") >= date(cutoff_year, 1, 1)).drop("date_utc")
+
+
+@dataclass(frozen=True)
+class LandedFeed:
+    """The landed records of trades or of closed positions, with all their fields."""
+
+    spark: SparkSession
+    path: str
+    feed: Feed
+
+    @classmethod
+    def up_to_date(
+        cls, spark: SparkSession, data_dir: str, folder: str, feed: Feed, period: str = "month"
+    ) -> LandedFeed:
+        """The feed's table under a folder, after a `load` of its input table."""
+        landed = cls(spark, f"{folder}/{_FOLDERS[feed.table]}", feed.with_unlisted())
+        landed.load(read_table(spark, data_dir, feed.table), period)
+        return landed
+
+    def load(self, responses: DataFrame, period: str = "month") -> None:
+        """Bring the table up to each request's newest usable response, of these and all before.
+
+        A record without a time lies after no cutoff, and is left out. A load that is stopped or
+        repeated ends in the same table.
+        """
+        if period not in PERIODS:
+            raise ValueError(f"a period is one of {list(PERIODS)}, not {period!r}")
+        records = ParquetTable(
+            self.spark, f"{self.path}/records", self._schema(), "date_utc", ["datetime_utc"]
+        )
+        listing, request = self._listing(), self.feed.request
+        listed = listing.read()
+        if listing.exists():
+            unlisted = responses.select("response_id").join(listed, "response_id", "left_anti")
+            ids, n_new = materialize_counted(unlisted)
+            if not n_new:
+                return
+            ids = broadcast_within_limit(ids, n_new)
+            responses = responses.join(ids, "response_id", "left_semi")
+
+        pages = materialize(self._decoded(responses, period))
+        new = pages.select(listed.columns)
+        rivals = new.union(listed.join(new, request, "left_semi").select(listed.columns))
+        rivals = rivals.where(F.isnotnull("dates"))
+        newest = first_per_key(rivals, request, [F.desc("response_id")])
+        beaten, n_beaten = materialize_counted(rivals.join(newest, "response_id", "left_anti"))
+
+        beaten_ids = broadcast_within_limit(beaten.select("response_id"), n_beaten)
+        current = pages.join(beaten_ids, "response_id", "left_anti")
+        timed = (
+            unnest(current, self.feed, ["response_id", *request])
+            .withColumnRenamed("request_key", "trader")
+            .withColumn("date_utc", PERIODS[period]("datetime_utc"))
+            .dropna(subset="date_utc")
+        )
+        removed = beaten.select("response_id", F.explode("dates").alias("date_utc"))
+        records.upsert(timed, ["response_id"], removed)
+        # Listed last, so that a stop before this has the responses decoded again.
+        listing.append(new)
+
+    def since(self, cutoff_year: int) -> DataFrame:
+        """The records made in or after a year. The files of earlier years are not opened."""
+        records = self.spark.read.schema(self._schema()).parquet(f"{self.path}/records")
+        return records.where(F.col("date_utc") >= _first_day(cutoff_year)).drop("date_utc")
+
+    def read(self, rules: PagingRules) -> Ingested:
+        """The records since the cutoff on those pages that the rules read, repeats included."""
+        listed = self._listing().read().where(rules.within_cap())
+        newest_usable = [F.isnull("dates"), F.desc("response_id")]
+        answers = first_per_key(listed, self.feed.request, newest_usable)
+        ends = (F.col("n_records") == 0) | (F.array_min("dates") < _first_day(rules.cutoff_year))
+        last_offset = F.min(F.when(ends, F.col("page_offset"))).alias("last_offset")
+        pages = with_key_totals(answers, ["request_key"], last_offset).where(
+            F.isnull("last_offset") | (F.col("page_offset") <= F.col("last_offset"))
+        )
+        ids = broadcast_if_small(pages.select("response_id"))
+        records = self.since(rules.cutoff_year).join(ids, "response_id", "left_semi")
+        failed = unanswered(pages.withColumnRenamed("dates", "records"), self.feed)
+        return Ingested(records.drop("response_id"), failed)
+
+    def _decoded(self, responses: DataFrame, period: str) -> DataFrame:
+        """The responses with their `records`, `n_records` and `dates`; all null if unusable."""
+
+        def filed_under(record: Column) -> Column:
+            return PERIODS[period](self.feed.field("datetime_utc").read(record))
+
+        dates = F.array_distinct(F.array_compact(F.transform("records", filed_under)))
+        pages = decode(responses, self.feed).drop("body")
+        return pages.withColumns({"n_records": F.array_size("records"), "dates": dates})
+
+    def _listing(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.path}/responses", _RESPONSES)
+
+    def _schema(self) -> str:
+        fields = self.spark.range(0).select(record_columns(F.lit(None).cast(TEXT_MAP), self.feed))
+        place = "response_id bigint, trader string, page_offset bigint, pos int"
+        return f"{place}, {fields.schema.toDDL()}, date_utc date"
+
+
+def _first_day(year: int) -> date:
+    year_start_epoch(year)
+    return date(year, 1, 1)

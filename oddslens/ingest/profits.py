@@ -73,19 +73,25 @@ def first_per_position(records: DataFrame, strict: bool = False) -> DataFrame:
 def paged_positions(
     responses: DataFrame, rules: PagingRules, feed: Feed = POSITIONS, strict: bool = False
 ) -> PagedPositions:
-    """Every wallet's distinct closed positions since the cutoff, from the pages the rules read.
+    """Every wallet's `distinct_positions` since the cutoff, from the pages that the rules read."""
+    pages = pages_read(responses, feed, rules)
+    records = unnest(pages, feed, feed.request).withColumnRenamed("request_key", "trader")
+    recent = records.where(rules.is_recent(F.col("datetime_utc")))
+    return distinct_positions(Ingested(recent, unanswered(pages, feed)), strict)
+
+
+def distinct_positions(records: Ingested, strict: bool = False) -> PagedPositions:
+    """The closed positions among some paged records, each once.
 
     One garbled amount would falsify every later running total, so it rejects its wallet. With
     `strict`, it fails the query instead, which saves the pass that looks for such amounts.
     """
-    pages, arrival = pages_read(responses, feed, rules), ["page_offset", "pos"]
-    records = unnest(pages, feed, feed.request).withColumnRenamed("request_key", "trader")
-    recent = records.where(rules.is_recent(F.col("datetime_utc")))
+    recent, arrival = records.rows, ["page_offset", "pos"]
     garbled = recent.where(is_garbled_number(F.col("realized_pnl"))).drop(*arrival).distinct()
     if strict:
         positions = first_per_position(recent, strict=True).drop(*arrival)
-        return PagedPositions(Ingested(positions, unanswered(pages, feed)), garbled.limit(0))
+        return PagedPositions(records._replace(rows=positions), garbled.limit(0))
     rejected, n_rejected = materialize_counted(garbled)
     rejected_wallets = broadcast_within_limit(rejected.select("trader"), n_rejected)
     positions = first_per_position(recent.join(rejected_wallets, "trader", "left_anti"))
-    return PagedPositions(Ingested(positions.drop(*arrival), unanswered(pages, feed)), rejected)
+    return PagedPositions(records._replace(rows=positions.drop(*arrival)), rejected)

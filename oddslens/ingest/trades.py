@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddslens.ingest.landing import LandedFeed
 from oddslens.ingest.page_breaks import with_break_pos
 from oddslens.ingest.paging import PagingRules, pages_read
 from oddslens.operators.selection import first_per_key
@@ -60,6 +61,13 @@ def paged_history(
     return Ingested(distinct, unanswered(pages, feed))
 
 
+def landed_history(landed: LandedFeed, rules: PagingRules) -> Ingested:
+    """As `paged_history` with its page breaks, from trades that have been decoded before."""
+    recent, failed = landed.read(rules)
+    distinct = before_page_breaks(recent.where(F.col("trader") != ""), rules)
+    return Ingested(distinct, _about_a_wallet(failed))
+
+
 def oldest_first(rows: DataFrame, *tie_breakers: str, wallet: str = "trader") -> DataFrame:
     """Lay out rows for writing: by wallet, then time. A large wallet spans consecutive files."""
     return rows.orderBy(wallet, F.asc_nulls_last("datetime_utc"), *tie_breakers)

@@ -1,4 +1,8 @@
-"""The single steps of collection, each runnable alone to trace where a row came from or went."""
+"""The single steps of collection, each runnable alone to trace where a row came from or went.
+
+The scans pass on the fields that nobody listed as JSON in `extra_fields`, which keeps their schema
+fixed. With `unlisted` set to `columns`, each of those gets a typed column instead.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslens.concurrency import side_by_side
-from oddslens.ingest import landing, leaderboards, paging, profits, trades
+from oddslens.ingest import leaderboards, paging, profits, trades
 from oddslens.ingest.archives import typed_positions
+from oddslens.ingest.landing import LandedFeed
 from oddslens.ingest.leaderboards import DEFAULT_BOARD, Selection
 from oddslens.ingest.paging import MAX_POSITION_OFFSET, MAX_TRADE_OFFSET, PagingRules
 from oddslens.operators.selection import stack
 from oddslens.sources.bucketed import read_bucketed
 from oddslens.sources.discovery import with_every_field
-from oddslens.sources.feeds import CORE_TRADES, LEADERBOARD, PNL, POSITIONS, TRADES, Feed
+from oddslens.sources.feeds import (
+    CORE_TRADE_COLUMNS,
+    CORE_TRADES,
+    LEADERBOARD,
+    PNL,
+    POSITIONS,
+    TRADES,
+    Feed,
+)
 from oddslens.sources.json_lines import load_log
 from oddslens.sources.responses import (
     about_wallet,
@@ -26,6 +39,7 @@ from oddslens.sources.responses import (
 )
 from oddslens.sources.storage import materialize, output_folder
 from oddslens.sources.tables import read_table
+from oddslens.sources.unlisted import shown_as
 from oddslens.study import Study
 
 
@@ -79,12 +93,16 @@ def scan_pages(
 
 
 def scan_leaderboard(
-    spark: SparkSession, data_dir: str, board: str = DEFAULT_BOARD, max_entries: int | None = 1000
+    spark: SparkSession,
+    data_dir: str,
+    board: str = DEFAULT_BOARD,
+    max_entries: int | None = 1000,
+    unlisted: str = "json",
 ) -> DataFrame:
     """Read one leaderboard's top `max_entries` wallets, or all for None, with all their fields."""
     pages, feed = read_table(spark, data_dir, LEADERBOARD.table), LEADERBOARD.with_unlisted()
     entries = leaderboards.read_boards(pages, [Selection.parse(board)], max_entries, feed)
-    return entries.rows.drop(*Selection._fields)
+    return shown_as(entries.rows.drop(*Selection._fields), unlisted)
 
 
 def leaderboard_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +156,9 @@ def since_year(
     They are decoded into `landed_trades`, with a folder per `period`, a month or a day. Run again
     with the same `output_dir`, for whatever year, it parses only the responses that are new.
     """
-    path = f"{output_folder(spark, output_dir)}/landed_trades"
-    landing.land_trades(path, read_table(spark, data_dir, TRADES.table), period)
-    return landing.landed_since(spark, path, cutoff_year).drop("response_id")
+    folder = output_folder(spark, output_dir)
+    landed = LandedFeed.up_to_date(spark, data_dir, folder, TRADES, period)
+    return landed.since(cutoff_year).select("trader", "page_offset", "pos", *CORE_TRADE_COLUMNS)
 
 
 def dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +184,7 @@ def scan_trades(
     wallet: str | None = None,
     cutoff_year: int = 2024,
     max_offset: int | None = MAX_TRADE_OFFSET,
+    unlisted: str = "json",
 ) -> DataFrame:
     """Read the trades of one wallet, or of all, by the paging rules; a repeat drops only itself.
 
@@ -173,7 +192,8 @@ def scan_trades(
     """
     pages = about_wallet(read_table(spark, data_dir, TRADES.table), wallet)
     rules = PagingRules(cutoff_year, max_offset)
-    return trades.paged_history(pages, rules, TRADES, page_break=False).rows.drop("response_id")
+    history = trades.paged_history(pages, rules, TRADES, page_break=False)
+    return shown_as(history.rows.drop("response_id"), unlisted)
 
 
 def dedup_closed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,11 +207,13 @@ def scan_closed_positions(
     wallet: str | None = None,
     cutoff_year: int = 2024,
     max_offset: int | None = MAX_POSITION_OFFSET,
+    unlisted: str = "json",
 ) -> DataFrame:
     """Read the closed positions of one wallet, or of all, by the paging rules, with all fields."""
     pages = about_wallet(read_table(spark, data_dir, POSITIONS.table), wallet)
     rules = PagingRules(cutoff_year, max_offset)
-    return profits.paged_positions(pages, rules, POSITIONS.with_unlisted()).positions.rows
+    positions, _ = profits.paged_positions(pages, rules, POSITIONS.with_unlisted())
+    return shown_as(positions.rows, unlisted)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:

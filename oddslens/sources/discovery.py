@@ -30,9 +30,11 @@ MAX_FIELDS = 2_000
 # How a field's text becomes a value of each type.
 CONVERTERS = {"boolean": parse_flag, "bigint": parse_long, "double": parse_number, "string": None}
 
+# Has VARIANT take the last value of a name that an object repeats, instead of failing.
+LAST_OF_REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # The kinds of VARIANT value that each type holds, narrowest first. A string holds any as JSON text.
 _HELD = {"boolean": {"BOOLEAN"}, "bigint": {"BIGINT"}, "double": {"BIGINT", "DECIMAL", "DOUBLE"}}
-_LAST_OF_REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # The columns that ingestion puts beside a record's own.
 _BOOKKEEPING = """
     request_key response_id trader page_offset pos seq break_pos datetime_utc board_rank pnl vol
@@ -47,14 +49,14 @@ def field_types(responses: DataFrame, feed: Feed) -> dict[str, str]:
     repeats has its last value.
     """
     # The parser takes this setting when the plan is built, not when it runs.
-    with overriding(responses.sparkSession, _LAST_OF_REPEATED_NAMES):
+    with overriding(responses.sparkSession, LAST_OF_REPEATED_NAMES):
         per_response = _kinds_per_response(responses.where(F.col("http_status") == HTTP_OK), feed)
         newest = first_per_key(per_response, feed.request, [F.desc("response_id")])
         census = newest.select(F.inline("kinds")).groupBy("name").agg(F.collect_set("kind"))
         found = census.orderBy("name").take(MAX_FIELDS + 1)
     if len(found) > MAX_FIELDS:
         raise ValueError(f"the records of {feed.table} have over {MAX_FIELDS} different fields")
-    return {name: _type_holding(kinds) for name, kinds in found if name not in feed.discarded}
+    return {name: type_holding(kinds) for name, kinds in found if name not in feed.discarded}
 
 
 def with_every_field(responses: DataFrame, feed: Feed) -> Feed:
@@ -63,11 +65,16 @@ def with_every_field(responses: DataFrame, feed: Feed) -> Feed:
     types = field_types(responses, feed)
     names = [name for name in types if name not in listed]
     taken = [*_BOOKKEEPING, *(field.column for field in feed.fields)]
-    columns = distinct_names(map(_snake_case, names), taken)
+    columns = column_names(names, taken)
     found = [Field(name, column, CONVERTERS[types[name]]) for name, column in zip(names, columns)]
     return replace(feed, fields=(*feed.fields, *found), keeps_unlisted=False)
 
 
+def column_names(json_names: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
+    """The `distinct_names` for some fields, in snake case."""
+    return distinct_names(map(_snake_case, json_names), taken)
+
+
 def distinct_names(wanted: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
     """The wanted names, numbered where Spark, which ignores case, could not tell them apart."""
     used = {_folded(name) for name in taken}
@@ -78,6 +85,17 @@ def distinct_names(wanted: Iterable[str], taken: Iterable[str]) -> Iterator[str]
         yield free
 
 
+def outermost_kind(value: Column) -> Column:
+    """What a VARIANT value is, such as `BIGINT`, `OBJECT`, or `VOID` for a JSON null."""
+    return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+
+
+def type_holding(kinds: Iterable[str]) -> str:
+    """The first of boolean, bigint, double and string that holds values of these kinds."""
+    seen = set(kinds) - {"VOID"}
+    return next((name for name, held in _HELD.items() if seen and seen <= held), "string")
+
+
 def _kinds_per_response(responses: DataFrame, feed: Feed) -> DataFrame:
     """The responses that hold an array, each with the distinct `(name, kind)` of its fields."""
 
@@ -86,8 +104,7 @@ def _kinds_per_response(responses: DataFrame, feed: Feed) -> DataFrame:
         return F.transform(F.map_entries(example.cast("map<string,variant>")), kind)
 
     def kind(field: Column) -> Column:
-        outermost = F.regexp_extract(F.schema_of_variant(field["value"]), "^[A-Z]+", 0)
-        return F.struct(field["key"].alias("name"), outermost.alias("kind"))
+        return F.struct(field["key"].alias("name"), outermost_kind(field["value"]).alias("kind"))
 
     arrays = with_computed(responses, "elements", variant_elements(F.col("body")))
     shapes = F.transform("elements", F.schema_of_variant)
@@ -98,11 +115,6 @@ def _kinds_per_response(responses: DataFrame, feed: Feed) -> DataFrame:
     return shaped.select(*feed.request, "response_id", found.alias("kinds"))
 
 
-def _type_holding(kinds: Iterable[str]) -> str:
-    seen = set(kinds) - {"VOID"}
-    return next((name for name, held in _HELD.items() if seen and seen <= held), "string")
-
-
 def _snake_case(name: str) -> str:
     words = re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])", name)
     return "_".join(words).lower() or "field"
