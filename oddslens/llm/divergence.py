@@ -9,7 +9,9 @@ from a weight q by floor((p - q)^2 / q), a term of Pearson's chi-square. All ari
 
 Most terms are missing from most sources, so the full table of terms by sources is never formed. A
 divergence is first worked out as if the two sources shared no term, which takes only the number of
-terms with each count. The terms that they do share then correct it.
+terms with each count. The terms that they do share then correct it. The sources of a widespread
+term are dealt into blocks, and every two blocks meet in a tile of their own. So even a word that
+all sources use gives a task only a few hundred partners per row.
 """
 
 from __future__ import annotations
@@ -33,10 +35,12 @@ from oddslens.operators.joins import (
     tiled_join,
 )
 from oddslens.operators.selection import top_per_key
+from oddslens.session import shuffle_partitions
 from oddslens.sources.storage import store
 
 _RESOLUTION = 1_000_000_000
 _GROUP = ["lang", "source"]
+_SOURCES_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -111,7 +115,7 @@ class SourceAudit:
             "lang", F.col("source").alias("other"), F.col("absent").alias("other_absent")
         )
         if fits_broadcast(self.n_groups):
-            facing = levels.join(F.broadcast(others), "lang")
+            facing = _spread(levels, *_GROUP, "count").join(F.broadcast(others), "lang")
         else:
             facing = tiled_join(levels, others, ["lang"])
 
@@ -127,13 +131,30 @@ class SourceAudit:
         )
 
     def _corrections(self) -> DataFrame:
-        p = _weight(F.col("count"), "n_tokens").alias("p")
-        shared = self._with_group(self.counts.where("count < lang_count"))
-        buckets = shared.select(*_GROUP, "bucket", "number", p, "absent").groupBy("lang", "bucket")
-        return buckets.applyInArrow(
+        tile = ["lang", "bucket", "low", "high"]
+        tiles = _spread(self._in_tiles(), *tile).groupBy(tile)
+        return tiles.applyInArrow(
             _shared_terms, "lang string, source string, other string, value bigint"
         )
 
+    def _in_tiles(self) -> DataFrame:
+        """The weights of shared terms, once for each tile `(low, high)` that has their `block`."""
+        p = _weight(F.col("count"), "n_tokens").alias("p")
+        n_blocks = F.ceil(F.col("n_sources") / _SOURCES_PER_BLOCK).cast("int")
+        low, high = F.least("block", "partner"), F.greatest("block", "partner")
+        return (
+            self._with_group(self.counts.where("n_sources > 1"))
+            .withColumn("block", F.pmod(F.hash("source"), n_blocks))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+            .withColumns({"low": low, "high": high})
+            .select(*_GROUP, "bucket", "number", p, "absent", "block", "low", "high")
+        )
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all tasks. Adaptive execution goes by the rows' size, which their pairs far exceed."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
 
 def _weight(occurrences: Column, n_tokens: str) -> Column:
     """In decimals, since ten billion occurrences would overflow 64 bits."""
@@ -147,9 +168,10 @@ def _departure(p: Column, q: Column) -> Column:
 
 
 def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What one bucket's terms change in the divergence of sources by being in both."""
+    """What one tile's terms change in the divergence of sources by being in both."""
     rows = pa.concat_batches(list(batches)).sort_by("number")
     terms, p, absent = (rows[name].to_numpy() for name in ("number", "p", "absent"))
+    blocks, has_two_blocks = rows["block"].to_numpy(), rows["low"][0] != rows["high"][0]
     sources = rows["source"].dictionary_encode()
     codes, n_sources = sources.indices.to_numpy().astype(np.int64), len(sources.dictionary)
 
@@ -169,7 +191,8 @@ def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         first = first[terms[first + distance] == terms[first]]
         if not len(first):
             return
-        parts = [corrections(first, first + distance), corrections(first + distance, first)]
+        met = first[(blocks[first] != blocks[first + distance]) == has_two_blocks]
+        parts = [corrections(met, met + distance), corrections(met + distance, met)]
         pairs = pa.concat_tables(parts).group_by("pair", use_threads=False)
         sums = pairs.aggregate([("value", "sum")]).combine_chunks()
         own, other = np.divmod(sums["pair"].to_numpy(), n_sources)

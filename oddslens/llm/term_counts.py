@@ -31,7 +31,7 @@ _SENT = """
 """
 _COUNTED = """
     lang string, bucket int, number int, term string, n_documents bigint, lang_count bigint,
-    is_first boolean, source string, count bigint
+    n_sources bigint, is_first boolean, source string, count bigint
 """
 _SHARDS_PER_BUCKET = 2
 # A bucket merges what it has received once that makes so many bytes.
@@ -43,9 +43,10 @@ def term_counts(
 ) -> DataFrame:
     """The `count` of each `lang`, `term` and `source` in documents whose columns are not null.
 
-    The whole language has the term `lang_count` times, in `n_documents` rows; terms with under
-    `min_documents` are left out. A term is also named by its `bucket` and its `number` there, and
-    one of its rows `is_first`. A bucket fits a task if `n_bytes` is about the size of all texts.
+    The whole language has the term `lang_count` times, in `n_documents` rows of `n_sources`; terms
+    in under `min_documents` are left out. A term is also named by its `bucket` and its `number`
+    there, and one of its rows `is_first`. A bucket fits a task if `n_bytes` is about the size of
+    all texts.
     """
     n_buckets = max(1, math.ceil(n_bytes / (_SHARDS_PER_BUCKET * shard_bytes)))
 
@@ -138,6 +139,7 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch], min_documents: int) -> pa.
             "term": entries["term"].take(kept),
             "n_documents": n_documents[codes[kept]],
             "lang_count": lang_counts[codes[kept]],
+            "n_sources": np.bincount(codes)[codes[kept]],
             "is_first": run_heads(codes[kept]),
             "source": entries["source"].take(kept),
             "count": entries["count"].take(kept),

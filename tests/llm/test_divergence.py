@@ -5,14 +5,17 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from oddslens.llm import divergence
 from oddslens.llm.divergence import SourceAudit, _weight
 from oddslens.llm.pointer_sort import sorted_words
 from oddslens.llm.term_counts import TERMS
 from oddslens.llm.words import Words
+from oddslens.operators import joins
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import lower_case, odd_rows, prose, text_of, with_clashes
@@ -89,6 +92,24 @@ def test_equals_brute_force_with_a_hot_source_and_odd_rows(spark):
     assert ("few", "a", "b", 0, 1) in pairs
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_a_word_of_all_sources_is_paired_in_many_tiles(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(divergence, "_SOURCES_PER_BLOCK", 8)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    random, vocabulary = Random(0), prose("terms", 60)
+    chances = [1 / rank for rank in range(1, 61)]
+    rows = [
+        ("en", f"host {i}", text_of(["the"], random.choices(vocabulary, chances, k=12)))
+        for i in range(100)
+    ]
+    audit = SourceAudit.of(frame(spark, DOCUMENTS, rows))
+    assert rows_of(audit.divergences()) == audit_by_brute_force(rows, max_rank=1)[0]
+    spread = audit.counts.where("term = 'the' AND is_first")
+    assert rows_of(spread, "n_documents", "n_sources") == [(100, 100)]
+    together = audit._in_tiles().groupBy("number", "low", "high").count()
+    assert together.agg(F.max("count")).first()[0] < 33
+
+
 def test_sources_without_any_term_are_no_distance_apart(spark):
     audit = SourceAudit.of(frame(spark, DOCUMENTS, [(None, "a", None), (None, "b", "1 2")]))
     assert rows_of(audit.divergences()) == [("", "a", "b", 0, 1), ("", "b", "a", 0, 1)]
