@@ -9,6 +9,7 @@ narrow ones have, and the cosines among wide vectors are worked out once per bun
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ ENTRIES_PER_BUNDLE = 1 << 21
 MAX_NARROW_WIDTH = 2048
 
 _DIMENSIONS_AT_ONCE = 4096
+_BLOCKS_AT_ONCE = 256
 
 
 def bundles_needed(
@@ -43,16 +45,32 @@ def bundled(blocks: DataFrame, vectors: DataFrame, n_bundles: int) -> DataFrame:
     return placed.join(vectors.select("id", "dimension", "weight"), "id")
 
 
+def in_bundle(digest: Column, bundle: Column, n_bundles: int) -> Column:
+    """A number for the block with this 64-bit hash, such that `bundled` puts it in `bundle`."""
+    half = F.shiftright(digest, 1)
+    return half - F.pmod(half, F.lit(n_bundles)) + bundle
+
+
 def search_bundles(
-    bundles: DataFrame, limit: int, n_tasks: int, max_narrow_width: int = MAX_NARROW_WIDTH
+    bundles: DataFrame,
+    limit: int,
+    n_tasks: int,
+    max_narrow_width: int = MAX_NARROW_WIDTH,
+    per_bundle: bool = False,
 ) -> DataFrame:
-    """`(a, b, cosine)`: in each block, each vector's `limit` closest others, if above 0."""
-    search = _bundle_search(limit, max_narrow_width)
+    """`(a, b, cosine)`: in each block, each vector's `limit` closest others, if above 0.
+
+    With `per_bundle`, only a vector's `limit` closest in all blocks of a bundle leave the task.
+    """
+    search = _bundle_search(limit, max_narrow_width, per_bundle)
     by_bundle = bundles.repartition(n_tasks, "bundle").groupBy("bundle")
-    return by_bundle.applyInArrow(search, "a string, b string, cosine double")
+    id_type = bundles.schema["id"].dataType.simpleString()
+    return by_bundle.applyInArrow(search, f"a {id_type}, b {id_type}, cosine double")
 
 
-def _bundle_search(limit: int, max_narrow_width: int) -> Callable[[pa.Table], pa.Table]:
+def _bundle_search(
+    limit: int, max_narrow_width: int, per_bundle: bool
+) -> Callable[[pa.Table], pa.Table]:
     # These are closures so that they travel with the task. A vector is (dimensions, weights).
     def products(vectors: list[tuple]) -> np.ndarray:
         size = len(vectors)
@@ -82,6 +100,13 @@ def _bundle_search(limit: int, max_narrow_width: int) -> Callable[[pa.Table], pa
         b = np.argpartition(cosines, -n_best, axis=1)[:, -n_best:].ravel()
         return members[a], members[b], cosines[a, b]
 
+    def closest_of_all(found: list[tuple], n_rows: int) -> tuple:
+        a, b, cosine = map(np.concatenate, zip(*found))
+        _, once = np.unique(a * n_rows + b, return_index=True)
+        ranked = once[np.lexsort((-cosine[once], a[once]))]
+        kept = ranked[np.arange(len(ranked)) - a[ranked].searchsorted(a[ranked]) < limit]
+        return a[kept], b[kept], cosine[kept]
+
     def arrays(lists: pa.ChunkedArray) -> list[np.ndarray]:
         ends = np.cumsum(pc.list_value_length(lists).to_numpy())
         return np.split(pc.list_flatten(lists).to_numpy(), ends[:-1])
@@ -108,7 +133,11 @@ def _bundle_search(limit: int, max_narrow_width: int) -> Callable[[pa.Table], pa
         blocks = bundle["blocks"].combine_chunks()
         filed = pa.table({"block": blocks.flatten(), "row": pc.list_parent_indices(blocks)})
         rosters = arrays(filed.group_by("block").aggregate([("row", "list")])["row_list"])
-        found = [closest(members, cosines_of(members)) for members in rosters]
+        found = []
+        for some in batched(rosters, _BLOCKS_AT_ONCE):
+            found += [closest(members, cosines_of(members)) for members in some]
+            if per_bundle:
+                found = [closest_of_all(found, len(vectors))]
         a, b, cosine = map(np.concatenate, zip(*found))
         ids = bundle["id"]
         return pa.table({"a": ids.take(a), "b": ids.take(b), "cosine": cosine}).filter(cosine > 0)

@@ -6,6 +6,9 @@ file is sorted to bring look-alikes together and cut into blocks, and every bloc
 exhaustively, on whole vectors, with one matrix product. Where files had to be cut, the neighbours
 of neighbours are then searched until that stops helping (Dong, Charikar and Li, 2011). The work
 grows linearly with the number of vectors, and the cosines reported are exact.
+
+Vectors go by number, in the order in which the files are sorted. So the blocks of different files
+hold much the same vectors where their numbers overlap, and those blocks travel in one bundle.
 """
 
 from __future__ import annotations
@@ -13,19 +16,29 @@ from __future__ import annotations
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddslens.operators.block_search import bundled, bundles_needed, search_bundles
+from oddslens.functions.numbers import or_zero
+from oddslens.operators.block_search import (
+    ENTRIES_PER_BUNDLE,
+    bundled,
+    bundles_needed,
+    in_bundle,
+    search_bundles,
+)
 from oddslens.operators.graphs import both_directions
-from oddslens.operators.joins import with_key_totals
-from oddslens.operators.running import row_number, with_running
+from oddslens.operators.joins import broadcast_if_small
+from oddslens.operators.running import OrderedRows, row_number
 from oddslens.operators.selection import top_per_key
 from oddslens.session import tasks_for
 from oddslens.sources.storage import store
 
 # Refining ends when a pass finds clearly better neighbours for no more than this share of vectors.
 _SETTLED_SHARE = 0.01
+# A bundle of look-alikes takes at most about 128 MB: a range of numbers and a margin either side.
+_MARGIN_ENTRIES = 3 * ENTRIES_PER_BUNDLE // 2
+_MAX_ENTRIES = ENTRIES_PER_BUNDLE + 2 * _MARGIN_ENTRIES
 
 
 def nearest_neighbours(
@@ -36,28 +49,43 @@ def nearest_neighbours(
     `entries` are `(id, dimension, weight)` rows. `tolerance` is the difference in cosine that does
     not matter: the dimensions that a vector is not filed under cannot add more than that.
     """
-    vectors = store(_unit_vectors(entries.toDF("id", "dimension", "weight"), tolerance))
-    filed = store(_filed(vectors))
-    n_filed, longest = filed.agg(F.count("*"), F.max("line")).first()
-    # The search costs far more than its input's size suggests, so its tasks are not coalesced.
+    vectors = store(_numbered(_unit_vectors(entries.toDF("id", "dimension", "weight"), tolerance)))
+    sizes = [F.count("*"), F.sum(F.size("dimension")), F.sum("n_probes")]
+    n_vectors, n_entries, n_filed = vectors.agg(*map(or_zero, sizes)).first()
     n_tasks = tasks_for(entries.sparkSession, n_filed, rows_per_task=5_000)
+    # Each further bundle takes further copies of vectors, so there are only enough for the cores.
+    at_least = min(n_tasks, entries.sparkSession.sparkContext.defaultParallelism)
     n_kept = 2 * limit
-    n_bundles = bundles_needed(vectors, F.greatest("n_probes", F.lit(2 * n_kept)), 4 * n_tasks)
-
-    def searched(blocks: DataFrame) -> DataFrame:
-        return search_bundles(bundled(blocks, vectors, n_bundles), n_kept, n_tasks)
-
-    block = F.xxhash64("probe", F.floor((F.col("line") - 1) / block_size)).alias("block")
-    best = store(_closest(searched(filed.select("id", block)), n_kept))
-    n_vectors = vectors.count()
-    for salt in count() if (longest or 0) > block_size else ():
-        n_blocks = math.ceil(n_vectors * 4 * n_kept / block_size)
-        found = searched(_neighbourhoods(best, 2 * n_kept, n_blocks, salt))
-        before, best = best, store(_closest(found.union(best.drop("place")), n_kept))
-        if _n_improved(before, best, limit, tolerance / 2) <= _SETTLED_SHARE * n_vectors:
-            break
-    cosine = F.least("cosine", F.lit(1.0)).alias("cosine")
-    return best.where(F.col("place") <= limit).select("a", "b", cosine)
+    by_id = vectors.select("id", "dimension", "weight").repartition(n_tasks, "id").persist()
+
+    def searched(blocks: DataFrame, n_bundles: int) -> DataFrame:
+        bundles = bundled(blocks.repartition(n_tasks, "id").distinct(), by_id, n_bundles)
+        # With this many tasks, two bundles seldom fall to the same one.
+        return search_bundles(bundles, n_kept, 4 * n_bundles, per_bundle=True)
+
+    def kept(pairs: DataFrame) -> DataFrame:
+        return store(_closest(pairs.repartition("a"), n_kept))
+
+    def refined(best: DataFrame) -> DataFrame:
+        n_bundles = bundles_needed(by_id, F.lit(2 * n_kept), at_least, _MAX_ENTRIES)
+        around = None
+        for salt in count():
+            earlier, around = around, store(_neighbourhoods(best, 2 * n_kept))
+            due = around if earlier is None else store(_with_newcomers(around, earlier))
+            # Full blocks move no more data, and let more strangers meet.
+            n_blocks = max(1, math.ceil(due.count() * 2 * n_kept / block_size))
+            blocks = _neighbourhood_blocks(due, n_vectors, n_blocks, n_bundles, salt)
+            before, best = best, kept(searched(blocks, n_bundles).union(best.drop("place")))
+            if _n_improved(before, best, limit, tolerance / 2) <= _SETTLED_SHARE * n_vectors:
+                return best
+
+    try:
+        rosters = store(_rosters(vectors, n_filed, block_size))
+        best = kept(searched(*_file_blocks(rosters, by_id, n_vectors, n_entries, at_least)))
+        is_uncut = rosters.where("part > 0").isEmpty()
+        return _named(best if is_uncut else refined(best), vectors, limit)
+    finally:
+        by_id.unpersist()
 
 
 def _unit_vectors(entries: DataFrame, tolerance: float) -> DataFrame:
@@ -69,10 +97,13 @@ def _unit_vectors(entries: DataFrame, tolerance: float) -> DataFrame:
     lightest_first = by_vector.orderBy("weight", "dimension")
     is_probe = F.sum(square).over(lightest_first) > tolerance**2 * F.sum(square).over(by_vector)
     entry = F.struct("weight", F.xxhash64("dimension").alias("dimension"))
+    # With a vector's entries side by side, its id is compressed to little more than one copy.
+    entries = store(entries.dropna(subset="dimension").repartition("id").sortWithinPartitions("id"))
+    private = broadcast_if_small(entries.groupBy("dimension").count().where("count = 1"))
     return (
-        with_key_totals(store(entries), ["dimension"], F.count("*").alias("n_vectors"))
+        entries.join(private, "dimension", "left")
         .withColumn("weight", F.col("weight") / F.sqrt(F.sum(square).over(by_vector)))
-        .where("n_vectors > 1")
+        .where(F.isnull("count"))
         .withColumn("is_probe", is_probe)
         .groupBy("id")
         .agg(
@@ -83,14 +114,54 @@ def _unit_vectors(entries: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def _filed(vectors: DataFrame) -> DataFrame:
-    """`(id, probe, line)`: each vector's place in the file of each of its probes."""
-    filed = vectors.select(
-        "id",
-        F.explode(F.slice("dimension", 1, "n_probes")).alias("probe"),
-        F.struct(F.slice("dimension", 1, 4), F.slice("weight", 1, 4)).alias("outline"),
-    )
-    return with_running(filed, ["probe"], ["outline", "id"], line=row_number()).drop("outline")
+def _numbered(vectors: DataFrame) -> DataFrame:
+    """Keep each vector's id as `name`, and number the vectors from 0, look-alikes side by side."""
+    outline = F.struct(F.slice("dimension", 1, 4), F.slice("weight", 1, 4))
+    in_order = store(vectors).withColumnRenamed("id", "name").orderBy(outline, "name")
+    places = {"task": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    placed = store(in_order.withColumns(places))
+    # One row per task.
+    tasks = placed.groupBy("task").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+    shift = F.sum("n").over(Window.orderBy("task")) - 1 - F.col("last")
+    shifted = placed.join(F.broadcast(tasks.select("task", shift.alias("shift"))), "task")
+    return shifted.withColumn("id", F.col("id") + F.col("shift")).drop("task", "shift")
+
+
+def _rosters(vectors: DataFrame, n_filed: int, block_size: int) -> DataFrame:
+    """`(probe, part, members)`: the file of each probe, cut into blocks."""
+    filed = vectors.select("id", F.explode(F.slice("dimension", 1, "n_probes")).alias("probe"))
+    lines = OrderedRows.of_scan(filed, ["probe"], ["id"], n_filed).running(line=row_number()).rows
+    part = F.floor((F.col("line") - 1) / block_size).alias("part")
+    return lines.groupBy("probe", part).agg(F.sort_array(F.collect_list("id")).alias("members"))
+
+
+def _range_of(number: Column, n_vectors: int, n_ranges: int) -> Column:
+    return F.floor(number * n_ranges / max(n_vectors, 1))
+
+
+def _file_blocks(
+    rosters: DataFrame, vectors: DataFrame, n_vectors: int, n_entries: int, at_least: int
+) -> tuple[DataFrame, int]:
+    """`(id, block)` for the rosters, and the number of bundles that these blocks are dealt to.
+
+    A block goes to a range of numbers whose margins take in all its members. Blocks that are spread
+    too thinly for that go to further bundles by their hash.
+    """
+    n_ranges = max(at_least, math.ceil(n_entries / ENTRIES_PER_BUNDLE))
+    margin = n_vectors * _MARGIN_ENTRIES // max(n_entries, 1)
+    earliest, latest = F.array_max("members") - margin, F.array_min("members") + margin
+    is_compact = earliest <= latest
+    digest, member = F.xxhash64("probe", "part"), F.explode("members").alias("id")
+    n_thin = rosters.where(~is_compact).select(member).groupBy("id").count()
+    widths = vectors.select("id", "dimension").join(n_thin, "id")
+    n_hashed = bundles_needed(widths, F.col("count"), at_least)
+    any_member = F.get("members", F.pmod(digest, F.size("members")).cast("int"))
+    anchor = F.least(F.greatest(any_member, earliest), latest)
+    hashed = n_ranges + F.pmod(digest, F.lit(n_hashed))
+    bundle = F.when(is_compact, _range_of(anchor, n_vectors, n_ranges)).otherwise(hashed)
+    n_bundles = n_ranges + n_hashed
+    placed = rosters.select("members", in_bundle(digest, bundle, n_bundles).alias("block"))
+    return placed.select(member, "block"), n_bundles
 
 
 def _closest(pairs: DataFrame, limit: int) -> DataFrame:
@@ -98,10 +169,40 @@ def _closest(pairs: DataFrame, limit: int) -> DataFrame:
     return top_per_key(once, ["a"], [F.desc("cosine"), "b"], limit, "place")
 
 
-def _neighbourhoods(best: DataFrame, size: int, n_blocks: int, salt: int) -> DataFrame:
-    """`(id, block)`, such that the neighbours of a vector, in both directions, share a block."""
-    block = F.pmod(F.xxhash64("a", F.lit(salt)), n_blocks).alias("block")
-    return _closest(both_directions(best), size).select(F.col("b").alias("id"), block).distinct()
+def _neighbourhoods(best: DataFrame, size: int) -> DataFrame:
+    """`(a, members)`: the closest neighbours of each vector, in both directions."""
+    # In single precision, a pair that was found from both its ends takes one rank.
+    pairs = both_directions(best.select("a", "b", F.col("cosine").cast("float")))
+    rank = F.dense_rank().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
+    closest = pairs.withColumn("rank", rank).where(F.col("rank") <= size)
+    return closest.groupBy("a").agg(F.collect_set("b").alias("members"))
+
+
+def _with_newcomers(neighbourhoods: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The neighbourhoods that have gained a member. In the others, all pairs have been compared."""
+    both = neighbourhoods.join(earlier.withColumnRenamed("members", "known"), "a", "left")
+    has_gained = F.isnull("known") | (F.size(F.array_except("members", "known")) > 0)
+    return both.where(has_gained).drop("known")
+
+
+def _neighbourhood_blocks(
+    neighbourhoods: DataFrame, n_vectors: int, n_blocks: int, n_bundles: int, salt: int
+) -> DataFrame:
+    """`(id, block)`, such that a neighbourhood shares a block, and look-alikes' ones a bundle."""
+    bundle = _range_of(F.col("a"), n_vectors, n_bundles)
+    part = F.pmod(F.xxhash64("a", F.lit(salt)), math.ceil(n_blocks / n_bundles))
+    block = in_bundle(F.xxhash64(bundle, part), bundle, n_bundles).alias("block")
+    return neighbourhoods.select(F.explode("members").alias("id"), block).distinct()
+
+
+def _named(best: DataFrame, vectors: DataFrame, limit: int) -> DataFrame:
+    """Each vector's `limit` closest, under their names, which also settle ties."""
+    rank = F.rank().over(Window.partitionBy("a").orderBy(F.desc("cosine")))
+    contenders = best.select("a", "b", "cosine", rank.alias("rank")).where(F.col("rank") <= limit)
+    others = contenders.join(vectors.selectExpr("id AS b", "name AS other"), "b")
+    closest = top_per_key(others, ["a"], [F.desc("cosine"), "other"], limit, "place")
+    named = closest.join(vectors.selectExpr("id AS a", "name"), "a")
+    return named.select("name", "other", F.least("cosine", F.lit(1.0))).toDF("a", "b", "cosine")
 
 
 def _n_improved(before: DataFrame, after: DataFrame, place: int, margin: float) -> int:
