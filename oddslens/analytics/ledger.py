@@ -12,14 +12,21 @@ The ledger reads as a loop over trades but needs none:
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddslens.functions.numbers import from_millionths, or_zero, to_millionths
 from oddslens.functions.times import utc_day
+from oddslens.operators.joins import broadcast_if_small
 from oddslens.operators.running import OrderedRows, running_min, running_sum
-from oddslens.sources.storage import materialize
+from oddslens.session import tasks_for
+from oddslens.sources.storage import store
+
+# A spell is a position from one day of trading to the next, so the calendar bounds its length.
+MAX_SPELLS_PER_WALLET = 5_000
+_MIN_SPELLS_PER_TASK, _MAX_SPELLS_PER_TASK = 5_000, 100_000
 
 _OUTCOME = ["condition_id", "outcome_index"]
 _POSITION = ["proxy_wallet", *_OUTCOME]
@@ -44,44 +51,81 @@ def holdings(priced_trades: DataFrame) -> DataFrame:
     )
 
 
-def daily_pnl(priced_trades: DataFrame, prices: DataFrame) -> DataFrame:
+def daily_pnl(
+    priced_trades: DataFrame, prices: DataFrame, max_spells: int = MAX_SPELLS_PER_WALLET
+) -> DataFrame:
     """Each wallet's profit on every day when it trades, or holds an outcome that has a close.
 
     `prices` are `markets.daily_prices` of at least these trades. Only changes are listed and then
     added up, so a holding costs nothing on the days when its price stands still.
+
+    A spell travels to its wallet's task as one row, and only there becomes a row per day. A wallet
+    with more than `max_spells` is instead added up per day in the tasks that hold its outcomes.
     """
-    by_date = Window.partitionBy(_OUTCOME).orderBy("date_utc")
-    closes = materialize(
-        prices.select(
-            *_OUTCOME,
-            "date_utc",
-            "close_price",
-            F.lag("close_price", default=0.0).over(by_date).alias("close_before"),
-            F.row_number().over(by_date).alias("close"),
-            F.count("*").over(Window.partitionBy(_OUTCOME)).cast("int").alias("n_closes"),
-        )
+    days = F.sort_array(F.collect_list(F.struct("date_utc", "close_price"))).alias("days")
+    padded = F.array_prepend("days.close_price", 0.0).alias("prices")
+    dates = F.col("days.date_utc").alias("dates")
+    closes = store(prices.groupBy(_OUTCOME).agg(days).select(*_OUTCOME, dates, padded))
+    code = _market_code(closes)
+    closes = closes.withColumn("condition_id", code)
+    spells = store(_spells(priced_trades.withColumn("condition_id", code)))
+    sizes = spells.groupBy("proxy_wallet").count()
+    busy_wallets = broadcast_if_small(sizes.where(F.col("count") > max_spells))
+    busy, others = (
+        _with_closes(spells.join(busy_wallets, "proxy_wallet", how), closes)
+        for how in ("left_semi", "left_anti")
     )
-    in_order = Window.partitionBy(_POSITION).orderBy("close")
-    held, traded_on = F.col("held"), F.col("close")
-    until = F.coalesce(F.lead(traded_on).over(in_order) - 1, "n_closes")
+    # The days far outweigh the rows that carry them, so these tasks are not coalesced.
+    n_spells = spells.count()
+    n_tasks = tasks_for(spells.sparkSession, n_spells, _MIN_SPELLS_PER_TASK)
+    gathered = others.repartition(max(n_tasks, n_spells // _MAX_SPELLS_PER_TASK), "proxy_wallet")
+    return _series(gathered).union(_series(busy))
+
+
+def _market_code(closes: DataFrame) -> Column:
+    """A number to stand for the long `condition_id`: a hash that no two of the markets share."""
+    markets = closes.select("condition_id").distinct()
+    for salt in count():
+        code = F.xxhash64(F.lit(salt), "condition_id")
+        if markets.groupBy(code).count().where("count > 1").isEmpty():
+            return code
+
+
+def _spells(priced_trades: DataFrame) -> DataFrame:
+    """What each day of trading changes in a position, and what is `held` until its `next_date`."""
+    in_order, held = Window.partitionBy(_POSITION).orderBy("date_utc"), F.col("held")
 
     def before(name: str) -> Column:
         return F.lag(name, default=0.0).over(in_order)
 
+    return _end_of_day_positions(priced_trades).select(
+        *_POSITION,
+        "date_utc",
+        F.lead("date_utc").over(in_order).alias("next_date"),
+        held,
+        *[(F.col(name) - before(name)).alias(f"new_{name}") for name in _STATE],
+        (F.sign(held) - F.sign(before("held"))).cast("long").alias("opened"),
+    )
+
+
+def _with_closes(spells: DataFrame, closes: DataFrame) -> DataFrame:
+    """Give each spell its part of the `dates` and `prices`; the prices begin a close earlier."""
+    first, following = (F.array_position("dates", F.col(day)) for day in ("date_utc", "next_date"))
+    end = F.coalesce(following, F.size("dates") + 1)
+    n_days = F.when(F.col("held") > 0, end - first).otherwise(1)
+    own = {"dates": F.slice("dates", first, n_days), "prices": F.slice("prices", first, n_days + 1)}
+    return spells.join(closes, _OUTCOME).withColumns(own).drop(*_OUTCOME, "date_utc", "next_date")
+
+
+def _series(spells: DataFrame) -> DataFrame:
+    """The daily profit of some wallets, from all their spells with closes."""
+
     def on_trade_day(change: Column) -> Column:
         return F.when(F.col("day") == 0, change).otherwise(0)
 
-    spells = (
-        _end_of_day_positions(priced_trades)
-        .join(closes, [*_OUTCOME, "date_utc"])
-        .select(
-            *_POSITION,
-            held,
-            *[(F.col(name) - before(name)).alias(f"new_{name}") for name in _STATE],
-            (F.sign(held) - F.sign(before("held"))).cast("long").alias("opened"),
-            F.sequence(traded_on, F.when(held > 0, until).otherwise(traded_on)).alias("closes"),
-        )
-    )
+    held, n_days = F.col("held"), F.size("dates")
+    closes = F.arrays_zip("dates", F.slice("prices", 1, n_days), F.slice("prices", 2, n_days))
+    closes = closes.cast("array<struct<date_utc: date, close_before: double, close_price: double>>")
     value_before = from_millionths(held - on_trade_day(F.col("new_held"))) * F.col("close_before")
     changes = {
         "n_open": on_trade_day(F.col("opened")),
@@ -97,8 +141,8 @@ def daily_pnl(priced_trades: DataFrame, prices: DataFrame) -> DataFrame:
         for name in ("holdings_value", "cost")
     )
     return (
-        spells.select("*", F.posexplode("closes").alias("day", "close"))
-        .join(closes, [*_OUTCOME, "close"])
+        spells.select("*", F.posexplode(closes).alias("day", "close"))
+        .select("*", "close.*")
         .groupBy("proxy_wallet", "date_utc")
         .agg(*[F.sum(change).alias(name) for name, change in changes.items()])
         .withColumns({name: F.sum(name).over(so_far) for name in changes})
