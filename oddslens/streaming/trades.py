@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddslens.analytics.activity import first_and_last, pct_days_active
-from oddslens.functions.numbers import sum_amounts
+from oddslens.functions.numbers import from_millionths, sum_amounts, to_millionths
 from oddslens.functions.times import HOUR_S, MICROS, utc_day, utc_month
 from oddslens.ingest.archives import valid_trades
 from oddslens.ingest.trades import page_trades
@@ -17,10 +17,10 @@ from oddslens.sources.feeds import CORE_TRADE_COLUMNS, CORE_TRADES
 from oddslens.sources.responses import decode, verdicts
 from oddslens.sources.storage import materialize, materialize_counted
 from oddslens.sources.updates import ParquetTable
-from oddslens.streaming.runner import StreamRun, each_batch, first_sightings, upserting
+from oddslens.streaming.runner import StreamRun, each_batch, first_sightings, subtotals, upserting
 
-# A stream's joins are not split adaptively, so a busy market is dealt out to so many tasks.
-_SALTS = 32
+# A task takes so many steps of a tag in a row, so that few windows are shared between tasks.
+_STEPS_TOGETHER = 64
 
 
 def ingest_pages(trade_pages: DataFrame, run: StreamRun) -> DataFrame:
@@ -84,12 +84,25 @@ def wallet_activity(trades: DataFrame, run: StreamRun) -> DataFrame:
 def tag_volume(
     trades: DataFrame, tags: DataFrame, run: StreamRun, step_s: int = 6 * HOUR_S, n_steps: int = 4
 ) -> DataFrame:
-    """Keep trades and size per tag in windows of `n_steps` steps that start at every step."""
-    window = F.window("datetime_utc", f"{n_steps * step_s} seconds", f"{step_s} seconds")
+    """Keep trades and size per tag in windows of `n_steps` steps that start at every step.
+
+    Trades are added up per step, and a tag's steps brought together, before windows multiply them.
+    """
+    micros, step = F.unix_micros("datetime_utc"), step_s * MICROS
+    steps = valid_trades(trades).select(
+        "condition_id",
+        (micros - F.pmod(micros, F.lit(step))).alias("step_start"),
+        F.lit(1).cast("long").alias("n_trades"),
+        to_millionths("trade_size").alias("millionths"),
+    )
+    start = F.col("step_start")
+    window = F.window(F.timestamp_micros(start), f"{n_steps * step_s} seconds", f"{step_s} seconds")
+    tag_size = from_millionths(F.sum("millionths"))
     volumes = (
-        _tagged(valid_trades(trades), tags)
+        subtotals(_tagged(steps, tags).drop("condition_id"), ["tag", "step_start"])
+        .repartition("tag", F.floor(start / (step * _STEPS_TOGETHER)))
         .groupBy("tag", window)
-        .agg(F.count("*").alias("n_trades"), sum_amounts("trade_size").alias("tag_size"))
+        .agg(F.sum("n_trades").alias("n_trades"), tag_size.alias("tag_size"))
         .select("tag", F.col("window.start").alias("window_start"), "n_trades", "tag_size")
         .withColumn("month", utc_month("window_start"))
     )
@@ -98,13 +111,12 @@ def tag_volume(
     return table.read().drop("month")
 
 
-def _tagged(trades: DataFrame, tags: DataFrame) -> DataFrame:
+def _tagged(steps: DataFrame, tags: DataFrame) -> DataFrame:
     tags, n_tags = materialize_counted(tags.select("condition_id", "tag"))
     if fits_broadcast(n_tags):
-        return trades.join(F.broadcast(tags), "condition_id")
-    salted = trades.withColumn("salt", F.pmod(F.hash("row_id"), _SALTS))
-    copies = tags.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return salted.join(copies, ["condition_id", "salt"])
+        return steps.join(F.broadcast(tags), "condition_id")
+    # A stream's joins are not split adaptively, so a busy market is first shrunk to its steps.
+    return subtotals(steps, ["condition_id", "step_start"]).join(tags, "condition_id")
 
 
 def trading_sessions(trades: DataFrame, run: StreamRun, max_gap_s: int = 1800) -> DataFrame:

@@ -10,10 +10,12 @@ from oddslens.operators import joins
 from oddslens.plans import streams
 from oddslens.streaming.profits import pnl_leaderboard
 from oddslens.streaming.runner import FILES_PER_BATCH_SETTING, StreamRun, read_stream
+from oddslens.streaming.trades import tag_volume
 from tests import awkward_tables
-from tests.building import deliver, setting, trade
+from tests.building import deliver, frame, setting, trade
 from tests.comparing import assert_same, rows_of, run_sql, sql_of
 from tests.interrupting import forget_last_batch, stop_at_write
+from tests.measuring import long_id, rows_and_shuffled_bytes
 
 FEEDS = ("trades", "closed_positions", "pnl_points", "trade_pages")
 
@@ -92,3 +94,15 @@ def test_tag_volumes_are_the_same_when_the_tags_cannot_be_broadcast(spark, awkwa
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     expected = run_sql(sql_of(streams.stream_tag_volume), awkward)
     assert_same(streams.stream_tag_volume(spark, awkward), expected)
+
+
+def test_neither_many_tags_nor_a_busy_market_swell_the_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    n_markets, n_trades = 5000, 20_000
+    pairs = [(long_id(market), "tag") for market in range(n_markets)]
+    tags = frame(spark, "condition_id string, tag string", pairs)
+    data_dir = deliver(tmp_path, trades=[trade("w", long_id(0), s) for s in range(n_trades)])
+    feed, run = read_stream(spark, data_dir, "trades"), StreamRun(str(tmp_path / "out"))
+    volumes, size = rows_and_shuffled_bytes(spark, lambda: tag_volume(feed, tags, run))
+    assert [row[2:] for row in volumes] == [(n_trades, n_trades)] * 4
+    assert size < 100 * n_markets
