@@ -22,6 +22,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
+# About 30 MB of trades.
+_ROWS_PER_FILE = 100_000
 
 # The sizes between which Spark cuts files into tasks by default.
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 << 20, 128 << 20
@@ -43,8 +45,11 @@ SERVICE_HEADERS = {
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a folder of CSV files, each with a header, doubled quotes and UTC times."""
-    writer = rows.write.mode(mode).options(**_DIALECT)
+    """Write a folder of CSV files, each with a header, doubled quotes and UTC times.
+
+    More rows make more files rather than longer ones, since a reader's task takes whole files.
+    """
+    writer = rows.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.options(emptyValue="", timeZone="UTC", timestampFormat=_TIME_FORMAT).csv(path)
 
 

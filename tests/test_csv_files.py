@@ -36,6 +36,15 @@ def test_writing_replaces_earlier_files_and_keeps_the_header_without_rows(spark,
     assert_same(read_csv(spark, str(tmp_path), rows.schema), rows.limit(0))
 
 
+def test_a_large_partition_is_read_back_by_several_tasks(spark, tmp_path):
+    rows = spark.range(400_000, numPartitions=1).selectExpr("id", "concat(id, '\\n.') AS text")
+    write_csv(rows, str(tmp_path))
+    back = read_csv(spark, str(tmp_path), rows.schema)
+    per_task = back.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(n_rows for _, n_rows in rows_of(per_task)) <= 200_000
+    assert back.count() == 400_000 and rows.exceptAll(back).isEmpty()
+
+
 def test_columns_are_matched_by_name(spark, tmp_path):
     files = {tmp_path / "one.csv": "a,b\n1,2\n", tmp_path / "two.csv": "b,c,a\n4,5,3\n"}
     for path, text in files.items():
